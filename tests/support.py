@@ -4,15 +4,17 @@ from __future__ import annotations
 
 import os
 from collections import Counter
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
-from typing import Any
+from threading import Lock
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from trialmill.model import SCHEMAS
+from trialmill.statements import expand
 
 
 def data_dir(name: str) -> str:
@@ -29,15 +31,46 @@ def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def assert_same_rows(actual: DataFrame | pa.Table, statement: str, folder: str) -> None:
+def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
+    """The rows as plain tuples, in their order."""
+    arrow = result.toArrow() if isinstance(result, DataFrame) else result
+    return list(zip(*[column.to_pylist() for column in arrow.columns]))
+
+
+def assert_rows(result: DataFrame | pa.Table, expected: Iterable[tuple]) -> None:
+    """The result has exactly these rows, in any order."""
+    found, wanted = Counter(rows_of(result)), Counter(expected)
+    surplus, lacking = list(found - wanted), list(wanted - found)
+    assert not surplus and not lacking, f"surplus {surplus[:3]}, lacking {lacking[:3]}"
+
+
+def assert_same_rows(found: pa.Table, statement: str, folder: str) -> None:
     """The result has the statement's column names, types and rows, in any order."""
-    found = actual.toArrow() if isinstance(actual, DataFrame) else actual
     expected = duckdb_over(folder).sql(statement).to_arrow_table()
-    assert [(each.name, each.type) for each in found.schema] == [(each.name, each.type) for each in expected.schema]
-    found_rows, expected_rows = _bag(found.to_pylist()), _bag(expected.to_pylist())
-    surplus, lacking = found_rows - expected_rows, expected_rows - found_rows
-    assert not surplus and not lacking, f"surplus {list(surplus)[:3]}, lacking {list(lacking)[:3]}"
+    assert (found.schema.names, found.schema.types) == (expected.schema.names, expected.schema.types)
+    assert_rows(found, rows_of(expected))
+
+
+def sql_rows(folder: str, statement: str) -> list[tuple]:
+    """The rows of a DuckDB statement, which may include the library's fragments."""
+    return duckdb_over(folder).sql(expand(statement)).fetchall()
+
+
+def run_ahead(request, queries: Mapping[str, Callable]) -> Iterator[dict[tuple[str, str], Future]]:
+    """For a fixture: start the query of each selected test of the module that has a ``name`` and a ``data``.
+
+    On small tables Spark mostly waits for its own scheduling, so several queries at once cost little more
+    than one. Runs of one query take turns, because some refresh a table of a fixed name.
+    """
+    spark, folder = request.getfixturevalue("spark"), request.getfixturevalue("folder")
+    tests = [test for test in request.session.items if test.module is request.module and hasattr(test, "callspec")]
+    cases = [(p["name"], p["data"]) for p in (test.callspec.params for test in tests) if {"name", "data"} <= set(p)]
+    turns = {name: Lock() for name in queries}
 
+    def run(name: str, path: str) -> pa.Table:
+        with turns[name]:
+            return queries[name](spark, path).toArrow()
 
-def _bag(rows: Iterable[Mapping[str, Any]]) -> Counter:
-    return Counter(tuple(row.values()) for row in rows)
+    pool = ThreadPoolExecutor(6)
+    yield {(name, data): pool.submit(run, name, folder(data)) for name, data in dict.fromkeys(cases)}
+    pool.shutdown(cancel_futures=True)

@@ -2,15 +2,12 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trialmill.model import Warehouse
 from trialmill.operators.constraints import enforce, foreign_key_violations
-from trialmill.session import run_together
-from trialmill.sources.scratch import materialize
+from trialmill.sources.scratch import materialize_all
 from trialmill.sources.store import Snapshot, open_store
 
 
@@ -21,10 +18,9 @@ def without_requested(warehouse: Warehouse, requests: DataFrame) -> Warehouse:
     """
     keys = requests.select("study_key").distinct()
     ids = requests.select(F.col("condition_id").alias("id")).distinct()
-    deleted_keys = warehouse.studies.select("study_key").join(keys, "study_key", "left_semi")
-    deleted_ids = warehouse.conditions.select("id").join(ids, "id", "left_semi").toDF("condition_id")
-    deleted_keys, deleted_ids = run_together(
-        requests.sparkSession, *[partial(materialize, targets, "deleted") for targets in (deleted_keys, deleted_ids)]
+    deleted_keys, deleted_ids = materialize_all(
+        keys=warehouse.studies.select("study_key").join(keys, "study_key", "left_semi"),
+        ids=warehouse.conditions.select("id").join(ids, "id", "left_semi").toDF("condition_id"),
     )
     return Warehouse(
         warehouse.studies.join(deleted_keys, "study_key", "left_anti"),

@@ -1 +1,113 @@
-"""Research areas."""
+"""Research areas: the long tail of free-text conditions, gathered into few enough groups for a report.
+
+1. Names that differ only in punctuation or by a typing error become one topic.
+2. Topics are tied by the studies, the words and the medical endings that they share. A tie counts for less
+   the more topics share it, so long lists and words such as "disease" decide only when nothing else does.
+3. Topics merge along their strongest ties until each group holds its share of all links.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from trialmill.curation.spelling import fold_misspellings
+from trialmill.functions.text import empty_to_null, without_accents, words
+from trialmill.model import Warehouse
+from trialmill.operators.graph import grow_clusters
+from trialmill.operators.skew import salted_join
+from trialmill.sources.scratch import materialize, materialize_counting
+
+# The area of the topics that share nothing with enough others.
+UNGROUPED = "other conditions"
+
+# Endings that tell the kind of illness: pain, blood, inflammation, tumour, process, disorder, growth, nutrition.
+MEDICAL_ENDINGS = ("algia", "emia", "itis", "oma", "osis", "pathy", "plasia", "trophy")
+
+_NAMES_IN_LABEL = 3
+
+# Keeps a small warehouse from getting an area for every topic.
+_MIN_AREA_MASS = 50
+
+# Weights are whole numbers, so that their sums, and hence the areas, do not depend on the order of the rows.
+_FULL_TIE = 1_000_000
+
+
+def research_areas(warehouse: Warehouse, max_areas: int = 200) -> DataFrame:
+    """One row per ``condition_name`` with its ``topic``, its ``number_of_studies`` and its area.
+
+    There are at most ``max_areas`` areas besides ``UNGROUPED``. ``area_id`` counts from the largest,
+    ``area_name`` lists the leading topics, and ``area_conditions`` and ``area_studies`` give the size.
+    """
+    linked = warehouse.named_links().join(warehouse.studies.select("study_key"), "study_key")
+    links = materialize(linked.distinct(), "named-links")
+    names, total = materialize_counting(_with_topics(warehouse.conditions, links), "topics", mass=F.sum(_mass()))
+    topics = materialize(names.groupBy("topic").agg(F.sum(_mass()).alias("mass")), "topic-masses")
+
+    by_wording = materialize(_ties_by_wording(topics), "wording-ties")
+    ties = _ties_by_study(links.join(names, "condition_name").join(topics, "topic")).union(by_wording)
+    nodes = topics.toDF("node", "mass").union(by_wording.select("b", F.lit(1)).distinct())
+    min_mass = max(total["mass"] / max_areas, _MIN_AREA_MASS)
+    clusters = grow_clusters(nodes, ties, min_mass).select(
+        F.col("node").alias("topic"), F.when(F.col("mass") >= min_mass, F.col("component")).otherwise("").alias("area")
+    )
+    placed = materialize(names.join(clusters, "topic"), "placed-names")
+    return placed.join(F.broadcast(_describe_areas(placed, links)), "area").select(
+        "condition_name", "topic", "number_of_studies", "area_id", "area_name", "area_conditions", "area_studies"
+    )
+
+
+def _mass() -> Column:
+    """A name weighs one more than its studies, so that unused names count too."""
+    return F.col("number_of_studies") + 1
+
+
+def _with_topics(conditions: DataFrame, links: DataFrame) -> DataFrame:
+    """Each name with its ``number_of_studies`` and ``topic``: its most studied spelling, as plain words."""
+    plain = F.array_join(words(without_accents("condition_name")), " ")
+    counted = links.unionByName(conditions.select("condition_name"), allowMissingColumns=True).groupBy("condition_name")
+    names = materialize(counted.agg(F.count("study_key").alias("number_of_studies")).withColumn("text", F.coalesce(empty_to_null(plain), F.lit("?"))), "names")
+    spellings = materialize(names.groupBy("text").agg(F.sum(_mass()).alias("uses")), "spellings")
+    topics = fold_misspellings(spellings, min_ratio=1).withColumnRenamed("meant", "topic")
+    return names.join(topics, "text").drop("text")
+
+
+def _ties_by_study(topic_links: DataFrame) -> DataFrame:
+    """Tie each topic of a study to its most specific one, the least studied: n - 1 ties for n topics."""
+    members = topic_links.select("study_key", "topic", "mass").distinct()
+    studies = members.groupBy("study_key").agg(F.min_by("topic", F.struct("mass", "topic")).alias("b"), _weight())
+    return salted_join(members, studies.dropna(), ["study_key"], ["topic"]).select(F.col("topic").alias("a"), "b", "weight")
+
+
+def _ties_by_wording(topics: DataFrame) -> DataFrame:
+    """Tie each topic to a node of its own for every word and ending that other topics have too."""
+    endings = F.regexp_extract_all("topic", F.lit(rf"\B({'|'.join(MEDICAL_ENDINGS)})\b"))
+    terms = F.explode(F.array_union(F.split("topic", " "), endings))
+    members = topics.select(F.col("topic").alias("a"), terms.alias("term")).select("a", F.concat(F.lit("#"), "term").alias("b"))
+    return salted_join(members, members.groupBy("b").agg(_weight()).dropna(), ["b"], ["a"]).select("a", "b", "weight")
+
+
+def _weight() -> Column:
+    """Aggregate: the weight of each tie in a group; null for a group of one."""
+    return F.ceil(F.try_divide(F.lit(_FULL_TIE), F.count("*") - 1)).alias("weight")
+
+
+def _describe_areas(placed: DataFrame, links: DataFrame) -> DataFrame:
+    topics = placed.groupBy("area", "topic").agg(F.sum(_mass()).alias("mass"))
+    place = F.row_number().over(Window.partitionBy("area").orderBy(F.desc("mass"), "topic"))
+    leading = topics.withColumn("place", place).where(F.col("place") <= _NAMES_IN_LABEL)
+    label = F.array_join(F.sort_array(F.collect_list("leader"))["topic"], " / ")
+    return (
+        links.join(placed, "condition_name")
+        .select("area", "study_key")
+        .distinct()
+        .unionByName(placed.select("area", "condition_name"), allowMissingColumns=True)
+        .unionByName(leading.select("area", F.struct("place", "topic").alias("leader")), allowMissingColumns=True)
+        .groupBy("area")
+        .agg(
+            F.when(F.col("area") == "", UNGROUPED).otherwise(label).alias("area_name"),
+            F.count("condition_name").alias("area_conditions"),
+            F.count("study_key").alias("area_studies"),
+        )
+        .withColumn("area_id", F.row_number().over(Window.orderBy(F.desc("area_studies"), "area")))
+    )

@@ -49,7 +49,7 @@ MISSPELLING_RATIO = 5
 
 def match_key(name: ColumnOrName) -> Column:
     """A name without case, accents, punctuation, filler words, legal form and trailing acronym in brackets."""
-    bare = F.regexp_replace(strip(name), r"(?<=\S) *\(\p{Lu}{2,8}\)\z|[.'’/]", "")
+    bare = F.regexp_replace(strip(name), r"(?<=\S) *\(\p{Lu}{2,8}\)\z|[.'\u2019/]", "")
     kept = F.filter(words(without_accents(bare)), lambda word: ~word.isin(*FILLER_WORDS))
     spelled_out = F.array_join(F.transform(kept, lambda word: recode(word, ABBREVIATIONS)), " ")
     return F.coalesce(empty_to_null(F.regexp_replace(spelled_out, rf"( ({'|'.join(LEGAL_FORMS)})){{1,3}}\z", "")), fold(name))

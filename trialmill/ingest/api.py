@@ -71,6 +71,7 @@ def parse_responses(responses: DataFrame) -> DataFrame:
         readable_date("entry.status.completionDate").alias("completion_date"),
         F.col("entry.design.enrollment").alias("enrollment"),
         join_items("entry.conditions", "|").alias("conditions"),
+        F.col("entry.status.startDate").alias("written_start_date"),
         F.col("entry.interventions.name").alias("interventions"),
         F.col("entry.locations.country").alias("countries"),
         "reason",

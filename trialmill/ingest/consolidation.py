@@ -51,7 +51,11 @@ def merge_versions(versions: DataFrame) -> DataFrame:
 
 
 def _all_versions(responses: DataFrame, downloads: DataFrame, records: DataFrame) -> DataFrame:
-    api = parse_responses(responses).select(F.lit("api"), *ENTRY_ORDER, "registry_id", *_VALUES, "reason", "body")
+    api = (
+        parse_responses(responses)
+        .withColumn("start_date", readable_date(strip("written_start_date")))
+        .select(F.lit("api"), *ENTRY_ORDER, "registry_id", *_VALUES, "reason", "body")
+    )
     xml = (
         parse_downloads(downloads)
         .withColumns({"org_name": F.col("organization_full_name"), "start_date": readable_date("start_date")})

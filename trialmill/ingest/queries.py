@@ -34,7 +34,7 @@ def ingest_xml_files(spark: SparkSession, data_dir: str, target: str = "") -> Da
 def ingest_api_responses(spark: SparkSession, data_dir: str, target: str = "") -> DataFrame:
     """Stage the nested studies of the saved API responses as flat, typed rows."""
     staged = api.load_responses(read_table(spark, data_dir, "api_responses"), target or new_folder(spark, "api"))
-    return staged.table(api.STAGING_TABLE).drop("fetched_at", "interventions", "countries")
+    return staged.table(api.STAGING_TABLE).drop("fetched_at", "written_start_date", "interventions", "countries")
 
 
 def consolidate_sources(spark: SparkSession, data_dir: str, target: str = "") -> DataFrame:

@@ -29,10 +29,13 @@ def write_conditions(draft: Draft, listed: DataFrame, created_at: datetime) -> N
     draft.write("study_conditions", links)
 
 
-def extend_conditions(draft: Draft, names: DataFrame, created_at: datetime) -> DataFrame:
-    """Append the names that the conditions table lacks under the next free ids, and return the new rows."""
+def extend_conditions(draft: Draft, names: DataFrame, created_at: datetime, above: int | None = None) -> DataFrame:
+    """Append the names that the conditions table lacks, and return the new rows.
+
+    Their ids follow the table's highest id, or ``above`` if that is higher.
+    """
     known = draft.table("conditions")
-    highest_id = known.agg(F.max("id")).first()[0] or 0
+    highest_id = known.agg(F.greatest(F.max("id"), F.lit(above))).first()[0] or 0
     unseen = names.select("condition_name").distinct().join(lowest_ids(known), "condition_name", "left_anti")
     added = draft.append("conditions", number_conditions(unseen, created_at, highest_id + 1))
     enforce({"conditions.id:primary_key": primary_key_violations(draft.table("conditions"), ["id"])})

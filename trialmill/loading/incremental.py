@@ -39,10 +39,11 @@ def append_export(export: DataFrame, target: str, rules: LoadRules = STANDARD) -
     draft, staged, loaded_at = open_store(export.sparkSession, target).edit(), StagedExport.of(export, rules), utc_now()
     appended = _append_studies(draft, staged, loaded_at)
     listed = materialize(listed_conditions(staged.accepted.join(appended, "study_key", "left_semi"), rules), "listed")
-    extend_conditions(draft, listed, loaded_at)
+    stored_links = draft.table("study_conditions")
+    # Stored links may point at nothing. A new name must not adopt them, and a returning study must not repeat them.
+    extend_conditions(draft, listed, loaded_at, above=stored_links.agg(F.max("condition_id")).first()[0])
     links = link_to_ids(listed, draft.table("conditions"))
-    # A link may be there already, left behind by an earlier study with the same key.
-    draft.append("study_conditions", links.join(draft.table("study_conditions"), links.columns, "left_anti"))
+    draft.append("study_conditions", links.join(stored_links, links.columns, "left_anti"))
     return draft.commit()
 
 

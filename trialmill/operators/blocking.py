@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trialmill.operators.skew import salted_join
-from trialmill.session import run_together
-from trialmill.sources.scratch import materialize, materialize_counting
+from trialmill.sources.scratch import materialize_all, materialize_counting
 
 MAX_SPLITS = 4
 
@@ -37,9 +36,8 @@ def pairs_by_block(
             found.append(probes.join(index.hint("shuffle_merge"), "block"))
             break
         found.append(probes.join(index.join(crowded, "block", "left_anti").hint("shuffle_merge"), "block"))
-        index, probes = run_together(
-            index.sparkSession,
-            *[partial(materialize, side.join(crowded, "block", "left_semi"), "crowd") for side in (index, probes)],
+        index, probes = materialize_all(
+            index=index.join(crowded, "block", "left_semi"), probes=probes.join(crowded, "block", "left_semi")
         )
     else:
         rest = index.select("block", "indexed").distinct(), probes.select("block", "probing").distinct()

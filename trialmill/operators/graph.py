@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trialmill.sources.scratch import materialize, materialize_counting
+from trialmill.sources.scratch import materialize, materialize_all, materialize_counting
+
+_JUMPS_PER_PASS = 3
 
 
 def follow_chains(pointers: DataFrame) -> DataFrame:
@@ -18,29 +20,27 @@ def follow_chains(pointers: DataFrame) -> DataFrame:
     Returns ``node``, ``outcome``, ``root`` and ``hops``. The outcome is ``ends`` if such a node is reached,
     ``dead_end`` if a target is not a node, and ``loop`` otherwise; only the first has a root and hops.
 
-    Each pass doubles the distance that the open pointers span. While any finite chain is open, a pass
-    closes at least one pointer, so after a pass that closes none, only loops are left.
+    Each pass multiplies the distance that the open pointers span by four. While any finite chain is open,
+    a pass closes at least one pointer, so after a pass that closes none, only loops are left.
     """
-    is_root = F.col("target").isNull()
+    is_root, is_open = F.isnull("target"), F.isnull("outcome")
     state = pointers.select(
         "node",
         F.coalesce("target", "node").alias("target"),
         F.when(is_root, 0).otherwise(1).cast("bigint").alias("hops"),
         F.when(is_root, "ends").alias("outcome"),
     )
-    is_open = F.col("outcome").isNull()
     closed, pending = state.where(~is_open), state.where(is_open)
     while True:
-        ahead = closed.union(pending).select(
-            F.col("node").alias("target"), F.struct("target", "hops", "outcome").alias("ahead")
-        )
-        jumped = pending.join(ahead, "target", "left").select(
-            "node",
-            "ahead.target",
-            (F.col("hops") + F.col("ahead.hops")).alias("hops"),
-            F.when(F.col("ahead").isNull(), "dead_end").otherwise(F.col("ahead.outcome")).alias("outcome"),
-        )
-        state, counts = materialize_counting(jumped, "chains", open=F.count_if(is_open), closed=F.count("outcome"))
+        ahead = closed.union(pending).select("node", F.struct("target", "hops", "outcome")).toDF("target", "ahead")
+        for _ in range(_JUMPS_PER_PASS):
+            pending = pending.join(ahead, "target", "left").select(
+                "node",
+                F.coalesce("ahead.target", "target").alias("target"),
+                (F.col("hops") + F.col("ahead.hops")).alias("hops"),
+                F.when(F.isnull("ahead"), "dead_end").otherwise(F.col("ahead.outcome")).alias("outcome"),
+            )
+        state, counts = materialize_counting(pending, "chains", open=F.count_if(is_open), closed=F.count("outcome"))
         closed, pending = closed.union(state.where(~is_open)), state.where(is_open)
         if not counts["open"] or not counts["closed"]:
             break
@@ -76,6 +76,39 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
+def grow_clusters(nodes: DataFrame, edges: DataFrame, min_mass: float) -> DataFrame:
+    """Merge each ``node`` into a ``component`` whose positive ``mass`` sums to ``min_mass``, if it can.
+
+    ``edges`` are undirected, from ``a`` to ``b`` with a ``weight``. In each pass every cluster that is still
+    too light joins the neighbour to which it has the most weight per unit of that neighbour's mass, which
+    at least halves the light clusters (affinity clustering; Bateni et al., 2017). Only a cluster without
+    any edge to another can stay too light. Returns ``node``, ``component`` and the component's ``mass``.
+    """
+    both_ways = edges.select("a", "b", "weight").union(edges.select("b", "a", "weight"))
+    masses, labels = nodes.select("node", "mass"), nodes.select("node", F.col("node").alias("component"))
+    while True:
+        light = masses.where(F.col("mass") < min_mass).select(F.col("node").alias("a"))
+        outward = both_ways.where(F.col("a") != F.col("b")).join(light, "a", "left_semi")
+        summed = outward.groupBy("a", "b").agg(F.sum("weight").alias("weight"))
+        both_ways, size = materialize_counting(summed, "cluster-edges", edges=F.count("*"))
+        if not size["edges"]:
+            return labels.join(masses.toDF("component", "mass"), "component").select("node", "component", "mass")
+        merges = follow_chains(_closest_neighbours(both_ways, masses)).select("node", F.col("root").alias("component"))
+        both_ways = _relabel(_relabel(both_ways, "a", merges), "b", merges)
+        merged = _relabel(masses, "node", merges).groupBy("node").agg(F.sum("mass").alias("mass"))
+        masses, labels = materialize_all(masses=merged, labels=_relabel(labels, "component", merges))
+
+
+def _closest_neighbours(edges: DataFrame, masses: DataFrame) -> DataFrame:
+    """Each ``node`` and its ``target``. Closeness is symmetric, so the only loops are pairs, which are cut."""
+    weighed = edges.join(masses.toDF("a", "mass_a"), "a").join(masses.toDF("b", "mass_b"), "b")
+    closeness = F.col("weight") / (F.col("mass_a").cast("double") * F.col("mass_b"))
+    pair = F.least("a", "b"), F.greatest("a", "b")
+    choices = weighed.groupBy("a").agg(F.max_by("b", F.struct(closeness, *pair)).alias("b"))
+    one_way = choices.groupBy(*pair).agg(F.max("a").alias("node"), F.max_by("b", "a").alias("target"))
+    return materialize(masses.join(one_way, "node", "left").select("node", "target"), "closest")
+
+
 def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     ranked = [F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("node")) for end in "ab"]
     ends = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ranked).alias("lowest"))

@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from trialmill.session import run_together
+
 SETTING = "spark.checkpoint.dir"
 
 
@@ -36,6 +39,12 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def materialize_all(**tables: DataFrame) -> list[DataFrame]:
+    """``materialize`` independent tables side by side."""
+    spark = next(iter(tables.values())).sparkSession
+    return run_together(spark, *[partial(materialize, rows, label) for label, rows in tables.items()])
+
+
 def materialize_counting(rows: DataFrame, label: str, **counts: Column) -> tuple[DataFrame, dict[str, int]]:
     """``materialize``, also evaluating the aggregates ``counts`` in the same pass. No rows count as 0."""
     observation = Observation()
