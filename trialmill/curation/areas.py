@@ -12,11 +12,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trialmill.curation.spelling import fold_misspellings
-from trialmill.functions.text import empty_to_null, without_accents, words
+from trialmill.functions.text import APOSTROPHE, empty_to_null, without_accents, words
 from trialmill.model import Warehouse
 from trialmill.operators.graph import grow_clusters
 from trialmill.operators.skew import salted_join
-from trialmill.sources.scratch import materialize, materialize_counting
+from trialmill.sources.scratch import materialize, materialize_all, materialize_counting
 
 # The area of the topics that share nothing with enough others.
 UNGROUPED = "other conditions"
@@ -42,16 +42,17 @@ def research_areas(warehouse: Warehouse, max_areas: int = 200) -> DataFrame:
     linked = warehouse.named_links().join(warehouse.studies.select("study_key"), "study_key")
     links = materialize(linked.distinct(), "named-links")
     names, total = materialize_counting(_with_topics(warehouse.conditions, links), "topics", mass=F.sum(_mass()))
-    topics = materialize(names.groupBy("topic").agg(F.sum(_mass()).alias("mass")), "topic-masses")
+    topics, members = materialize_all(
+        topics=names.groupBy("topic").agg(F.sum(_mass()).alias("mass")),
+        members=links.join(names, "condition_name").select("study_key", "topic").distinct(),
+    )
+    by_study, by_wording = materialize_all(studies=_ties_by_study(members, topics), words=_ties_by_wording(topics))
 
-    by_wording = materialize(_ties_by_wording(topics), "wording-ties")
-    ties = _ties_by_study(links.join(names, "condition_name").join(topics, "topic")).union(by_wording)
     nodes = topics.toDF("node", "mass").union(by_wording.select("b", F.lit(1)).distinct())
     min_mass = max(total["mass"] / max_areas, _MIN_AREA_MASS)
-    clusters = grow_clusters(nodes, ties, min_mass).select(
-        F.col("node").alias("topic"), F.when(F.col("mass") >= min_mass, F.col("component")).otherwise("").alias("area")
-    )
-    placed = materialize(names.join(clusters, "topic"), "placed-names")
+    clusters = grow_clusters(nodes, by_study.union(by_wording), min_mass)
+    area = F.when(F.col("mass") >= min_mass, F.col("component")).otherwise("")
+    placed = materialize(names.join(clusters.select("node", area).toDF("topic", "area"), "topic"), "placed-names")
     return placed.join(F.broadcast(_describe_areas(placed, links)), "area").select(
         "condition_name", "topic", "number_of_studies", "area_id", "area_name", "area_conditions", "area_studies"
     )
@@ -64,26 +65,31 @@ def _mass() -> Column:
 
 def _with_topics(conditions: DataFrame, links: DataFrame) -> DataFrame:
     """Each name with its ``number_of_studies`` and ``topic``: its most studied spelling, as plain words."""
-    plain = F.array_join(words(without_accents("condition_name")), " ")
-    counted = links.unionByName(conditions.select("condition_name"), allowMissingColumns=True).groupBy("condition_name")
-    names = materialize(counted.agg(F.count("study_key").alias("number_of_studies")).withColumn("text", F.coalesce(empty_to_null(plain), F.lit("?"))), "names")
-    spellings = materialize(names.groupBy("text").agg(F.sum(_mass()).alias("uses")), "spellings")
+    plain = F.array_join(words(F.regexp_replace(without_accents("condition_name"), APOSTROPHE, "")), " ")
+    counted = (
+        links.unionByName(conditions.select("condition_name"), allowMissingColumns=True)
+        .groupBy("condition_name")
+        .agg(F.count("study_key").alias("number_of_studies"))
+        .withColumn("text", F.coalesce(empty_to_null(plain), F.lit("?")))
+    )
+    names, spellings = materialize_all(names=counted, texts=counted.groupBy("text").agg(F.sum(_mass()).alias("uses")))
     topics = fold_misspellings(spellings, min_ratio=1).withColumnRenamed("meant", "topic")
     return names.join(topics, "text").drop("text")
 
 
-def _ties_by_study(topic_links: DataFrame) -> DataFrame:
+def _ties_by_study(members: DataFrame, topics: DataFrame) -> DataFrame:
     """Tie each topic of a study to its most specific one, the least studied: n - 1 ties for n topics."""
-    members = topic_links.select("study_key", "topic", "mass").distinct()
-    studies = members.groupBy("study_key").agg(F.min_by("topic", F.struct("mass", "topic")).alias("b"), _weight())
-    return salted_join(members, studies.dropna(), ["study_key"], ["topic"]).select(F.col("topic").alias("a"), "b", "weight")
+    most_specific = F.min_by("topic", F.struct("mass", "topic")).alias("b")
+    studies = members.join(topics, "topic").groupBy("study_key").agg(most_specific, _weight()).dropna()
+    ties = salted_join(members, studies, ["study_key"], ["topic"])
+    return ties.where(F.col("topic") != F.col("b")).select(F.col("topic").alias("a"), "b", "weight")
 
 
 def _ties_by_wording(topics: DataFrame) -> DataFrame:
     """Tie each topic to a node of its own for every word and ending that other topics have too."""
     endings = F.regexp_extract_all("topic", F.lit(rf"\B({'|'.join(MEDICAL_ENDINGS)})\b"))
-    terms = F.explode(F.array_union(F.split("topic", " "), endings))
-    members = topics.select(F.col("topic").alias("a"), terms.alias("term")).select("a", F.concat(F.lit("#"), "term").alias("b"))
+    terms = topics.select("topic", F.explode(F.array_union(F.split("topic", " "), endings)).alias("term"))
+    members = terms.select("topic", F.concat(F.lit("#"), "term")).toDF("a", "b")
     return salted_join(members, members.groupBy("b").agg(_weight()).dropna(), ["b"], ["a"]).select("a", "b", "weight")
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from trialmill.curation.spelling import fold_misspellings
 from trialmill.functions import ColumnOrName
-from trialmill.functions.text import empty_to_null, fold, recode, strip, without_accents, words
+from trialmill.functions.text import APOSTROPHE, empty_to_null, fold, recode, strip, without_accents, words
 from trialmill.operators.skew import salted_join
 from trialmill.sources.scratch import materialize
 
@@ -46,13 +46,16 @@ LEGAL_FORMS = (
 # A name is only taken for a typing error of one that has this many times its records.
 MISSPELLING_RATIO = 5
 
+_TRAILING_ACRONYM = r" \(\p{Lu}{3,8}\)\z"
+_TRAILING_LEGAL_FORMS = rf"( ({'|'.join(LEGAL_FORMS)})){{1,3}}\z"
+
 
 def match_key(name: ColumnOrName) -> Column:
     """A name without case, accents, punctuation, filler words, legal form and trailing acronym in brackets."""
-    bare = F.regexp_replace(strip(name), r"(?<=\S) *\(\p{Lu}{2,8}\)\z|[.'\u2019/]", "")
+    bare = F.regexp_replace(strip(name), f"{_TRAILING_ACRONYM}|{APOSTROPHE}|[./]", "")
     kept = F.filter(words(without_accents(bare)), lambda word: ~word.isin(*FILLER_WORDS))
     spelled_out = F.array_join(F.transform(kept, lambda word: recode(word, ABBREVIATIONS)), " ")
-    return F.coalesce(empty_to_null(F.regexp_replace(spelled_out, rf"( ({'|'.join(LEGAL_FORMS)})){{1,3}}\z", "")), fold(name))
+    return F.coalesce(empty_to_null(F.regexp_replace(spelled_out, _TRAILING_LEGAL_FORMS, "")), fold(name))
 
 
 def resolve_organizations(studies: DataFrame, records: DataFrame) -> DataFrame:

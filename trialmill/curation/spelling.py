@@ -23,13 +23,14 @@ def fold_misspellings(spellings: DataFrame, min_ratio: float) -> DataFrame:
     its uses for each slip, swapped neighbours being one slip. Texts with different designators never merge.
     """
     long_enough = spellings.where(F.length("text") >= MIN_LENGTH).select("text", "uses")
-    close = near_matches(long_enough, long_enough.toDF("term", "term_uses"), max_distance=2)
+    established = long_enough.where(F.col("uses") >= min_ratio).toDF("term", "term_uses")
+    close = near_matches(long_enough, established, max_distance=2, scope=_designators)
     slips = F.when(_letters("text") == _letters("term"), 1).otherwise(F.col("distance"))
     rank, term_rank = F.struct(-F.col("uses"), "text"), F.struct(-F.col("term_uses"), F.col("term").alias("text"))
     corrections = (
-        close.where((F.col("distance") > 0) & (_designators("text") == _designators("term")))
+        close.where(F.col("text") != F.col("term"))
         .join(long_enough, "text")
-        .join(long_enough.toDF("term", "term_uses"), "term")
+        .join(established, "term")
         .where((term_rank < rank) & (F.col("term_uses") >= F.col("uses") * F.pow(min_ratio, slips)))
         .groupBy("text")
         .agg(F.min_by("term", F.struct(slips, term_rank)).alias("target"))

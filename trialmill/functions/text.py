@@ -40,6 +40,8 @@ MISSING_TOKENS = (
     "-1.#QNAN",
 )
 
+APOSTROPHE = "['\u2019]"
+
 _NOT_IN_HEADER = "[^a-z0-9_]"
 _LETTER_OR_DIGIT = r"\p{L}\p{Nd}"
 

@@ -43,3 +43,8 @@ def pairs_by_block(
         rest = index.select("block", "indexed").distinct(), probes.select("block", "probing").distinct()
         found.append(salted_join(*rest, ["block"], ["indexed"], part_size=block_size))
     return reduce(DataFrame.union, [pairs.select("indexed", "probing").where(accept) for pairs in found])
+
+
+def hashed_bit(value: Column) -> Column:
+    """A bigint with one bit set, chosen by a hash of ``value``: the stuff of cheap bounds for ``accept``."""
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(F.hash(value), F.lit(64)))

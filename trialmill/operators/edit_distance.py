@@ -7,41 +7,62 @@ within the same distance once it is cut out of both, so a crowded block can be s
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trialmill.operators.blocking import pairs_by_block
+from trialmill.operators.blocking import hashed_bit, pairs_by_block
 
 
-def near_matches(texts: DataFrame, terms: DataFrame, max_distance: int, block_size: int = 256) -> DataFrame:
+def near_matches(
+    texts: DataFrame,
+    terms: DataFrame,
+    max_distance: int,
+    block_size: int = 256,
+    scope: Callable[[str], Column] | None = None,
+) -> DataFrame:
     """Every ``text`` and ``term`` at most ``max_distance`` edits apart, once, with their ``distance``.
 
-    An edit inserts, deletes or replaces one code point. Equal values match at distance 0.
+    An edit inserts, deletes or replaces one code point. Equal values match at distance 0. With a ``scope``,
+    which is a function of a text column, only values for which it is equal are compared.
     """
-    index = terms.select(
-        F.col("term").alias("indexed"),
-        F.col("term").alias("rest"),
-        F.lit(0).alias("surplus"),
-    )
-    probes = texts.select(
-        F.col("text").alias("probing"),
-        F.col("text").alias("rest"),
-        F.explode(F.sequence(F.lit(-max_distance), F.lit(max_distance))).alias("surplus"),
-    )
-    term_length = F.length("rest") - F.col("surplus")
-    index, probes = (side.where(term_length >= 0).withColumn("block", term_length) for side in (index, probes))
-    distance = F.levenshtein("probing", "indexed", max_distance)
+
+    def side(rows: DataFrame, column: str, role: str, most_surplus: int) -> DataFrame:
+        """One row for each length of term that the value may match; ``surplus`` is how much longer it is."""
+        described = rows.select(_with_bitmaps(column).alias(role), F.col(column).alias("rest"))
+        scoped = described.withColumn("block", F.xxhash64(scope("rest")) if scope else F.lit(0))
+        surplus = F.explode(F.sequence(F.lit(-most_surplus), F.least(F.lit(most_surplus), F.length("rest"))))
+        block = F.xxhash64("block", F.length("rest") - F.col("surplus"))
+        return scoped.withColumn("surplus", surplus).withColumn("block", block)
+
+    text, term = F.col("probing"), F.col("indexed")
+    distance = F.levenshtein(text["value"], term["value"], max_distance)
+    letters, bigrams = (F.bit_count(text[name].bitwiseXOR(term[name])) for name in ("letters", "bigrams"))
     pairs = pairs_by_block(
-        index,
-        probes,
+        side(terms, "term", "indexed", 0),
+        side(texts, "text", "probing", max_distance),
         partial(_cut_segments, edits=max_distance, may_shift=False),
         partial(_cut_segments, edits=max_distance, may_shift=True),
-        distance >= 0,
+        (letters <= 2 * max_distance) & (bigrams <= 4 * max_distance) & (distance >= 0),
         block_size,
     )
-    return pairs.distinct().select("probing", "indexed", distance).toDF("text", "term", "distance")
+    return pairs.select(text["value"], term["value"], distance).toDF("text", "term", "distance").distinct()
+
+
+def _with_bitmaps(column: str) -> Column:
+    """The value and two words in which each of its letters, and each of its bigrams, has flipped one bit.
+
+    An edit flips at most two bits of the first and four of the second, which rules out most pairs cheaply.
+    """
+
+    def bitmap(grams: Column) -> Column:
+        return F.aggregate(grams, F.lit(0).cast("bigint"), lambda bits, gram: bits.bitwiseXOR(hashed_bit(gram)))
+
+    letters = F.split(column, "")
+    bigrams = F.zip_with(F.array_prepend(letters, ""), letters, lambda before, after: F.xxhash64(before, after))
+    return F.struct(F.col(column).alias("value"), bitmap(letters).alias("letters"), bitmap(bigrams).alias("bigrams"))
 
 
 def _cut_segments(rows: DataFrame, edits: int, may_shift: bool) -> DataFrame:

@@ -9,9 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trialmill.sources.scratch import materialize, materialize_all, materialize_counting
+from trialmill.sources.scratch import materialize, materialize_counting
 
 _JUMPS_PER_PASS = 3
+_STEPS_PER_WALK = 6
 
 
 def follow_chains(pointers: DataFrame) -> DataFrame:
@@ -60,13 +61,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     This is randomised contraction (Boegeholz, Brand and Todor, 2020). In each pass every node merges into
     the neighbour with the lowest hash, which removes a constant share of the nodes whatever the shape of
-    the graph. Only a minimum is taken per node; no list of neighbours is ever built.
+    the graph. Each hash serves two passes, which is enough to collapse a star of any size. Only a minimum
+    is taken per node; no list of neighbours is ever built.
     """
     differ = F.col("a") != F.col("b")
     edges, size = materialize_counting(edges.select("a", "b").where(differ).distinct(), "edges", edges=F.count("*"))
     merges: list[DataFrame] = []
     while size["edges"]:
-        merges.append(materialize(_lowest_neighbours(edges, seed=len(merges)), "merges"))
+        merges.append(materialize(_lowest_neighbours(edges, seed=len(merges) // 2), "merges"))
         contracted = _relabel(_relabel(edges, "a", merges[-1]), "b", merges[-1])
         remaining = contracted.where(differ).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
         edges, size = materialize_counting(remaining.distinct(), "edges", edges=F.count("*"))
@@ -80,33 +82,37 @@ def grow_clusters(nodes: DataFrame, edges: DataFrame, min_mass: float) -> DataFr
     """Merge each ``node`` into a ``component`` whose positive ``mass`` sums to ``min_mass``, if it can.
 
     ``edges`` are undirected, from ``a`` to ``b`` with a ``weight``. In each pass every cluster that is still
-    too light joins the neighbour to which it has the most weight per unit of that neighbour's mass, which
-    at least halves the light clusters (affinity clustering; Bateni et al., 2017). Only a cluster without
-    any edge to another can stay too light. Returns ``node``, ``component`` and the component's ``mass``.
+    too light joins the neighbour to which it has the most weight per unit of that neighbour's mass
+    (affinity clustering; Bateni et al., 2017). Only a cluster without any edge to another can stay too light.
+    Returns ``node``, ``component`` and the component's ``mass``.
     """
-    both_ways = edges.select("a", "b", "weight").union(edges.select("b", "a", "weight"))
-    masses, labels = nodes.select("node", "mass"), nodes.select("node", F.col("node").alias("component"))
+    # One table holds the graph: an edge is a row with a weight, a cluster a row with a mass and b equal to a.
+    is_edge = F.col("a") != F.col("b")
+    directions = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
+    graph = edges.select(F.inline(directions), "weight").unionByName(
+        nodes.select("node", "node", "mass").toDF("a", "b", "mass"), allowMissingColumns=True
+    )
+    labels = nodes.select("node", F.col("node").alias("component"))
     while True:
-        light = masses.where(F.col("mass") < min_mass).select(F.col("node").alias("a"))
-        outward = both_ways.where(F.col("a") != F.col("b")).join(light, "a", "left_semi")
-        summed = outward.groupBy("a", "b").agg(F.sum("weight").alias("weight"))
-        both_ways, size = materialize_counting(summed, "cluster-edges", edges=F.count("*"))
-        if not size["edges"]:
+        graph = materialize(graph.groupBy("a", "b").sum("weight", "mass").toDF(*graph.columns), "clusters")
+        masses = graph.where(~is_edge).select("a", "mass")
+        options = graph.where(is_edge).drop("mass").join(masses.where(F.col("mass") < min_mass), "a", "left_semi")
+        closest = F.max_by("b", F.struct(F.col("weight") / F.col("mass"), "b"))
+        choices = options.join(masses.toDF("b", "mass"), "b").groupBy("a").agg(closest).toDF("node", "component")
+        choices, size = materialize_counting(choices, "closest", choices=F.count("*"))
+        if not size["choices"]:
             return labels.join(masses.toDF("component", "mass"), "component").select("node", "component", "mass")
-        merges = follow_chains(_closest_neighbours(both_ways, masses)).select("node", F.col("root").alias("component"))
-        both_ways = _relabel(_relabel(both_ways, "a", merges), "b", merges)
-        merged = _relabel(masses, "node", merges).groupBy("node").agg(F.sum("mass").alias("mass"))
-        masses, labels = materialize_all(masses=merged, labels=_relabel(labels, "component", merges))
-
-
-def _closest_neighbours(edges: DataFrame, masses: DataFrame) -> DataFrame:
-    """Each ``node`` and its ``target``. Closeness is symmetric, so the only loops are pairs, which are cut."""
-    weighed = edges.join(masses.toDF("a", "mass_a"), "a").join(masses.toDF("b", "mass_b"), "b")
-    closeness = F.col("weight") / (F.col("mass_a").cast("double") * F.col("mass_b"))
-    pair = F.least("a", "b"), F.greatest("a", "b")
-    choices = weighed.groupBy("a").agg(F.max_by("b", F.struct(closeness, *pair)).alias("b"))
-    one_way = choices.groupBy(*pair).agg(F.max("a").alias("node"), F.max_by("b", "a").alias("target"))
-    return materialize(masses.join(one_way, "node", "left").select("node", "target"), "closest")
+        merges = materialize(_walk(choices), "merges")
+        graph = _relabel(_relabel(graph, "a", merges), "b", merges)
+        labels = _relabel(labels, "component", merges)
+
+
+def _walk(choices: DataFrame) -> DataFrame:
+    """Follow the choices for some steps. Two clusters that chose each other both end at the lower."""
+    reached = choices
+    for _ in range(_STEPS_PER_WALK):
+        reached = _relabel(reached.withColumn("before", F.col("component")), "component", choices)
+    return reached.select("node", F.least("before", "component").alias("component"))
 
 
 def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:

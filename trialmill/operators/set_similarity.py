@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trialmill.operators.blocking import MAX_SPLITS, pairs_by_block
-from trialmill.operators.dedup import keep_first
+from trialmill.operators.blocking import MAX_SPLITS, hashed_bit, pairs_by_block
+from trialmill.operators.dedup import keep_first, repeated_values
 from trialmill.operators.skew import salted_join
 from trialmill.sources.scratch import materialize
 
@@ -32,37 +32,45 @@ def similar_sets(rows: DataFrame, threshold: float, block_size: int = 512) -> Da
         raise ValueError("the threshold must be above 0 and at most 1")
     identity = F.unhex(F.md5(F.to_json(F.struct("scope", F.sort_array("words")))))
     members = materialize(rows.where(F.array_size("words") > 0).withColumn("set_id", identity), "set-members")
-    sets = keep_first(members, ["set_id"], ["id"], copies=F.count("*"))
+    sets = keep_first(members, ["set_id"], ["id"])
 
-    close = _verify(_candidates(_rarest_first(sets), threshold, block_size), sets, threshold)
-    equal = sets.where(F.col("copies") > 1).select("set_id", "set_id", F.lit(1.0))
+    close = _verify(_candidates(_rarest_first(sets, members), threshold, block_size), members, threshold)
+    equal = repeated_values(members, ["set_id"]).select("set_id", "set_id", F.lit(1.0))
     return _unfold(close.union(equal), members.select("id", "set_id"), block_size)
 
 
-def _rarest_first(sets: DataFrame) -> DataFrame:
-    """Each set's hashed ``tokens`` from rare to common, and a ``bitmap`` in which each token flips one bit."""
-    tokens = sets.select("set_id", F.xxhash64("scope").alias("block"), F.explode("words").alias("word"))
-    tokens = tokens.select("set_id", "block", F.xxhash64("word").alias("token"))
-    counts = tokens.groupBy("token").count().where(F.col("count") > 1)
-    common = F.broadcast(counts.orderBy(F.desc("count"), "token").limit(COUNTED_WORDS))
-    ranked = F.sort_array(F.collect_list(F.struct(F.coalesce("count", F.lit(0)), "token")))
-    bit = F.expr("shiftleft(1L, CAST(token & 63 AS INT))")
+def _rarest_first(sets: DataFrame, members: DataFrame) -> DataFrame:
+    """Each set's ``tokens`` from rare to common, and a ``bitmap`` in which each word has flipped one bit.
+
+    A token is a word's hash below the logarithm of its count, so that plain numbers can be sorted.
+    """
+    word = F.xxhash64("word").alias("word")
+    counts = members.select(F.explode("words").alias("word")).groupBy(word).count().where(F.col("count") > 1)
+    common = F.broadcast(counts.orderBy(F.desc("count"), "word").limit(COUNTED_WORDS))
+    commonness = F.floor(4 * F.log2(F.coalesce("count", F.lit(1))))
+    token = F.shiftleft(commonness, 54).bitwiseOR(F.shiftrightunsigned("word", 10))
     ordered = (
-        tokens.join(common, "token", "left")
-        .groupBy("set_id", "block")
-        .agg(ranked["token"].alias("tokens"), F.count("*").alias("size"), F.bit_xor(bit).alias("bitmap"))
+        sets.select("set_id", "id", F.xxhash64("scope").alias("block"), F.explode("words").alias("word"))
+        .withColumn("word", word)
+        .join(common, "word", "left")
+        .groupBy("set_id", "id", "block")
+        .agg(
+            F.sort_array(F.collect_list(token)).alias("tokens"),
+            F.count("*").alias("size"),
+            F.bit_xor(hashed_bit(F.col("word"))).alias("bitmap"),
+        )
     )
-    return materialize(ordered, "ordered-sets")
+    return materialize(ordered.drop("set_id"), "ordered-sets")
 
 
 def _candidates(ordered: DataFrame, threshold: float, block_size: int) -> DataFrame:
-    """Pairs of a smaller set ``set_a`` and a larger ``set_b`` that no cheap bound rules out."""
+    """Pairs of a smaller set ``a`` and a larger ``b``, each named by its first id, that no cheap bound rules out."""
 
     def side(role: str, shared_fraction: float) -> DataFrame:
         slack = F.floor(F.col("size") * (1 - shared_fraction) + _MARGIN).cast("int")
         padded = F.concat("tokens", F.array_repeat(F.lit(0).cast("bigint"), MAX_SPLITS))
         return ordered.select(
-            F.struct("size", "set_id", "bitmap").alias(role),
+            F.struct("size", "id", "bitmap").alias(role),
             "block",
             slack.alias("slack"),
             F.slice(padded, 1, slack + MAX_SPLITS).alias("rest"),
@@ -73,7 +81,7 @@ def _candidates(ordered: DataFrame, threshold: float, block_size: int) -> DataFr
     plausible = (F.bit_count(small["bitmap"].bitwiseXOR(large["bitmap"])) <= unshared_at_most) & (small < large)
     index, probes = side("indexed", 2 * threshold / (1 + threshold)), side("probing", threshold)
     pairs = pairs_by_block(index, probes, _next_shared_word, _next_shared_word, plausible, block_size)
-    return pairs.select(small["set_id"].alias("set_a"), large["set_id"].alias("set_b")).distinct()
+    return pairs.select(small["id"].alias("a"), large["id"].alias("b")).distinct()
 
 
 def _next_shared_word(rows: DataFrame) -> DataFrame:
@@ -87,10 +95,10 @@ def _next_shared_word(rows: DataFrame) -> DataFrame:
     return options.withColumns(advanced).select(*rows.columns)
 
 
-def _verify(candidates: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+def _verify(candidates: DataFrame, members: DataFrame, threshold: float) -> DataFrame:
     for side in "ab":
-        words = sets.select(F.col("set_id").alias(f"set_{side}"), F.col("words").alias(f"words_{side}"))
-        candidates = candidates.join(words, f"set_{side}")
+        words = members.select("id", "set_id", "words").toDF(side, f"set_{side}", f"words_{side}")
+        candidates = candidates.join(words, side)
     scored = candidates.select("set_a", "set_b", _jaccard("words_a", "words_b").alias("similarity"))
     return scored.where(F.col("similarity") >= threshold)
 

@@ -106,7 +106,7 @@ def _outages(active_hours: DataFrame, changes: DataFrame) -> DataFrame:
     events = delayed.select(F.posexplode(F.array("changed_at", "received_at")).alias("is_arrival", "at"))
     flows = (
         events.withColumn("hour", hour_start("at"))
-        .join(active_hours, "hour", "left")
+        .join(F.broadcast(active_hours), "hour", "left")
         .select("hour", (1 - 2 * F.col("is_arrival")).alias("net"), (F.col("at") < F.col("first")).alias("early"))
     )
     per_hour = (
