@@ -20,29 +20,94 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from trialmill.model import DESCRIPTIVE_COLUMNS, EXPORT_COLUMNS, SCHEMAS, STATUSES
 
 TITLES = [
-    *["Alpha", "Alpha", "alpha", " Alpha\xa0", "Alpha|Beta", "Beta", "", " ", "N/A", "nan", "#1 \\ trial", "-12", "2020"],
+    *[
+        "Alpha",
+        "Alpha",
+        "alpha",
+        " Alpha\xa0",
+        "Alpha|Beta",
+        "Beta",
+        "",
+        " ",
+        "N/A",
+        "nan",
+        "#1 \\ trial",
+        "-12",
+        "2020",
+    ],
     *['say "hi", twice', "two\nlines", "cr\r\nlf", "\u0130stanbul \u039f\u0394\u039f\u03a3", "\U0001d6fc", "\uff5e"],
     *["one two three four", "one two three four five", "Five, four, three, two, one!", "x" * 60],
 ]
 SPONSORS = ["Org A", "Org A", "Org A", "org a ", "Org B", "Beta|Org A", "", "NULL", "H\xf4pital \\", "\U0001d6fc" * 31]
-CLASSES = ["OTHER", "OTHER", "INDUSTRY", "INDUSTRY", None, "", "NA", "\U0001d6fc" * 50, "y" * 50 + "  ", "z" * 50 + "\t"]
+CLASSES = [
+    "OTHER",
+    "OTHER",
+    "INDUSTRY",
+    "INDUSTRY",
+    None,
+    "",
+    "NA",
+    "\U0001d6fc" * 50,
+    "y" * 50 + "  ",
+    "z" * 50 + "\t",
+]
 ANY_STATUS = [*STATUSES, *["COMPLETED"] * 14, *["RECRUITING"] * 4, "completed", "COMPLETED ", "", "None", "q" * 51]
 TYPES = [*["INTERVENTIONAL"] * 6, "OBSERVATIONAL", "OBSERVATIONAL", ""]
 PHASES = ["PHASE1", "PHASE2", "PHASE1, PHASE2", "NA", "N/A", "NOT_SPECIFIED", "Unknown", None]
 WRITTEN_DATES = [
-    *["2020-01-01", "2020-1-1", "2020-01", "2020", "2026-02-19", "2026-02-20", "2024-02-29", "1677-09-22", "2262-04-11"],
+    *[
+        "2020-01-01",
+        "2020-1-1",
+        "2020-01",
+        "2020",
+        "2026-02-19",
+        "2026-02-20",
+        "2024-02-29",
+        "1677-09-22",
+        "2262-04-11",
+    ],
     *["2023-02-29", "2020-13", "2020-00", "1677-09-21", "1677", "2262-04-12", "0000", " 2020", "2020\n", "20200101"],
     *["2020-01-01T00", "\uff12\uff10\uff12\uff10", "2020-001", "", "NaN", None],
 ]
-DATES = [None, None, None, date(1926, 2, 18), date(1926, 2, 19), date(2024, 12, 31), date(2025, 1, 31), date(2025, 3, 1)]
+DATES = [
+    None,
+    None,
+    None,
+    date(1926, 2, 18),
+    date(1926, 2, 19),
+    date(2024, 12, 31),
+    date(2025, 1, 31),
+    date(2025, 3, 1),
+]
 DATES += [date(2025, 12, 31), date(2026, 1, 1), date(2026, 2, 19), date(2026, 2, 20), date(2026, 3, 1)]
-PIECES = ["Gout", "GOUT", " gout\t", "go-ut", "Anemia", "Lymphoma", "B-Cell", "b cell", "MS", "\u0130b", "x", "", "\u3000"]
+PIECES = [
+    "Gout",
+    "GOUT",
+    " gout\t",
+    "go-ut",
+    "Anemia",
+    "Lymphoma",
+    "B-Cell",
+    "b cell",
+    "MS",
+    "\u0130b",
+    "x",
+    "",
+    "\u3000",
+]
 PIECES += ["---", "+++", "N/A", "\U0001d6fc\U0001d6fc", "\U0001d6fcbc", "\uff5ebc", "Caf\xe9", "cafe", "\x1fa b\x85"]
 NAMES = ["gout", "gout", "Gout ", "gout ", "anemia", "anemai", "anaemia", "nemia", "lymphoma", "b-cell", "", " ", "ms"]
 NAMES += ["\U0001d6fcbc", "\uff5ebc", "loop 1", "into loop", "step 0", "step 17", "dead", "never used", "gout"]
 TERMS = {
     **dict.fromkeys(["gout", "anemia", "abc", "m", "lymphoma, b-cell", "Gout ", "step 20"]),
-    **{"anaemia": "anemia", "gout, ms": "gout", "gout, ": "gout", "dead": "unlisted", "to dead": "dead", "self": "self"},
+    **{
+        "anaemia": "anemia",
+        "gout, ms": "gout",
+        "gout, ": "gout",
+        "dead": "unlisted",
+        "to dead": "dead",
+        "self": "self",
+    },
     **{"loop 1": "loop 2", "loop 2": "loop 3", "loop 3": "loop 1", "into loop": "loop 2"},
     **{f"step {number}": f"step {number + 1}" for number in range(20)},
 }
@@ -107,7 +172,10 @@ class AwkwardTables(random.Random):
         for row in rows[:40]:
             column = self.choice(EXPORT_COLUMNS)
             rows += [row, row | {column: self.cells()[column], "conditions": self.condition_list()}]
-        rows += [rows[0] | {"brief_title": "a|b", "full_title": "c"}, rows[0] | {"brief_title": "a", "full_title": "b|c"}]
+        rows += [
+            rows[0] | {"brief_title": "a|b", "full_title": "c"},
+            rows[0] | {"brief_title": "a", "full_title": "b|c"},
+        ]
         return [row | {"src_row": place} for row, place in zip(rows, self.sample(range(-5, 2000), len(rows)))]
 
     def record(self) -> dict:
@@ -160,7 +228,10 @@ class AwkwardTables(random.Random):
             for _ in range(self.randrange(7)):
                 cells = self.cells()
                 fields = [cells[name] for name in columns] + [self.choice(["1", "+2", "NA", "-0.5"]) for _ in extras]
-                lines += [line(self.choice([fields, fields, fields, fields[:3], [*fields, ""]])), *[""] * self.randrange(2)]
+                lines += [
+                    line(self.choice([fields, fields, fields, fields[:3], [*fields, ""]])),
+                    *[""] * self.randrange(2),
+                ]
             ending = self.choice(["\n", "\r\n"])
             return self.choice(["", "\ufeff", ending, "\ufeff" + ending]) + ending.join(lines)
 
@@ -170,7 +241,9 @@ class AwkwardTables(random.Random):
     def xml_bodies(self) -> list[str]:
         def element(name: str, text: str | None) -> str:
             text = (text or "").replace("\x1f", "")
-            content = self.choice([escape(text), escape(text), f"<![CDATA[{text}<B>]]>", f" <!-- <B> -->{escape(text)}"])
+            content = self.choice(
+                [escape(text), escape(text), f"<![CDATA[{text}<B>]]>", f" <!-- <B> -->{escape(text)}"]
+            )
             others = ["", f"<{name}/>", f"<{name.title()}>other</{name.title()}>"]
             return self.choice([f'<{name} lang="en">{content}</{name}>', *[f"<{name}>{content}</{name}>"] * 9, *others])
 
@@ -183,11 +256,24 @@ class AwkwardTables(random.Random):
             return f'<trial Note="A B"{attribute}>{"".join(self.sample(children, len(children)))}</trial>'
 
         def body() -> str:
-            prolog = self.choice(["", '<?xml version="1.0" encoding="UTF-8"?>\n', "<!-- <trials> -->", "<!DOCTYPE trials>"])
+            prolog = self.choice(
+                ["", '<?xml version="1.0" encoding="UTF-8"?>\n', "<!-- <trials> -->", "<!DOCTYPE trials>"]
+            )
             return f"{prolog}<trials>{''.join(trial() for _ in range(self.randrange(5)))}</trials>\n<!-- end -->"
 
-        broken = ["", body()[:-30], body() + "stray", body() + "<trials/>", body() + "<more/>", "<trials>&nbsp;</trials>"]
-        other = [f"<studies>{trial()}</studies>", f"<trials><group>{trial()}</group><Trial/><trial/></trials>", "<trials/>"]
+        broken = [
+            "",
+            body()[:-30],
+            body() + "stray",
+            body() + "<trials/>",
+            body() + "<more/>",
+            "<trials>&nbsp;</trials>",
+        ]
+        other = [
+            f"<studies>{trial()}</studies>",
+            f"<trials><group>{trial()}</group><Trial/><trial/></trials>",
+            "<trials/>",
+        ]
         return [*[body() for _ in range(18)], *broken, *other]
 
     def json_bodies(self) -> list[str | None]:
@@ -219,7 +305,14 @@ class AwkwardTables(random.Random):
             return json.dumps(page, indent=self.choice([None, 1]), ensure_ascii=self.random() < 0.5)
 
         broken = [None, "", body()[:-1], body()[:-20], body() + " stray", body() * 2, "{'studies': [{}]}"]
-        return [*[body() for _ in range(24)], *broken, "null", f"[{body()}]", '{"error": {"code": 429}}', '{"studies": 1}']
+        return [
+            *[body() for _ in range(24)],
+            *broken,
+            "null",
+            f"[{body()}]",
+            '{"error": {"code": 429}}',
+            '{"studies": 1}',
+        ]
 
 
 def _study_key(cells: dict) -> str:

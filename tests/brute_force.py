@@ -74,7 +74,8 @@ def consolidate_sources(folder: str) -> Iterator[tuple]:
     for registry_id, by_source in newest.items():
         sources = [source for source in ("api", "xml", "database") if source in by_source]
         columns = [list(filter(None, column)) for column in zip(*map(by_source.get, sources))]
-        yield registry_id, *[next(iter(column), None) for column in columns], ",".join(sources), len(set(columns[2])) > 1
+        firsts = [next(iter(column), None) for column in columns]
+        yield registry_id, *firsts, ",".join(sources), len(set(columns[2])) > 1
 
 
 def _csv_files(folder: str, renames: dict[str, str]) -> Iterator[tuple[int, list[str], list[list[str]]]]:
@@ -105,8 +106,9 @@ def _versions(folder: str) -> Iterator[tuple]:
             continue
         paths = ["registryId", "briefTitle", "organization.fullName"]
         for place, entry in enumerate(entries if isinstance(entries, list) else []):
-            texts = [*[_member(entry, f"identification.{path}") for path in paths], _member(entry, "status.overallStatus")]
-            yield "api", (response["fetched_at"], response["response_id"], place), texts, _member(entry, "status.startDate")
+            names = [_member(entry, f"identification.{path}") for path in paths]
+            order = response["fetched_at"], response["response_id"], place
+            yield "api", order, [*names, _member(entry, "status.overallStatus")], _member(entry, "status.startDate")
     for file, place, trial in _xml_trials(folder):
         texts = [trial[name] for name in ("id", "brief_title", "organization_full_name", "overall_status")]
         yield "xml", (file["received_at"], file["file_id"], place), texts, trial["start_date"]

@@ -42,7 +42,9 @@ def test_maintenance_commands(spark, command, folder, tmp_path):
     command("append", write_export(tmp_path / "export.csv"), warehouse)
     command("merge", data / "study_changes.parquet", warehouse)
     command("delete", data / "removal_requests.parquet", warehouse)
-    empty, appended, merged, left = (open_store(spark, str(warehouse), at).table("studies").count() for at in range(1, 5))
+    empty, appended, merged, left = (
+        open_store(spark, str(warehouse), at).table("studies").count() for at in range(1, 5)
+    )
     assert (empty, appended) == (0, 7) and appended < left < merged
     with embedded_database(spark) as database:
         command("publish-database", warehouse, database.url, tmp_path / "held-back")

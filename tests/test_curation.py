@@ -26,7 +26,11 @@ def test_deduplication_keeps_survivors_and_lone_studies_whole(spark, folder, rul
 def test_sponsor_spellings_merge_and_different_sponsors_do_not(table):
     variants = {
         "University of Westmoor": ["The Univ. of Westmoor", "UNIVERSITY OF WESTMOOR ", "University of Westmoor (UOW)"],
-        "Brill & Sons Pharma Ltd.": ["Brill and Sons Pharmaceuticals", "Brill & Sons Pharma Co., Ltd", "Brill & Sons Pharma A/S"],
+        "Brill & Sons Pharma Ltd.": [
+            "Brill and Sons Pharmaceuticals",
+            "Brill & Sons Pharma Co., Ltd",
+            "Brill & Sons Pharma A/S",
+        ],
         "H\xf4pital Saint-Luc": ["Hopital St. Luc"],
         "Children's Clinic 1": ["Childrens Clinic 1"],
         "University of Eastmoor": [],
@@ -35,7 +39,9 @@ def test_sponsor_spellings_merge_and_different_sponsors_do_not(table):
     misspellings = ["Univeristy of Westmoor", "University of Westmor"]
     rare_but_different = ["Children's Clinic 2", "Acne", "Westmoor University", "The", ""]
     written = [*list(variants) * 10, *sum(variants.values(), []), *rare_but_different]
-    resolved = resolve_organizations(table(zip(written), "org_name string"), table(zip([*misspellings, None]), "org_name string"))
+    resolved = resolve_organizations(
+        table(zip(written), "org_name string"), table(zip([*misspellings, None]), "org_name string")
+    )
     expected = [(name, name, "standard") for name in (*variants, *rare_but_different)]
     expected += [(name, standard, "variant") for standard, names in variants.items() for name in names]
     expected += [(name, "University of Westmoor", "misspelling") for name in misspellings]
@@ -43,7 +49,8 @@ def test_sponsor_spellings_merge_and_different_sponsors_do_not(table):
 
 
 def test_areas_follow_shared_studies_words_endings_and_typos_in_any_row_order(table):
-    lists = [["breast cancer"]] * 60 + [["asthma"]] * 55 + [["asthma", "bronchitis"]] * 5 + [["breast cancer", "asthma"]]
+    lists = [["breast cancer"]] * 60 + [["asthma"]] * 55 + [["asthma", "bronchitis"]] * 5
+    lists += [["breast cancer", "asthma"]]
     lists += [["Breast-Cancer"], ["braest cancer"], ["lung cancer"], ["sinusitis"], ["hiccups"]]
     names = sorted({name for listed in lists for name in listed} | {"severe asthma"})
     tables = [

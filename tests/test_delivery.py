@@ -15,9 +15,11 @@ from trialmill.analytics import estimates, reports
 from trialmill.delivery import by_year, masking
 from trialmill.delivery.database import publish_to_database, read_from_database, table_definitions
 from trialmill.model import REPORT_DATE
-from trialmill.sources.jdbc import Database, embedded_database
+from trialmill.sources.jdbc import Database, DuplicateKeyError, embedded_database
 from trialmill.sources.tables import read_table, read_warehouse, store_result
 
+LINK_COLUMNS = "study_key string, condition_id bigint"
+
 
 def test_the_database_enforces_its_keys_and_a_second_publication_changes_nothing(spark, folder, table, target):
     warehouse = read_warehouse(spark, folder("awkward"))
@@ -28,9 +30,10 @@ def test_the_database_enforces_its_keys_and_a_second_publication_changes_nothing
         stored = read_from_database(database)
         for name, rows in stored.tables().items():
             assert_rows(rows, first[name])
-        for unfit_link in first["study_conditions"][0], ("absent", first["conditions"][0][0]):
-            with pytest.raises(Py4JJavaError, match="(?i)constraint"):
-                database.append(table([unfit_link], "study_key string, condition_id bigint"), "study_conditions")
+        with pytest.raises(DuplicateKeyError):
+            database.append(table(first["study_conditions"], LINK_COLUMNS), "study_conditions")
+        with pytest.raises(Py4JJavaError, match="foreign key"):
+            database.append(table([("absent", first["conditions"][0][0])], LINK_COLUMNS), "study_conditions")
     for name in "studies", "conditions":
         kept_out = held_back.table(f"held_back_{name}").dropna(subset="reason").count()
         assert 0 < kept_out == warehouse.tables()[name].count() - len(first[name])
@@ -38,6 +41,22 @@ def test_the_database_enforces_its_keys_and_a_second_publication_changes_nothing
     assert reasons == {"study_not_stored", "unknown_condition", "study_not_stored,unknown_condition"}
 
 
+def test_publishing_survives_a_task_that_runs_again_after_it_committed(spark, folder, target, monkeypatch):
+    append, repeats = Database.append, ["study_conditions"]
+
+    def append_and_repeat_once(database, rows, name):
+        append(database, rows, name)
+        if name in repeats:
+            append(database, rows, repeats.pop())
+
+    monkeypatch.setattr(Database, "append", append_and_repeat_once)
+    with embedded_database(spark) as database:
+        publish_to_database(read_warehouse(spark, folder("awkward")), database, target)
+        links = read_from_database(database).links.count()
+    assert not repeats
+    assert [(links,)] == sql_rows(folder("awkward"), "SELECT sum(number_of_studies) FROM {{publish_to_database}}")
+
+
 def test_other_databases_get_bounded_text_columns(spark):
     clauses = table_definitions(Database(spark, "jdbc:postgresql://host/db"))["studies"]
     assert {"brief_title TEXT NOT NULL", "responsible_party VARCHAR(100)", "start_date DATE"} <= set(clauses)
@@ -53,13 +72,14 @@ def test_years_are_sorted_read_and_rewritten_separately(spark, folder, target):
     assert len({Path(file).parent for file in some.inputFiles()}) == 2
     assert some.count() == studies.where("year(start_date) = 2025 OR start_date IS NULL").count()
 
-    rewritten = by_year.rewrite_year(studies.withColumn("enrollment", F.lit(7)), target, 2025)
+    rewritten = by_year.rewrite_years(studies.withColumn("enrollment", F.lit(7)), target, [2025])
     (replaced,) = set(written.folders(by_year.TABLE)) - set(rewritten.folders(by_year.TABLE))
     assert replaced.endswith("start_year=2025")
     expected = studies.withColumn("enrollment", F.when(F.year("start_date") == 2025, 7).otherwise(F.col("enrollment")))
     assert_rows(rewritten.table(by_year.TABLE), rows_of(expected))
-    by_year.rewrite_year(studies.limit(0), target, None)
+    by_year.rewrite_years(studies.limit(0), target, [None])
     assert by_year.read_years(spark, target).count() == studies.dropna(subset="start_date").count()
+    assert_rows(by_year.rewrite_years(studies, target, [None, 2025]).table(by_year.TABLE), rows_of(studies))
 
 
 def test_exported_reports_keep_their_order_and_replace_earlier_ones(spark, folder, target):

@@ -16,7 +16,8 @@ from trialmill.functions import dates, numbers, text
 @pytest.fixture
 def apply(table):
     def to_values(function, values, kind="string"):
-        return [row[0] for row in rows_of(table([[value] for value in values], f"value {kind}").select(function("value")))]
+        results = table(zip(values), f"value {kind}").select(function("value"))
+        return [result for (result,) in rows_of(results)]
 
     return to_values
 
@@ -31,7 +32,8 @@ def test_strip_leaves_inner_and_zero_width_spaces(apply):
 
 
 def test_only_exact_tokens_are_missing(apply):
-    assert apply(text.missing_to_null, [*text.MISSING_TOKENS, " NA", "na", "none"]) == [None] * 19 + [" NA", "na", "none"]
+    near_misses = [" NA", "na", "none"]
+    assert apply(text.missing_to_null, [*text.MISSING_TOKENS, *near_misses]) == [None] * 19 + near_misses
     assert apply(lambda cell: text.missing_to_null(cell, keep=["NA"]), ["NA", "N/A"]) == ["NA", None]
 
 
@@ -48,7 +50,9 @@ def test_fingerprints_have_known_values(table):
         ("Test Study", "Test Study Full", "", "2020-01-01", "40a67f141060ec19"),
         ("Test Study", None, "", None, "cba85cd8c4dae388"),
     ]
-    keys = table(rows, "a string, b string, c string, d string, key string").select(text.fingerprint([*map(F.col, "abcd")]))
+    keys = table(rows, "a string, b string, c string, d string, key string").select(
+        text.fingerprint([*map(F.col, "abcd")])
+    )
     assert rows_of(keys) == [row[-1:] for row in rows]
 
 
@@ -91,6 +95,8 @@ def test_timestamp_arithmetic_ignores_the_session_time_zone(table):
 
 def test_percentages_round_half_away_from_zero(table):
     pairs = [(part, whole) for whole in (3, 8, 800, 20_000, 2 * 10**13) for part in (0, 1, 201, -201, 10**9, 10**9 - 1)]
-    expected = [(float((Decimal(100 * part) / whole).quantize(Decimal("0.01"), ROUND_HALF_UP)),) for part, whole in pairs]
+    expected = [
+        (float((Decimal(100 * part) / whole).quantize(Decimal("0.01"), ROUND_HALF_UP)),) for part, whole in pairs
+    ]
     computed = table([*pairs, (0, 0)], "part bigint, whole bigint").select(numbers.percentage("part", "whole"))
     assert rows_of(computed) == [*expected, (None,)]

@@ -23,7 +23,10 @@ TRIAL = (
 
 
 def files(table, *bodies):
-    return table([(number, NOON, body) for number, body in enumerate(bodies)], "file_id bigint, received_at timestamp_ntz, body string")
+    return table(
+        [(number, NOON, body) for number, body in enumerate(bodies)],
+        "file_id bigint, received_at timestamp_ntz, body string",
+    )
 
 
 def responses(table, *bodies):
@@ -33,13 +36,19 @@ def responses(table, *bodies):
 def assert_loads_one_study(staged, target):
     warehouse = Warehouse.read(load_export(staged, f"{target}-warehouse").table)
     studies = warehouse.studies.join(warehouse.named_links(), "study_key")
-    assert_rows(studies.select("brief_title", "org_name", "overall_status", "condition_name"), [("T", "O", "UNKNOWN", "gout")])
+    assert_rows(
+        studies.select("brief_title", "org_name", "overall_status", "condition_name"), [("T", "O", "UNKNOWN", "gout")]
+    )
 
 
 def test_csv_deliveries(table, target):
     good = "Conditions,Study Type,Overall Status,Organization Full Name,Brief Title\n1,2,3,4,5,6\nGout,X,WITHHELD,O,T"
     staged = csv_files.load_deliveries(files(table, good, "", "Phase,Phases\n1,2"), target)
-    refused = [(0, 1, "too_many_fields", "1,2,3,4,5,6"), (1, None, "no_header", ""), (2, None, "name_clash", "Phase,Phases\n1,2")]
+    refused = [
+        (0, 1, "too_many_fields", "1,2,3,4,5,6"),
+        (1, None, "no_header", ""),
+        (2, None, "name_clash", "Phase,Phases\n1,2"),
+    ]
     assert_rows(staged.table("quarantine"), refused)
     assert_loads_one_study(staged.table(csv_files.STAGING_TABLE), target)
 
@@ -47,7 +56,8 @@ def test_csv_deliveries(table, target):
 def test_a_huge_field_full_of_quotes_and_line_breaks_is_read_whole(table):
     title = 'a "b",\r\n' * 100_000
     body = 'Brief Title,Phase\r\n"' + title.replace('"', '""') + '",5" tall\r\n'
-    assert rows_of(csv_files.parse_deliveries(files(table, body)).select("brief_title", "phase")) == [(title, '5" tall')]
+    records = csv_files.parse_deliveries(files(table, body))
+    assert rows_of(records.select("brief_title", "phase")) == [(title, '5" tall')]
 
 
 def test_xml_downloads(table, target):
@@ -58,7 +68,12 @@ def test_xml_downloads(table, target):
 
 
 def test_api_responses(table, target):
-    reasons = {None: "no_body", '{"studies": [': "not_a_json_object", '{"error": {}}': "error_response", "{}": "no_studies_array"}
+    reasons = {
+        None: "no_body",
+        '{"studies": [': "not_a_json_object",
+        '{"error": {}}': "error_response",
+        "{}": "no_studies_array",
+    }
     mistyped = '{"studies": [{"identification": {"registryId": "A"}, "design": {"enrollment": "many"}}]}'
     staged = api.load_responses(responses(table, *reasons, '{"studies": []}', mistyped), target)
     assert_rows(staged.table("quarantine").select("body", "reason"), reasons.items())
@@ -73,9 +88,17 @@ def test_consolidation_quarantines_bodies_and_versions_without_an_id(table, targ
 
 
 def test_database_ingest_takes_any_query_and_leaves_contacts_behind(spark, table, target):
-    rows = [(1, "A", "COMPLETED"), (2, "A", "FOO"), (3, "B", "COMPLETED"), (4, "B", "AVAILABLE"), (5, None, "COMPLETED")]
+    rows = [
+        (1, "A", "COMPLETED"),
+        (2, "A", "FOO"),
+        (3, "B", "COMPLETED"),
+        (4, "B", "AVAILABLE"),
+        (5, None, "COMPLETED"),
+    ]
     records = table([*rows, (6, None, "COMPLETED")], "RECORD_ID int, CODE string, OVERALL_STATUS string")
-    records = records.withColumns(dict.fromkeys(["BRIEF_TITLE", "ORG_NAME", "STUDY_TYPE", "CONTACT_NAME"], F.lit("N/A")))
+    records = records.withColumns(
+        dict.fromkeys(["BRIEF_TITLE", "ORG_NAME", "STUDY_TYPE", "CONTACT_NAME"], F.lit("N/A"))
+    )
     with embedded_database(spark) as database:
         database.append(records, "elsewhere")
         loaded = registry.load_from_database(database, target, "SELECT e.*, code AS registry_id FROM elsewhere e")

@@ -101,7 +101,9 @@ def test_refused_and_stopped_loads_leave_the_warehouse_and_a_rerun_adds_nothing(
 
 def test_strict_statuses_let_an_intolerant_load_pass(spark, source, target):
     loaded = load_csv(spark, source([*RECORDS, UNKNOWN_STATUS]), target, replace(LEGACY, strict_statuses=True), 0)
-    assert_rows(loaded.table("rejected_rows").select("overall_status", "fate"), [("FOO", "filtered"), ("AVAILABLE", "filtered")])
+    assert_rows(
+        loaded.table("rejected_rows").select("overall_status", "fate"), [("FOO", "filtered"), ("AVAILABLE", "filtered")]
+    )
     assert loaded.table("studies").count() == 5
 
 

@@ -30,7 +30,9 @@ def test_merge_keeps_old_stamps_and_ids_and_is_repeatable(spark, data, target):
         assert_rows(second.table(name), rows_of(first.table(name)))
     assert before.conditions.exceptAll(first.table("conditions")).isEmpty()
 
-    old, new = (dict(rows_of(rows.select("study_key", "created_at"))) for rows in (before.studies, first.table("studies")))
+    old, new = (
+        dict(rows_of(rows.select("study_key", "created_at"))) for rows in (before.studies, first.table("studies"))
+    )
     assert new.keys() - old.keys()
     assert all(stamp == old[key] if key in old else stamp for key, stamp in new.items())
     invalid = sql_rows(data, "SELECT DISTINCT change_id FROM study_changes WHERE NOT {{is_valid_change}}")
@@ -39,7 +41,9 @@ def test_merge_keeps_old_stamps_and_ids_and_is_repeatable(spark, data, target):
 
 def test_a_deletion_that_would_orphan_links_is_not_published(spark, data, target, monkeypatch):
     cascade = removal.without_requested
-    monkeypatch.setattr(removal, "without_requested", lambda tables, asked: replace(cascade(tables, asked), links=tables.links))
+    monkeypatch.setattr(
+        removal, "without_requested", lambda tables, asked: replace(cascade(tables, asked), links=tables.links)
+    )
     with pytest.raises(ConstraintError) as refusal:
         removal.cascade_delete(read_table(spark, data, "removal_requests"), target)
     assert len(refusal.value.violations) == 2 and open_store(spark, target).version == 1

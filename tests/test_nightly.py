@@ -45,7 +45,12 @@ def test_a_run_resumes_after_a_stop_and_a_failure_but_not_for_a_new_export(spark
         run()
     for _ in range(2):
         assert_rows(run(), [(stage, *metric) for stage, metrics in BY_HAND.items() for metric in metrics.items()])
-    stages = [("load", "finished", 9), ("validate", "finished", 7), ("analyse", "failed", None), ("analyse", "finished", 7)]
+    stages = [
+        ("load", "finished", 9),
+        ("validate", "finished", 7),
+        ("analyse", "failed", None),
+        ("analyse", "finished", 7),
+    ]
     assert journal(spark, target) == stages
     assert open_store(spark, f"{target}/quality").notes["verdict"] == "FAIL"
     assert len(open_store(spark, f"{target}/reports").names) == 9

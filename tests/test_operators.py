@@ -47,7 +47,9 @@ def test_conform_orders_types_fills_and_drops(table):
 
 
 def test_first_and_last_rows_keep_their_nulls(table):
-    rows = table([("k", None, "oldest"), ("k", 1, "middle"), ("k", 2, None), (None, 1, "x")], "key string, at int, v string")
+    rows = table(
+        [("k", None, "oldest"), ("k", 1, "middle"), ("k", 2, None), (None, 1, "x")], "key string, at int, v string"
+    )
     assert_rows(keep_first(rows, ["key"], ["at"], rows=F.count("*")), [("k", None, "oldest", 3), (None, 1, "x", 1)])
     assert_rows(keep_last(rows, ["key"], ["at"]), [("k", 2, None), (None, 1, "x")])
 
@@ -106,7 +108,10 @@ def test_sequences_equal_a_window_when_a_group_spans_many_tasks(table, many_task
         "at",
         "position",
         "group_size",
-        *[F.when(F.isnotnull(row), F.concat_ws("/", f"{row}.at", f"{row}.value")) for row in ("first", "previous", "next")],
+        *[
+            F.when(F.isnotnull(row), F.concat_ws("/", f"{row}.at", f"{row}.value"))
+            for row in ("first", "previous", "next")
+        ],
     )
     assert_rows(found, rows_of(expected))
 
@@ -149,7 +154,9 @@ def test_clusters_grow_along_strong_ties_and_stop_when_heavy_enough(table):
 @pytest.mark.parametrize("tile_size", [3, 128])
 def test_recurring_pairs_are_exact_with_giant_baskets(table, many_tasks, tile_size):
     draw = Random(4)
-    baskets = [sorted(draw.sample(range(70), size)) for size in [60, 30, 30, 12, *[draw.randint(1, 5) for _ in range(50)]]]
+    baskets = [
+        sorted(draw.sample(range(70), size)) for size in [60, 30, 30, 12, *[draw.randint(1, 5) for _ in range(50)]]
+    ]
     alone = Counter(item for basket in baskets for item in basket)
     together = Counter(pair for basket in baskets for pair in combinations(basket, 2))
     rows = [(number, item) for number, basket in enumerate(baskets) for item in basket]
@@ -187,6 +194,12 @@ def test_similar_sets_are_exact(table, threshold, block_size):
         (number, draw.choice("aab"), set(draw.choice(bases)) ^ set(draw.sample(vocabulary[:12], draw.randrange(4))))
         for number in range(260)
     ]
-    scored = [(a, b, len(x & y) / len(x | y)) for (a, scope, x), (b, other, y) in combinations(sets, 2) if x and scope == other]
-    rows = table([(number, scope, list(words)) for number, scope, words in sets], "id int, scope string, words array<string>")
+    scored = [
+        (a, b, len(x & y) / len(x | y))
+        for (a, scope, x), (b, other, y) in combinations(sets, 2)
+        if x and scope == other
+    ]
+    rows = table(
+        [(number, scope, list(words)) for number, scope, words in sets], "id int, scope string, words array<string>"
+    )
     assert_rows(similar_sets(rows, threshold, block_size), [pair for pair in scored if pair[2] >= threshold])

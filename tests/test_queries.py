@@ -25,7 +25,9 @@ ENOUGH_TEST_ROWS = 300
 def checks(*names):
     """Runs a test for these queries on each data folder."""
     CHECKED.update(names)
-    return pytest.mark.parametrize("name, data", [(name, data) for data in ("awkward", "sf0.01", "empty") for name in names])
+    return pytest.mark.parametrize(
+        "name, data", [(name, data) for data in ("awkward", "sf0.01", "empty") for name in names]
+    )
 
 
 @pytest.fixture(scope="module")
@@ -80,9 +82,14 @@ def test_pseudonyms_are_equal_exactly_when_contacts_are(result, folder, data):
     unchanged = ["record_id", "registry_id", "org_name", "overall_status"]
     assert_rows(result.select(unchanged), [tuple(map(record.get, unchanged)) for record in records.values()])
     for kind in "name", "email", "phone":
-        pairs = {((records[row["record_id"]][f"contact_{kind}"] or "").strip().lower(), row[f"{kind}_pseudonym"]) for row in masked}
+        pairs = {
+            ((records[row["record_id"]][f"contact_{kind}"] or "").strip().lower(), row[f"{kind}_pseudonym"])
+            for row in masked
+        }
         assert len(pairs) == len(dict(pairs)) == len({pseudonym for _, pseudonym in pairs})
-        assert all(re.fullmatch("[0-9a-f]{64}", pseudonym) if value else pseudonym is None for value, pseudonym in pairs)
+        assert all(
+            re.fullmatch("[0-9a-f]{64}", pseudonym) if value else pseudonym is None for value, pseudonym in pairs
+        )
     sharing = Counter(filter(None, result["email_pseudonym"].to_pylist()))
     assert all(row["records_of_contact"] == sharing[row["email_pseudonym"]] for row in masked)
 
@@ -102,7 +109,11 @@ def test_distinct_counts_are_within_five_percent(result, sql):
 
 @checks("approx_study_age_quantiles")
 def test_quantiles_are_within_one_percent_of_their_rank(result, sql):
-    ages = dict(sql("SELECT overall_status, list_sort(list({{report_date}} - start_date)) FROM studies WHERE start_date IS NOT NULL GROUP BY 1"))
+    statement = """
+        SELECT overall_status, list_sort(list({{report_date}} - start_date))
+        FROM studies WHERE start_date IS NOT NULL GROUP BY 1
+    """
+    ages = dict(sql(statement))
     assert_rows(result.drop_columns("age_days"), [(s, p, len(ages[s])) for s in ages for p in (10, 25, 50, 75, 90)])
     for status, percentile, count, age in rows_of(result):
         assert age in ages[status]
@@ -123,14 +134,17 @@ def test_frequent_conditions_are_all_found_and_closely_counted(result, sql):
 def held_out(result, sql, label, where="true"):
     """Checks a model's keys, splits and labels. Returns the train labels and the test (label, answer) pairs."""
     split = "CASE WHEN label IS NULL THEN 'unlabelled' WHEN study_key[1] < '4' THEN 'test' ELSE 'train' END"
-    assert_rows(result.select([0, 1, 2]), sql(f"SELECT study_key, {split}, label FROM (SELECT *, {label} AS label FROM studies) WHERE {where}"))
+    assert_rows(
+        result.select([0, 1, 2]),
+        sql(f"SELECT study_key, {split}, label FROM (SELECT *, {label} AS label FROM studies) WHERE {where}"),
+    )
     rows = rows_of(result)
     return [row[2] for row in rows if row[1] == "train"], [row[2:] for row in rows if row[1] == "test"]
 
 
 @checks("predict_completion")
 def test_completion_model_ranks_and_is_calibrated(result, sql, data):
-    label = "CASE WHEN overall_status = 'COMPLETED' THEN 1 WHEN overall_status IN ('TERMINATED', 'WITHDRAWN') THEN 0 END"
+    label = "CASE overall_status WHEN 'COMPLETED' THEN 1 WHEN 'TERMINATED' THEN 0 WHEN 'WITHDRAWN' THEN 0 END"
     _, test = held_out(result, sql, label)
     assert all(0 <= probability <= 1 for probability in result["probability"].to_pylist())
     if data == "sf0.01":
@@ -146,17 +160,21 @@ def test_estimated_years_beat_the_median(result, sql, data):
     assert all(min(train) <= year <= max(train) for year in result["estimated_year"].to_pylist())
     if data == "sf0.01":
         assert len(test) >= ENOUGH_TEST_ROWS
-        assert mean(abs(year - estimate) for year, estimate in test) <= 0.9 * mean(abs(year - median(train)) for year, _ in test)
+        baseline = mean(abs(year - median(train)) for year, _ in test)
+        assert mean(abs(year - estimate) for year, estimate in test) <= 0.9 * baseline
 
 
 @checks("impute_phase")
 def test_suggested_phases_beat_the_commonest(result, sql, data):
-    train, test = held_out(result, sql, "nullif(nullif(phase, 'Unknown'), 'NOT_SPECIFIED')", "study_type = 'INTERVENTIONAL'")
+    train, test = held_out(
+        result, sql, "nullif(nullif(phase, 'Unknown'), 'NOT_SPECIFIED')", "study_type = 'INTERVENTIONAL'"
+    )
     assert set(result["suggested_phase"].to_pylist()) <= set(train)
     if data == "sf0.01":
         ((commonest, _),) = Counter(train).most_common(1)
         assert len(test) >= ENOUGH_TEST_ROWS
-        assert mean(phase == suggested for phase, suggested in test) >= mean(phase == commonest for phase, _ in test) + 0.1
+        baseline = mean(phase == commonest for phase, _ in test)
+        assert mean(phase == suggested for phase, suggested in test) >= baseline + 0.1
 
 
 @checks("resolve_organizations")
@@ -164,8 +182,8 @@ def test_every_sponsor_spelling_gets_one_standard_name(result, sql):
     assert_rows(
         result.select(["org_name", "studies", "registry_records"]),
         sql("""
-            SELECT org_name, count(study_key), count(record_id) FROM (FROM studies UNION ALL BY NAME FROM registry_trials)
-            WHERE org_name IS NOT NULL GROUP BY 1
+            SELECT org_name, count(study_key), count(record_id)
+            FROM (FROM studies UNION ALL BY NAME FROM registry_trials) WHERE org_name IS NOT NULL GROUP BY 1
         """),
     )
     standards = defaultdict(set)

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import csv
 import json
 from pathlib import Path
+from random import Random
 from types import SimpleNamespace
 
 import pytest
@@ -35,6 +37,13 @@ def test_readers_keep_their_version_and_unwritten_tables_carry_over(spark, targe
     assert unused_folders(spark, target, keep_versions=2) == []
 
 
+def test_the_latest_version_is_found_even_after_old_manifests_expired(spark, target):
+    for version in range(1, 11):
+        assert open_store(spark, target).edit().commit().version == version
+    min(Path(target).glob("versions/*.json")).unlink()
+    assert open_store(spark, target).version == 10
+
+
 def test_the_slower_of_two_writers_is_refused(spark, target):
     slower, faster = open_store(spark, target).edit(), open_store(spark, target).edit()
     faster.commit(winner="faster")
@@ -77,7 +86,24 @@ def test_a_cluster_must_name_its_shared_folder_and_a_real_database(master):
 
 
 def test_csv_round_trip_loses_nothing(table, target):
-    values = [None, "", " a ", "a\rb", "a\r\nb", "\n", '"', '""', "\\", 'a\\"b', "#x", "\0", "\ufeffa", "NA", ",", "x" * 10**5]
+    values = [
+        None,
+        "",
+        " a ",
+        "a\rb",
+        "a\r\nb",
+        "\n",
+        '"',
+        '""',
+        "\\",
+        'a\\"b',
+        "#x",
+        "\0",
+        "\ufeffa",
+        "NA",
+        ",",
+        "x" * 10**5,
+    ]
     rows = [(value, number, value) for number, value in enumerate(values)]
     exported = publish(target, {"t": table(rows, "a string, n int, b string").repartition(3)}, as_csv=True)
     assert_rows(exported.table("t"), rows)
@@ -103,16 +129,53 @@ def test_export_dialect(spark, tmp_path):
     assert rows_of(export.orderBy("src_row").drop("src_row")) == [*expected, ("3", "", "#", False)]
 
 
-def test_files_with_different_headers_are_not_read_by_position(spark, tmp_path):
+@pytest.mark.parametrize("whole_file_bytes", ["0", "1000"])
+def test_files_with_different_headers_are_not_read_by_position(spark, tmp_path, configure, whole_file_bytes):
+    configure({csv_io.WHOLE_FILE_BYTES: whole_file_bytes})
     (tmp_path / "a.csv").write_text("x,y\n1,2\n")
     (tmp_path / "b.csv").write_text("y,x\n2,1\n")
     with pytest.raises(Exception, match="header"):
         csv_io.read_export(spark, str(tmp_path)).collect()
 
 
+@pytest.mark.parametrize("ending", ["\n", "\r\n"])
+def test_a_huge_file_is_read_in_splits_that_cut_through_quoted_fields(spark, tmp_path, configure, ending):
+    configure({csv_io.WHOLE_FILE_BYTES: "1000", "spark.sql.files.maxPartitionBytes": "400"})
+    draw = Random(8)
+
+    def field():
+        return "".join(draw.choices(["a", "\xe9", ",", '"', "\n", "\n", "\r\n"], k=draw.randrange(9)))
+
+    records = [[str(number), *[field() for _ in range(draw.choice([1, 2, 2, 3]))]] for number in range(600)]
+    for name, part in {"a.csv": records[:100], "b.csv": records[100:]}.items():
+        with open(tmp_path / name, "w", encoding="utf-8-sig", newline="") as file:
+            csv.writer(file, lineterminator=ending).writerows([["N", "A", "B"], *part[:50], [], *part[50:]])
+    export = csv_io.read_export(spark, str(tmp_path))
+    assert export.select("src_row.block").distinct().count() > 10
+    expected = [(*[field or None for field in [*fields, ""][:3]], len(fields) > 3) for fields in records]
+    assert rows_of(export.orderBy("src_row").drop("src_row")) == expected
+
+
+@pytest.mark.parametrize("records_after", [3, 300])
+def test_an_unpaired_quote_stops_a_read_in_splits(spark, tmp_path, configure, records_after):
+    configure({csv_io.WHOLE_FILE_BYTES: "0", "spark.sql.files.maxPartitionBytes": "400"})
+    (tmp_path / "a.csv").write_text('x,y\n5" tall,1\n' + "a,b\n" * records_after)
+    with pytest.raises(Exception, match="unpaired quote"):
+        csv_io.read_export(spark, str(tmp_path)).collect()
+
+
+def test_an_export_may_number_its_own_rows(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("Name,Src Row\nlast,10\nfirst,9\n")
+    assert rows_of(csv_io.read_export(spark, str(tmp_path))) == [("last", 10, False), ("first", 9, False)]
+
+
 def test_inferred_types(spark, tmp_path):
     (tmp_path / "a.csv").write_text('Count,Dose Mg,Note\n1,2.5,"a\n""b"""\n')
-    assert csv_io.read_inferred(spark, str(tmp_path)).dtypes == [("count", "int"), ("dose_mg", "double"), ("note", "string")]
+    assert csv_io.read_inferred(spark, str(tmp_path)).dtypes == [
+        ("count", "int"),
+        ("dose_mg", "double"),
+        ("note", "string"),
+    ]
 
 
 def test_json_records_are_flattened(spark, tmp_path):

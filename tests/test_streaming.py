@@ -35,7 +35,9 @@ JOBS = {
         study_states.apply_batch,
         lambda stored: [study_states.STATES.read(stored), study_states.QUARANTINE.read(stored)],
     ),
-    "status_summary": ("study_changes", status_summary.apply_batch, lambda stored: [stored.table(status_summary.SUMMARY)]),
+    "status_summary": (
+        "study_changes", status_summary.apply_batch, lambda stored: [stored.table(status_summary.SUMMARY)]
+    ),
     "api_responses": (
         "api_responses",
         api_responses.apply_batch,
@@ -99,7 +101,9 @@ def test_a_streamed_csv_export_ends_like_the_full_load(spark, folder, tmp_path,
     export = read_table(spark, folder("awkward"), "trials_raw")
     write_csv(export.repartition(3), str(tmp_path / "inbox"))
     loaded = catch_up(follow(spark, str(tmp_path / "inbox"), "trials_raw", 1, as_csv=True), target, exports.apply_batch)
-    accepted = sql_rows(folder("awkward"), "SELECT * EXCLUDE (conditions, kept_src_row, names) FROM {{accepted_studies}}")
+    accepted = sql_rows(
+        folder("awkward"), "SELECT * EXCLUDE (conditions, kept_src_row, names) FROM {{accepted_studies}}"
+    )
     assert_rows(exports.studies(loaded).drop("condition_names"), accepted)
     assert_rows(exports.rejected_rows(loaded), rows_of(kept_rows(export).dropna(subset="broken_rules").drop("copies")))
 
@@ -110,7 +114,10 @@ def test_a_late_row_splits_a_silence_and_can_clear_an_alert(spark, tmp_path, tar
 
     def run(*changes):
         names = "change_id", "changed_at", "received_at"
-        rows = [dict(zip(names, (number, at(made), at(received))), change_type="DELETE") for number, made, received in changes]
+        rows = [
+            dict(zip(names, (number, at(made), at(received))), change_type="DELETE")
+            for number, made, received in changes
+        ]
         deliver(tmp_path / "inbox", "study_changes", rows)
         arriving = follow(spark, str(tmp_path / "inbox"), "study_changes")
         outages = catch_up(arriving, target, monitoring.outages_batch).table(monitoring.OUTAGES)

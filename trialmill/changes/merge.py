@@ -56,8 +56,7 @@ def _merge_links(draft: Draft, changes: DataFrame) -> None:
     listed = listed_conditions(winners.withColumn("conditions", missing_to_null("conditions")))
     # Taken before the table grows, so that a new name cannot adopt links that pointed at nothing.
     known_ids = draft.table("conditions").select(F.col("id").alias("condition_id"))
-    untouched = (
-        draft.table("study_conditions").join(winners, "study_key", "left_anti").join(known_ids, "condition_id", "left_semi")
-    )
+    of_other_studies = draft.table("study_conditions").join(winners, "study_key", "left_anti")
+    untouched = of_other_studies.join(known_ids, "condition_id", "left_semi")
     extend_conditions(draft, listed, utc_now())
     draft.write("study_conditions", link_to_ids(listed, draft.table("conditions")).unionByName(untouched))

@@ -121,7 +121,7 @@ def _parser() -> ArgumentParser:
 
 def _run(spark: SparkSession, args: Namespace) -> None:
     """Load a CSV export, check it and export the reports; resumes if it was stopped."""
-    _show(NightlyRun(spark, args.source, args.target, args.as_of, _rules(args)).run(args.until))
+    _show(NightlyRun(spark, args.source, args.target, args.as_of, _rules(args), args.legacy).run(args.until))
 
 
 def _create(spark: SparkSession, args: Namespace) -> None:

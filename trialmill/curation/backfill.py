@@ -24,13 +24,15 @@ def registry_matches(studies: DataFrame, records: DataFrame) -> DataFrame:
     values = ["start_date", "completion_date", "enrollment"]
     offers = (
         latest_records(records, ["brief_title", "org_name", *values])
-        .select(_title(), F.explode(F.array(F.coalesce(start, undated), any_date)).alias("start"), "registry_id", *values)
+        .select(_title(), "registry_id", *values)
+        .withColumn("start", F.explode(F.array(F.coalesce(start, undated), any_date)))
         .dropna(subset="title")
         .groupBy("title", "start")
         .agg(F.count("*").alias("records"), F.min(F.struct("registry_id", *values)).alias("record"))
     )
     acceptable = F.when(start.isNull(), F.array(any_date)).otherwise(F.array(start, undated))
-    wanted = studies.select("study_key", _title(), F.explode(acceptable).alias("start"))
+    titled = materialize(studies.select("study_key", _title(), "start_date"), "titles")
+    wanted = titled.select("study_key", "title", F.explode(acceptable).alias("start"))
     only_record = F.when(F.sum("records") == 1, F.min("record"))
     found = salted_join(wanted.dropna(subset="title"), offers, ["title", "start"], ["study_key"])
     return found.groupBy("study_key").agg(F.sum("records").alias("candidates"), only_record.alias("record"))
@@ -42,7 +44,8 @@ def backfill(studies: DataFrame, records: DataFrame, target: str) -> Snapshot:
     matches = draft.write(MATCHES, registry_matches(studies, records))
     filled = {name: F.coalesce(name, f"record.{name}") for name in ("start_date", "enrollment")}
     added = {name: F.col(f"record.{name}") for name in ("registry_id", "completion_date")}
-    draft.write("studies", studies.join(matches, "study_key", "left").withColumns(filled | added).drop("candidates", "record"))
+    completed = studies.join(matches, "study_key", "left").withColumns(filled | added)
+    draft.write("studies", completed.drop("candidates", "record"))
     return draft.commit()
 
 

@@ -23,7 +23,12 @@ def resolve_chains(terms: DataFrame) -> DataFrame:
     """Where each term's replacements lead: ``valid``, ``resolved`` after some hops, ``dead_end`` or ``loop``."""
     chains = follow_chains(terms.select("term", "replaced_by").toDF("node", "target"))
     outcome = F.when(F.col("hops") == 0, "valid").when(F.col("hops") > 0, "resolved").otherwise(F.col("outcome"))
-    return chains.select("node", outcome, "root", F.col("hops").cast("int")).toDF("term", "outcome", "final_term", "hops")
+    return chains.select(
+        F.col("node").alias("term"),
+        outcome.alias("outcome"),
+        F.col("root").alias("final_term"),
+        F.col("hops").cast("int"),
+    )
 
 
 def standardize_terms(rows: DataFrame, column: str, terms: DataFrame) -> DataFrame:
@@ -87,7 +92,8 @@ def suggest_corrections(conditions: DataFrame, terms: DataFrame, max_distance: i
 def draft_dictionary(mentions: DataFrame) -> DataFrame:
     """Point every name at its most mentioned spelling, where two differ only in spacing or punctuation."""
     counted = mentions.groupBy(F.col("condition_name").alias("term")).agg(F.count("*").alias("mentions"))
-    terms = materialize(counted.withColumn("core", F.coalesce(empty_to_null(letters_and_digits("term")), "term")), "terms")
+    core = F.coalesce(empty_to_null(letters_and_digits("term")), "term")
+    terms = materialize(counted.withColumn("core", core), "terms")
     groups = terms.groupBy("core").agg(
         F.min_by("term", F.struct(-F.col("mentions"), "term")).alias("preferred"), F.count("*").alias("spellings")
     )

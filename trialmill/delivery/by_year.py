@@ -23,11 +23,12 @@ def write_by_year(studies: DataFrame, target: str) -> Snapshot:
     return draft.commit()
 
 
-def rewrite_year(studies: DataFrame, target: str, year: int | None) -> Snapshot:
-    """Replace one year, or with None the undated, by its rows in ``studies``. No other file is touched."""
+def rewrite_years(studies: DataFrame, target: str, years: Collection[int | None]) -> Snapshot:
+    """Replace ``years``, where None is the undated, by their rows in ``studies``. No other file is touched."""
     draft = open_store(studies.sparkSession, target).edit()
-    of_year = studies.where(F.year("start_date").eqNullSafe(year))
-    draft.append_partitions(TABLE, _laid_out(of_year), "start_year", replacing=[year])
+    is_wanted = F.coalesce(F.year("start_date").isin([year for year in years if year is not None]), F.lit(False))
+    wanted = studies.where(is_wanted | F.isnull("start_date") if None in years else is_wanted)
+    draft.append_partitions(TABLE, _laid_out(wanted), "start_year", replacing=years)
     return draft.commit()
 
 

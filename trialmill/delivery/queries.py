@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,12 +34,20 @@ def publish_to_database(
         return materialize(conditions.join(counts, "id", "left").fillna(0), "stored-conditions")
 
 
-def write_studies_by_year(spark: SparkSession, data_dir: str, target: str = "") -> DataFrame:
-    """Store the studies as Parquet by start year, and summarise them per year and status."""
-    target = target or new_folder(spark, "by-year")
-    by_year.write_by_year(read_table(spark, data_dir, "studies"), target)
+def write_studies_by_year(
+    spark: SparkSession, data_dir: str, target: str = "", years: Collection[int | None] | None = None
+) -> DataFrame:
+    """Store the studies as Parquet by start year, and summarise them per year and status.
+
+    With ``years``, only those are written again and read back.
+    """
+    studies, target = read_table(spark, data_dir, "studies"), target or new_folder(spark, "by-year")
+    if years is None:
+        by_year.write_by_year(studies, target)
+    else:
+        by_year.rewrite_years(studies, target, years)
     return (
-        by_year.read_years(spark, target)
+        by_year.read_years(spark, target, years)
         .groupBy("start_year", "overall_status")
         .agg(
             count_studies(),

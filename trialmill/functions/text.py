@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import re
 import unicodedata
 from collections.abc import Collection, Mapping, Sequence
@@ -68,8 +69,9 @@ def is_empty(text: ColumnOrName) -> Column:
 
 def missing_to_null(text: ColumnOrName, keep: Collection[str] = ()) -> Column:
     """Null in place of a cell that is exactly a missing-value token, unless ``keep`` lists it."""
-    cell = as_column(text)
-    return F.when(~cell.isin([token for token in MISSING_TOKENS if token not in keep]), cell)
+    # One constant array costs one call into the JVM, where isin would make several for each token and column.
+    tokens = F.from_json(F.lit(json.dumps([token for token in MISSING_TOKENS if token not in keep])), "array<string>")
+    return F.when(~F.array_contains(tokens, as_column(text)), as_column(text))
 
 
 def header_name(written: str) -> str:

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trialmill.functions.csv_text import body_header, body_records, record_fields
 from trialmill.functions.studies import export_cell
 from trialmill.functions.text import header_cell, join_items, missing_to_null, recode
 from trialmill.ingest.staging import stage
 from trialmill.model import RECORD_COLUMNS, REQUIRED_COLUMNS, WAREHOUSE_NAMES
-from trialmill.sources.csv_io import body_header, body_records, record_fields
 from trialmill.sources.store import Snapshot
 
 STAGING_TABLE = "delivered_records"
@@ -23,13 +23,9 @@ CELL_TYPES = ("empty", "integer", "number", "text")
 def parse_deliveries(files: DataFrame) -> DataFrame:
     """One row per record, with the twelve known cells as text, or one refused row per unusable file."""
     refused = F.col("reason").isNotNull()
-    layouts = _with_header(files, WAREHOUSE_NAMES).select(
-        "*",
-        F.array_size("header").alias("width"),
-        F.transform(F.lit(list(RECORD_COLUMNS)), lambda name: F.array_position("header", name).cast("int") - 1).alias(
-            "places"
-        ),
-        F.when(refused, F.col("body")).alias("refused_body"),
+    places = F.transform(F.lit(list(RECORD_COLUMNS)), lambda name: F.array_position("header", name).cast("int") - 1)
+    layouts = _with_header(files, WAREHOUSE_NAMES).withColumns(
+        {"width": F.array_size("header"), "places": places, "refused_body": F.when(refused, F.col("body"))}
     )
     records = (
         layouts.select("*", F.posexplode_outer(F.when(~refused, body_records("body"))).alias("record_no", "record"))
@@ -97,11 +93,8 @@ def infer_types(files: DataFrame) -> DataFrame:
 
 def _with_header(files: DataFrame, renames: Mapping[str, str]) -> DataFrame:
     """Add ``header``, the normalised names, and the ``reason`` why a file cannot be read by them, if any."""
-
-    def name(written: Column) -> Column:
-        return recode(written, renames)
-
-    names = F.transform(F.transform(record_fields(body_header("body")), header_cell), name)
+    normalised = F.transform(record_fields(body_header("body")), header_cell)
+    names = F.transform(normalised, lambda name: recode(name, renames))
     fields = F.array_size("header")
     reason = F.when(fields == 0, "no_header").when(F.array_size(F.array_distinct("header")) < fields, "name_clash")
     return files.withColumn("header", F.coalesce(names, F.array())).withColumn("reason", reason)

@@ -6,11 +6,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from trialmill.functions.text import recode
 from trialmill.ingest.staging import QUARANTINE
 from trialmill.loading.export import STATUS_RECODES
-from trialmill.model import SCHEMAS, schema_of
+from trialmill.model import SCHEMAS
 from trialmill.operators.columns import conform, require_columns
 from trialmill.operators.constraints import broken_rules, not_null
 from trialmill.operators.dedup import keep_last
@@ -23,7 +24,7 @@ RECORD_ORDER = ("updated_at", "record_id")
 
 CONTACT_COLUMNS = ("contact_name", "contact_email", "contact_phone")
 
-RECORD = schema_of(**{each.name: each.dataType for each in SCHEMAS["registry_trials"] if each.name not in CONTACT_COLUMNS})
+RECORD = StructType([column for column in SCHEMAS["registry_trials"] if column.name not in CONTACT_COLUMNS])
 
 # Selects no contact column, so personal data never leaves the source.
 DEFAULT_QUERY = f"SELECT {', '.join(RECORD.names)} FROM registry_trials"

@@ -15,10 +15,11 @@ STAGING_TABLE = "xml_trials"
 
 _TEXT_ELEMENTS = [name for name in EXPORT_COLUMNS if name != "conditions"]
 TRIAL = schema_of(_id=TEXT, **dict.fromkeys(_TEXT_ELEMENTS, TEXT), conditions=schema_of(condition=ArrayType(TEXT)))
+DOWNLOAD = schema_of(trial=ArrayType(TRIAL))
 
 # from_xml accepts any root and ignores whatever follows it. Inside an envelope, a second root or stray text
 # shows up in Spark's catch-all fields for elements and for text.
-_ENVELOPE = schema_of(trials=ArrayType(schema_of(trial=ArrayType(TRIAL))), xs_any=ArrayType(TEXT), _VALUE=ArrayType(TEXT))
+_ENVELOPE = schema_of(trials=ArrayType(DOWNLOAD), xs_any=ArrayType(TEXT), _VALUE=ArrayType(TEXT))
 _PROLOG = r"(?s)\A(?>[\s\ufeff]+|<\?.*?\?>|<!--.*?-->|<!DOCTYPE[^>\[]*(?:\[.*?\]\s*)?>)*+(?=<trials[\s/>])"
 
 # from_xml also ignores case. Known names are lower-case, so doubling a capital makes a name unknown again.
@@ -36,7 +37,8 @@ def parse_downloads(files: DataFrame) -> DataFrame:
     judged = files.withColumn("document", _parse("body")).withColumns(
         {"reason": F.when(~sound, "not_a_well_formed_download"), "body": F.when(~sound, F.col("body"))}
     )
-    trials = judged.select("*", F.posexplode_outer(F.when(sound, document["trials"][0]["trial"])).alias("place", "trial"))
+    listed = F.when(sound, document["trials"][0]["trial"])
+    trials = judged.select("*", F.posexplode_outer(listed).alias("place", "trial"))
     trial = F.col("trial")
     return trials.where(F.isnotnull("reason") | F.isnotnull("place")).select(
         "file_id",

@@ -121,8 +121,8 @@ def column_profile(export: DataFrame, columns: Sequence[str] = EXPORT_COLUMNS) -
     def cells_where(condition: Column) -> Column:
         return F.sum(F.when(condition, count).otherwise(0))
 
-    cells = export.select(*[export_cell(name).alias(name) for name in columns]).unpivot([], None, "column_name", "value")
-    frequencies = cells.dropna().groupBy("column_name", "value").count()
+    present = export.select(*[export_cell(name).alias(name) for name in columns])
+    frequencies = present.unpivot([], None, "column_name", "value").dropna().groupBy("column_name", "value").count()
     return (
         _with_every_column(frequencies, columns)
         .groupBy("column_name")

@@ -24,9 +24,9 @@ def number_conditions(names: DataFrame, created_at: datetime, first_id: int = 1)
 
 def write_conditions(draft: Draft, listed: DataFrame, created_at: datetime) -> None:
     """Replace conditions and study_conditions from pairs of ``study_key`` and ``condition_name``."""
-    conditions = draft.write("conditions", number_conditions(listed, created_at))
+    conditions = number_conditions(listed, created_at)
     links = listed.join(conditions, "condition_name").select("study_key", F.col("id").alias("condition_id"))
-    draft.write("study_conditions", links)
+    draft.write_all({"conditions": conditions, "study_conditions": links})
 
 
 def extend_conditions(draft: Draft, names: DataFrame, created_at: datetime, above: int | None = None) -> DataFrame:

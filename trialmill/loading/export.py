@@ -20,7 +20,7 @@ from trialmill.operators.columns import normalize_headers, require_columns
 from trialmill.operators.constraints import RowRule, broken_rules
 from trialmill.operators.dedup import keep_first
 from trialmill.quality.rules import study_rules
-from trialmill.sources.csv_io import OVERLONG
+from trialmill.sources.csv_io import OVERLONG, is_overlong
 
 # The cells that identify a study, since an export has no registry id.
 IDENTITY_COLUMNS = ("brief_title", "full_title", "org_name", "start_date")
@@ -91,9 +91,9 @@ def keyed_rows(export: DataFrame, rules: LoadRules = STANDARD) -> DataFrame:
     require_columns(named, ["src_row"])
     read = export_cell if rules.na_is_phase else missing_to_null
     parts = [read(name) if name in named.columns else F.lit("") for name in rules.key_columns]
-    cells = [(read(name) if name in named.columns else F.lit(None).cast("string")).alias(name) for name in RECORD_COLUMNS]
-    overlong = F.col(OVERLONG) if OVERLONG in named.columns else F.lit(False).alias(OVERLONG)
-    return named.select("src_row", fingerprint(parts, rules.key_length).alias("study_key"), *cells, overlong)
+    absent = F.lit(None).cast("string")
+    cells = [(read(name) if name in named.columns else absent).alias(name) for name in RECORD_COLUMNS]
+    return named.select("src_row", fingerprint(parts, rules.key_length).alias("study_key"), *cells, is_overlong(named))
 
 
 def cleaned_rows(export: DataFrame, rules: LoadRules = STANDARD) -> DataFrame:

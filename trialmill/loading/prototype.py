@@ -10,7 +10,7 @@ from trialmill.functions.text import count_items, list_pieces, missing_to_null
 from trialmill.operators.columns import normalize_headers, require_columns
 from trialmill.operators.constraints import enforce, foreign_key_violations, primary_key_violations
 from trialmill.operators.ordering import number_rows
-from trialmill.sources.csv_io import OVERLONG, read_export
+from trialmill.sources.csv_io import OVERLONG, is_overlong, read_export
 from trialmill.sources.store import Snapshot, open_store
 
 # The export columns that this load needs, and what it calls them.
@@ -28,8 +28,8 @@ def load_prototype(export: DataFrame, target: str) -> Snapshot:
     """Replace ``studies`` and ``study_conditions`` at ``target``. Lists are split at commas only."""
     named = normalize_headers(export)
     require_columns(named, ["src_row", *NEEDED_COLUMNS])
-    overlong = F.col(OVERLONG) if OVERLONG in named.columns else F.lit(False).alias(OVERLONG)
-    cells = named.select("src_row", overlong, *[missing_to_null(old).alias(new) for old, new in NEEDED_COLUMNS.items()])
+    needed = [missing_to_null(old).alias(new) for old, new in NEEDED_COLUMNS.items()]
+    cells = named.select("src_row", is_overlong(named), *needed)
     rows = number_rows(cells.withColumn("start_date", readable_date("start_date")), ["src_row"], "study_id", start=0)
     pieces = F.explode(F.array_distinct(list_pieces("conditions", ",")))
 

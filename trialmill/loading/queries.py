@@ -109,7 +109,8 @@ def study_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def condition_split_review(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the dictionary terms that list splitting cuts in two, and the short pieces it drops."""
-    return audits.split_review(read_table(spark, data_dir, "trials_raw"), read_table(spark, data_dir, "condition_terms"))
+    terms = read_table(spark, data_dir, "condition_terms")
+    return audits.split_review(read_table(spark, data_dir, "trials_raw"), terms)
 
 
 def _with_origin(after: Snapshot, table: str) -> DataFrame:

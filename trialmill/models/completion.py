@@ -61,8 +61,11 @@ def evaluate(scores: DataFrame) -> dict[str, float | None]:
 
     The curve is drawn through probabilities rounded to four places, so it has at most 10,001 points.
     """
-    steps = scores.where(F.col("split") == TEST).groupBy(F.round("probability", 4).alias("step"))
-    steps = steps.agg(F.count("*").alias("rows"), F.sum("label").alias("completed"), F.sum("probability").alias("expected"))
+    steps = (
+        scores.where(F.col("split") == TEST)
+        .groupBy(F.round("probability", 4).alias("step"))
+        .agg(F.count("*").alias("rows"), F.sum("label").alias("completed"), F.sum("probability").alias("expected"))
+    )
     stopped = F.col("rows") - F.col("completed")
     ranked = steps.withColumn("outranked", F.sum(stopped).over(Window.orderBy("step")) - stopped / 2)
     all_pairs = F.sum("completed").cast("double") * F.sum(stopped)

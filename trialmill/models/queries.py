@@ -11,8 +11,8 @@ from trialmill.sources.tables import read_table
 
 def predict_completion(spark: SparkSession, data_dir: str, target: str = "") -> DataFrame:
     """Learn which kinds of study get completed, save the model, and score every study."""
-    scored = completion.train_and_score(read_table(spark, data_dir, "studies"), target or new_folder(spark, "completion"))
-    return scored.table(completion.SCORES)
+    studies = read_table(spark, data_dir, "studies")
+    return completion.train_and_score(studies, target or new_folder(spark, "completion")).table(completion.SCORES)
 
 
 def impute_start_year(spark: SparkSession, data_dir: str, target: str = "") -> DataFrame:

@@ -27,6 +27,7 @@ def pairs_by_block(
     block after the last split is compared all the same, spread over many tasks: no pair is ever given up.
     A pair may be returned more than once.
     """
+    # Splitting multiplies rows in a way that size estimates miss, so the hints rule out a broadcast.
     found = []
     for _ in range(MAX_SPLITS):
         index, probes = split_index(index), split_probes(probes)

@@ -9,6 +9,7 @@ import hashlib
 import logging
 import time
 from collections.abc import Callable
+from dataclasses import dataclass, field
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,18 +39,25 @@ _JOURNAL_COLUMNS = (
 Metrics = dict[str, int]
 
 
+@dataclass
 class NightlyRun:
     """One export taken through all stages.
 
-    A run is identified by the source files' names, sizes and times, the date and the rules. Running it again
-    skips the stages that it has finished; any other run starts from the load.
+    A run is identified by its options and by the source files' names, sizes and times. Running it again
+    skips the stages that it has finished; any other run starts from the load. ``legacy_reports`` counts
+    as the legacy quality report and organisation ranking did.
     """
 
-    def __init__(self, spark: SparkSession, source: str, output: str, as_of: date, rules: LoadRules = STANDARD) -> None:
-        self._spark, self._source, self._output, self._as_of, self._rules = spark, source, output, as_of, rules
-        self._run_id: str | None = None
-        self._finished: list[str] = []
-        self._warehouse_version: int | None = None
+    spark: SparkSession
+    source: str
+    output: str
+    as_of: date
+    rules: LoadRules = STANDARD
+    legacy_reports: bool = False
+
+    _run_id: str | None = field(default=None, init=False)
+    _finished: list[str] = field(default_factory=list, init=False)
+    _warehouse_version: int | None = field(default=None, init=False)
 
     def run(self, last_stage: str = STAGES[-1]) -> DataFrame:
         """Run the stages through ``last_stage``, and return ``stage``, ``metric`` and ``value``.
@@ -63,8 +71,9 @@ class NightlyRun:
                 log.info("stage %s was finished earlier", stage)
             else:
                 self._run_stage(stage, steps[stage])
-        entries = open_store(self._spark, self._store("journal")).table(JOURNAL)
-        done = entries.where((F.col("run_id") == self._run_id) & F.col("stage").isin(self._finished) & F.isnull("error"))
+        entries = open_store(self.spark, self._store("journal")).table(JOURNAL)
+        of_this_run = entries.where((F.col("run_id") == self._run_id) & F.col("stage").isin(self._finished))
+        done = of_this_run.where(F.col("outcome") == "finished")
         latest = done.groupBy("stage").agg(F.max_by("metrics", "ended_at").alias("metrics"))
         return latest.select("stage", F.explode("metrics").alias("metric", "value"))
 
@@ -74,15 +83,16 @@ class NightlyRun:
         except Exception as error:
             self._record("load", 0.0, error=error)
             raise
-        notes = open_store(self._spark, self._store("journal")).notes
-        current = open_store(self._spark, self._store("warehouse")).version
+        notes = open_store(self.spark, self._store("journal")).notes
+        current = open_store(self.spark, self._store("warehouse")).version
         resumable = notes.get("run_id") == self._run_id and notes.get("warehouse_version") == current
         self._finished, self._warehouse_version = (list(notes["finished"]), current) if resumable else ([], None)
 
     def _identify(self) -> str:
-        files = self._spark.read.format("binaryFile").load(self._source)
+        files = self.spark.read.format("binaryFile").load(self.source)
         (listing,) = files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
-        return hashlib.sha256(repr((listing, self._as_of, self._rules)).encode()).hexdigest()[:16]
+        options = self.as_of, self.rules, self.legacy_reports
+        return hashlib.sha256(repr((listing, options)).encode()).hexdigest()[:16]
 
     def _run_stage(self, stage: str, step: Callable[[], tuple[int | None, Metrics]]) -> None:
         began = time.monotonic()
@@ -95,17 +105,17 @@ class NightlyRun:
         self._record(stage, time.monotonic() - began, rows, metrics)
 
     def _load(self) -> tuple[int, Metrics]:
-        loaded = load_csv(self._spark, self._source, self._store("warehouse"), self._rules)
+        loaded = load_csv(self.spark, self.source, self._store("warehouse"), self.rules)
         self._warehouse_version, counts = loaded.version, loaded.notes["load"]
         return counts["rows_read"], {name: counts[name] for name in _LOAD_METRICS}
 
     def _validate(self) -> tuple[int | None, Metrics]:
-        report = run_checks(self._warehouse(), standard_checks(self._as_of), self._store("quality"))
+        report = run_checks(self._warehouse(), standard_checks(self.as_of, self.legacy_reports), self._store("quality"))
         counts = dict(report.table(REPORT).select("metric", "value").collect())
         return counts.get("total"), {name: counts.get(name) for name in _QUALITY_METRICS}
 
     def _analyse(self) -> tuple[int, Metrics]:
-        export = export_reports(self._warehouse(), self._as_of, self._store("reports"))
+        export = export_reports(self._warehouse(), self.as_of, self._store("reports"), self.legacy_reports)
         summary = dict(export.table("executive_summary").collect())
         return summary["Total Studies"], summary
 
@@ -119,14 +129,15 @@ class NightlyRun:
     ) -> None:
         outcome = "failed" if error else "finished"
         log.log(logging.ERROR if error else logging.INFO, "stage %s %s after %.1f s", stage, outcome, seconds)
-        entry = (self._run_id, stage, outcome, rows, seconds, str(error) if error else None, metrics)
-        draft = open_store(self._spark, self._store("journal")).edit()
-        draft.append(JOURNAL, small_table(self._spark, [entry], _JOURNAL_COLUMNS).withColumn("ended_at", instant(utc_now())))
+        values = self._run_id, stage, outcome, rows, seconds, str(error) if error else None, metrics
+        entry = small_table(self.spark, [values], _JOURNAL_COLUMNS).withColumn("ended_at", instant(utc_now()))
+        draft = open_store(self.spark, self._store("journal")).edit()
+        draft.append(JOURNAL, entry)
         progress = {"run_id": self._run_id, "finished": self._finished, "warehouse_version": self._warehouse_version}
         draft.commit(**({} if error else progress))
 
     def _warehouse(self) -> Warehouse:
-        return open_warehouse(self._spark, self._store("warehouse"), self._warehouse_version)
+        return open_warehouse(self.spark, self._store("warehouse"), self._warehouse_version)
 
     def _store(self, name: str) -> str:
-        return f"{self._output}/{name}"
+        return f"{self.output}/{name}"

@@ -53,7 +53,8 @@ def warehouse_violations(warehouse: Warehouse) -> DataFrame:
         rows.select(F.lit(name), F.concat_ws("|", *rows.drop("count").columns), "count")
         for name, rows in key_offenders(warehouse).items()
     ]
-    for table, key, rules in ("studies", "study_key", study_rules()), ("conditions", "id", [not_null("condition_name")]):
+    row_rules = [("studies", "study_key", study_rules()), ("conditions", "id", [not_null("condition_name")])]
+    for table, key, rules in row_rules:
         name = F.format_string(f"{table}.%s:%s", "column_name", "rule")
         rows = rule_violations(warehouse.tables()[table], rules, [key])
         found.append(rows.select(name, F.col(key).cast("string"), F.lit(1)))

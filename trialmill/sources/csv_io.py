@@ -1,29 +1,32 @@
-"""CSV with a header, commas, and double quotes that are doubled inside quoted fields."""
+"""CSV files with a header, commas, and double quotes that are doubled inside quoted fields."""
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from trialmill.functions import ColumnOrName, as_column
+from trialmill.functions.csv_text import written_fields
 from trialmill.operators.columns import normalized_names, quoted
+from trialmill.session import run_together
+from trialmill.sources.large_csv import file_position, read_in_splits
 
 POSITION = "src_row"
 OVERLONG = "src_overlong"
 
+# Session setting: an export with an uncompressed file of more bytes than this is read in splits.
+WHOLE_FILE_BYTES = "spark.trialmill.csv.wholeFileBytes"
+DEFAULT_WHOLE_FILE_BYTES = 2**30
+
+_COMPRESSED = r"\.(gz|bz2|deflate|lz4|snappy|zstd?)$"
 _UNFIT_RECORD = "_unfit_record"
 
 # Spark reads both an empty field and "" as null unless the null marker is some text that never occurs.
 _NULL_MARKER = uuid.uuid4().hex
 
-# Possessive quantifiers keep matching linear and off the stack, however long a field is.
-_QUOTED = r'"(?:[^"]++|"")*+"'
-_FIELD = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
-_RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
-
 
 def read_options(multiline: bool = True, line_separator: str | None = None) -> dict[str, str | bool]:
     """Reader options for this dialect, for batch and streaming reads alike."""
@@ -36,39 +39,33 @@ def read_export(
 ) -> DataFrame:
     """Read a file, or a folder of files with one common header, as text under normalised column names.
 
-    Two columns are added. ``src_row`` sorts the records by file name and then by place in the file.
-    ``src_overlong`` marks a record with more fields than the header; a shorter one is padded with nulls.
+    Two columns are added. ``src_row`` sorts the records by file name and then by place in the file, unless
+    the export numbers its rows itself in a column of that name. ``src_overlong`` marks a record with more
+    fields than the header; a shorter one is padded with nulls.
 
-    Spark reads each file in one task when fields may hold line breaks. Pass ``multiline=False`` for files
-    without such fields, so that large ones are split. Naming the ``line_separator`` keeps a CRLF inside
-    a quoted field from being read as LF.
+    Pass ``multiline=False`` if no field holds a line break, which is the fastest way to read large files.
+    Naming the ``line_separator`` keeps a CRLF inside a quoted field from being read as LF.
     """
-
-    def reader() -> DataFrameReader:
-        return spark.read.options(**read_options(multiline, line_separator))
-
-    header = reader().csv(path, header=False).first()
+    options = read_options(multiline, line_separator)
+    header, in_splits = run_together(
+        spark,
+        lambda: spark.read.options(**options).csv(path, header=False).first(),
+        lambda: multiline and _has_huge_file(spark, path),
+    )
     if header is None:
         raise ValueError(f"{path} has no header")
-    names = normalized_names([cell or "" for cell in header])
-    written = [_NULL_MARKER if cell is None else cell for cell in header]
-    schema = StructType([StructField(name, StringType()) for name in (*written, _UNFIT_RECORD)])
-    rows = (
-        reader()
-        .options(enforceSchema=False, columnPruning=False, columnNameOfCorruptRecord=_UNFIT_RECORD)
-        .csv(path, schema=schema)
-    )
-    position = F.struct(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("sequence"),
-    )
-    cells = {name: F.col(quoted(cell)) for name, cell in zip(names, written)}
-    overlong = F.coalesce(F.array_size(_written_fields(_UNFIT_RECORD)) > len(names), F.lit(False))
-    columns = {POSITION: position, **cells, OVERLONG: overlong}
-    if POSITION in cells:
-        columns[POSITION] = cells[POSITION].cast("bigint")
-    return rows.select(*[column.alias(name) for name, column in columns.items()])
+    written = [cell or "" for cell in header]
+    names = normalized_names(written)
+    rows = _read_split(spark, path, written) if in_splits else _read_whole(spark.read.options(**options), path, header)
+    if POSITION in names:
+        own_numbers = rows.toDF("file position", *names, OVERLONG).drop("file position")
+        return own_numbers.withColumn(POSITION, F.col(POSITION).cast("bigint"))
+    return rows.toDF(POSITION, *names, OVERLONG)
+
+
+def is_overlong(export: DataFrame) -> Column:
+    """The column ``src_overlong``, which is false for an export that did not come from ``read_export``."""
+    return F.col(OVERLONG) if OVERLONG in export.columns else F.lit(False).alias(OVERLONG)
 
 
 def read_inferred(spark: SparkSession, path: str, *, multiline: bool = True) -> DataFrame:
@@ -95,26 +92,33 @@ def read_csv(spark: SparkSession, paths: str | list[str], schema: StructType) ->
     return spark.read.options(**options).csv(paths, schema=schema, mode="FAILFAST", enforceSchema=False)
 
 
-def body_records(body: ColumnOrName) -> Column:
-    """The records of a CSV file held in one cell, without byte-order mark and empty lines."""
-    return F.regexp_extract_all(F.regexp_replace(body, "\\A\ufeff", ""), F.lit(_RECORD), 0)
+def _has_huge_file(spark: SparkSession, path: str) -> bool:
+    limit = int(spark.conf.get(WHOLE_FILE_BYTES, str(DEFAULT_WHOLE_FILE_BYTES)))
+    files = spark.read.format("binaryFile").load(path)
+    return files.where((F.col("length") > limit) & ~F.col("path").rlike(_COMPRESSED)).count() > 0
 
 
-def body_header(body: ColumnOrName) -> Column:
-    """The first of ``body_records``, found without splitting the rest; null if there is none."""
-    return F.nullif(F.regexp_extract(body, f"\\A\ufeff?+(?:\\r?\\n)*+({_RECORD})", 1), F.lit(""))
+def _read_whole(reader: DataFrameReader, path: str, header: Sequence[str | None]) -> DataFrame:
+    """Position, cells and overlength, from Spark's reader. It checks each file's header against the schema."""
+    columns = [_NULL_MARKER if cell is None else cell for cell in header]
+    strict = reader.options(enforceSchema=False, columnPruning=False, columnNameOfCorruptRecord=_UNFIT_RECORD)
+    rows = strict.csv(path, schema=_text_schema(columns))
+    return rows.select(file_position(), *map(quoted, columns), _is_longer_than(columns))
 
 
-def record_fields(record: ColumnOrName) -> Column:
-    """The unquoted fields of one record."""
+def _read_split(spark: SparkSession, path: str, header: Sequence[str]) -> DataFrame:
+    """The same columns as ``_read_whole``."""
+    columns = [f"cell_{place}" for place in range(len(header))]
+    options = {"escape": '"', "nullValue": _NULL_MARKER, "columnNameOfCorruptRecord": _UNFIT_RECORD}
+    cells = F.from_csv("record", _text_schema(columns).simpleString(), options)
+    rows = read_in_splits(spark, path, header).select("position", F.inline(F.array(cells)))
+    return rows.select("position", *columns, _is_longer_than(columns))
 
-    def unquote(field: Column) -> Column:
-        inner = field.substr(F.lit(2), F.length(field) - 2)
-        is_quoted = field.startswith('"') & field.endswith('"') & (field != '"')
-        return F.when(is_quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
-    return F.transform(_written_fields(record), unquote)
+def _text_schema(columns: Sequence[str]) -> StructType:
+    return StructType([StructField(name, StringType()) for name in (*columns, _UNFIT_RECORD)])
 
 
-def _written_fields(record: ColumnOrName) -> Column:
-    return F.regexp_extract_all(F.concat(F.lit(","), as_column(record)), F.lit(f",({_FIELD})"), 1)
+def _is_longer_than(columns: Sequence[str]) -> Column:
+    """Spark reports short and long records alike, so the fields of those it reports are counted."""
+    return F.coalesce(F.array_size(written_fields(_UNFIT_RECORD)) > len(columns), F.lit(False))

@@ -20,12 +20,14 @@ class Folder:
         """The full path of ``name`` inside this folder."""
         return f"{self.path}/{name}"
 
+    def exists(self, name: str) -> bool:
+        """Whether this folder holds ``name``."""
+        return self._files.exists(self._path_of(self.child(name)))
+
     def names(self, name: str) -> list[str]:
         """The sorted entries of the sub-folder ``name``; none if it does not exist."""
-        location = self._path_of(self.child(name))
-        if not self._files.exists(location):
-            return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(location))
+        entries = self._files.listStatus(self._path_of(self.child(name))) if self.exists(name) else []
+        return sorted(entry.getPath().getName() for entry in entries)
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""

@@ -1,0 +1,73 @@
+"""Reading one huge CSV file with many tasks, although its quoted fields may hold line breaks.
+
+Spark's CSV reader gives such a file to a single task, because a task that starts in the middle cannot know
+whether it is inside quotes. Here the file is read as plain lines. The number of quotes in each split tells
+which splits begin inside a field; their first lines are handed to the split before, and every split then
+joins its own lines into records.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from trialmill.functions.csv_text import is_one_record, record_fields
+from trialmill.sources.scratch import materialize
+
+
+def file_position() -> Column:
+    """While scanning files: a struct that sorts rows by file name and then by their place in the file."""
+    return F.struct(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("sequence"),
+    )
+
+
+def read_in_splits(spark: SparkSession, path: str, header: Sequence[str]) -> DataFrame:
+    """The ``position`` and text of every ``record``. Another header, or an unpaired quote, is an error."""
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    scanned = spark.read.text(path, lineSep="\n").select(file_position().alias("position"), "value")
+    lines = materialize(scanned.select("position.*", "value", (quotes % 2).alias("flips")), "csv-lines")
+
+    in_split = Window.partitionBy("file", "split").orderBy("position")
+    begins_record = 1 - (F.sum("flips").over(in_split) - F.col("flips")) % 2
+    text = F.array_join(F.sort_array(F.collect_list(F.struct("position", "value")))["value"], "\n")
+    records = (
+        _assign_splits(lines)
+        .withColumn("begins_record", begins_record)
+        .withColumn("record_no", F.sum("begins_record").over(in_split))
+        .groupBy("file", "split", "record_no")
+        .agg(F.min("position").alias("position"), F.regexp_replace(text, r"\r\z", "").alias("record"))
+        .where(F.col("record") != "")
+        .withColumn("is_header", (F.col("split") == 0) & (F.row_number().over(in_split) == 1))
+    )
+    same_header = F.when(record_fields("record") == F.lit(list(header)), False).otherwise(_fail("a different header"))
+    is_data = F.when(F.col("is_header"), same_header).when(is_one_record("record"), True)
+    return records.where(is_data.otherwise(_fail("an unpaired quote"))).select("position", "record")
+
+
+def _assign_splits(lines: DataFrame) -> DataFrame:
+    """Give each line the ``split`` in which its record begins. The broadcast has one row per split."""
+    in_file = Window.partitionBy("file").orderBy("block")
+    begins_inside = (F.sum("flips").over(in_file) - F.col("flips")) % 2 == 1
+    handovers = (
+        lines.groupBy("file", "block")
+        .agg(F.sum("flips").alias("flips"), F.min(F.when(F.col("flips") == 1, F.col("sequence"))).alias("closing"))
+        .select(
+            "file",
+            "block",
+            F.lag("block").over(in_file).alias("block_before"),
+            F.when(begins_inside, F.coalesce("closing", _fail("an unpaired quote"))).alias("handed_until"),
+        )
+    )
+    split = F.when(F.col("sequence") <= F.col("handed_until"), F.col("block_before")).otherwise(F.col("block"))
+    return lines.join(F.broadcast(handovers), ["file", "block"]).select(
+        "file", split.alias("split"), F.struct("file", "block", "sequence").alias("position"), "value", "flips"
+    )
+
+
+def _fail(problem: str) -> Column:
+    return F.raise_error(F.concat("file", F.lit(f" has {problem}")))

@@ -8,7 +8,7 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from trialmill.session import run_together
+from trialmill.session import is_local, run_together
 
 SETTING = "spark.checkpoint.dir"
 
@@ -18,7 +18,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if spark.sparkContext.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise ValueError(f"set {SETTING} to a folder that all executors can reach")
     spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="trialmill-"))
     return spark.sparkContext.getCheckpointDir()

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Collection, Mapping, Sequence
 from functools import partial
 from typing import Any
@@ -152,9 +153,7 @@ class Draft(Snapshot):
 def open_store(spark: SparkSession, path: str, version: int | None = None) -> Snapshot:
     """The latest published state of the store at ``path``, or the earlier ``version``."""
     root = Folder(spark, path)
-    if version is None:
-        published = [name.removesuffix(".json") for name in root.names("versions") if name.endswith(".json")]
-        version = max(map(int, published), default=0)
+    version = _latest_version(root) if version is None else version
     return Snapshot(spark, root, version, json.loads(root.read_text(_manifest_name(version))) if version else {})
 
 
@@ -178,6 +177,20 @@ def unused_folders(spark: SparkSession, path: str, keep_versions: int = 2) -> li
     return [root.child(f"data/{name}") for name in root.names("data") if name not in used]
 
 
+def _latest_version(root: Folder) -> int:
+    """Found by bisection, since a stream adds a version with every batch; by listing if old ones are gone."""
+
+    def is_absent(version: int) -> bool:
+        return not root.exists(_manifest_name(version))
+
+    if is_absent(1):
+        return max((int(name.partition(".")[0]) for name in root.names("versions") if name[0].isdigit()), default=0)
+    bound = 2
+    while not is_absent(bound):
+        bound *= 2
+    return bisect_left(range(1, bound), True, key=is_absent)
+
+
 def _manifest_name(version: int) -> str:
     return f"versions/{version:010d}.json"
 

@@ -112,7 +112,12 @@ def _outages(active_hours: DataFrame, changes: DataFrame) -> DataFrame:
     per_hour = (
         flows.unionByName(active_hours, allowMissingColumns=True)
         .groupBy("hour")
-        .agg(F.sum("net").alias("net"), F.count_if("early").alias("early"), *[F.max(end).alias(end) for end in ("first", "last")])
+        .agg(
+            F.sum("net").alias("net"),
+            F.count_if("early").alias("early"),
+            F.min("first").alias("first"),
+            F.max("last").alias("last"),
+        )
     )
     earlier = Window.orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
     gaps = per_hour.select(
