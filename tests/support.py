@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
@@ -60,7 +61,8 @@ def run_ahead(request, queries: Mapping[str, Callable]) -> Iterator[dict[tuple[s
     """For a fixture: start the query of each selected test of the module that has a ``name`` and a ``data``.
 
     On small tables Spark mostly waits for its own scheduling, so several queries at once cost little more
-    than one. Runs of one query take turns, because some refresh a table of a fixed name.
+    than one. Runs of one query take turns, because some refresh a table of a fixed name. No result may
+    come from a cross join or a Python UDF.
     """
     spark, folder = request.getfixturevalue("spark"), request.getfixturevalue("folder")
     tests = [test for test in request.session.items if test.module is request.module and hasattr(test, "callspec")]
@@ -69,7 +71,10 @@ def run_ahead(request, queries: Mapping[str, Callable]) -> Iterator[dict[tuple[s
 
     def run(name: str, path: str) -> pa.Table:
         with turns[name]:
-            return queries[name](spark, path).toArrow()
+            result = queries[name](spark, path)
+            plan = result._jdf.queryExecution().executedPlan().toString()
+            assert not re.findall("CartesianProduct|NestedLoopJoin|EvalPython", plan)
+            return result.toArrow()
 
     pool = ThreadPoolExecutor(6)
     yield {(name, data): pool.submit(run, name, folder(data)) for name, data in dict.fromkeys(cases)}

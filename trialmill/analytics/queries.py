@@ -84,7 +84,9 @@ def studies_with_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
     return view
 
 
-def analytics_export(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE, target: str = "") -> DataFrame:
+def analytics_export(
+    spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE, target: str | None = None
+) -> DataFrame:
     """Export the nine reports as CSV, and return each file's row count and control total as read back."""
     export = reports.export_reports(read_warehouse(spark, data_dir), as_of, target or new_folder(spark, "reports"))
     lines = [
@@ -133,19 +135,19 @@ def top_conditions_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return conditions.top_conditions_by_year(read_warehouse(spark, data_dir))
 
 
-def materialize_condition_summary(spark: SparkSession, data_dir: str, target: str = "") -> DataFrame:
+def materialize_condition_summary(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Refresh the table ``condition_summary``. It is sorted by name, so a lookup reads one row group."""
     summary = conditions.condition_summary(read_warehouse(spark, data_dir)).orderBy("condition_name")
     return publish_named_table(summary, "condition_summary", target or new_folder(spark, "condition-summary"))
 
 
-def dashboard_totals(spark: SparkSession, data_dir: str, target: str = "") -> DataFrame:
+def dashboard_totals(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Refresh the table ``dashboard_totals``: counts for each mix of type, phase, sponsor class and year."""
     cube = totals.dashboard_totals(read_table(spark, data_dir, "studies")).sortWithinPartitions("rolled_up")
     return publish_named_table(cube, "dashboard_totals", target or new_folder(spark, "dashboard-totals"))
 
 
-def approx_distinct_counts(spark: SparkSession, data_dir: str, target: str = "") -> DataFrame:
+def approx_distinct_counts(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store one sketch per start year, and estimate distinct organisations and conditions from them."""
     sketches = estimates.yearly_sketches(read_warehouse(spark, data_dir))
     stored = publish(target or new_folder(spark, "sketches"), {"yearly_sketches": sketches})

@@ -1,4 +1,8 @@
-"""Merging a batch of changes into the warehouse. Merging the same batch again changes nothing."""
+"""Merging a batch of changes into the warehouse.
+
+Merging the same batch again changes nothing. A later merge overrides an earlier one; for a feed whose changes
+straggle across batches, use ``streaming.study_states``.
+"""
 
 from __future__ import annotations
 

@@ -11,14 +11,14 @@ from trialmill.model import Warehouse, name_links
 from trialmill.sources.tables import copy_tables, read_table, read_warehouse, store_result
 
 
-def merge_study_changes(spark: SparkSession, data_dir: str, target: str = "") -> DataFrame:
+def merge_study_changes(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Merge the inserts, updates and deletes into the studies table, and return it."""
     target = copy_tables(spark, data_dir, ["studies"], target)
     merged = merge_changes(read_table(spark, data_dir, "study_changes"), target, links=False)
     return merged.table("studies").drop("created_at")
 
 
-def merge_condition_links(spark: SparkSession, data_dir: str, target: str = "") -> DataFrame:
+def merge_condition_links(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Bring conditions and links up to date with the changed lists, and mark the links that are new."""
     target = copy_tables(spark, data_dir, ["conditions", "study_conditions"], target)
     merged = merge_changes(read_table(spark, data_dir, "study_changes"), target, studies=False)
@@ -28,7 +28,7 @@ def merge_condition_links(spark: SparkSession, data_dir: str, target: str = "")
     return pairs.agg(F.every("current").alias("is_new"), F.some("current").alias("kept")).where("kept").drop("kept")
 
 
-def cascade_delete(spark: SparkSession, data_dir: str, target: str = "") -> DataFrame:
+def cascade_delete(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Delete the requested studies and conditions with their links, and list every row that went."""
     before = read_warehouse(spark, data_dir)
     target = copy_tables(spark, data_dir, before.tables(), target)
@@ -36,12 +36,12 @@ def cascade_delete(spark: SparkSession, data_dir: str, target: str = "") -> Data
     return removal.removed_rows(before, Warehouse.read(after.table))
 
 
-def study_status_history(spark: SparkSession, data_dir: str, target: str = "") -> DataFrame:
+def study_status_history(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store each study's statuses with the period for which each was valid."""
     return store_result(history.status_history(read_table(spark, data_dir, "study_changes")), "status_history", target)
 
 
-def study_audit_trail(spark: SparkSession, data_dir: str, target: str = "") -> DataFrame:
+def study_audit_trail(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store who created and who last modified each study, and when, as regulated work requires."""
     trail = history.audit_trail(read_table(spark, data_dir, "studies"), read_table(spark, data_dir, "study_changes"))
     return store_result(trail, "audit_trail", target)

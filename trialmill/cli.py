@@ -11,6 +11,7 @@ from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trialmill.analytics.reports import export_reports
 from trialmill.analytics.views import register_views
@@ -115,7 +116,7 @@ def _parser() -> ArgumentParser:
     query = add("query", _query, "--as-of", "--csv")
     query.add_argument("name", choices=named_queries(), metavar="name", help="one of %(choices)s")
     query.add_argument("data_dir", help="folder with one <table>.parquet for each table that the query reads")
-    query.add_argument("--target", default="", help="where a query that stores tables publishes them")
+    query.add_argument("--target", help="where a query that stores tables publishes them")
     return parser
 
 
@@ -147,7 +148,7 @@ def _load_prototype(spark: SparkSession, args: Namespace) -> None:
 def _check(spark: SparkSession, args: Namespace) -> int:
     """Run the quality checks and store the report."""
     report = run_checks(open_warehouse(spark, args.warehouse), standard_checks(args.as_of, args.legacy), args.target)
-    _show(report.table(REPORT).drop("generated_at"))
+    _show(report.table(REPORT).withColumn("generated_at", F.date_format("generated_at", "yyyy-MM-dd HH:mm:ss")))
     return int(args.gate and report.notes["verdict"] != OK)
 
 

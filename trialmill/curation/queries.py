@@ -10,14 +10,16 @@ from trialmill.sources.scratch import materialize, new_folder
 from trialmill.sources.tables import read_table, read_warehouse, store_result
 
 
-def pick_survivors(spark: SparkSession, data_dir: str, rule: str = "most_complete", target: str = "") -> DataFrame:
+def pick_survivors(
+    spark: SparkSession, data_dir: str, rule: str = "most_complete", target: str | None = None
+) -> DataFrame:
     """Store the studies de-duplicated under ``rule``, and show which study each of the rules would keep."""
     studies = read_table(spark, data_dir, "studies")
     store_result(duplicates.deduplicate(studies, rule), "studies", target)
     return duplicates.survivors(studies)
 
 
-def number_study_versions(spark: SparkSession, data_dir: str, target: str = "") -> DataFrame:
+def number_study_versions(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store repeated registrations as the numbered versions of one study."""
     return store_result(duplicates.number_versions(read_table(spark, data_dir, "studies")), "study_versions", target)
 
@@ -32,7 +34,7 @@ def similar_study_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     return duplicates.similar_titles(read_table(spark, data_dir, "studies"))
 
 
-def backfill_from_registry(spark: SparkSession, data_dir: str, target: str = "") -> DataFrame:
+def backfill_from_registry(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store the studies with the id, end date and missing values of their one matching registry record."""
     studies, records = read_table(spark, data_dir, "studies"), read_table(spark, data_dir, "registry_trials")
     filled = backfill.backfill(studies, records, target or new_folder(spark, "backfill"))
@@ -45,7 +47,7 @@ def resolve_term_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     return terms.resolve_chains(read_table(spark, data_dir, "condition_terms"))
 
 
-def standardize_conditions(spark: SparkSession, data_dir: str, target: str = "") -> DataFrame:
+def standardize_conditions(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store conditions and links merged under the dictionary's terms, and show what happened to each name."""
     warehouse, dictionary = read_warehouse(spark, data_dir), read_table(spark, data_dir, "condition_terms")
     target = target or new_folder(spark, "standardized")
@@ -59,19 +61,19 @@ def suggest_term_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     return terms.suggest_corrections(conditions, read_table(spark, data_dir, "condition_terms"))
 
 
-def draft_term_dictionary(spark: SparkSession, data_dir: str, target: str = "") -> DataFrame:
+def draft_term_dictionary(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store a first dictionary drawn from the export, folding differences of spacing and punctuation."""
     draft = materialize(terms.draft_dictionary(condition_mentions(read_table(spark, data_dir, "trials_raw"))), "draft")
     store_result(draft.select("term", "replaced_by"), "condition_terms", target)
     return draft
 
 
-def resolve_organizations(spark: SparkSession, data_dir: str, target: str = "") -> DataFrame:
+def resolve_organizations(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store the standard name for every way in which a sponsor is written in the warehouse or the registry."""
     studies, records = read_table(spark, data_dir, "studies"), read_table(spark, data_dir, "registry_trials")
     return store_result(organizations.resolve_organizations(studies, records), "organization_names", target)
 
 
-def group_conditions_into_areas(spark: SparkSession, data_dir: str, target: str = "") -> DataFrame:
+def group_conditions_into_areas(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store a research area for every condition name, found from wording and shared studies."""
     return store_result(areas.research_areas(read_warehouse(spark, data_dir)), "condition_areas", target)

@@ -1,5 +1,6 @@
 WITH RECURSIVE titles AS (
-    SELECT study_key, {{fold: org_name}} AS org, unnest([1, 2]) AS kind, unnest([{{fold: brief_title}}, {{fold: full_title}}]) AS title
+    SELECT study_key, {{fold: org_name}} AS org, unnest([1, 2]) AS kind,
+        unnest([{{fold: brief_title}}, {{fold: full_title}}]) AS title
     FROM studies
 ), links AS (
     SELECT DISTINCT a.study_key AS here, b.study_key AS there FROM titles a JOIN titles b USING (org, kind, title)

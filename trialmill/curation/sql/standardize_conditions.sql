@@ -1,6 +1,7 @@
 WITH judged AS (
     SELECT id, condition_name,
-        CASE WHEN outcome IS NULL THEN 'unknown' WHEN hops = 0 THEN 'valid' WHEN hops > 0 THEN 'corrected' ELSE 'unresolved' END AS verdict,
+        CASE WHEN outcome IS NULL THEN 'unknown' WHEN hops = 0 THEN 'valid'
+            WHEN hops > 0 THEN 'corrected' ELSE 'unresolved' END AS verdict,
         coalesce(final_term, {{fold: condition_name}}) AS standard_name
     FROM conditions LEFT JOIN {{resolve_term_chains}} ON term = {{fold: condition_name}}
 )

@@ -18,7 +18,7 @@ from trialmill.sources.tables import read_table, read_warehouse, store_result
 
 
 def publish_to_database(
-    spark: SparkSession, data_dir: str, database: Database | None = None, target: str = ""
+    spark: SparkSession, data_dir: str, database: Database | None = None, target: str | None = None
 ) -> DataFrame:
     """Copy the warehouse into ``database``, and count each condition's studies as it stores them.
 
@@ -35,7 +35,7 @@ def publish_to_database(
 
 
 def write_studies_by_year(
-    spark: SparkSession, data_dir: str, target: str = "", years: Collection[int | None] | None = None
+    spark: SparkSession, data_dir: str, target: str | None = None, years: Collection[int | None] | None = None
 ) -> DataFrame:
     """Store the studies as Parquet by start year, and summarise them per year and status.
 
@@ -58,13 +58,15 @@ def write_studies_by_year(
     )
 
 
-def export_studies_csv(spark: SparkSession, data_dir: str, target: str = "") -> DataFrame:
+def export_studies_csv(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Export the studies as CSV that reads back without loss, null and '' included."""
     studies = read_table(spark, data_dir, "studies").drop("created_at")
     return publish(target or new_folder(spark, "studies-csv"), {"studies": studies}, as_csv=True).table("studies")
 
 
-def mask_registry_contacts(spark: SparkSession, data_dir: str, secret: str = "", target: str = "") -> DataFrame:
+def mask_registry_contacts(
+    spark: SparkSession, data_dir: str, secret: str | None = None, target: str | None = None
+) -> DataFrame:
     """Store a shareable copy of the registry table, with pseudonyms in place of contact data."""
     records = read_table(spark, data_dir, "registry_trials")
     masked = masking.pseudonymize(records, masking.CONTACT_PSEUDONYMS, secret or masking.configured_secret(spark))

@@ -9,7 +9,7 @@ from trialmill.sources.scratch import new_folder
 from trialmill.sources.tables import read_table
 
 
-def load_csv_deliveries(spark: SparkSession, data_dir: str, target: str = "") -> DataFrame:
+def load_csv_deliveries(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Stage the records of CSV files whose headers drift, setting broken files and records aside."""
     staged = csv_files.load_deliveries(read_table(spark, data_dir, "csv_files"), target or new_folder(spark, "csv"))
     return staged.table(csv_files.STAGING_TABLE).drop("src_row")
@@ -25,19 +25,19 @@ def infer_csv_types(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_files.infer_types(read_table(spark, data_dir, "csv_files"))
 
 
-def ingest_xml_files(spark: SparkSession, data_dir: str, target: str = "") -> DataFrame:
+def ingest_xml_files(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Stage the trials of the XML downloads in the shape of the export."""
     staged = xml_files.load_downloads(read_table(spark, data_dir, "xml_files"), target or new_folder(spark, "xml"))
     return staged.table(xml_files.STAGING_TABLE).drop("src_row")
 
 
-def ingest_api_responses(spark: SparkSession, data_dir: str, target: str = "") -> DataFrame:
+def ingest_api_responses(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Stage the nested studies of the saved API responses as flat, typed rows."""
     staged = api.load_responses(read_table(spark, data_dir, "api_responses"), target or new_folder(spark, "api"))
     return staged.table(api.STAGING_TABLE).drop("fetched_at", "written_start_date", "interventions", "countries")
 
 
-def consolidate_sources(spark: SparkSession, data_dir: str, target: str = "") -> DataFrame:
+def consolidate_sources(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Merge API, XML and database into one record per registry id, and flag statuses that disagree."""
     sources = [read_table(spark, data_dir, name) for name in ("api_responses", "xml_files", "registry_trials")]
     merged = consolidation.consolidate(*sources, target or new_folder(spark, "consolidated"))

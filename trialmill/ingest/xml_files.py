@@ -24,7 +24,7 @@ _PROLOG = r"(?s)\A(?>[\s\ufeff]+|<\?.*?\?>|<!--.*?-->|<!DOCTYPE[^>\[]*(?:\[.*?\]
 
 # from_xml also ignores case. Known names are lower-case, so doubling a capital makes a name unknown again.
 _CAPITAL_IN_NAME = (
-    r"(?s)(<!\[CDATA\[.*?\]\]>)"
+    r"(?s)(<!\[CDATA\[.*?\]\]>|<!--.*?-->)"
     r"""|((?:</?|<trial(?>\s+[^\s=>]+\s*=\s*(?:"[^"]*"|'[^']*'))*?\s+(?=(?i:id)\s*=))[a-z_]*+)([A-Z])"""
 )
 

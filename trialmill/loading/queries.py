@@ -18,7 +18,7 @@ from trialmill.sources.store import Snapshot, open_store
 from trialmill.sources.tables import copy_tables, read_table
 
 
-def load_warehouse_as_coded(spark: SparkSession, data_dir: str, target: str = "") -> DataFrame:
+def load_warehouse_as_coded(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Load the export as the legacy loader did, so that keys and values can be reconciled with its tables."""
     loaded = load_export(read_table(spark, data_dir, "trials_raw"), target or new_folder(spark, "warehouse"), LEGACY)
     studies = loaded.table("studies").select(
@@ -28,7 +28,7 @@ def load_warehouse_as_coded(spark: SparkSession, data_dir: str, target: str = ""
     return counted.withColumnRenamed("num_conditions", "number_of_conditions")
 
 
-def build_condition_dimension(spark: SparkSession, data_dir: str, target: str = "") -> DataFrame:
+def build_condition_dimension(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store the export's conditions as a numbered table and links, and count each name's studies."""
     listed = listed_conditions(accepted_studies(read_table(spark, data_dir, "trials_raw"), ["conditions"]))
     draft = open_store(spark, target or new_folder(spark, "dimension")).edit()
@@ -38,7 +38,7 @@ def build_condition_dimension(spark: SparkSession, data_dir: str, target: str =
     return stored.table("conditions").join(counts, "id").select("condition_name", "id", "number_of_studies")
 
 
-def append_new_studies(spark: SparkSession, data_dir: str, target: str = "") -> DataFrame:
+def append_new_studies(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Append the export's unseen studies to the studies table, and show where each study came from."""
     target = copy_tables(spark, data_dir, ["studies"], target)
     after = incremental.append_studies(read_table(spark, data_dir, "trials_raw"), target)
@@ -47,7 +47,7 @@ def append_new_studies(spark: SparkSession, data_dir: str, target: str = "") ->
     )
 
 
-def extend_condition_dimension(spark: SparkSession, data_dir: str, target: str = "") -> DataFrame:
+def extend_condition_dimension(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Append the export's unseen condition names, and show each name's id before and after."""
     target = copy_tables(spark, data_dir, ["conditions"], target)
     after = incremental.append_condition_names(read_table(spark, data_dir, "trials_raw"), target)
@@ -56,7 +56,7 @@ def extend_condition_dimension(spark: SparkSession, data_dir: str, target: str =
     return names.agg(F.min(existing_id).alias("existing_id"), F.min("id").alias("id"))
 
 
-def append_studies_with_conditions(spark: SparkSession, data_dir: str, target: str = "") -> DataFrame:
+def append_studies_with_conditions(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Append the export's unseen studies with their names and links in one step, and list them."""
     target = copy_tables(spark, data_dir, ["studies", "conditions", "study_conditions"], target)
     after = incremental.append_export(read_table(spark, data_dir, "trials_raw"), target)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -42,7 +42,8 @@ def train(studies: DataFrame) -> DataFrame:
     prior = small_table(spark, [([], 0, 1), ([], 1, 1)], "tokens array<string>, label int, count bigint")
     cases = materialize(cases.union(prior), "completion-cases")
     features = vectorizer(cases, size=1_000, min_studies=5, weight=F.col("count"))
-    fitted = LogisticRegression(weightCol="count", regParam=0.01, tol=1e-4).fit(features.transform(cases))
+    regression = GeneralizedLinearRegression(family="binomial", weightCol="count", regParam=0.01, tol=1e-3)
+    fitted = regression.fit(features.transform(cases))
     weights = [(_INTERCEPT, fitted.intercept), *zip(features.vocabulary, fitted.coefficients.toArray().tolist())]
     return small_table(spark, weights, "token string, weight double")
 

@@ -9,19 +9,19 @@ from trialmill.sources.scratch import new_folder
 from trialmill.sources.tables import read_table
 
 
-def predict_completion(spark: SparkSession, data_dir: str, target: str = "") -> DataFrame:
+def predict_completion(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Learn which kinds of study get completed, save the model, and score every study."""
     studies = read_table(spark, data_dir, "studies")
     return completion.train_and_score(studies, target or new_folder(spark, "completion")).table(completion.SCORES)
 
 
-def impute_start_year(spark: SparkSession, data_dir: str, target: str = "") -> DataFrame:
+def impute_start_year(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Estimate every study's start year, so that trend reports can include the undated ones."""
     stored = imputation.impute_start_years(read_table(spark, data_dir, "studies"), target or new_folder(spark, "years"))
     return stored.table(imputation.START_YEARS).select("study_key", "split", "known_year", "estimated_year")
 
 
-def impute_phase(spark: SparkSession, data_dir: str, target: str = "") -> DataFrame:
+def impute_phase(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Suggest a phase for every interventional study, for use where its own is missing or unknown."""
     stored = imputation.impute_phases(read_table(spark, data_dir, "studies"), target or new_folder(spark, "phases"))
     return stored.table(imputation.PHASES).select("study_key", "split", "known_phase", "suggested_phase")

@@ -26,12 +26,14 @@ log = logging.getLogger(__name__)
 REPORT = "quality_report"
 OK, FAIL, ERROR = "OK", "FAIL", "ERROR"
 
-_REPORT_COLUMNS = "check_id int, check_name string, metric string, value bigint, status string, message string"
+_REPORT_COLUMNS = (
+    "check_id int, check_name string, metric string, value bigint, issues bigint, status string, message string"
+)
 
 
 @dataclass(frozen=True)
 class Check:
-    """A check passes if every count in the one row of ``measure`` is 0, apart from the ``context`` counts.
+    """``measure`` gives one row of counts. Those not named in ``context`` are issues, and any issue fails it.
 
     ``details`` are tables of offenders, which are stored with the report.
     """
@@ -44,6 +46,27 @@ class Check:
     details: Mapping[str, Callable[[Warehouse], DataFrame]] = field(default_factory=dict)
 
 
+@dataclass(frozen=True)
+class _Outcome:
+    check_id: int
+    name: str
+    counts: Mapping[str, int | None]
+    issues: int | None
+    message: str | None = None
+
+    @property
+    def status(self) -> str:
+        if self.issues is None:
+            return ERROR
+        return FAIL if self.issues else OK
+
+    def rows(self) -> list[tuple]:
+        return [
+            (self.check_id, self.name, metric, value, self.issues, self.status, self.message)
+            for metric, value in self.counts.items()
+        ]
+
+
 def count_repeats(rows: DataFrame, columns: Sequence[str], metric: str) -> DataFrame:
     """How many values of ``columns`` are held by more than one row."""
     return repeated_values(rows, columns).agg(F.count("*").alias(metric))
@@ -130,34 +153,25 @@ def run_checks(warehouse: Warehouse, checks: Sequence[Check], target: str) -> Sn
     spark = warehouse.studies.sparkSession
     draft = open_store(spark, target).edit()
     outcomes = run_together(spark, *[partial(_run_check, check, warehouse, draft) for check in checks])
-    failed = sum(status != OK for _, status, _ in outcomes)
-    verdict = FAIL if failed else OK
-    rows = [(0, "verdict", "failed_checks", failed, verdict, None)]
-    for check, (counts, status, message) in zip(checks, outcomes):
-        rows += [(check.check_id, check.name, metric, value, status, message) for metric, value in counts.items()]
+    failed = sum(outcome.status != OK for outcome in outcomes)
+    verdict = _Outcome(0, "verdict", {"failed_checks": failed}, failed)
+    rows = [row for outcome in (verdict, *outcomes) for row in outcome.rows()]
     draft.write(REPORT, small_table(spark, rows, _REPORT_COLUMNS).withColumn("generated_at", instant(utc_now())))
     log.log(logging.WARNING if failed else logging.INFO, "%d of %d quality checks failed", failed, len(checks))
-    return draft.commit(verdict=verdict, failed_checks=failed)
-
-
-def _run_check(check: Check, warehouse: Warehouse, draft: Draft) -> tuple[dict[str, int | None], str, str | None]:
-    """A check's counts, status and message."""
+    return draft.commit(verdict=verdict.status, failed_checks=failed)
 
-    def write_details(name: str) -> None:
-        draft.write(name, check.details[name](warehouse))
 
+def _run_check(check: Check, warehouse: Warehouse, draft: Draft) -> _Outcome:
     draft.drop(*check.details)
     try:
-        measured, *_ = run_together(
-            draft.spark, check.measure(warehouse).first, *[partial(write_details, name) for name in check.details]
-        )
+        details = {name: offenders(warehouse) for name, offenders in check.details.items()}
+        measured, _ = run_together(draft.spark, check.measure(warehouse).first, partial(draft.write_all, details))
     except Exception as error:
         log.exception("quality check %d (%s) could not run", check.check_id, check.name)
-        return {"error": None}, ERROR, str(error)
+        return _Outcome(check.check_id, check.name, {"error": None}, None, str(error))
     counts = measured.asDict()
-    if any(value for metric, value in counts.items() if metric not in check.context):
-        return counts, FAIL, check.advice
-    return counts, OK, None
+    issues = sum(value or 0 for metric, value in counts.items() if metric not in check.context)
+    return _Outcome(check.check_id, check.name, counts, issues, check.advice if issues else None)
 
 
 def _count_where(rows: DataFrame, **conditions: Column) -> DataFrame:

@@ -14,14 +14,16 @@ from trialmill.sources.scratch import new_folder
 from trialmill.sources.tables import read_table, read_warehouse, store_result
 
 
-def quality_report(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE, target: str = "") -> DataFrame:
+def quality_report(
+    spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE, target: str | None = None
+) -> DataFrame:
     """Run the six standing checks, store the report, and return its counts and verdict."""
     report = run_checks(read_warehouse(spark, data_dir), standard_checks(as_of), target or new_folder(spark, "quality"))
     return report.table(REPORT).select("check_id", "metric", "value", "status")
 
 
 def quality_report_as_coded(
-    spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE, target: str = ""
+    spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE, target: str | None = None
 ) -> DataFrame:
     """The quality report with the legacy count of conditions, to reconcile with reports already issued."""
     checks = standard_checks(as_of, legacy=True)
@@ -70,7 +72,9 @@ def date_range_issues(spark: SparkSession, data_dir: str, as_of: date = REPORT_D
     return findings.date_range_issues(read_table(spark, data_dir, "registry_trials"), as_of)
 
 
-def problem_row_samples(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE, target: str = "") -> DataFrame:
+def problem_row_samples(
+    spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE, target: str | None = None
+) -> DataFrame:
     """Store twenty of the studies that fail each quality rule, for review by hand."""
     return store_result(findings.problem_samples(read_warehouse(spark, data_dir), as_of), "problem_samples", target)
 

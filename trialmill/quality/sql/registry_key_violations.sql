@@ -1,5 +1,6 @@
 WITH tested AS (
-    SELECT 'registry_id' AS candidate, record_id, registry_id IS NULL AS has_null, count(*) OVER (PARTITION BY registry_id) AS size
+    SELECT 'registry_id' AS candidate, record_id, registry_id IS NULL AS has_null, count(*)
+        OVER (PARTITION BY registry_id) AS size
     FROM registry_trials
     UNION ALL
     SELECT 'title_org_date', record_id, brief_title IS NULL OR org_name IS NULL OR start_date IS NULL,

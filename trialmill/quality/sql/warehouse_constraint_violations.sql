@@ -1,6 +1,8 @@
-SELECT 'studies.study_key:primary_key' AS constraint_name, coalesce(study_key, '') AS offender, count(*) AS number_of_rows
+SELECT 'studies.study_key:primary_key' AS constraint_name, coalesce(study_key, '') AS offender,
+    count(*) AS number_of_rows
 FROM studies GROUP BY study_key HAVING count(*) > 1 OR study_key IS NULL
-UNION ALL SELECT 'conditions.id:primary_key', concat(id), count(*) FROM conditions GROUP BY id HAVING count(*) > 1 OR id IS NULL
+UNION ALL SELECT 'conditions.id:primary_key', concat(id), count(*) FROM conditions GROUP BY id
+    HAVING count(*) > 1 OR id IS NULL
 UNION ALL SELECT 'conditions.condition_name:unique', condition_name, count(*) FROM conditions
 GROUP BY condition_name HAVING count(condition_name) > 1
 UNION ALL SELECT 'study_conditions:primary_key', concat_ws('|', study_key, condition_id), count(*) FROM study_conditions

@@ -21,13 +21,13 @@ def read_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
     return Warehouse.read(lambda name: read_table(spark, data_dir, name))
 
 
-def copy_tables(spark: SparkSession, data_dir: str, names: Iterable[str], target: str = "") -> str:
+def copy_tables(spark: SparkSession, data_dir: str, names: Iterable[str], target: str | None = None) -> str:
     """Publish tables of a data folder to the store at ``target``, or to a new one, and return its path."""
     target = target or new_folder(spark, "copy")
     publish(target, {name: read_table(spark, data_dir, name) for name in names})
     return target
 
 
-def store_result(rows: DataFrame, name: str, target: str = "") -> DataFrame:
+def store_result(rows: DataFrame, name: str, target: str | None = None) -> DataFrame:
     """Publish one table to the store at ``target``, or to a new one, and return it as read back."""
     return publish(target or new_folder(rows.sparkSession, name), {name: rows}).table(name)

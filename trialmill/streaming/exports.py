@@ -2,15 +2,12 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trialmill.loading.export import STANDARD, cleaned_rows
 from trialmill.loading.warehouse import REJECTED
 from trialmill.operators.dedup import keep_first
-from trialmill.session import run_together
 from trialmill.sources.store import Draft, Snapshot
 from trialmill.streaming.upsert import UpsertTable
 
@@ -26,12 +23,8 @@ QUARANTINE = UpsertTable(REJECTED, _first_per_key)
 
 def apply_batch(draft: Draft, batch: DataFrame) -> None:
     """Upsert a batch of export rows. The lowest ``src_row`` of a key wins, however late it comes."""
-    rows = cleaned_rows(batch)
-    run_together(
-        draft.spark,
-        partial(FIRST_ROWS.upsert, draft, rows),
-        partial(QUARANTINE.upsert, draft, rows.dropna(subset="broken_rules")),
-    )
+    written = FIRST_ROWS.upsert(draft, cleaned_rows(batch))
+    QUARANTINE.upsert(draft, written.dropna(subset="broken_rules"))
 
 
 def studies(loaded: Snapshot) -> DataFrame:

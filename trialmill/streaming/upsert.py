@@ -21,8 +21,8 @@ class UpsertTable:
     name: str
     merge: Callable[[DataFrame], DataFrame]
 
-    def upsert(self, draft: Draft, rows: DataFrame) -> None:
-        """Add a batch.
+    def upsert(self, draft: Draft, rows: DataFrame) -> DataFrame:
+        """Add a batch, and return the rows written for it, which may include some of earlier batches.
 
         Every second batch is merged with the folder before it, every fourth with the two before it, and so
         on. After n batches the table has at most log2(n) + 1 folders, and no row was rewritten more often.
@@ -32,7 +32,7 @@ class UpsertTable:
         recent = draft.folders(self.name)[-halvings:] if halvings else []
         if recent:
             rows = rows.unionByName(draft.read(self.name, recent))
-        draft.append(self.name, self.merge(rows), replacing=recent)
+        return draft.append(self.name, self.merge(rows), replacing=recent)
 
     def read(self, snapshot: Snapshot) -> DataFrame:
         """One row per key."""
