@@ -115,7 +115,11 @@ def test_pseudonyms_are_the_standard_hmac_and_plans_do_not_show_the_key(table, c
     assert secret not in plan and "0x" not in plan
 
 
-def test_the_secret_comes_from_the_session_if_it_has_one(spark, configure, caplog):
+def test_the_secret_comes_from_the_session_then_the_environment_then_chance(spark, configure, caplog, monkeypatch):
+    monkeypatch.delenv(masking.SECRET_VARIABLE, raising=False)
     assert len(masking.configured_secret(spark)) == 64 and "will not match" in caplog.text
-    configure({masking.SECRET_SETTING: "made up for the test"})
-    assert masking.configured_secret(spark) == "made up for the test"
+    # Both secrets are made up for the test.
+    monkeypatch.setenv(masking.SECRET_VARIABLE, "from the environment")
+    assert masking.configured_secret(spark) == "from the environment"
+    configure({masking.SECRET_SETTING: "from the session"})
+    assert masking.configured_secret(spark) == "from the session"

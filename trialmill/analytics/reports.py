@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trialmill.analytics.views import condition_counts, register_views, with_condition_counts
@@ -21,7 +21,7 @@ def by_type_and_phase(studies: DataFrame) -> DataFrame:
     return (
         studies.groupBy("study_type", "phase")
         .agg(count_studies(), count_status("COMPLETED"))
-        .select("study_type", "phase", "number_of_studies", _share_of_all(), "completed", completion_rate())
+        .select("study_type", "phase", "number_of_studies", _share_of(studies), "completed", completion_rate())
         .orderBy(F.desc("number_of_studies"), "study_type", F.asc_nulls_last("phase"))
         .fillna("NOT_SPECIFIED", "phase")
     )
@@ -39,7 +39,7 @@ def top_conditions(warehouse: Warehouse, top: int = 20) -> DataFrame:
         .orderBy(F.desc("number_of_studies"), "condition_name")
         .limit(top)
     )
-    coverage = percentage("number_of_studies", row_count(warehouse.studies)).alias("coverage_percentage")
+    coverage = _share_of(warehouse.studies).alias("coverage_percentage")
     return ranked.select("condition_name", "number_of_studies", coverage, "completed_studies")
 
 
@@ -49,7 +49,7 @@ def by_status(studies: DataFrame, as_of: date) -> DataFrame:
     return (
         studies.groupBy("overall_status")
         .agg(count_studies(), F.count("start_date").alias("with_start_date"), mean_age.alias("mean_age"))
-        .select("overall_status", "number_of_studies", _share_of_all(), "with_start_date", "mean_age")
+        .select("overall_status", "number_of_studies", _share_of(studies), "with_start_date", "mean_age")
         .withColumnRenamed("mean_age", "average_days_since_start")
         .orderBy(F.desc("number_of_studies"), "overall_status")
     )
@@ -102,7 +102,7 @@ def conditions_per_study(warehouse: Warehouse) -> DataFrame:
         with_condition_counts(warehouse.studies, warehouse.links)
         .groupBy("num_conditions")
         .agg(count_studies())
-        .select("*", _share_of_all())
+        .select("*", _share_of(warehouse.studies))
         .orderBy("num_conditions")
     )
 
@@ -184,6 +184,5 @@ def export_reports(warehouse: Warehouse, as_of: date, target: str, legacy: bool
     return publish(target, reports, as_csv=True, as_of=as_of.isoformat(), reports=list(reports))
 
 
-def _share_of_all() -> Column:
-    """Each group's percentage of all studies. The window sees only the few rows left after grouping."""
-    return percentage("number_of_studies", F.sum("number_of_studies").over(Window.partitionBy())).alias("percentage")
+def _share_of(studies: DataFrame) -> Column:
+    return percentage("number_of_studies", row_count(studies)).alias("percentage")

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import hashlib
 import logging
+import os
 import secrets
 from collections.abc import Mapping
 
@@ -22,6 +23,7 @@ log = logging.getLogger(__name__)
 
 # Spark redacts settings with "secret" in their name from its logs.
 SECRET_SETTING = "spark.trialmill.masking.secret"
+SECRET_VARIABLE = "TRIALMILL_MASKING_SECRET"
 
 CONTACT_PSEUDONYMS = {
     "contact_name": "name_pseudonym",
@@ -33,10 +35,10 @@ _ONE_TIME_SECRET = secrets.token_hex(32)
 
 
 def configured_secret(spark: SparkSession) -> str:
-    """The session's masking secret, or else a random one that is forgotten when this process ends."""
-    secret = spark.conf.get(SECRET_SETTING, None)
+    """The secret of the session or the environment; or a random one, forgotten when this process ends."""
+    secret = spark.conf.get(SECRET_SETTING, None) or os.environ.get(SECRET_VARIABLE)
     if not secret:
-        log.warning("%s is not set, so these pseudonyms will not match those of any other run", SECRET_SETTING)
+        log.warning("%s is not set, so these pseudonyms will not match those of any other run", SECRET_VARIABLE)
     return secret or _ONE_TIME_SECRET
 
 

@@ -9,10 +9,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trialmill.operators.skew import salted_join
-from trialmill.sources.scratch import materialize_all, materialize_counting
+from trialmill.sources.scratch import materialize, materialize_all, materialize_counting
 
 MAX_SPLITS = 4
 
+# A split may cost a little before it pays: shared boilerplate is cut away over several splits.
+_MAX_GROWTH = 4
+
 Split = Callable[[DataFrame], DataFrame]
 
 
@@ -23,29 +26,43 @@ def pairs_by_block(
 
     Both sides have a ``block`` column. A split turns each row into a few rows in finer blocks, such that a
     close pair that shared a block still shares one. Blocks with more than ``block_size`` indexed rows are
-    split again, so common words or endings do not make the work quadratic. Whatever still shares a large
-    block after the last split is compared all the same, spread over many tasks: no pair is ever given up.
-    A pair may be returned more than once.
+    split again, so common words or endings do not make the work quadratic. A large block that splitting
+    cannot thin out holds items that really are alike; they are compared all the same, spread over many
+    tasks, so no pair is ever given up. A pair may be returned more than once.
     """
-    # Splitting multiplies rows in a way that size estimates miss, so the hints rule out a broadcast.
-    found = []
-    for _ in range(MAX_SPLITS):
+    found, alike_index, alike_probes = [], [], []
+    for splits in range(1, MAX_SPLITS + 1):
         index, probes = split_index(index), split_probes(probes)
         sizes = index.groupBy("block").count().where(F.col("count") > block_size)
-        crowded, counts = materialize_counting(sizes.select("block"), "crowded-blocks", blocks=F.count("*"))
+        crowded, counts = materialize_counting(sizes, "crowded-blocks", blocks=F.count("*"))
+        roomy = index.join(crowded, "block", "left_anti") if counts["blocks"] else index
+        # Splitting multiplies rows in a way that size estimates miss, so the hint rules out a broadcast.
+        found.append(probes.join(roomy.hint("shuffle_merge"), "block"))
         if not counts["blocks"]:
-            found.append(probes.join(index.hint("shuffle_merge"), "block"))
             break
-        found.append(probes.join(index.join(crowded, "block", "left_anti").hint("shuffle_merge"), "block"))
-        index, probes = materialize_all(
-            index=index.join(crowded, "block", "left_semi"), probes=probes.join(crowded, "block", "left_semi")
-        )
-    else:
-        rest = index.select("block", "indexed").distinct(), probes.select("block", "probing").distinct()
-        found.append(salted_join(*rest, ["block"], ["indexed"], part_size=block_size))
+        index, probes = materialize_all(index=_within(index, crowded), probes=_within(probes, crowded))
+        divisible = _worth_splitting(index, crowded, split_index) if splits < MAX_SPLITS else crowded.limit(0)
+        alike_index.append(index.join(divisible, "block", "left_anti"))
+        alike_probes.append(probes.join(divisible, "block", "left_anti"))
+        index, probes = _within(index, divisible), _within(probes, divisible)
+    if alike_index:
+        index, probes = reduce(DataFrame.union, alike_index), reduce(DataFrame.union, alike_probes)
+        found.append(salted_join(index, probes, ["block"], ["indexed"], part_size=block_size))
     return reduce(DataFrame.union, [pairs.select("indexed", "probing").where(accept) for pairs in found])
 
 
 def hashed_bit(value: Column) -> Column:
     """A bigint with one bit set, chosen by a hash of ``value``: the stuff of cheap bounds for ``accept``."""
     return F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(F.hash(value), F.lit(64)))
+
+
+def _within(rows: DataFrame, blocks: DataFrame) -> DataFrame:
+    return rows.join(blocks, "block", "left_semi")
+
+
+def _worth_splitting(index: DataFrame, crowded: DataFrame, split_index: Split) -> DataFrame:
+    """The crowded blocks for which another split would not multiply the comparisons by ``_MAX_GROWTH``."""
+    finer = split_index(index.withColumn("parent", F.col("block"))).groupBy("parent", "block").count()
+    work = finer.groupBy(F.col("parent").alias("block")).agg(F.sum(F.pow("count", 2)).alias("after"))
+    cheap = work.join(crowded, "block").where(F.col("after") < _MAX_GROWTH * F.pow("count", 2))
+    return materialize(cheap.select("block"), "divisible-blocks")

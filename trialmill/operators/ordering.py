@@ -8,10 +8,12 @@ stored first, because Spark draws new range bounds every time it runs a plan.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from trialmill.session import small_table
 from trialmill.sources.scratch import materialize
 
 
@@ -22,13 +24,12 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str, start: int = 1
         numbered.withColumns({"_slice": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}),
         "numbered",
     )
-    shifts = (
-        sliced.groupBy("_slice")
-        .agg(F.count("*").alias("rows"), F.max("_serial").alias("last_serial"))
-        .select("_slice", (F.sum("rows").over(Window.orderBy("_slice")) - F.col("last_serial")).alias("_shift"))
-    )
-    number = F.col("_serial") + F.col("_shift") + (start - 1)
-    return sliced.join(F.broadcast(shifts), "_slice").select(number.alias(name), *rows.columns)
+    # One row per task, as in RDD.zipWithIndex.
+    slices = sorted(sliced.groupBy("_slice").agg(F.min("_serial").alias("first"), F.count("*").alias("rows")).collect())
+    first_numbers = accumulate((each.rows for each in slices), initial=start)
+    shifts = [(each["_slice"], number - each.first) for each, number in zip(slices, first_numbers)]
+    shifted = sliced.join(F.broadcast(small_table(rows.sparkSession, shifts, "_slice int, _shift bigint")), "_slice")
+    return shifted.select((F.col("_serial") + F.col("_shift")).alias(name), *rows.columns)
 
 
 def sequence_within(rows: DataFrame, keys: Sequence[str], order: Sequence[str], carry: Sequence[str]) -> DataFrame:

@@ -7,7 +7,7 @@ holds for the second shared word and the third, which is how a crowded block is
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trialmill.operators.blocking import MAX_SPLITS, hashed_bit, pairs_by_block
@@ -99,13 +99,10 @@ def _verify(candidates: DataFrame, members: DataFrame, threshold: float) -> Data
     for side in "ab":
         words = members.select("id", "set_id", "words").toDF(side, f"set_{side}", f"words_{side}")
         candidates = candidates.join(words, side)
-    scored = candidates.select("set_a", "set_b", _jaccard("words_a", "words_b").alias("similarity"))
-    return scored.where(F.col("similarity") >= threshold)
-
-
-def _jaccard(left: str, right: str) -> Column:
-    shared = F.array_size(F.array_intersect(left, right))
-    return shared / (F.array_size(left) + F.array_size(right) - shared)
+    shared = F.array_size(F.array_intersect("words_a", "words_b"))
+    both_sizes = F.array_size("words_a") + F.array_size("words_b")
+    close = candidates.where(shared >= both_sizes * threshold / (1 + threshold) - _MARGIN)
+    return close.select("set_a", "set_b", (shared / (both_sizes - shared)).alias("similarity"))
 
 
 def _unfold(set_pairs: DataFrame, members: DataFrame, block_size: int) -> DataFrame:
