@@ -31,6 +31,7 @@ def test_ingest_load_check_report_and_query(command, tmp_path):
     command("load", tmp_path / "staged", warehouse, "--staged", "delivered_records")
     assert "FAIL" in command("check", warehouse, tmp_path / "quality", "--gate", status=1)
     assert len(command("report", warehouse, tmp_path / "reports", "--as-of", "2026-02-19").splitlines()) == 9
+    assert "gout" in command("query", "top_conditions", warehouse)
     statement = "SELECT conditions_list FROM v_studies_with_conditions WHERE brief_title = 'Beta'"
     command("sql", warehouse, statement, "--csv", tmp_path / "answer")
     assert "b-cell | lymphoma" in "".join(file.read_text() for file in (tmp_path / "answer").glob("data/*/*.csv"))

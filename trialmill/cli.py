@@ -115,7 +115,7 @@ def _parser() -> ArgumentParser:
     stream.add_argument("--warehouse", help="the studies that the status summary starts from")
     query = add("query", _query, "--as-of", "--csv")
     query.add_argument("name", choices=named_queries(), metavar="name", help="one of %(choices)s")
-    query.add_argument("data_dir", help="folder with one <table>.parquet for each table that the query reads")
+    query.add_argument("data_dir", help="a warehouse, or a folder with a <table>.parquet for each table read")
     query.add_argument("--target", help="where a query that stores tables publishes them")
     return parser
 

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from trialmill.functions.dates import readable_date
 from trialmill.functions.text import count_items, list_pieces, missing_to_null
-from trialmill.operators.columns import normalize_headers, require_columns
+from trialmill.model import DATE, LONG, TEXT, schema_of
+from trialmill.operators.columns import conform, normalize_headers, require_columns
 from trialmill.operators.constraints import enforce, foreign_key_violations, primary_key_violations
 from trialmill.operators.ordering import number_rows
 from trialmill.sources.csv_io import OVERLONG, is_overlong, read_export
@@ -23,6 +24,9 @@ NEEDED_COLUMNS = {
     "conditions": "conditions",
 }
 
+STUDIES = schema_of(study_id=LONG, org_name=TEXT, status=TEXT, start_date=DATE, phase=TEXT, study_type=TEXT)
+STUDY_CONDITIONS = schema_of(study_id=LONG, condition_name=TEXT)
+
 
 def load_prototype(export: DataFrame, target: str) -> Snapshot:
     """Replace ``studies`` and ``study_conditions`` at ``target``. Lists are split at commas only."""
@@ -31,15 +35,10 @@ def load_prototype(export: DataFrame, target: str) -> Snapshot:
     needed = [missing_to_null(old).alias(new) for old, new in NEEDED_COLUMNS.items()]
     cells = named.select("src_row", is_overlong(named), *needed)
     rows = number_rows(cells.withColumn("start_date", readable_date("start_date")), ["src_row"], "study_id", start=0)
-    pieces = F.explode(F.array_distinct(list_pieces("conditions", ",")))
+    listed = rows.withColumn("condition_name", F.explode(F.array_distinct(list_pieces("conditions", ","))))
 
     draft = open_store(export.sparkSession, target).edit()
-    draft.write_all(
-        {
-            "studies": rows.drop("src_row", OVERLONG, "conditions"),
-            "study_conditions": rows.select("study_id", pieces.alias("condition_name")),
-        }
-    )
+    draft.write_all({"studies": conform(rows, STUDIES), "study_conditions": conform(listed, STUDY_CONDITIONS)})
     studies, links = draft.table("studies"), draft.table("study_conditions")
     enforce(
         {

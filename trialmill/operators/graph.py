@@ -97,7 +97,8 @@ def grow_clusters(nodes: DataFrame, edges: DataFrame, min_mass: float) -> DataFr
         graph = materialize(graph.groupBy("a", "b").sum("weight", "mass").toDF(*graph.columns), "clusters")
         masses = graph.where(~is_edge).select("a", "mass")
         options = graph.where(is_edge).drop("mass").join(masses.where(F.col("mass") < min_mass), "a", "left_semi")
-        closest = F.max_by("b", F.struct(F.col("weight") / F.col("mass"), "b"))
+        # Ties go by hash: by name, a path of equal edges would form one long chain and shrink slowly.
+        closest = F.max_by("b", F.struct(F.col("weight") / F.col("mass"), F.xxhash64("b")))
         choices = options.join(masses.toDF("b", "mass"), "b").groupBy("a").agg(closest).toDF("node", "component")
         choices, size = materialize_counting(choices, "closest", choices=F.count("*"))
         if not size["choices"]:

@@ -24,11 +24,18 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without ``master``, spark-submit decides where it runs."""
     builder = SparkSession.builder.appName("trialmill").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if spark.conf.get(_PARTITIONS, None) is None:
+        # Adaptive execution merges small partitions but never splits an aggregation, so a cluster starts high.
+        cores = spark.sparkContext.defaultParallelism
+        spark.conf.set(_PARTITIONS, cores if is_local(spark) else max(2_000, 4 * cores))
+    return spark
 
 
 def is_local(spark: SparkSession) -> bool:

@@ -1,24 +1,25 @@
-"""A data folder: one ``<name>.parquet`` file or folder for each table of ``model.SCHEMAS``."""
+"""A data folder: the tables of ``model.SCHEMAS``, each published there as in a store or kept as ``<name>.parquet``."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from trialmill.model import SCHEMAS, Warehouse
 from trialmill.sources.scratch import new_folder
-from trialmill.sources.store import publish
+from trialmill.sources.store import Snapshot, open_store, publish
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one table against its declared schema, which spares Spark a pass over the file footers."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return _read(open_store(spark, data_dir), data_dir, name)
 
 
 def read_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
-    """Read the three warehouse tables of a data folder."""
-    return Warehouse.read(lambda name: read_table(spark, data_dir, name))
+    """Read the three warehouse tables of a data folder; from one version, if they were published."""
+    return Warehouse.read(partial(_read, open_store(spark, data_dir), data_dir))
 
 
 def copy_tables(spark: SparkSession, data_dir: str, names: Iterable[str], target: str | None = None) -> str:
@@ -31,3 +32,9 @@ def copy_tables(spark: SparkSession, data_dir: str, names: Iterable[str], target
 def store_result(rows: DataFrame, name: str, target: str | None = None) -> DataFrame:
     """Publish one table to the store at ``target``, or to a new one, and return it as read back."""
     return publish(target or new_folder(rows.sparkSession, name), {name: rows}).table(name)
+
+
+def _read(store: Snapshot, data_dir: str, name: str) -> DataFrame:
+    if name in store.names:
+        return store.table(name).select(*SCHEMAS[name].names)
+    return store.spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
