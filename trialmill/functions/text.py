@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 import re
 import unicodedata
 from collections.abc import Collection, Mapping, Sequence
@@ -10,7 +9,7 @@ from collections.abc import Collection, Mapping, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from trialmill.functions import ColumnOrName, as_column
+from trialmill.functions import ColumnOrName, as_column, quoted
 
 # Unicode white space, plus the four separator controls U+001C to U+001F.
 WHITE_SPACE = (
@@ -67,11 +66,11 @@ def is_empty(text: ColumnOrName) -> Column:
     return as_column(text).isNull() | (as_column(text) == "")
 
 
-def missing_to_null(text: ColumnOrName, keep: Collection[str] = ()) -> Column:
+def missing_to_null(column: str, keep: Collection[str] = ()) -> Column:
     """Null in place of a cell that is exactly a missing-value token, unless ``keep`` lists it."""
-    # One constant array costs one call into the JVM, where isin would make several for each token and column.
-    tokens = F.from_json(F.lit(json.dumps([token for token in MISSING_TOKENS if token not in keep])), "array<string>")
-    return F.when(~F.array_contains(tokens, as_column(text)), as_column(text))
+    # As SQL text the list costs one call into the JVM, where isin would make several for each token.
+    tokens = ", ".join(f"'{token}'" for token in MISSING_TOKENS if token not in keep)
+    return F.when(F.expr(f"{quoted(column)} NOT IN ({tokens})"), F.col(quoted(column)))
 
 
 def header_name(written: str) -> str:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.regression import LinearRegression
@@ -36,7 +37,7 @@ def impute_start_years(studies: DataFrame, target: str) -> Snapshot:
     compares its error on the test rows with that of always answering the median.
     """
     known = F.col("known_year")
-    rows = _examples(studies, F.year("start_date").alias("known_year"), *_TRAITS, "phase")
+    rows = _examples(studies.withColumn("known_year", F.year("start_date")), "known_year", [*_TRAITS, "phase"])
     train = rows.where(F.col("split") == TRAIN)
     (years,), features = run_together(
         studies.sparkSession,
@@ -69,7 +70,7 @@ def impute_phases(studies: DataFrame, target: str) -> Snapshot:
     known = F.col("known_phase")
     interventional = studies.where(F.col("study_type") == "INTERVENTIONAL")
     label = F.when(~F.col("phase").isin(*UNKNOWN_PHASES), F.col("phase"))
-    rows = _examples(interventional, label.alias("known_phase"), *_TRAITS)
+    rows = _examples(interventional.withColumn("known_phase", label), "known_phase", _TRAITS)
     train = rows.where(F.col("split") == TRAIN)
     commonest, features = run_together(
         studies.sparkSession,
@@ -92,11 +93,10 @@ def impute_phases(studies: DataFrame, target: str) -> Snapshot:
     )
 
 
-def _examples(studies: DataFrame, label: Column, *traits: str) -> DataFrame:
+def _examples(studies: DataFrame, label: str, traits: Sequence[str]) -> DataFrame:
     """Key, label, split and tokens of each study, stored because training and scoring both read them."""
-    tokens = F.concat(title_words(), F.array(*map(value_token, traits)))
-    rows = studies.select("study_key", label, tokens.alias("tokens"))
-    return materialize(rows.withColumn("split", split_by_key(rows.columns[1])), "examples")
+    tokens = F.concat(title_words(), F.array(*map(value_token, traits))).alias("tokens")
+    return materialize(studies.select("study_key", label, split_by_key(label).alias("split"), tokens), "examples")
 
 
 def _clip(value: Column, low: int, high: int) -> Column:

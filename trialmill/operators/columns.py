@@ -9,14 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from trialmill.functions import quoted
 from trialmill.functions.text import header_name
 
 
-def quoted(name: str) -> str:
-    """A column name that Spark takes literally, even if it holds dots or backticks."""
-    return "`" + name.replace("`", "``") + "`"
-
-
 def normalized_names(written: Iterable[str], renames: Mapping[str, str] | None = None) -> list[str]:
     """Normalise headers and apply ``renames``. Two headers that end up equal are an error."""
     names = [(renames or {}).get(name, name) for name in map(header_name, written)]

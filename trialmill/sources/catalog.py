@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from trialmill.operators.columns import quoted
+from trialmill.functions import quoted
 from trialmill.sources.store import publish
 
 

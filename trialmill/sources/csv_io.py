@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from trialmill.functions import quoted
 from trialmill.functions.csv_text import written_fields
-from trialmill.operators.columns import normalized_names, quoted
+from trialmill.operators.columns import normalized_names
 from trialmill.session import run_together
 from trialmill.sources.large_csv import file_position, read_in_splits
 
