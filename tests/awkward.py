@@ -19,98 +19,35 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from trialmill.model import DESCRIPTIVE_COLUMNS, EXPORT_COLUMNS, SCHEMAS, STATUSES
 
-TITLES = [
-    *[
-        "Alpha",
-        "Alpha",
-        "alpha",
-        " Alpha\xa0",
-        "Alpha|Beta",
-        "Beta",
-        "",
-        " ",
-        "N/A",
-        "nan",
-        "#1 \\ trial",
-        "-12",
-        "2020",
-    ],
-    *['say "hi", twice', "two\nlines", "cr\r\nlf", "\u0130stanbul \u039f\u0394\u039f\u03a3", "\U0001d6fc", "\uff5e"],
-    *["one two three four", "one two three four five", "Five, four, three, two, one!", "x" * 60],
-]
-SPONSORS = ["Org A", "Org A", "Org A", "org a ", "Org B", "Beta|Org A", "", "NULL", "H\xf4pital \\", "\U0001d6fc" * 31]
-CLASSES = [
-    "OTHER",
-    "OTHER",
-    "INDUSTRY",
-    "INDUSTRY",
-    None,
-    "",
-    "NA",
-    "\U0001d6fc" * 50,
-    "y" * 50 + "  ",
-    "z" * 50 + "\t",
-]
+# Outside the basic plane, so it is two units in UTF-16, where it also sorts below the wide tilde.
+ALPHA, WIDE_TILDE = "\U0001d6fc", "\uff5e"
+
+TITLES = ["Alpha", "Alpha", "alpha", " Alpha\xa0", "Alpha|Beta", "Beta", "", " ", "N/A", "nan", "#1 \\ trial", "-12"]
+TITLES += ["2020", 'say "hi", twice', "two\nlines", "cr\r\nlf", "\u0130stanbul \u039f\u0394\u039f\u03a3"]
+TITLES += [ALPHA, WIDE_TILDE, "one two three four", "one two three four five", "Five, four, three, two, one!", "x" * 60]
+SPONSORS = ["Org A", "Org A", "Org A", "org a ", "Org B", "Beta|Org A", "", "NULL", "H\xf4pital \\", ALPHA * 31]
+CLASSES = ["OTHER", "OTHER", "INDUSTRY", "INDUSTRY", None, "", "NA", ALPHA * 50, "y" * 50 + "  ", "z" * 50 + "\t"]
 ANY_STATUS = [*STATUSES, *["COMPLETED"] * 14, *["RECRUITING"] * 4, "completed", "COMPLETED ", "", "None", "q" * 51]
 TYPES = [*["INTERVENTIONAL"] * 6, "OBSERVATIONAL", "OBSERVATIONAL", ""]
 PHASES = ["PHASE1", "PHASE2", "PHASE1, PHASE2", "NA", "N/A", "NOT_SPECIFIED", "Unknown", None]
-WRITTEN_DATES = [
-    *[
-        "2020-01-01",
-        "2020-1-1",
-        "2020-01",
-        "2020",
-        "2026-02-19",
-        "2026-02-20",
-        "2024-02-29",
-        "1677-09-22",
-        "2262-04-11",
-    ],
-    *["2023-02-29", "2020-13", "2020-00", "1677-09-21", "1677", "2262-04-12", "0000", " 2020", "2020\n", "20200101"],
-    *["2020-01-01T00", "\uff12\uff10\uff12\uff10", "2020-001", "", "NaN", None],
-]
-DATES = [
-    None,
-    None,
-    None,
-    date(1926, 2, 18),
-    date(1926, 2, 19),
-    date(2024, 12, 31),
-    date(2025, 1, 31),
-    date(2025, 3, 1),
-]
-DATES += [date(2025, 12, 31), date(2026, 1, 1), date(2026, 2, 19), date(2026, 2, 20), date(2026, 3, 1)]
-PIECES = [
-    "Gout",
-    "GOUT",
-    " gout\t",
-    "go-ut",
-    "Anemia",
-    "Lymphoma",
-    "B-Cell",
-    "b cell",
-    "MS",
-    "\u0130b",
-    "x",
-    "",
-    "\u3000",
-]
-PIECES += ["---", "+++", "N/A", "\U0001d6fc\U0001d6fc", "\U0001d6fcbc", "\uff5ebc", "Caf\xe9", "cafe", "\x1fa b\x85"]
+
+READABLE_DATES = "2020-01-01 2020-1-1 2020-01 2020 2026-02-19 2026-02-20 2024-02-29 1677-09-22 2262-04-11".split()
+IMPOSSIBLE_DATES = "2023-02-29 2020-13 2020-00 1677-09-21 1677 2262-04-12 0000".split()
+MALFORMED_DATES = [" 2020", "2020\n", "20200101", "2020-01-01T00", "\uff12\uff10\uff12\uff10", "2020-001"]
+WRITTEN_DATES = [*READABLE_DATES, *IMPOSSIBLE_DATES, *MALFORMED_DATES, "", "NaN", None]
+DATES = [None, None, None, date(1926, 2, 18), date(1926, 2, 19), date(2024, 12, 31), date(2025, 1, 31)]
+DATES += [date(2025, 3, 1), date(2025, 12, 31), date(2026, 1, 1)]
+DATES += [date(2026, 2, 19), date(2026, 2, 20), date(2026, 3, 1)]
+
+PIECES = ["Gout", "GOUT", " gout\t", "go-ut", "Anemia", "Lymphoma", "B-Cell", "b cell", "MS", "\u0130b", "x", ""]
+PIECES += ["\u3000", "---", "+++", "N/A", ALPHA * 2, f"{ALPHA}bc", f"{WIDE_TILDE}bc", "Caf\xe9", "cafe", "\x1fa b\x85"]
 NAMES = ["gout", "gout", "Gout ", "gout ", "anemia", "anemai", "anaemia", "nemia", "lymphoma", "b-cell", "", " ", "ms"]
-NAMES += ["\U0001d6fcbc", "\uff5ebc", "loop 1", "into loop", "step 0", "step 17", "dead", "never used", "gout"]
-TERMS = {
-    **dict.fromkeys(["gout", "anemia", "abc", "m", "lymphoma, b-cell", "Gout ", "step 20"]),
-    **{
-        "anaemia": "anemia",
-        "gout, ms": "gout",
-        "gout, ": "gout",
-        "dead": "unlisted",
-        "to dead": "dead",
-        "self": "self",
-    },
-    **{"loop 1": "loop 2", "loop 2": "loop 3", "loop 3": "loop 1", "into loop": "loop 2"},
-    **{f"step {number}": f"step {number + 1}" for number in range(20)},
-}
+NAMES += [f"{ALPHA}bc", f"{WIDE_TILDE}bc", "loop 1", "into loop", "step 0", "step 17", "dead", "never used", "gout"]
+TERMS = dict.fromkeys(["gout", "anemia", "abc", "m", "lymphoma, b-cell", "Gout ", "step 20"])
+TERMS |= {"anaemia": "anemia", "gout, ms": "gout", "gout, ": "gout", "dead": "unlisted", "to dead": "dead"}
+TERMS |= {"self": "self", "loop 1": "loop 2", "loop 2": "loop 3", "loop 3": "loop 1", "into loop": "loop 2"}
+TERMS |= {f"step {number}": f"step {number + 1}" for number in range(20)}
+
 REGISTRY_IDS = [*[f"RG{number}" for number in range(25)], "RG1 ", " RG2", "rg3", "", None]
 CONTACTS = ["Ada Example", " ada example", "ADA EXAMPLE\xa0", "nobody@example.invalid", "", " ", None]
 

@@ -17,6 +17,7 @@ from trialmill.analytics.reports import export_reports
 from trialmill.analytics.views import register_views
 from trialmill.changes.merge import merge_changes
 from trialmill.changes.removal import cascade_delete
+from trialmill.curation.duplicates import SURVIVOR_RULES
 from trialmill.delivery.database import publish_to_database
 from trialmill.ingest import api, csv_files, registry, xml_files
 from trialmill.loading.export import LEGACY, STANDARD, LoadRules
@@ -117,6 +118,7 @@ def _parser() -> ArgumentParser:
     query.add_argument("name", choices=named_queries(), metavar="name", help="one of %(choices)s")
     query.add_argument("data_dir", help="a warehouse, or a folder with a <table>.parquet for each table read")
     query.add_argument("--target", help="where a query that stores tables publishes them")
+    query.add_argument("--rule", choices=SURVIVOR_RULES, default="most_complete", help="for pick_survivors")
     return parser
 
 
@@ -203,7 +205,8 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a named query on a data folder."""
     query = named_queries()[args.name]
-    options = {name: getattr(args, name) for name in ("as_of", "target") if name in inspect.signature(query).parameters}
+    accepted = inspect.signature(query).parameters
+    options = {name: getattr(args, name) for name in ("as_of", "target", "rule") if name in accepted}
     _show(query(spark, args.data_dir, **options), args.csv)
 
 

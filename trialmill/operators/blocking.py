@@ -52,7 +52,7 @@ def pairs_by_block(
 
 
 def hashed_bit(value: Column) -> Column:
-    """A bigint with one bit set, chosen by a hash of ``value``: the stuff of cheap bounds for ``accept``."""
+    """A bigint with one bit set, chosen by a hash of ``value``, for bitmaps that ``accept`` can compare cheaply."""
     return F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(F.hash(value), F.lit(64)))
 
 

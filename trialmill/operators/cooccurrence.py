@@ -12,7 +12,7 @@ from trialmill.sources.scratch import materialize
 def recurring_pairs(memberships: DataFrame, tile_size: int = 128) -> DataFrame:
     """From ``basket`` and ``item``, find ``item_a`` < ``item_b``, ``together``, ``baskets_a``, ``baskets_b``.
 
-    A large basket is never expanded into all its pairs:
+    Three things keep a large basket from flooding the job with pairs:
 
     * Items that occur in only one basket cannot recur, and are dropped first.
     * Each item sits out its largest basket, if that has more than ``tile_size`` items. Of the baskets that

@@ -18,6 +18,9 @@ STATES = UpsertTable("status_states", last_per_study)
 _TRACKED = ("overall_status", "start_date")
 _COUNTS = ("studies_before", "number_of_studies", "with_start_date")
 
+# 40 MB of hashes.
+_MAX_BROADCAST_KEYS = 5_000_000
+
 
 def begin(studies: DataFrame, target: str) -> None:
     """Publish the starting point, unless ``target`` has one already."""
@@ -37,7 +40,7 @@ def begin(studies: DataFrame, target: str) -> None:
 def apply_batch(draft: Draft, batch: DataFrame) -> None:
     """Take each changed study out of the counts as it was, and put it back in as it now is."""
     incoming = winning_changes(batch, _TRACKED)
-    stored = draft.table(STATES.name).join(batch.select("study_key").distinct(), "study_key", "left_semi")
+    stored = _touched_by(batch, draft.table(STATES.name))
     summary = (
         _adjustments(stored, incoming)
         .union(draft.table(SUMMARY))
@@ -48,6 +51,17 @@ def apply_batch(draft: Draft, batch: DataFrame) -> None:
     run_together(draft.spark, partial(draft.write, SUMMARY, summary), partial(STATES.upsert, draft, incoming))
 
 
+def _touched_by(batch: DataFrame, states: DataFrame) -> DataFrame:
+    """The states of the batch's studies. They are filtered in place, not shuffled, unless the batch is huge.
+
+    Keys are compared by hash. A study that is picked up by chance has no change, and so cancels out.
+    """
+    keys = batch.select(F.xxhash64("study_key").alias("key_hash")).distinct()
+    if batch.count() <= _MAX_BROADCAST_KEYS:
+        keys = F.broadcast(keys)
+    return states.join(keys, F.xxhash64("study_key") == F.col("key_hash"), "left_semi")
+
+
 def _adjustments(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """-1 for each study's state before the batch and +1 for that after. A change that lost cancels out."""
     order = F.struct(*CHANGE_ORDER)
