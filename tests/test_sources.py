@@ -194,7 +194,9 @@ def test_delivered_files_become_rows(spark, tmp_path):
     assert_rows(files.select("body"), [("<a>\xe9</a>",), ("<b>\xe9</b>",)])
 
 
-def test_database_reads_are_split_and_complete(spark, table):
+@pytest.mark.parametrize("case_sensitive", ["false", "true"])
+def test_database_reads_are_split_and_complete(spark, table, configure, case_sensitive):
+    configure({"spark.sql.caseSensitive": case_sensitive})
     rows = [(number - 9, f"{number * 2654435761 % 2**32:08x}") for number in range(200)] + [(None, ""), (10**12, "zz")]
     with embedded_database(spark) as database:
         database.recreate_tables({"t": ["id BIGINT", "code VARCHAR(8)"]})
