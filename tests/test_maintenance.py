@@ -9,6 +9,7 @@ import pytest
 from tests.support import assert_rows, rows_of, sql_rows
 from trialmill.changes import removal
 from trialmill.changes.merge import merge_changes
+from trialmill.loading.queries import append_new_studies, extend_condition_dimension
 from trialmill.operators.constraints import ConstraintError
 from trialmill.sources.store import open_store
 from trialmill.sources.tables import copy_tables, read_table, read_warehouse
@@ -47,3 +48,12 @@ def test_a_deletion_that_would_orphan_links_is_not_published(spark, data, target
     with pytest.raises(ConstraintError) as refusal:
         removal.cascade_delete(read_table(spark, data, "removal_requests"), target)
     assert len(refusal.value.violations) == 2 and open_store(spark, target).version == 1
+
+
+@pytest.mark.parametrize(
+    "query, is_new", [(append_new_studies, "origin = 'appended'"), (extend_condition_dimension, "existing_id IS NULL")]
+)
+def test_a_second_run_on_the_same_target_adds_nothing(spark, folder, target, query, is_new):
+    first, second = (query(spark, folder("awkward"), target) for _ in range(2))
+    assert first.where(is_new).count() > 0 and second.where(is_new).count() == 0
+    assert first.count() == second.count()

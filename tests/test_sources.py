@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+import gzip
 import json
 from pathlib import Path
 from random import Random
@@ -123,12 +124,19 @@ def test_export_order_follows_file_name_and_place(spark, tmp_path, configure, mu
 def test_export_dialect(spark, tmp_path):
     lines = ["\ufeff,Brief Title,a.b", '0,"x, ""y""\r\nz",\\', "", "1,short", "2,too,many,fields", '3,"",#']
     (tmp_path / "export.csv").write_bytes("\r\n".join(lines).encode())
-    export = csv_io.read_export(spark, str(tmp_path / "export.csv"), line_separator="\r\n")
+    export = csv_io.read_export(spark, str(tmp_path / "export.csv"))
     assert export.columns == ["src_row", "", "brief_title", "a_b", "src_overlong"]
     expected = [("0", 'x, "y"\r\nz', "\\", False), ("1", "short", None, False), ("2", "too", "many", True)]
     assert rows_of(export.orderBy("src_row").drop("src_row")) == [*expected, ("3", "", "#", False)]
 
 
+def test_a_file_with_other_line_endings_is_refused_rather_than_misread(spark, tmp_path):
+    (tmp_path / "a.csv").write_bytes(b"x,y\r\n" + b"1,2\r\n" * 9)
+    (tmp_path / "b.csv").write_bytes(b"x,y\n3,4\n5,6\n")
+    with pytest.raises(Exception, match="header"):
+        csv_io.read_export(spark, str(tmp_path)).collect()
+
+
 @pytest.mark.parametrize("whole_file_bytes", ["0", "1000"])
 def test_files_with_different_headers_are_not_read_by_position(spark, tmp_path, configure, whole_file_bytes):
     configure({csv_io.WHOLE_FILE_BYTES: whole_file_bytes})
@@ -164,6 +172,20 @@ def test_an_unpaired_quote_stops_a_read_in_splits(spark, tmp_path, configure, re
         csv_io.read_export(spark, str(tmp_path)).collect()
 
 
+def test_a_header_alone_is_an_empty_export_and_an_empty_file_is_an_error(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("x,y")
+    assert csv_io.read_export(spark, str(tmp_path)).collect() == []
+    (tmp_path / "a.csv").write_text("")
+    with pytest.raises(ValueError, match="no header"):
+        csv_io.read_export(spark, str(tmp_path))
+
+
+def test_a_compressed_file_is_not_read_in_splits(spark, tmp_path, configure):
+    configure({csv_io.WHOLE_FILE_BYTES: "0"})
+    (tmp_path / "a.csv.gz").write_bytes(gzip.compress(b'x,y\n5" tall,1\nshort,2\n'))
+    assert rows_of(csv_io.read_export(spark, str(tmp_path)).select("x")) == [('5" tall',), ("short",)]
+
+
 def test_an_export_may_number_its_own_rows(spark, tmp_path):
     (tmp_path / "a.csv").write_text("Name,Src Row\nlast,10\nfirst,9\n")
     assert rows_of(csv_io.read_export(spark, str(tmp_path))) == [("last", 10, False), ("first", 9, False)]

@@ -35,29 +35,28 @@ def read_options(multiline: bool = True, line_separator: str | None = None) -> d
     return options | ({"lineSep": line_separator} if line_separator else {})
 
 
-def read_export(
-    spark: SparkSession, path: str, *, multiline: bool = True, line_separator: str | None = None
-) -> DataFrame:
-    """Read a file, or a folder of files with one common header, as text under normalised column names.
+def read_export(spark: SparkSession, path: str, *, multiline: bool = True) -> DataFrame:
+    """Read a file, or a folder of files with the same header and line ending, as text under normalised names.
 
     Two columns are added. ``src_row`` sorts the records by file name and then by place in the file, unless
     the export numbers its rows itself in a column of that name. ``src_overlong`` marks a record with more
     fields than the header; a shorter one is padded with nulls.
 
     Pass ``multiline=False`` if no field holds a line break, which is the fastest way to read large files.
-    Naming the ``line_separator`` keeps a CRLF inside a quoted field from being read as LF.
     """
-    options = read_options(multiline, line_separator)
-    header, in_splits = run_together(
+    header, in_splits, is_crlf = run_together(
         spark,
-        lambda: spark.read.options(**options).csv(path, header=False).first(),
+        lambda: spark.read.options(**read_options(multiline)).csv(path, header=False).first(),
         lambda: multiline and _has_huge_file(spark, path),
+        lambda: multiline and _ends_lines_with_crlf(spark, path),
     )
     if header is None:
         raise ValueError(f"{path} has no header")
     written = [cell or "" for cell in header]
     names = normalized_names(written)
-    rows = _read_split(spark, path, written) if in_splits else _read_whole(spark.read.options(**options), path, header)
+    # Left to detect CRLF by itself, Spark would turn it into LF inside quoted fields too, and so change keys.
+    reader = spark.read.options(**read_options(multiline, "\r\n" if is_crlf else None))
+    rows = _read_split(spark, path, written) if in_splits else _read_whole(reader, path, header)
     if POSITION in names:
         own_numbers = rows.toDF("file position", *names, OVERLONG).drop("file position")
         return own_numbers.withColumn(POSITION, F.col(POSITION).cast("bigint"))
@@ -99,6 +98,11 @@ def _has_huge_file(spark: SparkSession, path: str) -> bool:
     return files.where((F.col("length") > limit) & ~F.col("path").rlike(_COMPRESSED)).count() > 0
 
 
+def _ends_lines_with_crlf(spark: SparkSession, path: str) -> bool:
+    line = spark.read.text(path, lineSep="\n").where(F.col("_metadata.file_block_start") == 0).first()
+    return line is not None and line.value.endswith("\r")
+
+
 def _read_whole(reader: DataFrameReader, path: str, header: Sequence[str | None]) -> DataFrame:
     """Position, cells and overlength, from Spark's reader. It checks each file's header against the schema."""
     columns = [_NULL_MARKER if cell is None else cell for cell in header]

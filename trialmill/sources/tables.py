@@ -23,9 +23,11 @@ def read_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
 
 
 def copy_tables(spark: SparkSession, data_dir: str, names: Iterable[str], target: str | None = None) -> str:
-    """Publish tables of a data folder to the store at ``target``, or to a new one, and return its path."""
+    """Give the store at ``target``, or a new one, those of the tables that it lacks, and return its path."""
     target = target or new_folder(spark, "copy")
-    publish(target, {name: read_table(spark, data_dir, name) for name in names})
+    present = open_store(spark, target).names
+    if lacking := {name: read_table(spark, data_dir, name) for name in names if name not in present}:
+        publish(target, lacking)
     return target
 
 
