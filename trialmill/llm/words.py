@@ -77,6 +77,8 @@ def cut_words(texts: pa.Array, starts_word: Callable[[np.ndarray], np.ndarray] |
     cuts = np.zeros(len(data) + 1, bool)
     if starts_word:
         cuts[:-1] = starts_word(data)
+        # A mark on a text's last byte may come from looking ahead into the next text.
+        cuts[offsets - 1] = False
     cuts[offsets] = True
     ends = np.flatnonzero(cuts)
     return Words.of(pack(data, ends).view(pa.string()), np.searchsorted(ends, offsets))
