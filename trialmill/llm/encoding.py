@@ -21,7 +21,7 @@ Encode = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 # Texts are cut at the space in this string, so no word can hold it.
 _SEPARATOR = "\0 \x7f"
 _WORDS_PER_CALL = 256
-_PROBE = "It's a  made-up text.\n\nIn the\t2nd line,   of the year 1999:\n été \u00a0x \u0301y ΟΔΟΣ 世界 !? \r\n end.\nOf it  "
+_PROBE = "It's a  made-up text.\n\nIn the\t2nd line,   of 1999:\n été \u00a0x \u0301y ΟΔΟΣ 世界 !? \r\n end.\nOf it  "
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:

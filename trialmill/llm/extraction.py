@@ -111,7 +111,8 @@ def _covered_tokens(parsed: DataFrame, rules: Boilerplate) -> DataFrame:
         F.ceil(F.greatest(n_pages / rules.slice_pages, n_tokens / rules.slice_tokens)).alias("slices"),
     )
     sliced = streams.join(store(sites, "sites"), ["site", "is_article"]).withColumn("slice", F.pmod("page", "slices"))
-    found = store(map_groups(sliced, ["site", "slice"], partial(_substrings, rules.min_words), _SUBSTRINGS), "substrings")
+    search = partial(_substrings, rules.min_words)
+    found = store(map_groups(sliced, ["site", "slice"], search, _SUBSTRINGS), "substrings")
     totals = found.groupBy("substring").agg((F.sum("pages") >= F.max("needed")).alias("repeats"))
     places = found.join(store(totals.where("repeats"), "repeats"), "substring", "left_semi").select(F.inline("places"))
     tokens = places.select("page", F.explode(F.sequence("first", "last")).alias("token"))
