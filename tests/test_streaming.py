@@ -14,7 +14,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from tests.brute_force import table_rows
 from tests.support import assert_rows, rows_of, sql_rows
+from tests.worked_export import HEADER, RECORDS
 from trialmill.loading.export import kept_rows
+from trialmill.loading.warehouse import load_csv
 from trialmill.model import SCHEMAS
 from trialmill.sources.csv_io import write_csv
 from trialmill.sources.store import Draft, open_store
@@ -108,6 +110,18 @@ def test_a_streamed_csv_export_ends_like_the_full_load(spark, folder, tmp_path,
     assert_rows(exports.rejected_rows(loaded), rows_of(kept_rows(export).dropna(subset="broken_rules").drop("copies")))
 
 
+def test_streamed_files_of_a_real_export_get_the_keys_of_a_full_load(spark, tmp_path, target):
+    inbox, broken_title = tmp_path / "in box", '"Two\r\nlines",,Org A,COMPLETED,OBSERVATIONAL,,2020,Gout'
+    inbox.mkdir()
+    files = {"b [late].csv": [*RECORDS[1:], broken_title], "blank.csv": None, "a.csv": RECORDS[:1]}
+    for name, records in files.items():
+        (inbox / name).write_bytes("\r\n".join([HEADER, *records, ""] if records else ["", ""]).encode())
+        streamed = catch_up(follow(spark, str(inbox), "trials_raw", as_csv=True), target, exports.apply_batch)
+    loaded = load_csv(spark, str(inbox), f"{target}-full").table("studies").drop("enrollment", "created_at")
+    assert loaded.count() == 8
+    assert_rows(exports.studies(streamed).select(*loaded.columns), rows_of(loaded))
+
+
 def test_a_late_row_splits_a_silence_and_can_clear_an_alert(spark, tmp_path, target):
     def at(minutes):
         return datetime(2026, 1, 1, 22) + timedelta(minutes=minutes)

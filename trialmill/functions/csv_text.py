@@ -1,4 +1,4 @@
-"""Splitting CSV that is held in a column, for which Spark's file reader is of no use."""
+"""Splitting and typing CSV that is held in a column."""
 
 from __future__ import annotations
 
@@ -7,10 +7,15 @@ from pyspark.sql import functions as F
 
 from trialmill.functions import ColumnOrName, as_column
 
+# The kinds of cell from narrow to wide, and the type that a column of each kind is stored as.
+CELL_TYPES = {"empty": "string", "integer": "bigint", "number": "double", "text": "string"}
+
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
-_QUOTED = r'"(?:[^"]++|"")*+"'
-_FIELD = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
+_IN_QUOTES = r'(?:[^"]++|"")*+'
+_BARE = r"(?:[^,\r\n]++|\r(?!\n))*+"
+_FIELD = rf'(?:"{_IN_QUOTES}")?+{_BARE}'
 _RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
+_UNTIL_OPEN_QUOTE = rf'(?:(?:"{_IN_QUOTES}"|(?!"))[^,]*+,)*+"{_IN_QUOTES}\z'
 
 
 def body_records(body: ColumnOrName) -> Column:
@@ -23,9 +28,10 @@ def body_header(body: ColumnOrName) -> Column:
     return F.nullif(F.regexp_extract(body, rf"\A\ufeff?+(?:\r?\n)*+({_RECORD})", 1), F.lit(""))
 
 
-def is_one_record(text: ColumnOrName) -> Column:
-    """Whether every line break in ``text`` lies inside a quoted field."""
-    return ~as_column(text).contains("\n") | as_column(text).rlike(rf"\A{_RECORD}\z")
+def ends_inside_quotes(line: ColumnOrName, begins_inside: bool) -> Column:
+    """Whether a quoted field is open at the end of ``line``. A quote opens one only as its first character."""
+    pattern = rf'\A{_IN_QUOTES}(?:\z|"[^,]*+,{_UNTIL_OPEN_QUOTE})' if begins_inside else rf"\A{_UNTIL_OPEN_QUOTE}"
+    return F.when(as_column(line).contains('"'), as_column(line).rlike(pattern)).otherwise(begins_inside)
 
 
 def written_fields(record: ColumnOrName) -> Column:
@@ -33,12 +39,23 @@ def written_fields(record: ColumnOrName) -> Column:
     return F.regexp_extract_all(F.concat(F.lit(","), as_column(record)), F.lit(f",({_FIELD})"), 1)
 
 
+def unquote(field: Column) -> Column:
+    """The text of a written field."""
+    inner = field.substr(F.lit(2), F.length(field) - 2)
+    return F.when(field.like('"%"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+
+
 def record_fields(record: ColumnOrName) -> Column:
     """The unquoted fields of one record."""
+    return F.transform(written_fields(record), unquote)
 
-    def unquote(field: Column) -> Column:
-        inner = field.substr(F.lit(2), F.length(field) - 2)
-        is_quoted = field.startswith('"') & field.endswith('"') & (field != '"')
-        return F.when(is_quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
-    return F.transform(written_fields(record), unquote)
+def widest_type(value: Column) -> Column:
+    """Aggregate: the first of ``CELL_TYPES`` that fits every value, untrimmed. Null fits all."""
+    kinds = list(CELL_TYPES)
+    width = (
+        F.when(value.rlike(r"\A[+-]?[0-9]{1,18}\z"), kinds.index("integer"))
+        .when(value.rlike(r"\A[+-]?[0-9]++(\.[0-9]++)?\z"), kinds.index("number"))
+        .when(value.isNotNull(), kinds.index("text"))
+    )
+    return F.get(F.lit(kinds), F.coalesce(F.max(width), F.lit(kinds.index("empty"))))

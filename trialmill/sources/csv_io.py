@@ -5,58 +5,47 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from trialmill.functions import quoted
-from trialmill.functions.csv_text import written_fields
+from trialmill.functions.csv_text import CELL_TYPES, record_fields, unquote, widest_type, written_fields
+from trialmill.functions.text import empty_to_null, header_cell, missing_to_null
 from trialmill.operators.columns import normalized_names
-from trialmill.session import run_together
-from trialmill.sources.large_csv import file_position, read_in_splits
+from trialmill.sources.csv_records import read_records
 
 POSITION = "src_row"
 OVERLONG = "src_overlong"
-
-# Session setting: an export with an uncompressed file of more bytes than this is read in splits.
-WHOLE_FILE_BYTES = "spark.trialmill.csv.wholeFileBytes"
-DEFAULT_WHOLE_FILE_BYTES = 2**30
-
-_COMPRESSED = r"\.(gz|bz2|deflate|lz4|snappy|zstd?)$"
-_UNFIT_RECORD = "_unfit_record"
+ABSENT = "src_absent"
 
 # Spark reads both an empty field and "" as null unless the null marker is some text that never occurs.
 _NULL_MARKER = uuid.uuid4().hex
 
 
-def read_options(multiline: bool = True, line_separator: str | None = None) -> dict[str, str | bool]:
-    """Reader options for this dialect, for batch and streaming reads alike."""
-    options = {"header": True, "escape": '"', "multiLine": multiline, "nullValue": _NULL_MARKER}
-    return options | ({"lineSep": line_separator} if line_separator else {})
+class NoHeaderError(ValueError):
+    """The files hold no record at all."""
 
 
-def read_export(spark: SparkSession, path: str, *, multiline: bool = True) -> DataFrame:
-    """Read a file, or a folder of files with the same header and line ending, as text under normalised names.
+def read_export(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """Read files, or a folder of files, with the same header as text under normalised names.
 
     Two columns are added. ``src_row`` sorts the records by file name and then by place in the file, unless
     the export numbers its rows itself in a column of that name. ``src_overlong`` marks a record with more
     fields than the header; a shorter one is padded with nulls.
-
-    Pass ``multiline=False`` if no field holds a line break, which is the fastest way to read large files.
     """
-    header, in_splits, is_crlf = run_together(
-        spark,
-        lambda: spark.read.options(**read_options(multiline)).csv(path, header=False).first(),
-        lambda: multiline and _has_huge_file(spark, path),
-        lambda: multiline and _ends_lines_with_crlf(spark, path),
-    )
-    if header is None:
-        raise ValueError(f"{path} has no header")
-    written = [cell or "" for cell in header]
-    names = normalized_names(written)
-    # Left to detect CRLF by itself, Spark would turn it into LF inside quoted fields too, and so change keys.
-    reader = spark.read.options(**read_options(multiline, "\r\n" if is_crlf else None))
-    rows = _read_split(spark, path, written) if in_splits else _read_whole(reader, path, header)
+    records = read_records(spark, paths)
+    header = F.transform(record_fields("record"), header_cell)
+    lowest, highest = records.headers.select(header.alias("names")).agg(F.min("names"), F.max("names")).first()
+    if lowest is None:
+        raise NoHeaderError(f"{paths} has no header")
+    if lowest != highest:
+        raise ValueError(f"{paths} has files with different headers, such as {lowest} and {highest}")
+    names, fields = normalized_names(lowest), F.col("fields")
+    cells = [unquote(empty_to_null(F.get(fields, place))) for place in range(len(names))]
+    # As a generator, the split is not repeated for every column by filters that Spark pushes down.
+    split = records.data.select("position", F.explode(F.array(written_fields("record"))).alias("fields"))
+    rows = split.select("position", *cells, F.array_size(fields) > len(names))
     if POSITION in names:
         own_numbers = rows.toDF("file position", *names, OVERLONG).drop("file position")
         return own_numbers.withColumn(POSITION, F.col(POSITION).cast("bigint"))
@@ -68,10 +57,13 @@ def is_overlong(export: DataFrame) -> Column:
     return F.col(OVERLONG) if OVERLONG in export.columns else F.lit(False).alias(OVERLONG)
 
 
-def read_inferred(spark: SparkSession, path: str, *, multiline: bool = True) -> DataFrame:
-    """Read CSV with the column types that Spark infers from every record."""
-    rows = spark.read.csv(path, header=True, escape='"', multiLine=multiline, inferSchema=True)
-    return rows.toDF(*normalized_names(rows.columns))
+def read_inferred(spark: SparkSession, path: str) -> DataFrame:
+    """``read_export``, with missing-value tokens as null and each column in the narrowest type that fits it."""
+    export = read_export(spark, path)
+    values = {name: missing_to_null(name) for name in export.columns if name not in (POSITION, OVERLONG)}
+    kinds = export.agg(F.count("*"), *map(widest_type, values.values())).first()[1:]
+    typed = {name: value.cast(CELL_TYPES[kind]) for (name, value), kind in zip(values.items(), kinds)}
+    return export.select(*[typed.get(name, F.col(quoted(name))).alias(name) for name in export.columns])
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -88,42 +80,5 @@ def write_csv(rows: DataFrame, path: str) -> None:
 
 def read_csv(spark: SparkSession, paths: str | list[str], schema: StructType) -> DataFrame:
     """Read what ``write_csv`` wrote. Null and '' stay apart; a record that does not fit is an error."""
-    options = read_options(line_separator="\n")
-    return spark.read.options(**options).csv(paths, schema=schema, mode="FAILFAST", enforceSchema=False)
-
-
-def _has_huge_file(spark: SparkSession, path: str) -> bool:
-    limit = int(spark.conf.get(WHOLE_FILE_BYTES, str(DEFAULT_WHOLE_FILE_BYTES)))
-    files = spark.read.format("binaryFile").load(path)
-    return files.where((F.col("length") > limit) & ~F.col("path").rlike(_COMPRESSED)).count() > 0
-
-
-def _ends_lines_with_crlf(spark: SparkSession, path: str) -> bool:
-    line = spark.read.text(path, lineSep="\n").where(F.col("_metadata.file_block_start") == 0).first()
-    return line is not None and line.value.endswith("\r")
-
-
-def _read_whole(reader: DataFrameReader, path: str, header: Sequence[str | None]) -> DataFrame:
-    """Position, cells and overlength, from Spark's reader. It checks each file's header against the schema."""
-    columns = [_NULL_MARKER if cell is None else cell for cell in header]
-    strict = reader.options(enforceSchema=False, columnPruning=False, columnNameOfCorruptRecord=_UNFIT_RECORD)
-    rows = strict.csv(path, schema=_text_schema(columns))
-    return rows.select(file_position(), *map(quoted, columns), _is_longer_than(columns))
-
-
-def _read_split(spark: SparkSession, path: str, header: Sequence[str]) -> DataFrame:
-    """The same columns as ``_read_whole``."""
-    columns = [f"cell_{place}" for place in range(len(header))]
-    options = {"escape": '"', "nullValue": _NULL_MARKER, "columnNameOfCorruptRecord": _UNFIT_RECORD}
-    cells = F.from_csv("record", _text_schema(columns).simpleString(), options)
-    rows = read_in_splits(spark, path, header).select("position", F.inline(F.array(cells)))
-    return rows.select("position", *columns, _is_longer_than(columns))
-
-
-def _text_schema(columns: Sequence[str]) -> StructType:
-    return StructType([StructField(name, StringType()) for name in (*columns, _UNFIT_RECORD)])
-
-
-def _is_longer_than(columns: Sequence[str]) -> Column:
-    """Spark reports short and long records alike, so the fields of those it reports are counted."""
-    return F.coalesce(F.array_size(written_fields(_UNFIT_RECORD)) > len(columns), F.lit(False))
+    reader = spark.read.options(header=True, escape='"', multiLine=True, nullValue=_NULL_MARKER, lineSep="\n")
+    return reader.csv(paths, schema=schema, mode="FAILFAST", enforceSchema=False)

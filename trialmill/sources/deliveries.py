@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialmill.model import SCHEMAS
+from trialmill.sources.csv_records import read_records
 
 
 def read_deliveries(spark: SparkSession, path: str, table: str) -> DataFrame:
@@ -15,5 +16,20 @@ def read_deliveries(spark: SparkSession, path: str, table: str) -> DataFrame:
     one cell, so this suits many small files; a bulk export goes through ``csv_io.read_export``.
     """
     files = spark.read.format("binaryFile").load(path)
-    modified = F.convert_timezone(None, F.lit("UTC"), "modificationTime")
-    return files.select(F.xxhash64("path"), modified, F.col("content").cast("string")).toDF(*SCHEMAS[table].names)
+    return files.select(F.xxhash64("path"), _modified(), F.col("content").cast("string")).toDF(*SCHEMAS[table].names)
+
+
+def read_split_deliveries(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """CSV files of any size: one row per file, whose ``body`` is its header alone, and one row per record.
+
+    A file's id is its path, and a ``record_no`` is not a number but sorts like one.
+    """
+    found, file_id = read_records(spark, path), F.col("position.file").alias("file_id")
+    listed = spark.read.format("binaryFile").load(path).select("_metadata.file_path", _modified())
+    headers = found.headers.select(file_id, F.col("record").alias("body"))
+    records = found.data.select(file_id, F.col("position").dropFields("file").alias("record_no"), "record")
+    return listed.toDF("file_id", "received_at").join(headers, "file_id", "left"), records
+
+
+def _modified() -> Column:
+    return F.convert_timezone(None, F.lit("UTC"), "modificationTime")

@@ -2,40 +2,58 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from trialmill.model import SCHEMAS
-from trialmill.sources.csv_io import read_options
+from trialmill.operators.columns import conform, require_columns
+from trialmill.sources.csv_io import OVERLONG, NoHeaderError, read_export
 from trialmill.sources.files import Folder
 from trialmill.sources.store import Draft, Snapshot, open_store
 
 ApplyBatch = Callable[[Draft, DataFrame], None]
 
 _PROGRESS = "progress"
+_FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
+_CSV_FILES_PER_BATCH = 10_000
+
+
+class Feed(NamedTuple):
+    """A stream, and what gives the rows of each of its batches; None if a batch has nothing to read."""
+
+    stream: DataFrame
+    rows_of: Callable[[DataFrame], DataFrame | None]
 
 
 def follow(
     spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None, as_csv: bool = False
-) -> DataFrame:
-    """The Parquet or CSV files that arrive in ``folder``, as a stream with the declared schema of ``table``."""
+) -> Feed:
+    """The Parquet or CSV files that arrive in ``folder``, as rows of ``table``.
+
+    Of CSV files only the names are streamed. ``read_export`` reads them, so keys do not depend on the route.
+    """
+    if as_csv:
+        reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch or _CSV_FILES_PER_BATCH)
+        return Feed(reader.load(folder, "binaryFile", _FILE_LISTING).select("path"), partial(_read_csv_files, table))
     reader = spark.readStream.schema(SCHEMAS[table])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if as_csv:
-        return reader.options(**read_options()).csv(folder, mode="FAILFAST", enforceSchema=False)
-    return reader.parquet(folder)
+    return Feed(reader.parquet(folder), lambda batch: batch)
 
 
-def start(stream: DataFrame, target: str, apply_batch: ApplyBatch, every: str | None = None) -> StreamingQuery:
+def start(feed: Feed, target: str, apply_batch: ApplyBatch, every: str | None = None) -> StreamingQuery:
     """Apply each batch to the store at ``target``: at the interval ``every``, or else until caught up.
 
     All tables of a batch are published together with its number. A batch that Spark repeats after a failure
     has thus either left no trace or is skipped.
     """
-    spark, root = stream.sparkSession, Folder(stream.sparkSession, target)
+    spark, root = feed.stream.sparkSession, Folder(feed.stream.sparkSession, target)
     if "batch_id" in open_store(spark, target).notes and not root.names(_PROGRESS):
         raise ValueError(f"{root.child(_PROGRESS)} is gone, so new batches cannot be told from applied ones")
 
@@ -43,18 +61,33 @@ def start(stream: DataFrame, target: str, apply_batch: ApplyBatch, every: str |
         current = open_store(batch.sparkSession, target)
         if batch_id > current.notes.get("batch_id", -1):
             draft = current.edit()
-            apply_batch(draft, batch)
+            if (rows := feed.rows_of(batch)) is not None:
+                apply_batch(draft, rows)
             draft.commit(batch_id=batch_id)
 
-    writer = stream.writeStream.foreachBatch(apply_once).option("checkpointLocation", root.child(_PROGRESS))
+    writer = feed.stream.writeStream.foreachBatch(apply_once).option("checkpointLocation", root.child(_PROGRESS))
     return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
 
-def catch_up(stream: DataFrame, target: str, apply_batch: ApplyBatch) -> Snapshot:
+def catch_up(feed: Feed, target: str, apply_batch: ApplyBatch) -> Snapshot:
     """Apply everything that has arrived since the last run, and return the tables."""
-    query = start(stream, target, apply_batch)
+    query = start(feed, target, apply_batch)
     try:
         query.awaitTermination()
     finally:
         query.stop()
-    return open_store(stream.sparkSession, target)
+    return open_store(feed.stream.sparkSession, target)
+
+
+def _read_csv_files(table: str, listing: DataFrame) -> DataFrame | None:
+    """An export keeps the columns that it has, as in a full load. Other feeds must fit their schema."""
+    paths = [re.sub(r"[][{}*?\\]", r"\\\g<0>", row.path) for row in listing.collect()]
+    try:
+        rows = read_export(listing.sparkSession, paths)
+    except NoHeaderError:
+        return None
+    if table == "trials_raw":
+        return rows
+    require_columns(rows, SCHEMAS[table].names)
+    fitting = rows.where(F.assert_true(~F.col(OVERLONG), "a record has more fields than its header").isNull())
+    return conform(fitting, SCHEMAS[table])
