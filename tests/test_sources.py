@@ -38,11 +38,19 @@ def test_readers_keep_their_version_and_unwritten_tables_carry_over(spark, targe
     assert unused_folders(spark, target, keep_versions=2) == []
 
 
-def test_the_latest_version_is_found_even_after_old_manifests_expired(spark, target):
+@pytest.mark.parametrize("expired", [[1], range(2, 8)])
+def test_the_latest_version_is_found_even_after_old_manifests_expired(spark, target, expired):
     for version in range(1, 11):
         assert open_store(spark, target).edit().commit().version == version
-    min(Path(target).glob("versions/*.json")).unlink()
-    assert open_store(spark, target).version == 10
+    for version in expired:
+        Path(target, f"versions/{version:010d}.json").unlink()
+    assert open_store(spark, target).version == 10 and unused_folders(spark, target, keep_versions=5) == []
+
+
+def test_an_export_names_its_current_folder(spark, target, caplog):
+    caplog.set_level("INFO", "trialmill")
+    _, second = (publish(target, {"t": spark.range(1)}, as_csv=True) for _ in range(2))
+    assert second.folders("t")[0] in caplog.messages[-1]
 
 
 def test_the_slower_of_two_writers_is_refused(spark, target):
@@ -112,12 +120,11 @@ def test_csv_round_trip_loses_nothing(table, target):
     assert len(files) == 3 and all(file.read_bytes().startswith(b"a,n,b\n") for file in files)
 
 
-@pytest.mark.parametrize("multiline", [True, False])
-def test_export_order_follows_file_name_and_place(spark, tmp_path, configure, multiline):
+def test_export_order_follows_file_name_and_place(spark, tmp_path, configure):
     configure({"spark.sql.files.maxPartitionBytes": "2000"})
     for name, numbers in {"a.csv": range(10), "b.csv": range(10, 3000), "c.csv": range(3000, 3500)}.items():
         (tmp_path / name).write_text("\n".join(["N", *map(str, numbers)]))
-    ordered = csv_io.read_export(spark, str(tmp_path), multiline=multiline).orderBy("src_row")
+    ordered = csv_io.read_export(spark, str(tmp_path)).orderBy("src_row")
     assert rows_of(ordered.select("n")) == [(str(number),) for number in range(3500)]
 
 
@@ -130,31 +137,36 @@ def test_export_dialect(spark, tmp_path):
     assert rows_of(export.orderBy("src_row").drop("src_row")) == [*expected, ("3", "", "#", False)]
 
 
-def test_a_file_with_other_line_endings_is_refused_rather_than_misread(spark, tmp_path):
-    (tmp_path / "a.csv").write_bytes(b"x,y\r\n" + b"1,2\r\n" * 9)
-    (tmp_path / "b.csv").write_bytes(b"x,y\n3,4\n5,6\n")
-    with pytest.raises(Exception, match="header"):
-        csv_io.read_export(spark, str(tmp_path)).collect()
+@pytest.mark.parametrize("split_bytes", [300, 10**8])
+def test_any_mix_of_line_endings_and_stray_quotes_is_read_at_any_split_size(spark, tmp_path, configure, split_bytes):
+    configure({"spark.sql.files.maxPartitionBytes": str(split_bytes)})
+    (tmp_path / "a.csv").write_bytes(b"x,Date\r\n" + b"a,2020-01-02\n" * 100)
+    (tmp_path / "b.csv").write_bytes(b"\r\n\nX,date\n" + b"b,2020-01-02\r\n" * 100)
+    (tmp_path / "c.csv").write_bytes(b'x,date\n5" tall,"1\n"\nx,date\n' + b'c,"2020"\n' * 100)
+    export = csv_io.read_export(spark, str(tmp_path))
+    expected = [("a", "2020-01-02")] * 100 + [("b", "2020-01-02")] * 100
+    expected += [('5" tall', "1\n"), ("x", "date")] + [("c", "2020")] * 100
+    assert rows_of(export.orderBy("src_row").select("x", "date")) == expected
+    assert export.where("x = 'a'").select(F.spark_partition_id()).distinct().count() >= 1300 / split_bytes
 
 
-@pytest.mark.parametrize("whole_file_bytes", ["0", "1000"])
-def test_files_with_different_headers_are_not_read_by_position(spark, tmp_path, configure, whole_file_bytes):
-    configure({csv_io.WHOLE_FILE_BYTES: whole_file_bytes})
+def test_files_with_different_headers_are_not_read_by_position(spark, tmp_path):
     (tmp_path / "a.csv").write_text("x,y\n1,2\n")
     (tmp_path / "b.csv").write_text("y,x\n2,1\n")
-    with pytest.raises(Exception, match="header"):
-        csv_io.read_export(spark, str(tmp_path)).collect()
+    with pytest.raises(ValueError, match="different headers"):
+        csv_io.read_export(spark, str(tmp_path))
 
 
 @pytest.mark.parametrize("ending", ["\n", "\r\n"])
-def test_a_huge_file_is_read_in_splits_that_cut_through_quoted_fields(spark, tmp_path, configure, ending):
-    configure({csv_io.WHOLE_FILE_BYTES: "1000", "spark.sql.files.maxPartitionBytes": "400"})
+def test_a_file_is_read_in_splits_that_cut_through_quoted_fields(spark, tmp_path, configure, ending):
+    configure({"spark.sql.files.maxPartitionBytes": "400"})
     draw = Random(8)
 
     def field():
         return "".join(draw.choices(["a", "\xe9", ",", '"', "\n", "\n", "\r\n"], k=draw.randrange(9)))
 
     records = [[str(number), *[field() for _ in range(draw.choice([1, 2, 2, 3]))]] for number in range(600)]
+    records[300][1] = "a field longer than several splits\n" * 60
     for name, part in {"a.csv": records[:100], "b.csv": records[100:]}.items():
         with open(tmp_path / name, "w", encoding="utf-8-sig", newline="") as file:
             csv.writer(file, lineterminator=ending).writerows([["N", "A", "B"], *part[:50], [], *part[50:]])
@@ -165,10 +177,10 @@ def test_a_huge_file_is_read_in_splits_that_cut_through_quoted_fields(spark, tmp
 
 
 @pytest.mark.parametrize("records_after", [3, 300])
-def test_an_unpaired_quote_stops_a_read_in_splits(spark, tmp_path, configure, records_after):
-    configure({csv_io.WHOLE_FILE_BYTES: "0", "spark.sql.files.maxPartitionBytes": "400"})
-    (tmp_path / "a.csv").write_text('x,y\n5" tall,1\n' + "a,b\n" * records_after)
-    with pytest.raises(Exception, match="unpaired quote"):
+def test_a_quoted_field_that_never_ends_is_an_error(spark, tmp_path, configure, records_after):
+    configure({"spark.sql.files.maxPartitionBytes": "400"})
+    (tmp_path / "a.csv").write_text('x,y\n"cut off,1\n' + "a,b\n" * records_after)
+    with pytest.raises(Exception, match="ends inside a quoted field"):
         csv_io.read_export(spark, str(tmp_path)).collect()
 
 
@@ -180,8 +192,7 @@ def test_a_header_alone_is_an_empty_export_and_an_empty_file_is_an_error(spark,
         csv_io.read_export(spark, str(tmp_path))
 
 
-def test_a_compressed_file_is_not_read_in_splits(spark, tmp_path, configure):
-    configure({csv_io.WHOLE_FILE_BYTES: "0"})
+def test_a_compressed_file_is_read_alike(spark, tmp_path):
     (tmp_path / "a.csv.gz").write_bytes(gzip.compress(b'x,y\n5" tall,1\nshort,2\n'))
     assert rows_of(csv_io.read_export(spark, str(tmp_path)).select("x")) == [('5" tall',), ("short",)]
 
@@ -191,13 +202,11 @@ def test_an_export_may_number_its_own_rows(spark, tmp_path):
     assert rows_of(csv_io.read_export(spark, str(tmp_path))) == [("last", 10, False), ("first", 9, False)]
 
 
-def test_inferred_types(spark, tmp_path):
-    (tmp_path / "a.csv").write_text('Count,Dose Mg,Note\n1,2.5,"a\n""b"""\n')
-    assert csv_io.read_inferred(spark, str(tmp_path)).dtypes == [
-        ("count", "int"),
-        ("dose_mg", "double"),
-        ("note", "string"),
-    ]
+def test_missing_value_tokens_keep_no_column_from_being_a_number(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('Count,Dose Mg,Note,\n1,2.5,"a\n""b""",\nNA,3,7,N/A\n+002,null,,\n')
+    typed = csv_io.read_inferred(spark, str(tmp_path)).orderBy("src_row").drop("src_row", "src_overlong")
+    assert typed.dtypes == [("count", "bigint"), ("dose_mg", "double"), ("note", "string"), ("", "string")]
+    assert rows_of(typed) == [(1, 2.5, 'a\n"b"', None), (None, 3.0, "7", None), (2, None, None, None)]
 
 
 def test_json_records_are_flattened(spark, tmp_path):

@@ -8,8 +8,8 @@ a job that stops early leaves nothing that needs cleaning up. No file is ever ov
 from __future__ import annotations
 
 import json
+import logging
 import uuid
-from bisect import bisect_left
 from collections.abc import Collection, Mapping, Sequence
 from functools import partial
 from typing import Any
@@ -23,6 +23,8 @@ from trialmill.session import run_together
 from trialmill.sources.csv_io import read_csv, write_csv
 from trialmill.sources.files import Folder
 
+log = logging.getLogger(__name__)
+
 # The name Spark gives to the folder of a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -48,7 +50,7 @@ class Snapshot:
 
     def folders(self, name: str) -> list[str]:
         """The folders that hold a table's files, oldest first."""
-        return [self._root.child(folder) for folder in self._entry(name)["folders"]]
+        return self._entry(name).get("borrowed", []) + list(map(self._root.child, self._entry(name)["folders"]))
 
     def table(self, name: str, partitions: Collection[Any] | None = None) -> DataFrame:
         """Read a table; or, of a partitioned one, only the folders of the values in ``partitions``."""
@@ -95,6 +97,11 @@ class Draft(Snapshot):
         """Replace a table with an empty one."""
         self._record(name, schema, [])
 
+    def borrow(self, name: str, schema: StructType, folders: Sequence[str]) -> None:
+        """Replace a table with Parquet files that stay where they are, outside the store."""
+        self._record(name, schema, [])
+        self._tables[name]["borrowed"] = list(folders)
+
     def drop(self, *names: str) -> None:
         """Leave tables out of this version. Earlier versions keep them."""
         for name in names:
@@ -113,7 +120,7 @@ class Draft(Snapshot):
         folder = _fresh_folder(name)
         conform(rows, schema).write.parquet(self._root.child(folder))
         kept = [old for old in self._tables[name]["folders"] if self._root.child(old) not in replacing]
-        self._record(name, schema, [*kept, folder])
+        self._tables[name] = self._tables[name] | {"folders": [*kept, folder]}
         return self.read(name, [self._root.child(folder)])
 
     def append_partitions(self, name: str, rows: DataFrame, by: str, *, replacing: Collection[Any] = ()) -> None:
@@ -153,7 +160,7 @@ class Draft(Snapshot):
 def open_store(spark: SparkSession, path: str, version: int | None = None) -> Snapshot:
     """The latest published state of the store at ``path``, or the earlier ``version``."""
     root = Folder(spark, path)
-    version = _latest_version(root) if version is None else version
+    version = max(_versions(root), default=0) if version is None else version
     return Snapshot(spark, root, version, json.loads(root.read_text(_manifest_name(version))) if version else {})
 
 
@@ -161,7 +168,10 @@ def publish(target: str, tables: Mapping[str, DataFrame], *, as_csv: bool = Fals
     """Replace ``tables`` in the store at ``target``, together or not at all."""
     draft = open_store(next(iter(tables.values())).sparkSession, target).edit()
     draft.write_all(tables, as_csv=as_csv)
-    return draft.commit(**notes)
+    published = draft.commit(**notes)
+    for name in tables if as_csv else ():
+        log.info("the current export of %s is %s; earlier folders are obsolete", name, *published.folders(name))
+    return published
 
 
 def unused_folders(spark: SparkSession, path: str, keep_versions: int = 2) -> list[str]:
@@ -169,26 +179,16 @@ def unused_folders(spark: SparkSession, path: str, keep_versions: int = 2) -> li
 
     The folders of a running job are listed too, so expire only those older than the longest job.
     """
-    root, latest = Folder(spark, path), open_store(spark, path).version
-    used = set()
-    for version in range(max(1, latest - keep_versions + 1), latest + 1):
+    root, used = Folder(spark, path), set()
+    for version in sorted(_versions(root), reverse=True)[:keep_versions]:
         for entry in json.loads(root.read_text(_manifest_name(version)))["tables"].values():
             used.update(folder.split("/")[1] for folder in entry["folders"])
     return [root.child(f"data/{name}") for name in root.names("data") if name not in used]
 
 
-def _latest_version(root: Folder) -> int:
-    """Found by bisection, since a stream adds a version with every batch; by listing if old ones are gone."""
-
-    def is_absent(version: int) -> bool:
-        return not root.exists(_manifest_name(version))
-
-    if is_absent(1):
-        return max((int(name.partition(".")[0]) for name in root.names("versions") if name[0].isdigit()), default=0)
-    bound = 2
-    while not is_absent(bound):
-        bound *= 2
-    return bisect_left(range(1, bound), True, key=is_absent)
+def _versions(root: Folder) -> list[int]:
+    """Found by listing, since a retention job may have left gaps."""
+    return [int(name.partition(".")[0]) for name in root.names("versions") if name[0].isdigit()]
 
 
 def _manifest_name(version: int) -> str:

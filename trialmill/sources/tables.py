@@ -23,8 +23,18 @@ def read_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
 
 
 def copy_tables(spark: SparkSession, data_dir: str, names: Iterable[str], target: str | None = None) -> str:
-    """Give the store at ``target``, or a new one, those of the tables that it lacks, and return its path."""
-    target = target or new_folder(spark, "copy")
+    """Give the store at ``target`` those of the tables that it lacks, and return its path.
+
+    Without a target, a scratch store borrows the data folder's files, and nothing is rewritten.
+    """
+    if not target:
+        source, target = open_store(spark, data_dir), new_folder(spark, "copy")
+        draft = open_store(spark, target).edit()
+        for name in names:
+            folders = source.folders(name) if name in source.names else [f"{data_dir}/{name}.parquet"]
+            draft.borrow(name, SCHEMAS[name], folders)
+        draft.commit()
+        return target
     present = open_store(spark, target).names
     if lacking := {name: read_table(spark, data_dir, name) for name in names if name not in present}:
         publish(target, lacking)
