@@ -8,7 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, rows_of
+from trialmill.model import STUDIES
 from trialmill.models import completion, imputation
+from trialmill.operators.columns import conform
 from trialmill.sources.tables import read_table
 
 
@@ -67,3 +69,17 @@ def test_completion_is_scored_with_one_outcome_or_none(studies, status):
     alike = studies.withColumn("overall_status", F.lit(status))
     probabilities = [row[3] for row in rows_of(completion.score(completion.train(alike), alike))]
     assert 0.5 <= min(probabilities) <= max(probabilities) <= 1
+
+
+def test_every_label_and_even_the_rarest_words_are_learnt(table, target):
+    filler = " ".join(f"common{number}" for number in range(600))
+    rows = [
+        (f"{copy}-{kind}", f"{filler} telling{kind}", f"PHASE{kind}", f"{2000 + kind % 2 * 20}-01-01", "INTERVENTIONAL")
+        for kind in range(110)
+        for copy in "0456789abcdef"
+    ]
+    columns = "study_key string, brief_title string, phase string, start_date string, study_type string"
+    studies = conform(table(rows, columns), STUDIES)
+    assert imputation.impute_phases(studies, target).notes["quality"]["accuracy"] == 1
+    years = imputation.impute_start_years(studies, target).table(imputation.START_YEARS)
+    assert all((known < 2010) == (estimate < 2010) != (estimate > 2010) for _, _, known, estimate, *_ in rows_of(years))

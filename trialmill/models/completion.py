@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,7 +17,7 @@ log = logging.getLogger(__name__)
 
 MODEL, SCORES = "completion_model", "completion_scores"
 
-_INTERCEPT = "intercept"
+_INTERCEPT = -1
 
 # Neither the status, which is the label, nor the enrollment, which gives withdrawals away.
 _INPUTS = ("org_class", "responsible_party", "study_type", "phase", "standard_age", "primary_purpose")
@@ -32,7 +32,7 @@ def labelled(studies: DataFrame) -> DataFrame:
 
 
 def train(studies: DataFrame) -> DataFrame:
-    """Fit a logistic regression to the train split. The model is a table of ``token`` and ``weight``.
+    """Fit a logistic regression to the train split. The model is a table of ``slot`` and ``weight``.
 
     Studies with equal inputs become one weighted row, so the iterations run over a small table whatever
     the number of studies. One imagined study of each outcome keeps the fit defined if either never occurs.
@@ -41,20 +41,19 @@ def train(studies: DataFrame) -> DataFrame:
     cases = labelled(studies).where(F.col("split") == TRAIN).groupBy("tokens", "label").count()
     prior = small_table(spark, [([], 0, 1), ([], 1, 1)], "tokens array<string>, label int, count bigint")
     cases = materialize(cases.union(prior), "completion-cases")
-    features = vectorizer(cases, size=1_000, min_studies=5, weight=F.col("count"))
-    regression = GeneralizedLinearRegression(family="binomial", weightCol="count", regParam=0.01, tol=1e-3)
-    fitted = regression.fit(features.transform(cases))
-    weights = [(_INTERCEPT, fitted.intercept), *zip(features.vocabulary, fitted.coefficients.toArray().tolist())]
-    return small_table(spark, weights, "token string, weight double")
+    fitted = LogisticRegression(weightCol="count", regParam=0.01, tol=1e-4).fit(vectorizer().transform(cases))
+    weights = [(slot, weight) for slot, weight in enumerate(fitted.coefficients.toArray().tolist()) if weight]
+    return small_table(spark, [(_INTERCEPT, fitted.intercept), *weights], "slot int, weight double")
 
 
 def score(model: DataFrame, studies: DataFrame) -> DataFrame:
     """Each study's ``probability`` of completion. A value that the model has not seen counts for nothing."""
-    weights = model.agg(F.map_from_entries(F.collect_list(F.struct("token", "weight")))).scalar()
-    tokens = [F.lit(_INTERCEPT), *[F.col("tokens")[at] for at in range(len(_INPUTS))]]
-    log_odds = sum(F.coalesce(F.try_element_at("weights", token), F.lit(0.0)) for token in tokens)
+    weights = model.agg(F.map_from_entries(F.collect_list(F.struct("slot", "weight")))).scalar()
+    slots = [F.lit(_INTERCEPT), *[F.get(F.unwrap_udt("features")["indices"], at) for at in range(len(_INPUTS))]]
+    log_odds = sum(F.coalesce(F.try_element_at("weights", slot), F.lit(0.0)) for slot in slots)
     probability = (1 / (1 + F.exp(-log_odds))).alias("probability")
-    return labelled(studies).withColumn("weights", weights).select("study_key", "split", "label", probability)
+    rows = vectorizer().transform(labelled(studies))
+    return rows.withColumn("weights", weights).select("study_key", "split", "label", probability)
 
 
 def evaluate(scores: DataFrame) -> dict[str, float | None]:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +10,8 @@ from trialmill.functions import ColumnOrName, as_column
 
 TRAIN, TEST, UNLABELLED = "train", "test", "unlabelled"
 
+SLOTS = 1 << 16
+
 
 def split_by_key(label: ColumnOrName) -> Column:
     """Hold out the labelled studies whose key starts with 0 to 3: a quarter, and the same on every run."""
@@ -23,12 +25,6 @@ def value_token(*columns: str) -> Column:
     return F.concat_ws("=", F.lit("+".join(columns)), *values)
 
 
-def vectorizer(train: DataFrame, size: int, min_studies: int, weight: Column | None = None) -> CountVectorizerModel:
-    """Turns ``tokens`` into ``features`` over the ``size`` commonest tokens, which bounds the model.
-
-    Rarer tokens, such as protocol numbers, say nothing about other studies and are ignored.
-    """
-    tokens = train.select(F.explode("tokens").alias("token"), (F.lit(1) if weight is None else weight).alias("studies"))
-    counts = tokens.groupBy("token").agg(F.sum("studies").alias("studies")).where(F.col("studies") >= min_studies)
-    vocabulary = [row.token for row in counts.orderBy(F.desc("studies"), "token").take(size)]
-    return CountVectorizerModel.from_vocabulary(vocabulary or [""], "tokens", "features", binary=True)
+def vectorizer() -> HashingTF:
+    """Turns ``tokens`` into ``features``. Every token counts, and the number of slots bounds the model."""
+    return HashingTF(numFeatures=SLOTS, binary=True, inputCol="tokens", outputCol="features")

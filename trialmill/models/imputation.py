@@ -6,13 +6,13 @@ import logging
 from collections.abc import Sequence
 
 from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trialmill.functions.studies import title_words
-from trialmill.models.features import TEST, TRAIN, UNLABELLED, split_by_key, value_token, vectorizer
-from trialmill.session import run_together
+from trialmill.models.features import SLOTS, TEST, TRAIN, UNLABELLED, split_by_key, value_token, vectorizer
 from trialmill.sources.scratch import materialize
 from trialmill.sources.store import Snapshot, open_store
 
@@ -25,30 +25,27 @@ UNKNOWN_PHASES = ("NOT_SPECIFIED", "Unknown")
 
 _TRAITS = ("org_class", "responsible_party", "overall_status", "study_type", "standard_age", "primary_purpose")
 
-# A registry has about ten phases. Anything beyond the commonest hundred is noise, and is never suggested.
-_MAX_PHASES = 100
+# A word's effect is shrunk as if this many more studies had it without any effect.
+_SHRINKAGE_STUDIES = 20
 
 
 def impute_start_years(studies: DataFrame, target: str) -> Snapshot:
     """Publish each study's ``known_year``, ``estimated_year``, the ``start_year`` to use and ``is_imputed``.
 
-    The model is a ridge regression on title words and traits, solved in one pass. It is fitted to years
+    The model is a ridge regression on title words and traits. It is fitted to years
     clipped to their central 98%, so that century-old typing errors do not drag it. The note ``quality``
     compares its error on the test rows with that of always answering the median.
     """
     known = F.col("known_year")
     rows = _examples(studies.withColumn("known_year", F.year("start_date")), "known_year", [*_TRAITS, "phase"])
     train = rows.where(F.col("split") == TRAIN)
-    (years,), features = run_together(
-        studies.sparkSession,
-        train.agg(F.percentile(known, [0.01, 0.5, 0.99])).first,
-        lambda: vectorizer(train, size=500, min_studies=10),
-    )
-    estimate, median = F.lit(None), None
+    years, size = train.agg(F.percentile(known, [0.01, 0.5, 0.99]), F.count("*")).first()
+    estimate, median, features = F.lit(None), None, vectorizer()
     if years:
         earliest, median, latest = map(round, years)
         clipped = features.transform(train).withColumn("label", _clip(known, earliest, latest) - median)
-        model = LinearRegression(regParam=0.1, solver="normal").fit(clipped)
+        ridge = LinearRegression(regParam=_SHRINKAGE_STUDIES / size, standardization=False, solver="l-bfgs", tol=1e-4)
+        model = ridge.fit(clipped)
         rows = model.transform(features.transform(rows))
         estimate = _clip(F.round("prediction") + median, earliest, latest)
     estimates = rows.select("study_key", "split", known, estimate.cast("int").alias("estimated_year"))
@@ -72,16 +69,13 @@ def impute_phases(studies: DataFrame, target: str) -> Snapshot:
     label = F.when(~F.col("phase").isin(*UNKNOWN_PHASES), F.col("phase"))
     rows = _examples(interventional.withColumn("known_phase", label), "known_phase", _TRAITS)
     train = rows.where(F.col("split") == TRAIN)
-    commonest, features = run_together(
-        studies.sparkSession,
-        lambda: train.groupBy(known).count().orderBy(F.desc("count"), known).take(_MAX_PHASES),
-        lambda: vectorizer(train, size=500, min_studies=10),
-    )
-    phases = [row.known_phase for row in commonest] or [None]
-    suggestion = F.lit(phases[0])
+    counts = train.groupBy(known).count().collect()
+    phases = [phase for phase, _ in sorted(counts, key=lambda row: (-row[1], row[0]))] or [None]
+    suggestion, features = F.lit(phases[0]), vectorizer()
     if len(phases) > 1:
-        numbered = train.where(known.isin(phases)).withColumn("label", F.array_position(F.lit(phases), known) - 1)
-        rows = NaiveBayes().fit(features.transform(numbered)).transform(features.transform(rows))
+        numbered = train.withColumn("label", F.array_position(F.lit(phases), known) - 1)
+        model = NaiveBayes(smoothing=0, weightCol="weight").fit(_with_neutral_studies(features.transform(numbered)))
+        rows = model.transform(features.transform(rows))
         suggestion = F.get(F.lit(phases), F.col("prediction").cast("int"))
     suggestions = rows.select("study_key", "split", known, suggestion.cast("string").alias("suggested_phase"))
     return _publish(
@@ -99,6 +93,17 @@ def _examples(studies: DataFrame, label: str, traits: Sequence[str]) -> DataFram
     return materialize(studies.select("study_key", label, split_by_key(label).alias("split"), tokens), "examples")
 
 
+def _with_neutral_studies(train: DataFrame) -> DataFrame:
+    """Add imagined studies that have every token, shared among the labels as the real tokens are.
+
+    Adding the same count to every label instead would make each rare word a vote for the rarest phases.
+    """
+    sizes = train.groupBy("label").agg(F.sum(F.array_size("tokens")).alias("size"))
+    share = F.col("size") / sizes.agg(F.sum("size")).scalar()
+    imagined = sizes.select("label", array_to_vector(F.array_repeat(F.lit(1.0), SLOTS)), _SHRINKAGE_STUDIES * share)
+    return train.select("label", "features", F.lit(1.0).alias("weight")).union(imagined)
+
+
 def _clip(value: Column, low: int, high: int) -> Column:
     return F.least(F.greatest(value, F.lit(low)), F.lit(high))
 
