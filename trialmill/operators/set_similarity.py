@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from trialmill.operators.blocking import MAX_SPLITS, hashed_bit, pairs_by_block
 from trialmill.operators.dedup import keep_first, repeated_values
 from trialmill.operators.skew import salted_join
-from trialmill.sources.scratch import materialize
+from trialmill.sources.scratch import materialize, materialize_counting
 
-# Bounds the broadcast of word counts at 3 MB. Other words count as rare, which affects speed only.
-COUNTED_WORDS = 200_000
+# Words above this share of all mentions are broadcast. There can be no more than 100,000, and no other is a hot key.
+_COMMON_SHARE = 1e-5
 
 # Keeps a bound that is exactly a whole number from being rounded the wrong way.
 _MARGIN = 1e-9
@@ -45,14 +45,18 @@ def _rarest_first(sets: DataFrame, members: DataFrame) -> DataFrame:
     A token is a word's hash below the logarithm of its count, so that plain numbers can be sorted.
     """
     word = F.xxhash64("word").alias("word")
-    counts = members.select(F.explode("words").alias("word")).groupBy(word).count().where(F.col("count") > 1)
-    common = F.broadcast(counts.orderBy(F.desc("count"), "word").limit(COUNTED_WORDS))
-    commonness = F.floor(4 * F.log2(F.coalesce("count", F.lit(1))))
+    repeated = members.select(F.explode("words").alias("word")).groupBy(word).count().where(F.col("count") > 1)
+    counts, total = materialize_counting(repeated, "word-counts", mentions=F.sum("count"))
+    is_common = F.col("count") > _COMMON_SHARE * total["mentions"]
+    # Rows of common words have their count already, and pass the second join under scattered keys.
+    rare_word = F.when(F.isnull("count"), F.col("word")).otherwise(F.xxhash64("id", "word"))
+    commonness = F.floor(4 * F.log2(F.coalesce("count", "rare_count", F.lit(1))))
     token = F.shiftleft(commonness, 54).bitwiseOR(F.shiftrightunsigned("word", 10))
     ordered = (
         sets.select("set_id", "id", F.xxhash64("scope").alias("block"), F.explode("words").alias("word"))
         .withColumn("word", word)
-        .join(common, "word", "left")
+        .join(F.broadcast(counts.where(is_common)), "word", "left")
+        .join(counts.where(~is_common).toDF("rare_word", "rare_count"), rare_word == F.col("rare_word"), "left")
         .groupBy("set_id", "id", "block")
         .agg(
             F.sort_array(F.collect_list(token)).alias("tokens"),

@@ -11,13 +11,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trialmill.sources.scratch import materialize_counting
+
 # Session setting: a key with more rows than this is split into parts of about this size.
 HOT_KEY_ROWS = "spark.trialmill.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 50_000
 
-# Bounds the broadcast at 160 kB. A key outside the heaviest 10,000 holds under 0.01% of the rows.
-MAX_HOT_KEYS = 10_000
-
 
 def salted_join(
     rows: DataFrame,
@@ -37,14 +36,11 @@ def salted_join(
         raise ValueError(f"a {how} join would repeat unmatched lookup rows")
     part_size = part_size or int(rows.sparkSession.conf.get(HOT_KEY_ROWS, str(DEFAULT_HOT_KEY_ROWS)))
     key_hash = F.xxhash64(*on)
-    hot_keys = F.broadcast(
-        rows.groupBy(key_hash.alias("_key_hash"))
-        .count()
-        .where(F.col("count") > part_size)
-        .orderBy(F.desc("count"), "_key_hash")
-        .limit(MAX_HOT_KEYS)
-        .select("_key_hash", F.ceil(F.col("count") / part_size).alias("_parts"))
-    )
+    sizes = rows.groupBy(key_hash.alias("_key_hash")).agg(F.ceil(F.count("*") / part_size).alias("_parts"))
+    # Stored, all hot keys are counted once for both sides, and Spark broadcasts them only if their size allows.
+    hot_keys, found = materialize_counting(sizes.where(F.col("_parts") > 1), "hot-keys", keys=F.count("*"))
+    if not found["keys"]:
+        return rows.join(lookup, list(on), how)
     parts = F.coalesce("_parts", F.lit(1))
 
     def with_parts(side: DataFrame) -> DataFrame:
