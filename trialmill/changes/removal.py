@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from trialmill.model import Warehouse
 from trialmill.operators.constraints import enforce, foreign_key_violations
+from trialmill.sources.layout import STUDY_ORDER
 from trialmill.sources.scratch import materialize_all
 from trialmill.sources.store import Snapshot, open_store
 
@@ -23,8 +24,8 @@ def without_requested(warehouse: Warehouse, requests: DataFrame) -> Warehouse:
         ids=warehouse.conditions.select("id").join(ids, "id", "left_semi").toDF("condition_id"),
     )
     return Warehouse(
-        warehouse.studies.join(deleted_keys, "study_key", "left_anti"),
-        warehouse.conditions.join(deleted_ids.toDF("id"), "id", "left_anti"),
+        warehouse.studies.join(deleted_keys, "study_key", "left_anti").sortWithinPartitions(*STUDY_ORDER),
+        warehouse.conditions.join(deleted_ids.toDF("id"), "id", "left_anti").sortWithinPartitions("condition_name"),
         warehouse.links.join(deleted_ids, "condition_id", "left_anti").join(deleted_keys, "study_key", "left_anti"),
     )
 

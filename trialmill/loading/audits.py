@@ -25,13 +25,13 @@ from trialmill.operators.constraints import broken_rules, rule_violations, unexp
 from trialmill.operators.dedup import keep_first
 from trialmill.operators.skew import salted_join
 from trialmill.quality.rules import study_rules
+from trialmill.session import in_chunks
+from trialmill.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
 KEY_RECIPES = {"documented": STANDARD, "as_coded": LEGACY}
 
-_STATUSES_PER_WARNING = 50
-
 
 def constraint_violations(export: DataFrame) -> DataFrame:
     """Every cell that breaks a study constraint, in every row, with the rule and the value."""
@@ -46,10 +46,9 @@ def unexpected_statuses(export: DataFrame) -> DataFrame:
 
 
 def warn_of_statuses(unexpected: DataFrame) -> None:
-    """Log the number of rows with an unexpected status, and the count of each of the commonest values."""
+    """Log the number of rows with an unexpected status, and the count of every such value, the commonest first."""
     total = unexpected.agg(F.sum("number_of_rows")).scalar().alias("total")
-    commonest = unexpected.orderBy(F.desc("number_of_rows"), "overall_status").limit(_STATUSES_PER_WARNING)
-    if rows := commonest.select("overall_status", "number_of_rows", total).collect():
+    for rows in in_chunks(unexpected.select("*", total).orderBy(F.desc("number_of_rows"), "overall_status")):
         counts = ", ".join(f"{row.overall_status!r}: {row.number_of_rows}" for row in rows)
         log.warning("%d rows have an unexpected overall_status (%s)", rows[0].total, counts)
 
@@ -141,7 +140,8 @@ def column_profile(export: DataFrame, columns: Sequence[str] = EXPORT_COLUMNS) -
 
 def dropped_duplicates(export: DataFrame) -> DataFrame:
     """Each row that loses to an earlier one with its key: where they differ, and the conditions lost."""
-    rows = keyed_rows(export).select("study_key", "src_row", F.struct(*RECORD_COLUMNS).alias("cells"))
+    cells = F.struct(*RECORD_COLUMNS).alias("cells")
+    rows = materialize(keyed_rows(export).select("study_key", "src_row", cells), "keyed-rows")
     firsts = keep_first(rows, ["study_key"], ["src_row"], copies=F.count("*")).where(F.col("copies") > 1)
     pairs = salted_join(rows, firsts.toDF("study_key", "kept_src_row", "kept", "copies"), ["study_key"], ["src_row"])
     own, kept = F.col("cells"), F.col("kept")

@@ -6,6 +6,7 @@ An export is a DataFrame of text columns, named in any spelling of the export's
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -15,12 +16,14 @@ from pyspark.sql import functions as F
 from trialmill.functions.dates import date_parts, readable_date
 from trialmill.functions.studies import export_cell
 from trialmill.functions.text import condition_names, fingerprint, missing_to_null, recode
-from trialmill.model import RECORD_COLUMNS, STATUSES, WAREHOUSE_NAMES
-from trialmill.operators.columns import normalize_headers, require_columns
+from trialmill.model import KEY_LENGTH, RECORD_COLUMNS, STATUSES, WAREHOUSE_NAMES
+from trialmill.operators.columns import normalize_headers, normalized_names, require_columns
 from trialmill.operators.constraints import RowRule, broken_rules
 from trialmill.operators.dedup import keep_first
 from trialmill.quality.rules import study_rules
-from trialmill.sources.csv_io import OVERLONG, is_overlong
+from trialmill.sources.csv_io import ABSENT, OVERLONG, is_overlong
+
+log = logging.getLogger(__name__)
 
 # The cells that identify a study, since an export has no registry id.
 IDENTITY_COLUMNS = ("brief_title", "full_title", "org_name", "start_date")
@@ -55,7 +58,7 @@ class LoadRules:
     """
 
     key_columns: Sequence[str | None] = IDENTITY_COLUMNS
-    key_length: int = 16
+    key_length: int = KEY_LENGTH
     renames: Mapping[str, str] = field(default_factory=WAREHOUSE_NAMES.copy)
     status_recodes: Mapping[str, str] = field(default_factory=STATUS_RECODES.copy)
     na_is_phase: bool = True
@@ -85,12 +88,20 @@ LEGACY = LoadRules(
 def keyed_rows(export: DataFrame, rules: LoadRules = STANDARD) -> DataFrame:
     """Every row with its ``study_key`` and its twelve text cells, under warehouse names and null if missing.
 
-    A column that the export lacks is null, and is an empty part of the key.
+    A column that the export lacks is null, and is an empty part of the key. So is one that a row's own file
+    lacked, if the export lists those in ``src_absent``.
     """
     named = normalize_headers(export, rules.renames)
     require_columns(named, ["src_row"])
     read = export_cell if rules.na_is_phase else missing_to_null
-    parts = [read(name) if name in named.columns else F.lit("") for name in rules.key_columns]
+
+    def key_part(name: str | None) -> Column:
+        if name not in named.columns:
+            return F.lit("")
+        file_lacks = F.array_contains(ABSENT, name) if ABSENT in named.columns else F.lit(False)
+        return F.when(file_lacks, "").otherwise(read(name))
+
+    parts = list(map(key_part, rules.key_columns))
     absent = F.lit(None).cast("string")
     cells = [(read(name) if name in named.columns else absent).alias(name) for name in RECORD_COLUMNS]
     return named.select("src_row", fingerprint(parts, rules.key_length).alias("study_key"), *cells, is_overlong(named))
@@ -98,6 +109,9 @@ def keyed_rows(export: DataFrame, rules: LoadRules = STANDARD) -> DataFrame:
 
 def cleaned_rows(export: DataFrame, rules: LoadRules = STANDARD) -> DataFrame:
     """Every row recoded, typed and judged on its own. ``broken_rules`` is null if it may be stored."""
+    present = normalized_names(export.columns, rules.renames)
+    if absent := [name for name in RECORD_COLUMNS if name not in present]:
+        log.warning("the export lacks the columns %s, which stay empty", ", ".join(absent))
     typed = keyed_rows(export, rules).withColumns(
         {
             "overall_status": recode("overall_status", rules.status_recodes),

@@ -16,6 +16,7 @@ from trialmill.loading.warehouse import REJECTED, StagedExport
 from trialmill.model import DESCRIPTIVE_COLUMNS, STUDIES
 from trialmill.operators.columns import conform
 from trialmill.session import run_together
+from trialmill.sources.layout import STUDY_ORDER
 from trialmill.sources.scratch import materialize
 from trialmill.sources.store import Draft, Snapshot, open_store
 
@@ -68,7 +69,7 @@ def refresh_diff(export: DataFrame, studies: DataFrame, rules: LoadRules = STAND
 
 
 def _append_studies(draft: Draft, staged: StagedExport, loaded_at: datetime) -> DataFrame:
-    unseen = staged.accepted.join(draft.table("studies"), "study_key", "left_anti")
+    unseen = staged.accepted.join(draft.table("studies"), "study_key", "left_anti").sortWithinPartitions(*STUDY_ORDER)
     appended, _ = run_together(
         draft.spark,
         partial(draft.append, "studies", conform(unseen, STUDIES, created_at=instant(loaded_at))),

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +21,7 @@ from trialmill.operators.constraints import ConstraintError, enforce, unexpected
 from trialmill.quality.rules import key_offenders
 from trialmill.session import run_together
 from trialmill.sources.csv_io import read_export
+from trialmill.sources.layout import STUDY_ORDER, clustered
 from trialmill.sources.scratch import materialize_counting
 from trialmill.sources.store import Snapshot, open_store
 
@@ -74,8 +77,9 @@ class Refresh:
         self._loaded_at = utc_now()
 
     def write_studies(self) -> None:
-        """Write the accepted rows as the studies table."""
-        self._draft.write("studies", conform(self._export.accepted, STUDIES, created_at=instant(self._loaded_at)))
+        """Write the accepted rows as the studies table, sorted so that filters skip most of it."""
+        studies = conform(self._export.accepted, STUDIES, created_at=instant(self._loaded_at))
+        self._draft.write("studies", clustered(studies, *STUDY_ORDER))
 
     def write_conditions(self) -> None:
         """Write the conditions, numbered from 1, and then the links."""
@@ -87,9 +91,10 @@ class Refresh:
         self._draft.write_all({REJECTED: self._export.set_aside, "unexpected_statuses": statuses})
         warn_of_statuses(self._draft.table("unexpected_statuses"))
 
-    def publish(self) -> Snapshot:
-        """Write everything, check the keys of what was written, and make it the current warehouse."""
-        run_together(self._draft.spark, self.write_studies, self.write_conditions, self.write_findings)
+    def publish(self, also: Mapping[str, DataFrame] | None = None) -> Snapshot:
+        """Write everything and the tables ``also``, check the written keys, and make it the current warehouse."""
+        write_others = partial(self._draft.write_all, also or {})
+        run_together(self._draft.spark, self.write_studies, self.write_conditions, self.write_findings, write_others)
         enforce(key_offenders(Warehouse.read(self._draft.table)))
         return self._draft.commit(load=self._export.counts)
 

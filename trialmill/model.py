@@ -41,6 +41,9 @@ MAX_LENGTHS = {
     "primary_purpose": 50,
 }
 
+# The hex digits of a study key, and so the most characters that one may have.
+KEY_LENGTH = 16
+
 # Studies that agree in these columns are taken for registrations of one study.
 DUPLICATE_KEY = ("brief_title", "org_name")
 
@@ -119,6 +122,7 @@ SCHEMAS = {
         conditions=TEXT,
     ),
     "removal_requests": schema_of(request_id=LONG, study_key=TEXT, condition_id=LONG, requested_at=TIMESTAMP),
+    "sponsor_reports": schema_of(report_id=LONG, org_name=TEXT, brief_title=TEXT, received_at=TIMESTAMP),
 }
 
 
