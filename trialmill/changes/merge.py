@@ -18,6 +18,7 @@ from trialmill.loading.dimension import extend_conditions, link_to_ids
 from trialmill.loading.export import listed_conditions
 from trialmill.model import DESCRIPTIVE_COLUMNS
 from trialmill.session import run_together
+from trialmill.sources.layout import STUDY_ORDER
 from trialmill.sources.scratch import materialize
 from trialmill.sources.store import Draft, Snapshot, open_store
 
@@ -38,8 +39,13 @@ def merged_studies(studies: DataFrame, changes: DataFrame) -> DataFrame:
     """The studies after each one's winning change, which is recorded as ``last_change_id``.
 
     A change sets all descriptive columns, whether or not the study exists. Other columns stay as stored.
+
+    The winners are stored first, so that Spark knows their size. Few enough are broadcast, and then the studies
+    are updated where they lie, without a shuffle.
     """
-    winners = winning_changes(changes, DESCRIPTIVE_COLUMNS).select("study_key", F.struct("*").alias("change"))
+    winners = materialize(winning_changes(changes, DESCRIPTIVE_COLUMNS), "winning-changes")
+    known = materialize(studies.select("study_key").join(winners, "study_key", "left_semi"), "known-keys")
+    winners = winners.select("study_key", F.struct("*").alias("change"))
     change = F.col("change")
     earlier_change = F.col("last_change_id") if "last_change_id" in studies.columns else F.lit(None)
     updates = {name: F.when(change.isNull(), F.col(name)).otherwise(change[name]) for name in DESCRIPTIVE_COLUMNS}
@@ -47,10 +53,12 @@ def merged_studies(studies: DataFrame, changes: DataFrame) -> DataFrame:
     updates["last_change_id"] = F.coalesce(change["change_id"], earlier_change)
     return (
         studies.withColumn("stored", F.lit(True))
-        .join(winners, "study_key", "full")
+        .join(winners, "study_key", "left")
+        .unionByName(winners.join(known, "study_key", "left_anti"), allowMissingColumns=True)
         .where(change.isNull() | ~change["deleted"])
         .withColumns(updates)
         .drop("stored", "change")
+        .sortWithinPartitions(*STUDY_ORDER)
     )
 
 

@@ -1,23 +1,30 @@
-"""Counts by status that follow the change feed without being recounted."""
+"""Counts by status that follow the change feed without being recounted.
+
+The state of every study is stored in the order of its key's bucket. A batch pushes its own buckets into the
+scan, and so reads only the row groups that hold them.
+"""
 
 from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trialmill.changes.feed import CHANGE_ORDER, last_per_study, winning_changes
 from trialmill.session import run_together
+from trialmill.sources.layout import clustered
 from trialmill.sources.store import Draft, open_store, publish
 from trialmill.streaming.upsert import UpsertTable
 
 SUMMARY = "status_summary"
-STATES = UpsertTable("status_states", last_per_study)
+STATES = UpsertTable("status_states", last_per_study, order=("bucket", "study_key"))
 
 _TRACKED = ("overall_status", "start_date")
 _COUNTS = ("studies_before", "number_of_studies", "with_start_date")
 
+_BUCKETS = 1 << 16
+
 # 40 MB of hashes.
 _MAX_BROADCAST_KEYS = 5_000_000
 
@@ -32,15 +39,17 @@ def begin(studies: DataFrame, target: str) -> None:
         F.lit(None).cast("timestamp_ntz").alias("changed_at"),
         F.lit(False).alias("deleted"),
         *_TRACKED,
+        _bucket(),
     )
     summary = studies.groupBy("overall_status").agg(F.count("*"), F.count("*"), F.count("start_date"))
-    publish(target, {STATES.name: states, SUMMARY: summary.toDF("overall_status", *_COUNTS)})
+    tables = {STATES.name: clustered(states, *STATES.order), SUMMARY: summary.toDF("overall_status", *_COUNTS)}
+    publish(target, tables)
 
 
 def apply_batch(draft: Draft, batch: DataFrame) -> None:
     """Take each changed study out of the counts as it was, and put it back in as it now is."""
-    incoming = winning_changes(batch, _TRACKED)
-    stored = _touched_by(batch, draft.table(STATES.name))
+    incoming = winning_changes(batch, _TRACKED).select("*", _bucket())
+    stored = touched_by(batch, draft.table(STATES.name))
     summary = (
         _adjustments(stored, incoming)
         .union(draft.table(SUMMARY))
@@ -51,15 +60,21 @@ def apply_batch(draft: Draft, batch: DataFrame) -> None:
     run_together(draft.spark, partial(draft.write, SUMMARY, summary), partial(STATES.upsert, draft, incoming))
 
 
-def _touched_by(batch: DataFrame, states: DataFrame) -> DataFrame:
+def touched_by(batch: DataFrame, states: DataFrame) -> DataFrame:
     """The states of the batch's studies. They are filtered in place, not shuffled, unless the batch is huge.
 
     Keys are compared by hash. A study that is picked up by chance has no change, and so cancels out.
     """
     keys = batch.select(F.xxhash64("study_key").alias("key_hash")).distinct()
-    if batch.count() <= _MAX_BROADCAST_KEYS:
+    sizes = dict(batch.groupBy(_bucket()).count().collect())
+    if sum(sizes.values()) <= _MAX_BROADCAST_KEYS:
         keys = F.broadcast(keys)
-    return states.join(keys, F.xxhash64("study_key") == F.col("key_hash"), "left_semi")
+    nearby = states.where(f"bucket IN ({', '.join(map(str, sizes)) or 'NULL'})")
+    return nearby.join(keys, F.xxhash64("study_key") == F.col("key_hash"), "left_semi")
+
+
+def _bucket() -> Column:
+    return F.pmod(F.hash("study_key"), F.lit(_BUCKETS)).alias("bucket")
 
 
 def _adjustments(stored: DataFrame, incoming: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from trialmill.sources.layout import clustered
 from trialmill.sources.store import Draft, Snapshot
 
 
@@ -15,11 +16,12 @@ class UpsertTable:
     """A table that is appended to and merged when it is read.
 
     ``merge`` reduces rows to one per key. It must give the same rows however they are grouped and ordered,
-    as a minimum or a sum does.
+    as a minimum or a sum does. Files are sorted by ``order``, if one is given.
     """
 
     name: str
     merge: Callable[[DataFrame], DataFrame]
+    order: tuple[str, ...] = ()
 
     def upsert(self, draft: Draft, rows: DataFrame) -> DataFrame:
         """Add a batch, and return the rows written for it, which may include some of earlier batches.
@@ -32,7 +34,7 @@ class UpsertTable:
         recent = draft.folders(self.name)[-halvings:] if halvings else []
         if recent:
             rows = rows.unionByName(draft.read(self.name, recent))
-        return draft.append(self.name, self.merge(rows), replacing=recent)
+        return draft.append(self.name, self._arranged(self.merge(rows)), replacing=recent)
 
     def read(self, snapshot: Snapshot) -> DataFrame:
         """One row per key."""
@@ -41,9 +43,12 @@ class UpsertTable:
 
     def compact(self, draft: Draft) -> None:
         """Rewrite the table as one folder with one row per key, which any Parquet reader can use as it is."""
-        draft.write(self.name, self.read(draft))
+        draft.write(self.name, self._arranged(self.read(draft)))
         draft.notes[self._counter] = 0
 
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        return clustered(rows, *self.order) if self.order else rows
+
     @property
     def _counter(self) -> str:
         return f"{self.name}_upserts"
