@@ -11,7 +11,7 @@ from trialmill.analytics.views import condition_counts, register_views, with_con
 from trialmill.functions.dates import day, days_until
 from trialmill.functions.numbers import percentage, rounded_ratio
 from trialmill.functions.studies import completion_rate, count_status, count_studies, empty_field_counts
-from trialmill.model import Warehouse, name_links
+from trialmill.model import Warehouse
 from trialmill.operators.columns import row_count
 from trialmill.sources.store import Snapshot, publish
 
@@ -29,9 +29,9 @@ def by_type_and_phase(studies: DataFrame) -> DataFrame:
 
 def top_conditions(warehouse: Warehouse, top: int = 20) -> DataFrame:
     """The condition names linked to the most distinct studies. ``completed_studies`` counts links."""
-    completed = warehouse.studies.where(F.col("overall_status") == "COMPLETED")
-    links = warehouse.links.join(completed.select("study_key", F.lit(1).alias("completed")), "study_key", "left")
-    per_study = name_links(links, warehouse.conditions).groupBy("condition_name", "study_key")
+    completed = warehouse.studies.where(F.col("overall_status") == "COMPLETED").withColumn("completed", F.lit(1))
+    # Names come first, so that one shuffle by study serves both the join and the de-duplication.
+    per_study = warehouse.named_links().join(completed, "study_key", "left").groupBy("condition_name", "study_key")
     ranked = (
         per_study.agg(F.count("completed").alias("completed"))
         .groupBy("condition_name")

@@ -6,7 +6,7 @@ import logging
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from trialmill.analytics.views import condition_counts, with_condition_counts
 from trialmill.functions.dates import day, instant, utc_now
 from trialmill.functions.studies import empty_field_counts
-from trialmill.model import DUPLICATE_KEY, MAX_PLAUSIBLE_CONDITIONS, Warehouse
+from trialmill.model import MAX_PLAUSIBLE_CONDITIONS, Warehouse
 from trialmill.operators.constraints import foreign_key_violations
 from trialmill.operators.dedup import repeated_values
 from trialmill.quality import findings
@@ -105,6 +105,11 @@ def count_condition_outliers(
 
 def standard_checks(as_of: date, legacy: bool = False) -> list[Check]:
     """The checks that follow every load. ``legacy`` counts conditions as the legacy report did."""
+    duplicate_groups = cache(findings.duplicate_groups)
+
+    def largest_groups(tables: Warehouse) -> DataFrame:
+        return findings.largest_duplicate_groups(tables.studies, groups=duplicate_groups(tables.studies))
+
     return [
         Check(
             1,
@@ -138,9 +143,9 @@ def standard_checks(as_of: date, legacy: bool = False) -> list[Check]:
         Check(
             6,
             "repeated registrations",
-            lambda tables: count_repeats(tables.studies, DUPLICATE_KEY, "num_duplicate_groups"),
+            lambda tables: duplicate_groups(tables.studies).agg(F.count("*").alias("num_duplicate_groups")),
             "Choose a survivor rule, or keep the registrations as numbered versions.",
-            details={"top_duplicate_groups": lambda tables: findings.largest_duplicate_groups(tables.studies)},
+            details={"top_duplicate_groups": largest_groups},
         ),
     ]
 

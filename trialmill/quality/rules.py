@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trialmill.model import DESCRIPTIVE_COLUMNS, MAX_LENGTHS, REQUIRED_COLUMNS, STATUSES, Warehouse
+from trialmill.model import DESCRIPTIVE_COLUMNS, KEY_LENGTH, MAX_LENGTHS, REQUIRED_COLUMNS, STATUSES, Warehouse
 from trialmill.operators.constraints import (
     RowRule,
     foreign_key_violations,
@@ -31,6 +31,11 @@ def study_rules(columns: Collection[str] = DESCRIPTIVE_COLUMNS) -> list[RowRule]
     return [rule for rule in rules if rule.column in columns]
 
 
+def stored_study_rules(key_length: int = KEY_LENGTH) -> list[RowRule]:
+    """``study_rules`` and the length of the key, which a stored table may have from anywhere."""
+    return [*study_rules(), max_length("study_key", key_length)]
+
+
 def key_offenders(warehouse: Warehouse) -> dict[str, DataFrame]:
     """For each key constraint of the three tables, the values that break it and their ``count``."""
     studies, conditions, links = warehouse.studies, warehouse.conditions, warehouse.links
@@ -44,7 +49,7 @@ def key_offenders(warehouse: Warehouse) -> dict[str, DataFrame]:
     }
 
 
-def warehouse_violations(warehouse: Warehouse) -> DataFrame:
+def warehouse_violations(warehouse: Warehouse, key_length: int = KEY_LENGTH) -> DataFrame:
     """Everything that a database would refuse: ``constraint_name``, ``offender`` and ``number_of_rows``.
 
     The offender is the study key or condition id for a rule on single rows, and the key value otherwise.
@@ -53,7 +58,10 @@ def warehouse_violations(warehouse: Warehouse) -> DataFrame:
         rows.select(F.lit(name), F.concat_ws("|", *rows.drop("count").columns), "count")
         for name, rows in key_offenders(warehouse).items()
     ]
-    row_rules = [("studies", "study_key", study_rules()), ("conditions", "id", [not_null("condition_name")])]
+    row_rules = [
+        ("studies", "study_key", stored_study_rules(key_length)),
+        ("conditions", "id", [not_null("condition_name")]),
+    ]
     for table, key, rules in row_rules:
         name = F.format_string(f"{table}.%s:%s", "column_name", "rule")
         rows = rule_violations(warehouse.tables()[table], rules, [key])

@@ -13,4 +13,5 @@ UNION ALL SELECT 'study_conditions.condition_id:foreign_key', concat(condition_i
 FROM study_conditions ANTI JOIN conditions ON id = condition_id WHERE condition_id IS NOT NULL GROUP BY condition_id
 UNION ALL SELECT 'studies.' || broken[1] || ':' || broken[2], study_key, 1
 FROM (SELECT study_key, unnest({{broken_constraints}}) AS broken FROM studies)
+UNION ALL SELECT 'studies.study_key:length', study_key, 1 FROM studies WHERE length(rtrim(study_key, ' ')) > 16
 UNION ALL SELECT 'conditions.condition_name:not_null', concat(id), 1 FROM conditions WHERE condition_name IS NULL
