@@ -46,8 +46,9 @@ def test_publishing_survives_a_task_that_runs_again_after_it_committed(spark, fo
 
     def append_and_repeat_once(database, rows, name):
         append(database, rows, name)
-        if name in repeats:
-            append(database, rows, repeats.pop())
+        if repeats and name.startswith(repeats[0]):
+            repeats.clear()
+            append(database, rows, name)
 
     monkeypatch.setattr(Database, "append", append_and_repeat_once)
     with embedded_database(spark) as database:
@@ -57,6 +58,23 @@ def test_publishing_survives_a_task_that_runs_again_after_it_committed(spark, fo
     assert [(links,)] == sql_rows(folder("awkward"), "SELECT sum(number_of_studies) FROM {{publish_to_database}}")
 
 
+def test_a_failed_publication_leaves_the_earlier_tables(spark, folder, target, monkeypatch):
+    append = Database.append
+
+    def append_orphans(database, rows, name):
+        append(database, rows.where("id < 0") if name.startswith("conditions") else rows, name)
+
+    with embedded_database(spark) as database:
+        publish_to_database(read_warehouse(spark, folder("awkward")), database, target)
+        before = {name: rows_of(rows) for name, rows in read_from_database(database).tables().items()}
+        monkeypatch.setattr(Database, "append", append_orphans)
+        with pytest.raises(Py4JJavaError, match="foreign key"):
+            publish_to_database(read_warehouse(spark, folder("sf0.001")), database, target)
+        for name, rows in read_from_database(database).tables().items():
+            assert_rows(rows, before[name])
+        assert database.read("SELECT 1 AS one FROM sys.systables WHERE tabletype = 'T'", "one").count() == 3
+
+
 def test_other_databases_get_bounded_text_columns(spark):
     clauses = table_definitions(Database(spark, "jdbc:postgresql://host/db"))["studies"]
     assert {"brief_title TEXT NOT NULL", "responsible_party VARCHAR(100)", "start_date DATE"} <= set(clauses)
