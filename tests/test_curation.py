@@ -9,8 +9,9 @@ import pytest
 from tests.support import assert_rows, rows_of, sql_rows
 from trialmill.curation import areas, duplicates
 from trialmill.curation.organizations import resolve_organizations
+from trialmill.curation.spelling import fold_misspellings, look_alikes
 from trialmill.model import Warehouse
-from trialmill.sources.tables import read_table
+from trialmill.sources.tables import read_table, read_warehouse
 
 
 @pytest.mark.parametrize("rule", duplicates.SURVIVOR_RULES)
@@ -48,6 +49,30 @@ def test_sponsor_spellings_merge_and_different_sponsors_do_not(table):
     assert_rows(resolved.select("org_name", "standard_name", "match"), expected)
 
 
+@pytest.mark.parametrize("rare, common", [(10, 10), (2, 50), (1, 400)])
+def test_names_that_only_look_alike_stay_apart_at_any_counts(table, rare, common):
+    pairs = {
+        "kure university": "kobe university",
+        "rome university": "nome university",
+        "university eastmoor": "university westmoor",
+        "hypotension": "hypertension",
+        "keratitis": "hepatitis",
+        "neuritis": "nephritis",
+        "bolton clinic": "boston clinic",
+    }
+    apart = {**dict.fromkeys(pairs, rare), **dict.fromkeys(pairs.values(), common), "bolton hospital": 3}
+    slips = dict.fromkeys(["univeristy westmoor", "university westmor", "university west moor"], "university westmoor")
+    spellings = table([*apart.items(), *[(text, 1) for text in slips]], "text string, uses bigint")
+    assert_rows(fold_misspellings(spellings, look_alikes(spellings), 5), [*zip(apart, apart), *slips.items()])
+
+
+def test_no_area_is_named_after_a_bare_qualifier(spark, folder):
+    found = areas.research_areas(read_warehouse(spark, folder("sf0.01")), max_areas=12, min_area_mass=1)
+    labels = {label for (label,) in rows_of(found.select("area_name"))} - {areas.UNGROUPED}
+    leaders = {topic for label in labels for topic in label.split(" / ")}
+    assert 1 < len(labels) <= 12 and not leaders & {"type 2", "stage iii", "non seasonal", "late onset", "recurrent"}
+
+
 def test_areas_follow_shared_studies_words_endings_and_typos_in_any_row_order(table):
     lists = [["breast cancer"]] * 60 + [["asthma"]] * 55 + [["asthma", "bronchitis"]] * 5
     lists += [["breast cancer", "asthma"]]

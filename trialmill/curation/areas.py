@@ -1,8 +1,9 @@
 """Research areas: the long tail of free-text conditions, gathered into few enough groups for a report.
 
-1. Names that differ only in punctuation or by a typing error become one topic.
+1. Names that differ only in punctuation become one topic, as does a rare typing error with a far commoner name.
 2. Topics are tied by the studies, the words and the medical endings that they share. A tie counts for less
    the more topics share it, so long lists and words such as "disease" decide only when nothing else does.
+   Topics that differ in one spot are tied most strongly, but keep their own names and counts.
 3. Topics merge along their strongest ties until each group holds its share of all links.
 """
 
@@ -11,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trialmill.curation.spelling import fold_misspellings
+from trialmill.curation.spelling import DESIGNATOR, differ_in_one_spot, fold_misspellings, look_alikes
 from trialmill.functions.text import APOSTROPHE, empty_to_null, without_accents, words
 from trialmill.model import Warehouse
 from trialmill.operators.graph import grow_clusters
@@ -24,24 +25,32 @@ UNGROUPED = "other conditions"
 # Endings that tell the kind of illness: pain, blood, inflammation, tumour, process, disorder, growth, nutrition.
 MEDICAL_ENDINGS = ("algia", "emia", "itis", "oma", "osis", "pathy", "plasia", "trophy")
 
-_NAMES_IN_LABEL = 3
+# Words that only qualify an illness. Splitting a list at commas leaves them as names, as in "diabetes, type 2".
+QUALIFIERS = """acquired acute adult advanced benign childhood chronic congenital diffuse early familial focal grade
+    hereditary idiopathic infantile juvenile late malignant metastatic mild moderate non onset pediatric primary
+    recurrent refractory relapsed seasonal secondary severe stage type unspecified""".split()
+
+# A name is only taken for a typing error of one that has this many times its studies.
+MISSPELLING_RATIO = 10
 
-# Keeps a small warehouse from getting an area for every topic.
-_MIN_AREA_MASS = 50
+_NAMES_IN_LABEL = 3
 
 # Weights are whole numbers, so that their sums, and hence the areas, do not depend on the order of the rows.
 _FULL_TIE = 1_000_000
 
 
-def research_areas(warehouse: Warehouse, max_areas: int = 200) -> DataFrame:
+def research_areas(warehouse: Warehouse, max_areas: int = 200, min_area_mass: int = 50) -> DataFrame:
     """One row per ``condition_name`` with its ``topic``, its ``number_of_studies`` and its area.
 
-    There are at most ``max_areas`` areas besides ``UNGROUPED``. ``area_id`` counts from the largest,
-    ``area_name`` lists the leading topics, and ``area_conditions`` and ``area_studies`` give the size.
+    An area's mass is the number of its names and their links. It needs one ``max_areas``-th of all mass, so
+    there are at most that many besides ``UNGROUPED``, and never less than ``min_area_mass``, which keeps a small
+    warehouse from getting an area for every topic. ``area_id`` counts from the largest, ``area_name`` lists the
+    leading topics that name an illness, and ``area_conditions`` and ``area_studies`` give the size.
     """
     linked = warehouse.named_links().join(warehouse.studies.select("study_key"), "study_key")
     links = materialize(linked.distinct(), "named-links")
-    names, total = materialize_counting(_with_topics(warehouse.conditions, links), "topics", mass=F.sum(_mass()))
+    names, alike = _with_topics(warehouse.conditions, links)
+    names, total = materialize_counting(names, "topics", mass=F.sum(_mass()))
     topics, members = materialize_all(
         topics=names.groupBy("topic").agg(F.sum(_mass()).alias("mass")),
         members=links.join(names, "condition_name").select("study_key", "topic").distinct(),
@@ -49,10 +58,13 @@ def research_areas(warehouse: Warehouse, max_areas: int = 200) -> DataFrame:
     by_study, by_wording = materialize_all(studies=_ties_by_study(members, topics), words=_ties_by_wording(topics))
 
     nodes = topics.toDF("node", "mass").union(by_wording.select("b", F.lit(1)).distinct())
-    min_mass = max(total["mass"] / max_areas, _MIN_AREA_MASS)
-    clusters = grow_clusters(nodes, by_study.union(by_wording), min_mass)
-    area = F.when(F.col("mass") >= min_mass, F.col("component")).otherwise("")
-    placed = materialize(names.join(clusters.select("node", area).toDF("topic", "area"), "topic"), "placed-names")
+    min_mass = max(total["mass"] / max_areas, min_area_mass)
+    ties = by_study.union(by_wording).union(_ties_by_spelling(alike, topics))
+    clusters = materialize(grow_clusters(nodes, ties, min_mass).withColumnRenamed("node", "topic"), "clusters")
+    nameable = clusters.join(topics, "topic", "left_semi").where((F.col("mass") >= min_mass) & _names_illness())
+    areas = nameable.select("component", F.col("component").alias("area")).distinct()
+    in_areas = clusters.join(F.broadcast(areas), "component", "left").select("topic", "area").fillna("")
+    placed = materialize(names.join(in_areas, "topic"), "placed-names")
     return placed.join(F.broadcast(_describe_areas(placed, links)), "area").select(
         "condition_name", "topic", "number_of_studies", "area_id", "area_name", "area_conditions", "area_studies"
     )
@@ -63,8 +75,8 @@ def _mass() -> Column:
     return F.col("number_of_studies") + 1
 
 
-def _with_topics(conditions: DataFrame, links: DataFrame) -> DataFrame:
-    """Each name with its ``number_of_studies`` and ``topic``: its most studied spelling, as plain words."""
+def _with_topics(conditions: DataFrame, links: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each name with its ``number_of_studies`` and its ``topic`` in plain words, and the texts that look alike."""
     plain = F.array_join(words(F.regexp_replace(without_accents("condition_name"), APOSTROPHE, "")), " ")
     counted = (
         links.unionByName(conditions.select("condition_name"), allowMissingColumns=True)
@@ -73,8 +85,22 @@ def _with_topics(conditions: DataFrame, links: DataFrame) -> DataFrame:
         .withColumn("text", F.coalesce(empty_to_null(plain), F.lit("?")))
     )
     names, spellings = materialize_all(names=counted, texts=counted.groupBy("text").agg(F.sum(_mass()).alias("uses")))
-    topics = fold_misspellings(spellings, min_ratio=1).withColumnRenamed("meant", "topic")
-    return names.join(topics, "text").drop("text")
+    alike = look_alikes(spellings)
+    topics = fold_misspellings(spellings, alike, MISSPELLING_RATIO).withColumnRenamed("meant", "topic")
+    return names.join(topics, "text").drop("text"), alike
+
+
+def _names_illness() -> Column:
+    return F.exists(words(F.regexp_replace("topic", DESIGNATOR, " ")), lambda word: ~word.isin(QUALIFIERS))
+
+
+def _ties_by_spelling(alike: DataFrame, topics: DataFrame) -> DataFrame:
+    """Tie topics that differ in one spot, as if all studies of the commoner listed both, many times over."""
+    weight = (MISSPELLING_RATIO * _FULL_TIE * F.col("term_uses")).alias("weight")
+    ties = alike.where(differ_in_one_spot("text", "term")).select("text", "term", weight).toDF("a", "b", "weight")
+    for end in "ab":
+        ties = ties.join(topics.toDF(end, "mass"), end, "left_semi")
+    return ties.select("a", "b", "weight")
 
 
 def _ties_by_study(members: DataFrame, topics: DataFrame) -> DataFrame:
@@ -99,7 +125,7 @@ def _weight() -> Column:
 
 
 def _describe_areas(placed: DataFrame, links: DataFrame) -> DataFrame:
-    topics = placed.groupBy("area", "topic").agg(F.sum(_mass()).alias("mass"))
+    topics = placed.where(_names_illness()).groupBy("area", "topic").agg(F.sum(_mass()).alias("mass"))
     place = F.row_number().over(Window.partitionBy("area").orderBy(F.desc("mass"), "topic"))
     leading = topics.withColumn("place", place).where(F.col("place") <= _NAMES_IN_LABEL)
     label = F.array_join(F.sort_array(F.collect_list("leader"))["topic"], " / ")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trialmill.curation.spelling import fold_misspellings
+from trialmill.curation.spelling import fold_misspellings, look_alikes
 from trialmill.functions import ColumnOrName
 from trialmill.functions.text import APOSTROPHE, empty_to_null, fold, recode, strip, without_accents, words
 from trialmill.operators.skew import salted_join
@@ -69,7 +69,7 @@ def resolve_organizations(studies: DataFrame, records: DataFrame) -> DataFrame:
     counted = written.dropna().groupBy("org_name").agg(F.count("*").alias("uses"), F.sum("is_study").alias("studies"))
     spellings = materialize(counted.withColumn("text", match_key("org_name")), "sponsor-spellings")
     keys = materialize(spellings.groupBy("text").agg(F.sum("uses").alias("uses")), "sponsor-keys")
-    resolved = spellings.join(fold_misspellings(keys, MISSPELLING_RATIO), "text")
+    resolved = spellings.join(fold_misspellings(keys, look_alikes(keys, MISSPELLING_RATIO), MISSPELLING_RATIO), "text")
 
     misspelt = F.col("text") != F.col("meant")
     one_case = (F.col("org_name") == F.upper("org_name")) | (F.col("org_name") == F.lower("org_name"))
@@ -89,3 +89,13 @@ def resolve_organizations(studies: DataFrame, records: DataFrame) -> DataFrame:
         "spellings",
         "organization_studies",
     )
+
+
+def attribute_reports(studies: DataFrame, reports: DataFrame) -> DataFrame:
+    """Each report's ``org_name`` as typed, the ``standard_name`` it stands for, and that sponsor's studies.
+
+    A sponsor with no studies is unknown to the warehouse, or misspelt beyond safe repair, and needs a person.
+    """
+    names = resolve_organizations(studies, reports).select("org_name", "standard_name", "match", "organization_studies")
+    attributed = reports.join(materialize(names, "sponsor-names"), "org_name", "left")
+    return attributed.select("report_id", *names.columns).fillna(0, "organization_studies")

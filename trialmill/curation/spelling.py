@@ -9,39 +9,76 @@ from trialmill.operators.edit_distance import near_matches
 from trialmill.operators.graph import follow_chains
 from trialmill.sources.scratch import materialize
 
-# In shorter texts one changed letter usually makes another name.
-MIN_LENGTH = 8
+# In shorter texts, and in shorter words, one changed letter usually makes another name.
+MIN_LENGTH, MIN_WORD_LENGTH = 8, 5
 
 # Numbers, Roman numerals and single letters, as in "site 2", "stage iii" and "hepatitis b".
-_DESIGNATOR = r"(?U)\p{Nd}+|\b(?:[ivx]+|\p{L})\b"
+DESIGNATOR = r"(?U)\p{Nd}+|\b(?:[ivx]+|\p{L})\b"
 
 
-def fold_misspellings(spellings: DataFrame, min_ratio: float) -> DataFrame:
-    """Map each distinct ``text``, which has a number of ``uses``, to the text that was ``meant``.
+def look_alikes(spellings: DataFrame, min_ratio: float = 1) -> DataFrame:
+    """Pairs of a ``text`` and a more used ``term`` within two edits, with their ``uses`` and ``term_uses``.
 
-    A text is a misspelling of a more used one within two edits if that has at least ``min_ratio`` times
-    its uses for each slip, swapped neighbours being one slip. Texts with different designators never merge.
+    ``spellings`` has each distinct ``text`` with its ``uses``. The term has at least ``min_ratio`` times the
+    text's. Texts with different designators are never paired.
     """
     long_enough = spellings.where(F.length("text") >= MIN_LENGTH).select("text", "uses")
     established = long_enough.where(F.col("uses") >= min_ratio).toDF("term", "term_uses")
     close = near_matches(long_enough, established, max_distance=2, scope=_designators)
-    slips = F.when(_letters("text") == _letters("term"), 1).otherwise(F.col("distance"))
-    rank, term_rank = F.struct(-F.col("uses"), "text"), F.struct(-F.col("term_uses"), F.col("term").alias("text"))
+    counted = close.where(F.col("text") != F.col("term")).join(long_enough, "text").join(established, "term")
+    outranked = (_rank("term", "term_uses") < _rank("text", "uses")) & (F.col("term_uses") >= min_ratio * F.col("uses"))
+    return materialize(counted.where(outranked), "look-alikes")
+
+
+def fold_misspellings(spellings: DataFrame, alike: DataFrame, min_ratio: float) -> DataFrame:
+    """Map each ``text`` of ``spellings`` to the text that was ``meant``, choosing among its ``look_alikes``.
+
+    Texts are compared word by word, unless they differ only in spacing. A word of ``MIN_WORD_LENGTH`` may have
+    one slip: a letter dropped, added or wrong, or two neighbours swapped. The meant text must have ``min_ratio``
+    times the uses for each slip. A word is never corrected if other names use it too, unless they use its
+    correction ``min_ratio`` times as often.
+    """
+    words = spellings.select(F.explode(F.array_distinct(_words("text"))).alias("word"), "uses")
+    word_uses = materialize(words.groupBy("word").agg(F.sum("uses").alias("uses")), "word-uses")
+    respaced = F.replace("text", F.lit(" ")) == F.replace("term", F.lit(" "))
+    pairs = F.zip_with(_words("text"), _words("term"), lambda a, b: F.struct(a.alias("wrong"), b.alias("right")))
+    changes = F.when(~respaced, F.filter(pairs, lambda pair: ~pair.wrong.eqNullSafe(pair.right)))
+    elsewhere = F.col("wrong_uses") - F.col("uses"), F.col("right_uses") - F.col("term_uses")
+    is_slip = _is_one_slip("wrong", "right") & (elsewhere[0] * min_ratio <= elsewhere[1])
     corrections = (
-        close.where(F.col("text") != F.col("term"))
-        .join(long_enough, "text")
-        .join(established, "term")
-        .where((term_rank < rank) & (F.col("term_uses") >= F.col("uses") * F.pow(min_ratio, slips)))
+        alike.select("*", F.inline_outer(changes))
+        .join(word_uses.toDF("wrong", "wrong_uses"), "wrong", "left")
+        .join(word_uses.toDF("right", "right_uses"), "right", "left")
+        .groupBy("text", "term", "uses", "term_uses")
+        .agg(F.count("*").alias("slips"), F.every(respaced | is_slip.eqNullSafe(True)).alias("plausible"))
+        .where(F.col("plausible") & (F.col("term_uses") >= F.col("uses") * F.pow(min_ratio, "slips")))
         .groupBy("text")
-        .agg(F.min_by("term", F.struct(slips, term_rank)).alias("target"))
+        .agg(F.min_by("term", F.struct("slips", _rank("term", "term_uses"))).alias("target"))
     )
     pointers = spellings.join(corrections, "text", "left").select(F.col("text").alias("node"), "target")
     return follow_chains(materialize(pointers, "misspellings")).select("node", "root").toDF("text", "meant")
 
 
-def _letters(text: str) -> Column:
-    return F.sort_array(F.split(text, ""))
+def differ_in_one_spot(one: str, other: str) -> Column:
+    """Whether two texts are one edit apart, or of one length and differ in just two neighbouring letters."""
+    letters = F.zip_with(F.split(one, ""), F.split(other, ""), lambda a, b: F.when(a == b, "=").otherwise("x"))
+    neighbours = (F.length(one) == F.length(other)) & F.array_join(letters, "").rlike("^=*xx=*$")
+    return (F.levenshtein(one, other, 1) == 1) | neighbours
+
+
+def _is_one_slip(wrong: str, right: str) -> Column:
+    same_letters = F.sort_array(F.split(wrong, "")) == F.sort_array(F.split(right, ""))
+    slipped = (F.levenshtein(wrong, right, 1) == 1) | (same_letters & differ_in_one_spot(wrong, right))
+    return (F.length(right) >= MIN_WORD_LENGTH) & slipped
+
+
+def _rank(text: str, uses: str) -> Column:
+    return F.struct((-F.col(uses)).alias("rarity"), F.col(text).alias("text"))
+
+
+def _words(text: str) -> Column:
+    return F.split(text, " ")
 
 
 def _designators(text: str) -> Column:
-    return F.regexp_extract_all(text, F.lit(_DESIGNATOR), 0)
+    return F.regexp_extract_all(text, F.lit(DESIGNATOR), 0)
