@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+import hashlib
 import io
 import json
 import re
@@ -14,7 +15,8 @@ from xml.etree import ElementTree
 import pyarrow.parquet as pq
 
 from trialmill.functions.text import MISSING_TOKENS
-from trialmill.model import EXPORT_COLUMNS, RECORD_COLUMNS, REQUIRED_COLUMNS, WAREHOUSE_NAMES
+from trialmill.loading.export import IDENTITY_COLUMNS
+from trialmill.model import EXPORT_COLUMNS, MAX_LENGTHS, RECORD_COLUMNS, REQUIRED_COLUMNS, STATUSES, WAREHOUSE_NAMES
 
 
 def table_rows(folder: str, name: str) -> list[dict]:
@@ -60,6 +62,40 @@ def infer_csv_types(folder: str) -> Iterator[tuple]:
         yield name, count, len(filled), fitting[0]
 
 
+def load_typed_csv(folder: str) -> Iterator[tuple]:
+    kinds = {name: kind for name, _, _, kind in infer_csv_types(folder)}
+    readers = {"integer": int, "number": float, "text": str}
+    for file_id, header, records in _csv_files(folder, {}):
+        for record_no, fields in enumerate(records, start=1):
+            for name, cell in zip(header, fields if len(set(header)) == len(header) >= len(fields) else []):
+                if cell not in MISSING_TOKENS:
+                    values = [read(cell) if kind == kinds[name] else None for kind, read in readers.items()]
+                    yield file_id, record_no, name, *values
+
+
+def load_inbox_with_receipts(folder: str) -> Iterator[tuple]:
+    absent, records = {row[0]: row[-1] for row in csv_header_audit(folder)}, defaultdict(list)
+    for file_id, _, *cells in load_csv_deliveries(folder):
+        records[file_id].append(dict(zip(RECORD_COLUMNS, cells)))
+    known_keys, known_names = set(), set()
+    for _, file_id in sorted((file["received_at"], file["file_id"]) for file in table_rows(folder, "csv_files")):
+        kept, loaded, names, lacking = 0, [], [], (absent[file_id] or "").split(",")
+        for cells in records[file_id]:
+            parts = ["" if name in lacking else cells[name] or "nan" for name in IDENTITY_COLUMNS]
+            if (key := hashlib.md5("|".join(parts).encode()).hexdigest()[:16]) in known_keys:
+                continue
+            known_keys.add(key)
+            kept += 1
+            fits = all(len((cells[name] or "").rstrip(" ")) <= most for name, most in MAX_LENGTHS.items())
+            if fits and all(map(cells.get, REQUIRED_COLUMNS)) and cells["overall_status"] in STATUSES:
+                loaded.append(key)
+                pieces = map(str.strip, re.split("[,|]", cells["conditions"] or ""))
+                names += {piece.lower() for piece in pieces if len(piece) >= 3}
+        fates, new_names = (len(records[file_id]) - kept, kept - len(loaded), len(loaded)), set(names) - known_names
+        yield file_id, absent[file_id], *fates, len(names), len(new_names), min(loaded, default=None)
+        known_names |= new_names
+
+
 def ingest_xml_files(folder: str) -> Iterator[tuple]:
     for file, trial_no, texts in _xml_trials(folder):
         yield file["file_id"], trial_no, *texts.values()

@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, rows_of
-from trialmill.ingest import api, csv_files, registry, xml_files
+from trialmill.ingest import api, csv_files, inbox, registry, xml_files
 from trialmill.ingest.consolidation import consolidate
 from trialmill.loading.warehouse import load_export
 from trialmill.model import SCHEMAS, Warehouse
@@ -67,12 +67,35 @@ def test_xml_downloads(table, target):
     assert_loads_one_study(staged.table(xml_files.STAGING_TABLE), target)
 
 
+def test_a_download_that_needs_its_own_entities_is_refused_as_such(table, target):
+    body = '<!DOCTYPE trials [<!ENTITY org "O">]><trials><trial><brief_title>&org;</brief_title></trial></trials>'
+    staged = xml_files.load_downloads(files(table, body), target)
+    assert_rows(staged.table("quarantine"), [(0, "declares_own_entities", body)])
+
+
+def test_an_inbox_is_loaded_with_a_receipt_for_each_file(spark, tmp_path, configure, caplog):
+    configure({"spark.sql.files.maxPartitionBytes": "60"})
+    header, folder = "Brief Title,Organization Full Name,Overall Status,Study Type", tmp_path / "in box"
+    first = f'{header},Conditions\r\nT,O,WITHHELD,X,"Gout,\r\nAcne"\nT,O,COMPLETED,X,Flu\nU,O,FOO,X,Flu\n1,2,3,4,5,6\n'
+    folder.mkdir()
+    for number, body in enumerate([first, first, f"{header}\nV,O,COMPLETED,X", "Phase,Phases\n1,2", "\n"]):
+        (folder / f"{number}.csv").write_bytes(body.encode())
+    loaded = inbox.load_inbox(spark, str(folder), str(tmp_path / "warehouse"))
+    receipts = loaded.table(inbox.RECEIPTS).orderBy("file_id").drop("file_id", "absent_columns", "lowest_key")
+    assert rows_of(receipts) == [(1, 1, 1, 2, 2), (3, 0, 0, 0, 0), (0, 0, 1, 0, 0), (0,) * 5, (0,) * 5]
+    reasons = "too_many_fields", "too_many_fields", "name_clash", "no_header"
+    assert_rows(loaded.table("quarantine").select("reason"), zip(reasons))
+    assert "2.csv lacks conditions,full_title" in caplog.text
+
+
 def test_api_responses(table, target):
     reasons = {
         None: "no_body",
         '{"studies": [': "not_a_json_object",
         '{"error": {}}': "error_response",
         "{}": "no_studies_array",
+        '{"studies": [{}]}, "nextPageToken": "x"': "not_a_json_object",
+        '{"studies": [{}]}, "read_to_end": true} and more': "not_a_json_object",
     }
     mistyped = '{"studies": [{"identification": {"registryId": "A"}, "design": {"enrollment": "many"}}]}'
     staged = api.load_responses(responses(table, *reasons, '{"studies": []}', mistyped), target)

@@ -30,7 +30,8 @@ ENTRY = """STRUCT<
     locations: ARRAY<STRUCT<facility: STRING, country: STRING>>
 >"""
 
-# from_json ignores whatever follows the first value. The envelope's last member is read only if nothing does.
+# Spark's JSON functions ignore whatever follows the first value. So a body is put inside an object, whose last
+# member must be reached, and also inside an array. Only a single whole value is valid in both places.
 _ENVELOPE = f"page STRUCT<studies: ARRAY<{ENTRY}>, error: STRING>, read_to_end BOOLEAN, misfit STRING"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "misfit"}
 
@@ -39,8 +40,9 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     """One flat row per study entry, or one refused row for a response that has no readable list of them."""
     enveloped = F.concat(F.lit('{"page":'), "body", F.lit(',"read_to_end":true}'))
     parsed = F.col("parsed")
+    is_one_value = F.json_array_length(F.concat(F.lit("["), "body", F.lit("]"))) == 1
     # A member of the wrong type is a misfit too, but it only costs that member.
-    valid = parsed["read_to_end"] & (parsed["misfit"].isNull() | F.try_parse_json("body").isNotNull())
+    valid = is_one_value & parsed["read_to_end"] & (parsed["misfit"].isNull() | F.try_parse_json("body").isNotNull())
     reason = (
         F.when(F.col("body").isNull(), "no_body")
         .when(~F.coalesce(valid, F.lit(False)), "not_a_json_object")

@@ -2,44 +2,60 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import logging
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trialmill.functions.csv_text import body_header, body_records, record_fields
+from trialmill.functions import quoted
+from trialmill.functions.csv_text import CELL_TYPES, body_header, body_records, record_fields, widest_type
 from trialmill.functions.studies import export_cell
 from trialmill.functions.text import header_cell, join_items, missing_to_null, recode
 from trialmill.ingest.staging import stage
 from trialmill.model import RECORD_COLUMNS, REQUIRED_COLUMNS, WAREHOUSE_NAMES
-from trialmill.sources.store import Snapshot
+from trialmill.sources.csv_io import ABSENT
+from trialmill.sources.scratch import materialize
+from trialmill.sources.store import Snapshot, open_store
+
+log = logging.getLogger(__name__)
 
 STAGING_TABLE = "delivered_records"
+TYPED_TABLE, COLUMN_TYPES = "typed_records", "column_types"
+
+# Where a typed record came from. No normalised header holds a hyphen.
+SOURCE_FILE, SOURCE_RECORD = "source-file", "source-record"
 
-# From narrow to wide: a column takes the widest type of any of its cells.
-CELL_TYPES = ("empty", "integer", "number", "text")
 
+def parse_deliveries(files: DataFrame, records: DataFrame | None = None, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per record, with the twelve known cells as text, or one refused row per unusable file.
 
-def parse_deliveries(files: DataFrame) -> DataFrame:
-    """One row per record, with the twelve known cells as text, or one refused row per unusable file."""
+    Records are cut from each ``body``, unless they are given apart as rows of ``file_id``, ``record_no`` and
+    ``record``. ``src_absent`` lists the columns that the file lacks. The files' columns ``keep`` are carried along.
+    """
     refused = F.col("reason").isNotNull()
     places = F.transform(F.lit(list(RECORD_COLUMNS)), lambda name: F.array_position("header", name).cast("int") - 1)
     layouts = _with_header(files, WAREHOUSE_NAMES).withColumns(
-        {"width": F.array_size("header"), "places": places, "refused_body": F.when(refused, F.col("body"))}
-    )
-    records = (
-        layouts.select("*", F.posexplode_outer(F.when(~refused, body_records("body"))).alias("record_no", "record"))
-        .where(refused | (F.col("record_no") > 0))
-        .withColumn("fields", record_fields("record"))
+        {"width": F.array_size("header"), "places": places, ABSENT: _absent_columns()}
     )
+    layouts = layouts.withColumn("refused_body", F.when(refused, F.col("body")))
+    if records is None:
+        numbered = F.posexplode_outer(F.when(~refused, body_records("body"))).alias("record_no", "record")
+        rows = layouts.select("*", numbered).where(refused | (F.col("record_no") > 0))
+    else:
+        readable = records.join(materialize(layouts.where(~refused), "csv-layouts"), "file_id")
+        rows = readable.unionByName(layouts.where(refused), allowMissingColumns=True)
     overlong = F.array_size("fields") > F.col("width")
-    return records.select(
+    cells = rows.withColumn("fields", record_fields("record")).select(
         "file_id",
         "record_no",
         *[F.get("fields", F.col("places")[at]).alias(name) for at, name in enumerate(RECORD_COLUMNS)],
+        ABSENT,
+        *keep,
         F.coalesce("reason", F.when(overlong, "too_many_fields")).alias("reason"),
         F.coalesce("refused_body", F.when(overlong, F.col("record"))).alias("body"),
-    ).withColumns({name: export_cell(name) for name in RECORD_COLUMNS})
+    )
+    return cells.withColumns({name: export_cell(name) for name in RECORD_COLUMNS})
 
 
 def load_deliveries(files: DataFrame, target: str) -> Snapshot:
@@ -50,7 +66,7 @@ def load_deliveries(files: DataFrame, target: str) -> Snapshot:
 
 def audit_headers(files: DataFrame) -> DataFrame:
     """Each file's gravest departure from the expected header, and the columns that it lacks."""
-    absent = F.array_except(F.lit(sorted(RECORD_COLUMNS)), "header")
+    absent = _absent_columns()
     unknown = F.array_size(F.filter("header", lambda name: ~name.isin(*RECORD_COLUMNS)))
     drift = (
         F.when(F.arrays_overlap(absent, F.lit(list(REQUIRED_COLUMNS))), "required_absent")
@@ -68,29 +84,56 @@ def audit_headers(files: DataFrame) -> DataFrame:
 
 def infer_types(files: DataFrame) -> DataFrame:
     """For each column name, the narrowest of ``CELL_TYPES`` that fits its cells in all usable files."""
-    records = (
-        _with_header(files, {})
-        .select("header", F.posexplode(F.when(F.isnull("reason"), body_records("body"))).alias("record_no", "record"))
-        .withColumn("fields", record_fields("record"))
-    )
-    fits = F.array_size("fields") <= F.array_size("header")
-    cells = records.select(
-        "record_no", F.inline(F.when(fits, F.arrays_zip("header", "fields"))).alias("column_name", "cell")
-    ).withColumn("value", F.when(F.col("record_no") > 0, missing_to_null("cell")))
-    value = F.col("value")
-    width = (
-        F.when(value.isNull(), CELL_TYPES.index("empty"))
-        .when(value.rlike(r"\A[+-]?[0-9]{1,18}\z"), CELL_TYPES.index("integer"))
-        .when(value.rlike(r"\A[+-]?[0-9]++(\.[0-9]++)?\z"), CELL_TYPES.index("number"))
-        .otherwise(CELL_TYPES.index("text"))
-    )
-    return cells.groupBy("column_name").agg(
+    cells = _fitting_records(files).select("record_no", F.inline(F.arrays_zip("header", "fields")))
+    values = cells.select("*", F.when(F.col("record_no") > 0, missing_to_null("fields")).alias("value"))
+    return values.groupBy(F.col("header").alias("column_name")).agg(
         F.count_if(F.col("record_no") == 0).alias("files"),
-        F.count(value).alias("filled"),
-        F.get(F.lit(list(CELL_TYPES)), F.max(width)).alias("inferred_type"),
+        F.count("value").alias("filled"),
+        widest_type(F.col("value")).alias("inferred_type"),
     )
 
 
+def load_typed(files: DataFrame, target: str) -> Snapshot:
+    """Publish ``typed_records``, with a column for every header name of any file, and its ``column_types``.
+
+    Missing-value tokens become null before anything is converted, so they keep no column from being a number.
+    """
+    draft = open_store(files.sparkSession, target).edit()
+    kinds = dict(sorted(draft.write(COLUMN_TYPES, infer_types(files)).select("column_name", "inferred_type").collect()))
+    log.info("column types: %s", kinds)
+    cells = [F.get("fields", F.array_position("header", name).cast("int") - 1).alias(name) for name in kinds]
+    texts = _fitting_records(files).select("file_id", "record_no", *cells).toDF(SOURCE_FILE, SOURCE_RECORD, *kinds)
+    typed = [missing_to_null(name).cast(CELL_TYPES[kind]).alias(name) for name, kind in kinds.items()]
+    draft.write(TYPED_TABLE, texts.where(F.col(SOURCE_RECORD) > 0).select(SOURCE_FILE, SOURCE_RECORD, *typed))
+    return draft.commit()
+
+
+def typed_cells(records: DataFrame) -> DataFrame:
+    """One row for each filled cell of ``typed_records``, with its value in the column for its type."""
+    value_columns = {"bigint": "integer_value", "double": "number_value", "string": "text_value"}
+
+    def cell(name: str, own_type: str | None) -> Column:
+        values = [F.col(quoted(name)) if kind == own_type else F.lit(None).cast(kind) for kind in value_columns]
+        named = [value.alias(title) for value, title in zip(values, value_columns.values())]
+        return F.struct(F.lit(name).alias("column_name"), *named)
+
+    cells = [cell(name, own_type) for name, own_type in records.dtypes[2:] or [("", None)]]
+    source = F.col(SOURCE_FILE).alias("file_id"), F.col(SOURCE_RECORD).alias("record_no")
+    return records.select(*source, F.inline(F.array(*cells))).dropna("all", subset=list(value_columns.values()))
+
+
+def _fitting_records(files: DataFrame) -> DataFrame:
+    """The ``fields`` of each usable file's records that are no longer than its ``header``, which is record 0."""
+    numbered = F.posexplode(F.when(F.isnull("reason"), body_records("body"))).alias("record_no", "record")
+    records = _with_header(files, {}).select("file_id", "header", numbered)
+    split = records.withColumn("fields", F.explode(F.array(record_fields("record"))))
+    return split.where(F.array_size("fields") <= F.array_size("header"))
+
+
+def _absent_columns() -> Column:
+    return F.array_except(F.lit(sorted(RECORD_COLUMNS)), "header")
+
+
 def _with_header(files: DataFrame, renames: Mapping[str, str]) -> DataFrame:
     """Add ``header``, the normalised names, and the ``reason`` why a file cannot be read by them, if any."""
     normalised = F.transform(record_fields(body_header("body")), header_cell)

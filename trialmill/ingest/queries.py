@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trialmill.ingest import api, consolidation, csv_files, xml_files
+from trialmill.ingest import api, consolidation, csv_files, inbox, xml_files
+from trialmill.sources.csv_io import ABSENT
 from trialmill.sources.scratch import new_folder
 from trialmill.sources.tables import read_table
 
@@ -12,7 +13,7 @@ from trialmill.sources.tables import read_table
 def load_csv_deliveries(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Stage the records of CSV files whose headers drift, setting broken files and records aside."""
     staged = csv_files.load_deliveries(read_table(spark, data_dir, "csv_files"), target or new_folder(spark, "csv"))
-    return staged.table(csv_files.STAGING_TABLE).drop("src_row")
+    return staged.table(csv_files.STAGING_TABLE).drop("src_row", ABSENT)
 
 
 def csv_header_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,6 +26,18 @@ def infer_csv_types(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_files.infer_types(read_table(spark, data_dir, "csv_files"))
 
 
+def load_typed_csv(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Store the delivered files as one table of inferred types, and list its filled cells."""
+    loaded = csv_files.load_typed(read_table(spark, data_dir, "csv_files"), target or new_folder(spark, "typed"))
+    return csv_files.typed_cells(loaded.table(csv_files.TYPED_TABLE))
+
+
+def load_inbox_with_receipts(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Load the delivered files as a warehouse, and give each file's receipt."""
+    loaded = inbox.load_files(read_table(spark, data_dir, "csv_files"), target or new_folder(spark, "warehouse"))
+    return loaded.table(inbox.RECEIPTS)
+
+
 def ingest_xml_files(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Stage the trials of the XML downloads in the shape of the export."""
     staged = xml_files.load_downloads(read_table(spark, data_dir, "xml_files"), target or new_folder(spark, "xml"))

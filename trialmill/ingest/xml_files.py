@@ -30,12 +30,18 @@ _CAPITAL_IN_NAME = (
 
 
 def parse_downloads(files: DataFrame) -> DataFrame:
-    """One row per trial, shaped like the export, or one refused row for a file that is not well-formed."""
+    """One row per trial, shaped like the export, or one refused row for a file that is not well-formed.
+
+    Entities that a file declares itself are never expanded, since they can exhaust memory or read local files.
+    A file that needs them is refused with a reason of its own.
+    """
     document = F.col("document")
     has_strays = document["xs_any"].isNotNull() | F.concat_ws("", document["_VALUE"]).rlike(r"\S")
     sound = F.coalesce((F.array_size(document["trials"]) == 1) & ~has_strays, F.lit(False))
+    declares_entities = F.regexp_extract("body", _PROLOG, 0).contains("<!ENTITY")
+    reason = F.when(declares_entities, "declares_own_entities").otherwise("not_a_well_formed_download")
     judged = files.withColumn("document", _parse("body")).withColumns(
-        {"reason": F.when(~sound, "not_a_well_formed_download"), "body": F.when(~sound, F.col("body"))}
+        {"reason": F.when(~sound, reason), "body": F.when(~sound, F.col("body"))}
     )
     listed = F.when(sound, document["trials"][0]["trial"])
     trials = judged.select("*", F.posexplode_outer(listed).alias("place", "trial"))
