@@ -84,6 +84,10 @@ class AwkwardTables(random.Random):
             "csv_files": self.deliveries("file_id", "received_at", self.csv_bodies()),
             "xml_files": self.deliveries("file_id", "received_at", self.xml_bodies()),
             "api_responses": self.deliveries("response_id", "fetched_at", self.json_bodies()),
+            "sponsor_reports": [
+                {"report_id": number, "org_name": self.maybe(self.study()["org_name"]), "received_at": NIGHT}
+                for number in range(40)
+            ],
         }
 
     def maybe(self, value, odds: float = 0.08):

@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pytest
 
+from tests.support import assert_rows, rows_of
 from tests.worked_export import RECORDS, UNKNOWN_STATUS, write_export
 from trialmill.cli import main
 from trialmill.sources.jdbc import embedded_database
@@ -32,11 +33,27 @@ def test_ingest_load_check_report_and_query(command, tmp_path):
     assert "FAIL" in command("check", warehouse, tmp_path / "quality", "--gate", status=1)
     assert len(command("report", warehouse, tmp_path / "reports", "--as-of", "2026-02-19").splitlines()) == 9
     assert "gout" in command("query", "top_conditions", warehouse)
+    found = command("search", warehouse, "--condition", "gout", "--status", "COMPLETED", "--started-from", "2019-01-01")
+    assert found.count("Alpha") == 1 and "anemia | gout" in found
     statement = "SELECT conditions_list FROM v_studies_with_conditions WHERE brief_title = 'Beta'"
     command("sql", warehouse, statement, "--csv", tmp_path / "answer")
     assert "b-cell | lymphoma" in "".join(file.read_text() for file in (tmp_path / "answer").glob("data/*/*.csv"))
 
 
+def test_typed_and_inbox_loads_and_repair(spark, command, tmp_path, target):
+    (tmp_path / "doses.csv").write_text("Dose\n1\nNA\n2\n")
+    (tmp_path / "doses.json").write_text('{"rows": [{"dose": {"mg": 1.5}}]}')
+    assert "dose: long" in command("load-typed", tmp_path / "doses.csv", tmp_path / "typed")
+    assert "dose_mg: double" in command("load-typed", tmp_path / "doses.json", tmp_path / "typed", "--json", "rows")
+    assert "absent_columns" in command("load-inbox", write_export(tmp_path / "export.csv"), target)
+    for _ in range(2):
+        command("repair", target, target)
+    loaded, repaired, again = (open_store(spark, target, version) for version in (1, 2, 3))
+    assert (loaded.table("studies").count(), repaired.table("studies").count()) == (7, 6)
+    for name in "studies", "conditions", "study_conditions":
+        assert_rows(again.table(name), rows_of(repaired.table(name)))
+
+
 def test_maintenance_commands(spark, command, folder, tmp_path):
     data, warehouse = Path(folder("awkward")), tmp_path / "warehouse"
     command("create", warehouse)

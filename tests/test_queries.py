@@ -194,6 +194,20 @@ def test_every_sponsor_spelling_gets_one_standard_name(result, sql):
     assert len(set(result["standard_name"].to_pylist())) == len(standards)
 
 
+@checks("attribute_sponsor_reports")
+def test_reports_are_attributed_to_the_sponsor_of_the_study_that_they_name(result, sql, data):
+    assert_rows(result.select(["report_id", "org_name"]), sql("SELECT report_id, org_name FROM sponsor_reports"))
+    if data == "sf0.01":
+        # The query never looks at titles, so they give an independent answer.
+        owners = sql("""
+            SELECT report_id, min(s.org_name) FROM sponsor_reports r JOIN studies s USING (brief_title)
+            GROUP BY report_id HAVING count(DISTINCT s.org_name) = 1
+                AND damerau_levenshtein(lower(min(r.org_name)), lower(min(s.org_name))) = 1
+        """)
+        standard, found = (dict(rows_of(result.select([key, "standard_name"]))) for key in ("org_name", "report_id"))
+        assert mean(found[report] == standard[owner] for report, owner in owners if owner in standard) >= 0.5
+
+
 @checks("group_conditions_into_areas")
 def test_areas_cover_all_names_and_keep_related_ones_together(result, sql, data):
     counts = sql("SELECT condition_name, number_of_studies FROM {{materialize_condition_summary}}")

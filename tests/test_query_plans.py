@@ -3,17 +3,31 @@
 from __future__ import annotations
 
 import re
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
 from trialmill.analytics import reports
+from trialmill.analytics.search import Search, find_studies
+from trialmill.changes.merge import merged_studies
 from trialmill.ingest.api import parse_responses
 from trialmill.ingest.xml_files import parse_downloads
+from trialmill.loading.warehouse import load_export
 from trialmill.model import Warehouse
 from trialmill.quality.findings import sample_failures
 from trialmill.queries import named_queries
+from trialmill.sources.store import open_store
 from trialmill.sources.tables import read_table
+from trialmill.streaming import status_summary
+
+
+def rows_scanned(rows, column):
+    """Run a plan that is not adaptive, and give the most rows that a scan of ``column`` took from its files."""
+    rows.collect()
+    leaves = rows._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = [leaves.apply(at) for at in range(leaves.size()) if leaves.apply(at).nodeName().startswith("Scan")]
+    return max(scan.metrics().apply("numOutputRows").value() for scan in scans if column in scan.output().toString())
 
 
 @pytest.fixture
@@ -93,3 +107,32 @@ def test_adaptive_execution_splits_a_condition_that_holds_a_third_of_the_links(s
     )
     assert top.collect()[0].number_of_studies == 20_000
     assert "skew=true" in plan(top)
+
+
+def test_filters_on_a_loaded_warehouse_skip_stored_studies(spark, folder, target, configure):
+    configure({"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "32"})
+    warehouse = Warehouse.read(load_export(read_table(spark, folder("sf0.01"), "trials_raw"), target).table)
+    stored = warehouse.studies.count()
+    shares = {Search(status="SUSPENDED"): 0.1, Search(started_until=date(1990, 1, 1)): 0.7}
+    for search, share in (shares | {Search(phase="PHASE3"): 0.7, Search(study_type="EXPANDED_ACCESS"): 0.7}).items():
+        assert 0 < rows_scanned(find_studies(warehouse, search), "brief_title") < share * stored
+
+
+def test_a_small_merge_does_not_shuffle_the_studies(spark, folder, plan, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "20k"})
+    studies, changes = (read_table(spark, folder("sf0.1"), name) for name in ("studies", "study_changes"))
+    assert not re.findall("partitioning|SortMergeJoin", plan(merged_studies(studies, changes.limit(3))))
+
+
+def test_a_batch_of_one_key_reads_a_part_of_the_stored_states(spark, folder, target, configure):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    studies = read_table(spark, folder("sf0.01"), "studies")
+    status_summary.begin(studies, target)
+    states = open_store(spark, target).table(status_summary.STATES.name)
+    touched = status_summary.touched_by(studies.orderBy("study_key").limit(1), states)
+    assert touched.count() == 1 and rows_scanned(touched, "bucket") < studies.count() / 4
+
+
+@pytest.mark.parametrize("query", ["registry_key_violations", "dropped_duplicates"])
+def test_keys_are_computed_in_one_pass_over_the_source(query_plan, query):
+    assert not re.findall("registry_trials|trials_raw", query_plan(query))

@@ -7,19 +7,21 @@ import logging
 import os
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from dataclasses import replace
+from dataclasses import fields, replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialmill.analytics.reports import export_reports
+from trialmill.analytics.search import Search, find_studies
 from trialmill.analytics.views import register_views
 from trialmill.changes.merge import merge_changes
 from trialmill.changes.removal import cascade_delete
 from trialmill.curation.duplicates import SURVIVOR_RULES
+from trialmill.curation.repair import repair
 from trialmill.delivery.database import publish_to_database
-from trialmill.ingest import api, csv_files, registry, xml_files
+from trialmill.ingest import api, csv_files, inbox, registry, xml_files
 from trialmill.loading.export import LEGACY, STANDARD, LoadRules
 from trialmill.loading.incremental import append_export
 from trialmill.loading.prototype import load_prototype
@@ -30,9 +32,10 @@ from trialmill.plans.nightly import STAGES, NightlyRun
 from trialmill.quality.checks import OK, REPORT, run_checks, standard_checks
 from trialmill.queries import named_queries
 from trialmill.session import build_session
-from trialmill.sources.csv_io import read_export
+from trialmill.sources.csv_io import read_export, read_inferred
 from trialmill.sources.deliveries import read_deliveries
 from trialmill.sources.jdbc import Database
+from trialmill.sources.json_io import read_json_records
 from trialmill.sources.store import open_store, publish
 from trialmill.streaming import api_responses, batches, exports, monitoring, status_summary, study_states
 
@@ -42,6 +45,7 @@ Command = Callable[[SparkSession, Namespace], int | None]
 
 _INGESTS = {
     "csv": ("csv_files", csv_files.load_deliveries),
+    "typed-csv": ("csv_files", csv_files.load_typed),
     "xml": ("xml_files", xml_files.load_downloads),
     "api": ("api_responses", api.load_responses),
 }
@@ -62,7 +66,6 @@ _ARGUMENTS = {
     "--as-of": {"type": date.fromisoformat, "default": date.today(), "help": "day to report for (default: today)"},
     "--legacy": {"action": "store_true", "help": "behave as the legacy loader and reports did"},
     "--strict": {"action": "store_true", "help": "leave out studies with an unexpected status"},
-    "--single-line": {"action": "store_true", "help": "no field holds a line break, so large files can be split"},
     "--staged": {"metavar": "TABLE", "help": "read this table of an ingest's output instead of CSV"},
     "--csv": {"metavar": "FOLDER", "help": "publish the whole result as CSV instead of showing its first rows"},
 }
@@ -91,14 +94,23 @@ def _parser() -> ArgumentParser:
             added.add_argument(argument, **_ARGUMENTS[argument])
         return added
 
-    reading, rules = ("--single-line", "--staged"), ("--legacy", "--strict")
+    rules = "--legacy", "--strict"
     run = add("run", _run, "source", "target", "--as-of", *rules)
     run.add_argument("--until", choices=STAGES, default=STAGES[-1], help="last stage to run")
     add("create", _create, "warehouse")
-    load = add("load", _load, "source", "warehouse", *reading, *rules)
+    load = add("load", _load, "source", "warehouse", "--staged", *rules)
     load.add_argument("--max-rejected", type=int, help="publish nothing if more rows than this break a constraint")
-    add("append", _append, "source", "warehouse", *reading, *rules)
-    add("load-prototype", _load_prototype, "source", "target", *reading)
+    add("append", _append, "source", "warehouse", "--staged", *rules)
+    add("load-inbox", _load_inbox, "source", "warehouse")
+    add("load-prototype", _load_prototype, "source", "target", "--staged")
+    typed = add("load-typed", _load_typed, "source", "target")
+    typed.add_argument("--json", metavar="PATH", help="read JSON files, whose records are the array at this path")
+    add("repair", _repair, "warehouse", "target", "--as-of")
+    search = add("search", _search, "warehouse", "--csv")
+    for name in "--status", "--phase", "--study-type", "--condition":
+        search.add_argument(name)
+    for name in "--started-from", "--started-until":
+        search.add_argument(name, type=date.fromisoformat)
     check = add("check", _check, "warehouse", "target", "--as-of", "--legacy")
     check.add_argument("--gate", action="store_true", help="exit with status 1 unless every check passes")
     add("report", _report, "warehouse", "target", "--as-of", "--legacy")
@@ -142,6 +154,28 @@ def _append(spark: SparkSession, args: Namespace) -> None:
     append_export(_export(spark, args), args.warehouse, _rules(args))
 
 
+def _load_inbox(spark: SparkSession, args: Namespace) -> None:
+    """Replace the warehouse from CSV files that each have their own header, and show their receipts."""
+    _show(inbox.load_inbox(spark, args.source, args.warehouse).table(inbox.RECEIPTS))
+
+
+def _load_typed(spark: SparkSession, args: Namespace) -> None:
+    """Store a CSV export, or JSON records, without a declared schema, and print the types found."""
+    rows = read_json_records(spark, args.source, args.json) if args.json else read_inferred(spark, args.source)
+    publish(args.target, {csv_files.TYPED_TABLE: rows}).table(csv_files.TYPED_TABLE).printSchema()
+
+
+def _repair(spark: SparkSession, args: Namespace) -> None:
+    """Publish the warehouse without broken rows and with duplicates merged."""
+    repair(open_warehouse(spark, args.warehouse), args.target, args.as_of)
+
+
+def _search(spark: SparkSession, args: Namespace) -> None:
+    """Find studies by any combination of status, phase, type, start date and condition."""
+    search = Search(**{each.name: getattr(args, each.name) for each in fields(Search)})
+    _show(find_studies(open_warehouse(spark, args.warehouse), search), args.csv)
+
+
 def _load_prototype(spark: SparkSession, args: Namespace) -> None:
     """Load an export into two tables, with nothing merged or rejected."""
     load_prototype(_export(spark, args), args.target)
@@ -213,7 +247,7 @@ def _query(spark: SparkSession, args: Namespace) -> None:
 def _export(spark: SparkSession, args: Namespace) -> DataFrame:
     if args.staged:
         return open_store(spark, args.source).table(args.staged)
-    return read_export(spark, args.source, multiline=not args.single_line)
+    return read_export(spark, args.source)
 
 
 def _rules(args: Namespace) -> LoadRules:

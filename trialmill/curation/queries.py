@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from trialmill.curation import areas, backfill, duplicates, organizations, terms
+from trialmill.curation import areas, backfill, duplicates, organizations, repair, terms
 from trialmill.loading.export import condition_mentions
+from trialmill.model import REPORT_DATE
 from trialmill.sources.scratch import materialize, new_folder
 from trialmill.sources.tables import read_table, read_warehouse, store_result
 
@@ -74,6 +77,20 @@ def resolve_organizations(spark: SparkSession, data_dir: str, target: str | None
     return store_result(organizations.resolve_organizations(studies, records), "organization_names", target)
 
 
+def attribute_sponsor_reports(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Store the sponsor that each hand-typed progress report names, under its standard name."""
+    studies, reports = read_table(spark, data_dir, "studies"), read_table(spark, data_dir, "sponsor_reports")
+    return store_result(organizations.attribute_reports(studies, reports), "report_sponsors", target)
+
+
+def repair_warehouse(
+    spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE, target: str | None = None
+) -> DataFrame:
+    """Publish the warehouse without broken rows and with duplicates merged, and show what each study gained."""
+    before = read_warehouse(spark, data_dir)
+    return repair.repair_effects(before, repair.repair(before, target or new_folder(spark, "repaired"), as_of))
+
+
 def group_conditions_into_areas(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store a research area for every condition name, found from wording and shared studies."""
     return store_result(areas.research_areas(read_warehouse(spark, data_dir)), "condition_areas", target)
