@@ -20,6 +20,8 @@ from trialmill.statements import expand
 
 def data_dir(name: str) -> str:
     """One of the supplied data folders."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
