@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import io
-import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import cache
@@ -13,15 +12,13 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from trialmill.llm.arrays import run_offsets
-from trialmill.llm.files import create_file
 from trialmill.sources.files import Folder
-from trialmill.sources.scratch import new_folder, shared_folder
+from trialmill.sources.scratch import new_folder
 
 # Work arrays take some tens of bytes per byte of text. A longer text is a batch of its own, and is never cut.
 BATCH_BYTES = 2 << 20
@@ -69,8 +66,7 @@ def store(rows: DataFrame, label: str) -> DataFrame:
 
 
 def _result_builder(rows: DataFrame, schema: str) -> Callable[[Columns], pa.RecordBatch]:
-    spark = rows.sparkSession
-    _ship_library(spark.sparkContext, Folder(spark, shared_folder(spark)).path)
+    _ship_library(rows.sparkSession)
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
     def build(columns: Columns) -> pa.RecordBatch:
@@ -81,7 +77,7 @@ def _result_builder(rows: DataFrame, schema: str) -> Callable[[Columns], pa.Reco
 
 
 @cache
-def _ship_library(context: SparkContext, folder: str) -> None:
+def _ship_library(spark: SparkSession) -> None:
     """Let executors import this library even where it is not installed."""
     package, content = Path(__file__).parents[1], io.BytesIO()
     if not package.is_dir():
@@ -89,10 +85,10 @@ def _ship_library(context: SparkContext, folder: str) -> None:
     with zipfile.ZipFile(content, "w") as archive:
         for module in package.rglob("*.py"):
             archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    path = f"{folder}/trialmill-{context.applicationId}/library-{uuid.uuid4().hex}.zip"
-    with create_file(path) as file:
-        file.write(content.getvalue())
-    context.addPyFile(path)
+    parent, name = f"{new_folder(spark, 'library')}.zip".rsplit("/", 1)
+    folder = Folder(spark, parent)
+    folder.create_file(name, content.getvalue())
+    spark.sparkContext.addPyFile(folder.child(name))
 
 
 def _bounded(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
