@@ -159,7 +159,9 @@ def _plan_records(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
         "original",
         (F.col("count") - (F.col("page") == F.col("original")).cast("int")).alias("copies"),
     )
-    return responses.drop("alone").unionByName(revisits, allowMissingColumns=True)
+    # A fixed order makes a repeated task write the very same archives.
+    records = responses.drop("alone").unionByName(revisits, allowMissingColumns=True)
+    return records.sortWithinPartitions("digest", "page")
 
 
 def _write_archive(address: str, records: Iterator[bytes], compression: Compression) -> tuple[int, int]:
