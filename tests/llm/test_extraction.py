@@ -36,6 +36,7 @@ def test_the_suffix_array_equals_sorting_the_suffixes():
         ("<p>Stray</p><article><header><h1>Title</h1></header>Body<form>Mail<input></form></article>", "Title Body"),
         ("<div id=story>Body<div class='top-ad'>Buy</div>more</div><p>Stray", "Body more"),
         ("<article>Body</article><div id=userComments><article>First!</article></div>", "Body"),
+        ("<div><p>Body<h3>2 Comments</h3><div>First!</div></div><p>Epilogue", "Body Epilogue"),
         ("<form><div class='sidebar-left'><main><p>Body</p></main><p>Side</div></form>", "Body"),
         ("<ul><li class=share>Share<li>Item</ul><p class=notice>Note<p>Text<p hidden>Secret", "Item Text"),
         ("<div><a href=/>Home</a> | <a href=/a>About</a></div><p>See <a href=/b>this</a> page</p>", "See this page"),

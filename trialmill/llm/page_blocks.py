@@ -34,6 +34,11 @@ _CONTENT_WORDS = set("article content entry main post story".split())
 _DESCRIBES_CONTENT = ("has-", "no-", "with-", "tag-", "category-")
 
 _NAME_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
+_COMMENTS_HEADING = re.compile(
+    r"\W*(\d+ (replies|responses)|(\d+ |reader )?(comments?|kommentare|commentaires|comentarios)( \(\d+\))?"
+    r"|leave a (comment|reply))\W*",
+    re.IGNORECASE,
+)
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _TAG_START = re.compile(r"<[A-Za-z/!]")
 _MAX_LINK_SHARE = 2 / 3
@@ -113,10 +118,16 @@ class _BlockReader(HTMLParser):
             self._n_open[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
+        heads_comments = tag in _HEADINGS and self.blocks and _COMMENTS_HEADING.fullmatch("".join(self._parts))
+        if heads_comments:
+            self._parts.clear()
         if tag in _BLOCKS:
             self._end_block()
         if self._n_open[tag]:
             self._close_to(next(depth for depth in reversed(range(len(self._open))) if self._open[depth][0] == tag))
+        if heads_comments:
+            parent, context, block = self._open[-1]
+            self._open[-1] = parent, replace(context, furniture=True), block
 
     def handle_data(self, data: str) -> None:
         _, context, block = self._open[-1]
