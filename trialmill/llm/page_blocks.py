@@ -118,7 +118,7 @@ class _BlockReader(HTMLParser):
             self._n_open[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
-        heads_comments = tag in _HEADINGS and self.blocks and _COMMENTS_HEADING.fullmatch("".join(self._parts))
+        heads_comments = tag in _HEADINGS and len(self.blocks) > 0 and _COMMENTS_HEADING.fullmatch("".join(self._parts))
         if heads_comments:
             self._parts.clear()
         if tag in _BLOCKS:
