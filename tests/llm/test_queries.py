@@ -8,6 +8,7 @@ import zlib
 from random import Random
 
 import duckdb
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,6 +16,7 @@ import corpus_pipeline
 from tests.llm.corpus import ODD_ROWS, prose
 from tests.support import assert_rows, data_dir, rows_of
 from trialmill.llm import queries, statements
+from trialmill.llm.__main__ import main
 
 
 @pytest.fixture(scope="module")
@@ -66,6 +68,14 @@ def test_main_texts_are_the_articles(spark, supplied):
     assert_rows(queries.main_texts(spark, data_dir("sf0.01")).drop("n_removed_chars"), expected)
 
 
+def test_the_command_line_writes_files_and_result(spark, supplied, tmp_path):
+    main(["token_id_files", data_dir("sf0.01"), str(tmp_path / "result"), "--target", str(tmp_path / "tokens")])
+    ids = np.concatenate([np.fromfile(path, "<u2") for path in sorted(tmp_path.glob("tokens/*.ids"))]).astype("<u4")
+    result = sorted(rows_of(spark.read.parquet(str(tmp_path / "result"))))
+    assert [row[:1] for row in result] == supplied.sql("SELECT doc_id FROM documents ORDER BY 1").fetchall()
+    assert all(checksum == zlib.crc32(ids[start : start + length]) for _, start, length, checksum in result)
+
+
 def test_each_stage_of_the_pipeline_takes_effect(spark, docs, tmp_path):
     draw = Random(16)
     texts, item = [prose(draw, 20) for _ in range(40)], prose(draw, 3)
