@@ -94,7 +94,9 @@ def test_streamed_states(spark, changes, target):
     assert_rows(study_states.QUARANTINE.read(draft).select("change_id", "reason"), [(6, "overall_status:domain")])
 
 
-def test_streamed_status_summary(spark, warehouse, changes, target):
+@pytest.mark.parametrize("broadcast_keys", [0, 100])
+def test_streamed_status_summary(spark, warehouse, changes, target, monkeypatch, broadcast_keys):
+    monkeypatch.setattr(status_summary, "_MAX_BROADCAST_KEYS", broadcast_keys)
     status_summary.begin(warehouse.studies, target)
     draft = open_store(spark, target).edit()
     for batch in CHANGES[:3], CHANGES[3:]:

@@ -2,7 +2,8 @@
 
 Rows are range-partitioned into slices, which cuts even a single huge group into even pieces. Each slice is
 numbered by itself, and a summary of one or two rows per slice supplies what crosses the cuts. The slices are
-stored first, because Spark draws new range bounds every time it runs a plan.
+stored first, because Spark draws new range bounds every time it runs a plan. The summaries have a known size, so
+Spark broadcasts them only while they are small.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str, start: int = 1
     slices = sorted(sliced.groupBy("_slice").agg(F.min("_serial").alias("first"), F.count("*").alias("rows")).collect())
     first_numbers = accumulate((each.rows for each in slices), initial=start)
     shifts = [(each["_slice"], number - each.first) for each, number in zip(slices, first_numbers)]
-    shifted = sliced.join(F.broadcast(small_table(rows.sparkSession, shifts, "_slice int, _shift bigint")), "_slice")
+    shifted = sliced.join(small_table(rows.sparkSession, shifts, "_slice int, _shift bigint"), "_slice")
     return shifted.select((F.col("_serial") + F.col("_shift")).alias(name), *rows.columns)
 
 
@@ -54,7 +55,7 @@ def sequence_within(rows: DataFrame, keys: Sequence[str], order: Sequence[str],
         ),
         "sequenced",
     ).withColumn("_group", F.struct(*keys))
-    return local.join(F.broadcast(_across_cuts(local, carry)), ["_slice", "_group"], "left").select(
+    return local.join(materialize(_across_cuts(local, carry), "cuts"), ["_slice", "_group"], "left").select(
         *rows.columns,
         (F.col("position") + F.coalesce("_before", F.lit(0))).alias("position"),
         F.coalesce("_total", "group_size").alias("group_size"),
