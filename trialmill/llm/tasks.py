@@ -23,6 +23,8 @@ from trialmill.sources.scratch import new_folder
 # Work arrays take some tens of bytes per byte of text. A longer text is a batch of its own, and is never cut.
 BATCH_BYTES = 2 << 20
 
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 Columns = Sequence[np.ndarray | pa.Array | Sequence]
 
 
@@ -59,10 +61,18 @@ def as_batch(table: pa.Table) -> pa.RecordBatch:
 
 
 def store(rows: DataFrame, label: str) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, tightly compressed, so that they outlive any executor."""
-    folder = new_folder(rows.sparkSession, label)
-    rows.write.parquet(folder, compression="zstd")
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    """Compute ``rows`` once into the shared folder, tightly compressed, so that they outlive any executor.
+
+    Nothing needs their shuffle files afterwards, so Spark is asked to free those at once.
+    """
+    spark = rows.sparkSession
+    folder, before = new_folder(spark, label), spark.conf.get(_FREE_SHUFFLES)
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        rows.write.parquet(folder, compression="zstd")
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, before)
+    return spark.read.schema(rows.schema).parquet(folder)
 
 
 def _result_builder(rows: DataFrame, schema: str) -> Callable[[Columns], pa.RecordBatch]:
