@@ -16,6 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from numpy.typing import DTypeLike
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,14 +29,15 @@ Prepare = Callable[[pa.RecordBatch], tuple[np.ndarray, Callable[[np.ndarray], Co
 BLOCK_BYTES, DEFAULT_BLOCK_BYTES = "spark.trialmill.llm.blockBytes", 4 << 20
 BROADCAST_BYTES, DEFAULT_BROADCAST_BYTES = "spark.trialmill.llm.broadcastBytes", 16 << 20
 
-_MESSAGES = "shard bigint, block bigint, keys binary, payload binary"
+_MESSAGES = "shard int, block int, keys binary, payload binary"
+_MAX_TASKS = 200_000
 _ROW_BYTES = 64
 _NO_BLOCK = -1
 
 
 def with_corpus_counts(docs: DataFrame, prepare: Prepare, schema: str) -> DataFrame:
     """Answer each key with the number of times that it was named in the whole corpus."""
-    blocks, n_blocks = _deal(docs)
+    blocks, n_parts = _deal(docs)
 
     def count(messages: pa.RecordBatch) -> Columns:
         keys, offsets = unpack(messages["keys"], np.uint64)
@@ -43,7 +45,8 @@ def with_corpus_counts(docs: DataFrame, prepare: Prepare, schema: str) -> DataFr
         totals = np.bincount(distinct, unpack(messages["payload"], np.uint32)[0]).astype(np.int64)
         return messages["shard"], messages["block"], pack(totals[distinct], offsets)
 
-    return _answer(blocks, _ask(blocks, prepare, n_blocks, counted=True), count, np.int64, prepare, schema)
+    replies = _reply(_ask(blocks, prepare, n_parts, counted=True), count, n_parts)
+    return _complete(blocks, replies, np.int64, prepare, schema)
 
 
 @dataclass(frozen=True)
@@ -91,22 +94,28 @@ class HashArrays:
             keys, offsets = unpack(asked["keys"], np.uint64)
             return asked["shard"], asked["block"], pack(_find(*entries(messages.filter(is_stored)), keys), offsets)
 
-        blocks, n_blocks = _deal(docs)
-        n_shards = max(n_blocks, math.ceil(size / _block_bytes(docs)))
-        stored = map_batches(self.arrays, lambda arrays: _address(*entries(arrays), _NO_BLOCK, n_shards), _MESSAGES)
-        messages = stored.union(_ask(blocks, prepare, n_shards, counted=False))
-        return _answer(blocks, messages, reply, row, prepare, schema)
+        blocks, n_parts = _deal(docs, table_bytes=size)
+        stored = map_batches(self.arrays, lambda arrays: _address(*entries(arrays), _NO_BLOCK, n_parts), _MESSAGES)
+        replies = _reply(stored.union(_ask(blocks, prepare, n_parts, counted=False)), reply, n_parts)
+        return _complete(blocks, replies, row, prepare, schema)
 
 
-def _block_bytes(docs: DataFrame) -> int:
-    return int(docs.sparkSession.conf.get(BLOCK_BYTES, str(DEFAULT_BLOCK_BYTES)))
+def _deal(docs: DataFrame, table_bytes: int = 0) -> tuple[DataFrame, int]:
+    """The documents with their ``block``, and the number of blocks, which is also that of shards.
 
-
-def _deal(docs: DataFrame) -> tuple[DataFrame, int]:
-    """Blocks go by content, so a repeated task finds the same rows in a block, and copies are spread out."""
+    Blocks go by content, so a repeated task finds the same rows in a block, and copies are spread out.
+    """
+    spark = docs.sparkSession
     size = docs.agg(F.sum(F.octet_length("text").cast("bigint") + _ROW_BYTES)).first()[0] or 0
-    n_blocks = max(math.ceil(size / _block_bytes(docs)), docs.sparkSession.sparkContext.defaultParallelism)
-    return docs.withColumn("block", F.pmod(F.xxhash64("doc_id", "text_hash"), F.lit(n_blocks))), n_blocks
+    needed = math.ceil(max(size, table_bytes) / int(spark.conf.get(BLOCK_BYTES, str(DEFAULT_BLOCK_BYTES))))
+    n_parts = max(needed, spark.sparkContext.defaultParallelism)
+    blocks = docs.withColumn("block", F.pmod(F.xxhash64("doc_id", "text_hash"), F.lit(n_parts)).cast("int"))
+    return _in_turn(blocks, "block", n_parts), n_parts
+
+
+def _in_turn(rows: DataFrame, part: str, n_parts: int) -> DataFrame:
+    """Give every task as many parts. Hashing so few numbers would give some tasks several times their share."""
+    return rows.repartitionById(min(n_parts, _MAX_TASKS), part)
 
 
 def _ask(blocks: DataFrame, prepare: Prepare, n_shards: int, counted: bool) -> DataFrame:
@@ -125,20 +134,17 @@ def _address(keys: np.ndarray, payload: np.ndarray, block: int, n_shards: int) -
     return shards[offsets[:-1]], np.full(len(offsets) - 1, block), pack(keys, offsets), pack(payload, offsets)
 
 
-def _answer(
-    blocks: DataFrame,
-    messages: DataFrame,
-    reply: Callable[[pa.RecordBatch], Columns],
-    dtype: np.typing.DTypeLike,
-    prepare: Prepare,
-    schema: str,
-) -> DataFrame:
+def _reply(messages: DataFrame, answer: Callable[[pa.RecordBatch], Columns], n_parts: int) -> DataFrame:
+    shards = _in_turn(messages, "shard", n_parts)
+    return _in_turn(map_groups(shards, ["shard"], answer, "shard int, block int, payload binary"), "block", n_parts)
+
+
+def _complete(blocks: DataFrame, replies: DataFrame, dtype: DTypeLike, prepare: Prepare, schema: str) -> DataFrame:
     def complete(block: pa.RecordBatch, replies: pa.RecordBatch) -> Columns:
         keys, finish = prepare(block)
         answers, _ = unpack(replies.sort_by("shard")["payload"], dtype)
         return finish(answers[np.unique(keys, return_inverse=True)[1]])
 
-    replies = map_groups(messages, ["shard"], reply, "shard bigint, block bigint, payload binary")
     return map_groups(blocks, ["block"], complete, schema, beside=replies)
 
 
