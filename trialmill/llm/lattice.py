@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
-from itertools import chain, pairwise
+from itertools import chain, pairwise, starmap
 
 import ahocorasick
 import numpy as np
@@ -85,50 +85,50 @@ class Lattice:
         order = np.argsort(step.astype(np.min_scalar_type(step.max(initial=0))), kind="stable")
         # Every part begins at node 0, which holds the value of the empty path.
         self._start, self._end, self._piece = np.where(self._is_cut[start], 0, start)[order], end[order], piece[order]
-        self._steps = [slice(*bounds) for bounds in pairwise(run_offsets(step[order]).tolist())]
+        # For each step, its edges and its nodes; for each node, the first of its edges within the step.
+        edge_bounds, heads = run_offsets(step[order]), run_offsets(self._end)[:-1]
+        node_bounds = np.searchsorted(heads, edge_bounds)
+        self._nodes, self._heads = self._end[heads], heads - np.repeat(edge_bounds[:-1], np.diff(node_bounds))
+        self._steps = list(zip(*(starmap(slice, pairwise(each.tolist())) for each in (edge_bounds, node_bounds))))
 
     def best_path_lengths(self, scores: np.ndarray, byte_fallback: bool) -> np.ndarray:
-        """The number of tokens on each word's highest-scoring path (Viterbi), without tracing the path.
+        """The number of tokens on each word's highest-scoring path (Viterbi).
 
-        On a tie the edge that starts first wins. An unknown character gives a token per byte, or else one
-        token for a whole run of such characters.
+        Each node carries its best score and the count of the path that has it, so no path is traced back. On a tie
+        the edge that starts first wins. An unknown character gives a token per byte, or else one token for a
+        whole run of such characters.
         """
-        best, count, ends_unknown = (np.zeros(len(self._is_cut), kind) for kind in (float, np.int64, bool))
-        for start, end, piece in self._edges():
-            runs = run_offsets(end)
-            nodes, through = end[runs[:-1]], best[start] + scores[piece]
-            best[nodes] = np.maximum.reduceat(through, runs[:-1])
-            tied = np.flatnonzero(through == best[end])
-            winner = tied[run_offsets(end[tied])[:-1]]
-            n_bytes, before = piece[winner] - self._n_pieces + 1, start[winner]
-            ends_unknown[nodes] = n_bytes > 0
-            added = np.maximum(n_bytes, 1) if byte_fallback else ~(ends_unknown[nodes] & ends_unknown[before])
-            count[nodes] = count[before] + added
+        best = self._sweep(np.maximum, weights := scores[self._piece])
+        tied = np.flatnonzero(best[self._start] + weights == best[self._end])
+        winner = tied[run_offsets(self._end[tied])[:-1]]
+        n_bytes, before = self._piece[winner] - self._n_pieces + 1, self._start[winner]
+        count, ends_unknown = np.zeros(len(best), np.int64), np.zeros(len(best), bool)
+        ends_unknown[self._nodes] = n_bytes > 0
+        added = np.maximum(n_bytes, 1) if byte_fallback else ~(ends_unknown[self._nodes] & ends_unknown[before])
+        for _, nodes in self._steps:
+            count[self._nodes[nodes]] = count[before[nodes]] + added[nodes]
         return self._per_word(count)
 
     def log_marginals(self, log_weights: np.ndarray) -> np.ndarray:
-        """The natural logarithm of the summed weight of all paths through each word."""
-        return self._per_word(self._forward(log_weights))
+        """The natural logarithm of the summed weight of all paths through each word (the forward recursion)."""
+        return self._per_word(self._sweep(np.logaddexp, log_weights[self._piece]))
 
     def expected_uses(self, log_weights: np.ndarray, occurrences: np.ndarray) -> np.ndarray:
         """How often each piece is used on average, if each word occurs so many times."""
-        forward, uses = self._forward(log_weights), []
+        forward = self._sweep(np.logaddexp, weights := log_weights[self._piece])
+        shares = np.exp(forward[self._start] + weights - forward[self._end])
         flow = np.append(0.0, np.repeat(occurrences, np.diff(self._offsets))) * self._is_cut
-        for start, end, piece in self._edges(backwards=True):
-            uses.append(flow[end] * np.exp(forward[start] + log_weights[piece] - forward[end]))
-            flow[start] += uses[-1]
-        return np.bincount(self._piece, np.concatenate([[], *reversed(uses)]), len(log_weights))
-
-    def _forward(self, log_weights: np.ndarray) -> np.ndarray:
-        forward = np.zeros(len(self._is_cut))
-        for start, end, piece in self._edges():
-            heads = run_offsets(end)[:-1]
-            forward[end[heads]] = np.logaddexp.reduceat(forward[start] + log_weights[piece], heads)
-        return forward
-
-    def _edges(self, backwards: bool = False) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        for step in reversed(self._steps) if backwards else self._steps:
-            yield self._start[step], self._end[step], self._piece[step]
+        for edges, _ in reversed(self._steps):
+            flow[self._start[edges]] += flow[self._end[edges]] * shares[edges]
+        return np.bincount(self._piece, flow[self._end] * shares, len(log_weights))
+
+    def _sweep(self, combine: np.ufunc, weights: np.ndarray) -> np.ndarray:
+        """Give each node the combination, over its edges, of the edge's weight plus the value at its start."""
+        values = np.zeros(len(self._is_cut))
+        for edges, nodes in self._steps:
+            through = values[self._start[edges]] + weights[edges]
+            values[self._nodes[nodes]] = combine.reduceat(through, self._heads[nodes])
+        return values
 
     def _per_word(self, at_nodes: np.ndarray) -> np.ndarray:
         return row_sums(np.where(self._is_cut, at_nodes, 0)[1:], self._offsets)
