@@ -1,4 +1,4 @@
-"""Licence phrases and templates."""
+"""Licence phrases and templates. The altered notices are made up for the tests."""
 
 from __future__ import annotations
 

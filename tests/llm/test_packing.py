@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, prose
 from tests.llm.test_token_files import library_ids
 from tests.support import assert_rows, rows_of
-from trialmill.llm.encoding import tokenizer_file
+from trialmill.llm.encoding import Encoding, tokenizer_file
 from trialmill.llm.packing import assemble_sequences, cut_pieces, pack_pieces, plan_best_fit
 from trialmill.llm.queries import WORD_BPE
 
@@ -50,7 +50,7 @@ def test_sequences_hold_every_id_without_gaps(docs):
     draw, capacity, path = Random(5), 512, tokenizer_file(WORD_BPE)
     rows = [*ODD_ROWS, (7, LONG_TEXT), (8, "a " * 511), (9, "a " * 512)]
     rows += [(number, prose(draw, draw.randrange(30))) for number in range(10, 150)]
-    packed = pack_pieces(cut_pieces(docs(rows), path, end_id=1, capacity=capacity), capacity)
+    packed = pack_pieces(cut_pieces(docs(rows), Encoding(path, end_id=1), capacity), capacity)
 
     expected = []
     for (doc_id, _), ids in zip(rows, library_ids(Tokenizer.from_file(path), [text for _, text in rows])):
@@ -70,6 +70,6 @@ def test_any_rows_with_a_length_can_be_packed(docs):
     packed = pack_pieces(pieces, 10)
     assert packed.columns == [*pieces.drop("offset").columns, "sequence_id", "offset"]
     assert_rows(packed.select("sequence_id", "offset"), [(number // 3, number % 3 * 3) for number in range(7)])
-    assert pack_pieces(cut_pieces(docs([]), tokenizer_file(WORD_BPE), 1, 10), 10).count() == 0
+    assert pack_pieces(cut_pieces(docs([]), Encoding(tokenizer_file(WORD_BPE), 1), 10), 10).count() == 0
     with pytest.raises(ValueError, match="3 pieces"):
         pack_pieces(docs([(0,), (11,), (None,), (10,)], "length int"), 10)

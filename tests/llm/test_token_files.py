@@ -18,14 +18,14 @@ from tokenizers import Tokenizer, pre_tokenizers
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, prose
 from tests.support import rows_of
 from trialmill.llm.elias_fano import EliasFano
-from trialmill.llm.encoding import Encoder, tokenizer_file
+from trialmill.llm.encoding import Encoder, Encoding, tokenizer_file
 from trialmill.llm.queries import BYTE_BPE, WORD_BPE
 from trialmill.llm.token_files import TokenShard, read_token_files, write_token_files
 from trialmill.llm.words import WordCache
 
 
-def library_ids(tokenizer: Tokenizer, texts: list[str | None]) -> list[list[int]]:
-    tokenizer.encode_special_tokens = True
+def library_ids(tokenizer: Tokenizer, texts: list[str | None], specials_as_text: bool = False) -> list[list[int]]:
+    tokenizer.encode_special_tokens = specials_as_text
     return [tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
 
 
@@ -49,14 +49,16 @@ def test_elias_fano_is_close_to_the_least_possible_size():
 
 
 @pytest.mark.parametrize("name", [BYTE_BPE, WORD_BPE])
-def test_encoding_word_by_word_gives_the_ids_of_whole_texts(name):
+@pytest.mark.parametrize("specials_as_text", [False, True])
+def test_encoding_word_by_word_gives_the_ids_of_whole_texts(name, specials_as_text):
     draw, definition = Random(2), Path(tokenizer_file(name)).read_text("utf-8")
     parts = [*"   \n\n\r\t\x0b\x1c\x85\xa0\u2003\u3000\0\x7f'.1\xe9\u0301Σ世“", "'s", "the", "Ab"]
-    texts = ["".join(draw.choices([*parts, "<|endoftext|>"], k=draw.randrange(14))) for _ in range(5000)]
-    encoder = Encoder(definition)
+    parts += ["<|endoftext|>", "<|StartOfText|>"]
+    texts = ["".join(draw.choices(parts, k=draw.randrange(14))) for _ in range(5000)]
+    encoder = Encoder(definition, specials_as_text)
     ids, offsets = encoder.encode(pa.array(texts))
     assert encoder.cuts_words
-    expected = library_ids(Tokenizer.from_str(definition), texts)
+    expected = library_ids(Tokenizer.from_str(definition), texts, specials_as_text)
     assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == expected
 
 
@@ -80,7 +82,7 @@ def test_files_hold_every_row_in_id_order(spark, docs, tmp_path, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     draw, target = Random(4), str(tmp_path / "token files 100%")
     rows = [*ODD_ROWS, (50, LONG_TEXT), *[(number, prose(draw, 5)) for number in range(10, 200, 3)]]
-    shards = write_token_files(docs(rows), target, tokenizer_file(BYTE_BPE), end_id=0, shard_ids=500)
+    shards = write_token_files(docs(rows), target, Encoding(tokenizer_file(BYTE_BPE), end_id=0), shard_ids=500)
     found = rows_of(read_token_files(spark, target).orderBy("start"))
 
     expected = library_ids(Tokenizer.from_file(tokenizer_file(BYTE_BPE)), [text for _, text in rows])
@@ -97,12 +99,12 @@ def test_files_hold_every_row_in_id_order(spark, docs, tmp_path, configure):
 
 
 def test_ids_widen_when_they_must_and_nothing_is_overwritten(spark, docs, target):
-    write_token_files(docs([(1, None)]), target, tokenizer_file(BYTE_BPE), end_id=70_000)
+    write_token_files(docs([(1, None)]), target, Encoding(tokenizer_file(BYTE_BPE), end_id=70_000))
     assert rows_of(read_token_files(spark, target)) == [(1, 0, 1, (70_000).to_bytes(4, "little"))]
     with pytest.raises(FileExistsError):
-        write_token_files(docs([]), target, tokenizer_file(BYTE_BPE), end_id=0)
+        write_token_files(docs([]), target, Encoding(tokenizer_file(BYTE_BPE), end_id=0))
 
 
 def test_an_empty_table_gives_no_shards(spark, docs, target):
-    assert write_token_files(docs([]), target, tokenizer_file(BYTE_BPE), end_id=0).count() == 0
+    assert write_token_files(docs([]), target, Encoding(tokenizer_file(BYTE_BPE), end_id=0)).count() == 0
     assert read_token_files(spark, target).count() == 0

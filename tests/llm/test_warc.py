@@ -1,4 +1,4 @@
-"""Archives as the library reads them back, and as Zstandard alone does."""
+"""Archives as the library reads them back, and as Zstandard alone does. Pages and forged headers are made up."""
 
 from __future__ import annotations
 

@@ -1,7 +1,7 @@
 """The columns that operators take from a table of documents, and the way from their verdicts back to its rows.
 
-Operators read ``doc_id`` and ``text`` and ignore all other columns, whatever their names. A null text is an
-empty one. Ids may be null or repeated, so a verdict names its document by ``doc_id`` and ``text_hash`` together.
+Operators read an integer ``doc_id`` and ``text`` and ignore all other columns, whatever their names. A null text is
+an empty one. Ids may be null or repeated, so a verdict names its document by ``doc_id`` and ``text_hash`` together.
 """
 
 from __future__ import annotations

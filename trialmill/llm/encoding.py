@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable
+from dataclasses import dataclass
 from functools import lru_cache
 from itertools import chain
 from pathlib import Path
@@ -20,6 +21,10 @@ Encode = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
 # Texts are cut at the space in this string, so no word can hold it.
 _SEPARATOR = "\0 \x7f"
+
+# The first bytes of all white space in UTF-8.
+_MAY_BEGIN_SPACE = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
+
 _WORDS_PER_CALL = 256
 _PROBE = "It's a  made-up text.\n\nIn the\t2nd line,   of 1999:\n été \u00a0x \u0301y ΟΔΟΣ 世界 !? \r\n end.\nOf it  "
 
@@ -32,40 +37,54 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder, name)
 
 
-def document_encoder(spark: SparkSession, tokenizer_path: str, end_id: int) -> Encode:
-    """A function for tasks that gives the ids of some texts, each followed by ``end_id``, and their offsets.
+@dataclass(frozen=True)
+class Encoding:
+    """A document is the ids that the tokenizer file at ``path`` gives its text, and then ``end_id``.
 
-    No special token is added, and the name of one inside a text is ordinary text. Ids take two bytes where the
-    vocabulary allows, otherwise four. The file is read here, so executors need not have it.
+    No other token is added. The name of a special token inside a text becomes that token, as the library has
+    it, unless ``specials_as_text`` is set. Set it if ``end_id`` is such a token.
     """
-    definition = spark.sparkContext.broadcast(Path(tokenizer_path).read_text("utf-8"))
 
-    def encode(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        ids, offsets = _encoder(definition.value).encode(texts)
-        ids = ids.astype(np.promote_types(ids.dtype, np.min_scalar_type(end_id)), copy=False)
-        return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
+    path: str
+    end_id: int
+    specials_as_text: bool = False
+
+    def for_tasks(self, spark: SparkSession) -> Encode:
+        """A function that gives the ids of some documents in a row, and their offsets.
+
+        Ids take two bytes where they fit, otherwise four. The file is read here, so executors need not have it.
+        """
+        definition = spark.sparkContext.broadcast(Path(self.path).read_text("utf-8"))
 
-    return encode
+        def encode(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+            ids, offsets = _encoder(definition.value, self.specials_as_text).encode(texts)
+            ids = ids.astype(np.promote_types(ids.dtype, np.min_scalar_type(self.end_id)), copy=False)
+            return np.insert(ids, offsets[1:], self.end_id), offsets + np.arange(len(offsets))
+
+        return encode
 
 
 class Encoder:
     """Gives the ids that the tokenizer gives for whole texts.
 
     Byte-level and word-end BPE never merge across the white space before a word, so texts are cut there and
-    the words are cached. A tokenizer that encodes a probe text differently when cut is given whole texts.
+    the words are cached. A tokenizer that encodes a probe text, with all its added tokens, differently when cut is
+    given whole texts.
     """
 
-    def __init__(self, definition: str) -> None:
+    def __init__(self, definition: str, specials_as_text: bool = False) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._whole, self._separating = Tokenizer.from_str(definition), Tokenizer.from_str(definition)
         for tokenizer in (self._whole, self._separating):
             tokenizer.no_truncation()
             tokenizer.no_padding()
-            tokenizer.encode_special_tokens = True
+            tokenizer.encode_special_tokens = specials_as_text
         self._dtype = np.dtype("<u2" if self._whole.get_vocab_size() <= 1 << 16 else "<u4")
         self._separating.add_tokens([AddedToken(_SEPARATOR, normalized=False)])
         self._cache = WordCache(self._encode_words)
-        probe = pa.array([_PROBE])
+        added = [token.content for token in self._whole.get_added_tokens_decoder().values()]
+        self._begins_word = ~np.isin(np.arange(256), [*_MAY_BEGIN_SPACE, *(token.encode()[0] for token in added)])
+        probe = pa.array([" a \n\n".join([*added, _PROBE])])
         self.cuts_words = np.array_equal(self._by_word(probe)[0], self._by_text(probe)[0])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -77,10 +96,14 @@ class Encoder:
         return np.fromiter(chain.from_iterable(ids), self._dtype), offsets_of([len(each) for each in ids])
 
     def _by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        words = cut_words(texts, _is_last_space)
+        words = cut_words(texts, self._is_last_space)
         ids, offsets = unpack(self._cache.lookup(words.distinct).take(words.indices), self._dtype)
         return ids, offsets[words.offsets]
 
+    def _is_last_space(self, data: np.ndarray) -> np.ndarray:
+        """Marks each space or line feed before a byte that can begin neither more white space nor an added token."""
+        return ((data == ord(" ")) | (data == ord("\n"))) & np.roll(self._begins_word[data], -1)
+
     def _encode_words(self, words: pa.Array) -> pa.Array:
         words = words.to_numpy(zero_copy_only=False)
         groups = (words[start : start + _WORDS_PER_CALL] for start in range(0, len(words), _WORDS_PER_CALL))
@@ -92,16 +115,10 @@ class Encoder:
 
 
 @lru_cache(maxsize=1)
-def _encoder(definition: str) -> Encoder:
+def _encoder(definition: str, specials_as_text: bool) -> Encoder:
     """One encoder per worker process, so that its cache serves task after task."""
-    return Encoder(definition)
+    return Encoder(definition, specials_as_text)
 
 
 def _ids(tokenizer: Tokenizer, text: str) -> list[int]:
     return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
-
-
-def _is_last_space(data: np.ndarray) -> np.ndarray:
-    """Marks each space or line feed before a byte that cannot begin more white space in UTF-8."""
-    visible = (data > 0x20) & (data != 0xC2) & ((data < 0xE1) | (data > 0xE3))
-    return ((data == 0x20) | (data == 0x0A)) & np.roll(visible, -1)

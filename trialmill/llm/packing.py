@@ -17,19 +17,19 @@ from pyspark.sql import functions as F
 
 from trialmill.llm.arrays import offsets_of, owners_of, pack, spans
 from trialmill.llm.documents import texts
-from trialmill.llm.encoding import document_encoder
+from trialmill.llm.encoding import Encoding
 from trialmill.llm.tasks import Columns, map_batches, store
 from trialmill.operators.ordering import number_rows
 
 
-def cut_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int) -> DataFrame:
-    """Encode each text, append ``end_id``, and cut it every ``capacity`` ids.
+def cut_pieces(docs: DataFrame, encoding: Encoding, capacity: int) -> DataFrame:
+    """Encode each document, and cut it every ``capacity`` ids.
 
     Returns ``doc_id``, ``piece`` (from 0), ``start`` in the document, ``length`` and ``ids``, which is binary
     with four little-endian bytes for each. A null or empty text is its end id alone. Every row is a document,
     even with a null or repeated id. Other columns are ignored.
     """
-    encode = document_encoder(docs.sparkSession, tokenizer_path, end_id)
+    encode = encoding.for_tasks(docs.sparkSession)
 
     def cut(batch: pa.RecordBatch) -> Columns:
         ids, offsets = encode(batch["text"])

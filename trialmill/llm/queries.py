@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialmill.llm.decontamination import find_leaks
-from trialmill.llm.encoding import tokenizer_file
+from trialmill.llm.encoding import Encoding, tokenizer_file
 from trialmill.llm.extraction import extract_main_text
 from trialmill.llm.licenses import scan_licenses
 from trialmill.llm.likelihood import score_documents
@@ -30,8 +30,8 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
 
 def token_id_files(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write the documents as token files, and give each one's place, length and checksum as read back."""
-    target = target or new_folder(spark, "tokens")
-    write_token_files(read_corpus_table(spark, data_dir, "documents"), target, tokenizer_file(BYTE_BPE), end_id=0)
+    target, encoding = target or new_folder(spark, "tokens"), Encoding(tokenizer_file(BYTE_BPE), end_id=0)
+    write_token_files(read_corpus_table(spark, data_dir, "documents"), target, encoding)
     return read_token_files(spark, target).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
@@ -63,7 +63,7 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packing_layout(docs: DataFrame) -> DataFrame:
     """The layout of any documents in training sequences, with a checksum in place of each piece's ids."""
-    pieces = cut_pieces(docs, tokenizer_file(WORD_BPE), end_id=1, capacity=SEQUENCE_LENGTH)
+    pieces = cut_pieces(docs, Encoding(tokenizer_file(WORD_BPE), end_id=1), SEQUENCE_LENGTH)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_LENGTH)
 
 

@@ -19,7 +19,7 @@ from trialmill.llm import files
 from trialmill.llm.arrays import offsets_of, pack, run_offsets
 from trialmill.llm.documents import texts
 from trialmill.llm.elias_fano import EliasFano
-from trialmill.llm.encoding import Encode, document_encoder
+from trialmill.llm.encoding import Encode, Encoding
 from trialmill.llm.tasks import BATCH_BYTES, Columns, map_partitions
 from trialmill.sources.files import Folder
 
@@ -29,17 +29,15 @@ _MARK = b"TOKIDX01"
 _DOCUMENTS_PER_READ = 1 << 14
 
 
-def write_token_files(
-    docs: DataFrame, folder: str, tokenizer_path: str, end_id: int, shard_ids: int = 1 << 27
-) -> DataFrame:
-    """Encode every text, append ``end_id``, and write the ids to the new ``folder``. Returns one row per shard.
+def write_token_files(docs: DataFrame, folder: str, encoding: Encoding, shard_ids: int = 1 << 27) -> DataFrame:
+    """Encode every document, and write the ids to the new ``folder``. Returns one row per shard.
 
     A null or empty text is its end id alone, and a text of any length stays in one shard, which is closed once
     it has ``shard_ids`` ids. Every row is written: null ids come first, and equal ids go by a hash of the text.
     An empty table gives no shards. Other columns are ignored.
     """
     folder = files.unused_folder(docs.sparkSession, folder)
-    encode = document_encoder(docs.sparkSession, tokenizer_path, end_id)
+    encode = encoding.for_tasks(docs.sparkSession)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for number, first in enumerate(batches):
