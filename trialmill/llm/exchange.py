@@ -29,7 +29,9 @@ Prepare = Callable[[pa.RecordBatch], tuple[np.ndarray, Callable[[np.ndarray], Co
 BLOCK_BYTES, DEFAULT_BLOCK_BYTES = "spark.trialmill.llm.blockBytes", 4 << 20
 BROADCAST_BYTES, DEFAULT_BROADCAST_BYTES = "spark.trialmill.llm.broadcastBytes", 16 << 20
 
-_MESSAGES = "shard int, block int, keys binary, payload binary"
+# The top bits of sorted keys form runs, which compress only if they are stored apart from the random rest.
+_ENTRIES = "top_bits binary, other_bits binary, payload binary"
+_MESSAGES = f"shard int, block int, {_ENTRIES}"
 _MAX_TASKS = 200_000
 _ROW_BYTES = 64
 _NO_BLOCK = -1
@@ -40,7 +42,7 @@ def with_corpus_counts(docs: DataFrame, prepare: Prepare, schema: str) -> DataFr
     blocks, n_parts = _deal(docs)
 
     def count(messages: pa.RecordBatch) -> Columns:
-        keys, offsets = unpack(messages["keys"], np.uint64)
+        keys, offsets = _unpack_keys(messages)
         distinct = pa.array(keys).dictionary_encode().indices.to_numpy()
         totals = np.bincount(distinct, unpack(messages["payload"], np.uint32)[0]).astype(np.int64)
         return messages["shard"], messages["block"], pack(totals[distinct], offsets)
@@ -64,9 +66,9 @@ class HashArrays:
 
         def sorted_array(batch: pa.RecordBatch) -> Columns:
             keys, values = _by_key(*entries(batch))
-            return [len(keys)], pack(keys, [0, len(keys)]), pack(values.astype(np.float64), [0, len(keys)])
+            return [len(keys)], *_pack_keys(keys, [0, len(keys)]), pack(values.astype(np.float64), [0, len(keys)])
 
-        return cls(store(map_batches(rows, sorted_array, "size bigint, keys binary, payload binary"), "hashes"), width)
+        return cls(store(map_batches(rows, sorted_array, f"size bigint, {_ENTRIES}"), "hashes"), width)
 
     def apply(self, docs: DataFrame, prepare: Prepare, schema: str) -> DataFrame:
         """Answer each key with its values, or with zeros if it is absent.
@@ -77,7 +79,7 @@ class HashArrays:
         size = (self.arrays.agg(F.sum("size")).first()[0] or 0) * (8 + row.itemsize)
 
         def entries(arrays: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-            return _by_key(unpack(arrays["keys"], np.uint64)[0], unpack(arrays["payload"], row)[0])
+            return _by_key(_unpack_keys(arrays)[0], unpack(arrays["payload"], row)[0])
 
         if size <= int(spark.conf.get(BROADCAST_BYTES, str(DEFAULT_BROADCAST_BYTES))):
             table = spark.sparkContext.broadcast(entries(as_batch(self.arrays.toArrow())))
@@ -91,7 +93,7 @@ class HashArrays:
         def reply(messages: pa.RecordBatch) -> Columns:
             is_stored = messages["block"].to_numpy() == _NO_BLOCK
             asked = messages.filter(~is_stored)
-            keys, offsets = unpack(asked["keys"], np.uint64)
+            keys, offsets = _unpack_keys(asked)
             return asked["shard"], asked["block"], pack(_find(*entries(messages.filter(is_stored)), keys), offsets)
 
         blocks, n_parts = _deal(docs, table_bytes=size)
@@ -131,7 +133,7 @@ def _address(keys: np.ndarray, payload: np.ndarray, block: int, n_shards: int) -
     """One message per shard. Shards are ranges of keys, so sorted keys only need cutting."""
     shards = ((keys >> np.uint64(32)) * np.uint64(n_shards) >> np.uint64(32)).astype(np.int64)
     offsets = run_offsets(shards)
-    return shards[offsets[:-1]], np.full(len(offsets) - 1, block), pack(keys, offsets), pack(payload, offsets)
+    return shards[offsets[:-1]], np.full(len(offsets) - 1, block), *_pack_keys(keys, offsets), pack(payload, offsets)
 
 
 def _reply(messages: DataFrame, answer: Callable[[pa.RecordBatch], Columns], n_parts: int) -> DataFrame:
@@ -148,6 +150,16 @@ def _complete(blocks: DataFrame, replies: DataFrame, dtype: DTypeLike, prepare:
     return map_groups(blocks, ["block"], complete, schema, beside=replies)
 
 
+def _pack_keys(keys: np.ndarray, offsets: np.ndarray) -> tuple[pa.Array, pa.Array]:
+    quarters = keys.astype("<u8").view("<u2").reshape(-1, 4)
+    return pack(quarters[:, 3], offsets), pack(quarters[:, :3], offsets)
+
+
+def _unpack_keys(entries: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    (top, offsets), (other, _) = (unpack(entries[name], "<u2") for name in ("top_bits", "other_bits"))
+    return np.column_stack([other.reshape(-1, 3), top]).view("<u8").ravel(), offsets
+
+
 def _by_key(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     order = np.argsort(keys)
     return keys[order], values[order]
