@@ -13,8 +13,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, rows_of
+from trialmill.functions.csv_text import body_records
 from trialmill.sources import csv_io, scratch
 from trialmill.sources.catalog import publish_named_table
+from trialmill.sources.csv_records import read_records
 from trialmill.sources.deliveries import read_deliveries
 from trialmill.sources.jdbc import Database, embedded_database
 from trialmill.sources.json_io import read_json_records
@@ -176,6 +178,17 @@ def test_a_file_is_read_in_splits_that_cut_through_quoted_fields(spark, tmp_path
     assert rows_of(export.orderBy("src_row").drop("src_row")) == expected
 
 
+@pytest.mark.parametrize("split_bytes", [9, 70])
+def test_splits_find_the_records_of_the_whole_file_however_quotes_fall(spark, table, tmp_path, configure, split_bytes):
+    configure({"spark.sql.files.maxPartitionBytes": str(split_bytes)})
+    # Made-up noise, with a last line that closes any open field.
+    body = '"a\nheader"\n' + "".join(Random(9).choices(['"', '"', ",", "\n", "\r\n", "x"], k=900)) + '\nx"'
+    (tmp_path / "a.csv").write_bytes(body.encode())
+    ((expected,),) = rows_of(table([[body]], "body string").select(body_records("body")))
+    headers, data = read_records(spark, str(tmp_path))
+    assert rows_of(headers.select("record")) + rows_of(data.orderBy("position").select("record")) == [*zip(expected)]
+
+
 @pytest.mark.parametrize("records_after", [3, 300])
 def test_a_quoted_field_that_never_ends_is_an_error(spark, tmp_path, configure, records_after):
     configure({"spark.sql.files.maxPartitionBytes": "400"})

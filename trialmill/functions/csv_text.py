@@ -36,7 +36,8 @@ def ends_inside_quotes(line: ColumnOrName, begins_inside: bool) -> Column:
 
 def written_fields(record: ColumnOrName) -> Column:
     """The fields of one record, still quoted."""
-    return F.regexp_extract_all(F.concat(F.lit(","), as_column(record)), F.lit(f",({_FIELD})"), 1)
+    matched = F.regexp_extract_all(F.concat(F.lit(","), as_column(record)), F.lit(f",({_FIELD})"), 1)
+    return F.when(as_column(record).contains('"'), matched).otherwise(F.split(record, ","))
 
 
 def unquote(field: Column) -> Column:

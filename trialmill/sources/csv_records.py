@@ -1,24 +1,33 @@
 """Cutting CSV files of any size into records with many tasks, although quoted fields may hold line breaks.
 
 Spark's CSV reader gives such a file to a single task, because a task that starts in the middle cannot know
-whether it is inside quotes. Here files are read as plain lines. A first pass notes of each line only where it
-would end, inside quotes or outside, for either way of beginning. Those two bits compose within a split and then
-across splits, which shows the lines that are not a record by themselves. Only they are shuffled and joined.
-
-They are named by a hash of their text and not by their place, so the passes need not cut the files alike.
+whether it is inside quotes. Here files are read as plain lines. A first pass finds each split's multi-line
+records for both ways in which the split may begin. One summary row per split then shows which way is true.
+Only the lines of those records, and the headers, are shuffled and joined; all others are parsed where they lie.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import groupby
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialmill.functions.csv_text import ends_inside_quotes
+from trialmill.session import small_table
 from trialmill.sources.scratch import materialize
 
+_MIN_SPLITS = "spark.sql.files.minPartitionNum"
+
+# A split of more lines than this, as a compressed file can be, is summarised in parts.
+_PART_LINES = 1 << 20
+
+# A part's quoting is a text with a number and a letter for each line that matters. After the line a field is
+# always Open or always Closed, or the line Swaps the two. A record runs from an opening line to the closing one.
+_MULTI_LINE_RECORD = r" (\d++)[OS](?: \d++O)*+(?: (\d++)[CS])?"
+
 
 class CsvRecords(NamedTuple):
     """The first ``record`` of each file, and all others. A ``position`` sorts by ``file`` and then by place."""
@@ -29,70 +38,76 @@ class CsvRecords(NamedTuple):
 
 def read_records(spark: SparkSession, paths: str | Sequence[str]) -> CsvRecords:
     """Each record may end in LF or CRLF, and empty lines are skipped. A quote that is never closed is an error."""
-    position = F.struct(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("sequence"),
-    )
-    line_hash = F.xxhash64("_metadata.file_path", "value")
-    lines = spark.read.text(paths, lineSep="\n").select(position.alias("position"), "value", line_hash.alias("line"))
-
-    is_special = F.col("begins_inside") | F.col("ends_inside") | (F.col("record_no") == 0)
-    special = materialize(_place_lines(lines).where(is_special).select("line"), "csv-lines")
-    # Leaving out lines that are whole records does not change where the others begin and end.
-    text = F.array_join(F.sort_array(F.collect_list(F.struct("position", "value")))["value"], "\n")
-    grouped = _place_lines(lines.join(special, "line", "left_semi")).groupBy("file", "record_no")
-    joined = materialize(grouped.agg(F.min("position").alias("position"), _record(text)), "csv-records")
-    plain = lines.join(special, "line", "left_anti").where(~_is_empty()).select("position", _record(F.col("value")))
-    headers, others = (joined.where(test).select(*plain.columns) for test in ("record_no = 0", "record_no > 0"))
-    return CsvRecords(headers, plain.union(others))
-
-
-def _place_lines(lines: DataFrame) -> DataFrame:
-    """Add ``record_no`` (from 0 in each ``file``), ``begins_inside`` and ``ends_inside``; drop empty records."""
-    in_split = Window.partitionBy("file", "block").orderBy("position.sequence")
-    step = F.array(ends_inside_quotes("value", begins_inside=False), ends_inside_quotes("value", begins_inside=True))
-    marked = lines.select("*", "position.file", "position.block", step.alias("step"), _is_empty().alias("empty"))
-    local = _compose(marked, in_split)
-    closes = [(~F.col("reached")[start] & ~F.col("empty")).cast("int") for start in (0, 1)]
-    splits = local.groupBy("file", "block").agg(
-        F.max_by("reached", "position.sequence").alias("step"), F.array(*map(F.sum, closes)).alias("closed")
+    # All passes must number the lines alike, so the splits may not follow the number of live executors.
+    spark.conf.set(_MIN_SPLITS, spark.conf.get(_MIN_SPLITS, None) or spark.sparkContext.defaultParallelism)
+    place = "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id()
+    lines = spark.read.text(paths, lineSep="\n").select(*place, "value").toDF("file", "block", "line", "value")
+    position = F.struct("file", "block", "line")
+
+    parts = materialize(_summarize(lines), "csv-parts")
+    beginnings = small_table(spark, _beginnings(parts), "first bigint, continues bigint, header bigint")
+    text = F.array_join(F.sort_array(F.collect_set(F.struct(position, "value")))["value"], "\n")
+    by_record = lines.join(_lines_to_join(parts.join(beginnings, "first")), "line").groupBy("owner")
+    joined = by_record.agg(F.min(position), _record(text), F.bool_or("is_header"), F.collect_set("line"))
+    joined = materialize(joined.toDF("owner", "position", "record", "is_header", "lines"), "csv-records")
+    plain = lines.join(joined.select(F.explode("lines").alias("line")), "line", "left_anti").where(~_is_empty())
+    headers, others = (joined.where(test).select("position", "record") for test in ("is_header", "NOT is_header"))
+    return CsvRecords(headers, others.union(plain.select(position, _record(F.col("value")))))
+
+
+def _summarize(lines: DataFrame) -> DataFrame:
+    """Each part's ``first``, first ``filled`` and ``last`` line, and its multi-line ``records`` either way.
+
+    Those for a part that begins inside quotes come second. The ``end`` of a record is null if a later part has it.
+    """
+    opens, stays_open = (ends_inside_quotes("value", begins_inside) for begins_inside in (False, True))
+    letter = F.get(F.lit(["C", None, "S", "O"]), 2 * opens.cast("int") + stays_open.cast("int"))
+    mark = F.concat(F.lit(" "), F.lpad(F.col("line").cast("string"), 19, "0"), letter)
+    parts = lines.groupBy("file", "block", F.floor(F.col("line") / _PART_LINES)).agg(
+        F.min("line").alias("first"),
+        F.min(F.when(~_is_empty(), F.col("line"))).alias("filled"),
+        F.max("line").alias("last"),
+        F.array_join(F.sort_array(F.collect_list(mark)), "").alias("quoting"),
     )
 
-    in_file = Window.partitionBy("file").orderBy("block")
-    unclosed = F.raise_error(F.concat("file", F.lit(" ends inside a quoted field")))
-    is_unclosed = F.lead("block").over(in_file).isNull() & F.col("reached")[0]
-    begins = F.when(is_unclosed, unclosed).otherwise(F.lag(F.col("reached")[0], 1, False).over(in_file))
-    splits = _compose(splits, in_file).withColumn("start", begins.cast("int"))
-    start = F.col("start")
-    starts = splits.select("file", "block", start, _sum_before(F.col("closed")[start], in_file).alias("earlier"))
-
-    before = {
-        "before": F.coalesce(F.lag("reached").over(in_split), F.array(F.lit(False), F.lit(True))),
-        "closed": F.array(*[_sum_before(each, in_split) for each in closes]),
-    }
-    placed = {
-        "record_no": F.col("earlier") + F.col("closed")[start],
-        "begins_inside": F.col("before")[start],
-        "ends_inside": F.col("reached")[start],
-    }
-    resolved = local.withColumns(before).join(starts, ["file", "block"]).withColumns(placed)
-    return resolved.where(F.col("begins_inside") | ~F.col("empty"))
-
-
-def _compose(rows: DataFrame, window: WindowSpec) -> DataFrame:
-    """A ``step`` says whether a row ends inside quotes if it begins outside, and if inside. ``reached`` says the
-    same of all rows so far. A step fixes the state, swaps it or keeps it, so only swaps since the last fix count.
-    """
-    from_outside, from_inside = F.col("step")[0], F.col("step")[1]
-    swaps = F.count_if(from_outside & ~from_inside).over(window)
-    fixed = F.last(F.when(from_outside == from_inside, from_outside.cast("int") + F.col("swaps")), True).over(window)
-    reached = F.array(*[(F.coalesce(fixed, F.lit(start)) + F.col("swaps")) % 2 == 1 for start in (0, 1)])
-    return rows.withColumn("swaps", swaps).withColumn("reached", reached)
+    def records(quoting: Column) -> Column:
+        bounds = [F.regexp_extract_all(quoting, F.lit(_MULTI_LINE_RECORD), group) for group in (1, 2)]
+        return F.arrays_zip(*bounds).try_cast("array<struct<start: bigint, end: bigint>>")
+
+    either_way = F.array(records(F.col("quoting")), records(F.format_string(" %dO%s", "first", "quoting")))
+    return parts.select("file", "block", "first", "filled", "last", either_way.alias("records"))
+
+
+def _beginnings(parts: DataFrame) -> Iterator[tuple[int, int | None, int | None]]:
+    """For each part: its first line, that of the record that it continues, and that of the header if it has it."""
+    last_records = F.transform("records", lambda records: F.try_element_at(records, F.lit(-1)))
+    summaries = sorted(parts.select("file", "block", "first", "filled", last_records.alias("ending")).collect())
+    for file, of_file in groupby(summaries, key=lambda part: part.file):
+        unfinished, has_header = None, False
+        for part in of_file:
+            yield part.first, unfinished, None if has_header else part.filled
+            has_header |= part.filled is not None
+            last = part.ending[unfinished is not None]
+            if last is None or last.end is not None:
+                unfinished = None
+            elif unfinished is None or last.start > part.first:
+                unfinished = last.start
+        if unfinished is not None:
+            raise ValueError(f"{file} ends inside a quoted field")
+
+
+def _lines_to_join(parts: DataFrame) -> DataFrame:
+    """Each ``line`` of a header or a multi-line record, with the record's first line as its ``owner``."""
+    shape = "struct<owner: bigint, start: bigint, end: bigint, is_header: boolean>"
 
+    def span(record: Column, place: Column) -> Column:
+        owner = F.coalesce(F.when(place == 0, F.col("continues")), record["start"])
+        return F.struct(owner, record["start"], F.coalesce(record["end"], "last"), F.lit(False)).cast(shape)
 
-def _sum_before(value: Column, window: WindowSpec) -> Column:
-    return F.sum(value).over(window) - value
+    spans = F.transform(F.col("records")[F.isnotnull("continues").cast("int")], span)
+    header = F.struct("header", "header", "header", F.lit(True)).cast(shape)
+    spanned = parts.select(F.inline(F.array_append(spans, header)))
+    return spanned.select("owner", "is_header", F.explode(F.sequence("start", "end")).alias("line"))
 
 
 def _is_empty() -> Column:
@@ -100,4 +115,4 @@ def _is_empty() -> Column:
 
 
 def _record(text: Column) -> Column:
-    return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text).alias("record")
+    return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
