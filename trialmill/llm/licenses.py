@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from trialmill.llm.documents import texts
 from trialmill.llm.license_templates import PHRASES, Template, standard_templates
 
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+_SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _RARE_WORDS_PER_TEMPLATE = 3
 _INDEX = "map<string, array<struct<template: int, offset: int>>>"
 _TEMPLATES = """array<struct<
@@ -50,7 +50,7 @@ def scan_licenses(
     """
     templates = templates or standard_templates()
     lower = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
-    files = texts(docs).select("doc_id", F.regexp_extract_all(lower, F.lit(_WORD), 0).alias("words"))
+    files = texts(docs).select("doc_id", F.array_remove(F.split(lower, _SEPARATORS), "").alias("words"))
     idf = _inverse_frequencies(files, {word for template in templates for word in _words(template.text)})
     index = _rare_word_index(templates, idf)
 
@@ -80,11 +80,12 @@ def scan_licenses(
 
 
 def _words(text: str) -> list[str]:
-    return re.findall(_WORD, text.translate(str.maketrans(string.ascii_uppercase, string.ascii_lowercase)))
+    lower = text.translate(str.maketrans(string.ascii_uppercase, string.ascii_lowercase))
+    return [word for word in re.split(_SEPARATORS, lower) if word]
 
 
 def _inverse_frequencies(files: DataFrame, vocabulary: set[str]) -> dict[str, float]:
-    present = files.select(F.explode_outer(F.array_intersect("words", F.lit(sorted(vocabulary)))).alias("word"))
+    present = files.select(F.explode(F.array_intersect("words", F.lit(sorted(vocabulary)))).alias("word"))
     frequencies, n_files = dict(present.groupBy("word").count().collect()), files.count()
     return {word: 1 + math.log((1 + n_files) / (1 + frequencies.get(word, 0))) for word in vocabulary}
 
