@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from trialmill.functions import quoted
 from trialmill.functions.csv_text import CELL_TYPES, record_fields, unquote, widest_type, written_fields
-from trialmill.functions.text import empty_to_null, header_cell, missing_to_null
+from trialmill.functions.text import header_cell, missing_to_null
 from trialmill.operators.columns import normalized_names
 from trialmill.sources.csv_records import read_records
 
@@ -36,16 +36,16 @@ def read_export(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """
     records = read_records(spark, paths)
     header = F.transform(record_fields("record"), header_cell)
-    lowest, highest = records.headers.select(header.alias("names")).agg(F.min("names"), F.max("names")).first()
-    if lowest is None:
+    headers = [row[0] for row in records.headers.select(header).distinct().take(2)]
+    if not headers:
         raise NoHeaderError(f"{paths} has no header")
-    if lowest != highest:
-        raise ValueError(f"{paths} has files with different headers, such as {lowest} and {highest}")
-    names, fields = normalized_names(lowest), F.col("fields")
-    cells = [unquote(empty_to_null(F.get(fields, place))) for place in range(len(names))]
+    if len(headers) > 1:
+        raise ValueError(f"{paths} has files with different headers, such as {headers[0]} and {headers[1]}")
+    names, fields = normalized_names(headers[0]), F.col("fields")
+    cells = F.transform(written_fields("record"), lambda field: F.when(field != "", unquote(field)))
     # As a generator, the split is not repeated for every column by filters that Spark pushes down.
-    split = records.data.select("position", F.explode(F.array(written_fields("record"))).alias("fields"))
-    rows = split.select("position", *cells, F.array_size(fields) > len(names))
+    split = records.data.select("position", F.explode(F.array(cells)).alias("fields"))
+    rows = split.select("position", *[F.get(fields, at) for at in range(len(names))], F.array_size(fields) > len(names))
     if POSITION in names:
         own_numbers = rows.toDF("file position", *names, OVERLONG).drop("file position")
         return own_numbers.withColumn(POSITION, F.col(POSITION).cast("bigint"))
