@@ -21,7 +21,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trialmill.llm.arrays import hash_columns, offsets_of, owners_of, pack, row_sums, run_offsets, spans, unpack
@@ -38,7 +38,13 @@ _PROFILES = (
     "size bigint, total double, centrality double, shingles binary, weights binary, buckets array<bigint>"
 )
 _TOLERANCE = 1e-9
-_MIN_TILE_SIZE = 256
+
+# A text counts as at least so many shingles of a tile. Until tiles are full, a group is cut into so many, which
+# keeps many tasks busy, but none of fewer texts than that.
+_MIN_TEXT_SIZE, _WANTED_TILES, _MIN_TILE_TEXTS = 256, 32, 64
+
+# The most promising partners are verified first, since one link to a group spares all its other members.
+_FIRST_PARTNERS = 4
 
 
 @dataclass(frozen=True)
@@ -46,14 +52,14 @@ class Similarity:
     """Texts are near copies if their bags of ``shingle_words`` words are at least ``threshold`` alike.
 
     They share a bucket with probability 1 - (1 - s ** rows) ** bands at similarity s: 99.9% at 0.8 by default.
-    A task compares two tiles of about ``tile_shingles`` each.
+    A task compares two tiles of at most about ``tile_shingles`` each.
     """
 
     shingle_words: int = 5
     threshold: float = 0.8
     bands: int = 24
     rows: int = 6
-    tile_shingles: int = 1 << 17
+    tile_shingles: int = 1 << 19
 
 
 def inverse_frequency(frequencies: np.ndarray, n_docs: int) -> np.ndarray:
@@ -158,10 +164,13 @@ def _links(profiles: DataFrame, similarity: Similarity) -> DataFrame:
 def _compare(members: DataFrame, profiles: DataFrame, similarity: Similarity) -> DataFrame:
     """Compare each group's probes with all of its bags. ``members`` are (group, bag, leader, size, is a probe)."""
     members = members.toDF("group", "bag", "leader", "size", "probes")
-    tiles = F.greatest("size", F.lit(_MIN_TILE_SIZE)) / similarity.tile_shingles
-    grids = members.groupBy("group").agg(
-        F.ceil(F.sum(F.when(F.col("probes"), tiles))).alias("rows"), F.ceil(F.sum(tiles)).alias("columns")
-    )
+    texts_per_tile = F.greatest(F.count("*") / _WANTED_TILES, F.lit(_MIN_TILE_TEXTS))
+
+    def tiles(chosen: Column) -> Column:
+        size = F.sum(F.when(chosen, F.greatest("size", F.lit(_MIN_TEXT_SIZE))))
+        return F.ceil(F.greatest(size / similarity.tile_shingles, F.count_if(chosen) / texts_per_tile))
+
+    grids = members.groupBy("group").agg(tiles(F.col("probes")).alias("rows"), tiles(F.lit(True)).alias("columns"))
     members = members.join(store(grids.where(F.col("columns") > 1), "grids"), "group", "left").fillna(1)
     # A bag goes to every cell of its column, and a probe also to every cell of its row.
     row, column = (F.pmod(F.xxhash64("bag", F.lit(side)), F.col(side)) for side in ("rows", "columns"))
@@ -189,20 +198,38 @@ def _link_tile(threshold: float, tile: pa.RecordBatch) -> Columns:
     probes, answers = (np.flatnonzero(tile[role].to_numpy(zero_copy_only=False)) for role in ("probes", "answers"))
     probe_weights, links = np.zeros(len(features), np.float32), []
 
-    def suffices(overlap: np.ndarray, probe: int, others: np.ndarray) -> np.ndarray:
-        return overlap >= threshold * (totals[probe] + totals[others] - overlap)
+    def similarities(overlap: np.ndarray, probe: int, others: np.ndarray) -> np.ndarray:
+        return overlap / (totals[probe] + totals[others] - overlap)
 
-    for probe in probes:
-        others = answers[groups[answers] != groups[probe]]
-        others = others[suffices(np.minimum(shared[probe], shared[others]), probe, others)]
-        if not len(others):
-            continue
+    def overlaps(probe: int, others: np.ndarray) -> np.ndarray:
         own, theirs = slice(offsets[probe], offsets[probe + 1]), spans(offsets[others], sizes[others])
         probe_weights[features[own]] = weights[own]
-        overlap = row_sums(np.minimum(probe_weights[features[theirs]], weights[theirs]), offsets_of(sizes[others]))
+        smaller = np.minimum(probe_weights[features[theirs]], weights[theirs])
         probe_weights[features[own]] = 0
-        alike = others[suffices(overlap, probe, others)]
-        joined, first = np.unique(groups[alike], return_index=True)
-        links += [(probe, other) for other in alike[first]]
-        groups[np.isin(groups, joined)] = groups[probe]
+        return row_sums(smaller, offsets_of(sizes[others]))
+
+    for probe, bounds in zip(probes, _overlap_bounds(features, weights, offsets, probes, answers)):
+        bounds = np.minimum(bounds, np.minimum(shared[probe], shared[answers]))
+        hopes = np.where(groups[answers] == groups[probe], 0, similarities(bounds, probe, answers))
+        hopeful = np.flatnonzero(hopes >= threshold)
+        for others in np.split(answers[hopeful[np.argsort(-hopes[hopeful])]], [_FIRST_PARTNERS]):
+            if len(others := others[groups[others] != groups[probe]]):
+                alike = others[similarities(overlaps(probe, others), probe, others) >= threshold]
+                joined, first = np.unique(groups[alike], return_index=True)
+                links += [(probe, other) for other in alike[first]]
+                groups[np.isin(groups, joined)] = groups[probe]
     return [tile["leader"].take(ends) for ends in np.array(links, np.int64).reshape(-1, 2).T]
+
+
+def _overlap_bounds(
+    features: np.ndarray, weights: np.ndarray, offsets: np.ndarray, probes: np.ndarray, answers: np.ndarray
+) -> np.ndarray:
+    """At least the weight that each probe shares with each answer, from one matrix product.
+
+    Features are summed in bins. What two texts share in a bin is at most the geometric mean of their sums there.
+    """
+    n_texts = len(offsets) - 1
+    n_bins = 4 * len(features) // n_texts
+    sums = np.bincount(owners_of(offsets) * n_bins + features % n_bins, weights, n_texts * n_bins)
+    roots = np.sqrt(sums).reshape(n_texts, n_bins)
+    return roots[probes] @ roots[answers].T
