@@ -42,6 +42,7 @@ def test_the_suffix_array_equals_sorting_the_suffixes():
         ("<div><a href=/>Home</a> | <a href=/a>About</a></div><p>See <a href=/b>this</a> page</p>", "See this page"),
         ("<h2 id=related-work>Work</h2><pre><span class=comment>// why</span></pre>", "Work // why"),
         ("\ufeff</div></p><![broken]><p>Text<a href='cut", "Text"),
+        pytest.param(f"&#{'0' * 5000}65;&#{'9' * 5000};", "A\N{REPLACEMENT CHARACTER}", id="long references"),
         pytest.param("<div>" * 20_000 + "Deep" + "</span>" * 20_000, "Deep", id="deeply nested"),
     ],
 )

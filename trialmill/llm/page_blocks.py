@@ -41,6 +41,7 @@ _COMMENTS_HEADING = re.compile(
 )
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _TAG_START = re.compile(r"<[A-Za-z/!]")
+_OVERLONG_REFERENCE = re.compile(r"&#(?=\d{9})0*(\d{1,8})\d*")
 _MAX_LINK_SHARE = 2 / 3
 _MIN_PLACE_SHARE = 0.1
 
@@ -58,6 +59,8 @@ def main_blocks(html: str) -> tuple[Place, list[str]]:
 
     Character references are decoded, and white space becomes single spaces. Broken markup is tolerated.
     """
+    # Python refuses numbers of thousands of digits. Eight are already beyond the last character.
+    html = _OVERLONG_REFERENCE.sub(r"&#\1", html)
     cut_off_tag = _TAG_START.search(html, html.rfind(">") + 1)
     reader = _BlockReader()
     reader.feed((html[: cut_off_tag.start()] if cut_off_tag else html).removeprefix("\ufeff"))
