@@ -17,6 +17,7 @@ from trialmill.loading.warehouse import load_export
 from trialmill.model import Warehouse
 from trialmill.quality.findings import sample_failures
 from trialmill.queries import named_queries
+from trialmill.sources.csv_io import read_export
 from trialmill.sources.store import open_store
 from trialmill.sources.tables import read_table
 from trialmill.streaming import status_summary
@@ -118,6 +119,12 @@ def test_filters_on_a_loaded_warehouse_skip_stored_studies(spark, folder, target
         assert 0 < rows_scanned(find_studies(warehouse, search), "brief_title") < share * stored
 
 
+def test_single_line_records_are_parsed_without_a_shuffle(spark, tmp_path, plan, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "20k"})
+    (tmp_path / "a.csv").write_text('x,y\n"two\nlines",1\n' + "one line,2\n" * 50_000)
+    assert "partitioning" not in plan(read_export(spark, str(tmp_path)))
+
+
 def test_a_small_merge_does_not_shuffle_the_studies(spark, folder, plan, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "20k"})
     studies, changes = (read_table(spark, folder("sf0.1"), name) for name in ("studies", "study_changes"))

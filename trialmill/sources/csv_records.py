@@ -47,10 +47,11 @@ def read_records(spark: SparkSession, paths: str | Sequence[str]) -> CsvRecords:
     parts = materialize(_summarize(lines), "csv-parts")
     beginnings = small_table(spark, _beginnings(parts), "first bigint, continues bigint, header bigint")
     text = F.array_join(F.sort_array(F.collect_set(F.struct(position, "value")))["value"], "\n")
-    by_record = lines.join(_lines_to_join(parts.join(beginnings, "first")), "line").groupBy("owner")
-    joined = by_record.agg(F.min(position), _record(text), F.bool_or("is_header"), F.collect_set("line"))
-    joined = materialize(joined.toDF("owner", "position", "record", "is_header", "lines"), "csv-records")
-    plain = lines.join(joined.select(F.explode("lines").alias("line")), "line", "left_anti").where(~_is_empty())
+    # Stored, these line numbers have a true size, by which Spark decides to broadcast them.
+    owners = materialize(_lines_to_join(parts.join(beginnings, "first")), "csv-owners")
+    joined = lines.join(owners, "line").groupBy("owner").agg(F.min(position), _record(text), F.bool_or("is_header"))
+    joined = materialize(joined.toDF("owner", "position", "record", "is_header"), "csv-records")
+    plain = lines.join(owners, "line", "left_anti").where(~_is_empty())
     headers, others = (joined.where(test).select("position", "record") for test in ("is_header", "NOT is_header"))
     return CsvRecords(headers, others.union(plain.select(position, _record(F.col("value")))))
 
