@@ -33,7 +33,8 @@ def edited(draw: Random, item: list[str], edits: int) -> list[str]:
 def test_the_bit_parallel_distance_equals_the_table():
     for draw in map(Random, range(400)):
         pattern, text = draw.choices(range(3), k=draw.randint(1, 80)), draw.choices(range(3), k=draw.randrange(90))
-        assert closest_match(pattern, text) == table_match(pattern, text)
+        in_strips = closest_match(pattern, text, strip_rows=draw.randint(1, 20))
+        assert closest_match(pattern, text) == in_strips == table_match(pattern, text)
 
 
 def test_a_walk_copies_its_string_in_order_with_repeats():
@@ -60,6 +61,26 @@ def test_recall_at_the_edit_limit_and_no_false_match(docs):
     assert sum(150 <= doc_id < 450 for doc_id, _ in found) >= rules.recall * 300
 
 
+def test_long_items_are_found_by_their_parts_and_verified_whole(docs):
+    draw, rules = Random(14), LeakRules()
+    items, texts = [words(draw, length) for length in (97, 161, 400, 1000, 5000)], []
+    for item in items:
+        limit = rules.max_edits(len(item))
+        within = [item, item[limit:], item[:-limit], *(edited(draw, item, limit) for _ in range(4))]
+        beyond = [item[: len(item) // 2], item[len(item) // 2 :] + item[: len(item) // 2], edited(draw, item, 2 * limit)]
+        texts += [words(draw, draw.choice([0, 300])) + each + words(draw, 20) for each in within + beyond]
+    truth = {(n, n // 10): closest_match(items[n // 10], text) for n, text in enumerate(texts) if n % 10 < 7}
+
+    leaks = find_leaks(docs(enumerate(map(" ".join, texts))), docs(enumerate(map(" ".join, items)), ITEMS))
+    found = leaks.select("doc_id", "item_id", "edit_distance", "end_word")
+    assert_rows(found, [(*pair, *match) for pair, match in truth.items()])
+
+
+def test_a_whole_book_can_be_an_item(docs):
+    corpus = docs([(1, f"Start {LONG_TEXT} end"), (2, LONG_TEXT[:50_000])])
+    assert_rows(find_leaks(corpus, docs([(7, LONG_TEXT)], ITEMS)).drop("text_hash"), [(1, 7, 0, 300_000, 300_001)])
+
+
 def test_odd_rows_on_both_sides_with_the_benchmark_in_blocks(docs):
     # The questions are made up for the test.
     question = "Which of these rivers flows north through the old capital?"

@@ -13,6 +13,7 @@ from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cache
+from itertools import accumulate
 
 import numpy as np
 
@@ -21,6 +22,7 @@ from trialmill.llm.arrays import hash_columns, mix
 _KEYS_PER_WALK, _POSITIONS_PER_KEY = 6, 4
 _TRIALS, _WALKS_AT_ONCE, _MAX_WALKS = 1000, 2, 4096
 _CELLS_AT_ONCE = 1 << 19
+_ROWS_AT_ONCE = 1 << 14
 
 
 @dataclass(frozen=True)
@@ -79,25 +81,35 @@ def calibrate(width: int, length: int, edits: int, recall: float) -> Walks:
     return Walks(width, np.hstack([each.coins for each in drawn]), np.dstack([each.positions for each in drawn]))
 
 
-def closest_match(pattern: Sequence[int], text: Sequence[int]) -> tuple[int, int]:
+def closest_match(pattern: Sequence[int], text: Sequence[int], strip_rows: int = _ROWS_AT_ONCE) -> tuple[int, int]:
     """The least edit distance from ``pattern`` to a part of ``text``, and where the first such part ends.
 
+    The distance table is filled in strips of ``strip_rows`` symbols of the pattern, which bounds the memory.
+    """
+    steps = [0] * len(text)
+    for first in range(0, len(pattern), strip_rows):
+        steps = list(_steps_below(pattern[first : first + strip_rows], text, steps))
+    return min((distance, end) for end, distance in enumerate(accumulate(steps, initial=len(pattern))))
+
+
+def _steps_below(strip: Sequence[int], text: Sequence[int], steps_above: Sequence[int]) -> Iterator[int]:
+    """How the distance changes from column to column below a strip, given how it does above.
+
     This is the bit-parallel recurrence of Myers (1999): the bits say where a column of the distance table
     rises or falls from row to row.
     """
     places: dict[int, int] = defaultdict(int)
-    for place, symbol in enumerate(pattern):
+    for place, symbol in enumerate(strip):
         places[symbol] |= 1 << place
-    last_row, all_rows = 1 << len(pattern) - 1, (1 << len(pattern)) - 1
-    rises, falls, distance, best = all_rows, 0, len(pattern), (len(pattern), 0)
-    for end, symbol in enumerate(text, start=1):
-        equal = places.get(symbol, 0)
+    last_row, all_rows = 1 << len(strip) - 1, (1 << len(strip)) - 1
+    rises, falls = all_rows, 0
+    for symbol, step in zip(text, steps_above):
+        equal = places.get(symbol, 0) | (step < 0)
         level = (((equal & rises) + rises) ^ rises) | equal | falls
         grows, shrinks = falls | ~(level | rises), rises & level
-        distance += bool(grows & last_row) - bool(shrinks & last_row)
-        rises, falls = (shrinks << 1 | ~(level | grows << 1)) & all_rows, grows << 1 & level & all_rows
-        best = min(best, (distance, end))
-    return best
+        yield bool(grows & last_row) - bool(shrinks & last_row)
+        grows, shrinks = grows << 1 | (step > 0), shrinks << 1 | (step < 0)
+        rises, falls = (shrinks | ~(level | grows)) & all_rows, grows & level & all_rows
 
 
 def _edit(symbols: list[int], length: int, edits: int, random: np.random.Generator) -> list[int]:

@@ -5,6 +5,9 @@ document, and is looked up among the items by the keys of ``cgk``. Each collisio
 distance of the whole item. An edit destroys at most two of a window's word pairs, so windows with too few pairs
 that occur in the benchmark cannot match and are not embedded.
 
+Walks over long strings drift too far apart, so a long item is indexed in equal parts. If the item is within its
+share of edits, so is at least one of its parts, and that part's place gives the place of the whole.
+
 The index is broadcast in blocks of a measured size, and documents are never shuffled.
 """
 
@@ -22,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trialmill.llm.arrays import hash_windows, offsets_of, run_offsets, spans
+from trialmill.llm.arrays import hash_windows, offsets_of, owners_of, run_offsets, spans
 from trialmill.llm.cgk import calibrate, closest_match
 from trialmill.llm.documents import texts, whole_text, without
 from trialmill.llm.tasks import Columns, as_batch, map_batches, store
@@ -38,12 +41,14 @@ class LeakRules:
     """An item leaks if a passage is within ``max_edit_share`` of its length in word edits.
 
     Items of fewer than ``min_words`` are too common to be evidence. An unedited item is always found, and one at
-    the edit limit with probability ``recall``. Each ``block_bytes`` of the benchmark cost one pass over the corpus.
+    the edit limit with probability ``recall``. Items of more than ``window_words`` are indexed in parts. Each
+    ``block_bytes`` of the benchmark cost one pass over the corpus.
     """
 
     max_edit_share: float = 0.2
     min_words: int = 8
     recall: float = 0.95
+    window_words: int = 96
     block_bytes: int = 4 << 20
 
     def max_edits(self, length: int) -> int:
@@ -56,9 +61,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRul
 
     Words are runs of letters and digits in any case. ``edit_distance`` is that of the closest passage found, and
     ``end_word`` the number of words up to the end of the first such passage. ``text_hash`` tells documents of
-    one id apart. Null and empty texts match nothing, and long ones are searched whole. Null ids are passed
-    through, repeated rows on either side repeat their matches, an empty table on either side gives no rows, and
-    other columns are ignored.
+    one id apart. Null and empty texts match nothing, and long ones on either side are compared whole. Null ids are
+    passed through, repeated rows on either side repeat their matches, an empty table on either side gives no rows,
+    and other columns are ignored.
     """
     items = benchmark.select(F.col("item_id").cast("bigint"), whole_text().alias("text"))
     size = items.agg(F.sum(F.greatest(F.octet_length("text"), F.lit(_MIN_ITEM_BYTES)))).first()[0] or 1
@@ -90,53 +95,64 @@ class ItemIndex:
         words, by_class = folded_words(items), defaultdict(list)
         self._rules, self._symbols, self._offsets = rules, words.hashes(), words.offsets
         self._pairs = _Sieve(hash_windows(self._symbols, 2))
-        for item in np.flatnonzero(words.counts >= max(rules.min_words, 1)):
-            by_class[_length_class(int(words.counts[item]))].append(item)
+        n_parts = -(-words.counts // rules.window_words)
+        self._item_of = item = owners_of(offsets_of(n_parts))
+        self._lead = words.counts[item] * spans(np.zeros_like(n_parts), n_parts) // n_parts[item]
+        bounds = np.append(words.offsets[item] + self._lead, len(self._symbols))
+        for part in np.flatnonzero(words.counts[item] >= rules.min_words):
+            by_class[_length_class(int(bounds[part + 1] - bounds[part]))].append(part)
         self._classes = [
-            _ClassIndex(self._symbols, self._offsets, np.array(members), lengths, rules)
-            for lengths, members in by_class.items()
+            _ClassIndex(self._symbols, bounds, np.array(parts), lengths, rules) for lengths, parts in by_class.items()
         ]
 
     def search(self, texts: pa.Array) -> Iterator[tuple[int, int, int, int, int]]:
         """Each verified (text number, item number, edit distance, item length, end of the passage)."""
         words = folded_words(texts)
         symbols = words.hashes()
-        pairs_before = offsets_of(self._pairs.may_hold(hash_windows(symbols, 2)))
-        for each in self._classes:
-            item, start = each.collisions(symbols, words.offsets, pairs_before)
-            text = np.searchsorted(words.offsets, start, side="right") - 1
-            for first, end in pairwise(run_offsets(item, text)):
-                pattern = self._symbols[self._offsets[item[first]] : self._offsets[item[first] + 1]].tolist()
-                begin, finish = words.offsets[text[first]], words.offsets[text[first] + 1]
-                allowed = self._rules.max_edits(len(pattern))
-                distance, place = _verify(pattern, symbols[begin:finish], start[first:end] - begin, allowed)
+        item, text, start = self._candidates(symbols, words.offsets)
+        for first, end in pairwise(run_offsets(item, text)):
+            pattern = self._symbols[self._offsets[item[first]] : self._offsets[item[first] + 1]]
+            whole = symbols[words.offsets[text[first]] : words.offsets[text[first] + 1]]
+            allowed = self._rules.max_edits(len(pattern))
+            if len(whole) >= len(pattern) - allowed:
+                distance, place = _verify(pattern, whole, start[first:end], allowed)
                 if distance <= allowed:
                     yield text[first], item[first], distance, len(pattern), place
 
+    def _candidates(self, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Three rows, sorted together: an item, a text, and where in that text the item would begin."""
+        pairs_before, found = offsets_of(self._pairs.may_hold(hash_windows(symbols, 2))), [np.zeros((3, 0), np.int64)]
+        for each in self._classes:
+            part, start = each.collisions(symbols, offsets, pairs_before)
+            text = np.searchsorted(offsets, start, side="right") - 1
+            found.append([self._item_of[part], text, start - offsets[text] - self._lead[part]])
+        candidates = np.hstack(found)
+        return candidates[:, np.lexsort(candidates[::-1])]
+
 
 class _ClassIndex:
-    """The sorted keys of the first words of the items whose lengths lie in one range."""
+    """The sorted keys of the first words of the parts whose lengths lie in one range."""
 
-    def __init__(self, symbols: np.ndarray, offsets: np.ndarray, items: np.ndarray, lengths: range, rules: LeakRules):
+    def __init__(self, symbols: np.ndarray, offsets: np.ndarray, parts: np.ndarray, lengths: range, rules: LeakRules):
         hardest = max(lengths, key=lambda length: rules.max_edits(length) / length)
         self._walks = calibrate(lengths.start, hardest, rules.max_edits(hardest), rules.recall)
         self._pairs_needed = lengths.start - 1 - 2 * rules.max_edits(lengths[-1])
-        keys = np.concatenate([keys for _, keys in self._keys(symbols, offsets, offsets[items])])
+        keys = np.concatenate([keys for _, keys in self._keys(symbols, offsets, offsets[parts])])
         order = np.argsort(keys, axis=None)
-        self._sorted, self._items = keys.ravel()[order], items[order // keys.shape[1]].astype(np.int32)
+        self._sorted, self._parts = keys.ravel()[order], parts[order // keys.shape[1]].astype(np.int32)
         self._sieve = _Sieve(self._sorted)
 
     def collisions(self, symbols: np.ndarray, offsets: np.ndarray, pairs_before: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The items and the starts of the windows that share a key with them, in that order."""
+        """The parts, and the starts of the windows that share a key with them."""
         pairs_after = np.pad(pairs_before, (0, self._walks.width), mode="edge")[self._walks.width - 1 :]
         possible = np.flatnonzero(pairs_after[: len(symbols)] - pairs_before[:-1] >= self._pairs_needed)
         found = [np.zeros(0, np.int64)]
         for starts, keys in self._keys(symbols, offsets, possible):
             window, column = np.nonzero(self._sieve.may_hold(keys))
             first, end = (np.searchsorted(self._sorted, keys[window, column], side) for side in ("left", "right"))
-            items = self._items[spans(first, end - first)].astype(np.int64)
-            found.append(np.unique(items * len(pairs_before) + np.repeat(starts[window], end - first)))
-        return np.divmod(np.sort(np.concatenate(found)), len(pairs_before))
+            parts = self._parts[spans(first, end - first)].astype(np.int64)
+            found.append(np.unique(parts * len(pairs_before) + np.repeat(starts[window], end - first)))
+        return np.divmod(np.concatenate(found), len(pairs_before))
 
     def _keys(self, symbols: np.ndarray, offsets: np.ndarray, starts: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         """The keys of the windows at ``starts``, some at a time. A window is padded where its text ends."""
@@ -171,11 +187,15 @@ def _length_class(length: int) -> range:
     return lengths
 
 
-def _verify(pattern: list[int], text: np.ndarray, starts: np.ndarray, allowed: int) -> tuple[int, int]:
+def _verify(pattern: np.ndarray, text: np.ndarray, starts: np.ndarray, allowed: int) -> tuple[int, int]:
     """The closest match around these ascending starts. Stretches that overlap are searched as one."""
     margin, matches = len(pattern) // 2 + allowed, []
     for group in np.split(starts, np.flatnonzero(np.diff(starts) > len(pattern) + 2 * margin) + 1):
         first = max(group[0] - margin, 0)
-        distance, end = closest_match(pattern, text[first : group[-1] + len(pattern) + margin].tolist())
+        stretch = text[first : group[-1] + len(pattern) + margin]
+        # An unedited copy needs no table of distances, and nothing after it can be closer.
+        if (byte := stretch.tobytes().find(pattern.tobytes())) % pattern.itemsize == 0:
+            return 0, first + byte // pattern.itemsize + len(pattern)
+        distance, end = closest_match(pattern.tolist(), stretch.tolist())
         matches.append((distance, first + end))
     return min(matches)
