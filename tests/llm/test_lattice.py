@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import struct
+import tracemalloc
 from collections import Counter
 from pathlib import Path
 from random import Random
@@ -19,7 +20,7 @@ from tests.llm.corpus import LONG_TEXT, ODD_ROWS, prose
 from tests.support import assert_rows, rows_of
 from trialmill.llm import exchange
 from trialmill.llm.encoding import tokenizer_file
-from trialmill.llm.lattice import SPACE, Vocabulary, load_vocabulary
+from trialmill.llm.lattice import SPACE, Lattice, LongLattice, Vocabulary, load_vocabulary
 from trialmill.llm.likelihood import PieceModel, score_documents
 from trialmill.llm.queries import PIECES
 from trialmill.llm.token_counts import TokenCounter, count_tokens
@@ -86,6 +87,29 @@ def test_the_recursions_sum_over_every_segmentation(vocabulary):
     assert np.allclose(lattice.expected_uses(weights, occurrences), uses)
 
 
+@pytest.mark.parametrize("byte_fallback", [False, True])
+def test_walking_a_word_edge_by_edge_gives_the_same_figures(byte_fallback):
+    draw = Random(15)
+    pieces = ["a", "b", *("".join(draw.choices("abc", k=draw.randint(2, 5))) for _ in range(40))]
+    vocabulary = Vocabulary(unigram_file({piece: -len(piece) - draw.choice([0, 0, 1]) for piece in pieces}))
+    word, weights = "".join(draw.choices("aaaabbbbc世", k=20_000)), np.append(vocabulary.scores, [-16.0] * 4)
+    held, walked = Lattice(vocabulary, word, np.array([0, len(word)])), LongLattice(vocabulary, word)
+    assert walked.best_path_lengths(weights, byte_fallback) == held.best_path_lengths(weights, byte_fallback)
+    assert np.allclose(walked.log_marginals(weights), held.log_marginals(weights))
+    assert np.allclose(walked.expected_uses(weights, np.array([3])), held.expected_uses(weights, np.array([3])))
+
+
+def test_an_endless_ruler_line_is_counted_in_little_memory():
+    model = unigram_file({SPACE: -1, "a": -1, "-": -1, "--": -1.5, "---": -2})
+    counter, texts = TokenCounter(model), ["a -", "a " + "-" * 200_000 + " aa", "a--"]
+    tracemalloc.start()
+    counts = counter.count(pa.array(texts))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    expected = SentencePieceProcessor(model_proto=model).encode(texts, num_threads=1)
+    assert counts.tolist() == [len(ids) for ids in expected] and peak < 50 * len(texts[1])
+
+
 def test_the_scores_of_a_unigram_file_are_taken_as_log_probabilities():
     model = PieceModel.from_scores(Vocabulary(unigram_file({"a": -0.5, "b": -1.5, SPACE: -20.25})))
     assert model.probabilities.sum() == pytest.approx(1)

@@ -2,11 +2,14 @@
 
 Nodes are the positions between characters. An Aho-Corasick automaton finds an edge for each piece that occurs.
 Where no edge spans a node, the lattice falls into independent parts. The recursions advance through all parts
-of all words at once, one character per step.
+of all words at once, one character per step. A word too long for that, such as an encoded image or an endless
+ruler line, is walked edge by edge.
 """
 
 from __future__ import annotations
 
+import math
+from array import array
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
 from itertools import chain, pairwise, starmap
@@ -22,6 +25,7 @@ BYTE_LENGTHS = np.arange(1, 5)
 
 _FIRST_CODE_OF_LONGER_UTF8 = [0x80, 0x800, 0x10000]
 _CHARACTERS_AT_ONCE = 1 << 17
+_CHARACTERS_PER_STRETCH = 1 << 12
 
 
 class Vocabulary:
@@ -45,11 +49,29 @@ class Vocabulary:
             self.automaton.add_word(piece, number)
         self.automaton.make_automaton()
 
-    def lattices(self, words: Sequence[str]) -> Iterator[tuple[slice, Lattice]]:
+    def edges(self, text: str, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The start, end and piece of each edge of the words ``text[offsets[i]:offsets[i + 1]]``.
+
+        They are sorted by their ends. Into each node, longer edges come first.
+        """
+        found = np.fromiter(chain.from_iterable(self.automaton.iter(text)), np.int64).reshape(-1, 2)
+        word_start = np.repeat(offsets[:-1], np.diff(offsets))
+        last, piece = found[found[:, 0] + 1 - self.lengths[found[:, 1]] >= word_start[found[:, 0]]].T
+
+        codes = np.frombuffer(text.encode("utf-32-le"), "<u4")
+        unknown = np.flatnonzero(~self.is_known[codes])
+        stand_ins = len(self.pieces) + np.searchsorted(_FIRST_CODE_OF_LONGER_UTF8, codes[unknown], side="right")
+        places = np.searchsorted(last, unknown, side="right")
+        end, piece = np.insert(last, places, unknown) + 1, np.insert(piece, places, stand_ins)
+        return end - np.append(self.lengths, np.ones_like(BYTE_LENGTHS))[piece], end, piece
+
+    def lattices(self, words: Sequence[str]) -> Iterator[tuple[slice, Lattice | LongLattice]]:
         """The lattices of the words, a bounded number of characters at a time."""
         lengths = np.fromiter(map(len, words), np.int64, len(words))
-        for start, end in pairwise(run_offsets(np.cumsum(lengths) // _CHARACTERS_AT_ONCE)):
-            yield slice(start, end), Lattice(self, "".join(words[start:end]), offsets_of(lengths[start:end]))
+        is_long = lengths > _CHARACTERS_AT_ONCE
+        for start, end in pairwise(run_offsets(np.cumsum(lengths) // _CHARACTERS_AT_ONCE, is_long)):
+            text, offsets = "".join(words[start:end]), offsets_of(lengths[start:end])
+            yield slice(start, end), LongLattice(self, text) if is_long[start] else Lattice(self, text, offsets)
 
 
 @lru_cache(maxsize=1)
@@ -59,26 +81,17 @@ def load_vocabulary(model: bytes) -> Vocabulary:
 
 
 class Lattice:
-    """The edges of the words ``text[offsets[i]:offsets[i + 1]]``. Into each node, longer edges come first."""
+    """The edges of the words ``text[offsets[i]:offsets[i + 1]]``, arranged in steps."""
 
     def __init__(self, vocabulary: Vocabulary, text: str, offsets: np.ndarray) -> None:
         self._offsets, self._n_pieces = offsets, len(vocabulary.pieces)
-        found = np.fromiter(chain.from_iterable(vocabulary.automaton.iter(text)), np.int64).reshape(-1, 2)
-        word_start = np.repeat(offsets[:-1], np.diff(offsets))
-        last, piece = found[found[:, 0] + 1 - vocabulary.lengths[found[:, 1]] >= word_start[found[:, 0]]].T
-
-        codes = np.frombuffer(text.encode("utf-32-le"), "<u4")
-        unknown = np.flatnonzero(~vocabulary.is_known[codes])
-        stand_ins = self._n_pieces + np.searchsorted(_FIRST_CODE_OF_LONGER_UTF8, codes[unknown], side="right")
-        places = np.searchsorted(last, unknown, side="right")
-        end, piece = np.insert(last, places, unknown) + 1, np.insert(piece, places, stand_ins)
-        start = end - np.append(vocabulary.lengths, np.ones_like(BYTE_LENGTHS))[piece]
-
+        start, end, piece = vocabulary.edges(text, offsets)
         nodes = np.arange(len(text) + 1)
         reached_from = np.minimum.accumulate(start[run_offsets(end)[:-1]][::-1])[::-1]
         self._is_cut = np.append(reached_from, len(text)) == nodes
         if not vocabulary.byte_fallback:
             # A run of unknown characters is then one token, so it must stay in one part.
+            unknown = start[piece >= self._n_pieces]
             self._is_cut[unknown[1:][np.diff(unknown) == 1]] = False
             self._is_cut[offsets] = True
         step = end - np.maximum.accumulate(nodes * self._is_cut)[end - 1]
@@ -132,3 +145,58 @@ class Lattice:
 
     def _per_word(self, at_nodes: np.ndarray) -> np.ndarray:
         return row_sums(np.where(self._is_cut, at_nodes, 0)[1:], self._offsets)
+
+
+class LongLattice:
+    """The recursions of ``Lattice`` for one word of any length. Edges are found as they are needed, and not kept."""
+
+    def __init__(self, vocabulary: Vocabulary, word: str) -> None:
+        self._vocabulary, self._word = vocabulary, word
+
+    def best_path_lengths(self, scores: np.ndarray, byte_fallback: bool) -> np.ndarray:
+        """As ``Lattice.best_path_lengths``."""
+        best, count, ends_unknown = self._nodes("d", -math.inf), self._nodes("q"), self._nodes("b")
+        weights, n_pieces = scores.tolist(), len(self._vocabulary.pieces)
+        for start, end, piece in self._edges():
+            if (score := best[start] + weights[piece]) > best[end]:
+                ends_unknown[end] = unknown = piece >= n_pieces
+                added = max(piece - n_pieces + 1, 1) if byte_fallback else not (unknown and ends_unknown[start])
+                best[end], count[end] = score, count[start] + added
+        return np.array(count[-1:])
+
+    def log_marginals(self, log_weights: np.ndarray) -> np.ndarray:
+        """As ``Lattice.log_marginals``."""
+        return np.array(self._forward(log_weights.tolist())[-1:])
+
+    def expected_uses(self, log_weights: np.ndarray, occurrences: np.ndarray) -> np.ndarray:
+        """As ``Lattice.expected_uses``."""
+        forward, flow = self._forward(weights := log_weights.tolist()), self._nodes("d")
+        uses, flow[-1] = [0.0] * len(weights), occurrences[0]
+        for start, end, piece in self._edges(direction=-1):
+            through = flow[end] * math.exp(forward[start] + weights[piece] - forward[end])
+            flow[start] += through
+            uses[piece] += through
+        return np.array(uses)
+
+    def _forward(self, weights: list[float]) -> array:
+        values = self._nodes("d", -math.inf)
+        for start, end, piece in self._edges():
+            before, through = values[end], values[start] + weights[piece]
+            values[end] = max(before, through) + math.log1p(math.exp(-abs(before - through)))
+        return values
+
+    def _nodes(self, kind: str, unreached: float = 0) -> array:
+        """A value for each node. The first is 0."""
+        values = array(kind, [unreached]) * (len(self._word) + 1)
+        values[0] = 0
+        return values
+
+    def _edges(self, direction: int = 1) -> Iterator[tuple[int, int, int]]:
+        """Each stretch is searched together with the characters from which a piece can reach into it."""
+        reach = int(self._vocabulary.lengths.max())
+        for first in range(0, len(self._word), _CHARACTERS_PER_STRETCH)[::direction]:
+            lead = max(first - reach, 0)
+            text = self._word[lead : first + _CHARACTERS_PER_STRETCH]
+            start, end, piece = self._vocabulary.edges(text, np.array([0, len(text)]))
+            own = np.flatnonzero(lead + end > first)[::direction]
+            yield from zip((lead + start[own]).tolist(), (lead + end[own]).tolist(), piece[own].tolist())

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from trialmill.llm.documents import texts
 from trialmill.llm.exchange import HashArrays
-from trialmill.llm.lattice import BYTE_LENGTHS, SPACE, Lattice, Vocabulary, load_vocabulary
+from trialmill.llm.lattice import BYTE_LENGTHS, SPACE, Lattice, LongLattice, Vocabulary, load_vocabulary
 from trialmill.llm.tasks import Columns, map_batches, map_partitions, store
 from trialmill.llm.words import Words, hash_strings, split_words
 
@@ -128,7 +128,7 @@ def _count_tokens(batch: pa.RecordBatch) -> Columns:
     return tokens.distinct, np.bincount(tokens.indices[trains], minlength=len(tokens.distinct))
 
 
-def _lattices(model: Broadcast, words: pa.Array) -> Iterator[tuple[slice, Lattice]]:
+def _lattices(model: Broadcast, words: pa.Array) -> Iterator[tuple[slice, Lattice | LongLattice]]:
     return load_vocabulary(model.value).lattices(SPACE + words.to_numpy(zero_copy_only=False))
 
 
