@@ -9,7 +9,7 @@ import numpy as np
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, words
 from tests.support import assert_rows, rows_of
 from trialmill.llm.cgk import Walks, closest_match
-from trialmill.llm.decontamination import LeakRules, drop_contaminated, find_leaks
+from trialmill.llm.decontamination import ItemIndex, LeakRules, drop_contaminated, find_leaks
 
 ITEMS = "item_id bigint, text string"
 
@@ -65,9 +65,9 @@ def test_long_items_are_found_by_their_parts_and_verified_whole(docs):
     draw, rules = Random(14), LeakRules()
     items, texts = [words(draw, length) for length in (97, 161, 400, 1000, 5000)], []
     for item in items:
-        limit = rules.max_edits(len(item))
+        limit, half = rules.max_edits(len(item)), len(item) // 2
         within = [item, item[limit:], item[:-limit], *(edited(draw, item, limit) for _ in range(4))]
-        beyond = [item[: len(item) // 2], item[len(item) // 2 :] + item[: len(item) // 2], edited(draw, item, 2 * limit)]
+        beyond = [item[:half], item[half:] + item[:half], edited(draw, item, 2 * limit)]
         texts += [words(draw, draw.choice([0, 300])) + each + words(draw, 20) for each in within + beyond]
     truth = {(n, n // 10): closest_match(items[n // 10], text) for n, text in enumerate(texts) if n % 10 < 7}
 
@@ -81,6 +81,18 @@ def test_a_whole_book_can_be_an_item(docs):
     assert_rows(find_leaks(corpus, docs([(7, LONG_TEXT)], ITEMS)).drop("text_hash"), [(1, 7, 0, 300_000, 300_001)])
 
 
+def test_copies_of_one_item_do_not_crowd_into_one_index(docs, monkeypatch):
+    item, sizes, build = " ".join(words(Random(16), 20)), [], ItemIndex.__init__
+
+    def measure_and_build(index, items, rules):
+        sizes.append(len(items))
+        build(index, items, rules)
+
+    monkeypatch.setattr(ItemIndex, "__init__", measure_and_build)
+    leaks = find_leaks(docs([(1, item)]), docs([(7, item)] * 300, ITEMS), LeakRules(block_bytes=100 * 256))
+    assert leaks.count() == sum(sizes) == 300 and max(sizes) < 130
+
+
 def test_odd_rows_on_both_sides_with_the_benchmark_in_blocks(docs):
     # The questions are made up for the test.
     question = "Which of these rivers flows north through the old capital?"

@@ -8,7 +8,7 @@ that occur in the benchmark cannot match and are not embedded.
 Walks over long strings drift too far apart, so a long item is indexed in equal parts. If the item is within its
 share of edits, so is at least one of its parts, and that part's place gives the place of the whole.
 
-The index is broadcast in blocks of a measured size, and documents are never shuffled.
+The index is broadcast in blocks of a measured size, one at a time, and documents are never shuffled.
 """
 
 from __future__ import annotations
@@ -17,11 +17,12 @@ import math
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -65,22 +66,16 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRul
     passed through, repeated rows on either side repeat their matches, an empty table on either side gives no rows,
     and other columns are ignored.
     """
-    items = benchmark.select(F.col("item_id").cast("bigint"), whole_text().alias("text"))
-    size = items.agg(F.sum(F.greatest(F.octet_length("text"), F.lit(_MIN_ITEM_BYTES)))).first()[0] or 1
-    n_blocks = math.ceil(size / rules.block_bytes)
-
-    def search(block: int) -> DataFrame:
-        some = as_batch(items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == block).toArrow())
-        shared = docs.sparkSession.sparkContext.broadcast((some["item_id"], ItemIndex(some["text"], rules)))
-
-        def scan(batch: pa.RecordBatch) -> Columns:
-            ids, index = shared.value
-            row, item, *figures = np.array(list(index.search(batch["text"])), np.int64).reshape(-1, 5).T
-            return batch["doc_id"].take(row), ids.take(item), *figures, batch["text_hash"].take(row)
-
-        return map_batches(texts(docs), scan, _LEAKS)
-
-    return reduce(DataFrame.union, map(search, range(n_blocks)))
+    blocks, found = _blocks(benchmark, rules.block_bytes), []
+    for block in blocks:
+        items = as_batch(block.toArrow())
+        shared = docs.sparkSession.sparkContext.broadcast((items["item_id"], ItemIndex(items["text"], rules)))
+        leaks = map_batches(texts(docs), partial(_scan, shared), _LEAKS)
+        if block is not blocks[-1]:
+            leaks = store(leaks, "leaks")
+            shared.destroy()
+        found.append(leaks)
+    return reduce(DataFrame.union, found)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
@@ -88,6 +83,24 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rules: LeakRules =
     return without(docs, store(find_leaks(docs, benchmark, rules).select("doc_id", "text_hash"), "leaks"))
 
 
+def _blocks(benchmark: DataFrame, block_bytes: int) -> list[DataFrame]:
+    """The items in blocks of about ``block_bytes``. They are dealt by row, so that copies of one spread out too."""
+    items = benchmark.select(F.col("item_id").cast("bigint"), whole_text().alias("text"))
+    size = items.agg(F.sum(F.greatest(F.octet_length("text"), F.lit(_MIN_ITEM_BYTES)))).first()[0] or 0
+    if size <= block_bytes:
+        return [items]
+    n_blocks = math.ceil(size / block_bytes)
+    dealt = items.withColumn("block", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(n_blocks)))
+    dealt = store(dealt.sortWithinPartitions("block"), "items")
+    return [dealt.where(F.col("block") == block) for block in range(n_blocks)]
+
+
+def _scan(shared: Broadcast, batch: pa.RecordBatch) -> Columns:
+    ids, index = shared.value
+    row, item, *figures = np.array(list(index.search(batch["text"])), np.int64).reshape(-1, 5).T
+    return batch["doc_id"].take(row), ids.take(item), *figures, batch["text_hash"].take(row)
+
+
 class ItemIndex:
     """Some benchmark items, ready to be searched for."""
 
