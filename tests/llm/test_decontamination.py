@@ -81,6 +81,12 @@ def test_a_whole_book_can_be_an_item(docs):
     assert_rows(find_leaks(corpus, docs([(7, LONG_TEXT)], ITEMS)).drop("text_hash"), [(1, 7, 0, 300_000, 300_001)])
 
 
+def test_an_item_that_repeats_itself_collides_once_per_window(docs):
+    corpus = docs([(1, "la " * 40_000), (2, "la " * 15_000 + "di da " + "la " * 14_998), (3, "la " * 20_000)])
+    leaks = find_leaks(corpus, docs([(7, "la " * 30_000)], ITEMS)).drop("text_hash")
+    assert_rows(leaks, [(1, 7, 0, 30_000, 30_000), (2, 7, 2, 30_000, 30_000)])
+
+
 def test_copies_of_one_item_do_not_crowd_into_one_index(docs, monkeypatch):
     item, sizes, build = " ".join(words(Random(16), 20)), [], ItemIndex.__init__
 

@@ -6,7 +6,7 @@ distance of the whole item. An edit destroys at most two of a window's word pair
 that occur in the benchmark cannot match and are not embedded.
 
 Walks over long strings drift too far apart, so a long item is indexed in equal parts. If the item is within its
-share of edits, so is at least one of its parts, and that part's place gives the place of the whole.
+share of edits, so is at least one of its parts, and the whole is then sought around that part.
 
 The index is broadcast in blocks of a measured size, one at a time, and documents are never shuffled.
 """
@@ -109,13 +109,14 @@ class ItemIndex:
         self._rules, self._symbols, self._offsets = rules, words.hashes(), words.offsets
         self._pairs = _Sieve(hash_windows(self._symbols, 2))
         n_parts = -(-words.counts // rules.window_words)
-        self._item_of = item = owners_of(offsets_of(n_parts))
-        self._lead = words.counts[item] * spans(np.zeros_like(n_parts), n_parts) // n_parts[item]
-        bounds = np.append(words.offsets[item] + self._lead, len(self._symbols))
+        item = owners_of(offsets_of(n_parts))
+        lead = words.counts[item] * spans(np.zeros_like(n_parts), n_parts) // n_parts[item]
+        bounds = np.append(words.offsets[item] + lead, len(self._symbols))
         for part in np.flatnonzero(words.counts[item] >= rules.min_words):
-            by_class[_length_class(int(bounds[part + 1] - bounds[part]))].append(part)
+            by_class[_length_class(int(bounds[part + 1] - bounds[part]))].append(bounds[part])
         self._classes = [
-            _ClassIndex(self._symbols, bounds, np.array(parts), lengths, rules) for lengths, parts in by_class.items()
+            _ClassIndex(self._symbols, self._offsets, np.array(starts), lengths, rules)
+            for lengths, starts in by_class.items()
         ]
 
     def search(self, texts: pa.Array) -> Iterator[tuple[int, int, int, int, int]]:
@@ -133,38 +134,41 @@ class ItemIndex:
                     yield text[first], item[first], distance, len(pattern), place
 
     def _candidates(self, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """Three rows, sorted together: an item, a text, and where in that text the item would begin."""
+        """Three rows, sorted together: an item, a text, and the start in it of a window that collides with the item."""
         pairs_before, found = offsets_of(self._pairs.may_hold(hash_windows(symbols, 2))), [np.zeros((3, 0), np.int64)]
         for each in self._classes:
-            part, start = each.collisions(symbols, offsets, pairs_before)
+            item, start = each.collisions(symbols, offsets, pairs_before)
             text = np.searchsorted(offsets, start, side="right") - 1
-            found.append([self._item_of[part], text, start - offsets[text] - self._lead[part]])
+            found.append([item, text, start - offsets[text]])
         candidates = np.hstack(found)
         return candidates[:, np.lexsort(candidates[::-1])]
 
 
 class _ClassIndex:
-    """The sorted keys of the first words of the parts whose lengths lie in one range."""
+    """The sorted keys of the parts whose lengths lie in one range. An item has each key once, even if it repeats."""
 
-    def __init__(self, symbols: np.ndarray, offsets: np.ndarray, parts: np.ndarray, lengths: range, rules: LeakRules):
+    def __init__(self, symbols: np.ndarray, offsets: np.ndarray, starts: np.ndarray, lengths: range, rules: LeakRules):
         hardest = max(lengths, key=lambda length: rules.max_edits(length) / length)
         self._walks = calibrate(lengths.start, hardest, rules.max_edits(hardest), rules.recall)
         self._pairs_needed = lengths.start - 1 - 2 * rules.max_edits(lengths[-1])
-        keys = np.concatenate([keys for _, keys in self._keys(symbols, offsets, offsets[parts])])
-        order = np.argsort(keys, axis=None)
-        self._sorted, self._parts = keys.ravel()[order], parts[order // keys.shape[1]].astype(np.int32)
+        keys = np.concatenate([keys for _, keys in self._keys(symbols, offsets, starts)])
+        owners = (np.searchsorted(offsets, starts, side="right") - 1).astype(np.int32)
+        order = np.argsort(keys, axis=None, kind="stable")
+        keys, items = keys.ravel()[order], owners[order // keys.shape[1]]
+        distinct = run_offsets(keys, items)[:-1]
+        self._sorted, self._items = keys[distinct], items[distinct]
         self._sieve = _Sieve(self._sorted)
 
     def collisions(self, symbols: np.ndarray, offsets: np.ndarray, pairs_before: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The parts, and the starts of the windows that share a key with them."""
+        """The items, and the starts of the windows that share a key with them."""
         pairs_after = np.pad(pairs_before, (0, self._walks.width), mode="edge")[self._walks.width - 1 :]
         possible = np.flatnonzero(pairs_after[: len(symbols)] - pairs_before[:-1] >= self._pairs_needed)
         found = [np.zeros(0, np.int64)]
         for starts, keys in self._keys(symbols, offsets, possible):
             window, column = np.nonzero(self._sieve.may_hold(keys))
             first, end = (np.searchsorted(self._sorted, keys[window, column], side) for side in ("left", "right"))
-            parts = self._parts[spans(first, end - first)].astype(np.int64)
-            found.append(np.unique(parts * len(pairs_before) + np.repeat(starts[window], end - first)))
+            items = self._items[spans(first, end - first)].astype(np.int64)
+            found.append(np.unique(items * len(pairs_before) + np.repeat(starts[window], end - first)))
         return np.divmod(np.concatenate(found), len(pairs_before))
 
     def _keys(self, symbols: np.ndarray, offsets: np.ndarray, starts: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
@@ -202,10 +206,10 @@ def _length_class(length: int) -> range:
 
 def _verify(pattern: np.ndarray, text: np.ndarray, starts: np.ndarray, allowed: int) -> tuple[int, int]:
     """The closest match around these ascending starts. Stretches that overlap are searched as one."""
-    margin, matches = len(pattern) // 2 + allowed, []
-    for group in np.split(starts, np.flatnonzero(np.diff(starts) > len(pattern) + 2 * margin) + 1):
-        first = max(group[0] - margin, 0)
-        stretch = text[first : group[-1] + len(pattern) + margin]
+    reach, matches = len(pattern) + allowed, []
+    for group in np.split(starts, np.flatnonzero(np.diff(starts) > 3 * reach) + 1):
+        first = max(group[0] - reach, 0)
+        stretch = text[first : group[-1] + 2 * reach]
         # An unedited copy needs no table of distances, and nothing after it can be closer.
         if (byte := stretch.tobytes().find(pattern.tobytes())) % pattern.itemsize == 0:
             return 0, first + byte // pattern.itemsize + len(pattern)
