@@ -7,6 +7,7 @@ from itertools import combinations
 from random import Random
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -20,6 +21,8 @@ from trialmill.operators.graph import connected_components, follow_chains, grow_
 from trialmill.operators.ordering import number_rows, sequence_within
 from trialmill.operators.set_similarity import similar_sets
 from trialmill.operators.skew import HOT_KEY_ROWS, salted_join
+from trialmill.sources.files import Folder
+from trialmill.sources.scratch import LoopTable, new_folder
 
 
 @pytest.fixture
@@ -144,6 +147,17 @@ def test_components_of_a_path_a_star_and_random_edges(table):
     assert groups_of(labels) == set(component.values()) and labels.count() == len(component)
 
 
+def test_a_loop_keeps_only_its_last_complete_pass(spark):
+    numbers = LoopTable(spark.range(8), "halved")
+    while numbers.size > 2:
+        numbers.replace(numbers.rows.where(F.col("id") < numbers.size // 2))
+    scratch = Folder(spark, new_folder(spark, "unused").rpartition("/")[0])
+    assert sum(name.startswith("halved-") for name in scratch.names("")) == 1
+    with pytest.raises(SparkRuntimeException):
+        numbers.replace(numbers.rows.select(F.raise_error("a failed pass").cast("bigint").alias("id")))
+    assert_rows(numbers.rows, [(0,), (1,)])
+
+
 def test_clusters_grow_along_strong_ties_and_stop_when_heavy_enough(table):
     nodes = table([(node, 1) for node in "abcdwxyz!"], "node string, mass int")
     ties = {"ab": 9, "cd": 9, "bc": 5, "wx": 9, "yz": 9, "xy": 5, "dw": 1}

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trialmill.sources.scratch import materialize, materialize_counting
+from trialmill.sources.scratch import LoopTable, materialize, materialize_counting
 
 _JUMPS_PER_PASS = 3
 _STEPS_PER_WALK = 6
@@ -65,17 +65,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     is taken per node; no list of neighbours is ever built.
     """
     differ = F.col("a") != F.col("b")
-    edges, size = materialize_counting(edges.select("a", "b").where(differ).distinct(), "edges", edges=F.count("*"))
-    merges: list[DataFrame] = []
-    while size["edges"]:
-        merges.append(materialize(_lowest_neighbours(edges, seed=len(merges) // 2), "merges"))
-        contracted = _relabel(_relabel(edges, "a", merges[-1]), "b", merges[-1])
-        remaining = contracted.where(differ).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        edges, size = materialize_counting(remaining.distinct(), "edges", edges=F.count("*"))
-    labels = merges.pop() if merges else edges.toDF("node", "component")
-    for merge in reversed(merges):
-        labels = materialize(_relabel(merge, "component", labels), "components")
-    return labels
+    graph, merges = LoopTable(edges.select("a", "b").where(differ).distinct(), "edges"), []
+    while graph.size:
+        merges.append(materialize(_lowest_neighbours(graph.rows, seed=len(merges) // 2), "merges"))
+        contracted = _relabel(_relabel(graph.rows, "a", merges[-1]), "b", merges[-1]).where(differ)
+        graph.replace(contracted.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    if len(merges) < 2:
+        return merges[0] if merges else graph.rows.toDF("node", "component")
+    labels = LoopTable(_relabel(merges[-2], "component", merges[-1]), "components")
+    for merge in reversed(merges[:-2]):
+        labels.replace(_relabel(merge, "component", labels.rows))
+    return labels.rows
 
 
 def grow_clusters(nodes: DataFrame, edges: DataFrame, min_mass: float) -> DataFrame:
@@ -93,8 +93,9 @@ def grow_clusters(nodes: DataFrame, edges: DataFrame, min_mass: float) -> DataFr
         nodes.select("node", "node", "mass").toDF("a", "b", "mass"), allowMissingColumns=True
     )
     labels = nodes.select("node", F.col("node").alias("component"))
+    clusters = LoopTable(_summed(graph), "clusters")
     while True:
-        graph = materialize(graph.groupBy("a", "b").sum("weight", "mass").toDF(*graph.columns), "clusters")
+        graph = clusters.rows
         masses = graph.where(~is_edge).select("a", "mass")
         options = graph.where(is_edge).drop("mass").join(masses.where(F.col("mass") < min_mass), "a", "left_semi")
         # Ties go by hash: by name, a path of equal edges would form one long chain and shrink slowly.
@@ -104,10 +105,14 @@ def grow_clusters(nodes: DataFrame, edges: DataFrame, min_mass: float) -> DataFr
         if not size["choices"]:
             return labels.join(masses.toDF("component", "mass"), "component").select("node", "component", "mass")
         merges = materialize(_walk(choices), "merges")
-        graph = _relabel(_relabel(graph, "a", merges), "b", merges)
+        clusters.replace(_summed(_relabel(_relabel(graph, "a", merges), "b", merges)))
         labels = _relabel(labels, "component", merges)
 
 
+def _summed(graph: DataFrame) -> DataFrame:
+    return graph.groupBy("a", "b").sum("weight", "mass").toDF(*graph.columns)
+
+
 def _walk(choices: DataFrame) -> DataFrame:
     """Follow the choices for some steps. Two clusters that chose each other both end at the lower."""
     reached = choices

@@ -7,6 +7,7 @@ import uuid
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from trialmill.session import is_local, run_together
 
@@ -34,9 +35,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
     Unlike ``checkpoint()``, a Parquet table has a true size for the planner and can be read by column.
     """
-    folder = new_folder(rows.sparkSession, label)
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return _write_and_read(rows, new_folder(rows.sparkSession, label))
 
 
 def materialize_all(**tables: DataFrame) -> list[DataFrame]:
@@ -50,3 +49,32 @@ def materialize_counting(rows: DataFrame, label: str, **counts: Column) -> tuple
     observation = Observation()
     stored = materialize(rows.observe(observation, *[count.alias(name) for name, count in counts.items()]), label)
     return stored, {name: observation.get.get(name) or 0 for name in counts}
+
+
+class LoopTable:
+    """Stored ``rows``, and their number as ``size``, which a loop replaces pass by pass.
+
+    Each version goes to a new folder, and the folder of the version before is then removed. So nothing that
+    is still to be computed may depend on earlier ``rows``.
+    """
+
+    def __init__(self, rows: DataFrame, label: str) -> None:
+        self._label = label
+        self._write(rows)
+
+    def replace(self, rows: DataFrame) -> None:
+        """Store the next version, which may be computed from the current one."""
+        spark = rows.sparkSession
+        outdated = spark._jvm.org.apache.hadoop.fs.Path(self._own_folder)
+        self._write(rows)
+        outdated.getFileSystem(spark._jsc.hadoopConfiguration()).delete(outdated, True)
+
+    def _write(self, rows: DataFrame) -> None:
+        folder, observation = new_folder(rows.sparkSession, self._label), Observation()
+        self.rows = _write_and_read(rows.observe(observation, F.count("*").alias("size")), folder)
+        self._own_folder, self.size = folder, observation.get.get("size") or 0
+
+
+def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
