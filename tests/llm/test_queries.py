@@ -35,6 +35,8 @@ def supplied():
         (queries.lattice_scores, statements.WORD_UNIGRAM_SCORES),
         (queries.warc_records, statements.RECORD_TYPES),
         (queries.quality_verdicts, statements.PLAIN_QUALITY_MEASURES),
+        (queries.infilling_examples, statements.INFILLING_DIGESTS),
+        (queries.importance_sample, statements.IMPORTANCE_RANKS),
     ],
     ids=lambda value: getattr(value, "__name__", "statement"),
 )
@@ -95,3 +97,13 @@ def test_the_pipeline_passes_on_an_empty_table(spark, docs):
         kept = stage(spark, rows, data_dir("sf0.001"))
         assert (kept.dtypes, kept.count()) == (rows.dtypes, 0)
     assert corpus_pipeline.pack(spark, rows, data_dir("sf0.001")).count() == 0
+
+
+def test_the_classifier_is_right_on_labels_that_it_never_saw(spark, supplied):
+    scores = queries.quality_scores(spark, data_dir("sf0.01")).toArrow()
+    folds = supplied.sql("SELECT doc_id, crc32(doc_id::VARCHAR) % 3 = 1 FROM documents").fetchall()
+    assert_rows(scores.select(["doc_id", "held_out"]), folds)
+    supplied.register("scores", scores)
+    unseen = supplied.sql("FROM scores JOIN labels USING (doc_id) WHERE held_out")
+    right = unseen.aggregate("avg((predicted = quality)::INT)", "quality").fetchall()
+    assert [share >= 0.9 for (share,) in right] == [True, True]

@@ -13,9 +13,12 @@ QUERIES = (
     queries.warc_records,
     queries.license_labels,
     queries.quality_verdicts,
+    queries.quality_scores,
     queries.lattice_scores,
     queries.near_duplicate_classes,
     queries.benchmark_leaks,
+    queries.importance_sample,
+    queries.infilling_examples,
     queries.token_counts,
     queries.token_id_files,
     queries.packed_pieces,
@@ -29,7 +32,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     for query in QUERIES:
         command = commands.add_parser(query.__name__, help=query.__doc__, description=query.__doc__)
         command.set_defaults(query=query)
-        command.add_argument("data_dir", help="folder with documents.parquet, pages.parquet or benchmark.parquet")
+        command.add_argument("data_dir", help="folder with a <table>.parquet for each table that the query reads")
         command.add_argument("result", help="new folder for the result, as Parquet")
         if query in (queries.warc_records, queries.token_id_files):
             command.add_argument("--target", help="new folder for the files (default: scratch space)")

@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trialmill.llm.classifier import Classifier
 from trialmill.llm.decontamination import find_leaks
 from trialmill.llm.encoding import Encoding, tokenizer_file
 from trialmill.llm.extraction import extract_main_text
+from trialmill.llm.fill_in_middle import rearrange, restore
+from trialmill.llm.importance import rank_by_importance
 from trialmill.llm.licenses import scan_licenses
 from trialmill.llm.likelihood import score_documents
 from trialmill.llm.near_duplicates import classify_duplicates
@@ -24,7 +27,7 @@ SEQUENCE_LENGTH = 4096
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """``documents``, ``pages`` or ``benchmark``, with all the columns that it has."""
+    """``documents``, ``pages``, ``benchmark`` or ``labels``, with all the columns that it has."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
@@ -90,3 +93,23 @@ def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     extracted = extract_main_text(read_corpus_table(spark, data_dir, "pages"))
     n_chars = F.length("text").cast("bigint").alias("n_chars")
     return extracted.select("page_id", "url", "text", n_chars, "n_removed_chars")
+
+
+def infilling_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn half of the documents into fill-in-the-middle examples, and give the digests of each and of its undoing."""
+    described = "doc_id", "n", "form", "prefix_chars", "middle_chars", "output_sha256"
+    return restore(rearrange(read_corpus_table(spark, data_dir, "documents")), keep=described).drop("text")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score each document's quality with a classifier that has not seen the labels of one third of them."""
+    docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
+    model = Classifier.fit(docs, labels.where(~held_out).select("doc_id", F.col("quality").alias("label")))
+    return model.score(docs).select("doc_id", held_out.alias("held_out"), "score", "predicted", "margin")
+
+
+def importance_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weigh each document by its likeness to the benchmark, and rank the tenth that is drawn by those weights."""
+    docs, benchmark = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return rank_by_importance(docs, benchmark).drop("text_hash")

@@ -42,6 +42,56 @@ FROM tokens LEFT JOIN counts USING (token), totals
 GROUP BY file, doc_id, held_out, n_training
 """
 
+INFILLING_DIGESTS = r"""
+WITH split AS (
+    SELECT doc_id, text, regexp_extract_all(text, '[\x20\x09-\x0D]*[^\x20\x09-\x0D]+|[\x20\x09-\x0D]+') AS tokens,
+        [('0x' || sha256('42:' || doc_id)[start:start + 7])::BIGINT FOR start IN [1, 9, 17, 25]] AS draws
+    FROM (SELECT doc_id, coalesce(text, '') AS text FROM documents)
+), cut AS (
+    SELECT doc_id, text, len(tokens) AS n, list_sort([draws[1] % (n + 1), draws[2] % (n + 1)]) AS cuts,
+        array_to_string(tokens[1:cuts[1]], '') AS prefix, array_to_string(tokens[cuts[1] + 1:cuts[2]], '') AS middle,
+        array_to_string(tokens[cuts[2] + 1:n], '') AS suffix,
+        CASE WHEN text = '' OR regexp_matches(text, '<[PSM]>') OR draws[3] % 100 >= 50 THEN 'plain'
+            WHEN draws[4] % 100 < 80 THEN 'spm' ELSE 'psm' END AS form
+    FROM split
+)
+SELECT doc_id, n, form, if(form = 'plain', NULL, length(prefix)) AS prefix_chars,
+    if(form = 'plain', NULL, length(middle)) AS middle_chars,
+    sha256(CASE form WHEN 'psm' THEN concat('<P>', prefix, '<S>', suffix, '<M>', middle)
+        WHEN 'spm' THEN concat('<S>', suffix, '<P>', prefix, '<M>', middle) ELSE text END) AS output_sha256,
+    sha256(text) AS restored_sha256
+FROM cut
+"""
+
+IMPORTANCE_RANKS = r"""
+WITH texts AS MATERIALIZED (
+    SELECT row_number() OVER () AS file, *
+    FROM (SELECT true AS in_corpus, doc_id, text FROM documents UNION ALL SELECT false, NULL, text FROM benchmark)
+), words AS (
+    SELECT file, in_corpus, unnest(regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')) AS word
+    FROM texts
+), features AS (
+    FROM words JOIN (SELECT word, crc32(word) % 10000 AS bucket FROM (SELECT DISTINCT word FROM words)) USING (word)
+), gains AS (
+    SELECT bucket, floor(1000 * ln((t + 1) * (sum(s) OVER () + 10000) / ((s + 1) * (sum(t) OVER () + 10000)))) AS gain
+    FROM (SELECT bucket, count_if(in_corpus)::DOUBLE AS s, count_if(NOT in_corpus)::DOUBLE AS t FROM features GROUP BY 1)
+), scored AS (
+    SELECT doc_id, count(gain) AS n_features, coalesce(floor(sum(gain) / n_features), 0)::BIGINT AS weight,
+        weight + floor(-1000 * ln(-ln((('0x' || sha256('2024:' || doc_id)[1:8])::BIGINT + 0.5) / 2 ** 32)))::BIGINT
+            AS score
+    FROM texts LEFT JOIN features USING (file, in_corpus) LEFT JOIN gains USING (bucket)
+    WHERE in_corpus GROUP BY file, doc_id
+)
+SELECT doc_id, n_features, weight, score, if(place <= eligible // 10, place, NULL) AS rank
+FROM (
+    SELECT *, count_if(n_features >= 20) OVER () AS eligible,
+        row_number() OVER (ORDER BY n_features < 20, score DESC, doc_id) AS place
+    FROM scored
+)
+"""
+
 RECORD_TYPES = """
 WITH payloads AS (
     SELECT page_id, strlen(coalesce(html, '')) AS payload_bytes, sha256(coalesce(html, '')) AS payload_digest

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import math
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import cache
@@ -13,16 +14,18 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from trialmill.llm.arrays import run_offsets
+from trialmill.llm.arrays import pack, run_offsets, unpack
 from trialmill.sources.files import Folder
 from trialmill.sources.scratch import new_folder
 
 # Work arrays take some tens of bytes per byte of text. A longer text is a batch of its own, and is never cut.
 BATCH_BYTES = 2 << 20
 
+_FAN_IN = 8
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 Columns = Sequence[np.ndarray | pa.Array | Sequence]
@@ -55,6 +58,30 @@ def map_groups(
     return rows.groupBy(*keys).cogroup(beside.groupBy(*keys)).applyInArrow(lambda one, two: run(one, two), schema)
 
 
+def sum_vectors(rows: DataFrame, vector_of: Callable[[pa.RecordBatch], np.ndarray], size: int) -> np.ndarray:
+    """The sum, over all batches, of ``size`` whole numbers.
+
+    Each task sends one vector. They are added in a tree, so no process receives more than a few of them.
+    """
+
+    def add_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        yield [pack(sum(map(vector_of, batches), np.zeros(size, np.int64)), [0, size])]
+
+    def total(vectors: pa.RecordBatch) -> np.ndarray:
+        return unpack(vectors["vector"], np.int64)[0].reshape(-1, size).sum(axis=0)
+
+    def add_vectors(vectors: pa.RecordBatch) -> Columns:
+        return vectors["node"][:1], pack(total(vectors), [0, size])
+
+    n_nodes = rows.rdd.getNumPartitions()
+    level = map_partitions(rows, add_batches, "vector binary").withColumn("node", F.spark_partition_id())
+    while n_nodes > _FAN_IN:
+        n_nodes = math.ceil(n_nodes / _FAN_IN)
+        parents = level.withColumn("node", F.col("node") % n_nodes).repartitionById(n_nodes, "node")
+        level = map_groups(parents, ["node"], add_vectors, "node int, vector binary")
+    return total(as_batch(level.toArrow()))
+
+
 def as_batch(table: pa.Table) -> pa.RecordBatch:
     """The table in one piece, even if it has no rows."""
     return pa.RecordBatch.from_arrays([column.combine_chunks() for column in table.columns], table.column_names)
