@@ -76,6 +76,24 @@ def test_long_items_are_found_by_their_parts_and_verified_whole(docs):
     assert_rows(found, [(*pair, *match) for pair, match in truth.items()])
 
 
+def test_short_items_are_found_exactly_where_they_stand_word_for_word(docs):
+    draw = Random(17)
+    items = [draw.choices("abc", k=length) for length in range(1, 8) for _ in range(3)]
+    texts = [draw.choices("abcd", k=draw.randrange(60)) for _ in range(80)] + items
+    matches = {(n, i): table_match(item, text) for n, text in enumerate(texts) for i, item in enumerate(items)}
+    leaks = find_leaks(docs(enumerate(map(" ".join, texts))), docs(enumerate(map(" ".join, items)), ITEMS))
+    found = leaks.select("doc_id", "item_id", "edit_distance", "end_word")
+    assert_rows(found, [(*pair, *match) for pair, match in matches.items() if match[0] == 0])
+
+
+def test_items_in_a_script_without_spaces_are_found(docs):
+    # The question is made up for the test.
+    question = "哪一条河向北流过古老的首都？"
+    corpus = docs([(1, f"老师问{question}没有人知道"), (2, question.replace("北", "南")), (3, "古老的首都没有河")])
+    leaks = find_leaks(corpus, docs([(7, question)], ITEMS)).drop("text_hash")
+    assert_rows(leaks, [(1, 7, 0, 13, 16), (2, 7, 1, 13, 13)])
+
+
 def test_a_whole_book_can_be_an_item(docs):
     corpus = docs([(1, f"Start {LONG_TEXT} end"), (2, LONG_TEXT[:50_000])])
     assert_rows(find_leaks(corpus, docs([(7, LONG_TEXT)], ITEMS)).drop("text_hash"), [(1, 7, 0, 300_000, 300_001)])
@@ -103,8 +121,8 @@ def test_odd_rows_on_both_sides_with_the_benchmark_in_blocks(docs):
     # The questions are made up for the test.
     question = "Which of these rivers flows north through the old capital?"
     other = "How many moons did the made-up planet Zorb have in 1990?"
-    too_short = [(2, None), (3, ""), (4, "The same row twice.")]
-    benchmark = docs([(1, question), (1, question), (None, other), *too_short], ITEMS)
+    wordless = [(2, None), (3, ""), (4, " ?! ")]
+    benchmark = docs([(1, question), (1, question), (None, other), *wordless], ITEMS)
     leaking = [(4, "WHICH of these\nrivers — flows north, through the “old” capital"), (None, f"{LONG_TEXT} {other}")]
     corpus, rules = docs([*ODD_ROWS, *leaking, (8, question[:30]), (9, question[30:])]), LeakRules(block_bytes=600)
     leaks = find_leaks(corpus, benchmark, rules).drop("text_hash")

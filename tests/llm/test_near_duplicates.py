@@ -79,3 +79,9 @@ def test_exactly_one_row_of_each_class_stays(docs):
 @pytest.mark.parametrize("rows", [[], [(None, None)]])
 def test_next_to_no_input(docs, rows):
     assert_rows(drop_near_duplicates(docs(rows)).select("doc_id", "text"), rows)
+
+
+def test_near_copies_in_a_script_without_spaces_share_a_class(docs):
+    text = "".join(map(chr, Random(1).choices(range(0x4E00, 0x5E00), k=400)))
+    found = classify_duplicates(docs([(1, text), (2, f"{text[:200]}世{text[201:]}"), (3, text[::-1])]))
+    assert_rows(found.select("doc_id", "class_id"), [(1, 1), (2, 1), (3, 3)])

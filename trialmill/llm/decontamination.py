@@ -8,7 +8,8 @@ that occur in the benchmark cannot match and are not embedded.
 Walks over long strings drift too far apart, so a long item is indexed in equal parts. If the item is within its
 share of edits, so is at least one of its parts, and the whole is then sought around that part.
 
-The index is broadcast in blocks of a measured size, one at a time, and documents are never shuffled.
+The index is broadcast in blocks of a measured size, one at a time. Documents are split into words only once, and
+are never shuffled.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trialmill.llm.arrays import hash_windows, offsets_of, owners_of, run_offsets, spans
+from trialmill.llm.arrays import hash_columns, hash_windows, offsets_of, owners_of, pack, run_offsets, spans, unpack
 from trialmill.llm.cgk import calibrate, closest_match
 from trialmill.llm.documents import texts, whole_text, without
 from trialmill.llm.tasks import Columns, as_batch, map_batches, store
@@ -41,36 +42,38 @@ _LEAKS = "doc_id bigint, item_id bigint, edit_distance int, item_words int, end_
 class LeakRules:
     """An item leaks if a passage is within ``max_edit_share`` of its length in word edits.
 
-    Items of fewer than ``min_words`` are too common to be evidence. An unedited item is always found, and one at
-    the edit limit with probability ``recall``. Items of more than ``window_words`` are indexed in parts. Each
-    ``block_bytes`` of the benchmark cost one pass over the corpus.
+    An item of fewer than ``edited_from`` words must stand word for word, since an edit makes it another phrase. An
+    unedited item of any length is always found, and one at the edit limit with probability ``recall``. Items of more
+    than ``window_words`` are indexed in parts. Each ``block_bytes`` of the benchmark cost one pass over the words.
     """
 
     max_edit_share: float = 0.2
-    min_words: int = 8
+    edited_from: int = 8
     recall: float = 0.95
     window_words: int = 96
     block_bytes: int = 4 << 20
 
     def max_edits(self, length: int) -> int:
         """The edits allowed in an item of this many words."""
-        return math.floor(round(self.max_edit_share * length, 9))
+        return math.floor(round(self.max_edit_share * length, 9)) if length >= self.edited_from else 0
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
     """One row for each document row and each row of ``item_id`` and ``text`` that leaks into it.
 
-    Words are runs of letters and digits in any case. ``edit_distance`` is that of the closest passage found, and
-    ``end_word`` the number of words up to the end of the first such passage. ``text_hash`` tells documents of
-    one id apart. Null and empty texts match nothing, and long ones on either side are compared whole. Null ids are
+    Words are those of ``folded_words``. ``edit_distance`` is that of the closest passage found, and ``end_word``
+    the number of words up to the end of the first such passage. ``text_hash`` tells documents of one id apart.
+    Null texts and those without words match nothing, and long ones on either side are compared whole. Null ids are
     passed through, repeated rows on either side repeat their matches, an empty table on either side gives no rows,
     and other columns are ignored.
     """
-    blocks, found = _blocks(benchmark, rules.block_bytes), []
+    blocks, rows, found = _blocks(benchmark, rules.block_bytes), texts(docs), []
+    if len(blocks) > 1:
+        rows = store(map_batches(rows, _split, "doc_id bigint, text_hash bigint, symbols binary"), "symbols")
     for block in blocks:
         items = as_batch(block.toArrow())
         shared = docs.sparkSession.sparkContext.broadcast((items["item_id"], ItemIndex(items["text"], rules)))
-        leaks = map_batches(texts(docs), partial(_scan, shared), _LEAKS)
+        leaks = map_batches(rows, partial(_scan, shared), _LEAKS)
         if block is not blocks[-1]:
             leaks = store(leaks, "leaks")
             shared.destroy()
@@ -95,9 +98,15 @@ def _blocks(benchmark: DataFrame, block_bytes: int) -> list[DataFrame]:
     return [dealt.where(F.col("block") == block) for block in range(n_blocks)]
 
 
+def _split(batch: pa.RecordBatch) -> Columns:
+    words = folded_words(batch["text"])
+    return batch["doc_id"], batch["text_hash"], pack(words.hashes(), words.offsets)
+
+
 def _scan(shared: Broadcast, batch: pa.RecordBatch) -> Columns:
     ids, index = shared.value
-    row, item, *figures = np.array(list(index.search(batch["text"])), np.int64).reshape(-1, 5).T
+    *_, symbols = _split(batch) if "text" in batch.schema.names else batch.columns
+    row, item, *figures = np.array(list(index.search(*unpack(symbols, np.uint64))), np.int64).reshape(-1, 5).T
     return batch["doc_id"].take(row), ids.take(item), *figures, batch["text_hash"].take(row)
 
 
@@ -112,21 +121,19 @@ class ItemIndex:
         item = owners_of(offsets_of(n_parts))
         lead = words.counts[item] * spans(np.zeros_like(n_parts), n_parts) // n_parts[item]
         bounds = np.append(words.offsets[item] + lead, len(self._symbols))
-        for part in np.flatnonzero(words.counts[item] >= rules.min_words):
-            by_class[_length_class(int(bounds[part + 1] - bounds[part]))].append(bounds[part])
+        for start, end in pairwise(bounds.tolist()):
+            by_class[_length_class(end - start, rules)].append(start)
         self._classes = [
             _ClassIndex(self._symbols, self._offsets, np.array(starts), lengths, rules)
             for lengths, starts in by_class.items()
         ]
 
-    def search(self, texts: pa.Array) -> Iterator[tuple[int, int, int, int, int]]:
+    def search(self, symbols: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int, int, int, int]]:
         """Each verified (text number, item number, edit distance, item length, end of the passage)."""
-        words = folded_words(texts)
-        symbols = words.hashes()
-        item, text, start = self._candidates(symbols, words.offsets)
+        item, text, start = self._candidates(symbols, offsets)
         for first, end in pairwise(run_offsets(item, text)):
             pattern = self._symbols[self._offsets[item[first]] : self._offsets[item[first] + 1]]
-            whole = symbols[words.offsets[text[first]] : words.offsets[text[first] + 1]]
+            whole = symbols[offsets[text[first]] : offsets[text[first] + 1]]
             allowed = self._rules.max_edits(len(pattern))
             if len(whole) >= len(pattern) - allowed:
                 distance, place = _verify(pattern, whole, start[first:end], allowed)
@@ -149,7 +156,8 @@ class _ClassIndex:
 
     def __init__(self, symbols: np.ndarray, offsets: np.ndarray, starts: np.ndarray, lengths: range, rules: LeakRules):
         hardest = max(lengths, key=lambda length: rules.max_edits(length) / length)
-        self._walks = calibrate(lengths.start, hardest, rules.max_edits(hardest), rules.recall)
+        edits = rules.max_edits(hardest)
+        self._walks = calibrate(lengths.start, hardest, edits, rules.recall) if edits else _Verbatim(lengths.start)
         self._pairs_needed = lengths.start - 1 - 2 * rules.max_edits(lengths[-1])
         keys = np.concatenate([keys for _, keys in self._keys(symbols, offsets, starts)])
         owners = (np.searchsorted(offsets, starts, side="right") - 1).astype(np.int32)
@@ -179,6 +187,19 @@ class _ClassIndex:
             yield starts[some], self._walks.keys(symbols.take(places, mode="clip") * (places < ends[:, None]))
 
 
+@dataclass(frozen=True)
+class _Verbatim:
+    """Takes the place of the walks where no edit is allowed: a string's only key is its own hash."""
+
+    width: int
+
+    def keys(self, strings: np.ndarray) -> np.ndarray:
+        return hash_columns(strings.T)[:, None]
+
+    def chunks(self, n_strings: int) -> list[slice]:
+        return [slice(n_strings)]
+
+
 class _Sieve:
     """A Bloom filter with one hash and at least 32 bits per member."""
 
@@ -197,7 +218,9 @@ class _Sieve:
         return places >> 3, np.uint8(1) << (places.astype(np.uint8) & 7)
 
 
-def _length_class(length: int) -> range:
+def _length_class(length: int, rules: LeakRules) -> range:
+    if not rules.max_edits(length):
+        return range(length, length + 1)
     lengths = range(1, 2)
     while length not in lengths:
         lengths = range(lengths.stop, math.ceil(lengths.stop * _CLASS_GROWTH))

@@ -14,6 +14,7 @@ from trialmill.llm.arrays import hash_windows, offsets_of, pack, pad_rows, row_s
 
 _ASCII_SIGNS_TO_SPACE = bytes(byte if byte > 127 or chr(byte).isalnum() else ord(" ") for byte in range(256))
 _OTHER_SIGNS = r"[^\p{L}\p{M}\p{N}\x00-\x7F]"
+_UNSPACED_SCRIPTS = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]"
 
 
 @dataclass(frozen=True)
@@ -65,8 +66,12 @@ def split_words(texts: pa.Array) -> Words:
 
 
 def folded_words(texts: pa.Array) -> Words:
-    """The runs of letters and digits in lower case, so that case, spacing and punctuation hide no copy."""
-    data, offsets = unpack(pc.replace_substring_regex(pc.utf8_lower(texts), _OTHER_SIGNS, " "), np.uint8)
+    """The runs of letters and digits in lower case, so that case, spacing and punctuation hide no copy.
+
+    In scripts that are written without spaces, each character is a word.
+    """
+    lowered = pc.replace_substring_regex(pc.utf8_lower(texts), _UNSPACED_SCRIPTS, r" \0 ")
+    data, offsets = unpack(pc.replace_substring_regex(lowered, _OTHER_SIGNS, " "), np.uint8)
     spaced = np.frombuffer(data.tobytes().translate(_ASCII_SIGNS_TO_SPACE), np.uint8)
     return split_words(pack(spaced, offsets).view(pa.string()))
 
