@@ -55,10 +55,14 @@ class KneserNey:
     order: int
     table: HashArrays
     uniform: float
+    number: int
 
     @classmethod
-    def estimate(cls, counts: DataFrame) -> KneserNey:
-        """From one row per distinct n-gram: a column for each of its tokens, then its ``count``."""
+    def estimate(cls, counts: DataFrame, number: int = 0) -> KneserNey:
+        """From one row per distinct n-gram: a column for each of its tokens, then its ``count``.
+
+        Models that are applied together must differ in their ``number``, which keeps their entries apart.
+        """
         *names, _ = counts.columns
         entries = []
         for length in range(len(names), 0, -1):
@@ -74,34 +78,39 @@ class KneserNey:
 
         def hashed(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
             *key, first, second = (column.to_numpy() for column in batch.columns)
-            return hash_columns(column.astype(np.uint64) for column in key), np.column_stack([first, second])
+            return hash_columns(column.astype(np.uint64) for column in key) ^ number, np.column_stack([first, second])
 
         rows = reduce(DataFrame.union, entries).toDF("role", *names, "first", "second")
-        return cls(len(names), HashArrays.build(rows, hashed, width=2), 1 / (sum(frequencies.values()) + 1))
-
-    def apply(
-        self,
-        docs: DataFrame,
-        prepare: Callable[[pa.RecordBatch], tuple[NGrams, Callable[[np.ndarray], Columns]]],
-        schema: str,
-    ) -> DataFrame:
-        """``prepare`` gives a batch's n-grams, and a function from each text's log10 probability to the result."""
-        order, uniform = self.order, self.uniform
-
-        def ask(batch: pa.RecordBatch):
-            grams, finish = prepare(batch)
-
-            def interpolate(entries: np.ndarray) -> Columns:
-                probability = np.full(len(grams.distinct), uniform)
-                for gram, context in entries.reshape(order, 2, -1, 2):
-                    total, freed = context.T
-                    np.divide(gram[:, 0] + freed * probability, total, out=probability, where=total > 0)
-                return finish(row_sums(np.log10(probability)[grams.indices], grams.offsets))
+        return cls(len(names), HashArrays.build(rows, hashed, width=2), 1 / (sum(frequencies.values()) + 1), number)
+
+
+def apply_models(
+    models: Sequence[KneserNey],
+    docs: DataFrame,
+    prepare: Callable[[pa.RecordBatch], tuple[Sequence[NGrams], Callable[[list[np.ndarray]], Columns]]],
+    schema: str,
+) -> DataFrame:
+    """Score the documents with several models in one pass.
+
+    ``prepare`` gives a batch's n-grams for each model, and a function to the result from each model's log10
+    probabilities of the texts.
+    """
+    constants = [(model.order, model.uniform, model.number) for model in models]
 
+    def ask(batch: pa.RecordBatch):
+        (all_grams, finish), keys = prepare(batch), []
+        for grams, (order, _, number) in zip(all_grams, constants):
             roles = [role for length in range(1, order + 1) for role in (length, -length)]
-            return np.concatenate([_entry_hashes(grams.distinct, role) for role in roles]), interpolate
+            keys.append(np.concatenate([_entry_hashes(grams.distinct, role) for role in roles]) ^ number)
 
-        return self.table.apply(docs, ask, schema)
+        def interpolate(entries: np.ndarray) -> Columns:
+            answers = zip(all_grams, np.split(entries, np.cumsum([len(each) for each in keys])), constants)
+            return finish([_log_probabilities(grams, own, uniform) for grams, own, (_, uniform, _) in answers])
+
+        return np.concatenate(keys), interpolate
+
+    table = HashArrays(reduce(DataFrame.union, [model.table.arrays for model in models]), width=2)
+    return table.apply(docs, ask, schema)
 
 
 def discounts(frequencies: Mapping[int, int]) -> tuple[float, ...]:
@@ -116,6 +125,14 @@ def discounts(frequencies: Mapping[int, int]) -> tuple[float, ...]:
     return tuple(found.values()) if min(found.values()) > 0 else _FALLBACK_DISCOUNTS
 
 
+def _log_probabilities(grams: NGrams, entries: np.ndarray, uniform: float) -> np.ndarray:
+    probability = np.full(len(grams.distinct), uniform)
+    for gram, context in entries.reshape(grams.distinct.shape[1], 2, -1, 2):
+        total, freed = context.T
+        np.divide(gram[:, 0] + freed * probability, total, out=probability, where=total > 0)
+    return row_sums(np.log10(probability)[grams.indices], grams.offsets)
+
+
 def _entry_key(names: Sequence[str], used: Sequence[str], role: int) -> list:
     """The role, which is an n-gram's length or minus that for its context, and the tokens, with 0 for unused ones."""
     return [F.lit(role), *[name if name in used else F.lit(0) for name in names]]
