@@ -2,22 +2,30 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from random import Random
+from statistics import median_low
 
 import numpy as np
 import pytest
 
 from tests.llm.corpus import LONG_TEXT, prose
-from tests.support import assert_rows
+from tests.support import assert_rows, data_dir, rows_of
 from trialmill.llm.extraction import Boilerplate, extract_main_text
-from trialmill.llm.page_blocks import main_blocks
+from trialmill.llm.page_blocks import main_place, visible_blocks
 from trialmill.llm.suffix_array import suffix_array
 
 PAGES = "page_id bigint, url string, html string"
 NOTICE = "We would love to send you our letter every week, so do sign up."
 
 
+def by_markup(html: str) -> str:
+    blocks = visible_blocks(html)
+    main = main_place(blocks)
+    return " ".join(text for place, text in blocks if place == main)
+
+
 def test_the_suffix_array_equals_sorting_the_suffixes():
     for draw in map(Random, range(200)):
         text = draw.choices(range(draw.randint(1, 3)), k=draw.randrange(40))
@@ -42,34 +50,73 @@ def test_the_suffix_array_equals_sorting_the_suffixes():
         ("<div><a href=/>Home</a> | <a href=/a>About</a></div><p>See <a href=/b>this</a> page</p>", "See this page"),
         ("<h2 id=related-work>Work</h2><pre><span class=comment>// why</span></pre>", "Work // why"),
         ("\ufeff</div></p><![broken]><p>Text<a href='cut", "Text"),
+        ("<div class='content-sidebar-wrap'><article>Body</article><p>Side</div>", "Body"),
+        ("<article class='post comments-open'>Body</article><p>Stray", "Body"),
+        ("<div class=sidebar-right><article>Body</article></div><p>Stray", "Body"),
+        ("<div class=comments><article>All there is</article></div><p class=ad>Buy", "All there is"),
+        ("<main>Body</main><div class=sidebar><article>Teaser</article></div>", "Body"),
+        ("<p>Body<div class=entry-meta>Monday</div><div id=comments><article>First!</article></div>", "Body Monday"),
+        ("<p>Ask for <span class='search-hit'>aspirin</span> today.<p> <b class=ad>Buy</b>", "Ask for aspirin today."),
+        ("<h1>C</h1><h2>Comments</h2><p>Use //.<h2>Loops</h2><p>Use for.", "C Comments Use //. Loops Use for."),
+        ("<article><h1>C</h1><h2>Comments</h2><p>Use //.</article>", "C Comments Use //."),
+        ("<h1>Title</h1><p>Body<h2>Comments</h2><p>First!", "Title Body"),
+        ("<main><header><h1>Bridge vote</h1></header><p>Body</main>", "Bridge vote Body"),
+        ("<article></article><div class=ad>Buy</div>", ""),
+        pytest.param("<article>Short.</article>" + "<p>A reader's remark." * 1000, "Short.", id="many comments"),
         pytest.param(f"&#{'0' * 5000}65;&#{'9' * 5000};", "A\N{REPLACEMENT CHARACTER}", id="long references"),
         pytest.param("<div>" * 20_000 + "Deep" + "</span>" * 20_000, "Deep", id="deeply nested"),
     ],
 )
 def test_what_the_markup_rules_out(html, text):
-    assert " ".join(main_blocks(html)[1]) == text
+    assert by_markup(html) == text
 
 
 @pytest.mark.parametrize("slice_pages", [1, 7, 1000])
 def test_removed_words_are_those_that_counting_all_windows_finds(docs, slice_pages):
     draw, rows, expected = Random(14), [], []
-    rules = Boilerplate(min_words=4, min_share=0.1, slice_pages=slice_pages)
-    for host, size, needed in ("large", 60, 6), ("small", 3, 2):
-        pages = [[draw.choices("abcd", k=draw.randint(4, 14)) for _ in range(3)] for _ in range(size)]
+    rules = Boilerplate(min_words=4, min_share=0.15, slice_pages=slice_pages)
+    for host, size, needed in ("large", 60, 9), ("small", 9, 3):
+        pages = [[draw.choices("abcd", k=draw.randint(4, 10)) for _ in range(5)] for _ in range(size)]
         windows = [{tuple(block[at : at + 4]) for block in page for at in range(len(block) - 3)} for page in pages]
         counts = Counter(window for each in windows for window in each)
         for page in pages:
-            kept = [
-                word
-                for block in page
+            words = [
+                (word, number, max(counts[tuple(block[at : at + 4])] for at in range(max(place - 3, 0), place + 1)))
+                for number, block in enumerate(page)
                 for place, word in enumerate(block)
-                if all(counts[tuple(block[at : at + 4])] < needed for at in range(max(place - 3, 0), place + 1))
             ]
+            rarest = min(spread for *_, spread in words)
+            left = [word for word in words if word[2] < needed or word[2] == rarest]
+            own = [number for _, number, spread in left if spread < 2 * median_low(word[2] for word in left)]
+            kept = [word for word, number, _ in left if own[0] <= number <= own[-1]]
             rows.append((len(rows), f"http://{host}/{len(rows)}", "".join(f"<p>{' '.join(block)}" for block in page)))
             expected.append((len(expected), " ".join(kept)))
     assert_rows(extract_main_text(docs(rows, PAGES), rules).select("page_id", "text"), expected)
 
 
+@pytest.mark.parametrize(("articles", "views"), [(9, 2), (9, 4), (1, 5)])
+def test_the_views_of_one_unmarked_article_do_not_erase_each_other(docs, articles, views):
+    bodies = [prose(Random(number), 8) for number in range(articles)]
+    bodies += bodies[:1] * (views - 1)
+    rows = [(n, f"//a/{n}", f"<div>{NOTICE}</div><p>{body}<p>Seen {n} times") for n, body in enumerate(bodies)]
+    notice = f"{NOTICE} " if articles == 1 else ""
+    expected = [(n, f"{notice}{body} Seen {n} times") for n, body in enumerate(bodies)]
+    assert_rows(extract_main_text(docs(rows, PAGES)).select("page_id", "text"), expected)
+
+
+def test_repetition_alone_removes_the_furniture_of_the_largest_supplied_host(spark, docs):
+    pages = rows_of(spark.read.parquet(f"{data_dir('sf0.1')}/pages.parquet"))
+    ((host, _),) = Counter(url.split("/")[2] for _, url, _ in pages).most_common(1)
+    pages = [page for page in pages if page[1].split("/")[2] == host]
+    bare = [(*key, re.sub(r"<(/?)(nav|article|footer|div|a)\b[^>]*>", r"<\1div>", html)) for *key, html in pages]
+    found = dict(rows_of(extract_main_text(docs(bare, PAGES)).select("page_id", "text")))
+    articles = {page_id: by_markup(html) for page_id, _, html in pages}
+    furniture = sum(len(by_markup(html)) - len(articles[page_id]) for page_id, _, html in bare)
+    surplus = [len(found[page_id]) - len(article) for page_id, article in articles.items()]
+    assert sum(chars for chars in surplus if chars > 0) < 0.1 * furniture
+    assert -sum(chars for chars in surplus if chars < 0) < 0.02 * sum(map(len, articles.values()))
+
+
 def test_a_host_s_template_goes_although_no_markup_gives_it_away(docs):
     draw, rows, expected = Random(15), [], []
     menu = "".join(f"<div>{entry}</div>" for entry in ["Home", "World news", "Sport", "Our weather maps", "Contact us"])

@@ -11,7 +11,7 @@ turns one answer per key into the result's columns. It is called twice and must
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -35,11 +35,15 @@ _MESSAGES = f"shard int, block int, {_ENTRIES}"
 _MAX_TASKS = 200_000
 _ROW_BYTES = 64
 _NO_BLOCK = -1
+_DOCUMENT = ("doc_id", "text_hash")
 
 
-def with_corpus_counts(docs: DataFrame, prepare: Prepare, schema: str) -> DataFrame:
-    """Answer each key with the number of times that it was named in the whole corpus."""
-    blocks, n_parts = _deal(docs)
+def with_corpus_counts(docs: DataFrame, prepare: Prepare, schema: str, unit: Sequence[str] = _DOCUMENT) -> DataFrame:
+    """Answer each key with the number of times that it was named in the whole corpus.
+
+    Rows that agree in the columns ``unit`` share a block, so callers must bound such groups.
+    """
+    blocks, n_parts = _deal(docs, unit=unit)
 
     def count(messages: pa.RecordBatch) -> Columns:
         keys, offsets = _unpack_keys(messages)
@@ -102,7 +106,7 @@ class HashArrays:
         return _complete(blocks, replies, row, prepare, schema)
 
 
-def _deal(docs: DataFrame, table_bytes: int = 0) -> tuple[DataFrame, int]:
+def _deal(docs: DataFrame, table_bytes: int = 0, unit: Sequence[str] = _DOCUMENT) -> tuple[DataFrame, int]:
     """The documents with their ``block``, and the number of blocks, which is also that of shards.
 
     Blocks go by content, so a repeated task finds the same rows in a block, and copies are spread out.
@@ -111,7 +115,7 @@ def _deal(docs: DataFrame, table_bytes: int = 0) -> tuple[DataFrame, int]:
     size = docs.agg(F.sum(F.octet_length("text").cast("bigint") + _ROW_BYTES)).first()[0] or 0
     needed = math.ceil(max(size, table_bytes) / int(spark.conf.get(BLOCK_BYTES, str(DEFAULT_BLOCK_BYTES))))
     n_parts = max(needed, spark.sparkContext.defaultParallelism)
-    blocks = docs.withColumn("block", F.pmod(F.xxhash64("doc_id", "text_hash"), F.lit(n_parts)).cast("int"))
+    blocks = docs.withColumn("block", F.pmod(F.xxhash64(*unit), F.lit(n_parts)).cast("int"))
     return _in_turn(blocks, "block", n_parts), n_parts
 
 

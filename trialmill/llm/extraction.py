@@ -1,15 +1,17 @@
 """The main text of web pages: what is left once the text that a host repeats across its pages is removed.
 
-Each page becomes a stream of tokens. The streams of a host's distinct pages are concatenated, and a suffix
-array brings all occurrences of each long substring together. Tokens that a substring on enough pages covers
-are boilerplate, and the runs between them are kept.
+All visible text of a page becomes a stream of tokens. The streams of a host's distinct pages are concatenated, and
+a suffix array brings all occurrences of each long substring together. That gives every token its spread: the most
+pages that hold a substring which covers it. Widely spread tokens are boilerplate, and the runs between them are
+kept. Markup then rules out what repetition cannot show, such as comments and adverts that appear only once.
 
-A large host is cut into slices of pages with a suffix array each. The page counts of all slices are added up
-before anything is decided, so the result does not depend on the slicing. Only hashes of tokens are shuffled.
+A large host is cut into slices of pages with a suffix array each. The slices add up their counts, as packed hashes,
+before anything is decided, so the result does not depend on the slicing.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -22,127 +24,160 @@ from pyspark.sql import functions as F
 
 from trialmill.llm.arrays import hash_columns, offsets_of, owners_of, row_sums, run_offsets, unpack
 from trialmill.llm.documents import whole_text
-from trialmill.llm.page_blocks import Place, main_blocks
+from trialmill.llm.exchange import with_corpus_counts
+from trialmill.llm.page_blocks import Place, main_place, visible_blocks
 from trialmill.llm.suffix_array import suffix_array
-from trialmill.llm.tasks import Columns, map_batches, map_groups, store
+from trialmill.llm.tasks import Columns, map_batches, store
 
-# A token's hash, its number of words, and whether no substring may run into it from the token before.
-_TOKEN = np.dtype([("symbol", "<u8"), ("words", "<u4"), ("fenced", "?")])
+# No substring may run into a fenced token from the one before. The markup leaves the main ones standing.
+_FLAGS = "fenced", "opens_block", "is_main", "in_article"
+_TOKEN = np.dtype([("symbol", "<u8"), ("words", "<u4"), ("chars", "<u4"), *[(flag, "?") for flag in _FLAGS]])
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:\s]+)"
-_PAGES = "page_id bigint, url string, host string, is_article boolean, tokens array<string>, stream binary"
-_SUBSTRINGS = "substring bigint, pages bigint, needed bigint, places array<struct<page: bigint, first: int, last: int>>"
+_PAGES = "page_id bigint, url string, host string, tokens array<string>, stream binary"
+_REMOVALS = "page bigint, covered array<int>, n_removed_chars bigint"
 
 
 @dataclass(frozen=True)
 class Boilerplate:
-    """A substring of ``min_words`` is boilerplate if two distinct pages, and ``min_share`` of its host's, hold it.
+    """When a substring of ``min_words`` is boilerplate. A page's rarest substrings never are.
 
-    Articles quote each other, so inside one that the markup marks as such, only whole blocks go, and only if
-    they are in ``min_articles`` and in ``min_article_share`` of the host's articles. One suffix array takes about
-    ``slice_pages`` pages, or fewer if they have more than ``slice_tokens`` tokens.
+    On ``min_pages`` distinct pages and ``min_share`` of its host's, it is the host's template, and goes wherever it
+    stands. Rarer repeats, such as rotating notices, go as whole blocks before and after the page's own text. They
+    must be on twice as many pages as most of that text is, so the near copies of a page count as one.
+
+    Articles quote each other, so inside one that the markup marks as such, only whole blocks go. They must be on
+    ``min_article_share`` of the host's pages, and be the lesser part of the article.
+
+    One suffix array takes about ``slice_pages`` of a host's pages, or fewer if they have more than ``slice_tokens``.
     """
 
-    min_words: int = 8
-    min_share: float = 0.2
-    min_articles: int = 3
+    min_words: int = 6
+    min_pages: int = 3
+    min_share: float = 0.5
     min_article_share: float = 0.8
     slice_pages: int = 256
-    slice_tokens: int = 1 << 19
+    slice_tokens: int = 1 << 17
 
 
 def extract_main_text(pages: DataFrame, rules: Boilerplate = Boilerplate()) -> DataFrame:
     """``page_id``, ``url``, ``text`` and ``n_removed_chars`` (as repeats) for each row of ``pages``.
 
-    What the markup shows to be scripts, menus, notices, adverts, forms or comments never enters a stream.
     Blocks are joined by one space. Null or empty ``html`` gives an empty text, and long pages are read whole.
-    Pages with the same text count as one, so repeated rows do not erase each other, and a marked article is never
-    erased entirely. A page whose URL is null or has no host is compared with none. Null ids are passed through,
-    an empty table gives no rows, and other columns are ignored.
+    Pages with the same text count as one, so repeated rows do not erase each other. A page whose URL is null or has
+    no host is compared with none. Null ids are passed through, an empty table gives no rows, and other columns are
+    ignored.
     """
     url = F.col("url").cast("string")
     host = F.lower(F.regexp_extract(url, _HOST, 1)).alias("host")
     rows = pages.select(F.col("page_id").cast("bigint"), url, host, whole_text("html").alias("html"))
     parsed = map_batches(rows, partial(_parse, rules.min_words), _PAGES)
-    parsed = store(parsed.withColumn("page", F.xxhash64("host", "is_article", "stream")), "pages")
-    covered = store(_covered_tokens(parsed.where((F.col("host") != "") & (F.length("stream") > 0)), rules), "covered")
+    parsed = store(parsed.withColumn("page", F.xxhash64("host", "stream")), "pages")
+    removals = store(_removals(parsed.where((F.col("host") != "") & (F.length("stream") > 0)), rules), "removals")
 
     unique = F.array_except(F.sequence(F.lit(0), F.size("tokens") - 1), "covered")
-    untouched = F.isnull("covered") | (F.col("is_article") & (F.size("covered") == F.size("tokens")))
-    kept = F.when(untouched, F.col("tokens")).otherwise(F.transform(unique, lambda place: F.col("tokens")[place]))
-    texts = parsed.join(covered, "page", "left").withColumn("text", F.array_join(kept, " "))
-    removed = F.when(untouched, 0).otherwise(F.length(F.array_join("tokens", " ")) - F.length("text"))
-    return texts.select("page_id", "url", "text", removed.cast("bigint").alias("n_removed_chars"))
+    kept = F.when(F.size("covered") > 0, F.transform(unique, lambda place: F.col("tokens")[place]))
+    text = F.array_join(kept.otherwise(F.col("tokens")), " ").alias("text")
+    judged = parsed.join(removals, "page", "left").fillna(0, "n_removed_chars")
+    return judged.select("page_id", "url", text, "n_removed_chars")
 
 
 def _parse(min_words: int, batch: pa.RecordBatch) -> Columns:
-    is_article, tokens, streams = [], [], []
-    for html in batch["html"].to_pylist():
-        place, blocks = main_blocks(html)
-        is_article.append(place == Place.ARTICLE)
-        found = list(_tokenize(blocks, None if is_article[-1] else min_words))
-        stream = [(xxhash.xxh3_64_intdigest(text.encode()), text.count(" ") + 1, fenced) for text, fenced in found]
-        tokens.append([text for text, _ in found])
+    main_tokens, streams = [], []
+    for html, host in zip(batch["html"].to_pylist(), batch["host"].fill_null("").to_pylist()):
+        found, seed = list(_tokenize(visible_blocks(html), min_words)), xxhash.xxh3_64_intdigest(host.encode())
+        stream = [
+            (xxhash.xxh3_64_intdigest(text.encode(), seed), text.count(" ") + 1, len(text), *flags)
+            for text, *flags in found
+        ]
+        main_tokens.append([text for text, _, _, is_main, _ in found if is_main])
         streams.append(np.array(stream, _TOKEN).tobytes())
-    return batch["page_id"], batch["url"], batch["host"], is_article, tokens, streams
+    return batch["page_id"], batch["url"], batch["host"], main_tokens, streams
 
 
-def _tokenize(blocks: list[str], split_from: int | None) -> Iterator[tuple[str, bool]]:
-    """A block of ``split_from`` words gives a token per word, and any other block is one token.
+def _tokenize(blocks: list[tuple[Place, str]], min_words: int) -> Iterator[tuple[str, bool, bool, bool, bool]]:
+    """Each token and its ``_FLAGS``. Outside articles a long block gives a token per word; any other is one token.
 
-    Split blocks are fenced, so that a repeat beside one cannot take a common first or last word along.
+    Long blocks are fenced, so that a repeat beside one cannot take a common first or last word along.
     """
-    fenced = True
-    for block in blocks:
-        is_split = split_from is not None and block.count(" ") + 1 >= split_from
-        for place, token in enumerate(block.split(" ") if is_split else [block]):
-            yield token, place == 0 and (fenced or is_split)
-        fenced = is_split
-
-
-def _covered_tokens(parsed: DataFrame, rules: Boilerplate) -> DataFrame:
-    """The places of the ``covered`` tokens of each ``page`` that has any."""
-    site = F.xxhash64("host", "is_article").alias("site")
-    streams = store(parsed.select(site, "is_article", "page", "stream").distinct(), "streams")
+    fenced, main = True, main_place(blocks)
+    for place, block in blocks:
+        is_long, in_article = block.count(" ") + 1 >= min_words, place in (Place.ARTICLE, Place.DOUBTED_ARTICLE)
+        for at, token in enumerate(block.split(" ") if is_long and not in_article else [block]):
+            yield token, at == 0 and (fenced or is_long), at == 0, place == main, in_article and place == main
+        fenced = is_long
+
+
+def _removals(parsed: DataFrame, rules: Boilerplate) -> DataFrame:
+    """For each ``page`` with boilerplate: its size, and which of the page's main tokens it has ``covered``."""
+    streams = store(parsed.select(F.xxhash64("host").alias("site"), "page", "stream").distinct(), "streams")
     n_pages, n_tokens = F.count("*"), F.sum(F.length("stream")) / _TOKEN.itemsize
-    in_articles = F.greatest(F.ceil(F.round(n_pages * rules.min_article_share, 6)), F.lit(rules.min_articles))
-    elsewhere = F.greatest(F.ceil(F.round(n_pages * rules.min_share, 6)), F.lit(2))
-    sites = streams.groupBy("site", "is_article").agg(
-        F.when(F.col("is_article"), in_articles).otherwise(elsewhere).alias("needed"),
-        F.ceil(F.greatest(n_pages / rules.slice_pages, n_tokens / rules.slice_tokens)).alias("slices"),
+    n_slices = F.ceil(F.greatest(n_pages / rules.slice_pages, n_tokens / rules.slice_tokens))
+    sites = store(streams.groupBy("site").agg(n_pages.alias("site_pages"), n_slices.alias("slices")), "sites")
+    sliced = streams.join(sites, "site").withColumn("slice", F.pmod("page", "slices"))
+    return with_corpus_counts(
+        sliced.withColumnRenamed("stream", "text"), partial(_search, rules), _REMOVALS, unit=["site", "slice"]
     )
-    sliced = streams.join(store(sites, "sites"), ["site", "is_article"]).withColumn("slice", F.pmod("page", "slices"))
-    search = partial(_substrings, rules.min_words)
-    found = store(map_groups(sliced, ["site", "slice"], search, _SUBSTRINGS), "substrings")
-    totals = found.groupBy("substring").agg((F.sum("pages") >= F.max("needed")).alias("repeats"))
-    places = found.join(store(totals.where("repeats"), "repeats"), "substring", "left_semi").select(F.inline("places"))
-    tokens = places.select("page", F.explode(F.sequence("first", "last")).alias("token"))
-    return tokens.groupBy("page").agg(F.collect_set("token").alias("covered"))
 
 
-def _substrings(min_words: int, pages: pa.RecordBatch) -> Columns:
-    """The shortest long substring at each token, with its places and the number of these pages that hold it.
+def _search(rules: Boilerplate, pages: pa.RecordBatch):
+    """Name the substrings whose host has other slices, once per page. Given their totals, judge the pages.
 
-    A longer repeat is the union of such substrings. In a host's only slice, rare ones are left out at once.
+    Symbols are hashed with their host, so the suffix arrays of several hosts can be sorted as one.
+    """
+    tokens, offsets = unpack(pages["text"], _TOKEN)
+    symbols, owners = tokens["symbol"].copy(), owners_of(offsets)
+    starts, ends, groups = _long_substrings(symbols, tokens, rules.min_words)
+    new_page = np.zeros(len(starts), bool)
+    new_page[run_offsets(owners_of(groups), owners[starts])[:-1]] = True
+    n_pages, first, end = row_sums(new_page, groups), starts[groups[:-1]], ends[groups[:-1]]
+    content = [symbols.take(first + step, mode="clip") * (first + step < end) for step in range(rules.min_words)]
+    is_partial = pages["slices"].to_numpy()[owners[first]] > 1
+
+    def judge(totals: np.ndarray) -> Columns:
+        n_pages[is_partial] = totals[offsets_of(n_pages[is_partial])[:-1]]
+        counts, spread = np.repeat(n_pages, np.diff(groups)), np.zeros(len(tokens), np.int64)
+        for step in range(rules.min_words):
+            within = starts + step < ends
+            spread[starts[within] + step] = np.maximum(spread[starts[within] + step], counts[within])
+        each_page = zip(np.split(tokens, offsets[1:-1]), np.split(spread, offsets[1:-1]), pages["site_pages"].tolist())
+        goes = np.concatenate([_is_boilerplate(*page, rules) for page in each_page])
+        main_before, covered = offsets_of(tokens["is_main"]), goes & tokens["is_main"]
+        places = (main_before[:-1] - main_before[offsets[owners]])[covered].astype(np.int32)
+        lists = pa.ListArray.from_arrays(offsets_of(covered)[offsets].astype(np.int32), places)
+        n_chars = row_sums((tokens["chars"] + 1) * goes, offsets)
+        return pages["page"].filter(n_chars > 0), lists.filter(n_chars > 0), n_chars[n_chars > 0]
+
+    return np.repeat(hash_columns(content), n_pages * is_partial), judge
+
+
+def _long_substrings(symbols: np.ndarray, tokens: np.ndarray, min_words: int) -> tuple[np.ndarray, ...]:
+    """The start and end of the shortest long substring at each token, and the offsets of the runs of equal ones.
+
+    A longer repeat is the union of such substrings.
     """
-    site, needed, slices = (pages[name][0].as_py() for name in ("site", "needed", "slices"))
-    tokens, offsets = unpack(pages["stream"], _TOKEN)
-    symbols, words_before = tokens["symbol"].copy(), offsets_of(tokens["words"])
-    fences = np.append(np.flatnonzero(tokens["fenced"]), len(tokens))
+    words_before, fences = offsets_of(tokens["words"]), np.append(np.flatnonzero(tokens["fenced"]), len(tokens))
     starts, common = suffix_array(symbols)
     ends = np.searchsorted(words_before, words_before[starts] + min_words)
     # Suffixes that begin with the same substring are neighbours in the array.
     number = np.cumsum(common < ends - starts)
     unfenced = np.flatnonzero(ends <= fences[np.searchsorted(fences, starts, side="right")])
     by_place = unfenced[np.lexsort((starts[unfenced], number[unfenced]))]
-    starts, ends, number = starts[by_place], ends[by_place], number[by_place]
-    page, groups = owners_of(offsets)[starts], run_offsets(number)
-    new_page = np.zeros(len(page), bool)
-    new_page[run_offsets(number, page)[:-1]] = True
-    n_pages, first, end = row_sums(new_page, groups), starts[groups[:-1]], ends[groups[:-1]]
-    content = [symbols.take(first + step, mode="clip") * (first + step < end) for step in range(min_words)]
-    hashes = hash_columns([np.full(len(first), site).view(np.uint64), *content]).view(np.int64)
-    bounds = [(each - offsets[page]).astype(np.int32) for each in (starts, ends - 1)]
-    places = pa.StructArray.from_arrays([pages["page"].take(page), *bounds], ["page", "first", "last"])
-    wanted = n_pages >= (needed if slices == 1 else 1)
-    lists = pa.ListArray.from_arrays(groups.astype(np.int32), places).filter(wanted)
-    return hashes[wanted], n_pages[wanted], np.full(len(lists), needed), lists
+    return starts[by_place], ends[by_place], run_offsets(number[by_place])
+
+
+def _is_boilerplate(tokens: np.ndarray, spread: np.ndarray, site_pages: int, rules: Boilerplate) -> np.ndarray:
+    """Apply the rules to one page. A token that no long substring covers has the spread 0."""
+
+    def is_on(share: float) -> np.ndarray:
+        return spread >= max(rules.min_pages, math.ceil(round(share * site_pages, 6)))
+
+    if spread.max() < 2:
+        return np.zeros(len(tokens), bool)
+    words, in_article = tokens["words"], tokens["in_article"]
+    template = is_on(rules.min_share) & (spread > spread[spread > 0].min())
+    rest, block = ~template & (spread > 0), np.cumsum(tokens["opens_block"])
+    copies = np.quantile(spread[rest], 0.5, weights=words[rest], method="inverted_cdf")
+    own = block[in_article if in_article.any() else rest & (spread < 2 * copies)]
+    goes = (template | (spread > 1) & ((block < own[0]) | (block > own[-1]))) & ~in_article
+    standing = is_on(rules.min_article_share) & in_article
+    return goes | standing if 2 * words[standing].sum() < words[in_article].sum() else goes

@@ -1,4 +1,4 @@
-"""The text blocks of a page that its own markup does not rule out as its main text."""
+"""The visible text of a page in blocks, each with what the markup says about it."""
 
 from __future__ import annotations
 
@@ -30,8 +30,12 @@ _FURNITURE_WORDS = set(
     nav navbar navigation newsletter notice pagination popup promo related replies search share sharing sidebar
     signup social sponsor sponsored subscribe widget""".split()
 )
+_OTHER_ARTICLES_WORDS = set("comment comments disqus promo related replies sponsored widget".split())
 _CONTENT_WORDS = set("article content entry main post story".split())
+_WRAPPER_WORDS = set("container grid layout wrap wrapper".split())
+_PLAIN_WORDS = _WRAPPER_WORDS | set("area body inner page site text".split())
 _DESCRIBES_CONTENT = ("has-", "no-", "with-", "tag-", "category-")
+_DESCRIBES_STATE = ("-open", "-closed", "-enabled", "-disabled", "-free")
 
 _NAME_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 _COMMENTS_HEADING = re.compile(
@@ -39,23 +43,35 @@ _COMMENTS_HEADING = re.compile(
     r"|leave a (comment|reply))\W*",
     re.IGNORECASE,
 )
+_ONE_WORD = re.compile(r"\W*\w+\W*")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _TAG_START = re.compile(r"<[A-Za-z/!]")
 _OVERLONG_REFERENCE = re.compile(r"&#(?=\d{9})0*(\d{1,8})\d*")
 _MAX_LINK_SHARE = 2 / 3
-_MIN_PLACE_SHARE = 0.1
 
 
 class Place(IntEnum):
-    """How strongly the markup says that a block is main text."""
+    """How strongly the markup says that a block is main text.
+
+    An article inside something named like a sidebar is doubted, and one among comments or teasers is a last resort.
+    So a class name can make one text give way to another, but it never leaves a page without its article.
+    """
+
+    FURNITURE = 0
+    LAST_RESORT = 1
+    ANYWHERE = 2
+    DOUBTED_ARTICLE = 3
+    CONTENT = 4
+    ARTICLE = 5
 
-    ANYWHERE = 0
-    CONTENT = 1
-    ARTICLE = 2
 
+def main_place(blocks: list[tuple[Place, str]]) -> Place:
+    """The most definite place that has any text, however little. It is never the furniture."""
+    return max([Place.LAST_RESORT, *(place for place, _ in blocks)])
 
-def main_blocks(html: str) -> tuple[Place, list[str]]:
-    """The blocks of the most definite place that holds a fair share of the page's text, in page order.
+
+def visible_blocks(html: str) -> list[tuple[Place, str]]:
+    """The place and text of every block that a reader sees, in page order.
 
     Character references are decoded, and white space becomes single spaces. Broken markup is tolerated.
     """
@@ -65,48 +81,58 @@ def main_blocks(html: str) -> tuple[Place, list[str]]:
     reader = _BlockReader()
     reader.feed((html[: cut_off_tag.start()] if cut_off_tag else html).removeprefix("\ufeff"))
     reader.close()
-    total = sum(len(text) for _, text in reader.blocks)
-    for place in (Place.ARTICLE, Place.CONTENT):
-        texts = [text for where, text in reader.blocks if where >= place]
-        if sum(map(len, texts)) > _MIN_PLACE_SHARE * total:
-            return place, texts
-    return Place.ANYWHERE, [text for _, text in reader.blocks]
+    return reader.blocks
 
 
 @dataclass(frozen=True)
 class _Context:
-    """What an element and those around it say about the text inside."""
+    """What an element and those around it say about the text inside.
+
+    Where they condemn it as furniture, ``ceiling`` is the best place that an article further in can still have.
+    """
 
     place: Place = Place.ANYWHERE
+    ceiling: Place = Place.ARTICLE
     unseen: bool = False
-    furniture: bool = False
-    form: bool = False
 
     def inside(self, tag: str, attributes: dict[str, str | None], trust_names: bool) -> _Context:
         """The context within a child element. Some sites wrap the whole page in a form, or in a sidebar's grid."""
         if tag in _UNSEEN or "hidden" in attributes or _INVISIBLE.search(attributes.get("style") or ""):
             return replace(self, unseen=True)
         if "main" in (tag, attributes.get("role")):
-            return replace(self, place=max(self.place, Place.CONTENT), furniture=False, form=False)
-        words = _name_words(attributes) if attributes and trust_names else set()
-        signs = words & _FURNITURE_WORDS | {tag} & _FURNITURE_TAGS
-        if signs - ({"header"} if self.place == Place.ARTICLE else set()):
-            return replace(self, furniture=True)
+            return replace(self, place=max(self.place, Place.CONTENT), ceiling=Place.ARTICLE)
+        signs, names_content = _read_names(attributes) if attributes and trust_names else (set(), False)
+        belongs = {"header"} if self.place > Place.ANYWHERE else set()
+        if tag in _FURNITURE_TAGS - belongs:
+            return self.condemned(Place.FURNITURE)
+        context = self.condemned(Place.ARTICLE) if tag == "form" else self
+        if signs - belongs and not (names_content and tag == "article"):
+            beside_content = min(max(self.place, Place.DOUBTED_ARTICLE), Place.CONTENT)
+            context = self.condemned(Place.LAST_RESORT if signs & _OTHER_ARTICLES_WORDS else beside_content)
         if tag == "article" or attributes.get("itemprop") == "articleBody":
-            return replace(self, place=Place.ARTICLE, form=False)
-        if tag == "form":
-            return replace(self, form=True)
-        return replace(self, place=max(self.place, Place.CONTENT)) if words & _CONTENT_WORDS else self
+            return replace(context, place=context.ceiling)
+        if names_content:
+            named = Place.CONTENT if context.ceiling == Place.ARTICLE else min(context.ceiling, Place.LAST_RESORT)
+            return replace(context, place=max(context.place, named))
+        return context
+
+    def condemned(self, ceiling: Place) -> _Context:
+        """The context within furniture."""
+        return replace(self, place=Place.FURNITURE, ceiling=min(self.ceiling, ceiling))
 
 
 class _BlockReader(HTMLParser):
-    """Collects ``blocks`` of (place, text). Each open element is (tag, context, depth of its innermost block)."""
+    """Collects ``blocks`` of (place, text). Each open element is (tag, context, depth of its innermost block).
+
+    A block takes the best place of its parts, so no name on an inline element cuts words out of a sentence.
+    """
 
     def __init__(self) -> None:
         super().__init__()
         self.blocks: list[tuple[Place, str]] = []
         self._open, self._n_open = [("", _Context(), 0)], Counter()
-        self._parts, self._linked, self._place = [], 0, Place.ANYWHERE
+        self._parts, self._linked, self._place = [], 0, Place.FURNITURE
+        self._headings, self._open_sections, self._sections = Counter(), [], []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCKS or tag == "br":
@@ -121,22 +147,24 @@ class _BlockReader(HTMLParser):
             self._n_open[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
-        heads_comments = tag in _HEADINGS and len(self.blocks) > 0 and _COMMENTS_HEADING.fullmatch("".join(self._parts))
-        if heads_comments:
-            self._parts.clear()
+        first = len(self.blocks)
         if tag in _BLOCKS:
             self._end_block()
         if self._n_open[tag]:
             self._close_to(next(depth for depth in reversed(range(len(self._open))) if self._open[depth][0] == tag))
-        if heads_comments:
-            parent, context, block = self._open[-1]
-            self._open[-1] = parent, replace(context, furniture=True), block
+        if tag in _HEADINGS and 0 < first < len(self.blocks):
+            place, text = self.blocks[first]
+            if _COMMENTS_HEADING.fullmatch(text):
+                self._open_sections.append((len(self._open), tag, first))
+            else:
+                self._headings[tag, place] += 1
 
     def handle_data(self, data: str) -> None:
         _, context, block = self._open[-1]
-        if not (context.unseen or context.furniture or context.form):
+        if not context.unseen:
             self._parts.append(data)
-            self._place = max(self._place, context.place)
+            if not data.isspace():
+                self._place = max(self._place, context.place)
             if self._n_open["a"] and self._open[block][0] != "h1":
                 self._linked += len(data.strip())
 
@@ -145,21 +173,44 @@ class _BlockReader(HTMLParser):
         return self.parse_bogus_comment(i)
 
     def close(self) -> None:
+        """Finish, and condemn what follows a heading of reader comments, up to the end of the element around it.
+
+        The bare word is only a chapter's title if it stands in an article, or beside other headings of its rank.
+        """
         super().close()
         self._end_block()
+        self._close_to(0)
+        done = 0
+        for first, end, tag in sorted(self._sections):
+            place, heading = self.blocks[first]
+            if not (_ONE_WORD.fullmatch(heading) and (place == Place.ARTICLE or self._headings[tag, place])):
+                first, done = max(first, done), max(end, done)
+                self.blocks[first:done] = [(Place.FURNITURE, text) for _, text in self.blocks[first:done]]
 
     def _close_to(self, depth: int) -> None:
         while len(self._open) > depth:
             self._n_open[self._open.pop()[0]] -= 1
+        while self._open_sections and self._open_sections[-1][0] > depth:
+            _, tag, first = self._open_sections.pop()
+            self._sections.append((first, len(self.blocks), tag))
 
     def _end_block(self) -> None:
-        text = " ".join("".join(self._parts).split())
-        if text and (self._place == Place.ARTICLE or self._linked <= _MAX_LINK_SHARE * len(text)):
-            self.blocks.append((self._place, text))
-        self._parts, self._linked, self._place = [], 0, Place.ANYWHERE
+        if text := " ".join("".join(self._parts).split()):
+            is_menu = self._place != Place.ARTICLE and self._linked > _MAX_LINK_SHARE * len(text)
+            self.blocks.append((Place.FURNITURE if is_menu else self._place, text))
+        self._parts, self._linked, self._place = [], 0, Place.FURNITURE
+
 
+def _read_names(attributes: dict[str, str | None]) -> tuple[set[str], bool]:
+    """The furniture words of an element's names, and whether one name says nothing but that it is the content.
 
-def _name_words(attributes: dict[str, str | None]) -> set[str]:
-    names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role")).split()
-    telling = (name for name in names if not name.startswith(_DESCRIBES_CONTENT))
-    return {word.lower() for name in telling for word in _NAME_WORD.findall(name)}
+    A wrapper that names the content among other things, as in ``content-sidebar-wrap``, says neither.
+    """
+    signs, names_content = set(), False
+    for name in " ".join(attributes.get(name) or "" for name in ("class", "id", "role")).split():
+        words = {word.lower() for word in _NAME_WORD.findall(name)}
+        names_content |= bool(words & _CONTENT_WORDS) and words <= _CONTENT_WORDS | _PLAIN_WORDS
+        wraps_content = words & _CONTENT_WORDS and words & _WRAPPER_WORDS and not words & _OTHER_ARTICLES_WORDS
+        if not (wraps_content or name.startswith(_DESCRIBES_CONTENT) or name.endswith(_DESCRIBES_STATE)):
+            signs |= words & _FURNITURE_WORDS
+    return signs, names_content
