@@ -2,7 +2,8 @@
 
 Each stage is a function of a session, the documents that the stage before it kept, and the data folder. The
 three filters return rows of their input unchanged, with all of its columns. Null and empty texts go with the
-junk, repeated rows are copies, null ids and languages are carried along, and no documents give no pieces.
+junk, repeated rows are copies, null ids and languages are carried along, and no documents give no pieces. Of
+equal copies the lowest id stays. Very long texts are judged whole, and packing cuts them into several pieces.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from trialmill.llm.near_duplicates import drop_near_duplicates
 from trialmill.llm.quality import drop_low_quality
 from trialmill.llm.queries import packing_layout, read_corpus_table
 from trialmill.llm.tasks import store
+from trialmill.sources.store import open_store, publish
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,9 +46,18 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is written as Parquet and read back."""
+def run(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's documents. Each result is written as Parquet and read back.
+
+    Results go to scratch space, or are published to the store at ``target``. A run that was stopped resumes
+    there after its last finished stage.
+    """
     docs = read_corpus_table(spark, sf_dir, "documents")
+    done = open_store(spark, target) if target else None
+    if done and done.notes.get("source", sf_dir) != sf_dir:
+        raise ValueError(f"{target} holds the results for {done.notes['source']}")
     for name, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir), name)
+        if done and name not in done.names:
+            done = publish(target, {name: stage(spark, docs, sf_dir)}, source=sf_dir)
+        docs = done.table(name) if done else store(stage(spark, docs, sf_dir), name)
     return docs
