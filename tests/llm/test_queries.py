@@ -91,6 +91,24 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, docs, tmp_path):
     assert packed.groupBy("sequence_id").sum("length").where("`sum(length)` > 4096").count() == 0
 
 
+def test_a_stopped_pipeline_resumes_after_its_last_finished_stage(spark, target, monkeypatch):
+    calls = []
+
+    def stage(spark, docs, sf_dir):
+        calls.append(docs.count())
+        if len(calls) == 2:
+            raise RuntimeError("stopped")
+        return docs.where(F.col("doc_id") != len(calls))
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", stage), ("second", stage)])
+    with pytest.raises(RuntimeError, match="stopped"):
+        corpus_pipeline.run(spark, data_dir("sf0.001"), target)
+    assert corpus_pipeline.run(spark, data_dir("sf0.001"), target).count() == calls[0] - 2
+    assert calls == [calls[0], calls[0] - 1, calls[0] - 1]
+    with pytest.raises(ValueError, match="holds the results for"):
+        corpus_pipeline.run(spark, data_dir("sf0.01"), target)
+
+
 def test_the_pipeline_passes_on_an_empty_table(spark, docs):
     rows = docs([], "doc_id bigint, text string, lang string")
     for _, stage in corpus_pipeline.STAGES[:-1]:
@@ -99,11 +117,11 @@ def test_the_pipeline_passes_on_an_empty_table(spark, docs):
     assert corpus_pipeline.pack(spark, rows, data_dir("sf0.001")).count() == 0
 
 
-def test_the_classifier_is_right_on_labels_that_it_never_saw(spark, supplied):
-    scores = queries.quality_scores(spark, data_dir("sf0.01")).toArrow()
-    folds = supplied.sql("SELECT doc_id, crc32(doc_id::VARCHAR) % 3 = 1 FROM documents").fetchall()
-    assert_rows(scores.select(["doc_id", "held_out"]), folds)
-    supplied.register("scores", scores)
-    unseen = supplied.sql("FROM scores JOIN labels USING (doc_id) WHERE held_out")
-    right = unseen.aggregate("avg((predicted = quality)::INT)", "quality").fetchall()
-    assert [share >= 0.9 for (share,) in right] == [True, True]
+def test_the_classifier_is_right_on_labels_that_it_never_saw(spark):
+    # The smaller folders hold out too few bad documents to measure that class.
+    scores = queries.quality_scores(spark, data_dir("sf0.1")).toArrow().to_pylist()
+    assert all(row["held_out"] == (zlib.crc32(b"%d" % row["doc_id"]) % 3 == 1) for row in scores)
+    labels = dict(rows_of(queries.read_corpus_table(spark, data_dir("sf0.1"), "labels").select("doc_id", "quality")))
+    for label in 0, 1:
+        predicted = [row["predicted"] for row in scores if row["held_out"] and labels.get(row["doc_id"]) == label]
+        assert len(predicted) > 100 and predicted.count(label) >= 0.97 * len(predicted)

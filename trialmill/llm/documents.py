@@ -11,6 +11,8 @@ import uuid
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from trialmill.llm.tasks import store
+
 
 def whole_text(name: str = "text") -> Column:
     """The column as valid UTF-8, with null as the empty text."""
@@ -37,9 +39,16 @@ def once_each(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     key, place = _unused_name(), _unused_name()
     others = [docs["`" + name.replace("`", "``") + "`"] for name in docs.columns if name != "text"]
     among_equals = Window.partitionBy(key).orderBy(F.to_json(F.struct(*others)))
-    numbered = docs.withColumn(key, F.struct(*_identity())).withColumn(place, F.row_number().over(among_equals))
     named = chosen.select(F.struct("doc_id", "text_hash").alias(key))
-    return numbered.where(F.col(place) == 1).join(named, key, "left_semi").drop(key, place)
+    candidates = docs.withColumn(key, F.struct(*_identity())).join(named, key, "left_semi")
+    return candidates.withColumn(place, F.row_number().over(among_equals)).where(F.col(place) == 1).drop(key, place)
+
+
+def only_kept(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """``once_each`` for a verdict ``kept`` on every row, where most are kept. Only repeated rows are sorted."""
+    documents = verdicts.groupBy("doc_id", "text_hash").agg(F.count("*").alias("rows"), F.some("kept").alias("kept"))
+    exceptions = store(documents.where((F.col("rows") > 1) | ~F.col("kept")), "exceptions")
+    return without(docs, exceptions).union(once_each(docs, exceptions.where("kept")))
 
 
 def _identity() -> list[Column]:

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trialmill.llm.arrays import hash_columns, offsets_of, owners_of, pack, row_sums, run_offsets, spans, unpack
-from trialmill.llm.documents import once_each, texts
+from trialmill.llm.documents import only_kept, texts
 from trialmill.llm.exchange import with_corpus_counts
 from trialmill.llm.icws import Sampler
 from trialmill.llm.tasks import Columns, map_groups, store
@@ -75,7 +75,7 @@ def classify_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     """For every row: ``doc_id``, ``class_id``, ``class_size``, ``kept`` and ``text_hash``.
 
     Exactly one row of each class is kept: that with the lowest id, null last, and on a tie the lowest text
-    hash. Its id is the ``class_id``. Words are runs of letters and digits in any case. A text of fewer words than
+    hash. Its id is the ``class_id``. Words are those of ``folded_words``. A text of fewer words than
     a shingle is one shingle, and long texts are taken whole. Texts without words match only when equal, with
     null as empty. Repeated rows are copies, an empty table gives no rows, and other columns are ignored.
     """
@@ -99,7 +99,7 @@ def classify_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One unchanged row of ``docs`` for each class of ``classify_duplicates``."""
-    return once_each(docs, classify_duplicates(docs, similarity).where("kept"))
+    return only_kept(docs, classify_duplicates(docs, similarity))
 
 
 def _profile(similarity: Similarity, n_docs: int, block: pa.RecordBatch):
