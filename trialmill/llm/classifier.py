@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from trialmill.llm.arrays import hash_windows, owners_of, pack, row_sums, run_offsets, unpack
 from trialmill.llm.documents import texts
 from trialmill.llm.dual_descent import Block, Descent, deal_blocks, fit_hinge
-from trialmill.llm.tasks import Columns, map_batches, sum_vectors
+from trialmill.llm.tasks import Columns, map_batches, sparing_disk, sum_vectors
 from trialmill.llm.words import Words
 
 log = logging.getLogger(__name__)
@@ -79,17 +79,18 @@ class Classifier:
         votes = labels.where(F.col("label").isin(0, 1)).groupBy(F.col("doc_id").cast("bigint").alias("doc_id"))
         signs = votes.agg((F.min("label") + F.max("label") - 1).cast("int").alias("sign")).where("sign != 0")
         identity = F.xxhash64("doc_id", "text_hash").alias("identity")
-        labelled = texts(docs).join(signs, "doc_id").select(identity, "sign", "text")
+        labelled = texts(docs).join(signs, "doc_id").distinct().select(identity, "sign", "text")
 
         def describe(batch: pa.RecordBatch) -> Columns:
             return batch["identity"], batch["sign"], pack(*features.of(batch["text"]))
 
         examples = map_batches(labelled, describe, "identity bigint, sign int, features binary")
-        blocks = deal_blocks(examples.distinct(), descent.block_bytes)
-        counts = _class_counts(blocks, features.buckets + 1)
-        (bad, good), class_sizes = counts[:, :-1] + smoothing, counts[:, -1]
-        ratios = np.log(good / good.sum()) - np.log(bad / bad.sum())
-        fitted = fit_hinge(blocks, np.append(ratios, 1.0), class_sizes.mean() / class_sizes.clip(min=1), descent)
+        with sparing_disk(docs.sparkSession):
+            blocks = deal_blocks(examples, descent.block_bytes)
+            counts = _class_counts(blocks.rows, features.buckets + 1)
+            (bad, good), class_sizes = counts[:, :-1] + smoothing, counts[:, -1]
+            ratios = np.log(good / good.sum()) - np.log(bad / bad.sum())
+            fitted = fit_hinge(blocks, np.append(ratios, 1.0), class_sizes.mean() / class_sizes.clip(min=1), descent)
         log.info("classifier fitted to a duality gap of %.3f", fitted.gap)
         return cls(features, fitted.weights)
 

@@ -4,8 +4,8 @@ An example is a set of features and a sign. Feature ``j`` has the value ``scales
 
 Examples lie in blocks of a few megabytes, with one dual variable each. In a step, every block starts from the
 shared weights and descends on its own variables. The blocks' moves are added up, and an exact line search on the
-dual says how much of the sum to take (Lee and Roth, 2015). Variables are stored after each step, so a lost executor
-costs one task, and only vectors of one number per feature leave the executors.
+dual says how much of the sum to take (Lee and Roth, 2015). Variables are stored with their block after each step, so
+a lost executor costs one task, and only vectors of one number per feature are shuffled.
 """
 
 from __future__ import annotations
@@ -22,11 +22,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trialmill.llm.arrays import pack, row_sums, unpack
-from trialmill.llm.tasks import Columns, map_batches, map_groups, store, sum_vectors
+from trialmill.llm.tasks import Columns, map_batches, map_groups, sum_vectors
 from trialmill.sources.scratch import LoopTable
 
-_BLOCKS = "block int, signs binary, offsets binary, features binary"
-_MOVES = "block int, duals binary, proposed binary, places binary, amounts binary"
+_BLOCKS = "signs binary, offsets binary, features binary"
+_MOVES = f"{_BLOCKS}, duals binary, proposed binary, places binary, amounts binary"
 
 # Sums are taken in fixed point, so that they do not depend on the order of the tasks.
 _UNIT = float(1 << 30)
@@ -68,41 +68,37 @@ class Block(NamedTuple):
         return cls(*[unpack(batch[name].slice(row, 1), kind)[0] for name, kind in kinds.items()])
 
 
-def deal_blocks(examples: DataFrame, block_bytes: int) -> DataFrame:
+def deal_blocks(examples: DataFrame, block_bytes: int) -> LoopTable:
     """Store rows of ``identity``, ``sign`` and packed ``features`` as one row per block, whatever their order."""
-    examples = store(examples, "examples")
-    size = examples.agg(F.sum(F.length("features").cast("bigint"))).first()[0] or 1
+    table = LoopTable(examples, "examples")
+    size = table.rows.agg(F.sum(F.length("features").cast("bigint"))).first()[0] or 1
     n_blocks = math.ceil(size / block_bytes)
 
     def gather(members: pa.RecordBatch) -> Columns:
         members = members.sort_by("identity")
         features, offsets = unpack(members["features"], np.uint32)
         arrays = members["sign"].to_numpy().astype(np.int8), offsets, features
-        return members["block"][:1], *[pack(array, [0, len(array)]) for array in arrays]
+        return [pack(array, [0, len(array)]) for array in arrays]
 
-    dealt = examples.withColumn("block", F.pmod("identity", F.lit(n_blocks)).cast("int"))
-    return store(map_groups(dealt.repartitionById(n_blocks, "block"), ["block"], gather, _BLOCKS), "blocks")
+    dealt = table.rows.withColumn("block", F.pmod("identity", F.lit(n_blocks)).cast("int"))
+    table.replace(map_groups(dealt.repartitionById(n_blocks, "block"), ["block"], gather, _BLOCKS))
+    return table
 
 
-def fit_hinge(blocks: DataFrame, scales: np.ndarray, emphasis: np.ndarray, rules: Descent = Descent()) -> Fit:
+def fit_hinge(blocks: LoopTable, scales: np.ndarray, emphasis: np.ndarray, rules: Descent = Descent()) -> Fit:
     """Minimise half the squared weights plus ``cost`` times the hinge loss of all examples.
 
     ``emphasis`` multiplies the loss of a negative and of a positive example. The dual rises with every step, but
     the objective need not fall, so the best weights met are returned.
     """
-    context, size = blocks.sparkSession.sparkContext, len(scales)
-    weights, sum_of_duals, stride, moves = np.zeros(size), 0.0, 0.0, None
+    context, size = blocks.rows.sparkSession.sparkContext, len(scales)
+    weights, sum_of_duals, stride = np.zeros(size), 0.0, 0.0
     best, lowest, gap = weights, math.inf, 1.0
     for step in range(rules.max_steps):
         shared = context.broadcast((weights, scales, rules.cost * emphasis))
-        state = blocks.join(moves.rows.select("block", "duals", "proposed"), "block") if moves else blocks
-        moved = map_batches(state, partial(_move_blocks, shared, rules.passes, step, stride), _MOVES)
-        if moves:
-            moves.replace(moved)
-        else:
-            moves = LoopTable(moved, "duals")
+        blocks.replace(map_batches(blocks.rows, partial(_move_blocks, shared, rules.passes, step, stride), _MOVES))
         shared.destroy()
-        totals = sum_vectors(moves.rows.select("places", "amounts"), partial(_scatter, size + 2), size + 2) / _UNIT
+        totals = sum_vectors(blocks.rows.select("places", "amounts"), partial(_scatter, size + 2), size + 2) / _UNIT
         direction, (dual_change, loss) = totals[:size], totals[size:]
         penalty = weights @ weights / 2
         if (objective := penalty + loss) < lowest:
@@ -138,7 +134,7 @@ def _move_blocks(shared: Broadcast, passes: int, step: int, stride: float, batch
         amounts = np.rint(np.append(change, [(proposed - duals).sum(), loss]) * _UNIT).astype(np.int64)
         places = np.flatnonzero(amounts).astype(np.uint32)
         rows.append([array.tobytes() for array in (duals, proposed, places, amounts[places])])
-    return batch["block"], *zip(*rows)
+    return *batch.select(Block._fields).columns, *zip(*rows)
 
 
 def _descend(

@@ -6,6 +6,7 @@ import io
 import math
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import cache
 from itertools import pairwise
 from pathlib import Path
@@ -20,13 +21,16 @@ from pyspark.sql.types import StructType
 
 from trialmill.llm.arrays import pack, run_offsets, unpack
 from trialmill.sources.files import Folder
-from trialmill.sources.scratch import new_folder
+from trialmill.sources.scratch import materialize, new_folder
 
 # Work arrays take some tens of bytes per byte of text. A longer text is a batch of its own, and is never cut.
 BATCH_BYTES = 2 << 20
 
 _FAN_IN = 8
-_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SPARING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.parquet.compression.codec": "zstd",
+}
 
 Columns = Sequence[np.ndarray | pa.Array | Sequence]
 
@@ -88,18 +92,22 @@ def as_batch(table: pa.Table) -> pa.RecordBatch:
 
 
 def store(rows: DataFrame, label: str) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, tightly compressed, so that they outlive any executor.
+    """Compute ``rows`` once into the shared folder, so that they outlive any executor."""
+    with sparing_disk(rows.sparkSession):
+        return materialize(rows, label)
 
-    Nothing needs their shuffle files afterwards, so Spark is asked to free those at once.
-    """
-    spark = rows.sparkSession
-    folder, before = new_folder(spark, label), spark.conf.get(_FREE_SHUFFLES)
-    spark.conf.set(_FREE_SHUFFLES, "true")
+
+@contextmanager
+def sparing_disk(spark: SparkSession) -> Iterator[None]:
+    """Compress what is stored tightly, and free the shuffle files behind it at once, since nothing needs them again."""
+    before = {name: spark.conf.get(name) for name in _SPARING}
     try:
-        rows.write.parquet(folder, compression="zstd")
+        for name, value in _SPARING.items():
+            spark.conf.set(name, value)
+        yield
     finally:
-        spark.conf.set(_FREE_SHUFFLES, before)
-    return spark.read.schema(rows.schema).parquet(folder)
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 def _result_builder(rows: DataFrame, schema: str) -> Callable[[Columns], pa.RecordBatch]:
