@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from trialmill.analytics.views import study_view
 from trialmill.functions.dates import day
-from trialmill.model import Warehouse, name_links
+from trialmill.model import ZONE, Warehouse
+from trialmill.operators.pushdown import narrowed
 
 
 @dataclass(frozen=True)
@@ -28,9 +29,17 @@ class Search:
 def find_studies(warehouse: Warehouse, search: Search) -> DataFrame:
     """The matching studies, once each and with all their conditions.
 
-    Every filter is a plain comparison on a column that its table is sorted by, so the scans skip what cannot match.
+    Every filter is a plain comparison, so the scans skip what cannot match. In a reorganised warehouse, what is
+    found in one table also narrows the scan of the next, at the price of a few small jobs when this is called.
     """
-    studies = warehouse.studies
+    tables = warehouse.zoned or warehouse
+
+    def near(rows: DataFrame, found: DataFrame, *columns: str) -> DataFrame:
+        for column in columns if warehouse.zoned else ():
+            rows = narrowed(rows, found.select(column))
+        return rows
+
+    studies = tables.studies
     values = {"overall_status": search.status, "phase": search.phase, "study_type": search.study_type}
     for name, value in values.items():
         if value is not None:
@@ -40,6 +49,9 @@ def find_studies(warehouse: Warehouse, search: Search) -> DataFrame:
     if search.started_until:
         studies = studies.where(F.col("start_date") <= day(search.started_until))
     if search.condition is not None:
-        named = warehouse.conditions.where(F.col("condition_name") == search.condition)
-        studies = studies.join(name_links(warehouse.links, named), "study_key", "left_semi")
-    return study_view(Warehouse(studies, warehouse.conditions, warehouse.links.join(studies, "study_key", "left_semi")))
+        ids = tables.conditions.where(F.col("condition_name") == search.condition).select("id").toDF("condition_id")
+        linked = near(tables.links, ids, "condition_id").join(ids, "condition_id", "left_semi")
+        studies = near(studies, linked, ZONE, "study_key").join(linked, "study_key", "left_semi")
+    links = near(tables.links, studies, ZONE).join(studies, "study_key", "left_semi")
+    conditions = near(tables.conditions, links.withColumnRenamed("condition_id", "id"), "id")
+    return study_view(Warehouse(studies, conditions, links))

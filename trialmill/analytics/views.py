@@ -20,9 +20,12 @@ def with_condition_counts(studies: DataFrame, links: DataFrame) -> DataFrame:
     return studies.join(condition_counts(links), "study_key", "left").fillna(0, "num_conditions")
 
 
-def with_condition_lists(warehouse: Warehouse) -> DataFrame:
-    """The studies with ``conditions_list``: their names in order, joined by ' | ', or null."""
-    names = F.array_join(F.sort_array(F.collect_list("condition_name")), " | ")
+def with_condition_lists(warehouse: Warehouse, distinct: bool = False) -> DataFrame:
+    """The studies with ``conditions_list``: their names in order, joined by ' | ', or null.
+
+    A name that a study has under several ids comes once for each, unless ``distinct`` is set.
+    """
+    names = F.array_join(F.sort_array((F.collect_set if distinct else F.collect_list)("condition_name")), " | ")
     lists = warehouse.named_links().groupBy("study_key").agg(names.alias("conditions_list"))
     return warehouse.studies.join(lists, "study_key", "left")
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from trialmill.changes import history, removal
 from trialmill.changes.merge import merge_changes
+from trialmill.changes.reorganize import KEY_COLUMNS, STATISTICS, reorganize
 from trialmill.model import Warehouse, name_links
 from trialmill.sources.tables import copy_tables, read_table, read_warehouse, store_result
 
@@ -36,6 +37,11 @@ def cascade_delete(spark: SparkSession, data_dir: str, target: str | None = None
     return removal.removed_rows(before, Warehouse.read(after.table))
 
 
+def reorganize_warehouse(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Lay the warehouse out for joins without a shuffle and for selective searches, and return its statistics."""
+    return reorganize(spark, copy_tables(spark, data_dir, KEY_COLUMNS, target)).table(STATISTICS)
+
+
 def study_status_history(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store each study's statuses with the period for which each was valid."""
     return store_result(history.status_history(read_table(spark, data_dir, "study_changes")), "status_history", target)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +15,7 @@ from trialmill.functions.dates import instant, utc_now
 from trialmill.loading.audits import warn_of_statuses
 from trialmill.loading.dimension import write_conditions
 from trialmill.loading.export import EXPECTED_STATUSES, STANDARD, LoadRules, fate, kept_rows, listed_conditions
-from trialmill.model import CONDITIONS, STUDIES, STUDY_CONDITIONS, Warehouse
+from trialmill.model import CONDITIONS, STUDIES, STUDY_CONDITIONS, ZONE, ZONES_AGREE, Warehouse
 from trialmill.operators.columns import conform
 from trialmill.operators.constraints import ConstraintError, enforce, unexpected_values
 from trialmill.quality.rules import key_offenders
@@ -23,7 +23,7 @@ from trialmill.session import run_together
 from trialmill.sources.csv_io import read_export
 from trialmill.sources.layout import STUDY_ORDER, clustered
 from trialmill.sources.scratch import materialize_counting
-from trialmill.sources.store import Snapshot, open_store
+from trialmill.sources.store import FILE, Snapshot, open_store
 
 log = logging.getLogger(__name__)
 
@@ -127,7 +127,12 @@ def load_csv(
 
 def open_warehouse(spark: SparkSession, target: str, version: int | None = None) -> Warehouse:
     """The three tables of one load. They stay readable, and consistent, while later loads are published."""
-    return Warehouse.read(open_store(spark, target, version).table)
+    snapshot = open_store(spark, target, version)
+    warehouse = Warehouse.read(snapshot.table)
+    has_zones = all(ZONE in snapshot.layout(name).hidden for name in ("studies", "study_conditions"))
+    if has_zones and snapshot.notes.get(ZONES_AGREE):
+        return replace(warehouse, zoned=Warehouse.read(lambda name: snapshot.stored(name).drop(FILE)))
+    return warehouse
 
 
 def create_warehouse(spark: SparkSession, target: str) -> Snapshot:

@@ -50,6 +50,10 @@ DUPLICATE_KEY = ("brief_title", "org_name")
 # A study with more conditions than this probably had its list split wrongly.
 MAX_PLAUSIBLE_CONDITIONS = 10
 
+# The hidden column by which a reorganised warehouse sorts studies and links, and the note that says that every link
+# still has the zone of its study.
+ZONE, ZONES_AGREE = "zone", "zones_agree"
+
 # Export columns that go by another name in the warehouse.
 WAREHOUSE_NAMES = {"organization_full_name": "org_name", "organization_class": "org_class", "phases": "phase"}
 
@@ -128,11 +132,15 @@ SCHEMAS = {
 
 @dataclass(frozen=True)
 class Warehouse:
-    """One state of the warehouse: studies, condition names, and the links between the two."""
+    """One state of the warehouse: studies, condition names, and the links between the two.
+
+    If it has been reorganised, ``zoned`` is the same state with the ``ZONE`` of every study and link.
+    """
 
     studies: DataFrame
     conditions: DataFrame
     links: DataFrame
+    zoned: Warehouse | None = None
 
     @classmethod
     def read(cls, table: Callable[[str], DataFrame]) -> Warehouse:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from trialmill.functions import quoted
+from trialmill.functions import quoted, sql_text
 from trialmill.sources.store import publish
 
 
@@ -21,8 +21,7 @@ def publish_named_table(rows: DataFrame, name: str, target: str) -> DataFrame:
     snapshot = publish(target, {stored_name: rows})
     (folder,) = snapshot.folders(stored_name)
     if exists:
-        literal = folder.replace("\\", "\\\\").replace("'", "\\'")
-        spark.sql(f"ALTER TABLE {'.'.join(map(quoted, name.split('.')))} SET LOCATION '{literal}'")
+        spark.sql(f"ALTER TABLE {'.'.join(map(quoted, name.split('.')))} SET LOCATION {sql_text(folder)}")
         spark.catalog.refreshTable(name)
     else:
         spark.catalog.createTable(name, folder, "parquet", snapshot.schema(stored_name))

@@ -11,7 +11,8 @@ class Folder:
     """A folder on a local disk, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._path_of = spark._jvm.org.apache.hadoop.fs.Path
+        self._hadoop = spark._jvm.org.apache.hadoop.fs
+        self._path_of = self._hadoop.Path
         location = self._path_of(str(path))
         self._files = location.getFileSystem(spark._jsc.hadoopConfiguration())
         self.path: str = self._files.makeQualified(location).toString()
@@ -29,6 +30,10 @@ class Folder:
         entries = self._files.listStatus(self._path_of(self.child(name))) if self.exists(name) else []
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def count_files(self, name: str) -> int:
+        """The number of data files that Spark wrote to the sub-folder ``name``."""
+        return len(self._files.listStatus(self._path_of(self.child(name)), self._hadoop.GlobFilter("part-*")))
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._files.open(self._path_of(self.child(name)))

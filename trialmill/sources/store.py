@@ -2,7 +2,8 @@
 
 Spark writes each table to a new folder under ``data/``. A numbered manifest under ``versions/`` then lists
 the folders that make up every table. Readers follow the highest manifest, so they never see half a job, and
-a job that stops early leaves nothing that needs cleaning up. No file is ever overwritten or deleted.
+a job that stops early leaves nothing that needs cleaning up. No file is ever overwritten or deleted: to
+change some rows, a job retires the files that hold them and appends their replacement.
 """
 
 from __future__ import annotations
@@ -10,21 +11,29 @@ from __future__ import annotations
 import json
 import logging
 import uuid
+from collections import Counter
 from collections.abc import Collection, Mapping, Sequence
+from dataclasses import asdict
 from functools import partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructType
 
 from trialmill.functions.dates import utc_now
 from trialmill.operators.columns import conform
+from trialmill.operators.pushdown import is_among
 from trialmill.session import run_together
 from trialmill.sources.csv_io import read_csv, write_csv
+from trialmill.sources.file_layout import FileLayout
 from trialmill.sources.files import Folder
 
 log = logging.getLogger(__name__)
 
+# The column of ``Snapshot.stored`` that names a row's file with its folder, which holds even if the store is moved.
+FILE = "stored_file"
+
 # The name Spark gives to the folder of a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -45,9 +54,17 @@ class Snapshot:
         return sorted(self._tables)
 
     def schema(self, name: str) -> StructType:
-        """The columns of a table."""
+        """The columns of a table, hidden ones included."""
         return StructType.fromJson(self._entry(name)["schema"])
 
+    def layout(self, name: str) -> FileLayout:
+        """How a table's files are arranged."""
+        return FileLayout(**self._entry(name).get("layout", {}))
+
+    def retired_files(self, name: str) -> list[str]:
+        """The files in a table's folders that are no longer part of it, as ``FILE`` names them."""
+        return self._entry(name).get("retired", [])
+
     def folders(self, name: str) -> list[str]:
         """The folders that hold a table's files, oldest first."""
         return self._entry(name).get("borrowed", []) + list(map(self._root.child, self._entry(name)["folders"]))
@@ -59,12 +76,19 @@ class Snapshot:
 
     def read(self, name: str, folders: Sequence[str]) -> DataFrame:
         """Read the given folders of a table."""
-        schema = self.schema(name)
+        if self._entry(name)["format"] == "csv" and folders:
+            return read_csv(self.spark, list(folders), self.schema(name))
+        return self.stored(name, folders).drop(FILE, *self.layout(name).hidden)
+
+    def stored(self, name: str, folders: Sequence[str] | None = None) -> DataFrame:
+        """A Parquet table, or some of its folders, with its hidden columns and each row's ``FILE``."""
+        folders, retired = self.folders(name) if folders is None else folders, self.retired_files(name)
         if not folders:
-            return conform(self.spark.range(0).select(), schema)
-        if self._entry(name)["format"] == "csv":
-            return read_csv(self.spark, list(folders), schema)
-        return self.spark.read.schema(schema).parquet(*folders)
+            return conform(self.spark.range(0).select(), self.schema(name).add(FILE, "string"))
+        rows = self.layout(name).read(self.spark, folders, self.schema(name))
+        rows = rows.withColumn(FILE, F.substring_index(rows.metadataColumn("_metadata")["file_path"], "/", -2))
+        # A filter on file names is applied while the scan is planned, so retired files are never opened.
+        return rows.where(~is_among(FILE, retired)) if retired else rows
 
     def edit(self) -> Draft:
         """Start the next version. Tables that it does not write stay as they are."""
@@ -79,14 +103,16 @@ class Snapshot:
 class Draft(Snapshot):
     """The next version of a store. It reads its own writes; nobody else does until ``commit``."""
 
-    def write(self, name: str, rows: DataFrame, *, as_csv: bool = False) -> DataFrame:
-        """Replace a table, and return it as read back."""
+    def write(self, name: str, rows: DataFrame, *, as_csv: bool = False, layout: FileLayout | None = None) -> DataFrame:
+        """Replace a table, and return it as read back. Rows that are appended later keep its ``layout``."""
         folder = _fresh_folder(name)
         if as_csv:
             write_csv(rows, self._root.child(folder))
         else:
-            rows.write.parquet(self._root.child(folder))
+            (layout or FileLayout()).write(rows, self._root.child(folder))
         self._record(name, rows.schema, [folder], "csv" if as_csv else "parquet")
+        if layout:
+            self._update(name, layout=asdict(layout))
         return self.table(name)
 
     def write_all(self, tables: Mapping[str, DataFrame], *, as_csv: bool = False) -> None:
@@ -102,6 +128,27 @@ class Draft(Snapshot):
         self._record(name, schema, [])
         self._tables[name]["borrowed"] = list(folders)
 
+    def borrow_table(self, name: str, source: Snapshot) -> None:
+        """``borrow`` a table of another store."""
+        self._tables[name] = source._entry(name) | {"borrowed": source.folders(name), "folders": []}
+
+    def add_column(self, name: str, column: str, kind: DataType) -> None:
+        """Give a table a column unless it has it. No file changes; those without the column read as null."""
+        if column not in self.schema(name).names:
+            self._update(name, schema=self.schema(name).add(column, kind).jsonValue())
+
+    def retire(self, name: str, files: Collection[str]) -> None:
+        """Take these ``FILE`` values out of a table. A folder that has no other files leaves it altogether."""
+        retired = sorted({*self.retired_files(name), *files})
+        per_folder, folders = Counter(map(_folder_of, retired)), self._tables[name]["folders"]
+        touched = set(map(_folder_of, files)) & set(folders)
+        spent = {folder for folder in touched if per_folder[folder] == self._root.count_files(folder)}
+        self._update(
+            name,
+            folders=[folder for folder in folders if folder not in spent],
+            retired=[file for file in retired if _folder_of(file) not in spent],
+        )
+
     def drop(self, *names: str) -> None:
         """Leave tables out of this version. Earlier versions keep them."""
         for name in names:
@@ -117,10 +164,10 @@ class Draft(Snapshot):
         schema = self.schema(name)
         if unknown := sorted(set(rows.columns) - set(schema.names)):
             raise ValueError(f"table {name!r} has no columns {unknown}")
-        folder = _fresh_folder(name)
-        conform(rows, schema).write.parquet(self._root.child(folder))
+        folder, layout = _fresh_folder(name), self.layout(name)
+        layout.write(layout.gathered(conform(rows, schema)), self._root.child(folder))
         kept = [old for old in self._tables[name]["folders"] if self._root.child(old) not in replacing]
-        self._tables[name] = self._tables[name] | {"folders": [*kept, folder]}
+        self._update(name, folders=[*kept, folder])
         return self.read(name, [self._root.child(folder)])
 
     def append_partitions(self, name: str, rows: DataFrame, by: str, *, replacing: Collection[Any] = ()) -> None:
@@ -153,6 +200,9 @@ class Draft(Snapshot):
         rows.write.partitionBy(by).parquet(self._root.child(folder))
         return [f"{folder}/{leaf}" for leaf in self._root.names(folder) if leaf.startswith(f"{by}=")]
 
+    def _update(self, name: str, **changes: Any) -> None:
+        self._tables[name] = self._tables[name] | changes
+
     def _record(self, name: str, schema: StructType, folders: list[str], file_format: str = "parquet") -> None:
         self._tables[name] = {"format": file_format, "schema": schema.toNullable().jsonValue(), "folders": folders}
 
@@ -199,6 +249,10 @@ def _fresh_folder(label: str) -> str:
     return f"data/{label}-{uuid.uuid4().hex}"
 
 
+def _folder_of(file: str) -> str:
+    return f"data/{file.partition('/')[0]}"
+
+
 def _of_partitions(folders: Sequence[str], values: Collection[Any]) -> list[str]:
     wanted = {_NULL_PARTITION if value is None else str(value) for value in values}
     return [folder for folder in folders if folder.rpartition("=")[2] in wanted]

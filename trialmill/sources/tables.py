@@ -31,8 +31,10 @@ def copy_tables(spark: SparkSession, data_dir: str, names: Iterable[str], target
         source, target = open_store(spark, data_dir), new_folder(spark, "copy")
         draft = open_store(spark, target).edit()
         for name in names:
-            folders = source.folders(name) if name in source.names else [f"{data_dir}/{name}.parquet"]
-            draft.borrow(name, SCHEMAS[name], folders)
+            if name in source.names:
+                draft.borrow_table(name, source)
+            else:
+                draft.borrow(name, SCHEMAS[name], [f"{data_dir}/{name}.parquet"])
         draft.commit()
         return target
     present = open_store(spark, target).names
