@@ -1,7 +1,7 @@
-"""Merging a batch of changes into the warehouse.
+"""Merging a batch of changes into the warehouse. Only the files that hold changed studies or links are rewritten.
 
 Merging the same batch again changes nothing. A later merge overrides an earlier one; for a feed whose changes
-straggle across batches, use ``streaming.study_states``.
+straggle across batches, use ``changes.live``.
 """
 
 from __future__ import annotations
@@ -12,38 +12,65 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trialmill.changes.feed import INVALID_CHANGES, invalid_changes, winning_changes
+from trialmill.changes.files import Effect, TouchedFiles
 from trialmill.functions.dates import instant, utc_now
 from trialmill.functions.text import missing_to_null
-from trialmill.loading.dimension import extend_conditions, link_to_ids
+from trialmill.loading.dimension import link_to_ids, number_conditions
 from trialmill.loading.export import listed_conditions
-from trialmill.model import DESCRIPTIVE_COLUMNS
+from trialmill.model import DESCRIPTIVE_COLUMNS, LONG, RECORD_COLUMNS, ZONE, ZONES_AGREE
+from trialmill.operators.constraints import foreign_key_violations
+from trialmill.operators.pushdown import Keys
 from trialmill.session import run_together
 from trialmill.sources.layout import STUDY_ORDER
 from trialmill.sources.scratch import materialize
 from trialmill.sources.store import Draft, Snapshot, open_store
 
+_HIGHEST_ID = "highest_condition_id"
+
 
 def merge_changes(changes: DataFrame, target: str, *, studies: bool = True, links: bool = True) -> Snapshot:
-    """Apply ``changes`` to the studies and to the links at ``target``, and publish ``invalid_changes``."""
+    """Apply ``changes`` to the studies and to the links at ``target``, and publish ``invalid_changes``.
+
+    Merging the links also drops those that point to unknown conditions.
+    """
     draft = open_store(changes.sparkSession, target).edit()
-    steps = [partial(draft.write, INVALID_CHANGES, invalid_changes(changes))]
+    winners = materialize(winning_changes(changes, RECORD_COLUMNS), "winning-changes")
+    keys, steps = Keys(winners.select("study_key")), [partial(draft.write, INVALID_CHANGES, invalid_changes(changes))]
     if studies:
-        steps.append(partial(draft.write, "studies", merged_studies(draft.table("studies"), changes)))
+        steps.append(partial(merge_studies, draft, winners, keys))
     if links:
-        steps.append(partial(_merge_links, draft, changes))
+        stored_links, conditions = draft.table("study_conditions"), draft.table("conditions")
+        unknown = foreign_key_violations(stored_links, "condition_id", conditions, "id")
+        steps.append(partial(merge_links, draft, winners, keys, Keys(unknown.select("condition_id"))))
+    else:
+        # A deleted study leaves its links behind in their zone, and would come back without one.
+        draft.notes.pop(ZONES_AGREE, None)
     run_together(draft.spark, *steps)
     return draft.commit()
 
 
-def merged_studies(studies: DataFrame, changes: DataFrame) -> DataFrame:
+def merge_studies(draft: Draft, winners: DataFrame, keys: Keys, deleted: DataFrame | None = None) -> Effect:
+    """Apply stored winning changes, which have these ``keys``, to the studies.
+
+    A study that returns gets the columns that no change sets from its row in ``deleted``.
+    """
+    draft.add_column("studies", "last_change_id", LONG)
+    touched = TouchedFiles(draft, "studies", keys.within)
+    studies = touched.rows
+    if deleted is not None:
+        returning = keys.within(deleted).join(keys.within(studies), "study_key", "left_anti")
+        studies = studies.unionByName(returning, allowMissingColumns=True)
+    return touched.replace(merged_studies(studies, winners))
+
+
+def merged_studies(studies: DataFrame, winners: DataFrame) -> DataFrame:
     """The studies after each one's winning change, which is recorded as ``last_change_id``.
 
     A change sets all descriptive columns, whether or not the study exists. Other columns stay as stored.
 
-    The winners are stored first, so that Spark knows their size. Few enough are broadcast, and then the studies
-    are updated where they lie, without a shuffle.
+    Give stored winners, so that Spark knows their size. Few enough are broadcast, and then the studies are updated
+    where they lie, without a shuffle.
     """
-    winners = materialize(winning_changes(changes, DESCRIPTIVE_COLUMNS), "winning-changes")
     known = materialize(studies.select("study_key").join(winners, "study_key", "left_semi"), "known-keys")
     winners = winners.select("study_key", F.struct("*").alias("change"))
     change = F.col("change")
@@ -62,13 +89,44 @@ def merged_studies(studies: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
-def _merge_links(draft: Draft, changes: DataFrame) -> None:
-    """Replace the links of every changed study with those of its new list, and drop links to unknown ids."""
-    winners = materialize(winning_changes(changes, ["conditions"]), "winning-changes")
+def merge_links(draft: Draft, winners: DataFrame, keys: Keys, dropped_ids: Keys | None = None) -> list[Effect]:
+    """Replace the links of every changed study with those of its new list, adding the names that are new.
+
+    Other studies lose their links to ``dropped_ids``.
+    """
+
+    def affected(links: DataFrame) -> DataFrame:
+        return keys.within(links).union(keys.outside(dropped_ids.within(links))) if dropped_ids else keys.within(links)
+
     listed = listed_conditions(winners.withColumn("conditions", missing_to_null("conditions")))
-    # Taken before the table grows, so that a new name cannot adopt links that pointed at nothing.
-    known_ids = draft.table("conditions").select(F.col("id").alias("condition_id"))
-    of_other_studies = draft.table("study_conditions").join(winners, "study_key", "left_anti")
-    untouched = of_other_studies.join(known_ids, "condition_id", "left_semi")
-    extend_conditions(draft, listed, utc_now())
-    draft.write("study_conditions", link_to_ids(listed, draft.table("conditions")).unionByName(untouched))
+    touched, (conditions, extension) = run_together(
+        draft.spark, partial(TouchedFiles, draft, "study_conditions", affected), partial(_add_names, draft, listed)
+    )
+    kept, new = keys.outside(touched.rows), link_to_ids(listed, conditions)
+    if ZONE in kept.columns and ZONE in (studies := draft.stored("studies")).columns:
+        new = new.join(keys.within(studies).select("study_key", ZONE), "study_key", "left")
+    kept = dropped_ids.outside(kept) if dropped_ids else kept
+    return [extension, touched.replace(kept.unionByName(new, allowMissingColumns=True))]
+
+
+def _add_names(draft: Draft, listed: DataFrame) -> tuple[DataFrame, Effect]:
+    """Append the listed names that the conditions lack. Returns the rows of all listed names, and the effect."""
+    names = Keys(listed.select("condition_name"))
+    known = materialize(names.within(draft.table("conditions")), "known-names")
+    unseen = names.values.join(known, "condition_name", "left_anti")
+    if not (n_unseen := unseen.count()):
+        return known, Effect("conditions")
+    highest = _highest_id(draft)
+    added = draft.append("conditions", number_conditions(unseen, utc_now(), highest + 1))
+    draft.notes[_HIGHEST_ID] = highest + n_unseen
+    return known.unionByName(added), Effect("conditions", rows_added=n_unseen, files_added=len(added.inputFiles()))
+
+
+def _highest_id(draft: Draft) -> int:
+    """Links count too, so that a new name never adopts those that point at nothing.
+
+    Only ids above the last answer are read, which lets the scans skip nearly everything.
+    """
+    earlier = draft.notes.get(_HIGHEST_ID, 0)
+    ids = draft.table("conditions").select("id").union(draft.table("study_conditions").select("condition_id"))
+    return ids.where(F.col("id") > earlier).agg(F.max("id")).first()[0] or earlier

@@ -1,55 +1,76 @@
-"""Deleting studies and conditions together with their links."""
+"""Deleting studies and conditions together with their links. Only the files that hold them are rewritten."""
 
 from __future__ import annotations
 
+from functools import partial
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trialmill.changes.files import Effect, TouchedFiles
 from trialmill.model import Warehouse
-from trialmill.operators.constraints import enforce, foreign_key_violations
+from trialmill.operators.constraints import enforce
+from trialmill.operators.pushdown import Keys
+from trialmill.session import run_together
 from trialmill.sources.layout import STUDY_ORDER
-from trialmill.sources.scratch import materialize_all
-from trialmill.sources.store import Snapshot, open_store
+from trialmill.sources.store import Draft, Snapshot, open_store
 
 
-def without_requested(warehouse: Warehouse, requests: DataFrame) -> Warehouse:
-    """The warehouse less every ``study_key`` and ``condition_id`` that ``requests`` name, and their links.
+class Targets(NamedTuple):
+    """Values of ``study_key`` and of ``condition_id``."""
 
-    A request for something that does not exist deletes nothing, not even links that point to it.
-    """
-    keys = requests.select("study_key").distinct()
-    ids = requests.select(F.col("condition_id").alias("id")).distinct()
-    deleted_keys, deleted_ids = materialize_all(
-        keys=warehouse.studies.select("study_key").join(keys, "study_key", "left_semi"),
-        ids=warehouse.conditions.select("id").join(ids, "id", "left_semi").toDF("condition_id"),
-    )
-    return Warehouse(
-        warehouse.studies.join(deleted_keys, "study_key", "left_anti").sortWithinPartitions(*STUDY_ORDER),
-        warehouse.conditions.join(deleted_ids.toDF("id"), "id", "left_anti").sortWithinPartitions("condition_name"),
-        warehouse.links.join(deleted_ids, "condition_id", "left_anti").join(deleted_keys, "study_key", "left_anti"),
-    )
+    studies: Keys
+    conditions: Keys
+
+    @classmethod
+    def of(cls, studies: DataFrame, conditions: DataFrame) -> Targets:
+        """From any rows that have the one column, and any that have the other."""
+        columns = studies.select("study_key"), conditions.select("condition_id")
+        return cls(*run_together(studies.sparkSession, *[partial(Keys, values) for values in columns]))
+
+    def links(self, links: DataFrame) -> DataFrame:
+        """The links that name a target, each once."""
+        return self.studies.within(links).union(self.studies.outside(self.conditions.within(links)))
 
 
 def cascade_delete(requests: DataFrame, target: str) -> Snapshot:
     """Carry out ``requests`` on the warehouse at ``target``, unless that would orphan a link."""
     draft = open_store(requests.sparkSession, target).edit()
-    before = Warehouse.read(draft.table)
-    draft.write_all(without_requested(before, requests).tables())
-    after = Warehouse.read(draft.table)
-
-    def newly_orphaned(column: str, table: str, key: str) -> DataFrame:
-        orphaned = foreign_key_violations(after.links, column, after.tables()[table], key)
-        return orphaned.join(before.tables()[table].select(F.col(key).alias(column)), column, "left_semi")
-
-    enforce(
-        {
-            "study_conditions.study_key:foreign_key": newly_orphaned("study_key", "studies", "study_key"),
-            "study_conditions.condition_id:foreign_key": newly_orphaned("condition_id", "conditions", "id"),
-        }
-    )
+    delete_requested(draft, requests)
     return draft.commit()
 
 
+def delete_requested(draft: Draft, requests: DataFrame) -> list[Effect]:
+    """Delete every ``study_key`` and ``condition_id`` that ``requests`` name, and their links.
+
+    A request for something that does not exist deletes nothing, not even links that point to it.
+    """
+    asked = Targets.of(requests, requests)
+    studies, conditions = run_together(
+        draft.spark,
+        partial(TouchedFiles, draft, "studies", asked.studies.within),
+        partial(TouchedFiles, draft, "conditions", partial(asked.conditions.within, column="id")),
+    )
+    ids = conditions.rows.select(F.col("id").alias("condition_id"))
+    found = Targets.of(asked.studies.within(studies.rows), asked.conditions.within(ids))
+    touched = studies, conditions, TouchedFiles(draft, "study_conditions", found.links)
+    remaining = without_requested(Warehouse(*[files.rows for files in touched]), found).tables().values()
+    effects = run_together(draft.spark, *[partial(files.replace, rows) for files, rows in zip(touched, remaining)])
+    links = draft.table("study_conditions")
+    enforce({f"study_conditions.{deleted.column}:foreign_key": deleted.within(links) for deleted in found})
+    return effects
+
+
+def without_requested(warehouse: Warehouse, deleted: Targets) -> Warehouse:
+    """The tables less these studies and conditions and their links."""
+    return Warehouse(
+        deleted.studies.outside(warehouse.studies).sortWithinPartitions(*STUDY_ORDER),
+        deleted.conditions.outside(warehouse.conditions, "id").sortWithinPartitions("condition_name"),
+        deleted.studies.outside(deleted.conditions.outside(warehouse.links)),
+    )
+
+
 def removed_rows(before: Warehouse, after: Warehouse) -> DataFrame:
     """``table_name``, ``study_key`` and ``condition_id`` of each row that is in ``before`` but not ``after``."""
 
