@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trialmill.analytics import conditions, estimates, registry, reports, totals
+from trialmill.analytics import conditions, estimates, registry, reports, summary, totals
 from trialmill.analytics.views import STUDY_VIEW, study_view
 from trialmill.ingest.api import latest_entries
 from trialmill.ingest.registry import latest_records
@@ -16,7 +16,7 @@ from trialmill.loading.export import condition_mentions
 from trialmill.model import REPORT_DATE
 from trialmill.sources.catalog import publish_named_table
 from trialmill.sources.scratch import new_folder
-from trialmill.sources.store import publish
+from trialmill.sources.store import open_store, publish
 from trialmill.sources.tables import read_table, read_warehouse
 
 # The column whose sum lets a recipient check a report, where it is not number_of_studies.
@@ -141,6 +141,16 @@ def materialize_condition_summary(spark: SparkSession, data_dir: str, target: st
     return publish_named_table(summary, "condition_summary", target or new_folder(spark, "condition-summary"))
 
 
+def refresh_condition_summary(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Bring the stored condition summary up to date with the changes, computing only the names that they touch."""
+    target = target or new_folder(spark, "condition-summary")
+    if summary.TOUCHED not in open_store(spark, target).names:
+        summary.store_summary(read_warehouse(spark, data_dir), target)
+    refreshed = summary.refresh_summary(read_table(spark, data_dir, "study_changes"), target)
+    touched = refreshed.table(summary.TOUCHED).withColumn("touched", F.lit(True))
+    return refreshed.table(summary.SUMMARY).join(touched, "condition_name", "left").fillna(False, "touched")
+
+
 def dashboard_totals(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Refresh the table ``dashboard_totals``: counts for each mix of type, phase, sponsor class and year."""
     cube = totals.dashboard_totals(read_table(spark, data_dir, "studies")).sortWithinPartitions("rolled_up")
