@@ -7,6 +7,7 @@ import re
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
+from math import comb
 from pathlib import Path
 from threading import Lock
 
@@ -59,6 +60,13 @@ def sql_rows(folder: str, statement: str) -> list[tuple]:
     return duckdb_over(folder).sql(expand(statement)).fetchall()
 
 
+def precision_and_recall(labels: Iterable[tuple]) -> tuple[float, float]:
+    """Over the pairs of records, given as (found group, true group), whose true groups are known."""
+    known = [label for label in labels if label[1] is not None]
+    right, found, true = (sum(comb(n, 2) for n in Counter(groups).values()) for groups in (known, *zip(*known)))
+    return right / found, right / true
+
+
 def run_ahead(request, queries: Mapping[str, Callable]) -> Iterator[dict[tuple[str, str], Future]]:
     """For a fixture: start the query of each selected test of the module that has a ``name`` and a ``data``.
 
