@@ -8,7 +8,7 @@ from contextlib import nullcontext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trialmill.delivery import by_year, masking
+from trialmill.delivery import anonymity, by_year, masking
 from trialmill.delivery import database as relational
 from trialmill.functions.studies import count_status, count_studies
 from trialmill.sources.jdbc import Database, embedded_database
@@ -74,3 +74,11 @@ def mask_registry_contacts(
         "record_id", "registry_id", "org_name", "overall_status", *masking.CONTACT_PSEUDONYMS.values()
     )
     return masking.with_contact_counts(shared)
+
+
+def anonymize_registry(
+    spark: SparkSession, data_dir: str, min_class_size: int = 5, target: str | None = None
+) -> DataFrame:
+    """Store a copy of the registry in which no record stands out, and show each record's class and loss of detail."""
+    records = read_table(spark, data_dir, "registry_trials")
+    return anonymity.anonymize(records, min_class_size, target or new_folder(spark, "anonymous")).records

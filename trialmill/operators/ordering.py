@@ -33,6 +33,16 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str, start: int = 1
     return shifted.select((F.col("_serial") + F.col("_shift")).alias(name), *rows.columns)
 
 
+def running_total(rows: DataFrame, order: Sequence[str], amount: str, name: str) -> DataFrame:
+    """Add the column ``name``: the sum of the whole numbers ``amount`` up to each row, in the unique ``order``."""
+    sliced = rows.repartitionByRange(*order).withColumn("_slice", F.spark_partition_id())
+    so_far = F.sum(amount).over(Window.partitionBy("_slice").orderBy(*order))
+    local = materialize(sliced.withColumn(name, so_far), "totals")
+    sums = dict(sorted(local.groupBy("_slice").sum(amount).collect()))
+    before = small_table(rows.sparkSession, zip(sums, accumulate(sums.values(), initial=0)), "_slice int, _sum bigint")
+    return local.join(before, "_slice").select(*rows.columns, (F.col(name) + F.col("_sum")).alias(name))
+
+
 def sequence_within(rows: DataFrame, keys: Sequence[str], order: Sequence[str], carry: Sequence[str]) -> DataFrame:
     """Place every row in the sequence of its group. ``order`` must be unique within a group.
 
