@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
 from datetime import date, datetime, timezone
 
 from pyspark.sql import Column
@@ -31,16 +33,24 @@ def utc_now() -> datetime:
     return datetime.now(timezone.utc).replace(tzinfo=None)
 
 
-def readable_date(text: ColumnOrName) -> Column:
-    """Read exactly ``yyyy-M-d``, ``yyyy-M`` or ``yyyy``, a left-out part being 1. All else is null."""
+def readable_date(text: ColumnOrName, further_forms: Sequence[str] = ()) -> Column:
+    """Read exactly ``yyyy-M-d``, ``yyyy-M`` or ``yyyy``, a left-out part being 1. All else is null.
+
+    ``further_forms`` are Spark patterns, such as ``M/d/yyyy``, which are tried after those and in their order.
+    """
     cell = as_column(text)
-    parsed = cell.try_cast("date")
-    return F.when(cell.rlike(_DATE_FORMS) & parsed.between(day(EARLIEST_DATE), day(LATEST_DATE)), parsed)
+    usual = F.when(cell.rlike(_DATE_FORMS), _if_plausible(cell.try_cast("date")))
+    return F.coalesce(usual, *[_if_plausible(F.try_to_date(cell, form)) for form in further_forms])
 
 
-def date_parts(text: ColumnOrName) -> Column:
+def date_parts(text: ColumnOrName, further_forms: Sequence[str] = ()) -> Column:
     """How many of year, month and day a readable date spells out; null if it is not readable."""
-    return F.when(readable_date(text).isNotNull(), F.array_size(F.split(text, "-")))
+    parts = F.when(readable_date(text).isNotNull(), F.array_size(F.split(text, "-")))
+    for form in further_forms:
+        letters = set(re.sub("'[^']*'", "", form))
+        fits = _if_plausible(F.try_to_date(text, form)).isNotNull()
+        parts = parts.when(fits, 3 if letters & set("dD") else 2 if letters & set("ML") else 1)
+    return parts
 
 
 def days_until(as_of: date, start: ColumnOrName) -> Column:
@@ -58,3 +68,7 @@ def hour_start(timestamp: ColumnOrName) -> Column:
 def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """The exact signed seconds from ``start`` to ``end``, as a decimal."""
     return (as_column(end) - as_column(start)).cast("decimal(20,6)")
+
+
+def _if_plausible(parsed: Column) -> Column:
+    return F.when(parsed.between(day(EARLIEST_DATE), day(LATEST_DATE)), parsed)

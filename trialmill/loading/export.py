@@ -16,12 +16,14 @@ from pyspark.sql import functions as F
 from trialmill.functions.dates import date_parts, readable_date
 from trialmill.functions.studies import export_cell
 from trialmill.functions.text import condition_names, fingerprint, missing_to_null, recode
+from trialmill.loading.splitting import split_by_dictionary
 from trialmill.model import KEY_LENGTH, RECORD_COLUMNS, STATUSES, WAREHOUSE_NAMES
 from trialmill.operators.columns import normalize_headers, normalized_names, require_columns
 from trialmill.operators.constraints import RowRule, broken_rules
 from trialmill.operators.dedup import keep_first
 from trialmill.quality.rules import study_rules
 from trialmill.sources.csv_io import ABSENT, OVERLONG, is_overlong
+from trialmill.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -55,6 +57,8 @@ class LoadRules:
         strict_statuses: Leave out the studies whose status is unexpected, without counting them as rejected.
         list_delimiters: The characters that separate conditions.
         min_name_length: Shorter pieces of a condition list are dropped.
+        date_forms: Spark patterns, such as ``M/d/yyyy``, for start dates that are not in the usual forms.
+        dictionary: A table whose every ``term`` stays whole in a condition list, even if it holds commas.
     """
 
     key_columns: Sequence[str | None] = IDENTITY_COLUMNS
@@ -66,9 +70,11 @@ class LoadRules:
     strict_statuses: bool = False
     list_delimiters: str = ",|"
     min_name_length: int = 3
+    date_forms: Sequence[str] = ()
+    dictionary: DataFrame | None = None
 
     def condition_names(self, cell: Column | str = "conditions") -> Column:
-        """The names in a list of conditions."""
+        """The names in a list of conditions, as split without the dictionary."""
         return condition_names(cell, self.list_delimiters, self.min_name_length)
 
 
@@ -116,7 +122,7 @@ def cleaned_rows(export: DataFrame, rules: LoadRules = STANDARD) -> DataFrame:
         {
             "overall_status": recode("overall_status", rules.status_recodes),
             "written_start_date": F.col("start_date"),
-            "start_date": readable_date("start_date"),
+            "start_date": readable_date("start_date", rules.date_forms),
         }
     )
     verdict = broken_rules([*study_rules(), RowRule("record", "too_many_fields", F.col(OVERLONG))])
@@ -154,12 +160,17 @@ def fate(rules: LoadRules) -> Column:
 
 def listed_conditions(studies: DataFrame, rules: LoadRules = STANDARD) -> DataFrame:
     """One row of ``study_key`` and ``condition_name`` for each name in a study's list."""
+    if rules.dictionary is not None:
+        options = rules.list_delimiters, rules.min_name_length
+        names = split_by_dictionary(studies, "study_key", rules.dictionary, *options)
+        return materialize(names.select("study_key", "condition_name"), "listed")
     return studies.select("study_key", F.explode(rules.condition_names()).alias("condition_name"))
 
 
 def condition_mentions(export: DataFrame, rules: LoadRules = STANDARD) -> DataFrame:
     """One ``condition_name`` for each name in each row of the export, repeated rows included."""
-    return listed_conditions(keyed_rows(export, rules), rules).select("condition_name")
+    each_row = keyed_rows(export, rules).withColumn("study_key", F.col("src_row"))
+    return listed_conditions(each_row, rules).select("condition_name")
 
 
 def _in_form_of_first_date(rows: DataFrame) -> DataFrame:

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from trialmill.analytics.views import with_condition_counts, with_condition_lists
 from trialmill.functions.dates import utc_now
 from trialmill.functions.studies import count_studies
+from trialmill.functions.text import missing_to_null
 from trialmill.loading import audits, incremental
 from trialmill.loading.dimension import write_conditions
 from trialmill.loading.export import LEGACY, accepted_studies, listed_conditions
+from trialmill.loading.splitting import split_by_dictionary
 from trialmill.loading.warehouse import load_export
 from trialmill.model import Warehouse
 from trialmill.sources.scratch import materialize, new_folder
@@ -38,6 +40,12 @@ def build_condition_dimension(spark: SparkSession, data_dir: str, target: str |
     return stored.table("conditions").join(counts, "id").select("condition_name", "id", "number_of_studies")
 
 
+def split_conditions_by_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split the export's condition lists so that the dictionary's terms stay whole, even those that hold commas."""
+    lists = read_table(spark, data_dir, "trials_raw").withColumn("conditions", missing_to_null("conditions"))
+    return split_by_dictionary(lists, "src_row", read_table(spark, data_dir, "condition_terms"))
+
+
 def append_new_studies(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Append the export's unseen studies to the studies table, and show where each study came from."""
     target = copy_tables(spark, data_dir, ["studies"], target)

@@ -91,7 +91,9 @@ class NightlyRun:
     def _identify(self) -> str:
         files = self.spark.read.format("binaryFile").load(self.source)
         (listing,) = files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
-        options = self.as_of, self.rules, self.legacy_reports
+        dictionary = self.rules.dictionary
+        terms = None if dictionary is None else dictionary.agg(F.bit_xor(F.xxhash64("term"))).first()[0]
+        options = self.as_of, self.rules, terms, self.legacy_reports
         return hashlib.sha256(repr((listing, options)).encode()).hexdigest()[:16]
 
     def _run_stage(self, stage: str, step: Callable[[], tuple[int | None, Metrics]]) -> None:
