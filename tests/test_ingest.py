@@ -77,13 +77,14 @@ def test_an_inbox_is_loaded_with_a_receipt_for_each_file(spark, tmp_path, config
     configure({"spark.sql.files.maxPartitionBytes": "60"})
     header, folder = "Brief Title,Organization Full Name,Overall Status,Study Type", tmp_path / "in box"
     first = f'{header},Conditions\r\nT,O,WITHHELD,X,"Gout,\r\nAcne"\nT,O,COMPLETED,X,Flu\nU,O,FOO,X,Flu\n1,2,3,4,5,6\n'
+    third, cut_off = f"{header}\nV,O,COMPLETED,X", f'{header}\nW,O,COMPLETED,X\n"Cut o'
     folder.mkdir()
-    for number, body in enumerate([first, first, f"{header}\nV,O,COMPLETED,X", "Phase,Phases\n1,2", "\n"]):
+    for number, body in enumerate([first, first, third, "Phase,Phases\n1,2", "\n", cut_off]):
         (folder / f"{number}.csv").write_bytes(body.encode())
     loaded = inbox.load_inbox(spark, str(folder), str(tmp_path / "warehouse"))
     receipts = loaded.table(inbox.RECEIPTS).orderBy("file_id").drop("file_id", "absent_columns", "lowest_key")
-    assert rows_of(receipts) == [(1, 1, 1, 2, 2), (3, 0, 0, 0, 0), (0, 0, 1, 0, 0), (0,) * 5, (0,) * 5]
-    reasons = "too_many_fields", "too_many_fields", "name_clash", "no_header"
+    assert rows_of(receipts) == [(1, 1, 1, 2, 2), (3, 0, 0, 0, 0), (0, 0, 1, 0, 0), *[(0,) * 5] * 3]
+    reasons = "too_many_fields", "too_many_fields", "name_clash", "no_header", "ends_inside_quotes"
     assert_rows(loaded.table("quarantine").select("reason"), zip(reasons))
     assert "2.csv lacks conditions,full_title" in caplog.text
 

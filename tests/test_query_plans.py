@@ -10,14 +10,16 @@ from pyspark.sql import functions as F
 
 from trialmill.analytics import reports
 from trialmill.analytics.search import Search, find_studies
+from trialmill.changes.feed import winning_changes
 from trialmill.changes.merge import merged_studies
 from trialmill.ingest.api import parse_responses
 from trialmill.ingest.xml_files import parse_downloads
 from trialmill.loading.warehouse import load_export
-from trialmill.model import Warehouse
+from trialmill.model import DESCRIPTIVE_COLUMNS, Warehouse
 from trialmill.quality.findings import sample_failures
 from trialmill.queries import named_queries
 from trialmill.sources.csv_io import read_export
+from trialmill.sources.scratch import materialize
 from trialmill.sources.store import open_store
 from trialmill.sources.tables import read_table
 from trialmill.streaming import status_summary
@@ -121,14 +123,16 @@ def test_filters_on_a_loaded_warehouse_skip_stored_studies(spark, folder, target
 
 def test_single_line_records_are_parsed_without_a_shuffle(spark, tmp_path, plan, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "20k"})
-    (tmp_path / "a.csv").write_text('x,y\n"two\nlines",1\n' + "one line,2\n" * 50_000)
+    multi_line = '"three\nlines, with, commas\nhere",1\n'
+    (tmp_path / "a.csv").write_text("x,y\n" + multi_line * 30_000 + "one line,2\n" * 50_000)
     assert "partitioning" not in plan(read_export(spark, str(tmp_path)))
 
 
 def test_a_small_merge_does_not_shuffle_the_studies(spark, folder, plan, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "20k"})
     studies, changes = (read_table(spark, folder("sf0.1"), name) for name in ("studies", "study_changes"))
-    assert not re.findall("partitioning|SortMergeJoin", plan(merged_studies(studies, changes.limit(3))))
+    winners = materialize(winning_changes(changes.limit(3), DESCRIPTIVE_COLUMNS), "winners")
+    assert not re.findall("partitioning|SortMergeJoin", plan(merged_studies(studies, winners)))
 
 
 def test_a_batch_of_one_key_reads_a_part_of_the_stored_states(spark, folder, target, configure):

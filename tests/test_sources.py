@@ -197,6 +197,22 @@ def test_a_quoted_field_that_never_ends_is_an_error(spark, tmp_path, configure,
         csv_io.read_export(spark, str(tmp_path)).collect()
 
 
+def test_changed_split_settings_change_no_row_of_an_export_that_was_already_opened(spark, tmp_path, configure):
+    records = [(str(number), "two\nlines" if number % 3 else "one line") for number in range(900)]
+    with open(tmp_path / "a.csv", "w", newline="") as file:
+        csv.writer(file).writerows([("n", "text"), *records])
+    export = csv_io.read_export(spark, str(tmp_path))
+    configure({"spark.sql.files.maxPartitionBytes": "700"})
+    assert rows_of(export.orderBy("src_row").select("n", "text")) == records
+    assert spark.conf.get("spark.sql.files.minPartitionNum", None) is None
+
+
+def test_text_after_a_closing_quote_is_read_as_python_reads_it(spark, tmp_path):
+    lines = ["x,y", '"A, B" study,"a" b "c"', '"say ""hi"""!,""x']
+    (tmp_path / "a.csv").write_text("\n".join(lines))
+    assert_rows(csv_io.read_export(spark, str(tmp_path)).select("x", "y"), map(tuple, csv.reader(lines[1:])))
+
+
 def test_a_header_alone_is_an_empty_export_and_an_empty_file_is_an_error(spark, tmp_path):
     (tmp_path / "a.csv").write_text("x,y")
     assert csv_io.read_export(spark, str(tmp_path)).collect() == []

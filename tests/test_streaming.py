@@ -110,6 +110,24 @@ def test_a_streamed_csv_export_ends_like_the_full_load(spark, folder, tmp_path,
     assert_rows(exports.rejected_rows(loaded), rows_of(kept_rows(export).dropna(subset="broken_rules").drop("copies")))
 
 
+def test_files_of_one_batch_count_by_their_own_headers_and_bad_ones_stop_nothing(spark, tmp_path, target):
+    inbox, header = tmp_path / "in box", "Brief Title,Organization Full Name,Overall Status,Study Type"
+    files = {
+        "a [1].csv": f"{header}\nA,O,COMPLETED,X",
+        "b.csv": f"Extra,{header}\n1,B,O,COMPLETED,X\n2,A,O,SUSPENDED,X",
+        "c.csv": f'{header}\nC,O,COMPLETED,X\n"Cut o',
+        "d.csv": "Phase,Phases\n1,2",
+    }
+    inbox.mkdir()
+    for name, body in files.items():
+        (inbox / name).write_text(body)
+    streamed = catch_up(follow(spark, str(inbox), "trials_raw", as_csv=True), target, exports.apply_batch)
+    studies = exports.studies(streamed).select("brief_title", "overall_status")
+    assert_rows(studies, [("A", "COMPLETED"), ("B", "COMPLETED")])
+    refused = streamed.table("refused_files").selectExpr("right(file, 5)", "reason")
+    assert_rows(refused, [("c.csv", "ends_inside_quotes"), ("d.csv", "name_clash")])
+
+
 def test_streamed_files_of_a_real_export_get_the_keys_of_a_full_load(spark, tmp_path, target):
     inbox, broken_title = tmp_path / "in box", '"Two\r\nlines",,Org A,COMPLETED,OBSERVATIONAL,,2020,Gout'
     inbox.mkdir()

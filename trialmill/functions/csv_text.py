@@ -40,10 +40,21 @@ def written_fields(record: ColumnOrName) -> Column:
     return F.when(as_column(record).contains('"'), matched).otherwise(F.split(record, ","))
 
 
+def is_regular_record(line: ColumnOrName, width: int) -> Column:
+    """Whether a line, taken by itself, is a record of ``width`` fields in which every quote is in its proper place."""
+    field = rf'(?:"{_IN_QUOTES}"|[^",]*+)'
+    return as_column(line).rlike(rf"\A(?!\r?\z)(?:{field},){{{width - 1}}}+{field}\r?\z")
+
+
 def unquote(field: Column) -> Column:
-    """The text of a written field."""
-    inner = field.substr(F.lit(2), F.length(field) - 2)
-    return F.when(field.like('"%"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    """The text of a written field. Whatever follows its closing quote is kept as it is."""
+    inside, after = (F.regexp_extract(field, rf'(?s)\A"({_IN_QUOTES})"(.*)', group) for group in (1, 2))
+    return (
+        F.when(~field.startswith('"'), field)
+        .when(F.locate('"', field, 2) == F.length(field), field.substr(F.lit(2), F.length(field) - 2))
+        .when(field.rlike(rf'\A"{_IN_QUOTES}"'), F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after))
+        .otherwise(field)
+    )
 
 
 def record_fields(record: ColumnOrName) -> Column:

@@ -14,7 +14,7 @@ from trialmill.functions.studies import export_cell
 from trialmill.functions.text import header_cell, join_items, missing_to_null, recode
 from trialmill.ingest.staging import stage
 from trialmill.model import RECORD_COLUMNS, REQUIRED_COLUMNS, WAREHOUSE_NAMES
-from trialmill.sources.csv_io import ABSENT
+from trialmill.sources.csv_io import ABSENT, CUT_OFF
 from trialmill.sources.scratch import materialize
 from trialmill.sources.store import Snapshot, open_store
 
@@ -140,4 +140,6 @@ def _with_header(files: DataFrame, renames: Mapping[str, str]) -> DataFrame:
     names = F.transform(normalised, lambda name: recode(name, renames))
     fields = F.array_size("header")
     reason = F.when(fields == 0, "no_header").when(F.array_size(F.array_distinct("header")) < fields, "name_clash")
+    if "is_cut_off" in files.columns:
+        reason = reason.when(F.col("is_cut_off"), CUT_OFF)
     return files.withColumn("header", F.coalesce(names, F.array())).withColumn("reason", reason)

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Sequence
+from typing import NamedTuple
+from urllib import parse
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +15,7 @@ from pyspark.sql.types import StructType
 from trialmill.functions import quoted
 from trialmill.functions.csv_text import CELL_TYPES, record_fields, unquote, widest_type, written_fields
 from trialmill.functions.text import header_cell, missing_to_null
+from trialmill.model import WAREHOUSE_NAMES
 from trialmill.operators.columns import normalized_names
 from trialmill.sources.csv_records import read_records
 
@@ -19,12 +23,17 @@ POSITION = "src_row"
 OVERLONG = "src_overlong"
 ABSENT = "src_absent"
 
+CUT_OFF = "ends_inside_quotes"
+
 # Spark reads both an empty field and "" as null unless the null marker is some text that never occurs.
 _NULL_MARKER = uuid.uuid4().hex
 
 
-class NoHeaderError(ValueError):
-    """The files hold no record at all."""
+class Batch(NamedTuple):
+    """One export for each header among some files, and the ``refused`` files, each with the reason."""
+
+    exports: list[DataFrame]
+    refused: list[tuple[str, str]]
 
 
 def read_export(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
@@ -35,21 +44,31 @@ def read_export(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     fields than the header; a shorter one is padded with nulls.
     """
     records = read_records(spark, paths)
-    header = F.transform(record_fields("record"), header_cell)
-    headers = [row[0] for row in records.headers.select(header).distinct().take(2)]
+    headers = [row[0] for row in records.headers.select(_header()).distinct().take(2)]
     if not headers:
-        raise NoHeaderError(f"{paths} has no header")
+        raise ValueError(f"{paths} has no header")
     if len(headers) > 1:
         raise ValueError(f"{paths} has files with different headers, such as {headers[0]} and {headers[1]}")
-    names, fields = normalized_names(headers[0]), F.col("fields")
-    cells = F.transform(written_fields("record"), lambda field: F.when(field != "", unquote(field)))
-    # As a generator, the split is not repeated for every column by filters that Spark pushes down.
-    split = records.data.select("position", F.explode(F.array(cells)).alias("fields"))
-    rows = split.select("position", *[F.get(fields, at) for at in range(len(names))], F.array_size(fields) > len(names))
-    if POSITION in names:
-        own_numbers = rows.toDF("file position", *names, OVERLONG).drop("file position")
-        return own_numbers.withColumn(POSITION, F.col(POSITION).cast("bigint"))
-    return rows.toDF(POSITION, *names, OVERLONG)
+    return _under_header(records.data, headers[0])
+
+
+def read_by_header(spark: SparkSession, paths: Sequence[str], required: Sequence[str] = ()) -> Batch:
+    """``read_export`` for a bounded number of files that may differ in their headers or be unusable.
+
+    Files with the same header are read together. Files without any record are passed over.
+    """
+    records, usable, refused = read_records(spark, list(map(_literally, paths)), allow_cut_off=True), {}, []
+    for file, header, is_cut_off in records.headers.select("position.file", _header(), "is_cut_off").collect():
+        names = [WAREHOUSE_NAMES.get(name, name) for name in header]
+        lacking = set(required) - set(header)
+        faults = {CUT_OFF: is_cut_off, "name_clash": len(set(names)) < len(names), "required_absent": lacking}
+        if reason := next(filter(faults.get, faults), None):
+            refused.append((file, reason))
+        else:
+            usable.setdefault(tuple(header), []).append(_literally(parse.unquote(file)))
+    if len(usable) == 1 and not refused:
+        return Batch([_under_header(records.data, *usable)], [])
+    return Batch([read_export(spark, files) for _, files in sorted(usable.items())], refused)
 
 
 def is_overlong(export: DataFrame) -> Column:
@@ -82,3 +101,23 @@ def read_csv(spark: SparkSession, paths: str | list[str], schema: StructType) ->
     """Read what ``write_csv`` wrote. Null and '' stay apart; a record that does not fit is an error."""
     reader = spark.read.options(header=True, escape='"', multiLine=True, nullValue=_NULL_MARKER, lineSep="\n")
     return reader.csv(paths, schema=schema, mode="FAILFAST", enforceSchema=False)
+
+
+def _header() -> Column:
+    return F.transform(record_fields("record"), header_cell)
+
+
+def _literally(path: str) -> str:
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
+def _under_header(records: DataFrame, header: Sequence[str]) -> DataFrame:
+    names, fields = normalized_names(header), F.col("fields")
+    cells = F.transform(written_fields("record"), lambda field: F.when(field != "", unquote(field)))
+    # As a generator, the split is not repeated for every column by filters that Spark pushes down.
+    split = records.select("position", F.explode(F.array(cells)).alias("fields"))
+    rows = split.select("position", *[F.get(fields, at) for at in range(len(names))], F.array_size(fields) > len(names))
+    if POSITION in names:
+        own_numbers = rows.toDF("file position", *names, OVERLONG).drop("file position")
+        return own_numbers.withColumn(POSITION, F.col(POSITION).cast("bigint"))
+    return rows.toDF(POSITION, *names, OVERLONG)

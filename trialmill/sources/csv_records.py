@@ -2,28 +2,34 @@
 
 Spark's CSV reader gives such a file to a single task, because a task that starts in the middle cannot know
 whether it is inside quotes. Here files are read as plain lines. A first pass finds each split's multi-line
-records for both ways in which the split may begin. One summary row per split then shows which way is true.
-Only the lines of those records, and the headers, are shuffled and joined; all others are parsed where they lie.
+records for both ways in which the split may begin, and sets aside the odd lines: those that are no regular record
+by themselves. One summary row per split then shows which way is true. Only the odd lines are shuffled and joined;
+a second pass parses all others where they lie.
+
+A line inside a quoted field may happen to be a regular record. The summaries show that too, and only then does a
+third pass fetch such lines.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from itertools import groupby
+from statistics import mode
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trialmill.functions.csv_text import ends_inside_quotes
+from trialmill.functions.csv_text import ends_inside_quotes, is_regular_record, written_fields
 from trialmill.session import small_table
 from trialmill.sources.scratch import materialize
 
-_MIN_SPLITS = "spark.sql.files.minPartitionNum"
-
 # A split of more lines than this, as a compressed file can be, is summarised in parts.
 _PART_LINES = 1 << 20
 
+# The usual number of fields is taken from this many lines. A wrong guess only makes more lines odd.
+_GLANCE_LINES = 100
+
 # A part's quoting is a text with a number and a letter for each line that matters. After the line a field is
 # always Open or always Closed, or the line Swaps the two. A record runs from an opening line to the closing one.
 _MULTI_LINE_RECORD = r" (\d++)[OS](?: \d++O)*+(?: (\d++)[CS])?"
@@ -36,65 +42,113 @@ class CsvRecords(NamedTuple):
     data: DataFrame
 
 
-def read_records(spark: SparkSession, paths: str | Sequence[str]) -> CsvRecords:
-    """Each record may end in LF or CRLF, and empty lines are skipped. A quote that is never closed is an error."""
-    # All passes must number the lines alike, so the splits may not follow the number of live executors.
-    spark.conf.set(_MIN_SPLITS, spark.conf.get(_MIN_SPLITS, None) or spark.sparkContext.defaultParallelism)
-    place = "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id()
-    lines = spark.read.text(paths, lineSep="\n").select(*place, "value").toDF("file", "block", "line", "value")
-    position = F.struct("file", "block", "line")
+class _Beginning(NamedTuple):
+    """A part's ``first`` line, that of the record that it ``continues``, and its file's ``header`` if it has it."""
 
-    parts = materialize(_summarize(lines), "csv-parts")
-    beginnings = small_table(spark, _beginnings(parts), "first bigint, continues bigint, header bigint")
+    first: int
+    continues: int | None
+    header: int | None
+
+
+def read_records(spark: SparkSession, paths: str | Sequence[str], allow_cut_off: bool = False) -> CsvRecords:
+    """Each record may end in LF or CRLF, and empty lines are skipped.
+
+    A file that ends inside a quoted field is an error, unless ``allow_cut_off`` is set. Its header then says that
+    it ``is_cut_off``.
+    """
+    lines, position = _numbered_lines(spark, paths), F.struct("file", "block", "line").alias("position")
+    widths = [width for (width,) in lines.select(F.array_size(written_fields("value"))).take(_GLANCE_LINES)]
+    is_regular = is_regular_record("value", mode(widths or [1]))
+    found = materialize(_first_pass(lines, is_regular), "csv-parts")
+    parts = found.where(F.isnotnull("part")).select(*lines.columns, "part.*")
+    odd = found.where(F.isnull("part")).drop("part")
+    beginnings, cut_off, regular_inside = _follow_quotes(parts)
+    if cut_off and not allow_cut_off:
+        raise ValueError(f"{cut_off[0]} ends inside a quoted field")
+
+    begun = small_table(spark, beginnings, "first bigint, continues bigint, header bigint")
+    owners = _lines_to_join(parts.join(begun, "first"))
+    if regular_inside:
+        # Stored, these line numbers have a true size, by which Spark decides to broadcast them.
+        taken, source = materialize(owners.select("line").join(odd, "line", "left_anti"), "csv-lines"), lines
+    else:
+        taken, source = begun.select(F.col("header").alias("line")), parts.select(*lines.columns)
     text = F.array_join(F.sort_array(F.collect_set(F.struct(position, "value")))["value"], "\n")
-    # Stored, these line numbers have a true size, by which Spark decides to broadcast them.
-    owners = materialize(_lines_to_join(parts.join(beginnings, "first")), "csv-owners")
-    joined = lines.join(owners, "line").groupBy("owner").agg(F.min(position), _record(text), F.bool_or("is_header"))
-    joined = materialize(joined.toDF("owner", "position", "record", "is_header"), "csv-records")
-    plain = lines.join(owners, "line", "left_anti").where(~_is_empty())
-    headers, others = (joined.where(test).select("position", "record") for test in ("is_header", "NOT is_header"))
-    return CsvRecords(headers, others.union(plain.select(position, _record(F.col("value")))))
+    joined = (
+        odd.unionByName(source.join(taken, "line", "left_semi"))
+        .join(owners.hint("shuffle_merge"), "line", "left")
+        .groupBy(F.coalesce("owner", "line").alias("owner"))
+        .agg(F.min(position).alias("position"), _record(text).alias("record"), F.count_if("is_header").alias("heads"))
+    )
+    joined = materialize(joined.where(F.col("record") != ""), "csv-records")
+    is_cut_off = F.col("position.file").isin(cut_off).alias("is_cut_off")
+    regular = lines.where(is_regular).join(taken, "line", "left_anti").select(position, _record(F.col("value")))
+    headers, others = (joined.where(test).select("position", "record") for test in ("heads > 0", "heads = 0"))
+    return CsvRecords(headers.select("*", is_cut_off), others.union(regular))
 
 
-def _summarize(lines: DataFrame) -> DataFrame:
-    """Each part's ``first``, first ``filled`` and ``last`` line, and its multi-line ``records`` either way.
+def _numbered_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """All passes must number the lines alike, whatever the settings and the number of executors are by then.
 
-    Those for a part that begins inside quotes come second. The ``end`` of a record is null if a later part has it.
+    So the scan is planned once, and its splits are pinned by a turn through its RDD, which stays in the JVM.
+    """
+    place = "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id()
+    scan = spark.read.text(paths, lineSep="\n").select(*place, "value").toDF("file", "block", "line", "value")._jdf
+    return DataFrame(spark._jsparkSession.createDataFrame(scan.rdd(), scan.schema()), spark)
+
+
+def _first_pass(lines: DataFrame, is_regular: Column) -> DataFrame:
+    """The odd lines, and each part's first filled line with the summary ``part``.
+
+    That has the part's ``first`` and ``last`` line and, for either way of beginning, its multi-line ``records``
+    and whether they have a ``regular_inside``. Beginning inside quotes comes second. The ``end`` of a record is
+    null if a later part has it.
     """
     opens, stays_open = (ends_inside_quotes("value", begins_inside) for begins_inside in (False, True))
     letter = F.get(F.lit(["C", None, "S", "O"]), 2 * opens.cast("int") + stays_open.cast("int"))
     mark = F.concat(F.lit(" "), F.lpad(F.col("line").cast("string"), 19, "0"), letter)
     parts = lines.groupBy("file", "block", F.floor(F.col("line") / _PART_LINES)).agg(
         F.min("line").alias("first"),
-        F.min(F.when(~_is_empty(), F.col("line"))).alias("filled"),
+        F.min(F.when(~_is_empty(), F.struct("line", "value"))).alias("filled"),
         F.max("line").alias("last"),
         F.array_join(F.sort_array(F.collect_list(mark)), "").alias("quoting"),
+        F.collect_list(F.when(~is_regular, F.struct("line", "value"))).alias("odd"),
     )
 
     def records(quoting: Column) -> Column:
         bounds = [F.regexp_extract_all(quoting, F.lit(_MULTI_LINE_RECORD), group) for group in (1, 2)]
         return F.arrays_zip(*bounds).try_cast("array<struct<start: bigint, end: bigint>>")
 
+    def has_regular_line(records: Column) -> Column:
+        spanned = F.transform(records, lambda record: F.sequence(record["start"], F.coalesce(record["end"], "last")))
+        return F.array_size(F.array_except(F.flatten(spanned), "odd.line")) > 0
+
     either_way = F.array(records(F.col("quoting")), records(F.format_string(" %dO%s", "first", "quoting")))
-    return parts.select("file", "block", "first", "filled", "last", either_way.alias("records"))
+    part = F.struct("first", "last", "records", F.transform("records", has_regular_line).alias("regular_inside"))
+    summary = F.array(F.struct("filled.line", "filled.value", part.alias("part")))
+    rows = F.concat(summary, F.transform("odd", lambda line: line.withField("part", F.lit(None))))
+    return parts.withColumn("records", either_way).select("file", "block", F.inline(rows))
 
 
-def _beginnings(parts: DataFrame) -> Iterator[tuple[int, int | None, int | None]]:
-    """For each part: its first line, that of the record that it continues, and that of the header if it has it."""
-    last_records = F.transform("records", lambda records: F.try_element_at(records, F.lit(-1)))
-    summaries = sorted(parts.select("file", "block", "first", "filled", last_records.alias("ending")).collect())
+def _follow_quotes(parts: DataFrame) -> tuple[list[_Beginning], list[str], bool]:
+    """How each part truly begins, the files that end inside quotes, and whether a record has a regular line."""
+    endings = F.transform("records", lambda records: F.try_element_at(records, F.lit(-1))).alias("endings")
+    summaries = sorted(parts.select("file", "block", "first", "line", "regular_inside", endings).collect())
+    beginnings, cut_off, regular_inside = [], [], False
     for file, of_file in groupby(summaries, key=lambda part: part.file):
         unfinished, has_header = None, False
         for part in of_file:
-            yield part.first, unfinished, None if has_header else part.filled
-            has_header |= part.filled is not None
-            last = part.ending[unfinished is not None]
+            beginnings.append(_Beginning(part.first, unfinished, None if has_header else part.line))
+            has_header |= part.line is not None
+            regular_inside |= part.regular_inside[unfinished is not None]
+            last = part.endings[unfinished is not None]
             if last is None or last.end is not None:
                 unfinished = None
             elif unfinished is None or last.start > part.first:
                 unfinished = last.start
         if unfinished is not None:
-            raise ValueError(f"{file} ends inside a quoted field")
+            cut_off.append(file)
+    return beginnings, cut_off, regular_inside
 
 
 def _lines_to_join(parts: DataFrame) -> DataFrame:

@@ -22,11 +22,12 @@ def read_deliveries(spark: SparkSession, path: str, table: str) -> DataFrame:
 def read_split_deliveries(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
     """CSV files of any size: one row per file, whose ``body`` is its header alone, and one row per record.
 
-    A file's id is its path, and a ``record_no`` is not a number but sorts like one.
+    A file's id is its path, and a ``record_no`` is not a number but sorts like one. A file that ends inside a
+    quoted field ``is_cut_off``.
     """
-    found, file_id = read_records(spark, path), F.col("position.file").alias("file_id")
+    found, file_id = read_records(spark, path, allow_cut_off=True), F.col("position.file").alias("file_id")
     listed = spark.read.format("binaryFile").load(path).select("_metadata.file_path", _modified())
-    headers = found.headers.select(file_id, F.col("record").alias("body"))
+    headers = found.headers.select(file_id, F.col("record").alias("body"), "is_cut_off")
     records = found.data.select(file_id, F.col("position").dropFields("file").alias("record_no"), "record")
     return listed.toDF("file_id", "received_at").join(headers, "file_id", "left"), records
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import re
+import logging
 from collections.abc import Callable
 from functools import partial
 from typing import NamedTuple
@@ -12,11 +12,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from trialmill.model import SCHEMAS
-from trialmill.operators.columns import conform, require_columns
-from trialmill.sources.csv_io import OVERLONG, NoHeaderError, read_export
+from trialmill.operators.columns import conform
+from trialmill.session import small_table
+from trialmill.sources.csv_io import OVERLONG, Batch, read_by_header
 from trialmill.sources.files import Folder
 from trialmill.sources.store import Draft, Snapshot, open_store
 
+log = logging.getLogger(__name__)
+
+REFUSED_FILES = "refused_files"
+
 ApplyBatch = Callable[[Draft, DataFrame], None]
 
 _PROGRESS = "progress"
@@ -25,10 +30,10 @@ _CSV_FILES_PER_BATCH = 10_000
 
 
 class Feed(NamedTuple):
-    """A stream, and what gives the rows of each of its batches; None if a batch has nothing to read."""
+    """A stream, and what gives the rows of each of its batches."""
 
     stream: DataFrame
-    rows_of: Callable[[DataFrame], DataFrame | None]
+    rows_of: Callable[[DataFrame], Batch]
 
 
 def follow(
@@ -37,6 +42,7 @@ def follow(
     """The Parquet or CSV files that arrive in ``folder``, as rows of ``table``.
 
     Of CSV files only the names are streamed. ``read_export`` reads them, so keys do not depend on the route.
+    Each file counts by its own header, and one that cannot be used is listed in ``refused_files``.
     """
     if as_csv:
         reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch or _CSV_FILES_PER_BATCH)
@@ -44,7 +50,7 @@ def follow(
     reader = spark.readStream.schema(SCHEMAS[table])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return Feed(reader.parquet(folder), lambda batch: batch)
+    return Feed(reader.parquet(folder), lambda batch: Batch([batch], []))
 
 
 def start(feed: Feed, target: str, apply_batch: ApplyBatch, every: str | None = None) -> StreamingQuery:
@@ -60,9 +66,12 @@ def start(feed: Feed, target: str, apply_batch: ApplyBatch, every: str | None =
     def apply_once(batch: DataFrame, batch_id: int) -> None:
         current = open_store(batch.sparkSession, target)
         if batch_id > current.notes.get("batch_id", -1):
-            draft = current.edit()
-            if (rows := feed.rows_of(batch)) is not None:
+            draft, (parts, refused) = current.edit(), feed.rows_of(batch)
+            for rows in parts:
                 apply_batch(draft, rows)
+            if refused:
+                log.warning("%d files of batch %d are refused; see %s", len(refused), batch_id, REFUSED_FILES)
+                draft.append(REFUSED_FILES, small_table(draft.spark, refused, "file string, reason string"))
             draft.commit(batch_id=batch_id)
 
     writer = feed.stream.writeStream.foreachBatch(apply_once).option("checkpointLocation", root.child(_PROGRESS))
@@ -79,15 +88,11 @@ def catch_up(feed: Feed, target: str, apply_batch: ApplyBatch) -> Snapshot:
     return open_store(feed.stream.sparkSession, target)
 
 
-def _read_csv_files(table: str, listing: DataFrame) -> DataFrame | None:
+def _read_csv_files(table: str, listing: DataFrame) -> Batch:
     """An export keeps the columns that it has, as in a full load. Other feeds must fit their schema."""
-    paths = [re.sub(r"[][{}*?\\]", r"\\\g<0>", row.path) for row in listing.collect()]
-    try:
-        rows = read_export(listing.sparkSession, paths)
-    except NoHeaderError:
-        return None
+    paths = [row.path for row in listing.collect()]
     if table == "trials_raw":
-        return rows
-    require_columns(rows, SCHEMAS[table].names)
-    fitting = rows.where(F.assert_true(~F.col(OVERLONG), "a record has more fields than its header").isNull())
-    return conform(fitting, SCHEMAS[table])
+        return read_by_header(listing.sparkSession, paths)
+    exports, refused = read_by_header(listing.sparkSession, paths, SCHEMAS[table].names)
+    fits = F.assert_true(~F.col(OVERLONG), "a record has more fields than its header").isNull()
+    return Batch([conform(rows.where(fits), SCHEMAS[table]) for rows in exports], refused)
