@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 from collections import defaultdict
+from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import assert_rows, rows_of, sql_rows
 from trialmill.curation import areas, duplicates
-from trialmill.curation.organizations import resolve_organizations
+from trialmill.curation.organizations import attribute_reports, resolve_organizations
 from trialmill.curation.spelling import fold_misspellings, look_alikes
+from trialmill.curation.start_dates import recover_start_dates
+from trialmill.loading.export import LoadRules, cleaned_rows, keyed_rows
 from trialmill.model import Warehouse
 from trialmill.sources.tables import read_table, read_warehouse
 
@@ -49,6 +53,35 @@ def test_sponsor_spellings_merge_and_different_sponsors_do_not(table):
     assert_rows(resolved.select("org_name", "standard_name", "match"), expected)
 
 
+def test_a_shared_title_corrects_a_name_of_any_length_but_no_real_sponsor(table):
+    studies = [("Acme", "T1"), ("IBX", "T2"), ("Nome Clinic", "T3"), ("Rome Clinic", "T4")]
+    slips = {("Acne", "t1 "): "Acme", ("IXB", "T2"): "IBX", ("Nome Clinc", "T3"): "Nome Clinic"}
+    others = [("Acmi", "T9"), ("Rome Clinic", "T3"), ("Acmo", "T1"), ("Acmo", "T7"), ("Acmo", "T8"), ("Acmu", None)]
+    reports = table(
+        [(number, *report) for number, report in enumerate([*slips, *others, *studies[:1] * 4])],
+        "report_id bigint, org_name string, brief_title string",
+    )
+    attributed = attribute_reports(table(studies, "org_name string, brief_title string"), reports)
+    expected = [*slips.values(), *[name for name, _ in others], *["Acme"] * 4]
+    assert_rows(attributed.select("report_id", "standard_name"), enumerate(expected))
+
+
+def test_start_dates_are_restored_once_and_nothing_else_changes(spark, table, target):
+    cells = ["2020-03", "3/15/2020", "soon", "N/A", "1999"]
+    rows = [(row, f"T{row}", cell) for row, cell in enumerate(cells)]
+    export = table(rows, "src_row int, brief_title string, start_date string")
+    own_date = F.when(F.col("src_row") == 4, F.lit(date(2001, 1, 1))).alias("start_date")
+    studies = keyed_rows(export).select("study_key", "brief_title", own_date)
+    first = recover_start_dates(studies, export, target)
+    assert first.notes["causes"] == {"lost_in_load": 1, "unreadable": 2, "missing_in_source": 1}
+    second = recover_start_dates(first.table("studies"), export, target, ["M/d/yyyy"])
+    assert second.notes["causes"] == {"lost_in_load": 1, "unreadable": 1, "missing_in_source": 1}
+    dates = [(date(2020, 3, 1), "month"), (date(2020, 3, 15), "day"), *[(None, None)] * 2, (date(2001, 1, 1), None)]
+    assert_rows(second.table("studies").drop("study_key"), [(f"T{row}", *each) for row, each in enumerate(dates)])
+    loaded = cleaned_rows(export, LoadRules(date_forms=["M/d/yyyy"])).where("src_row = 1")
+    assert_rows(loaded.select("start_date"), [(date(2020, 3, 15),)])
+
+
 @pytest.mark.parametrize("rare, common", [(10, 10), (2, 50), (1, 400)])
 def test_names_that_only_look_alike_stay_apart_at_any_counts(table, rare, common):
     pairs = {

@@ -10,7 +10,8 @@ from statistics import mean, median
 import pytest
 
 from tests import brute_force
-from tests.support import assert_rows, assert_same_rows, rows_of, run_ahead, sql_rows
+from tests.support import assert_rows, assert_same_rows, precision_and_recall, rows_of, run_ahead, sql_rows
+from trialmill.delivery.anonymity import IDENTIFYING_COLUMNS
 from trialmill.queries import named_queries
 from trialmill.statements import duckdb_statements
 
@@ -94,6 +95,40 @@ def test_pseudonyms_are_equal_exactly_when_contacts_are(result, folder, data):
     assert all(row["records_of_contact"] == sharing[row["email_pseudonym"]] for row in masked)
 
 
+@checks("anonymize_registry")
+def test_classes_are_large_enough_have_tight_bounds_and_lose_little(result, folder, data):
+    records = {record["record_id"]: record for record in brute_force.table_rows(folder(data), "registry_trials")}
+    assert_rows(result.select(["record_id", "overall_status"]), [(k, r["overall_status"]) for k, r in records.items()])
+
+    def in_order(name, keys):
+        return sorted((records[key][name] is not None, records[key][name]) for key in keys)
+
+    classes, columns = defaultdict(list), {name: in_order(name, records) for name in IDENTIFYING_COLUMNS}
+    for row in rows_of(result):
+        classes[row[1:9]].append(row)
+    for bounds, rows in classes.items():
+        members = [in_order(name, [row[0] for row in rows]) for name in columns]
+        assert len(rows) >= 5 and bounds == tuple(values[end][1] for values in members for end in (0, -1))
+        spans = zip(members, columns.values())
+        within = [bisect_right(whole, own[-1]) - bisect_left(whole, own[0]) for own, whole in spans]
+        assert [row[-2:] for row in rows] == [(len(rows), pytest.approx(mean(within) / len(records)))] * len(rows)
+    if data == "sf0.01":
+        assert mean(result["loss"].to_pylist()) <= 0.7 * (5 / len(records)) ** 0.25
+
+
+@checks("link_source_records")
+def test_every_record_gets_the_lowest_reference_of_its_study(result, folder, data):
+    versions = brute_force.source_versions(folder(data))
+    records = [(source, *order[1:], (texts[0] or "").strip() or None) for source, order, texts, _ in versions]
+    assert_rows(result.drop_columns("study_ref"), records)
+    members = defaultdict(list)
+    for *key, _, study in rows_of(result):
+        members[study].append(":".join(map(str, key)))
+    assert all(study == min(references) for study, references in members.items())
+    if data == "sf0.01":
+        assert min(precision_and_recall(rows_of(result.select(["study_ref", "registry_id"])))) >= 0.98
+
+
 @checks("approx_distinct_counts")
 def test_distinct_counts_are_within_five_percent(result, sql):
     exact = sql("""
@@ -198,14 +233,13 @@ def test_every_sponsor_spelling_gets_one_standard_name(result, sql):
 def test_reports_are_attributed_to_the_sponsor_of_the_study_that_they_name(result, sql, data):
     assert_rows(result.select(["report_id", "org_name"]), sql("SELECT report_id, org_name FROM sponsor_reports"))
     if data == "sf0.01":
-        # The query never looks at titles, so they give an independent answer.
         owners = sql("""
             SELECT report_id, min(s.org_name) FROM sponsor_reports r JOIN studies s USING (brief_title)
             GROUP BY report_id HAVING count(DISTINCT s.org_name) = 1
                 AND damerau_levenshtein(lower(min(r.org_name)), lower(min(s.org_name))) = 1
         """)
         standard, found = (dict(rows_of(result.select([key, "standard_name"]))) for key in ("org_name", "report_id"))
-        assert mean(found[report] == standard[owner] for report, owner in owners if owner in standard) >= 0.5
+        assert mean(found[report] == standard[owner] for report, owner in owners if owner in standard) >= 0.9
 
 
 @checks("group_conditions_into_areas")

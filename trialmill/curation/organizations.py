@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trialmill.curation.spelling import fold_misspellings, look_alikes
+from trialmill.curation.spelling import confirmed_by_context, fold_misspellings, look_alikes
 from trialmill.functions import ColumnOrName
-from trialmill.functions.text import APOSTROPHE, empty_to_null, fold, recode, strip, without_accents, words
+from trialmill.functions.text import APOSTROPHE, digest, empty_to_null, fold, recode, strip, without_accents, words
+from trialmill.model import INT, TEXT, schema_of
+from trialmill.operators.columns import conform
 from trialmill.operators.skew import salted_join
+from trialmill.session import run_together
 from trialmill.sources.scratch import materialize
 
 # Short forms that are common in the names of sponsors.
@@ -46,6 +49,7 @@ LEGAL_FORMS = (
 # A name is only taken for a typing error of one that has this many times its records.
 MISSPELLING_RATIO = 5
 
+_MENTION = schema_of(org_name=TEXT, brief_title=TEXT, is_study=INT)
 _TRAILING_ACRONYM = r" \(\p{Lu}{3,8}\)\z"
 _TRAILING_LEGAL_FORMS = rf"( ({'|'.join(LEGAL_FORMS)})){{1,3}}\z"
 
@@ -64,12 +68,24 @@ def resolve_organizations(studies: DataFrame, records: DataFrame) -> DataFrame:
     The standard name is the organisation's most used spelling, stripped. ``match`` says how a spelling
     relates to it: ``standard``, ``variant`` (the same ``match_key``) or ``misspelling``. ``studies`` and
     ``registry_records`` count the spelling; ``spellings`` and ``organization_studies`` the organisation.
+
+    A name is a misspelling if it is far rarer than one that it resembles. It also is one, however short it is, if
+    the warehouse lacks it and the name that it resembles is given for the same ``brief_title``.
     """
-    written = studies.select("org_name", F.lit(1).alias("is_study")).union(records.select("org_name", F.lit(0)))
-    counted = written.dropna().groupBy("org_name").agg(F.count("*").alias("uses"), F.sum("is_study").alias("studies"))
+    sources = studies.withColumn("is_study", F.lit(1)), records.withColumn("is_study", F.lit(0))
+    written = DataFrame.union(*[conform(rows, _MENTION) for rows in sources]).dropna(subset="org_name")
+    counted = written.groupBy("org_name").agg(F.count("*").alias("uses"), F.sum("is_study").alias("studies"))
     spellings = materialize(counted.withColumn("text", match_key("org_name")), "sponsor-spellings")
-    keys = materialize(spellings.groupBy("text").agg(F.sum("uses").alias("uses")), "sponsor-keys")
-    resolved = spellings.join(fold_misspellings(keys, look_alikes(keys, MISSPELLING_RATIO), MISSPELLING_RATIO), "text")
+    keys = spellings.groupBy("text").agg(F.sum("uses").alias("uses"), (F.sum("studies") > 0).alias("trusted"))
+    keys = materialize(keys, "sponsor-keys")
+    titled = written.select("org_name", digest(empty_to_null(fold("brief_title"))).alias("context")).dropna().distinct()
+    contexts = salted_join(titled, spellings, ["org_name"], ["context"]).select("text", "context").distinct()
+    alike, confirmed = run_together(
+        studies.sparkSession,
+        lambda: look_alikes(keys, MISSPELLING_RATIO),
+        lambda: materialize(confirmed_by_context(keys, materialize(contexts, "sponsor-titles")), "confirmed"),
+    )
+    resolved = spellings.join(fold_misspellings(keys, alike, MISSPELLING_RATIO, confirmed), "text")
 
     misspelt = F.col("text") != F.col("meant")
     one_case = (F.col("org_name") == F.upper("org_name")) | (F.col("org_name") == F.lower("org_name"))

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trialmill.curation import areas, backfill, duplicates, organizations, repair, terms
+from trialmill.curation import areas, backfill, duplicates, linking, organizations, repair, start_dates, terms
 from trialmill.loading.export import condition_mentions
 from trialmill.model import REPORT_DATE
 from trialmill.sources.scratch import materialize, new_folder
@@ -45,6 +46,22 @@ def backfill_from_registry(spark: SparkSession, data_dir: str, target: str | Non
     return counted.select("study_key", "candidates", "registry_id", "start_date", "completion_date", "enrollment")
 
 
+def link_source_records(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Store which records of the API, the XML downloads and the database describe one study, judged by content."""
+    sources = [read_table(spark, data_dir, name) for name in ("api_responses", "xml_files", "registry_trials")]
+    linked = linking.link_records(linking.source_records(*sources), target or new_folder(spark, "linked"))
+    return linked.table(linking.MEMBERSHIP)
+
+
+def recover_start_dates(
+    spark: SparkSession, data_dir: str, target: str | None = None, date_forms: Sequence[str] = ()
+) -> DataFrame:
+    """Store the studies with the start dates that the export still holds, and say where each missing one was lost."""
+    studies, export = read_table(spark, data_dir, "studies"), read_table(spark, data_dir, "trials_raw")
+    recovered = start_dates.recover_start_dates(studies, export, target or new_folder(spark, "dates"), date_forms)
+    return recovered.table(start_dates.TRACES)
+
+
 def resolve_term_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten the dictionary's chains of replacements, and expose its loops and dead ends."""
     return terms.resolve_chains(read_table(spark, data_dir, "condition_terms"))

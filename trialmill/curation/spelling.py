@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from trialmill.operators.edit_distance import near_matches
 from trialmill.operators.graph import follow_chains
+from trialmill.operators.skew import salted_join
 from trialmill.sources.scratch import materialize
 
-# In shorter texts, and in shorter words, one changed letter usually makes another name.
+# In shorter texts, and in shorter words, one changed letter usually makes another name. So there, being rarer does
+# not show a misspelling, and only ``confirmed_by_context`` does.
 MIN_LENGTH, MIN_WORD_LENGTH = 8, 5
 
 # Numbers, Roman numerals and single letters, as in "site 2", "stage iii" and "hepatitis b".
@@ -30,13 +32,39 @@ def look_alikes(spellings: DataFrame, min_ratio: float = 1) -> DataFrame:
     return materialize(counted.where(outranked), "look-alikes")
 
 
-def fold_misspellings(spellings: DataFrame, alike: DataFrame, min_ratio: float) -> DataFrame:
+def confirmed_by_context(spellings: DataFrame, contexts: DataFrame) -> DataFrame:
+    """The ``target`` of each ``text``, of any length, that is written where a close and more used text is written too.
+
+    ``contexts`` has each distinct ``text`` and ``context``, such as the study that a name was given for. The target
+    must occur in at least half of the text's contexts. A text that ``spellings`` marks as ``trusted`` is never
+    corrected, and counts as the more used on a tie.
+    """
+    doubted, terms = spellings.where(~F.col("trusted")), spellings.toDF(*[f"term_{name}" for name in spellings.columns])
+    terms = terms.withColumnRenamed("term_text", "term")
+    close = near_matches(doubted, terms, max_distance=2, scope=_designators).join(doubted, "text").join(terms, "term")
+    outranked = F.col("term_uses") + F.col("term_trusted").cast("int") > F.col("uses")
+    suspects = materialize(close.where(outranked).select("text", "term", "term_uses", "distance"), "suspects")
+    witnessed = contexts.select(F.col("text").alias("term"), "context", F.lit(True).alias("shared"))
+    return (
+        salted_join(contexts, suspects, ["text"], ["context"])
+        .join(witnessed, ["term", "context"], "left")
+        .groupBy(*suspects.columns)
+        .agg(F.count("shared").alias("shared"), F.count("*").alias("contexts"))
+        .where(2 * F.col("shared") >= F.col("contexts"))
+        .groupBy("text")
+        .agg(F.min_by("term", F.struct(-F.col("shared"), "distance", _rank("term", "term_uses"))).alias("target"))
+    )
+
+
+def fold_misspellings(
+    spellings: DataFrame, alike: DataFrame, min_ratio: float, confirmed: DataFrame | None = None
+) -> DataFrame:
     """Map each ``text`` of ``spellings`` to the text that was ``meant``, choosing among its ``look_alikes``.
 
     Texts are compared word by word, unless they differ only in spacing. A word of ``MIN_WORD_LENGTH`` may have
     one slip: a letter dropped, added or wrong, or two neighbours swapped. The meant text must have ``min_ratio``
     times the uses for each slip. A word is never corrected if other names use it too, unless they use its
-    correction ``min_ratio`` times as often.
+    correction ``min_ratio`` times as often. A ``confirmed`` target goes before all that.
     """
     words = spellings.select(F.explode(F.array_distinct(_words("text"))).alias("word"), "uses")
     word_uses = materialize(words.groupBy("word").agg(F.sum("uses").alias("uses")), "word-uses")
@@ -55,6 +83,8 @@ def fold_misspellings(spellings: DataFrame, alike: DataFrame, min_ratio: float)
         .groupBy("text")
         .agg(F.min_by("term", F.struct("slips", _rank("term", "term_uses"))).alias("target"))
     )
+    if confirmed is not None:
+        corrections = corrections.join(confirmed, "text", "left_anti").unionByName(confirmed)
     pointers = spellings.join(corrections, "text", "left").select(F.col("text").alias("node"), "target")
     return follow_chains(materialize(pointers, "misspellings")).select("node", "root").toDF("text", "meant")
 
