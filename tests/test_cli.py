@@ -71,6 +71,23 @@ def test_maintenance_commands(spark, command, folder, tmp_path):
     assert open_store(spark, str(tmp_path / "copied")).table("studies").count() == left
 
 
+def test_xml_load_layout_batches_and_copies(spark, command, folder, tmp_path, target):
+    # The download is made up for the test.
+    cells = {"brief_title": "T", "organization_full_name": "O", "overall_status": "COMPLETED", "study_type": "X"}
+    cells |= {"start_date": "3/15/2020", "conditions": "<condition>Lymphoma,B-Cell</condition>"}
+    trial = "".join(f"<{name}>{cell}</{name}>" for name, cell in cells.items())
+    data, download = Path(folder("awkward")), tmp_path / "download.xml"
+    download.write_text(f"<trials><trial>{trial}</trial></trials>")
+    command("load-xml", download, target, "--date-form", "M/d/yyyy", "--dictionary", data / "condition_terms.parquet")
+    assert "2020-03-15" in command("reorganize", target)
+    assert "COMPLETED" in command("search", target, "--condition", "lymphoma, b-cell")
+    assert "files_removed" in command("maintain", data / "removal_requests.parquet", target)
+    command("refresh-summary", data / "study_changes.parquet", tmp_path / "summary", "--warehouse", target)
+    assert open_store(spark, str(tmp_path / "summary")).table("condition_summary").count() > 1
+    command("anonymize", data / "registry_trials.parquet", tmp_path / "copy", "--min-class-size", 30)
+    assert open_store(spark, str(tmp_path / "copy")).notes["anonymity"]["smallest_class"] == 30
+
+
 def test_stream_and_named_query(spark, command, folder, tmp_path, target):
     (tmp_path / "inbox").mkdir()
     shutil.copy(Path(folder("awkward")) / "study_changes.parquet", tmp_path / "inbox")

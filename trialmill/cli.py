@@ -13,15 +13,20 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trialmill.analytics import summary
 from trialmill.analytics.reports import export_reports
 from trialmill.analytics.search import Search, find_studies
 from trialmill.analytics.views import register_views
+from trialmill.changes import live
 from trialmill.changes.merge import merge_changes
 from trialmill.changes.removal import cascade_delete
+from trialmill.changes.reorganize import STATISTICS, reorganize
 from trialmill.curation.duplicates import SURVIVOR_RULES
 from trialmill.curation.repair import repair
+from trialmill.delivery.anonymity import anonymize
 from trialmill.delivery.database import publish_to_database
-from trialmill.ingest import api, csv_files, inbox, registry, xml_files
+from trialmill.ingest import api, archive, csv_files, inbox, registry, xml_files, xml_folder
+from trialmill.ingest.staging import QUARANTINE
 from trialmill.loading.export import LEGACY, STANDARD, LoadRules
 from trialmill.loading.incremental import append_export
 from trialmill.loading.prototype import load_prototype
@@ -48,6 +53,7 @@ _INGESTS = {
     "typed-csv": ("csv_files", csv_files.load_typed),
     "xml": ("xml_files", xml_files.load_downloads),
     "api": ("api_responses", api.load_responses),
+    "api-archive": ("api_responses", archive.archive_responses),
 }
 _STREAMS = {
     "export": ("trials_raw", exports.apply_batch),
@@ -66,6 +72,8 @@ _ARGUMENTS = {
     "--as-of": {"type": date.fromisoformat, "default": date.today(), "help": "day to report for (default: today)"},
     "--legacy": {"action": "store_true", "help": "behave as the legacy loader and reports did"},
     "--strict": {"action": "store_true", "help": "leave out studies with an unexpected status"},
+    "--date-form": {"action": "append", "default": [], "help": "a further form of start dates, such as M/d/yyyy"},
+    "--dictionary": {"metavar": "PARQUET", "help": "a table whose every term stays whole in a condition list"},
     "--staged": {"metavar": "TABLE", "help": "read this table of an ingest's output instead of CSV"},
     "--csv": {"metavar": "FOLDER", "help": "publish the whole result as CSV instead of showing its first rows"},
 }
@@ -94,7 +102,7 @@ def _parser() -> ArgumentParser:
             added.add_argument(argument, **_ARGUMENTS[argument])
         return added
 
-    rules = "--legacy", "--strict"
+    rules = "--legacy", "--strict", "--date-form", "--dictionary"
     run = add("run", _run, "source", "target", "--as-of", *rules)
     run.add_argument("--until", choices=STAGES, default=STAGES[-1], help="last stage to run")
     add("create", _create, "warehouse")
@@ -102,6 +110,7 @@ def _parser() -> ArgumentParser:
     load.add_argument("--max-rejected", type=int, help="publish nothing if more rows than this break a constraint")
     add("append", _append, "source", "warehouse", "--staged", *rules)
     add("load-inbox", _load_inbox, "source", "warehouse")
+    add("load-xml", _load_xml, "source", "warehouse", *rules)
     add("load-prototype", _load_prototype, "source", "target", "--staged")
     typed = add("load-typed", _load_typed, "source", "target")
     typed.add_argument("--json", metavar="PATH", help="read JSON files, whose records are the array at this path")
@@ -120,6 +129,13 @@ def _parser() -> ArgumentParser:
     add("publish-database", _publish_database, "warehouse", "url", "target")
     add("merge", _merge, "source", "warehouse")
     add("delete", _delete, "source", "warehouse")
+    maintain = add("maintain", _maintain, "source", "warehouse")
+    maintain.add_argument("--batch", help="name by which a repeated batch is known (default: its path)")
+    add("reorganize", _reorganize, "warehouse")
+    refresh = add("refresh-summary", _refresh_summary, "source", "target")
+    refresh.add_argument("--warehouse", help="build the summary anew from this warehouse first")
+    anonymous = add("anonymize", _anonymize, "source", "target")
+    anonymous.add_argument("--min-class-size", type=int, default=5)
     stream = add("stream", _stream, "source", "target")
     stream.add_argument("--job", choices=_STREAMS, required=True)
     stream.add_argument("--every", metavar="INTERVAL", help="such as '1 minute' (default: catch up and stop)")
@@ -136,7 +152,7 @@ def _parser() -> ArgumentParser:
 
 def _run(spark: SparkSession, args: Namespace) -> None:
     """Load a CSV export, check it and export the reports; resumes if it was stopped."""
-    _show(NightlyRun(spark, args.source, args.target, args.as_of, _rules(args), args.legacy).run(args.until))
+    _show(NightlyRun(spark, args.source, args.target, args.as_of, _rules(spark, args), args.legacy).run(args.until))
 
 
 def _create(spark: SparkSession, args: Namespace) -> None:
@@ -146,12 +162,12 @@ def _create(spark: SparkSession, args: Namespace) -> None:
 
 def _load(spark: SparkSession, args: Namespace) -> None:
     """Replace the warehouse from an export."""
-    load_export(_export(spark, args), args.warehouse, _rules(args), args.max_rejected)
+    load_export(_export(spark, args), args.warehouse, _rules(spark, args), args.max_rejected)
 
 
 def _append(spark: SparkSession, args: Namespace) -> None:
     """Add an export's new studies to the warehouse."""
-    append_export(_export(spark, args), args.warehouse, _rules(args))
+    append_export(_export(spark, args), args.warehouse, _rules(spark, args))
 
 
 def _load_inbox(spark: SparkSession, args: Namespace) -> None:
@@ -159,6 +175,11 @@ def _load_inbox(spark: SparkSession, args: Namespace) -> None:
     _show(inbox.load_inbox(spark, args.source, args.warehouse).table(inbox.RECEIPTS))
 
 
+def _load_xml(spark: SparkSession, args: Namespace) -> None:
+    """Replace the warehouse from XML downloads of any size, and show the files that were refused."""
+    _show(xml_folder.load_xml_folder(spark, args.source, args.warehouse, _rules(spark, args)).table(QUARANTINE))
+
+
 def _load_typed(spark: SparkSession, args: Namespace) -> None:
     """Store a CSV export, or JSON records, without a declared schema, and print the types found."""
     rows = read_json_records(spark, args.source, args.json) if args.json else read_inferred(spark, args.source)
@@ -227,6 +248,33 @@ def _delete(spark: SparkSession, args: Namespace) -> None:
     cascade_delete(spark.read.parquet(args.source).to(SCHEMAS["removal_requests"]), args.warehouse)
 
 
+def _maintain(spark: SparkSession, args: Namespace) -> None:
+    """Apply one Parquet batch of study changes or of removal requests exactly once, and show what it changed."""
+    rows, batch = spark.read.parquet(args.source), args.batch or args.source
+    if "request_id" in rows.columns:
+        applied = live.apply_removals(rows.to(SCHEMAS["removal_requests"]), args.warehouse, batch)
+    else:
+        applied = live.apply_changes(rows.to(SCHEMAS["study_changes"]), args.warehouse, batch)
+    _show(live.BATCH_LOG.read(applied).where(F.col("batch") == batch).drop("batch"))
+
+
+def _reorganize(spark: SparkSession, args: Namespace) -> None:
+    """Lay the warehouse out for joins, searches and small changes, and show its statistics."""
+    _show(reorganize(spark, args.warehouse).table(STATISTICS))
+
+
+def _refresh_summary(spark: SparkSession, args: Namespace) -> None:
+    """Bring the stored condition summary up to date with a Parquet batch of study changes."""
+    if args.warehouse:
+        summary.store_summary(open_warehouse(spark, args.warehouse), args.target)
+    summary.refresh_summary(spark.read.parquet(args.source).to(SCHEMAS["study_changes"]), args.target)
+
+
+def _anonymize(spark: SparkSession, args: Namespace) -> None:
+    """Publish a copy of a Parquet registry table in which no record can be singled out."""
+    anonymize(spark.read.parquet(args.source), args.min_class_size, args.target)
+
+
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Keep tables current from the files that arrive in a folder."""
     table, apply_batch = _STREAMS[args.job]
@@ -250,8 +298,10 @@ def _export(spark: SparkSession, args: Namespace) -> DataFrame:
     return read_export(spark, args.source)
 
 
-def _rules(args: Namespace) -> LoadRules:
-    return replace(LEGACY if args.legacy else STANDARD, strict_statuses=args.strict)
+def _rules(spark: SparkSession, args: Namespace) -> LoadRules:
+    dictionary = spark.read.parquet(args.dictionary) if args.dictionary else None
+    base = LEGACY if args.legacy else STANDARD
+    return replace(base, strict_statuses=args.strict, date_forms=tuple(args.date_form), dictionary=dictionary)
 
 
 def _database(spark: SparkSession, args: Namespace) -> Database:
