@@ -1,4 +1,4 @@
-"""The file parsers' results worked out row by row with Python's own parsers."""
+"""Results that SQL cannot state, worked out row by row with Python's own parsers and by exhaustive search."""
 
 from __future__ import annotations
 
@@ -10,14 +10,22 @@ import re
 from collections import defaultdict
 from collections.abc import Iterator
 from datetime import date, datetime
+from itertools import groupby
 from xml.etree import ElementTree
 
 import pyarrow.parquet as pq
 
 from trialmill.functions.text import MISSING_TOKENS
-from trialmill.loading.export import IDENTITY_COLUMNS
+from trialmill.loading.export import IDENTITY_COLUMNS, STATUS_RECODES
 from trialmill.model import EXPORT_COLUMNS, MAX_LENGTHS, RECORD_COLUMNS, REQUIRED_COLUMNS, STATUSES, WAREHOUSE_NAMES
 
+_DECLARED_PATH = re.compile(
+    r"""\$(\.identification(\.(registryId|briefTitle|fullTitle|organization(\.(fullName|class))?))?
+    |\.status(\.(overallStatus|startDate|completionDate))?|\.design(\.(studyType|phases(\[])?|enrollment))?
+    |\.conditions(\[])?|\.interventions(\[](\.(type|name))?)?|\.locations(\[](\.(facility|country))?)?)?""",
+    re.VERBOSE,
+)
+
 
 def table_rows(folder: str, name: str) -> list[dict]:
     return pq.read_table(f"{folder}/{name}.parquet").to_pylist()
@@ -101,9 +109,72 @@ def ingest_xml_files(folder: str) -> Iterator[tuple]:
         yield file["file_id"], trial_no, *texts.values()
 
 
+def loaded_xml_studies(folder: str) -> Iterator[tuple]:
+    known_keys, trials = set(), sorted(_xml_trials(folder), key=lambda t: (t[0]["received_at"], t[0]["file_id"]))
+    for file, trial_no, texts in trials:
+        missing = {name: None for name, text in texts.items() - {("phases", "NA")} if text in MISSING_TOKENS}
+        cells = {WAREHOUSE_NAMES.get(name, name): text for name, text in (texts | missing).items()}
+        key = hashlib.md5("|".join(cells[name] or "nan" for name in IDENTITY_COLUMNS).encode()).hexdigest()[:16]
+        fits = all(len(cells[name] or "") <= most for name, most in MAX_LENGTHS.items())
+        is_valid = fits and all(map(cells.get, REQUIRED_COLUMNS)) and cells["overall_status"] in STATUSES
+        if is_valid and key not in known_keys:
+            cells["overall_status"] = STATUS_RECODES.get(cells["overall_status"], cells["overall_status"])
+            pieces = map(str.strip, re.split("[,|]", cells["conditions"] or ""))
+            names = " | ".join(sorted({piece.lower() for piece in pieces if len(piece) >= 3})) or None
+            described = map(cells.get, ["brief_title", "org_name", "overall_status", "study_type", "phase"])
+            yield key, file["file_id"], trial_no, *described, _readable(cells["start_date"]), names
+        known_keys.add(key)
+
+
+def archive_api_entries(folder: str) -> Iterator[tuple]:
+    kinds = {dict: "object", list: "array", str: "string", bool: "boolean", type(None): "null"}
+
+    def walk(value, path: str) -> Iterator[tuple[str, str]]:
+        yield path, kinds.get(type(value), "number")
+        for name, member in value.items() if isinstance(value, dict) else ():
+            yield from walk(member, f"{path}.{name}")
+        for element in value if isinstance(value, list) else ():
+            yield from walk(element, f"{path}[]")
+
+    seen = defaultdict(list)
+    for order, entry in _api_entries(folder):
+        for kind in walk(entry, "$"):
+            seen[kind].append(order)
+    for (path, kind), orders in seen.items():
+        yield path, kind, len(orders), len(set(orders)), min(orders)[0], bool(_DECLARED_PATH.fullmatch(path))
+
+
+def split_conditions_by_dictionary(folder: str) -> Iterator[tuple]:
+    terms = {row["term"] for row in table_rows(folder, "condition_terms")}
+    for row in table_rows(folder, "trials_raw"):
+        if row["conditions"] not in (None, *MISSING_TOKENS):
+            yield from ((row["src_row"], *name) for name in names_by_every_cover(row["conditions"], terms))
+
+
+def names_by_every_cover(cell: str, terms: set[str]) -> set[tuple[str, bool, int]]:
+    """Tries every way to cut each stretch between pipes and empty pieces into terms and single pieces."""
+
+    def cuttings(pieces: list[str], start: int) -> Iterator[list[tuple[int, int, str]]]:
+        for end in range(start + 1, len(pieces) + 1):
+            if (text := ", ".join(piece.lower() for piece in pieces[start:end])) in terms or end == start + 1:
+                for rest in cuttings(pieces, end) if end < len(pieces) else [[]]:
+                    yield [(start, end - start, text), *rest]
+
+    def rank(cutting: list[tuple[int, int, str]]) -> tuple:
+        runs = [(start, -length) for start, length, text in cutting if text in terms]
+        return sum(length for _, length in runs), len(runs), runs
+
+    names = set()
+    for filled, stretch in groupby(map(str.strip, cell.replace("|", ",,").split(",")), bool):
+        for start, length, text in min(cuttings(pieces := list(stretch), 0), key=rank) if filled else ():
+            if text in terms or len(pieces[start]) >= 3:
+                names.add((text, text in terms, length))
+    return names
+
+
 def consolidate_sources(folder: str) -> Iterator[tuple]:
     newest = defaultdict(dict)
-    for source, _, texts, start in sorted(_versions(folder), key=lambda version: version[1]):
+    for source, _, texts, start in sorted(source_versions(folder), key=lambda version: version[1]):
         registry_id, *values = map(_trimmed, texts)
         if registry_id:
             newest[registry_id][source] = *values, _readable(_trimmed(start)) if isinstance(start, str) else start
@@ -134,23 +205,28 @@ def _xml_trials(folder: str) -> Iterator[tuple[dict, int, dict]]:
             yield file, trial_no, {name: _trimmed(text) for name, text in texts.items()}
 
 
-def _versions(folder: str) -> Iterator[tuple]:
+def _api_entries(folder: str) -> Iterator[tuple[tuple, object]]:
     for response in table_rows(folder, "api_responses"):
         try:
             entries = _member(json.loads(response["body"] or ""), "studies")
         except ValueError:
             continue
+        for place, entry in enumerate(entries if isinstance(entries, list) else [], start=1):
+            yield (response["fetched_at"], response["response_id"], place), entry
+
+
+def source_versions(folder: str) -> Iterator[tuple]:
+    """Every record of the three sources: its source, its (time, id, place), four texts and its start date."""
+    for order, entry in _api_entries(folder):
         paths = ["registryId", "briefTitle", "organization.fullName"]
-        for place, entry in enumerate(entries if isinstance(entries, list) else []):
-            names = [_member(entry, f"identification.{path}") for path in paths]
-            order = response["fetched_at"], response["response_id"], place
-            yield "api", order, [*names, _member(entry, "status.overallStatus")], _member(entry, "status.startDate")
+        names = [_member(entry, f"identification.{path}") for path in paths]
+        yield "api", order, [*names, _member(entry, "status.overallStatus")], _member(entry, "status.startDate")
     for file, place, trial in _xml_trials(folder):
         texts = [trial[name] for name in ("id", "brief_title", "organization_full_name", "overall_status")]
         yield "xml", (file["received_at"], file["file_id"], place), texts, trial["start_date"]
     for record in table_rows(folder, "registry_trials"):
         texts = [record[name] for name in ("registry_id", "brief_title", "org_name", "overall_status")]
-        yield "database", (record["updated_at"] or datetime.min, record["record_id"], 0), texts, record["start_date"]
+        yield "database", (record["updated_at"] or datetime.min, record["record_id"], 1), texts, record["start_date"]
 
 
 def _member(value, path: str):

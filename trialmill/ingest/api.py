@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trialmill.functions.dates import readable_date
@@ -38,21 +38,13 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "col
 
 def parse_responses(responses: DataFrame) -> DataFrame:
     """One flat row per study entry, or one refused row for a response that has no readable list of them."""
-    enveloped = F.concat(F.lit('{"page":'), "body", F.lit(',"read_to_end":true}'))
     parsed = F.col("parsed")
-    is_one_value = F.json_array_length(F.concat(F.lit("["), "body", F.lit("]"))) == 1
     # A member of the wrong type is a misfit too, but it only costs that member.
-    valid = is_one_value & parsed["read_to_end"] & (parsed["misfit"].isNull() | F.try_parse_json("body").isNotNull())
-    reason = (
-        F.when(F.col("body").isNull(), "no_body")
-        .when(~F.coalesce(valid, F.lit(False)), "not_a_json_object")
-        .when(parsed["page"]["studies"].isNotNull(), None)
-        .when(parsed["page"]["error"].isNotNull(), "error_response")
-        .otherwise("no_studies_array")
-    )
+    valid = is_one_value() & parsed["read_to_end"] & (parsed["misfit"].isNull() | F.try_parse_json("body").isNotNull())
+    reason = refusal(valid, parsed["page"]["studies"], parsed["page"]["error"])
     refused = F.col("reason").isNotNull()
     entries = (
-        responses.withColumn("parsed", F.from_json(enveloped, _ENVELOPE, _STRICT))
+        responses.withColumn("parsed", F.from_json(enveloped_body(), _ENVELOPE, _STRICT))
         .withColumn("reason", reason)
         .withColumn("body", F.when(refused, F.col("body")))
         .select("*", F.posexplode_outer(F.when(~refused, parsed["page"]["studies"])).alias("place", "entry"))
@@ -81,6 +73,27 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     )
 
 
+def enveloped_body() -> Column:
+    """The ``body`` as the member ``page`` of an object whose last member is ``read_to_end``."""
+    return F.concat(F.lit('{"page":'), "body", F.lit(',"read_to_end":true}'))
+
+
+def is_one_value() -> Column:
+    """Whether the ``body`` makes an array of one element when it is put in brackets."""
+    return F.json_array_length(F.concat(F.lit("["), "body", F.lit("]"))) == 1
+
+
+def refusal(valid: Column, studies: Column, error: Column) -> Column:
+    """Why a response gives no entries, from whether it is valid JSON and from its members; null if it is usable."""
+    return (
+        F.when(F.col("body").isNull(), "no_body")
+        .when(~F.coalesce(valid, F.lit(False)), "not_a_json_object")
+        .when(studies.isNotNull(), None)
+        .when(error.isNotNull(), "error_response")
+        .otherwise("no_studies_array")
+    )
+
+
 def load_responses(responses: DataFrame, target: str) -> Snapshot:
     """Publish ``api_entries`` and ``quarantine``."""
     return stage(parse_responses(responses), target, STAGING_TABLE, ["response_id", "fetched_at"]).commit()

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trialmill.ingest import api, consolidation, csv_files, inbox, xml_files
+from trialmill.ingest import api, archive, consolidation, csv_files, inbox, xml_files
 from trialmill.sources.csv_io import ABSENT
 from trialmill.sources.scratch import new_folder
 from trialmill.sources.tables import read_table
@@ -50,6 +50,12 @@ def ingest_api_responses(spark: SparkSession, data_dir: str, target: str | None
     return staged.table(api.STAGING_TABLE).drop("fetched_at", "written_start_date", "interventions", "countries")
 
 
+def archive_api_entries(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Store the API's studies with all their members, and count each path and type, declared or not."""
+    responses = read_table(spark, data_dir, "api_responses")
+    return archive.archive_responses(responses, target or new_folder(spark, "archive")).table(archive.PATHS)
+
+
 def consolidate_sources(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Merge API, XML and database into one record per registry id, and flag statuses that disagree."""
     sources = [read_table(spark, data_dir, name) for name in ("api_responses", "xml_files", "registry_trials")]

@@ -13,6 +13,8 @@ from trialmill.sources.store import Snapshot
 
 STAGING_TABLE = "xml_trials"
 
+MALFORMED, OWN_ENTITIES = "not_a_well_formed_download", "declares_own_entities"
+
 _TEXT_ELEMENTS = [name for name in EXPORT_COLUMNS if name != "conditions"]
 TRIAL = schema_of(_id=TEXT, **dict.fromkeys(_TEXT_ELEMENTS, TEXT), conditions=schema_of(condition=ArrayType(TEXT)))
 DOWNLOAD = schema_of(trial=ArrayType(TRIAL))
@@ -20,7 +22,7 @@ DOWNLOAD = schema_of(trial=ArrayType(TRIAL))
 # from_xml accepts any root and ignores whatever follows it. Inside an envelope, a second root or stray text
 # shows up in Spark's catch-all fields for elements and for text.
 _ENVELOPE = schema_of(trials=ArrayType(DOWNLOAD), xs_any=ArrayType(TEXT), _VALUE=ArrayType(TEXT))
-_PROLOG = r"(?s)\A(?>[\s\ufeff]+|<\?.*?\?>|<!--.*?-->|<!DOCTYPE[^>\[]*(?:\[.*?\]\s*)?>)*+(?=<trials[\s/>])"
+PROLOG = r"(?s)\A(?>[\s\ufeff]+|<\?.*?\?>|<!--.*?-->|<!DOCTYPE[^>\[]*(?:\[.*?\]\s*)?>)*+(?=<trials[\s/>])"
 
 # from_xml also ignores case. Known names are lower-case, so doubling a capital makes a name unknown again.
 _CAPITAL_IN_NAME = (
@@ -29,24 +31,25 @@ _CAPITAL_IN_NAME = (
 )
 
 
-def parse_downloads(files: DataFrame) -> DataFrame:
+def parse_downloads(files: DataFrame, keep_empty: bool = False) -> DataFrame:
     """One row per trial, shaped like the export, or one refused row for a file that is not well-formed.
 
     Entities that a file declares itself are never expanded, since they can exhaust memory or read local files.
-    A file that needs them is refused with a reason of its own.
+    A file that needs them is refused with a reason of its own. With ``keep_empty``, a file without trials gives
+    one row that has neither a trial nor a reason.
     """
     document = F.col("document")
     has_strays = document["xs_any"].isNotNull() | F.concat_ws("", document["_VALUE"]).rlike(r"\S")
     sound = F.coalesce((F.array_size(document["trials"]) == 1) & ~has_strays, F.lit(False))
-    declares_entities = F.regexp_extract("body", _PROLOG, 0).contains("<!ENTITY")
-    reason = F.when(declares_entities, "declares_own_entities").otherwise("not_a_well_formed_download")
+    declares_entities = F.regexp_extract("body", PROLOG, 0).contains("<!ENTITY")
+    reason = F.when(declares_entities, OWN_ENTITIES).otherwise(MALFORMED)
     judged = files.withColumn("document", _parse("body")).withColumns(
         {"reason": F.when(~sound, reason), "body": F.when(~sound, F.col("body"))}
     )
     listed = F.when(sound, document["trials"][0]["trial"])
     trials = judged.select("*", F.posexplode_outer(listed).alias("place", "trial"))
     trial = F.col("trial")
-    return trials.where(F.isnotnull("reason") | F.isnotnull("place")).select(
+    return trials.where(F.isnotnull("reason") | F.isnotnull("place") | F.lit(keep_empty)).select(
         "file_id",
         "received_at",
         (F.col("place") + 1).alias("trial_no"),
@@ -66,8 +69,8 @@ def load_downloads(files: DataFrame, target: str) -> Snapshot:
 
 def _parse(body: str) -> Column:
     case_proof = F.regexp_replace(body, _CAPITAL_IN_NAME, "$1$2$3$3")
-    enveloped = F.concat(F.regexp_replace(case_proof, _PROLOG, "$0<download-envelope>"), F.lit("</download-envelope>"))
-    return F.when(F.col(body).rlike(_PROLOG), F.from_xml(enveloped, _ENVELOPE, {"ignoreSurroundingSpaces": "false"}))
+    enveloped = F.concat(F.regexp_replace(case_proof, PROLOG, "$0<download-envelope>"), F.lit("</download-envelope>"))
+    return F.when(F.col(body).rlike(PROLOG), F.from_xml(enveloped, _ENVELOPE, {"ignoreSurroundingSpaces": "false"}))
 
 
 def _text(element: Column) -> Column:
