@@ -138,6 +138,27 @@ def test_scores_of_odd_rows_whether_or_not_the_words_are_broadcast(docs, configu
     assert_rows(rounded.drop("vocabulary_score"), expected)
 
 
+def test_the_fitted_score_equals_two_passes_of_reestimation_over_every_segmentation(docs, vocabulary):
+    rows = list(enumerate(["The cat sat", "the hat the 世\U000e0041", "a cat that sat", "that chat"]))
+    paths = [[segmentations(vocabulary, SPACE + word) for word in text.lower().split()] for _, text in rows]
+    model = prior = PieceModel.from_scores(vocabulary)
+
+    def chances(ways: list[list[int]]) -> np.ndarray:
+        weights = model.log_weights
+        return np.exp([weights[way].sum() for way in ways])
+
+    for _ in range(2):
+        uses = np.zeros(len(vocabulary.pieces) + 4)
+        for ways in sum(paths[:-1], []):
+            for way, share in zip(ways, chances(ways) / chances(ways).sum()):
+                np.add.at(uses, way, share)
+        counts = np.append(uses[:-4], [uses[-4:] @ [1, 2, 3, 4], 3]) + 1000 * prior.probabilities
+        model = PieceModel(counts / counts.sum())
+    expected = [sum(np.log10(chances(ways).sum()) for ways in text) + model.log_end / math.log(10) for text in paths]
+    scored = score_documents(docs(rows), tokenizer_file(PIECES), F.col("doc_id") == 3).orderBy("doc_id")
+    assert [score for (score,) in rows_of(scored.select("score"))] == pytest.approx(expected)
+
+
 def test_fitting_raises_the_likelihood_of_held_out_text_but_not_of_noise(docs):
     draw = Random(9)
     rows = [(number, prose(draw, 8)) for number in range(100)] + [(-1, "qxz7 jjwq zzkq " * 20)]

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 import re
+from random import Random
 
 import pytest
 
@@ -56,3 +58,26 @@ def test_the_scan_runs_no_python_and_shuffles_nothing(table):
     assert not re.findall("Python|Arrow|Exchange", scan_licenses(rows)._jdf.queryExecution().executedPlan().toString())
     with pytest.raises(ValueError, match="lacks its key phrase"):
         scan_licenses(rows, [Template("own", "some words", ("other words",))])
+
+
+def test_the_index_finds_what_trying_every_template_at_every_place_finds(docs):
+    draw, vocabulary = Random(1), [f"w{number}" for number in range(25)]
+    notices = {f"l{number}": draw.sample(vocabulary, 8) for number in range(4)}
+    templates = [Template(label, " ".join(words), (" ".join(words[3:5]),)) for label, words in notices.items()]
+
+    def damaged(words):
+        return [word if draw.random() < 0.7 else draw.choice(vocabulary) for word in words][draw.randrange(2) :]
+
+    files = [sum(map(damaged, draw.choices(list(notices.values()), k=draw.randrange(4))), []) for _ in range(300)]
+    idf = {word: 1 + math.log(301 / (1 + sum(word in file for file in files))) for word in vocabulary}
+    expected = []
+    for number, file in enumerate(files):
+        matches, at = [], dict(enumerate(file))
+        for label, words in notices.items():
+            for start in range(-8, len(file)):
+                stands = [at.get(start + offset) == word for offset, word in enumerate(words)]
+                score = sum(idf[word] for word, there in zip(words, stands) if there) / sum(map(idf.get, words))
+                matches += [(round(score, 6), label)] * (all(stands[3:5]) and score >= 0.6)
+        expected.append((number, ",".join(sorted({label for _, label in matches})), max(matches, default=[0.0])[0]))
+    scanned = scan_licenses(docs(enumerate(map(" ".join, files))), templates, drift=0)
+    assert_rows(scanned.select("doc_id", "labels", "score"), expected)

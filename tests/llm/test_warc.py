@@ -43,6 +43,18 @@ def test_every_row_comes_back_as_a_response_or_a_revisit(spark, docs, target):
     assert (urls[9], urls[None], urls[6]) == ("http://a/9", None, "http://a/%20%C3%A9%0D%0AWARC-Type:%20forged")
 
 
+def test_random_pages_with_a_very_common_payload_come_back_as_a_plain_loop_says(spark, docs, target):
+    draw, first_page, expected = Random(7), {}, []
+    payloads = ["".join(draw.choices("a\xe9\r\n", k=draw.randrange(60, 110))) for _ in range(150)]
+    pages = [draw.choice([payloads[0] * 9, *draw.sample(payloads, 2)]) for _ in range(900)]
+    for page_id, payload in enumerate(map(str.encode, pages)):
+        original = first_page.setdefault(payload, page_id) if len(payload) >= 100 else page_id
+        kind, refers_to, stored = ("response", None, payload) if original == page_id else ("revisit", original, None)
+        expected.append((page_id, kind, refers_to, len(payload), hashlib.sha256(payload).hexdigest(), stored))
+    write_archives(docs([(page_id, "http://a", page) for page_id, page in enumerate(pages)], PAGES), target)
+    assert_rows(read_archives(spark, target).drop("url", "offset", "archive"), expected)
+
+
 def test_an_archive_is_a_dictionary_and_one_frame_per_record(spark, docs, target):
     draw = Random(6)
     template = prose(draw, 20)

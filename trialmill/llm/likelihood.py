@@ -143,5 +143,6 @@ def _expected_uses(words: DataFrame, model: Broadcast, weights: PieceModel) -> n
                 uses += lattice.expected_uses(log_weights, batch["uses"].to_numpy()[some])
         yield np.flatnonzero(uses), uses[uses > 0]
 
-    sums = map_partitions(words, expect, "piece int, uses double").groupBy("piece").sum("uses").toArrow()
+    per_task = map_partitions(words.where(F.col("word") != _END), expect, "piece int, uses double")
+    sums = per_task.groupBy("piece").sum("uses").toArrow()
     return np.bincount(sums[0].to_numpy(), sums[1].to_numpy(), len(log_weights))
