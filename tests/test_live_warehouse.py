@@ -23,6 +23,7 @@ from trialmill.operators.columns import conform
 from trialmill.operators.pushdown import Keys, covering_ranges, narrowed
 from trialmill.sources.store import FILE, open_store
 from trialmill.sources.tables import copy_tables, read_table, read_warehouse
+from trialmill.streaming.batches import catch_up, follow
 
 REQUESTS = "request_id bigint, study_key string, condition_id bigint"
 CHANGES = "change_id bigint, study_key string, change_type string, changed_at timestamp_ntz, conditions string"
@@ -129,8 +130,9 @@ def test_batches_in_any_order_end_like_one_merge_and_searches_stay_right(spark,
     data, target = folder("awkward"), str(tmp_path / "it's a store")
     feed = read_table(spark, data, "study_changes")
     reorganize(spark, copy_tables(spark, data, KEY_COLUMNS, target))
-    for name, part in {"odd": "change_id % 2 = 1", "all": "true"}.items():
-        done = live.apply_changes(feed.where(part), target, name)
+    live.apply_changes(feed.where("change_id % 2 = 1"), target, "odd ids first")
+    feed.write.parquet(str(tmp_path / "inbox"))
+    done = catch_up(follow(spark, str(tmp_path / "inbox"), "study_changes"), target, live.apply_streamed_changes)
     assert_rows(done.table("studies").drop("created_at"), sql_rows(data, "FROM {{merge_study_changes}}"))
     named = sql_rows(data, "SELECT study_key, condition_name FROM {{merge_condition_links}}")
     assert_rows(open_warehouse(spark, target).named_links().distinct(), named)

@@ -36,6 +36,8 @@ class TouchedFiles:
 
     def replace(self, rows: DataFrame) -> Effect:
         """Put ``rows`` in the place of those files. They must include the files' rows that are not affected."""
+        if not self._affected_rows and rows.isEmpty():
+            return Effect(self._table)
         written = self._draft.append(self._table, rows)
         self._draft.retire(self._table, self._affected_rows)
         removed = sum(self._affected_rows.values())

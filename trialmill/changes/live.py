@@ -62,6 +62,11 @@ def apply_changes(changes: DataFrame, target: str, batch: str) -> Snapshot:
     return _apply_once(changes, target, batch, _change)
 
 
+def apply_streamed_changes(draft: Draft, changes: DataFrame) -> None:
+    """``apply_changes`` as a job for ``streaming.batches``, which sees to it that no batch comes twice."""
+    _record(draft, f"stream-{draft.version}", _change(draft, changes))
+
+
 def take_newer_changes(draft: Draft, changes: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Those ``winning_changes`` that are newer than their study's latest so far, which they now become."""
     winners = materialize(winning_changes(changes, columns), "winning-changes")
@@ -84,11 +89,12 @@ def _apply_once(rows: DataFrame, target: str, batch: str, apply: Callable[..., l
         log.info("batch %s was applied before", batch)
         return current
     draft = current.edit()
-    effects = apply(draft, rows)
+    _record(draft, batch, apply(draft, rows))
+    return draft.commit()
+
+
+def _record(draft: Draft, batch: str, effects: list[Effect]) -> None:
     BATCH_LOG.upsert(draft, small_table(draft.spark, [(batch, draft.version, *each) for each in effects], _LOG_COLUMNS))
-    published = draft.commit()
-    log.info("batch %s: %s", batch, effects)
-    return published
 
 
 def _remove(draft: Draft, requests: DataFrame) -> list[Effect]:

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from trialmill.analytics.views import register_views
 from trialmill.model import ZONE, ZONES_AGREE, Warehouse
 from trialmill.operators.columns import row_count
+from trialmill.operators.skew import salted_join
 from trialmill.operators.z_order import Dimension, with_z_value
 from trialmill.session import run_together
 from trialmill.sources.file_layout import FileLayout, bloom_filter
@@ -59,7 +60,8 @@ def reorganize(spark: SparkSession, target: str, bucket_rows: int = 4_000_000) -
         keyed = partial(FileLayout, bucket_by="study_key", buckets=buckets, hidden=[ZONE])
         layout = keyed([ZONE, "study_key"], _options(n_studies / buckets, "study_key"))
         _write(draft, "studies", _with_zones(before.studies), layout)
-        links = before.links.join(draft.stored("studies").select("study_key", ZONE), "study_key", "left")
+        zones = draft.stored("studies").select("study_key", ZONE)
+        links = salted_join(before.links, zones, ["study_key"], ["condition_id"], "left")
         layout = keyed([ZONE, "study_key", "condition_id"], _options(n_links / buckets, "study_key", "condition_id"))
         _write(draft, "study_conditions", links, layout)
 

@@ -58,6 +58,7 @@ _INGESTS = {
 _STREAMS = {
     "export": ("trials_raw", exports.apply_batch),
     "changes": ("study_changes", study_states.apply_batch),
+    "warehouse": ("study_changes", live.apply_streamed_changes),
     "status-summary": ("study_changes", status_summary.apply_batch),
     "api": ("api_responses", api_responses.apply_batch),
     "monitor": ("study_changes", monitoring.monitor_batch),

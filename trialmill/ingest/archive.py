@@ -24,8 +24,8 @@ ARCHIVE, PATHS = "archived_entries", "entry_paths"
 _NODES = "array<struct<path: string, value: variant>>"
 _KINDS = "array<struct<path: string, json_type: string>>"
 
-# How Spark's name for a variant's type begins, and what JSON calls it. All others are numbers.
-_JSON_TYPES = {"OBJECT": "object", "ARRAY<": "array", "STRING": "string", "BOOLEA": "boolean", "VOID": "null"}
+# What JSON calls the types that Spark gives to single values. All others are numbers.
+_SCALAR_TYPES = {"STRING": "string", "BOOLEAN": "boolean", "VOID": "null"}
 
 
 def archive_responses(responses: DataFrame, target: str) -> Snapshot:
@@ -82,8 +82,7 @@ def _kinds_within(entry: Column) -> Column:
         def child(step: Column, value: Column) -> Column:
             return F.struct(F.concat(node["path"], step).alias("path"), value.alias("value"))
 
-        members = F.map_entries(F.try_variant_get(node["value"], "$", "map<string, variant>"))
-        elements = F.try_variant_get(node["value"], "$", "array<variant>")
+        members, elements = _members(node["value"]), _elements(node["value"])
         return F.coalesce(
             F.transform(members, lambda member: child(F.concat(F.lit("."), member["key"]), member["value"])),
             F.transform(elements, lambda element: child(F.lit("[]"), element)),
@@ -102,9 +101,18 @@ def _kinds_within(entry: Column) -> Column:
 
 
 def _json_type(value: Column) -> Column:
-    names = F.create_map(*[F.lit(text) for pair in _JSON_TYPES.items() for text in pair])
-    spark_type = F.coalesce(F.substring(F.schema_of_variant(value), 1, 6), F.lit("VOID"))
-    return F.coalesce(F.try_element_at(names, spark_type), F.lit("number"))
+    """Containers are told apart first, because working out their whole schema is slow."""
+    scalars = F.create_map(*[F.lit(text) for pair in _SCALAR_TYPES.items() for text in pair])
+    container = F.when(_members(value).isNotNull(), "object").when(_elements(value).isNotNull(), "array")
+    return F.coalesce(container, F.try_element_at(scalars, F.schema_of_variant(value)), F.lit("number"))
+
+
+def _members(value: Column) -> Column:
+    return F.map_entries(F.try_variant_get(value, "$", "map<string, variant>"))
+
+
+def _elements(value: Column) -> Column:
+    return F.try_variant_get(value, "$", "array<variant>")
 
 
 def _declared_paths(kind: DataType, path: str = "$") -> Iterator[str]:

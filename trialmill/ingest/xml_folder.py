@@ -28,6 +28,7 @@ from trialmill.ingest.xml_files import MALFORMED, OWN_ENTITIES, PROLOG, parse_do
 from trialmill.loading.export import STANDARD, LoadRules
 from trialmill.loading.warehouse import Refresh, StagedExport
 from trialmill.model import EXPORT_COLUMNS, Warehouse
+from trialmill.operators.pushdown import narrowed
 from trialmill.sources.scratch import materialize, materialize_counting
 from trialmill.sources.store import Snapshot
 
@@ -65,9 +66,9 @@ def read_downloads(spark: SparkSession, folder: str) -> Downloads:
     A file that is not well-formed gives no trials, however late it breaks. Spark passes over files of no bytes.
     """
     lines = spark.read.text(folder, lineSep=_END_OF_TRIAL, recursiveFileLookup=True)
-    place = "_metadata.file_path", "_metadata.file_size", "_metadata.file_block_start", F.monotonically_increasing_id()
-    pieces = lines.select(*place, "value").toDF("file", "size", "block", "line", "text")
-    parsed = materialize(_parse_pieces(pieces), "xml-pieces")
+    place = "_metadata.file_path", "_metadata.file_size", "_metadata.file_block_start"
+    pieces, line = lines.select(*place, "value").toDF("file", "size", "block", "text"), F.monotonically_increasing_id()
+    parsed = materialize(_parse_pieces(pieces.withColumn("line", line)), "xml-pieces")
     blocks = materialize(_summarize_blocks(parsed), "xml-blocks")
     files, counts = materialize_counting(_judge_files(blocks), "xml-files", doubtful=F.count_if("doubtful"))
 
@@ -78,7 +79,9 @@ def read_downloads(spark: SparkSession, folder: str) -> Downloads:
     refused = files.where("NOT sound AND NOT doubtful").select("file", "reason")
     trials = trials.select("file", "trial_no", *_TRIAL_COLUMNS)
     if counts["doubtful"]:
-        reread = materialize(_read_in_order(pieces.join(files.where("doubtful"), "file", "left_semi")), "xml-trials")
+        doubtful = files.where("doubtful").select("file")
+        of_doubtful = narrowed(pieces, doubtful).withColumn("line", line).join(doubtful, "file", "left_semi")
+        reread = materialize(_read_in_order(of_doubtful), "xml-trials")
         broken = reread.dropna(subset="reason").groupBy("file").agg(F.min("reason").alias("reason"))
         trials = trials.unionByName(reread.join(broken, "file", "left_anti").drop("reason"))
         refused = refused.union(broken)
@@ -131,7 +134,7 @@ def _judge_files(blocks: DataFrame) -> DataFrame:
     ends_well = F.min("first_broken").isNull() & F.min("first_closing").isNotNull() & ~ends_with_separator
     return blocks.groupBy("file", "size").agg(
         (fits_until_last & ends_well).alias("sound"),
-        (~fits_until_last).alias("doubtful"),
+        (~fits_until_last & (F.min("first") != last)).alias("doubtful"),
         F.coalesce(F.min("reason"), F.lit(MALFORMED)).alias("reason"),
     )
 

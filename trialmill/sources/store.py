@@ -76,9 +76,12 @@ class Snapshot:
 
     def read(self, name: str, folders: Sequence[str]) -> DataFrame:
         """Read the given folders of a table."""
-        if self._entry(name)["format"] == "csv" and folders:
+        entry = self._entry(name)
+        if not folders or entry.get("layout") or entry.get("retired"):
+            return self.stored(name, folders).drop(FILE, *self.layout(name).hidden)
+        if entry["format"] == "csv":
             return read_csv(self.spark, list(folders), self.schema(name))
-        return self.stored(name, folders).drop(FILE, *self.layout(name).hidden)
+        return self.spark.read.schema(self.schema(name)).parquet(*folders)
 
     def stored(self, name: str, folders: Sequence[str] | None = None) -> DataFrame:
         """A Parquet table, or some of its folders, with its hidden columns and each row's ``FILE``."""
