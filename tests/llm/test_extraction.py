@@ -13,6 +13,7 @@ import pytest
 from tests.llm.corpus import LONG_TEXT, prose
 from tests.support import assert_rows, data_dir, rows_of
 from trialmill.llm.extraction import Boilerplate, extract_main_text
+from trialmill.llm.lots import Lots
 from trialmill.llm.page_blocks import main_place, visible_blocks
 from trialmill.llm.suffix_array import suffix_array
 
@@ -141,3 +142,13 @@ def test_odd_rows(docs):
     rows += [(6, "http://c", "short")]
     assert_rows(extract_main_text(docs(rows, PAGES)), [(page_id, url, html or "", 0) for page_id, url, html in rows])
     assert extract_main_text(docs([], PAGES)).count() == 0
+
+
+def test_verdicts_reach_the_rows_of_several_lots_without_a_shuffle_of_their_text(spark):
+    rows = spark.range(0, 150_000, 1, 2).selectExpr("id", "id % 7 AS key", "string(id) AS text")
+    verdicts = spark.range(5).selectExpr("id AS key", "-id AS opposite")
+    judged = Lots(rows, "rows").with_verdicts(verdicts, "key")
+    assert_rows(judged, [(n, n % 7, str(n), -(n % 7) if n % 7 < 5 else None) for n in range(150_000)])
+    plan = spark._jvm.PythonSQLUtils.explainString(judged._jdf.queryExecution(), "formatted")
+    shuffled = re.findall(r"\) Exchange\nInput .*", plan)
+    assert shuffled and not any("text" in columns for columns in shuffled)

@@ -6,7 +6,7 @@ pages that hold a substring which covers it. Widely spread tokens are boilerplat
 kept. Markup then rules out what repetition cannot show, such as comments and adverts that appear only once.
 
 A large host is cut into slices of pages with a suffix array each. The slices add up their counts, as packed hashes,
-before anything is decided, so the result does not depend on the slicing.
+before anything is decided, so the result does not depend on the slicing. Only hashes are shuffled, never text.
 """
 
 from __future__ import annotations
@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from trialmill.llm.arrays import hash_columns, offsets_of, owners_of, row_sums, run_offsets, unpack
 from trialmill.llm.documents import whole_text
 from trialmill.llm.exchange import with_corpus_counts
+from trialmill.llm.lots import Lots
 from trialmill.llm.page_blocks import Place, main_place, visible_blocks
 from trialmill.llm.suffix_array import suffix_array
 from trialmill.llm.tasks import Columns, map_batches, store
@@ -71,13 +72,14 @@ def extract_main_text(pages: DataFrame, rules: Boilerplate = Boilerplate()) -> D
     host = F.lower(F.regexp_extract(url, _HOST, 1)).alias("host")
     rows = pages.select(F.col("page_id").cast("bigint"), url, host, whole_text("html").alias("html"))
     parsed = map_batches(rows, partial(_parse, rules.min_words), _PAGES)
-    parsed = store(parsed.withColumn("page", F.xxhash64("host", "stream")), "pages")
-    removals = store(_removals(parsed.where((F.col("host") != "") & (F.length("stream") > 0)), rules), "removals")
+    parsed = Lots(parsed.withColumn("page", F.xxhash64("host", "stream")), "pages")
+    comparable = parsed.rows.where((F.col("host") != "") & (F.length("stream") > 0))
+    removals = store(_removals(comparable, rules), "removals")
 
     unique = F.array_except(F.sequence(F.lit(0), F.size("tokens") - 1), "covered")
     kept = F.when(F.size("covered") > 0, F.transform(unique, lambda place: F.col("tokens")[place]))
     text = F.array_join(kept.otherwise(F.col("tokens")), " ").alias("text")
-    judged = parsed.join(removals, "page", "left").fillna(0, "n_removed_chars")
+    judged = parsed.with_verdicts(removals, "page").fillna(0, "n_removed_chars")
     return judged.select("page_id", "url", text, "n_removed_chars")
 
 

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from dataclasses import dataclass, replace
 from enum import IntEnum
+from functools import lru_cache
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 # Elements of HTML by how they are laid out.
 _VOID = set("area base br col embed hr img input link meta source track wbr".split())
@@ -84,8 +85,7 @@ def visible_blocks(html: str) -> list[tuple[Place, str]]:
     return reader.blocks
 
 
-@dataclass(frozen=True)
-class _Context:
+class _Context(NamedTuple):
     """What an element and those around it say about the text inside.
 
     Where they condemn it as furniture, ``ceiling`` is the best place that an article further in can still have.
@@ -98,27 +98,28 @@ class _Context:
     def inside(self, tag: str, attributes: dict[str, str | None], trust_names: bool) -> _Context:
         """The context within a child element. Some sites wrap the whole page in a form, or in a sidebar's grid."""
         if tag in _UNSEEN or "hidden" in attributes or _INVISIBLE.search(attributes.get("style") or ""):
-            return replace(self, unseen=True)
+            return self._replace(unseen=True)
         if "main" in (tag, attributes.get("role")):
-            return replace(self, place=max(self.place, Place.CONTENT), ceiling=Place.ARTICLE)
-        signs, names_content = _read_names(attributes) if attributes and trust_names else (set(), False)
+            return self._replace(place=max(self.place, Place.CONTENT), ceiling=Place.ARTICLE)
+        names = (attributes.get("class"), attributes.get("id"), attributes.get("role")) if trust_names else ()
+        signs, names_content = _read_names(names)
         belongs = {"header"} if self.place > Place.ANYWHERE else set()
-        if tag in _FURNITURE_TAGS - belongs:
+        if tag in _FURNITURE_TAGS and tag not in belongs:
             return self.condemned(Place.FURNITURE)
         context = self.condemned(Place.ARTICLE) if tag == "form" else self
         if signs - belongs and not (names_content and tag == "article"):
             beside_content = min(max(self.place, Place.DOUBTED_ARTICLE), Place.CONTENT)
             context = self.condemned(Place.LAST_RESORT if signs & _OTHER_ARTICLES_WORDS else beside_content)
         if tag == "article" or attributes.get("itemprop") == "articleBody":
-            return replace(context, place=context.ceiling)
+            return context._replace(place=context.ceiling)
         if names_content:
             named = Place.CONTENT if context.ceiling == Place.ARTICLE else min(context.ceiling, Place.LAST_RESORT)
-            return replace(context, place=max(context.place, named))
+            return context._replace(place=max(context.place, named))
         return context
 
     def condemned(self, ceiling: Place) -> _Context:
         """The context within furniture."""
-        return replace(self, place=Place.FURNITURE, ceiling=min(self.ceiling, ceiling))
+        return self._replace(place=Place.FURNITURE, ceiling=min(self.ceiling, ceiling))
 
 
 class _BlockReader(HTMLParser):
@@ -201,13 +202,14 @@ class _BlockReader(HTMLParser):
         self._parts, self._linked, self._place = [], 0, Place.FURNITURE
 
 
-def _read_names(attributes: dict[str, str | None]) -> tuple[set[str], bool]:
+@lru_cache(1024)
+def _read_names(names: tuple[str | None, ...]) -> tuple[frozenset[str], bool]:
     """The furniture words of an element's names, and whether one name says nothing but that it is the content.
 
     A wrapper that names the content among other things, as in ``content-sidebar-wrap``, says neither.
     """
-    signs, names_content = set(), False
-    for name in " ".join(attributes.get(name) or "" for name in ("class", "id", "role")).split():
+    signs, names_content = frozenset(), False
+    for name in " ".join(filter(None, names)).split():
         words = {word.lower() for word in _NAME_WORD.findall(name)}
         names_content |= bool(words & _CONTENT_WORDS) and words <= _CONTENT_WORDS | _PLAIN_WORDS
         wraps_content = words & _CONTENT_WORDS and words & _WRAPPER_WORDS and not words & _OTHER_ARTICLES_WORDS
