@@ -76,7 +76,9 @@ WITH texts AS MATERIALIZED (
     FROM words JOIN (SELECT word, crc32(word) % 10000 AS bucket FROM (SELECT DISTINCT word FROM words)) USING (word)
 ), gains AS (
     SELECT bucket, floor(1000 * ln((t + 1) * (sum(s) OVER () + 10000) / ((s + 1) * (sum(t) OVER () + 10000)))) AS gain
-    FROM (SELECT bucket, count_if(in_corpus)::DOUBLE AS s, count_if(NOT in_corpus)::DOUBLE AS t FROM features GROUP BY 1)
+    FROM (
+        SELECT bucket, count_if(in_corpus)::DOUBLE AS s, count_if(NOT in_corpus)::DOUBLE AS t FROM features GROUP BY 1
+    )
 ), scored AS (
     SELECT doc_id, count(gain) AS n_features, coalesce(floor(sum(gain) / n_features), 0)::BIGINT AS weight,
         weight + floor(-1000 * ln(-ln((('0x' || sha256('2024:' || doc_id)[1:8])::BIGINT + 0.5) / 2 ** 32)))::BIGINT
