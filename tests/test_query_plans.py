@@ -122,7 +122,7 @@ def test_filters_on_a_loaded_warehouse_skip_stored_studies(spark, folder, target
 
 
 def test_single_line_records_are_parsed_without_a_shuffle(spark, tmp_path, plan, configure):
-    configure({"spark.sql.autoBroadcastJoinThreshold": "20k"})
+    configure({"spark.sql.autoBroadcastJoinThreshold": "20k", "spark.sql.files.maxPartitionBytes": "200k"})
     multi_line = '"three\nlines, with, commas\nhere",1\n'
     (tmp_path / "a.csv").write_text("x,y\n" + multi_line * 30_000 + "one line,2\n" * 50_000)
     assert "partitioning" not in plan(read_export(spark, str(tmp_path)))

@@ -178,7 +178,7 @@ def test_a_file_is_read_in_splits_that_cut_through_quoted_fields(spark, tmp_path
     assert rows_of(export.orderBy("src_row").drop("src_row")) == expected
 
 
-@pytest.mark.parametrize("split_bytes", [9, 70])
+@pytest.mark.parametrize("split_bytes", [9, 70, 10**6])
 def test_splits_find_the_records_of_the_whole_file_however_quotes_fall(spark, table, tmp_path, configure, split_bytes):
     configure({"spark.sql.files.maxPartitionBytes": str(split_bytes)})
     # Made-up noise, with a last line that closes any open field.
@@ -201,6 +201,7 @@ def test_changed_split_settings_change_no_row_of_an_export_that_was_already_open
     records = [(str(number), "two\nlines" if number % 3 else "one line") for number in range(900)]
     with open(tmp_path / "a.csv", "w", newline="") as file:
         csv.writer(file).writerows([("n", "text"), *records])
+    configure({"spark.sql.files.maxPartitionBytes": "5000"})
     export = csv_io.read_export(spark, str(tmp_path))
     configure({"spark.sql.files.maxPartitionBytes": "700"})
     assert rows_of(export.orderBy("src_row").select("n", "text")) == records

@@ -28,6 +28,11 @@ def body_header(body: ColumnOrName) -> Column:
     return F.nullif(F.regexp_extract(body, rf"\A\ufeff?+(?:\r?\n)*+({_RECORD})", 1), F.lit(""))
 
 
+def body_is_cut_off(body: ColumnOrName) -> Column:
+    """Whether a whole file ends inside a quoted field."""
+    return as_column(body).rlike(rf'\A\ufeff?+(?:(?:"{_IN_QUOTES}"|(?!"))[^,\n]*+[,\n])*+"{_IN_QUOTES}\z')
+
+
 def ends_inside_quotes(line: ColumnOrName, begins_inside: bool) -> Column:
     """Whether a quoted field is open at the end of ``line``. A quote opens one only as its first character."""
     pattern = rf'\A{_IN_QUOTES}(?:\z|"[^,]*+,{_UNTIL_OPEN_QUOTE})' if begins_inside else rf"\A{_UNTIL_OPEN_QUOTE}"

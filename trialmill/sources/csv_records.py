@@ -8,6 +8,8 @@ a second pass parses all others where they lie.
 
 A line inside a quoted field may happen to be a regular record. The summaries show that too, and only then does a
 third pass fetch such lines.
+
+A small file needs none of this, since it is one split that begins outside quotes. It gives the same records.
 """
 
 from __future__ import annotations
@@ -20,9 +22,22 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trialmill.functions.csv_text import ends_inside_quotes, is_regular_record, written_fields
+from trialmill.functions.csv_text import (
+    body_header,
+    body_is_cut_off,
+    body_records,
+    ends_inside_quotes,
+    is_regular_record,
+    written_fields,
+)
 from trialmill.session import small_table
-from trialmill.sources.scratch import materialize
+from trialmill.sources.scratch import materialize, materialize_counting
+
+_POSITION = "struct<file: string, block: bigint, line: bigint>"
+
+# A file is small if it is not compressed and has at most so many bytes, and no more than a split.
+_SMALL_FILE_BYTES = 8 << 20
+_COMPRESSED = r"(?i)\.(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)\z"
 
 # A split of more lines than this, as a compressed file can be, is summarised in parts.
 _PART_LINES = 1 << 20
@@ -56,15 +71,39 @@ def read_records(spark: SparkSession, paths: str | Sequence[str], allow_cut_off:
     A file that ends inside a quoted field is an error, unless ``allow_cut_off`` is set. Its header then says that
     it ``is_cut_off``.
     """
-    lines, position = _numbered_lines(spark, paths), F.struct("file", "block", "line").alias("position")
+    most_bytes = min(_SMALL_FILE_BYTES, spark._jconf.filesMaxPartitionBytes())
+    is_small = (F.col("_metadata.file_size") <= most_bytes) & ~F.col("_metadata.file_name").rlike(_COMPRESSED)
+    headers, data = _read_whole(spark.read.text(paths, wholetext=True).where(is_small))
+    if (lines := _numbered(spark.read.text(paths, lineSep="\n").where(~is_small))) is not None:
+        headers, data = map(DataFrame.union, (headers, data), _read_in_splits(lines))
+    cut_off = F.min(F.when(F.col("is_cut_off"), F.col("position.file")))
+    headers, found = materialize_counting(headers, "csv-headers", cut_off=cut_off)
+    if found["cut_off"] and not allow_cut_off:
+        raise ValueError(f"{found['cut_off']} ends inside a quoted field")
+    return CsvRecords(headers, data)
+
+
+def _read_whole(files: DataFrame) -> CsvRecords:
+    def position(place: Column) -> Column:
+        return F.struct("file", F.lit(0), place).cast(_POSITION).alias("position")
+
+    bodies = files.select(F.col("_metadata.file_path").alias("file"), _record(F.col("value")).alias("body"))
+    headers = bodies.select(position(F.lit(0)), body_header("body"), body_is_cut_off("body"))
+    records = bodies.select("file", F.posexplode(body_records("body")).alias("place", "record"))
+    return CsvRecords(
+        headers.toDF("position", "record", "is_cut_off").dropna(subset="record"),
+        records.where(F.col("place") > 0).select(position(F.col("place")), "record"),
+    )
+
+
+def _read_in_splits(lines: DataFrame) -> CsvRecords:
+    spark, position = lines.sparkSession, F.struct("file", "block", "line").alias("position")
     widths = [width for (width,) in lines.select(F.array_size(written_fields("value"))).take(_GLANCE_LINES)]
     is_regular = is_regular_record("value", mode(widths or [1]))
     found = materialize(_first_pass(lines, is_regular), "csv-parts")
     parts = found.where(F.isnotnull("part")).select(*lines.columns, "part.*")
     odd = found.where(F.isnull("part")).drop("part")
     beginnings, cut_off, regular_inside = _follow_quotes(parts)
-    if cut_off and not allow_cut_off:
-        raise ValueError(f"{cut_off[0]} ends inside a quoted field")
 
     begun = small_table(spark, beginnings, "first bigint, continues bigint, header bigint")
     owners = _lines_to_join(parts.join(begun, "first"))
@@ -87,13 +126,16 @@ def read_records(spark: SparkSession, paths: str | Sequence[str], allow_cut_off:
     return CsvRecords(headers.select("*", is_cut_off), others.union(regular))
 
 
-def _numbered_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """All passes must number the lines alike, whatever the settings and the number of executors are by then.
+def _numbered(lines: DataFrame) -> DataFrame | None:
+    """Each line with its ``file``, its split's first byte as ``block``, and a number; None if there is no split.
 
-    So the scan is planned once, and its splits are pinned by a turn through its RDD, which stays in the JVM.
+    All passes must number the lines alike, whatever the settings and the number of executors are by then. So the
+    scan is planned once, and its splits are pinned by a turn through its RDD, which stays in the JVM.
     """
     place = "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id()
-    scan = spark.read.text(paths, lineSep="\n").select(*place, "value").toDF("file", "block", "line", "value")._jdf
+    spark, scan = lines.sparkSession, lines.select(*place, "value").toDF("file", "block", "line", "value")._jdf
+    if not scan.rdd().getNumPartitions():
+        return None
     return DataFrame(spark._jsparkSession.createDataFrame(scan.rdd(), scan.schema()), spark)
 
 

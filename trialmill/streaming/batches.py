@@ -90,7 +90,8 @@ def catch_up(feed: Feed, target: str, apply_batch: ApplyBatch) -> Snapshot:
 
 def _read_csv_files(table: str, listing: DataFrame) -> Batch:
     """An export keeps the columns that it has, as in a full load. Other feeds must fit their schema."""
-    paths = [row.path for row in listing.collect()]
+    # The file source can list a file twice in one batch, as it does beside a name with brackets.
+    paths = sorted({row.path for row in listing.collect()})
     if table == "trials_raw":
         return read_by_header(listing.sparkSession, paths)
     exports, refused = read_by_header(listing.sparkSession, paths, SCHEMAS[table].names)
