@@ -78,6 +78,8 @@ def test_xml_load_layout_batches_and_copies(spark, command, folder, tmp_path, ta
     trial = "".join(f"<{name}>{cell}</{name}>" for name, cell in cells.items())
     data, download = Path(folder("awkward")), tmp_path / "download.xml"
     download.write_text(f"<trials><trial>{trial}</trial></trials>")
+    command("ingest", download, tmp_path / "staged", "--format", "xml")
+    assert open_store(spark, str(tmp_path / "staged")).table("xml_trials").count() == 1
     command("load-xml", download, target, "--date-form", "M/d/yyyy", "--dictionary", data / "condition_terms.parquet")
     assert "2020-03-15" in command("reorganize", target)
     assert "COMPLETED" in command("search", target, "--condition", "lymphoma, b-cell")

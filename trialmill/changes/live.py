@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from trialmill.changes.feed import CHANGE_ORDER, invalid_changes, last_per_study, winning_changes
 from trialmill.changes.files import Effect, TouchedFiles
-from trialmill.changes.merge import merge_links, merge_studies
+from trialmill.changes.merge import merge_links, merge_studies, zones_of
 from trialmill.changes.removal import delete_requested
 from trialmill.model import RECORD_COLUMNS
 from trialmill.operators.dedup import keep_first
@@ -112,7 +112,7 @@ def _change(draft: Draft, changes: DataFrame) -> list[Effect]:
     of_studies, of_links, *_ = run_together(
         draft.spark,
         partial(merge_studies, draft, winners, keys, deleted_before),
-        partial(merge_links, draft, winners, keys),
+        partial(merge_links, draft, winners, keys, zones_of(draft, keys)),
         partial(QUARANTINE.upsert, draft, invalid_changes(changes)),
         partial(_DELETED.upsert, draft, deleted_now.select("study_key", "enrollment", "created_at")),
     )

@@ -41,7 +41,8 @@ def merge_changes(changes: DataFrame, target: str, *, studies: bool = True, link
     if links:
         stored_links, conditions = draft.table("study_conditions"), draft.table("conditions")
         unknown = foreign_key_violations(stored_links, "condition_id", conditions, "id")
-        steps.append(partial(merge_links, draft, winners, keys, Keys(unknown.select("condition_id"))))
+        zones = zones_of(draft, keys)
+        steps.append(partial(merge_links, draft, winners, keys, zones, Keys(unknown.select("condition_id"))))
     else:
         # A deleted study leaves its links behind in their zone, and would come back without one.
         draft.notes.pop(ZONES_AGREE, None)
@@ -89,10 +90,19 @@ def merged_studies(studies: DataFrame, winners: DataFrame) -> DataFrame:
     )
 
 
-def merge_links(draft: Draft, winners: DataFrame, keys: Keys, dropped_ids: Keys | None = None) -> list[Effect]:
+def zones_of(draft: Draft, keys: Keys) -> DataFrame | None:
+    """The zones of these studies, if the warehouse has zones. Ask before the studies begin to change."""
+    if all(name in draft.names and ZONE in draft.layout(name).hidden for name in ("studies", "study_conditions")):
+        return keys.within(draft.stored("studies")).select("study_key", ZONE)
+    return None
+
+
+def merge_links(
+    draft: Draft, winners: DataFrame, keys: Keys, zones: DataFrame | None, dropped_ids: Keys | None = None
+) -> list[Effect]:
     """Replace the links of every changed study with those of its new list, adding the names that are new.
 
-    Other studies lose their links to ``dropped_ids``.
+    The new links take their studies' ``zones``. Other studies lose their links to ``dropped_ids``.
     """
 
     def affected(links: DataFrame) -> DataFrame:
@@ -103,8 +113,8 @@ def merge_links(draft: Draft, winners: DataFrame, keys: Keys, dropped_ids: Keys
         draft.spark, partial(TouchedFiles, draft, "study_conditions", affected), partial(_add_names, draft, listed)
     )
     kept, new = keys.outside(touched.rows), link_to_ids(listed, conditions)
-    if ZONE in kept.columns and ZONE in (studies := draft.stored("studies")).columns:
-        new = new.join(keys.within(studies).select("study_key", ZONE), "study_key", "left")
+    if zones is not None:
+        new = new.join(zones, "study_key", "left")
     kept = dropped_ids.outside(kept) if dropped_ids else kept
     return [extension, touched.replace(kept.unionByName(new, allowMissingColumns=True))]
 

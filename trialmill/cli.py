@@ -25,7 +25,7 @@ from trialmill.curation.duplicates import SURVIVOR_RULES
 from trialmill.curation.repair import repair
 from trialmill.delivery.anonymity import anonymize
 from trialmill.delivery.database import publish_to_database
-from trialmill.ingest import api, archive, csv_files, inbox, registry, xml_files, xml_folder
+from trialmill.ingest import api, archive, csv_files, inbox, registry, xml_folder
 from trialmill.ingest.staging import QUARANTINE
 from trialmill.loading.export import LEGACY, STANDARD, LoadRules
 from trialmill.loading.incremental import append_export
@@ -51,7 +51,6 @@ Command = Callable[[SparkSession, Namespace], int | None]
 _INGESTS = {
     "csv": ("csv_files", csv_files.load_deliveries),
     "typed-csv": ("csv_files", csv_files.load_typed),
-    "xml": ("xml_files", xml_files.load_downloads),
     "api": ("api_responses", api.load_responses),
     "api-archive": ("api_responses", archive.archive_responses),
 }
@@ -125,7 +124,7 @@ def _parser() -> ArgumentParser:
     check.add_argument("--gate", action="store_true", help="exit with status 1 unless every check passes")
     add("report", _report, "warehouse", "target", "--as-of", "--legacy")
     add("sql", _sql, "warehouse", "--csv").add_argument("statement")
-    add("ingest", _ingest, "source", "target").add_argument("--format", choices=_INGESTS, required=True)
+    add("ingest", _ingest, "source", "target").add_argument("--format", choices=[*_INGESTS, "xml"], required=True)
     add("ingest-database", _ingest_database, "url", "target").add_argument("--query", default=registry.DEFAULT_QUERY)
     add("publish-database", _publish_database, "warehouse", "url", "target")
     add("merge", _merge, "source", "warehouse")
@@ -225,8 +224,11 @@ def _sql(spark: SparkSession, args: Namespace) -> None:
 
 def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Stage a folder of delivered CSV, XML or API files."""
-    table, load = _INGESTS[args.format]
-    load(read_deliveries(spark, args.source, table), args.target)
+    if args.format == "xml":
+        xml_folder.stage_xml_folder(spark, args.source, args.target)
+    else:
+        table, load = _INGESTS[args.format]
+        load(read_deliveries(spark, args.source, table), args.target)
 
 
 def _ingest_database(spark: SparkSession, args: Namespace) -> None:

@@ -24,13 +24,13 @@ from pyspark.sql import functions as F
 
 from trialmill.analytics.views import register_views
 from trialmill.ingest.staging import QUARANTINE
-from trialmill.ingest.xml_files import MALFORMED, OWN_ENTITIES, PROLOG, parse_downloads
+from trialmill.ingest.xml_files import MALFORMED, OWN_ENTITIES, PROLOG, STAGING_TABLE, parse_downloads
 from trialmill.loading.export import STANDARD, LoadRules
 from trialmill.loading.warehouse import Refresh, StagedExport
 from trialmill.model import EXPORT_COLUMNS, Warehouse
 from trialmill.operators.pushdown import narrowed
 from trialmill.sources.scratch import materialize, materialize_counting
-from trialmill.sources.store import Snapshot
+from trialmill.sources.store import Snapshot, publish
 
 ORIGINS = "study_origins"
 
@@ -60,6 +60,11 @@ def load_xml_folder(spark: SparkSession, folder: str, target: str, rules: LoadRu
     return loaded
 
 
+def stage_xml_folder(spark: SparkSession, folder: str, target: str) -> Snapshot:
+    """Publish ``xml_trials``, which a load or an append can take as its source, and ``quarantine``."""
+    return publish(target, dict(zip((STAGING_TABLE, QUARANTINE), read_downloads(spark, folder))))
+
+
 def read_downloads(spark: SparkSession, folder: str) -> Downloads:
     """Read the UTF-8 files in and below ``folder``. A trial's ``src_row`` is its ``file`` URI and its ``trial_no``.
 
