@@ -35,6 +35,11 @@ KEY_COLUMNS = {
     "study_conditions": ("study_key", "condition_id"),
 }
 
+BUCKET_ROWS = 4_000_000
+
+# The note that tells later loads to keep the layout, and how large its buckets are.
+LAID_OUT = "bucket_rows"
+
 _MIN_BUCKETS = 4
 
 # Into how many files a bucket is cut, a file into row groups and a row group into pages; and the fewest rows of each.
@@ -45,13 +50,21 @@ _DIVISIONS = {
 }
 
 
-def reorganize(spark: SparkSession, target: str, bucket_rows: int = 4_000_000) -> Snapshot:
+def reorganize(spark: SparkSession, target: str, bucket_rows: int = BUCKET_ROWS) -> Snapshot:
     """Store the warehouse at ``target`` anew, with its ``statistics``, and open it to SQL. No row or value changes.
 
     A bucket gets about ``bucket_rows`` studies or links, and is what one task of a join reads.
     """
     draft = open_store(spark, target).edit()
-    before = Warehouse.read(draft.table)
+    lay_out(draft, Warehouse.read(draft.table), bucket_rows)
+    published = draft.commit()
+    register_views(Warehouse.read(published.table))
+    return published
+
+
+def lay_out(draft: Draft, before: Warehouse, bucket_rows: int) -> None:
+    """Write three stored tables into ``draft`` as its bucketed and sorted warehouse, with their ``statistics``."""
+    spark = draft.spark
     n_studies, n_conditions, n_links = run_together(spark, *[table.count for table in before.tables().values()])
     most_buckets = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
     buckets = min(max(math.ceil(max(n_studies, n_links) / bucket_rows), _MIN_BUCKETS), most_buckets)
@@ -71,9 +84,7 @@ def reorganize(spark: SparkSession, target: str, bucket_rows: int = 4_000_000) -
     counts = dict(stored.select("table_name", "row_count").collect())
     if counts != dict(zip(before.tables(), (n_studies, n_conditions, n_links))):
         raise ValueError(f"reorganising would change the numbers of rows to {counts}; is a study key repeated?")
-    published = draft.commit(**{ZONES_AGREE: True})
-    register_views(Warehouse.read(published.table))
-    return published
+    draft.notes.update({ZONES_AGREE: True, LAID_OUT: bucket_rows})
 
 
 def statistics(warehouse: Warehouse) -> DataFrame:

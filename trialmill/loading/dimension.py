@@ -25,8 +25,12 @@ def number_conditions(names: DataFrame, created_at: datetime, first_id: int = 1)
 def write_conditions(draft: Draft, listed: DataFrame, created_at: datetime) -> None:
     """Replace conditions and study_conditions from pairs of ``study_key`` and ``condition_name``."""
     conditions = number_conditions(listed, created_at)
-    links = listed.join(conditions, "condition_name").select("study_key", F.col("id").alias("condition_id"))
-    draft.write_all({"conditions": conditions, "study_conditions": links})
+    draft.write_all({"conditions": conditions, "study_conditions": link_to_new_ids(listed, conditions)})
+
+
+def link_to_new_ids(listed: DataFrame, conditions: DataFrame) -> DataFrame:
+    """``link_to_ids`` for conditions that have each name once. Adaptive execution splits a hot name here."""
+    return listed.join(conditions, "condition_name").select("study_key", F.col("id").alias("condition_id"))
 
 
 def extend_conditions(draft: Draft, names: DataFrame, created_at: datetime, above: int | None = None) -> DataFrame:

@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialmill.analytics.views import register_views
+from trialmill.changes.reorganize import LAID_OUT, lay_out
 from trialmill.functions.dates import instant, utc_now
 from trialmill.loading.audits import warn_of_statuses
-from trialmill.loading.dimension import write_conditions
+from trialmill.loading.dimension import link_to_new_ids, number_conditions, write_conditions
 from trialmill.loading.export import EXPECTED_STATUSES, STANDARD, LoadRules, fate, kept_rows, listed_conditions
 from trialmill.model import CONDITIONS, STUDIES, STUDY_CONDITIONS, ZONE, ZONES_AGREE, Warehouse
 from trialmill.operators.columns import conform
@@ -22,7 +23,7 @@ from trialmill.quality.rules import key_offenders
 from trialmill.session import run_together
 from trialmill.sources.csv_io import read_export
 from trialmill.sources.layout import STUDY_ORDER, clustered
-from trialmill.sources.scratch import materialize_counting
+from trialmill.sources.scratch import materialize, materialize_counting
 from trialmill.sources.store import FILE, Snapshot, open_store
 
 log = logging.getLogger(__name__)
@@ -69,22 +70,33 @@ class StagedExport:
 
 
 class Refresh:
-    """One attempt to replace the warehouse at ``target``. Readers see none of it until ``publish``."""
+    """One attempt to replace the warehouse at ``target``. Readers see none of it until ``publish``.
 
-    def __init__(self, export: StagedExport, target: str) -> None:
+    With ``bucket_rows``, the tables are written in the layout of ``reorganize``. A warehouse that has it keeps it.
+    """
+
+    def __init__(self, export: StagedExport, target: str, bucket_rows: int | None = None) -> None:
         self._export = export
         self._draft = open_store(export.kept.sparkSession, target).edit()
         self._loaded_at = utc_now()
+        self._bucket_rows = bucket_rows or self._draft.notes.get(LAID_OUT)
+        self._studies = conform(export.accepted, STUDIES, created_at=instant(self._loaded_at))
 
     def write_studies(self) -> None:
         """Write the accepted rows as the studies table, sorted so that filters skip most of it."""
-        studies = conform(self._export.accepted, STUDIES, created_at=instant(self._loaded_at))
-        self._draft.write("studies", clustered(studies, *STUDY_ORDER))
+        self._draft.write("studies", clustered(self._studies, *STUDY_ORDER))
 
     def write_conditions(self) -> None:
         """Write the conditions, numbered from 1, and then the links."""
         write_conditions(self._draft, listed_conditions(self._export.accepted, self._export.rules), self._loaded_at)
 
+    def write_laid_out(self) -> None:
+        """Write all three tables in buckets, with their statistics."""
+        listed = listed_conditions(self._export.accepted, self._export.rules)
+        conditions = number_conditions(listed, self._loaded_at)
+        links = materialize(link_to_new_ids(listed, conditions), "links")
+        lay_out(self._draft, Warehouse(self._studies, conditions, links), self._bucket_rows)
+
     def write_findings(self) -> None:
         """Write the rows that were set aside, and report the statuses that nobody expected."""
         statuses = unexpected_values(self._export.kept, "overall_status", EXPECTED_STATUSES)
@@ -94,26 +106,33 @@ class Refresh:
     def publish(self, also: Mapping[str, DataFrame] | None = None) -> Snapshot:
         """Write everything and the tables ``also``, check the written keys, and make it the current warehouse."""
         write_others = partial(self._draft.write_all, also or {})
-        run_together(self._draft.spark, self.write_studies, self.write_conditions, self.write_findings, write_others)
+        write_tables = [self.write_laid_out] if self._bucket_rows else [self.write_studies, self.write_conditions]
+        run_together(self._draft.spark, *write_tables, self.write_findings, write_others)
         enforce(key_offenders(Warehouse.read(self._draft.table)))
         return self._draft.commit(load=self._export.counts)
 
 
-def refresh(export: StagedExport, target: str, max_rejected: int | None = None) -> Snapshot:
+def refresh(
+    export: StagedExport, target: str, max_rejected: int | None = None, bucket_rows: int | None = None
+) -> Snapshot:
     """Replace the warehouse, unless more than ``max_rejected`` rows break a constraint."""
     if max_rejected is not None:
         export.require_at_most_rejected(max_rejected)
-    return Refresh(export, target).publish()
+    return Refresh(export, target, bucket_rows).publish()
 
 
 def load_export(
-    export: DataFrame, target: str, rules: LoadRules = STANDARD, max_rejected: int | None = None
+    export: DataFrame,
+    target: str,
+    rules: LoadRules = STANDARD,
+    max_rejected: int | None = None,
+    bucket_rows: int | None = None,
 ) -> Snapshot:
     """Load an export into the store at ``target`` and open the new warehouse to SQL.
 
     The result also holds ``rejected_rows`` and ``unexpected_statuses``; its note ``load`` has the row counts.
     """
-    published = refresh(StagedExport.of(export, rules), target, max_rejected)
+    published = refresh(StagedExport.of(export, rules), target, max_rejected, bucket_rows)
     register_views(Warehouse.read(published.table))
     return published
 
