@@ -14,10 +14,11 @@ from tests.support import assert_rows, rows_of, sql_rows
 from trialmill.analytics import reports, summary
 from trialmill.analytics.search import Search, find_studies
 from trialmill.changes import live
+from trialmill.changes.compaction import compact
 from trialmill.changes.merge import merge_changes
 from trialmill.changes.reorganize import KEY_COLUMNS, STATISTICS, reorganize
 from trialmill.loading.incremental import append_export
-from trialmill.loading.warehouse import open_warehouse
+from trialmill.loading.warehouse import load_export, open_warehouse
 from trialmill.model import SCHEMAS
 from trialmill.operators.columns import conform
 from trialmill.operators.pushdown import Keys, covering_ranges, narrowed
@@ -176,3 +177,39 @@ def test_the_summary_follows_batches_in_any_order_like_a_full_rebuild(spark, fol
     assert_rows(after.table(summary.TOUCHED), [("new name",)])
     assert_rows(after.table(summary.SUMMARY), [*rebuilt, ("new name", 1, 0, 0, 1, None, None)])
     assert files_of(refreshed, summary.SUMMARY) < files_of(after, summary.SUMMARY)
+
+
+def test_a_load_can_write_the_layout_and_later_loads_keep_it(spark, folder, target, configure):
+    export = read_table(spark, folder("awkward"), "trials_raw")
+    plain = load_export(export, f"{target}-plain")
+    load_export(export.limit(0), target, bucket_rows=1000)
+    loaded = load_export(export, target)
+    sizes = dict(rows_of(loaded.table(STATISTICS).select("table_name", "row_count")))
+    for name in KEY_COLUMNS:
+        expected = rows_of(plain.table(name).drop("created_at"))
+        assert_rows(loaded.table(name).drop("created_at"), expected)
+        assert sizes[name] == len(expected) > 0
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    warehouse = open_warehouse(spark, target)
+    plan = reports.conditions_per_study(warehouse)._jdf.queryExecution().executedPlan().toString()
+    assert loaded.version == 2 and warehouse.zoned and "hashpartitioning(study_key" not in plan
+
+
+def test_compaction_merges_only_small_files_and_changes_no_row(spark, large, changes, target, configure):
+    shutil.copytree(large.removeprefix("file:"), target)
+    for first in 0, 20:
+        inserts = [(n, f"new {n}", "INSERT", datetime(2026, 1, 1), f"Name {n}") for n in range(first, first + 20)]
+        before = live.apply_changes(changes(*inserts), target, f"from {first}")
+    report = {name: figures for name, *figures in rows_of(compact(spark, target, file_rows=100))}
+    after = open_store(spark, target)
+    for name in *KEY_COLUMNS, live.LATEST_CHANGES:
+        (_, removed, added), old, new = report[name], files_of(before, name), files_of(after, name)
+        assert len(old - new) == removed > added == len(new - old)
+        assert_rows(after.stored(name).drop(FILE), rows_of(before.stored(name).drop(FILE)))
+    assert all(report[name][0] < 0.2 * after.table(name).count() for name in KEY_COLUMNS)
+    assert compact(spark, target, file_rows=100).where("files_removed > 0").isEmpty()
+    assert open_store(spark, target).version == after.version == before.version + 1
+
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    joined = after.table("studies").join(after.table("study_conditions"), "study_key").where("brief_title = 'T'")
+    assert "Exchange" not in joined._jdf.queryExecution().executedPlan().toString() and joined.count() == 40
