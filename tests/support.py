@@ -18,6 +18,16 @@ from pyspark.sql import DataFrame
 from trialmill.model import SCHEMAS
 from trialmill.statements import expand
 
+# Settings under which a small table is shuffled, and its hot keys are split, as those of a large one would be.
+SPLIT_SMALL_SKEW = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 def data_dir(name: str) -> str:
     """One of the supplied data folders."""
@@ -60,6 +70,12 @@ def sql_rows(folder: str, statement: str) -> list[tuple]:
     return duckdb_over(folder).sql(expand(statement)).fetchall()
 
 
+def splits_a_hot_key(result: DataFrame, n_rows: int) -> bool:
+    """Compute a result of ``n_rows``, and tell whether adaptive execution split a partition of one of its joins."""
+    assert result.toArrow().num_rows == n_rows
+    return "skew=true" in result._jdf.queryExecution().executedPlan().toString()
+
+
 def precision_and_recall(labels: Iterable[tuple]) -> tuple[float, float]:
     """Over the pairs of records, given as (found group, true group), whose true groups are known."""
     known = [label for label in labels if label[1] is not None]

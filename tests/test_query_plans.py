@@ -8,6 +8,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from tests.support import SPLIT_SMALL_SKEW
 from trialmill.analytics import reports
 from trialmill.analytics.search import Search, find_studies
 from trialmill.changes.feed import winning_changes
@@ -90,16 +91,7 @@ def test_a_body_is_parsed_once_even_under_a_filter(spark, folder, plan, parse, f
 
 
 def test_adaptive_execution_splits_a_condition_that_holds_a_third_of_the_links(spark, plan, configure):
-    configure(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-            "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        }
-    )
+    configure(SPLIT_SMALL_SKEW)
     rows = spark.range(60_000).withColumn("study_key", F.md5(F.col("id").cast("string")))
     top = reports.top_conditions(
         Warehouse(
