@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from tests.support import assert_rows, rows_of
 from trialmill.delivery import anonymity
 from trialmill.operators.constraints import ConstraintError
+from trialmill.operators.diversity import diverse_groups
 from trialmill.operators.mondrian import mondrian_groups
 from trialmill.operators.skew import HOT_KEY_ROWS
+from trialmill.sources.scratch import materialize
 from trialmill.sources.store import open_store
 
 RECORDS = "record_id bigint, org_name string, enrollment int, overall_status string, contact_name string"
@@ -32,6 +34,27 @@ def groups_by_recursion(rows: list[tuple], size: int) -> list[tuple]:
     return halve(list(range(len(rows))), 0)
 
 
+def classes_by_recursion(members: list[tuple], min_values: int) -> list[tuple]:
+    """Each part and its class, for rows of part, below, through and value."""
+
+    def is_diverse(parts: list[int]) -> bool:
+        return len({value for part, *_, value in members if part in parts} - {None}) >= min_values
+
+    def cost(parts: list[int]) -> int:
+        _, below, through, _ = zip(*[member for member in members if member[0] in parts])
+        return len(below) * (sum(map(max, zip(*through))) - sum(map(min, zip(*below))))
+
+    def settle(parts: list[int]) -> dict[tuple, list[int]]:
+        halves = [parts[: len(parts) // 2], parts[len(parts) // 2 :]] if len(parts) > 1 else []
+        classes = {seed: joined for half in filter(is_diverse, halves) for seed, joined in settle(half).items()}
+        for stray in [half for half in halves if classes and not is_diverse(half)]:
+            classes[min(classes, key=lambda seed: (cost([*seed, *stray]) - cost(seed), seed))] += stray
+        return classes or {tuple(parts): list(parts)}
+
+    classes = settle(sorted({member[0] for member in members}))
+    return [(part, seed[0]) for seed, parts in classes.items() for part in parts]
+
+
 @pytest.mark.parametrize("task_rows", [60, 1000])
 def test_groups_are_those_of_plain_recursion_however_many_tasks_share_a_part(table, configure, task_rows):
     configure({HOT_KEY_ROWS: "20"})
@@ -69,3 +92,30 @@ def test_a_copy_with_a_class_that_is_too_small_is_not_published(spark, table, ta
     with pytest.raises(ConstraintError, match="class_size: 2"):
         anonymity.anonymize(records, 2, target, identifying=IDENTIFYING)
     assert open_store(spark, target).version == 0
+
+
+@pytest.mark.parametrize("min_values", [2, 3])
+def test_diverse_classes_are_those_of_plain_recursion(table, configure, min_values):
+    configure({HOT_KEY_ROWS: "20"})
+    draw, statuses = Random(2), ["A", "A", "A", "B", "C", None]
+    rows = [(key, draw.choice("abc"), key, draw.choice(statuses) if key > 90 else "A") for key in range(203)]
+    records = table(rows, "record_id bigint, org_name string, enrollment int, status string")
+    members = materialize(records.join(mondrian_groups(records, "record_id", IDENTIFYING, 3), "record_id"), "members")
+    expected = classes_by_recursion(rows_of(members.select("part", "below", "through", "status")), min_values)
+    assert 5 < len({merged for _, merged in expected}) < 67
+    assert_rows(diverse_groups(members, "status", min_values, 3, len(IDENTIFYING)), expected)
+
+
+def test_a_table_with_one_status_has_no_diverse_copy(table, target):
+    alike = table([(number, "A", number, "COMPLETED" if number % 2 else None, None) for number in range(6)], RECORDS)
+    published, _ = anonymity.anonymize(alike, 2, target, identifying=IDENTIFYING, diversity=anonymity.Diversity(2))
+    assert published.table(anonymity.SHARED_COPY).isEmpty()
+
+
+def test_a_copy_with_a_class_of_one_status_is_not_published(spark, table, target, monkeypatch):
+    records = table([(number, "A", number, status, None) for number, status in enumerate("AAAB")], RECORDS)
+    unmerged = table([(0, 0), (2, 2)], "part bigint, merged_part bigint")
+    monkeypatch.setattr(anonymity, "diverse_groups", lambda *_: unmerged)
+    with pytest.raises(ConstraintError, match="diversity: 1"):
+        anonymity.anonymize(records, 2, target, identifying=IDENTIFYING, diversity=anonymity.Diversity(2))
+    assert open_store(spark, target).version == 0

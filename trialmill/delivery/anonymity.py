@@ -2,7 +2,7 @@
 
 Pseudonyms hide names, but a sponsor with two dates and an enrollment still points to one study. Here each record
 shows only the bounds of a class of at least k similar records. The columns that are kept stay as they are, so if
-all records of a class have the same status, membership of that class still reveals it.
+all records of a class have the same status, membership of that class still reveals it. ``Diversity`` prevents that.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trialmill.operators.constraints import enforce, primary_key_violations
+from trialmill.operators.diversity import diverse_groups
 from trialmill.operators.mondrian import mondrian_groups
 from trialmill.operators.skew import salted_join
 from trialmill.sources.scratch import materialize
@@ -27,6 +28,13 @@ SHARED_COPY = "anonymous_registry"
 IDENTIFYING_COLUMNS = ("org_name", "start_date", "completion_date", "enrollment")
 
 
+class Diversity(NamedTuple):
+    """Every class must hold at least ``min_values`` different values, null aside, of the kept ``column``."""
+
+    min_values: int
+    column: str = "overall_status"
+
+
 class Anonymized(NamedTuple):
     """What was ``published``, and the ``records`` with their keys, which are for the owner alone."""
 
@@ -41,6 +49,7 @@ def anonymize(
     key: str = "record_id",
     identifying: Sequence[str] = IDENTIFYING_COLUMNS,
     keep: Sequence[str] = ("overall_status",),
+    diversity: Diversity | None = None,
 ) -> Anonymized:
     """Publish ``anonymous_registry``, which has only the bounds and the columns ``keep``, sorted by those.
 
@@ -48,11 +57,16 @@ def anonymize(
     number of records, their mean loss and the smallest class.
     """
     enforce({f"{key}:primary_key": primary_key_violations(records, [key])})
-    classed = materialize(generalize(records, min_class_size, key, identifying, keep), "classes")
+    classed = materialize(generalize(records, min_class_size, key, identifying, keep, diversity), "classes")
     bounds = [f"{name}_{end}" for name in identifying for end in ("low", "high")]
     draft = open_store(records.sparkSession, target).edit()
     written = draft.write(SHARED_COPY, classed.select(*bounds, *keep).orderBy(*bounds, *keep))
-    enforce({f"{SHARED_COPY}:class_size": written.groupBy(*bounds).count().where(F.col("count") < min_class_size)})
+    classes = written.groupBy(*bounds)
+    offenders = {f"{SHARED_COPY}:class_size": classes.count().where(F.col("count") < min_class_size)}
+    if diversity:
+        values = classes.agg(F.count_distinct(diversity.column).alias("count"))
+        offenders[f"{SHARED_COPY}:diversity"] = values.where(F.col("count") < diversity.min_values)
+    enforce(offenders)
     figures = classed.agg(F.count("*"), F.avg("loss"), F.min("class_size")).first()
     report = dict(zip(("records", "mean_loss", "smallest_class"), figures))
     log.info("anonymised: %s", report)
@@ -60,17 +74,29 @@ def anonymize(
 
 
 def generalize(
-    records: DataFrame, min_class_size: int, key: str, identifying: Sequence[str], keep: Sequence[str]
+    records: DataFrame,
+    min_class_size: int,
+    key: str,
+    identifying: Sequence[str],
+    keep: Sequence[str],
+    diversity: Diversity | None = None,
 ) -> DataFrame:
     """Each record's ``key``, the ``_low`` and ``_high`` bounds of its class, ``keep``, ``class_size`` and ``loss``.
 
     Null is the lowest value. Groups with the same bounds are one class. The loss is the share of all records that
-    lie within the bounds, averaged over the identifying columns. Too few records for one class give no rows.
+    lie within the bounds, averaged over the identifying columns. Too few records, or too few different values, for
+    one class give no rows.
     """
     if min_class_size < 1:
         raise ValueError("a class needs at least one record")
+    if diversity and diversity.column not in keep:
+        raise ValueError(f"{diversity.column} is not kept, so it needs no diversity")
     records = records.select(key, *identifying, *keep)
     members = materialize(records.join(mondrian_groups(records, key, identifying, min_class_size), key), "members")
+    if diversity:
+        merges = diverse_groups(members, diversity.column, diversity.min_values, min_class_size, len(identifying))
+        merged = members.join(merges, "part").drop("part").withColumnRenamed("merged_part", "part")
+        members = materialize(merged, "diverse-members")
     ends = {"low": F.min, "high": F.max}
     bounds = [pick(F.struct(name))[name].alias(f"{name}_{end}") for name in identifying for end, pick in ends.items()]
     covered = sum(F.max(F.col("through")[at]) - F.min(F.col("below")[at]) for at in range(len(identifying)))
@@ -78,4 +104,4 @@ def generalize(
     groups = members.groupBy("part").agg(F.struct(*bounds), F.count("*"), loss).toDF("part", "bounds", "size", "loss")
     groups = materialize(groups.where(F.col("size") >= min_class_size), "groups")
     classes = salted_join(groups, groups.groupBy("bounds").agg(F.sum("size").alias("class_size")), ["bounds"], ["part"])
-    return members.join(classes, "part").select(key, "bounds.*", *keep, "class_size", "loss")
+    return salted_join(members, classes, ["part"], [key]).select(key, "bounds.*", *keep, "class_size", "loss")

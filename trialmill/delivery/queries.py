@@ -82,3 +82,11 @@ def anonymize_registry(
     """Store a copy of the registry in which no record stands out, and show each record's class and loss of detail."""
     records = read_table(spark, data_dir, "registry_trials")
     return anonymity.anonymize(records, min_class_size, target or new_folder(spark, "anonymous")).records
+
+
+def anonymize_registry_diverse(
+    spark: SparkSession, data_dir: str, min_class_size: int = 5, min_statuses: int = 2, target: str | None = None
+) -> DataFrame:
+    """Store an anonymous copy of the registry whose every class has several statuses, so that it gives none away."""
+    records, target = read_table(spark, data_dir, "registry_trials"), target or new_folder(spark, "anonymous")
+    return anonymity.anonymize(records, min_class_size, target, diversity=anonymity.Diversity(min_statuses)).records

@@ -48,6 +48,27 @@ def mondrian_groups(
     return parts.select(F.col("row").alias(key), "part", "below", "through")
 
 
+def enclosing_parts(part: Column, n_rows: int, size: int) -> Column:
+    """The parts that were cut to make a group, from the whole table of ``n_rows`` down to the group itself.
+
+    Each is a struct of its ``first`` group and its number of ``groups``. The cuts follow from the sizes alone.
+    """
+    n_groups = max(n_rows // size, 1)
+
+    def node(first: Column, groups: Column) -> Column:
+        return F.struct(first, groups).cast("struct<first: bigint, groups: bigint>")
+
+    def descend(path: Column, _: Column) -> Column:
+        first, groups = F.element_at(path, -1)["first"], F.element_at(path, -1)["groups"]
+        lower = F.shiftright(groups, 1)
+        cut = first + lower * size
+        half = F.when(part < cut, node(first, lower)).otherwise(node(cut, groups - lower))
+        return F.when(groups > 1, F.concat(path, F.array(half))).otherwise(path)
+
+    levels = F.sequence(F.lit(1), F.lit(n_groups.bit_length()))
+    return F.aggregate(levels, F.array(node(F.lit(0), F.lit(n_groups))), descend)
+
+
 def _ranks(rows: DataFrame, key: str, columns: Sequence[str], n_rows: int) -> DataFrame:
     """All columns are ranked in one sort, as cells that hold their column's number and null for the other columns."""
     numbered = rows.select(key, *columns, F.explode(F.lit(list(range(len(columns))))).alias("_number"))
