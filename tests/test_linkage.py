@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import date
 from itertools import combinations
 from random import Random
 
@@ -10,11 +11,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, precision_and_recall, rows_of
-from trialmill.curation import linking
+from trialmill.curation import linking, master_records
+from trialmill.ingest.consolidation import SOURCES
 from trialmill.operators.columns import conform
 from trialmill.operators.linkage import Blocking, Field, MatchModel, candidate_pairs
 from trialmill.session import run_together
 from trialmill.sources.scratch import materialize
+from trialmill.sources.store import publish
 from trialmill.sources.tables import read_table
 
 
@@ -70,3 +73,37 @@ def test_a_crowd_of_versions_is_one_study_and_records_that_say_nothing_stay_alon
     records = conform(table([*crowd, *silent], f"{columns}, enrollment int"), linking.SOURCE_RECORD, item_no=F.lit(1))
     studies = linking.link_records(records, target).table(linking.MEMBERSHIP).groupBy("study_ref").count()
     assert_rows(studies, [("api:100:1", 300), *[(f"xml:{number}:1", 1) for number in range(3)]])
+
+
+def test_master_records_are_those_of_a_vote_by_hand(table, target):
+    # The records are made up for the test.
+    draw, fields = Random(3), ["brief_title", "enrollment", "start_date"]
+    days = [None, date(1916, 1, 2), date(2020, 3, 1)]
+    choices = [None, " ", "A", " A\xa0", "B", "\U0001d6fc"], [None, -1, 9, 10], days
+    studies = [draw.choice(["hot", *[str(draw.randrange(60))] * 2]) for _ in range(400)]
+    rows = [(study, draw.choice(SOURCES), *map(draw.choice, choices)) for study in studies]
+    rows.append(("silent", "xml", "", None, None))
+    records = table(rows, "study_ref string, source string, brief_title string, enrollment int, start_date date")
+    records = records.unionByName(conform(records.limit(0), linking.SOURCE_RECORD), allowMissingColumns=True)
+
+    def by_standing(cells: list[tuple]) -> list:
+        votes = [(source, value.strip() or None if isinstance(value, str) else value) for source, value in cells]
+
+        def standing(value):
+            backers = [SOURCES.index(source) for source, given in votes if given == value]
+            return -len(set(backers)), sorted(set(backers)), -len(backers), str(value)
+
+        return sorted({value for _, value in votes} - {None}, key=standing)
+
+    expected, conflicts = [], []
+    for study in {row[0] for row in rows}:
+        own = [row[1:] for row in rows if row[0] == study]
+        ranked = {name: by_standing([(row[0], row[at]) for row in own]) for at, name in enumerate(fields, 1)}
+        disputed = [name for name in fields if len(ranked[name]) > 1]
+        winners = [next(iter(values), None) for values in ranked.values()]
+        expected.append((study, len(own), len({row[0] for row in own}), *winners, ",".join(disputed) or None))
+        conflicts += [(study, name, len(ranked[name])) for name in disputed]
+    merged = master_records.merge_linked(publish(target, {linking.LINKED_RECORDS: records}))
+    masters = merged.table(master_records.MASTER_RECORDS)
+    assert_rows(masters.select("study_ref", "records", "sources", *fields, "conflicting_fields"), expected)
+    assert_rows(merged.table(master_records.CONFLICTS).select("study_ref", "field", "candidates"), conflicts)

@@ -95,8 +95,8 @@ def test_pseudonyms_are_equal_exactly_when_contacts_are(result, folder, data):
     assert all(row["records_of_contact"] == sharing[row["email_pseudonym"]] for row in masked)
 
 
-@checks("anonymize_registry")
-def test_classes_are_large_enough_have_tight_bounds_and_lose_little(result, folder, data):
+@checks("anonymize_registry", "anonymize_registry_diverse")
+def test_classes_are_large_enough_have_tight_bounds_and_lose_little(result, folder, name, data):
     records = {record["record_id"]: record for record in brute_force.table_rows(folder(data), "registry_trials")}
     assert_rows(result.select(["record_id", "overall_status"]), [(k, r["overall_status"]) for k, r in records.items()])
 
@@ -112,8 +112,10 @@ def test_classes_are_large_enough_have_tight_bounds_and_lose_little(result, fold
         spans = zip(members, columns.values())
         within = [bisect_right(whole, own[-1]) - bisect_left(whole, own[0]) for own, whole in spans]
         assert [row[-2:] for row in rows] == [(len(rows), pytest.approx(mean(within) / len(records)))] * len(rows)
+    if is_diverse := name.endswith("diverse"):
+        assert all(len({row[9] for row in rows} - {None}) >= 2 for rows in classes.values())
     if data == "sf0.01":
-        assert mean(result["loss"].to_pylist()) <= 0.7 * (5 / len(records)) ** 0.25
+        assert mean(result["loss"].to_pylist()) <= (0.8 if is_diverse else 0.7) * (5 / len(records)) ** 0.25
 
 
 @checks("link_source_records")
@@ -129,6 +131,17 @@ def test_every_record_gets_the_lowest_reference_of_its_study(result, folder, dat
         assert min(precision_and_recall(rows_of(result.select(["study_ref", "registry_id"])))) >= 0.98
 
 
+@checks("merge_linked_records")
+def test_master_records_account_for_every_record_and_nearly_every_registry_id(result, folder, data):
+    ids = [(texts[0] or "").strip() or None for _, _, texts, _ in brute_force.source_versions(folder(data))]
+    assert sum(result["records"].to_pylist()) == len(ids)
+    assert len(set(result["study_ref"].to_pylist())) == result.num_rows
+    elected = result["registry_id"].drop_null().to_pylist()
+    assert set(elected) <= set(ids)
+    if data == "sf0.01":
+        assert len(set(elected)) >= 0.98 * max(len(set(ids)), len(elected))
+
+
 @checks("approx_distinct_counts")
 def test_distinct_counts_are_within_five_percent(result, sql):
     exact = sql("""

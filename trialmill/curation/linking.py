@@ -28,6 +28,7 @@ from trialmill.sources.store import Snapshot, open_store
 log = logging.getLogger(__name__)
 
 MEMBERSHIP, WEIGHTS, ACCURACY = "record_studies", "match_weights", "linkage_accuracy"
+LINKED_RECORDS = "linked_records"
 
 RECORD_KEY = ("source", "source_id", "item_no")
 SOURCE_RECORD = schema_of(
@@ -63,13 +64,15 @@ def link_records(records: DataFrame, target: str, min_probability: float = 0.9)
 
     Records are one study if their content is equal, or if a chain of pairs that match with ``min_probability``
     connects them. A study's ``study_ref`` is the lowest ``source:source_id:item_no`` of its records. A record
-    without any title, and without sponsor or start date, says too little and stays alone.
+    without any title, and without sponsor or start date, says too little and stays alone. ``linked_records`` has
+    the records' content as well.
     """
     content, fields, blockings = _comparable_content(), _fields(), _blockings()
     reference = F.concat_ws(":", *RECORD_KEY)
     says_enough = reduce(operator.or_, [blocking.key.isNotNull() for blocking in blockings])
     node = F.unhex(F.md5(F.when(says_enough, F.to_json(F.struct(*content))).otherwise(reference)))
-    described = materialize(records.withColumns(content).withColumn("node", node), "source-records")
+    described = records.withColumn("as_given", F.struct(*SOURCE_RECORD.names)).withColumns(content)
+    described = materialize(described.withColumn("node", node), "source-records")
     versions = materialize(described.groupBy("node", *content).agg(F.min(reference).alias("study_ref")), "versions")
 
     linkage = score_pairs(versions, fields, blockings)
@@ -78,10 +81,11 @@ def link_records(records: DataFrame, target: str, min_probability: float = 0.9)
     grouped = materialize(grouped.select("node", "component", "study_ref"), "version-groups")
     references = grouped.groupBy("component").agg(F.min("study_ref").alias("study_ref"))
     studies = salted_join(grouped.drop("study_ref"), references, ["component"], ["node"])
-    members = salted_join(described, studies, ["node"], RECORD_KEY).select(*RECORD_KEY, "registry_id", "study_ref")
+    members = salted_join(described, studies, ["node"], RECORD_KEY).select("as_given.*", "study_ref")
 
     draft = open_store(records.sparkSession, target).edit()
-    draft.write_all({MEMBERSHIP: members, WEIGHTS: linkage.weights})
+    membership = draft.write(LINKED_RECORDS, members).select(*RECORD_KEY, "registry_id", "study_ref")
+    draft.write_all({MEMBERSHIP: membership, WEIGHTS: linkage.weights})
     accuracy = draft.write(ACCURACY, pairwise_accuracy(draft.table(MEMBERSHIP), "study_ref", "registry_id")).first()
     log.info("against the registry ids, precision is %s and recall %s", accuracy["precision"], accuracy["recall"])
     return draft.commit()

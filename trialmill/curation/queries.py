@@ -8,9 +8,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from trialmill.curation import areas, backfill, duplicates, linking, organizations, repair, start_dates, terms
+from trialmill.curation.master_records import MASTER_RECORDS, merge_linked
 from trialmill.loading.export import condition_mentions
 from trialmill.model import REPORT_DATE
 from trialmill.sources.scratch import materialize, new_folder
+from trialmill.sources.store import open_store
 from trialmill.sources.tables import read_table, read_warehouse, store_result
 
 
@@ -53,6 +55,13 @@ def link_source_records(spark: SparkSession, data_dir: str, target: str | None =
     return linked.table(linking.MEMBERSHIP)
 
 
+def merge_linked_records(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Store one master record for each linked study, by a vote of the sources, and name the fields in conflict."""
+    target = target or new_folder(spark, "linked")
+    link_source_records(spark, data_dir, target)
+    return merge_linked(open_store(spark, target)).table(MASTER_RECORDS)
+
+
 def recover_start_dates(
     spark: SparkSession, data_dir: str, target: str | None = None, date_forms: Sequence[str] = ()
 ) -> DataFrame:
