@@ -177,3 +177,17 @@ def test_upserts_keep_few_folders_and_can_be_compacted(spark, table, target):
         folders.append(len(draft.folders("totals")))
     assert folders == [1, 1, 2, 1, 2, 2, 3, 2, 2]
     assert_rows(totals.read(draft), [("all", 9), ("0", 5), ("1", 4)])
+
+
+def test_records_that_do_not_fit_a_feed_are_set_aside_and_stop_nothing(spark, tmp_path, target):
+    # The broken records are made up for the test.
+    first = ["change_id", "study_key", "change_type", "changed_at"]
+    header = ",".join([*first, *[name for name in SCHEMAS["study_changes"].names if name not in first]])
+    records = ["1,a,DELETE,2026-01-01", "x,b,DELETE,2026-01-01", "3,c,DELETE,soon", "4,d,DELETE,2026-01-01" + "," * 30]
+    (tmp_path / "inbox").mkdir()
+    (tmp_path / "inbox" / "changes.csv").write_text("\n".join([header, *records]))
+    feed = follow(spark, str(tmp_path / "inbox"), "study_changes", as_csv=True)
+    streamed = catch_up(feed, target, study_states.apply_batch)
+    assert_rows(study_states.STATES.read(streamed).select("study_key", "changed_at"), [("a", datetime(2026, 1, 1))])
+    refused = streamed.table("refused_records").selectExpr("get_json_object(record, '$.study_key')", "reason")
+    assert_rows(refused, [("b", "unreadable_change_id"), ("c", "unreadable_changed_at"), ("d", "too_many_fields")])

@@ -18,6 +18,7 @@ from trialmill.functions.text import header_cell, missing_to_null
 from trialmill.model import WAREHOUSE_NAMES
 from trialmill.operators.columns import normalized_names
 from trialmill.sources.csv_records import read_records
+from trialmill.sources.scratch import materialize
 
 POSITION = "src_row"
 OVERLONG = "src_overlong"
@@ -30,10 +31,11 @@ _NULL_MARKER = uuid.uuid4().hex
 
 
 class Batch(NamedTuple):
-    """One export for each header among some files, and the ``refused`` files, each with the reason."""
+    """One export for each header among some files, the ``refused`` files with their reasons, and unusable records."""
 
     exports: list[DataFrame]
     refused: list[tuple[str, str]]
+    misfits: Sequence[DataFrame] = ()
 
 
 def read_export(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
@@ -76,6 +78,21 @@ def is_overlong(export: DataFrame) -> Column:
     return F.col(OVERLONG) if OVERLONG in export.columns else F.lit(False).alias(OVERLONG)
 
 
+def split_by_fit(export: DataFrame, schema: StructType) -> tuple[DataFrame, DataFrame]:
+    """The records of an export that fit ``schema``, converted to it; and the others, as ``reason`` and JSON ``record``.
+
+    A record does not fit if it has more fields than its header, or a cell that is not of its column's type.
+    """
+    reason = F.when(F.col(OVERLONG), "too_many_fields")
+    for field in schema:
+        cell = F.col(quoted(field.name))
+        reason = reason.when(cell.isNotNull() & cell.try_cast(field.dataType).isNull(), f"unreadable_{field.name}")
+    judged = materialize(export.select(F.struct("*").alias("record"), reason.alias("reason")), "csv-batch")
+    misfits = judged.dropna(subset="reason").select("reason", F.to_json(F.col("record").dropFields(OVERLONG)))
+    typed = [F.col("record")[field.name].try_cast(field.dataType).alias(field.name) for field in schema]
+    return judged.where(F.isnull("reason")).select(*typed), misfits.toDF("reason", "record")
+
+
 def read_inferred(spark: SparkSession, path: str) -> DataFrame:
     """``read_export``, with missing-value tokens as null and each column in the narrowest type that fits it."""
     export = read_export(spark, path)

@@ -12,15 +12,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from trialmill.model import SCHEMAS
-from trialmill.operators.columns import conform
 from trialmill.session import small_table
-from trialmill.sources.csv_io import OVERLONG, Batch, read_by_header
+from trialmill.sources.csv_io import Batch, read_by_header, split_by_fit
 from trialmill.sources.files import Folder
 from trialmill.sources.store import Draft, Snapshot, open_store
 
 log = logging.getLogger(__name__)
 
-REFUSED_FILES = "refused_files"
+REFUSED_FILES, REFUSED_RECORDS = "refused_files", "refused_records"
 
 ApplyBatch = Callable[[Draft, DataFrame], None]
 
@@ -42,7 +41,8 @@ def follow(
     """The Parquet or CSV files that arrive in ``folder``, as rows of ``table``.
 
     Of CSV files only the names are streamed. ``read_export`` reads them, so keys do not depend on the route.
-    Each file counts by its own header, and one that cannot be used is listed in ``refused_files``.
+    Each file counts by its own header, and one that cannot be used is listed in ``refused_files``. A record that
+    does not fit a typed table goes to ``refused_records``.
     """
     if as_csv:
         reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch or _CSV_FILES_PER_BATCH)
@@ -66,12 +66,16 @@ def start(feed: Feed, target: str, apply_batch: ApplyBatch, every: str | None =
     def apply_once(batch: DataFrame, batch_id: int) -> None:
         current = open_store(batch.sparkSession, target)
         if batch_id > current.notes.get("batch_id", -1):
-            draft, (parts, refused) = current.edit(), feed.rows_of(batch)
+            draft, (parts, refused, misfits) = current.edit(), feed.rows_of(batch)
             for rows in parts:
                 apply_batch(draft, rows)
             if refused:
                 log.warning("%d files of batch %d are refused; see %s", len(refused), batch_id, REFUSED_FILES)
                 draft.append(REFUSED_FILES, small_table(draft.spark, refused, "file string, reason string"))
+            for records in misfits:
+                if n_records := records.count():
+                    log.warning("%d records of batch %d are refused; see %s", n_records, batch_id, REFUSED_RECORDS)
+                    draft.append(REFUSED_RECORDS, records)
             draft.commit(batch_id=batch_id)
 
     writer = feed.stream.writeStream.foreachBatch(apply_once).option("checkpointLocation", root.child(_PROGRESS))
@@ -94,6 +98,6 @@ def _read_csv_files(table: str, listing: DataFrame) -> Batch:
     paths = sorted({row.path for row in listing.collect()})
     if table == "trials_raw":
         return read_by_header(listing.sparkSession, paths)
-    exports, refused = read_by_header(listing.sparkSession, paths, SCHEMAS[table].names)
-    fits = F.assert_true(~F.col(OVERLONG), "a record has more fields than its header").isNull()
-    return Batch([conform(rows.where(fits), SCHEMAS[table]) for rows in exports], refused)
+    found = read_by_header(listing.sparkSession, paths, SCHEMAS[table].names)
+    parts = [split_by_fit(export, SCHEMAS[table]) for export in found.exports]
+    return Batch([rows for rows, _ in parts], found.refused, [misfits for _, misfits in parts])
