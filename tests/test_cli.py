@@ -82,6 +82,7 @@ def test_xml_load_layout_batches_and_copies(spark, command, folder, tmp_path, ta
     assert open_store(spark, str(tmp_path / "staged")).table("xml_trials").count() == 1
     command("load-xml", download, target, "--date-form", "M/d/yyyy", "--dictionary", data / "condition_terms.parquet")
     assert "2020-03-15" in command("reorganize", target)
+    assert "files_removed" in command("compact", target)
     assert "COMPLETED" in command("search", target, "--condition", "lymphoma, b-cell")
     assert "files_removed" in command("maintain", data / "removal_requests.parquet", target)
     command("refresh-summary", data / "study_changes.parquet", tmp_path / "summary", "--warehouse", target)

@@ -12,6 +12,7 @@ from trialmill.ingest.consolidation import consolidate
 from trialmill.loading.warehouse import load_export
 from trialmill.model import SCHEMAS, Warehouse
 from trialmill.operators.columns import conform
+from trialmill.sources.deliveries import read_split_deliveries
 from trialmill.sources.jdbc import embedded_database
 
 NOON = datetime(2026, 1, 1, 12)
@@ -130,3 +131,18 @@ def test_database_ingest_takes_any_query_and_leaves_contacts_behind(spark, table
     refused = [(2, "overall_status:domain"), (5, "registry_id:not_null"), (6, "registry_id:not_null")]
     assert_rows(loaded.table("quarantine").select("record_id", "reason"), refused)
     assert "contact" not in f"{registry.DEFAULT_QUERY} {[loaded.schema(name) for name in loaded.names]}"
+
+
+def test_files_larger_than_a_split_get_the_same_types_and_values_as_cells(spark, table, tmp_path, target, configure):
+    large = "Size,Note\n" + "".join(f'{number},"line\nbreak, {number}"\n' for number in range(400)) + "NA,x\n1,2,3\n"
+    bodies = [large, "note,Share\nplain,0.5", "Unused", "a,A\n1,2", ""]
+    (tmp_path / "files").mkdir()
+    for number, body in enumerate(bodies):
+        (tmp_path / "files" / f"{number}.csv").write_text(body)
+    configure({"spark.sql.files.maxPartitionBytes": "4096"})
+    headers, records = read_split_deliveries(spark, str(tmp_path / "files"))
+    split, whole = csv_files.load_typed(headers, target, records), csv_files.load_typed(files(table, *bodies), target)
+    assert split.table(csv_files.TYPED_TABLE).count() == 402
+    for name in csv_files.COLUMN_TYPES, csv_files.TYPED_TABLE:
+        origin = csv_files.SOURCE_FILE, csv_files.SOURCE_RECORD
+        assert_rows(split.table(name).drop(*origin), rows_of(whole.table(name).drop(*origin)))

@@ -18,12 +18,13 @@ from trialmill.analytics.reports import export_reports
 from trialmill.analytics.search import Search, find_studies
 from trialmill.analytics.views import register_views
 from trialmill.changes import live
+from trialmill.changes.compaction import compact
 from trialmill.changes.merge import merge_changes
 from trialmill.changes.removal import cascade_delete
-from trialmill.changes.reorganize import STATISTICS, reorganize
+from trialmill.changes.reorganize import BUCKET_ROWS, STATISTICS, reorganize
 from trialmill.curation.duplicates import SURVIVOR_RULES
 from trialmill.curation.repair import repair
-from trialmill.delivery.anonymity import anonymize
+from trialmill.delivery.anonymity import Diversity, anonymize
 from trialmill.delivery.database import publish_to_database
 from trialmill.ingest import api, archive, csv_files, inbox, registry, xml_folder
 from trialmill.ingest.staging import QUARANTINE
@@ -38,7 +39,7 @@ from trialmill.quality.checks import OK, REPORT, run_checks, standard_checks
 from trialmill.queries import named_queries
 from trialmill.session import build_session
 from trialmill.sources.csv_io import read_export, read_inferred
-from trialmill.sources.deliveries import read_deliveries
+from trialmill.sources.deliveries import read_deliveries, read_split_deliveries
 from trialmill.sources.jdbc import Database
 from trialmill.sources.json_io import read_json_records
 from trialmill.sources.store import open_store, publish
@@ -48,12 +49,8 @@ log = logging.getLogger(__name__)
 
 Command = Callable[[SparkSession, Namespace], int | None]
 
-_INGESTS = {
-    "csv": ("csv_files", csv_files.load_deliveries),
-    "typed-csv": ("csv_files", csv_files.load_typed),
-    "api": ("api_responses", api.load_responses),
-    "api-archive": ("api_responses", archive.archive_responses),
-}
+_CSV_INGESTS = {"csv": csv_files.load_deliveries, "typed-csv": csv_files.load_typed}
+_API_INGESTS = {"api": api.load_responses, "api-archive": archive.archive_responses}
 _STREAMS = {
     "export": ("trials_raw", exports.apply_batch),
     "changes": ("study_changes", study_states.apply_batch),
@@ -108,6 +105,7 @@ def _parser() -> ArgumentParser:
     add("create", _create, "warehouse")
     load = add("load", _load, "source", "warehouse", "--staged", *rules)
     load.add_argument("--max-rejected", type=int, help="publish nothing if more rows than this break a constraint")
+    load.add_argument("--organize", action="store_true", help="write the tables in the layout of reorganize")
     add("append", _append, "source", "warehouse", "--staged", *rules)
     add("load-inbox", _load_inbox, "source", "warehouse")
     add("load-xml", _load_xml, "source", "warehouse", *rules)
@@ -124,7 +122,8 @@ def _parser() -> ArgumentParser:
     check.add_argument("--gate", action="store_true", help="exit with status 1 unless every check passes")
     add("report", _report, "warehouse", "target", "--as-of", "--legacy")
     add("sql", _sql, "warehouse", "--csv").add_argument("statement")
-    add("ingest", _ingest, "source", "target").add_argument("--format", choices=[*_INGESTS, "xml"], required=True)
+    ingest = add("ingest", _ingest, "source", "target")
+    ingest.add_argument("--format", choices=[*_CSV_INGESTS, *_API_INGESTS, "xml"], required=True)
     add("ingest-database", _ingest_database, "url", "target").add_argument("--query", default=registry.DEFAULT_QUERY)
     add("publish-database", _publish_database, "warehouse", "url", "target")
     add("merge", _merge, "source", "warehouse")
@@ -132,10 +131,12 @@ def _parser() -> ArgumentParser:
     maintain = add("maintain", _maintain, "source", "warehouse")
     maintain.add_argument("--batch", help="name by which a repeated batch is known (default: its path)")
     add("reorganize", _reorganize, "warehouse")
+    add("compact", _compact, "warehouse")
     refresh = add("refresh-summary", _refresh_summary, "source", "target")
     refresh.add_argument("--warehouse", help="build the summary anew from this warehouse first")
     anonymous = add("anonymize", _anonymize, "source", "target")
     anonymous.add_argument("--min-class-size", type=int, default=5)
+    anonymous.add_argument("--min-statuses", type=int, help="the fewest different statuses that a class may have")
     stream = add("stream", _stream, "source", "target")
     stream.add_argument("--job", choices=_STREAMS, required=True)
     stream.add_argument("--every", metavar="INTERVAL", help="such as '1 minute' (default: catch up and stop)")
@@ -162,7 +163,8 @@ def _create(spark: SparkSession, args: Namespace) -> None:
 
 def _load(spark: SparkSession, args: Namespace) -> None:
     """Replace the warehouse from an export."""
-    load_export(_export(spark, args), args.warehouse, _rules(spark, args), args.max_rejected)
+    bucket_rows = BUCKET_ROWS if args.organize else None
+    load_export(_export(spark, args), args.warehouse, _rules(spark, args), args.max_rejected, bucket_rows)
 
 
 def _append(spark: SparkSession, args: Namespace) -> None:
@@ -226,9 +228,11 @@ def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Stage a folder of delivered CSV, XML or API files."""
     if args.format == "xml":
         xml_folder.stage_xml_folder(spark, args.source, args.target)
+    elif args.format in _CSV_INGESTS:
+        files, records = read_split_deliveries(spark, args.source)
+        _CSV_INGESTS[args.format](files, args.target, records)
     else:
-        table, load = _INGESTS[args.format]
-        load(read_deliveries(spark, args.source, table), args.target)
+        _API_INGESTS[args.format](read_deliveries(spark, args.source, "api_responses"), args.target)
 
 
 def _ingest_database(spark: SparkSession, args: Namespace) -> None:
@@ -266,6 +270,11 @@ def _reorganize(spark: SparkSession, args: Namespace) -> None:
     _show(reorganize(spark, args.warehouse).table(STATISTICS))
 
 
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Merge the small files that batches have left in a warehouse or a summary, and show what was rewritten."""
+    _show(compact(spark, args.warehouse))
+
+
 def _refresh_summary(spark: SparkSession, args: Namespace) -> None:
     """Bring the stored condition summary up to date with a Parquet batch of study changes."""
     if args.warehouse:
@@ -275,7 +284,8 @@ def _refresh_summary(spark: SparkSession, args: Namespace) -> None:
 
 def _anonymize(spark: SparkSession, args: Namespace) -> None:
     """Publish a copy of a Parquet registry table in which no record can be singled out."""
-    anonymize(spark.read.parquet(args.source), args.min_class_size, args.target)
+    diversity = Diversity(args.min_statuses) if args.min_statuses else None
+    anonymize(spark.read.parquet(args.source), args.min_class_size, args.target, diversity=diversity)
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:

@@ -58,10 +58,10 @@ def parse_deliveries(files: DataFrame, records: DataFrame | None = None, keep: S
     return cells.withColumns({name: export_cell(name) for name in RECORD_COLUMNS})
 
 
-def load_deliveries(files: DataFrame, target: str) -> Snapshot:
+def load_deliveries(files: DataFrame, target: str, records: DataFrame | None = None) -> Snapshot:
     """Publish ``delivered_records``, which ``load_export`` can take as its source, and ``quarantine``."""
-    records = parse_deliveries(files).withColumn("src_row", F.struct("file_id", "record_no"))
-    return stage(records, target, STAGING_TABLE, ["file_id", "record_no"]).commit()
+    parsed = parse_deliveries(files, records).withColumn("src_row", F.struct("file_id", "record_no"))
+    return stage(parsed, target, STAGING_TABLE, ["file_id", "record_no"]).commit()
 
 
 def audit_headers(files: DataFrame) -> DataFrame:
@@ -82,29 +82,31 @@ def audit_headers(files: DataFrame) -> DataFrame:
     )
 
 
-def infer_types(files: DataFrame) -> DataFrame:
+def infer_types(files: DataFrame, records: DataFrame | None = None) -> DataFrame:
     """For each column name, the narrowest of ``CELL_TYPES`` that fits its cells in all usable files."""
-    cells = _fitting_records(files).select("record_no", F.inline(F.arrays_zip("header", "fields")))
-    values = cells.select("*", F.when(F.col("record_no") > 0, missing_to_null("fields")).alias("value"))
+    cells = _fitting_records(files, records).select("is_header", F.inline(F.arrays_zip("header", "fields")))
+    values = cells.select("*", F.when(~F.col("is_header"), missing_to_null("fields")).alias("value"))
     return values.groupBy(F.col("header").alias("column_name")).agg(
-        F.count_if(F.col("record_no") == 0).alias("files"),
+        F.count_if("is_header").alias("files"),
         F.count("value").alias("filled"),
         widest_type(F.col("value")).alias("inferred_type"),
     )
 
 
-def load_typed(files: DataFrame, target: str) -> Snapshot:
+def load_typed(files: DataFrame, target: str, records: DataFrame | None = None) -> Snapshot:
     """Publish ``typed_records``, with a column for every header name of any file, and its ``column_types``.
 
     Missing-value tokens become null before anything is converted, so they keep no column from being a number.
     """
     draft = open_store(files.sparkSession, target).edit()
-    kinds = dict(sorted(draft.write(COLUMN_TYPES, infer_types(files)).select("column_name", "inferred_type").collect()))
+    inferred = draft.write(COLUMN_TYPES, infer_types(files, records))
+    kinds = dict(sorted(inferred.select("column_name", "inferred_type").collect()))
     log.info("column types: %s", kinds)
     cells = [F.get("fields", F.array_position("header", name).cast("int") - 1).alias(name) for name in kinds]
-    texts = _fitting_records(files).select("file_id", "record_no", *cells).toDF(SOURCE_FILE, SOURCE_RECORD, *kinds)
+    filled = _fitting_records(files, records).where(~F.col("is_header"))
+    texts = filled.select("file_id", "record_no", *cells).toDF(SOURCE_FILE, SOURCE_RECORD, *kinds)
     typed = [missing_to_null(name).cast(CELL_TYPES[kind]).alias(name) for name, kind in kinds.items()]
-    draft.write(TYPED_TABLE, texts.where(F.col(SOURCE_RECORD) > 0).select(SOURCE_FILE, SOURCE_RECORD, *typed))
+    draft.write(TYPED_TABLE, texts.select(SOURCE_FILE, SOURCE_RECORD, *typed))
     return draft.commit()
 
 
@@ -122,10 +124,17 @@ def typed_cells(records: DataFrame) -> DataFrame:
     return records.select(*source, F.inline(F.array(*cells))).dropna("all", subset=list(value_columns.values()))
 
 
-def _fitting_records(files: DataFrame) -> DataFrame:
-    """The ``fields`` of each usable file's records that are no longer than its ``header``, which is record 0."""
-    numbered = F.posexplode(F.when(F.isnull("reason"), body_records("body"))).alias("record_no", "record")
-    records = _with_header(files, {}).select("file_id", "header", numbered)
+def _fitting_records(files: DataFrame, records: DataFrame | None) -> DataFrame:
+    """The ``fields`` of each usable file's records that are no longer than its ``header``. One ``is_header``."""
+    files = _with_header(files, {})
+    if records is None:
+        numbered = F.posexplode(F.when(F.isnull("reason"), body_records("body"))).alias("record_no", "record")
+        records = files.select("file_id", "header", numbered).withColumn("is_header", F.col("record_no") == 0)
+    else:
+        usable = materialize(files.where(F.isnull("reason")).select("file_id", "header", "body"), "csv-layouts")
+        headers = usable.select("file_id", "header", F.col("body").alias("record"), F.lit(True).alias("is_header"))
+        records = records.join(usable.drop("body"), "file_id").withColumn("is_header", F.lit(False))
+        records = records.unionByName(headers, allowMissingColumns=True)
     split = records.withColumn("fields", F.explode(F.array(record_fields("record"))))
     return split.where(F.array_size("fields") <= F.array_size("header"))
 
