@@ -91,7 +91,8 @@ class Classifier:
             (bad, good), class_sizes = counts[:, :-1] + smoothing, counts[:, -1]
             ratios = np.log(good / good.sum()) - np.log(bad / bad.sum())
             fitted = fit_hinge(blocks, np.append(ratios, 1.0), class_sizes.mean() / class_sizes.clip(min=1), descent)
-        log.info("classifier fitted to a duality gap of %.3f", fitted.gap)
+        level = logging.INFO if fitted.gap <= descent.tolerance else logging.WARNING
+        log.log(level, "classifier fitted to a duality gap of %.3f; %s was asked for", fitted.gap, descent.tolerance)
         return cls(features, fitted.weights)
 
     def score(self, docs: DataFrame) -> DataFrame:

@@ -3,9 +3,10 @@
 An example is a set of features and a sign. Feature ``j`` has the value ``scales[j]`` wherever it is present.
 
 Examples lie in blocks of a few megabytes, with one dual variable each. In a step, every block starts from the
-shared weights and descends on its own variables. The blocks' moves are added up, and an exact line search on the
-dual says how much of the sum to take (Lee and Roth, 2015). Variables are stored with their block after each step, so
-a lost executor costs one task, and only vectors of one number per feature are shuffled.
+shared weights and descends on its own variables. Together their moves are one proposal, which overshoots, the more so
+the more blocks there are. The next step therefore starts from the mixture of all proposals so far that has the
+highest dual value (simplicial decomposition; von Hohenbalken, 1977). Proposals are stored with their block after each
+step, so a lost executor costs one task, and only vectors of one number per feature are shuffled.
 """
 
 from __future__ import annotations
@@ -26,11 +27,13 @@ from trialmill.llm.tasks import Columns, map_batches, map_groups, sum_vectors
 from trialmill.sources.scratch import LoopTable
 
 _BLOCKS = "signs binary, offsets binary, features binary"
-_MOVES = f"{_BLOCKS}, duals binary, proposed binary, places binary, amounts binary"
+_MOVES = f"{_BLOCKS}, proposals binary, places binary, amounts binary"
 
 # Sums are taken in fixed point, so that they do not depend on the order of the tasks.
 _UNIT = float(1 << 30)
 
+_MIXING_STEPS = 2000
+
 
 @dataclass(frozen=True)
 class Descent:
@@ -42,7 +45,7 @@ class Descent:
 
     cost: float = 0.01
     tolerance: float = 0.01
-    max_steps: int = 8
+    max_steps: int = 16
     passes: int = 2
     block_bytes: int = 8 << 20
 
@@ -92,11 +95,13 @@ def fit_hinge(blocks: LoopTable, scales: np.ndarray, emphasis: np.ndarray, rules
     the objective need not fall, so the best weights met are returned.
     """
     context, size = blocks.rows.sparkSession.sparkContext, len(scales)
-    weights, sum_of_duals, stride = np.zeros(size), 0.0, 0.0
-    best, lowest, gap = weights, math.inf, 1.0
-    for step in range(rules.max_steps):
+    # The weights and the sum of the dual variables of each proposal. The first is that all variables are zero.
+    proposed_weights, proposed_sums, mixture = np.zeros((1, size)), np.zeros(1), np.ones(1)
+    best, lowest, gap = proposed_weights[0], math.inf, 1.0
+    for _ in range(rules.max_steps):
+        weights, sum_of_duals = mixture @ proposed_weights, mixture @ proposed_sums
         shared = context.broadcast((weights, scales, rules.cost * emphasis))
-        blocks.replace(map_batches(blocks.rows, partial(_move_blocks, shared, rules.passes, step, stride), _MOVES))
+        blocks.replace(map_batches(blocks.rows, partial(_move_blocks, shared, rules.passes, mixture), _MOVES))
         shared.destroy()
         totals = sum_vectors(blocks.rows.select("places", "amounts"), partial(_scatter, size + 2), size + 2) / _UNIT
         direction, (dual_change, loss) = totals[:size], totals[size:]
@@ -106,25 +111,39 @@ def fit_hinge(blocks: LoopTable, scales: np.ndarray, emphasis: np.ndarray, rules
         gap = (lowest - (sum_of_duals - penalty)) / lowest if lowest else 0.0
         if gap <= rules.tolerance:
             break
-        slope, curvature = dual_change - weights @ direction, direction @ direction
-        stride = 1.0 if slope >= curvature else max(slope, 0.0) / (curvature or 1.0)
-        weights, sum_of_duals = weights + stride * direction, sum_of_duals + stride * dual_change
+        proposed_weights = np.vstack([proposed_weights, weights + direction])
+        proposed_sums = np.append(proposed_sums, sum_of_duals + dual_change)
+        mixture = _best_mixture(proposed_weights @ proposed_weights.T, proposed_sums, np.append(mixture, 0.0))
     return Fit(best * scales, gap)
 
 
-def _move_blocks(shared: Broadcast, passes: int, step: int, stride: float, batch: pa.RecordBatch) -> Columns:
-    """Take ``stride`` of each block's last move, and propose its next.
+def _best_mixture(products: np.ndarray, sums: np.ndarray, shares: np.ndarray) -> np.ndarray:
+    """Raise the dual value by shifting ``shares`` from the least useful proposal to the most useful, again and again.
+
+    ``products`` are the inner products of the proposals' weights. Any mixture keeps every variable within its bounds.
+    """
+    for _ in range(_MIXING_STEPS):
+        slopes = sums - products @ shares
+        gainer, loser = slopes.argmax(), np.where(shares > 0, slopes, np.inf).argmin()
+        if (slope := slopes[gainer] - slopes[loser]) <= 0:
+            break
+        curvature = products[gainer, gainer] + products[loser, loser] - 2 * products[gainer, loser]
+        shift = shares[loser] if slope >= curvature * shares[loser] else slope / curvature
+        shares[[gainer, loser]] += shift, -shift
+    return shares
+
+
+def _move_blocks(shared: Broadcast, passes: int, mixture: np.ndarray, batch: pa.RecordBatch) -> Columns:
+    """Start each block from this ``mixture`` of its proposals, and add its next one.
 
     The ``amounts`` are the changes of the weights at ``places``; two more places hold the change in the sum of the
     dual variables, and the cost of the loss before the move.
     """
     (weights, scales, class_costs), rows = shared.value, []
     for row in range(batch.num_rows):
-        block, draw = Block.at(batch, row), np.random.default_rng(step)
-        duals, costs = np.zeros(len(block.signs)), class_costs[block.signs.clip(min=0)]
-        if step:
-            duals, proposed = (np.frombuffer(batch[name][row].as_py()) for name in ("duals", "proposed"))
-            duals = duals + stride * (proposed - duals)
+        block, draw = Block.at(batch, row), np.random.default_rng(len(mixture) - 1)
+        earlier = np.frombuffer(batch["proposals"][row].as_py()) if len(mixture) > 1 else np.zeros(len(block.signs))
+        duals, costs = mixture @ earlier.reshape(len(mixture), -1), class_costs[block.signs.clip(min=0)]
         terms = weights * scales
         loss = costs @ (1 - block.signs * row_sums(terms[block.features], block.offsets)).clip(min=0)
         visits = np.concatenate([draw.permutation(len(duals)) for _ in range(passes)])
@@ -133,7 +152,7 @@ def _move_blocks(shared: Broadcast, passes: int, step: int, stride: float, batch
         change = np.bincount(block.features, pulls, len(scales)) * scales
         amounts = np.rint(np.append(change, [(proposed - duals).sum(), loss]) * _UNIT).astype(np.int64)
         places = np.flatnonzero(amounts).astype(np.uint32)
-        rows.append([array.tobytes() for array in (duals, proposed, places, amounts[places])])
+        rows.append([array.tobytes() for array in (np.append(earlier, proposed), places, amounts[places])])
     return *batch.select(Block._fields).columns, *zip(*rows)
 
 
