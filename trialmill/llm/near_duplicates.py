@@ -31,6 +31,7 @@ from trialmill.llm.icws import Sampler
 from trialmill.llm.tasks import Columns, map_groups, store
 from trialmill.llm.words import folded_words
 from trialmill.operators.graph import connected_components
+from trialmill.operators.skew import salted_join
 
 # ``bag`` is a fingerprint of a text's shingles. Only one row of a bag in each block has the columns after it.
 _PROFILES = (
@@ -82,13 +83,9 @@ def classify_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     profiled = with_corpus_counts(texts(docs), partial(_profile, similarity, docs.count()), _PROFILES)
     profiled = store(profiled.withColumn("serial", F.monotonically_increasing_id()), "profiles")
     components = connected_components(_links(profiled.where(F.col("size") > 0), similarity)).toDF("bag", "component")
-    members = profiled.join(components, "bag", "left").select(
-        F.coalesce("component", "bag").alias("component"),
-        F.struct(F.isnull("doc_id").alias("last"), "doc_id", "text_hash", "serial").alias("row"),
-    )
-    classes = members.groupBy("component").agg(F.min("row").alias("first"), F.count("*").alias("rows"))
-    first = F.coalesce("first", "row")
-    return members.join(store(classes.where(F.col("rows") > 1), "classes"), "component", "left").select(
+    row = F.struct(F.isnull("doc_id").alias("last"), "doc_id", "text_hash", "serial")
+    members, first = profiled.select("bag", row.alias("row")), F.coalesce("first", "row")
+    return members.join(store(_shared_classes(members, components), "classes"), "bag", "left").select(
         "row.doc_id",
         first["doc_id"].alias("class_id"),
         F.coalesce("rows", F.lit(1)).alias("class_size"),
@@ -102,6 +99,20 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return only_kept(docs, classify_duplicates(docs, similarity))
 
 
+def _shared_classes(members: DataFrame, components: DataFrame) -> DataFrame:
+    """The ``first`` row and the number of ``rows`` of each ``bag``'s class, if that has several rows.
+
+    Exact copies are counted before any join. An earlier join could gather them in one task, whose output adaptive
+    execution cannot split again.
+    """
+    bags = members.groupBy("bag").agg(F.min("row").alias("first"), F.count("*").alias("rows"))
+    shared = store(bags.join(components, "bag", "left").where("rows > 1 OR component IS NOT NULL"), "shared-bags")
+    linked = shared.dropna(subset="component")
+    classes = linked.groupBy("component").agg(F.min("first").alias("first"), F.sum("rows").alias("rows"))
+    of_linked = salted_join(linked.select("bag", "component"), classes, ["component"], ["bag"])
+    return shared.where(F.isnull("component")).unionByName(of_linked).drop("component")
+
+
 def _profile(similarity: Similarity, n_docs: int, block: pa.RecordBatch):
     """Name each text's distinct shingles. Given their frequencies, describe the texts that may have a near copy."""
     shingles, offsets = folded_words(block["text"]).shingles(similarity.shingle_words)
