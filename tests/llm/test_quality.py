@@ -9,13 +9,12 @@ from random import Random
 
 import pyarrow as pa
 import pytest
-import xxhash
 
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, prose, words
 from tests.support import assert_rows, data_dir, rows_of
 from trialmill.llm import exchange
 from trialmill.llm.kneser_ney import discounts
-from trialmill.llm.quality import QualityRules, assess_quality, drop_low_quality, word_classes
+from trialmill.llm.quality import QualityRules, _families, assess_quality, drop_low_quality, word_classes
 from trialmill.llm.words import Words, split_words
 
 WITH_LANGUAGE = "doc_id bigint, text string, lang string"
@@ -67,27 +66,33 @@ def test_the_default_rules_equal_the_textbook_models_of_the_distinct_texts_and_t
     draw, rules = Random(5), QualityRules()
     rows = [(number, prose(draw, 5), "en" if number > 3 else "de") for number in range(40)]
     classes = [list(map(str, word_classes(split_words(pa.array([text]))))) for _, text, _ in rows]
-    buckets = [
-        [f"{lang} {xxhash.xxh3_64_intdigest(word.encode()) % rules.word_buckets}" for word in text.split()]
-        for _, text, lang in rows
-    ]
+    folds = _families(split_words(pa.array([text for _, text, _ in rows]))) % 2
+    vocabulary = [[f"{lang} {word}" for word in text.split()] for _, text, lang in rows]
+    counted, asked = (
+        [[f"{fold} {word}" for word in text] for fold, text in zip(each, vocabulary)] for each in (folds, 1 - folds)
+    )
     assessed = assess_quality(docs([*rows, *[rows[7]] * 30, (99, *rows[8][1:])], WITH_LANGUAGE))
     found = {row["doc_id"]: row for row in assessed.toArrow().to_pylist()}
 
     def quantile(values, level):
         return sorted(values)[math.ceil(level * len(values)) - 1]
 
-    models = ("", classes, 3, rules.band, 10), ("word_", buckets, 1, rules.word_band, 0)
-    for model, texts, order, width, prior in models:
-        padded, probability = textbook_model(texts, order)
+    models = [
+        ("", classes, classes, 3, rules.band, 10),
+        ("word_", counted, asked, 3, rules.word_band, 0),
+        ("vocabulary_", vocabulary, vocabulary, 1, rules.word_band, 0),
+    ]
+    for model, learnt, scored, order, width, prior in models:
+        (_, probability), (padded, _) = textbook_model(learnt, order), textbook_model(scored, order)
         grams = [[tuple(text[at : at + order]) for at in range(len(text) - order + 1)] for text in padded]
         logs = [-sum(math.log10(probability(gram)) for gram in each) / len(each) for each in grams]
         for number, _, lang in rows:
             own = logs[:4] if lang == "de" else logs[4:]
             trust = len(own) / (len(own) + prior)
             low, high = (trust * quantile(own, level) + (1 - trust) * quantile(logs, level) for level in (0.5, 0.9))
+            lower_end = 1 if model == "word_" else 10**low / width
             assert found[number][f"{model}perplexity"] == pytest.approx(10 ** logs[number])
-            assert found[number][f"{model}band_low"] == pytest.approx(10**low / width, rel=0.002)
+            assert found[number][f"{model}band_low"] == pytest.approx(lower_end, rel=0.002)
             assert found[number][f"{model}band_high"] == pytest.approx(10**high * width, rel=0.002)
 
 
@@ -100,6 +105,16 @@ def test_letter_noise_in_the_shape_of_prose_goes_and_so_does_junk_alone_in_its_l
     assert kept.count((-1,)) <= 2 and (-2,) not in kept and len(kept) > 0.8 * len(rows)
 
 
+def test_known_words_in_the_right_rhythm_go_if_their_order_is_strange(docs):
+    draw = Random(7)
+    vocabulary = sorted({word for word in words(draw, 3000) if len(word) == 6})[:240]
+    phrases = [vocabulary[at : at + 4] for at in range(0, len(vocabulary), 4)]
+    texts = [[word for phrase in draw.sample(phrases, 20) for word in phrase] for _ in range(100)]
+    texts.append(draw.sample(texts[0], len(texts[0])))
+    assessed = assess_quality(docs([(n, " ".join(text), "en") for n, text in enumerate(texts)], WITH_LANGUAGE))
+    assert_rows(assessed.where("NOT kept").select("doc_id", "base_failed"), [(100, False)])
+
+
 def test_plain_measures(docs):
     twenty_percent = "a b c d e a b c d e " + " ".join(map(str, range(10, 50)))
     cases = {

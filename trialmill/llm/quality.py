@@ -1,9 +1,11 @@
-"""Rejecting junk by plain rules, and by perplexity under two n-gram models of the corpus itself.
+"""Rejecting junk by plain rules, and by perplexity under a Kneser-Ney model of the corpus's own word n-grams.
 
-One model is of word classes: case, length and closing punctuation. Prose keeps a steady rhythm of those, while
-lists, menus, shouting and symbol spam are far more monotonous. The other is of each language's words, and finds
-text that has the shape of prose but not its vocabulary. A family of copies counts once in both, so that no text
-becomes likely by being repeated.
+The model has every word and n-gram of each language. Any text is likely under counts that include it, so the corpus
+is dealt into two folds, and each is scored by the n-grams of the other.
+
+High perplexity marks strange words and strange word order. Low perplexity may only mean that a text has a copy, so
+monotony is left to two small models: one of single words, and one of the rhythm of case, length and punctuation,
+which lists, menus, shouting and symbol spam lack. A family of copies counts once in all three.
 """
 
 from __future__ import annotations
@@ -30,7 +32,7 @@ _LETTERS, _CLOSER = r"[\p{L}\p{M}\p{N}]+", r"""[\p{Pe}\p{Pf}"']?"""
 _PROSE_WORD = rf"""^[\p{{Ps}}\p{{Pi}}"'¿¡]?{_LETTERS}([-'’.,]{_LETTERS})*{_CLOSER}[.,;:!?…。।]?{_CLOSER}$"""
 _LONGEST_CLASS = 12
 _BINS_PER_DECADE = 1000
-_DESCRIBED = "family bigint, lang string, text_hash bigint, tokens binary, buckets binary"
+_DESCRIBED = "family bigint, lang string, text_hash bigint, tokens binary, words binary"
 _MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 
@@ -54,12 +56,12 @@ class QualityRules:
     """What a document must meet.
 
     It needs ``min_words``, of which at most ``max_repeat_percent`` stand in five-word runs that it repeats.
-    Its perplexity must lie in its language's band, which reaches from the language's median divided by
-    ``band`` to its ninth decile times ``band``. That model has n-grams of ``order`` ``tokens``. Rhythm is much the
-    same in all languages, so the band of all texts together weighs in like ``pooled_texts`` of the language's own.
+    Its perplexity under n-grams of ``word_order`` words must lie in its language's band, which ends at the
+    language's ninth decile times ``word_band``. So must that of its vocabulary, taken word by word, whose band
+    also has a lower end: the language's median divided by ``word_band``.
 
-    Its perplexity under n-grams of ``word_order`` words must likewise lie within ``word_band``. Each language's
-    words are hashed into ``word_buckets`` tokens, so the vocabulary does not grow with the corpus.
+    The perplexity of its rhythm, under n-grams of ``order`` ``tokens``, must likewise lie within ``band``. Rhythm is
+    much the same in all languages, so the band of all texts together weighs in like ``pooled_texts`` of its own.
     """
 
     min_words: int = 10
@@ -69,19 +71,25 @@ class QualityRules:
     tokens: Callable[[Words], np.ndarray] = word_classes
     pooled_texts: int = 10
     word_band: float = 4.0
-    word_order: int = 1
-    word_buckets: int = 1 << 16
+    word_order: int = 3
+
+    @property
+    def orders(self) -> tuple[int, int, int]:
+        """The orders of the models of rhythm, word n-grams and vocabulary."""
+        return self.order, self.word_order, 1
 
     def symbols(self, words: Words) -> list[np.ndarray]:
-        """Every word's token and its bucket, each in a narrow type."""
-        buckets = hash_strings(words.distinct) % np.uint64(self.word_buckets)
-        return [self.tokens(words), buckets.astype(np.min_scalar_type(self.word_buckets - 1))[words.indices]]
+        """Every word's token and its hash."""
+        return [self.tokens(words), words.hashes()]
 
-    def ngrams(self, symbols: Sequence[np.ndarray], offsets: np.ndarray, languages: pa.Array) -> list[NGrams]:
-        """The texts' n-grams for the two models."""
-        tokens, buckets = (each.astype(np.uint64) for each in symbols)
-        buckets += np.repeat(hash_strings(languages.fill_null("\0")), np.diff(offsets))
-        return [NGrams.of(mix(tokens), offsets, self.order), NGrams.of(mix(buckets), offsets, self.word_order)]
+    def ngrams(
+        self, symbols: Sequence[np.ndarray], offsets: np.ndarray, languages: pa.Array, folds: np.ndarray
+    ) -> list[NGrams]:
+        """The texts' n-grams for the three models. Languages share no words, and ``folds`` no word n-grams."""
+        (tokens, hashes), lengths = symbols, np.diff(offsets)
+        words = mix(hashes + np.repeat(hash_strings(languages.fill_null("\0")), lengths))
+        streams = mix(tokens.astype(np.uint64)), mix(words + np.repeat(folds.astype(np.uint64), lengths)), words
+        return [NGrams.of(stream, offsets, order) for stream, order in zip(streams, self.orders)]
 
 
 def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
@@ -105,17 +113,22 @@ def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Dat
             perplexities = [10 ** (-each / (words.counts + 1)) for each in log_probabilities]
             return batch["doc_id"], batch["text_hash"], batch["lang"], *perplexities, *_measure(batch["text"], words)
 
-        return rules.ngrams(rules.symbols(words), words.offsets, batch["lang"]), finish
+        other_folds = 1 - _families(words) % 2
+        return rules.ngrams(rules.symbols(words), words.offsets, batch["lang"], other_folds), finish
 
     measures = ", ".join(f"{name} bigint" for name in _MEASURES)
-    schema = f"doc_id bigint, text_hash bigint, lang string, perplexity double, word_perplexity double, {measures}"
+    models = ("", rules.band, rules.pooled_texts), ("word_", rules.word_band, 0), ("vocabulary_", rules.word_band, 0)
+    scores = ", ".join(f"{model}perplexity double" for model, *_ in models)
+    schema = f"doc_id bigint, text_hash bigint, lang string, {scores}, {measures}"
     scored = apply_models(_estimate_models(rows, rules), rows, prepare, schema)
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     scored = store(scored.withColumn("base_failed", (F.col("n_words") < rules.min_words) | repetitive), "scored")
     judged, kept, figures = scored, ~F.col("base_failed"), []
-    for model, width, pooled_texts in ("", rules.band, rules.pooled_texts), ("word_", rules.word_band, 0):
+    for model, width, pooled_texts in models:
         perplexity, low, high = (model + name for name in ("perplexity", "band_low", "band_high"))
         bands = _bands(scored.where(~F.col("base_failed")), perplexity, width, pooled_texts).toDF("language", low, high)
+        if model == "word_":
+            bands = bands.withColumn(low, F.lit(1.0))
         judged = judged.join(store(bands, "bands"), F.col("lang").eqNullSafe(F.col("language")), "left")
         judged, kept = judged.drop("language"), kept & F.col(perplexity).between(F.col(low), F.col(high))
         figures += perplexity, low, high
@@ -159,11 +172,11 @@ def _families(words: Words) -> np.ndarray:
 
 
 def _estimate_models(rows: DataFrame, rules: QualityRules) -> list[KneserNey]:
-    """Count the n-grams of every family for both models, in its member with the lowest hash.
+    """Count the n-grams of every family for all models, in its member with the lowest hash.
 
-    Families meet as packed symbols, three bytes to a word, and each task sends only one member of each.
+    Families meet as packed symbols, and each task sends only one member of each.
     """
-    orders = rules.order, rules.word_order
+    orders = rules.orders
     kinds = [each.dtype for each in rules.symbols(split_words(pa.array(["x"])))]
     names = [f"token{place}" for place in range(max(orders))]
 
@@ -173,9 +186,9 @@ def _estimate_models(rows: DataFrame, rules: QualityRules) -> list[KneserNey]:
         return _families(words), batch["lang"], batch["text_hash"], *packed
 
     def count(batch: pa.RecordBatch) -> Columns:
-        (tokens, offsets), (buckets, _) = map(unpack, (batch["tokens"], batch["buckets"]), kinds)
-        tables = []
-        for model, grams in enumerate(rules.ngrams([tokens, buckets], offsets, batch["lang"])):
+        (tokens, offsets), (hashes, _) = map(unpack, (batch["tokens"], batch["words"]), kinds)
+        folds, tables = batch["family"].to_numpy() % 2, []
+        for model, grams in enumerate(rules.ngrams([tokens, hashes], offsets, batch["lang"], folds)):
             padded = np.pad(grams.distinct.view(np.int64), ((0, 0), (0, len(names) - orders[model])))
             tables.append([np.full(len(padded), model), *padded.T, np.bincount(grams.indices)])
         return np.hstack(tables)
