@@ -68,3 +68,12 @@ def test_an_end_tag_in_an_odd_place_misleads_nothing(spark, tmp_path, configure)
     bodies["not utf-8"] = f"<trials>{trial(1)}{trial(2)}</trials>".encode("latin-1")
     bodies["entities"] = f'<!DOCTYPE trials [<!ENTITY e "x">]><trials>{trial(1)}{trial(2, "&e;")}</trials>'.encode()
     assert_read_like_whole_files(spark, tmp_path, bodies, own_entities=["entities"])
+
+
+def test_small_files_share_tasks_and_leave_few_intermediate_files(spark, tmp_path, configure, monkeypatch):
+    configure({"spark.sql.files.maxPartitionBytes": "4m"})
+    cores, materialize, stored = spark.sparkContext.defaultParallelism, xml_folder.materialize, {}
+    monkeypatch.setattr(xml_folder, "materialize", lambda rows, name: stored.setdefault(name, materialize(rows, name)))
+    bodies = {f"{number}.xml": f"<trials>{trial(number)}{trial(0)}</trials>".encode() for number in range(5 * cores)}
+    assert_read_like_whole_files(spark, tmp_path, bodies)
+    assert len(stored["xml-pieces"].inputFiles()) <= cores

@@ -37,6 +37,7 @@ ORIGINS = "study_origins"
 _END_OF_TRIAL = "</trial>"
 _END_OF_ROOT = r"</trials\s*>|<trials(\s[^<]*)?/>"
 _TRIAL_COLUMNS = ("registry_id", *EXPORT_COLUMNS)
+_TASK_BYTES = 8 << 20
 
 
 class Downloads(NamedTuple):
@@ -73,13 +74,15 @@ def read_downloads(spark: SparkSession, folder: str) -> Downloads:
     lines = spark.read.text(folder, lineSep=_END_OF_TRIAL, recursiveFileLookup=True)
     place = "_metadata.file_path", "_metadata.file_size", "_metadata.file_block_start"
     pieces, line = lines.select(*place, "value").toDF("file", "size", "block", "text"), F.monotonically_increasing_id()
-    parsed = materialize(_parse_pieces(pieces.withColumn("line", line)), "xml-pieces")
+    parsed = materialize(_parse_pieces(pieces.coalesce(_most_tasks(lines)).withColumn("line", line)), "xml-pieces")
     blocks = materialize(_summarize_blocks(parsed), "xml-blocks")
     files, counts = materialize_counting(_judge_files(blocks), "xml-files", doubtful=F.count_if("doubtful"))
 
     in_order = Window.partitionBy("file").orderBy("block")
     shift = F.sum("rows").over(in_order) - F.col("rows") - F.col("first_serial") + 1
     shifts = blocks.join(files.where("sound"), "file", "left_semi").select("file", "block", shift.alias("shift"))
+    # Stored, the shifts have a true size. Spark would otherwise broadcast the trials to the one task that has them.
+    shifts = materialize(shifts, "xml-shifts")
     trials = parsed.where("has_trial").join(shifts, ["file", "block"]).withColumn("trial_no", F.expr("serial + shift"))
     refused = files.where("NOT sound AND NOT doubtful").select("file", "reason")
     trials = trials.select("file", "trial_no", *_TRIAL_COLUMNS)
@@ -94,6 +97,12 @@ def read_downloads(spark: SparkSession, folder: str) -> Downloads:
     return Downloads(trials.select(src_row.alias("src_row"), *_TRIAL_COLUMNS), refused)
 
 
+def _most_tasks(lines: DataFrame) -> int:
+    """As many tasks as the files' bytes call for. Spark alone would start one for every few dozen files."""
+    size = int(lines._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return max(size // _TASK_BYTES + 1, lines.sparkSession.sparkContext.defaultParallelism)
+
+
 def _parse_pieces(pieces: DataFrame) -> DataFrame:
     """One row per trial, or one for a piece without any. A ``serial`` counts the rows of a block without gaps."""
     text = F.col("text")
