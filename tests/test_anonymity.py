@@ -65,6 +65,15 @@ def test_groups_are_those_of_plain_recursion_however_many_tasks_share_a_part(tab
     assert_rows(groups.select("record_id", "part"), groups_by_recursion(rows, 3))
 
 
+def test_a_task_holds_one_sort_however_many_cuts_it_makes(table):
+    draw = Random(3)
+    rows = [(number, draw.choice("abcdef"), draw.randrange(100)) for number in range(515)]
+    records = table(rows, "record_id bigint, org_name string, enrollment int")
+    groups = mondrian_groups(records, "record_id", IDENTIFYING, 2)
+    assert groups._jdf.queryExecution().executedPlan().toString().count("- Sort [") == 1
+    assert_rows(groups.select("record_id", "part"), groups_by_recursion(rows, 2))
+
+
 def test_the_copy_has_only_bounds_and_status_and_equal_groups_are_one_class(table, target):
     rows = [(number, "A", 7, "COMPLETED", "Ada") for number in range(6)]
     rows += [(6, None, 7, None, "Bo"), (7, "B", 9, "UNKNOWN", "Cy")]

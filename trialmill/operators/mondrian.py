@@ -3,14 +3,16 @@
 A part is halved again and again, each time along the column in which it spans the most rows of the whole table.
 Cuts may go through equal values and fall on multiples of the group size, so no group is larger than it must be.
 
-Large parts are sorted by many tasks together. Once every part fits one task, a single shuffle serves all the
-remaining cuts. The groups are the same either way.
+Large parts are sorted by many tasks together. Once every part fits one task, that task makes all its
+remaining cuts on one array of ranks, so its memory does not grow with their number. The groups are the same either way.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,12 +33,10 @@ def mondrian_groups(
     whole = {"part": F.lit(0).cast("bigint"), "size": F.lit(n_rows).cast("bigint")}
     parts, sizes = materialize(_ranks(rows, key, columns, n_rows).withColumns(whole), "ranks"), {n_rows}
     while max(sizes) >= 2 * size:
-        if max(sizes) > task_rows:
-            numbered = _number_across_tasks(parts, len(columns))
-        else:
-            if "task" not in parts.columns:
-                parts = parts.withColumn("task", F.col("part")).repartition("task")
-            numbered = _number_within_tasks(parts, len(columns))
+        if max(sizes) <= task_rows:
+            parts = _cut_within_tasks(parts, size)
+            break
+        numbered = _number_across_tasks(parts, len(columns))
         lower_half = F.expr(f"size DIV {2 * size} * {size}")
         is_upper = F.col("position") > lower_half
         halves = {
@@ -91,16 +91,29 @@ def _number_across_tasks(parts: DataFrame, n_columns: int) -> DataFrame:
     return sequence_within(placed, ["part"], ["place", "row"], ["row"])
 
 
-def _number_within_tasks(parts: DataFrame, n_columns: int) -> DataFrame:
-    in_order = Window.partitionBy("task", "part").orderBy(_place(), "row")
-    chosen = parts.withColumn("widest", _widest(n_columns, over="OVER (PARTITION BY task, part)"))
-    return chosen.withColumn("position", F.row_number().over(in_order))
+def _cut_within_tasks(parts: DataFrame, size: int) -> DataFrame:
+    """Cut each part down to its groups. The function is local, so that executors need not import this library."""
 
+    def cut(part: pa.Table) -> pa.Table:
+        ranks = (part[name].combine_chunks().flatten().to_numpy() for name in ("below", "through"))
+        middles, serials = sum(ranks).reshape(len(part), -1), part["serial"].to_numpy()
+        order, edges = np.arange(len(part)), np.array([0, len(part)])
+        while (sizes := np.diff(edges)).max() >= 2 * size:
+            starts, placed = edges[:-1], middles[order]
+            widest = (np.maximum.reduceat(placed, starts) - np.minimum.reduceat(placed, starts)).argmax(axis=1)
+            order = order[np.lexsort([serials[order], middles[order, widest.repeat(sizes)], starts.repeat(sizes)])]
+            edges = np.union1d(edges, starts + sizes // (2 * size) * size)
+        groups = pa.array(part["part"][0].as_py() + edges[:-1].repeat(sizes), pa.int64())
+        return part.select(["row", "below", "through"]).take(order).append_column("part", groups)
 
-def _widest(n_columns: int, over: str = "") -> Column:
+    numbered = parts.withColumn("serial", F.row_number().over(Window.partitionBy("part").orderBy("row")))
+    return numbered.groupBy("part").applyInArrow(cut, parts.select("row", "below", "through", "part").schema)
+
+
+def _widest(n_columns: int) -> Column:
     """Aggregate: the first column whose values lie furthest apart in rank. Equal values share their middle rank."""
     middles = [f"below[{number}] + through[{number}]" for number in range(n_columns)]
-    spans = [f"(min({middle}) {over} - max({middle}) {over}, {number})" for number, middle in enumerate(middles)]
+    spans = [f"(min({middle}) - max({middle}), {number})" for number, middle in enumerate(middles)]
     return F.expr(f"array_min(array({', '.join(spans)})).col2")
 
 
