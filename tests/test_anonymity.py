@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_rows, rows_of
 from trialmill.delivery import anonymity
+from trialmill.operators import diversity
 from trialmill.operators.constraints import ConstraintError
 from trialmill.operators.diversity import diverse_groups
 from trialmill.operators.mondrian import mondrian_groups
-from trialmill.operators.skew import HOT_KEY_ROWS
+from trialmill.operators.skew import HOT_KEY_ROWS, salted_join
 from trialmill.sources.scratch import materialize
 from trialmill.sources.store import open_store
 
@@ -115,6 +116,21 @@ def test_diverse_classes_are_those_of_plain_recursion(table, configure, min_valu
     assert_rows(diverse_groups(members, "status", min_values, 3, len(IDENTIFYING)), expected)
 
 
+def test_many_tasks_unfold_the_groups_into_the_levels_of_the_tree(spark, table, monkeypatch):
+    tasks = []
+
+    def join(rows, *more):
+        tasks.append(rows.rdd.getNumPartitions())
+        return salted_join(rows, *more)
+
+    monkeypatch.setattr(diversity, "salted_join", join)
+    cores = spark.sparkContext.defaultParallelism
+    rows = [(number // 2 * 2, [number], [number + 1], "AB"[number % 2]) for number in range(20 * cores)]
+    members = table(rows, "part bigint, below array<bigint>, through array<bigint>, status string")
+    assert_rows(diverse_groups(members, "status", 2, 2, 1), [(part, part) for part, *_ in rows[::2]])
+    assert tasks == [cores, cores]
+
+
 def test_a_table_with_one_status_has_no_diverse_copy(table, target):
     alike = table([(number, "A", number, "COMPLETED" if number % 2 else None, None) for number in range(6)], RECORDS)
     published, _ = anonymity.anonymize(alike, 2, target, identifying=IDENTIFYING, diversity=anonymity.Diversity(2))

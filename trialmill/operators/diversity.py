@@ -17,6 +17,8 @@ from trialmill.operators.mondrian import enclosing_parts
 from trialmill.operators.skew import salted_join
 from trialmill.sources.scratch import materialize
 
+_TASK_ROWS = 100_000
+
 
 def diverse_groups(members: DataFrame, sensitive: str, min_values: int, size: int, n_columns: int) -> DataFrame:
     """Each ``part`` with the ``merged_part`` in which it meets at least ``min_values`` values of ``sensitive``.
@@ -25,13 +27,16 @@ def diverse_groups(members: DataFrame, sensitive: str, min_values: int, size: in
     column added. Null hides nothing and so is no value. If the whole table has too few values, there are no rows.
     """
     n_rows = members.count()
+    # Each row of these small tables becomes one per level of the tree, which Spark cannot tell from their sizes.
+    n_tasks = max(n_rows // _TASK_ROWS, members.sparkSession.sparkContext.defaultParallelism)
     cells = members.groupBy("part", F.col(sensitive).alias("value")).agg(_box(n_columns, F.count("*")))
-    cells = materialize(cells, "cells")
+    cells = materialize(cells, "cells").repartitionByRange(n_tasks, "part")
     parts = materialize(_judge_parts(cells, min_values, n_columns, n_rows, size), "judged-parts")
 
     diverse = parts.where("is_diverse")
     halved = diverse.select(F.col("parent").alias("node"))
     seeds = materialize(diverse.join(halved, "node", "left_anti").select("node", "box"), "seeds")
+    seeds = seeds.repartition(n_tasks, "node")
     strays = materialize(parts.where("NOT is_diverse").join(diverse, "parent", "left_semi"), "strays")
     above_seed = F.explode(enclosing_parts(F.col("node.first"), n_rows, size))
     offers = seeds.select(F.col("node.first").alias("seed"), F.col("box").alias("seed_box"), above_seed.alias("parent"))
