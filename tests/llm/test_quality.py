@@ -9,6 +9,7 @@ from random import Random
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, prose, words
 from tests.support import assert_rows, data_dir, rows_of
@@ -115,6 +116,36 @@ def test_known_words_in_the_right_rhythm_go_if_their_order_is_strange(docs):
     assert_rows(assessed.where("NOT kept").select("doc_id", "base_failed"), [(100, False)])
 
 
+def test_scores_do_not_depend_on_blocks_shards_and_passes(docs, configure):
+    draw = Random(8)
+    rows = [(number, prose(draw, number % 9), draw.choice(["en", "de", None])) for number in range(120)]
+    rows += [(number + 200, text, lang) for number, text, lang in rows[:30]]
+    expected = sorted(rows_of(assess_quality(docs(rows, WITH_LANGUAGE).coalesce(1))))
+    block_bytes = sum(len(text) for _, text, _ in rows) // 24
+    configure({exchange.BLOCK_BYTES: str(block_bytes), "spark.sql.execution.arrow.maxRecordsPerBatch": "5"})
+    for row, wanted in zip(sorted(rows_of(assess_quality(docs(rows, WITH_LANGUAGE)))), expected, strict=True):
+        assert row == tuple(pytest.approx(cell, rel=1e-12) if isinstance(cell, float) else cell for cell in wanted)
+
+
+def test_stored_tables_stay_smaller_than_the_text_even_if_all_trigrams_differ(docs, tmp_path, monkeypatch):
+    draw, sizes = Random(9), []
+    vocabulary = [f"word{number}" for number in range(2000)]
+    rows = [(number, " ".join(draw.choices(vocabulary, k=1000)), "en") for number in range(150)]
+
+    def measured(write):
+        def run(*args):
+            write(*args)
+            sizes.append(sum(path.stat().st_size for path in tmp_path.rglob("*.parquet")))
+
+        return run
+
+    monkeypatch.setattr("trialmill.sources.scratch.shared_folder", lambda _: str(tmp_path))
+    for method in "parquet", "insertInto":
+        monkeypatch.setattr(DataFrameWriter, method, measured(getattr(DataFrameWriter, method)))
+    assert assess_quality(docs(rows, WITH_LANGUAGE)).count() == len(rows)
+    assert 0 < max(sizes) < sum(len(text) for _, text, _ in rows)
+
+
 def test_plain_measures(docs):
     twenty_percent = "a b c d e a b c d e " + " ".join(map(str, range(10, 50)))
     cases = {

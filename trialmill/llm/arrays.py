@@ -75,6 +75,35 @@ def run_offsets(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(changes)
 
 
+def sort_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct hashes in ascending order, the stable order of all places, and the offsets of each hash's run in it.
+
+    Sorting each hash's top bits, last two bits and place as one number is several times as fast as ``argsort``, and
+    seldom leaves anything to mend.
+    """
+    place_bits = len(hashes).bit_length()
+    order = hashes >> np.uint64(place_bits)
+    order &= ~np.uint64(3)
+    order |= hashes.astype(np.uint8) & 3
+    order <<= np.uint64(place_bits)
+    order |= np.arange(len(hashes), dtype=np.min_scalar_type(len(hashes)))
+    order.sort()
+    order &= np.uint64((1 << place_bits) - 1)
+    order = order.view(np.int64)
+    hashes = hashes[order]
+    if np.any(hashes[1:] < hashes[:-1]):
+        mended = np.argsort(hashes, kind="stable")
+        order, hashes = order[mended], hashes[mended]
+    runs = run_offsets(hashes)
+    return hashes[runs[:-1]], order, runs
+
+
+def narrow(numbers: np.ndarray) -> np.ndarray:
+    """Whole numbers in the narrowest signed type that holds them all."""
+    kind = np.min_scalar_type(min(int(numbers.min(initial=0)), -int(numbers.max(initial=0)) - 1))
+    return numbers.astype(kind, copy=False)
+
+
 def pack(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """One binary cell per row, which Spark moves without looking at the single values."""
     values = np.ascontiguousarray(values)

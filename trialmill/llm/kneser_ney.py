@@ -1,116 +1,126 @@
 """An interpolated n-gram model with modified Kneser-Ney smoothing (Chen and Goodman, 1998).
 
-Spark derives the continuation counts, the three discounts of each order and the totals of each context, all by
-aggregation. The model is stored in arrays sorted by hash. An n-gram's entry is its discounted count; a
-context's is its total count and the mass that its discounts set free for the next lower order.
+A model of all n-grams is larger than its corpus, so it is never stored. From the longest n-grams down, each block of
+texts sends its counts to shards, which add them up and send back the sums that the block's own n-grams need. A key is
+sent once per block, so frequent words and contexts burden no task more than rare ones.
 
-Tokens are 64-bit hashes. Each text is preceded by ``order - 1`` start tokens and followed by one end token.
+Each distinct n-gram is also given to one of its blocks to own. In the next step that block alone counts it, for the
+continuation count of its end and among the followers of its context.
+
+Each text is preceded by start tokens and followed by one end token. An n-gram's key is a 63-bit hash, then its fold.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trialmill.llm.arrays import hash_columns, hash_windows, offsets_of, pad_rows, row_sums, spans
-from trialmill.llm.exchange import HashArrays
-from trialmill.llm.tasks import Columns, store
+from trialmill.llm.arrays import narrow, row_sums, run_offsets, sort_hashes
+from trialmill.llm.number_cells import from_cells, to_cells
+from trialmill.llm.tasks import Columns, map_groups, sparing_disk, store
+from trialmill.llm.word_blocks import WordBlocks, words_of
+from trialmill.llm.words import Words
+from trialmill.sources.scratch import bucketed_table
 
-START, END = 0, 1
+START, END = 0, 2
 
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
-
-
-@dataclass(frozen=True)
-class NGrams:
-    """Text ``i`` has the n-grams ``distinct[indices[offsets[i]:offsets[i + 1]]]``, one per token and its end."""
-
-    distinct: np.ndarray
-    indices: np.ndarray
-    offsets: np.ndarray
-
-    @classmethod
-    def of(cls, tokens: np.ndarray, offsets: np.ndarray, order: int) -> NGrams:
-        """From the tokens of all texts in a row."""
-        padded, wider = pad_rows(tokens, offsets, order - 1, 1)
-        padded[wider[1:] - 1] = END
-        counts = np.diff(offsets) + 1
-        starts = spans(wider[:-1], counts)
-        encoded = pa.array(hash_windows(padded, order)[starts]).dictionary_encode()
-        indices, example = encoded.indices.to_numpy(), np.zeros(len(encoded.dictionary), np.int64)
-        example[indices] = starts
-        return cls(padded[example[:, None] + np.arange(order)], indices, offsets_of(counts))
+_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+_BLOCKS_FOR_A_PASS = 3
+_PLACES_AT_ONCE = 1 << 15
+# A tally holds how many n-grams have the counts 1 to 4, how many have more, and the sum of all counts. Single tokens
+# have a second one, of their plain counts.
+_TALLY_SIZE = 6
+_MESSAGES = "shard int, block bigint, first_key bigint, cell binary"
+_REPLIES = "block bigint, length int, shard int, cell binary, owned binary, tally array<bigint>"
+# The reply of this length names the texts that are not counted.
+_LEFT_OUT = 0
 
 
 @dataclass(frozen=True)
 class KneserNey:
-    """A stored model. ``uniform`` is the share of each known token, and of the unknown one, below the unigrams."""
-
-    order: int
-    table: HashArrays
-    uniform: float
-    number: int
+    """A model of ``order`` ``tokens`` in a row: a 64-bit hash for each word, from a block's words and documents.
 
-    @classmethod
-    def estimate(cls, counts: DataFrame, number: int = 0) -> KneserNey:
-        """From one row per distinct n-gram: a column for each of its tokens, then its ``count``.
+    With ``folds``, which gives each document 0 or 1, a text is scored by the n-grams of the other fold.
 
-        Models that are applied together must differ in their ``number``, which keeps their entries apart.
-        """
-        *names, _ = counts.columns
-        entries = []
-        for length in range(len(names), 0, -1):
-            counts, tokens = store(counts, "ngrams"), names[-length:]
-            frequencies = dict(counts.groupBy(F.least("count", F.lit(5)).alias("times")).count().collect())
-            discount = F.element_at(F.lit(list(discounts(frequencies))), F.least("count", F.lit(3)).cast("int"))
-            contexts = counts.groupBy(*tokens[:-1]).agg(F.sum("count").alias("total"), F.sum(discount).alias("freed"))
-            entries += [
-                counts.select(*_entry_key(names, tokens, length), F.col("count") - discount, F.lit(0.0)),
-                contexts.where("total > 0").select(*_entry_key(names, tokens[:-1], -length), "total", "freed"),
-            ]
-            counts = counts.groupBy(*tokens[1:]).count()
-
-        def hashed(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-            *key, first, second = (column.to_numpy() for column in batch.columns)
-            return hash_columns(column.astype(np.uint64) for column in key) ^ number, np.column_stack([first, second])
-
-        rows = reduce(DataFrame.union, entries).toDF("role", *names, "first", "second")
-        return cls(len(names), HashArrays.build(rows, hashed, width=2), 1 / (sum(frequencies.values()) + 1), number)
-
-
-def apply_models(
-    models: Sequence[KneserNey],
-    docs: DataFrame,
-    prepare: Callable[[pa.RecordBatch], tuple[Sequence[NGrams], Callable[[list[np.ndarray]], Columns]]],
-    schema: str,
-) -> DataFrame:
-    """Score the documents with several models in one pass.
-
-    ``prepare`` gives a batch's n-grams for each model, and a function to the result from each model's log10
-    probabilities of the texts.
+    The other settings change no result. A large corpus sends its n-grams of 1, 2 and so on tokens in so many
+    ``passes``, which saves scratch space and costs time; the last number serves for all longer ones. ``few_ngrams``
+    saves time where a block has far fewer distinct n-grams than words.
     """
-    constants = [(model.order, model.uniform, model.number) for model in models]
-
-    def ask(batch: pa.RecordBatch):
-        (all_grams, finish), keys = prepare(batch), []
-        for grams, (order, _, number) in zip(all_grams, constants):
-            roles = [role for length in range(1, order + 1) for role in (length, -length)]
-            keys.append(np.concatenate([_entry_hashes(grams.distinct, role) for role in roles]) ^ number)
 
-        def interpolate(entries: np.ndarray) -> Columns:
-            answers = zip(all_grams, np.split(entries, np.cumsum([len(each) for each in keys])), constants)
-            return finish([_log_probabilities(grams, own, uniform) for grams, own, (_, uniform, _) in answers])
+    order: int
+    tokens: Callable[[Words, pa.StructArray], np.ndarray]
+    folds: Callable[[pa.StructArray], np.ndarray] | None = None
+    passes: Sequence[int] = (1,)
+    few_ngrams: bool = False
 
-        return np.concatenate(keys), interpolate
+    def perplexities(self, blocks: WordBlocks, left_out: DataFrame) -> DataFrame:
+        """``block``, ``place`` and ``perplexity`` of every text, under the counts of all that are not ``left_out``.
 
-    table = HashArrays(reduce(DataFrame.union, [model.table.arrays for model in models]), width=2)
-    return table.apply(docs, ask, schema)
+        ``unigram_perplexity`` is that under a model of order 1 of the same tokens, which has no folds.
+        """
+        spark, tallies = left_out.sparkSession, {}
+
+        def name_places(rows: pa.RecordBatch) -> Columns:
+            places = to_cells([rows["place"].to_numpy()], [0, len(rows)])
+            return rows["block"][:1], [_LEFT_OUT], [0], [None], places, [None]
+
+        def score(block: pa.RecordBatch, replies: pa.RecordBatch) -> Columns:
+            found = _perplexities(_Texts.of(block, self), replies, tallies)
+            return np.full(len(found[0]), block["block"][0].as_py()), np.arange(len(found[0])), *found
+
+        with bucketed_table(spark, _REPLIES, "block", blocks.n_buckets) as table, sparing_disk(spark):
+            map_groups(left_out, ["block"], name_places, _REPLIES).write.insertInto(table)
+            for length in range(self.order, 0, -1):
+                n_passes = min(self.passes[:length][-1], math.ceil(blocks.size / _BLOCKS_FOR_A_PASS))
+                is_earlier = F.col("length") == (length + 1 if length < self.order else _LEFT_OUT)
+                for turn in range(n_passes):
+                    earlier = spark.table(table).where(is_earlier | (F.col("length") == _LEFT_OUT)).drop("cell")
+                    self._exchange(blocks, earlier, length, turn, n_passes).write.insertInto(table)
+            sums = F.array([F.sum(F.get("tally", place)) for place in range(2 * _TALLY_SIZE)])
+            tallies.update(spark.table(table).groupBy("length").agg(sums).where("length > 0").collect())
+            schema = "block bigint, place int, perplexity double, unigram_perplexity double"
+            return store(map_groups(blocks.rows, ["block"], score, schema, beside=spark.table(table)), "perplexities")
+
+    def _exchange(self, blocks: WordBlocks, earlier: DataFrame, length: int, turn: int, n_passes: int) -> DataFrame:
+        """The replies for one range of the keys of this length. Shards are ranges too, so sorted keys are just cut."""
+        n_shards = math.ceil(blocks.size / n_passes)
+        shard_width = -(-(1 << 62) // (n_shards * n_passes)) << 1
+        first, last = (2 * shard_width * n_shards * each for each in (turn, turn + 1))
+
+        def send(block: pa.RecordBatch, replies: pa.RecordBatch) -> Columns:
+            texts = _Texts.of(block, self)
+            uses = texts.counted(replies)
+            weights = uses if length == self.order else texts.owned(replies, length + 1)
+            keys = texts.keys(length)
+            places = np.flatnonzero((keys >= np.uint64(first)) & (keys <= np.uint64(min(last, 1 << 64) - 1)))
+            keys, order, runs = sort_hashes(keys[places])
+            places = places[order]
+            if length == self.order:
+                figures = [_run_sums(uses[places], runs)]
+            else:
+                figures = _continuations(weights[places], np.roll(weights, -1)[places], runs)
+            if length == 1:
+                figures.append(_run_sums(uses[places], runs))
+            shards = (keys >> np.uint64(1)) // np.uint64(shard_width)
+            offsets, keys = run_offsets(shards), keys.view(np.int64)
+            steps = np.diff(keys, prepend=0)
+            steps[offsets[:-1]] = 0
+            sender = np.full(len(offsets) - 1, block["block"][0].as_py())
+            return shards[offsets[:-1]], sender, keys[offsets[:-1]], to_cells([steps, *figures], offsets)
+
+        def reply(messages: pa.RecordBatch) -> Columns:
+            return _add_up(messages.sort_by("block"), length, folded=self.folds is not None)
+
+        messages = map_groups(blocks.rows, ["block"], send, _MESSAGES, beside=earlier)
+        shards = messages.repartitionById(min(n_shards, blocks.n_buckets), "shard")
+        return map_groups(shards, ["shard"], reply, _REPLIES).repartition(blocks.n_buckets, "block")
 
 
 def discounts(frequencies: Mapping[int, int]) -> tuple[float, ...]:
@@ -125,21 +135,176 @@ def discounts(frequencies: Mapping[int, int]) -> tuple[float, ...]:
     return tuple(found.values()) if min(found.values()) > 0 else _FALLBACK_DISCOUNTS
 
 
-def _log_probabilities(grams: NGrams, entries: np.ndarray, uniform: float) -> np.ndarray:
-    probability = np.full(len(grams.distinct), uniform)
-    for gram, context in entries.reshape(grams.distinct.shape[1], 2, -1, 2):
-        total, freed = context.T
-        np.divide(gram[:, 0] + freed * probability, total, out=probability, where=total > 0)
-    return row_sums(np.log10(probability)[grams.indices], grams.offsets)
+@dataclass(frozen=True)
+class _Texts:
+    """The tokens of a block's texts in a row, each text between one start and one end, and each token's fold."""
+
+    tokens: np.ndarray
+    offsets: np.ndarray
+    folds: np.ndarray | None
+
+    @classmethod
+    def of(cls, block: pa.RecordBatch, model: KneserNey) -> _Texts:
+        words, documents = words_of(block), block["documents"].flatten()
+        offsets = words.offsets + 2 * np.arange(len(words.offsets))
+        tokens, is_word = np.zeros(offsets[-1], np.uint64), np.ones(offsets[-1], bool)
+        is_word[offsets[:-1]] = is_word[offsets[1:] - 1] = False
+        tokens[is_word] = model.tokens(words, documents)
+        tokens <<= np.uint64(1)
+        tokens[offsets[1:] - 1] = END
+        texts = cls(tokens, offsets, model.folds and np.repeat(model.folds(documents) == 1, np.diff(offsets)))
+        return _DistinctNGrams.among(texts, model.order) if model.few_ngrams else texts
+
+    def keys(self, length: int) -> np.ndarray:
+        """The key of the n-gram that ends at each place. One without a word is the same in both folds."""
+        keys = self.tokens.copy()
+        for _ in range(length - 1):
+            np.add(keys[:-1] * _MULTIPLIER, self.tokens[1:], out=keys[1:])
+            keys[self.offsets[:-1]] = START
+        if self.folds is not None:
+            keys |= self.folds & (keys > END)
+        return keys
+
+    def counted(self, replies: pa.RecordBatch) -> np.ndarray:
+        """How often the n-gram that ends at each place is to be counted."""
+        is_counted, left_out = np.ones(len(self.offsets) - 1, bool), _cells(replies, _LEFT_OUT, "owned")
+        if len(left_out):
+            is_counted[from_cells(left_out)[0][0]] = False
+        uses = np.repeat(is_counted, np.diff(self.offsets))
+        uses[self.offsets[:-1]] = False
+        return uses
+
+    def owned(self, replies: pa.RecordBatch, length: int) -> np.ndarray:
+        """The whole count of each n-gram that the block owns, at one place where it ends. 0 elsewhere."""
+        (counts,), _ = from_cells(_cells(replies, length, "owned"))
+        order, runs = sort_hashes(self.keys(length))[1:]
+        weights = np.zeros(len(self.tokens), counts.dtype)
+        weights[order[runs[:-1]]] = counts
+        return weights
+
+    def perplexities(self, probabilities: np.ndarray) -> np.ndarray:
+        """Each text's perplexity, from the probability of the token at each place."""
+        logs = np.log10(probabilities)
+        logs[self.offsets[:-1]] = 0
+        return 10 ** (-row_sums(logs, self.offsets) / (np.diff(self.offsets) - 1))
+
+
+@dataclass(frozen=True)
+class _DistinctNGrams(_Texts):
+    """Stands in for the ``whole`` texts with one short text per n-gram, which has each of their places in ``ends``."""
+
+    whole: _Texts
+    ends: np.ndarray
 
+    @classmethod
+    def among(cls, whole: _Texts, length: int) -> _DistinctNGrams:
+        encoded = pa.array(whole.keys(length)).dictionary_encode()
+        indices, examples = encoded.indices.to_numpy(), np.zeros(len(encoded.dictionary), np.int64)
+        examples[indices] = np.arange(len(indices))
+        starts = whole.offsets[whole.offsets.searchsorted(examples, side="right") - 1, None]
+        places = np.hstack([starts, np.maximum(starts, examples[:, None] + np.arange(1 - length, 1))]).ravel()
+        offsets = np.arange(0, len(places) + 1, length + 1)
+        folds = None if whole.folds is None else whole.folds[places]
+        return cls(whole.tokens[places], offsets, folds, whole, (offsets[1:] - 1)[indices])
 
-def _entry_key(names: Sequence[str], used: Sequence[str], role: int) -> list:
-    """The role, which is an n-gram's length or minus that for its context, and the tokens, with 0 for unused ones."""
-    return [F.lit(role), *[name if name in used else F.lit(0) for name in names]]
+    def counted(self, replies: pa.RecordBatch) -> np.ndarray:
+        return np.bincount(self.ends[self.whole.counted(replies)], minlength=len(self.tokens))
 
+    def perplexities(self, probabilities: np.ndarray) -> np.ndarray:
+        return self.whole.perplexities(probabilities[self.ends])
 
-def _entry_hashes(grams: np.ndarray, role: int) -> np.ndarray:
-    """The hash of ``_entry_key`` for the ends of these n-grams."""
-    used = np.zeros(grams.shape[1], bool)
-    used[-abs(role) : None if role > 0 else -1] = True
-    return hash_columns([np.full(len(grams), role).astype(np.uint64), *(grams * used).T])
+
+def _continuations(ending: np.ndarray, following: np.ndarray, runs: np.ndarray) -> list[np.ndarray]:
+    """Figures of each n-gram, from the counts of the longer ones that end with it and that follow it.
+
+    They add up over blocks, and most are 0: the number of its predecessors, how many more followers it has, how many
+    of those come twice, how many come more often, and their uses beyond three each.
+    """
+    parts = ending > 0, following > 0, following == 2, following > 2, following.clip(3) - 3
+    predecessors, followers, *others = (_run_sums(each, runs) for each in parts)
+    return [predecessors, followers - predecessors, *others]
+
+
+def _add_up(messages: pa.RecordBatch, length: int, folded: bool) -> Columns:
+    """Answer each key with the sums that score it. The first block to name it owns it, and gets its count too."""
+    figures, offsets = from_cells(messages["cell"])
+    keys = np.cumsum(figures.pop(0), dtype=np.int64)
+    keys += np.repeat(messages["first_key"].to_numpy() - keys[offsets[:-1]], np.diff(offsets))
+    keys, order, runs = sort_hashes(keys.view(np.uint64))
+    figures = [narrow(_run_sums(each[order], runs)) for each in figures]
+    owned, tally = np.zeros(len(order), figures[0].dtype), _tally(figures[0])
+    if length > 1:
+        owned[order[runs[:-1]]] = figures[0]
+    pairs = np.flatnonzero(keys[:-1] ^ keys[1:] == 1)
+
+    def of_other_fold(sums: np.ndarray) -> np.ndarray:
+        other = sums * (keys <= END)
+        other[pairs], other[pairs + 1] = sums[pairs + 1], sums[pairs]
+        return other
+
+    answers = list(map(of_other_fold, figures) if folded else figures)
+    if length == 1:
+        answers[-1] = uses = figures[-1].astype(np.int64)
+        uses[pairs] = uses[pairs + 1] = uses[pairs] + uses[pairs + 1]
+        tally += _tally(np.delete(uses, pairs))
+    ranks = _ranks(order, runs)
+    cells = to_cells([each[ranks] for each in answers], offsets, by_first=True), to_cells([owned], offsets)
+    lengths, tallies = np.full(len(messages), length), [tally, *[None] * (len(messages) - 1)]
+    return messages["block"], lengths, messages["shard"], *cells, tallies
+
+
+def _tally(counts: np.ndarray) -> list[int]:
+    return [*np.bincount(counts.clip(max=_TALLY_SIZE - 1), minlength=_TALLY_SIZE)[1:], counts.sum(dtype=np.int64)]
+
+
+def _perplexities(texts: _Texts, replies: pa.RecordBatch, tallies: Mapping[int, Sequence[int]]) -> list[np.ndarray]:
+    def look_up(length: int) -> tuple[np.ndarray, list[np.ndarray]]:
+        ranks = _ranks(*sort_hashes(texts.keys(length))[1:])
+        return ranks, from_cells(_cells(replies, length, "cell"), by_first=True)[0]
+
+    grams, figures = look_up(1)
+    of_unigrams = texts.perplexities(_unigram_probabilities(figures.pop(), tallies[1][_TALLY_SIZE:])[grams])
+    probabilities = _unigram_probabilities(figures[0], tallies[1][:_TALLY_SIZE])[grams]
+    for length in sorted(tallies)[1:]:
+        contexts, of_contexts, cuts = np.roll(grams, 1), figures, _cuts(tallies[length])
+        grams, figures = look_up(length)
+        for start in range(0, len(grams), _PLACES_AT_ONCE):
+            some = slice(start, start + _PLACES_AT_ONCE)
+            predecessors, surplus, twice, more, beyond = (each[contexts[some]].astype(float) for each in of_contexts)
+            once, counts = predecessors + surplus - twice - more, figures[0][grams[some]]
+            total, freed = once + 2 * twice + 3 * more + beyond, cuts[1] * once + cuts[2] * twice + cuts[3] * more
+            mass = counts - cuts[counts.clip(max=3)] + freed * probabilities[some]
+            probabilities[some] = np.where(total > 0, mass / total.clip(1), probabilities[some])
+    return [texts.perplexities(probabilities), of_unigrams]
+
+
+def _unigram_probabilities(counts: np.ndarray, tally: Sequence[int]) -> np.ndarray:
+    """What the discounts set free is shared evenly by the known tokens and the unknown one."""
+    (once, twice, *higher, total), cuts = tally, _cuts(tally)
+    kinds = [once, twice, sum(higher)]
+    return (counts - cuts[counts.clip(max=3)] + cuts[1:] @ kinds / (sum(kinds) + 1)) / total
+
+
+def _cuts(tally: Sequence[int]) -> np.ndarray:
+    return np.array([0, *discounts(dict(enumerate(tally[:4], start=1)))])
+
+
+def _cells(replies: pa.RecordBatch, length: int, column: str) -> pa.Array:
+    """What the shards said of a block's n-grams of this length, in the order of their keys."""
+    own = replies.select(["shard", column]).filter(replies["length"].to_numpy() == length)
+    return own.sort_by("shard")[column]
+
+
+def _ranks(order: np.ndarray, runs: np.ndarray) -> np.ndarray:
+    """The number of each place's run."""
+    is_later_start, ranks = np.zeros(len(order), bool), np.empty(len(order), np.int64)
+    is_later_start[runs[1:-1]] = True
+    ranks[order] = np.cumsum(is_later_start)
+    return ranks
+
+
+def _run_sums(values: np.ndarray, runs: np.ndarray) -> np.ndarray:
+    """Like ``row_sums``, but faster for very short rows."""
+    sums = np.zeros(len(values) + 1, np.int64)
+    sums[1:] = values
+    return np.diff(np.cumsum(sums, out=sums)[runs])

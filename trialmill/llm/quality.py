@@ -10,7 +10,7 @@ which lists, menus, shouting and symbol spam lack. A family of copies counts onc
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,10 +19,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trialmill.llm.arrays import mix, owners_of, pack, row_sums, spans, unpack
+from trialmill.llm.arrays import mix, row_sums, sort_hashes, spans, unpack
 from trialmill.llm.documents import texts, without
-from trialmill.llm.kneser_ney import KneserNey, NGrams, apply_models
-from trialmill.llm.tasks import Columns, map_batches, store
+from trialmill.llm.kneser_ney import KneserNey
+from trialmill.llm.tasks import Columns, store
+from trialmill.llm.word_blocks import word_blocks
 from trialmill.llm.words import Words, hash_strings, split_words
 from trialmill.operators.dedup import keep_first
 
@@ -32,8 +33,11 @@ _LETTERS, _CLOSER = r"[\p{L}\p{M}\p{N}]+", r"""[\p{Pe}\p{Pf}"']?"""
 _PROSE_WORD = rf"""^[\p{{Ps}}\p{{Pi}}"'¿¡]?{_LETTERS}([-'’.,]{_LETTERS})*{_CLOSER}[.,;:!?…。।]?{_CLOSER}$"""
 _LONGEST_CLASS = 12
 _BINS_PER_DECADE = 1000
-_DESCRIBED = "family bigint, lang string, text_hash bigint, tokens binary, words binary"
+# For single words, pairs and longer n-grams. The longest go first, while the sums take little scratch space yet.
+_WORD_PASSES = (4, 4, 3)
 _MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+_DESCRIBED = ", ".join(["lang string", *(f"{name} bigint" for name in ["doc_id", "text_hash", "family", *_MEASURES])])
+_PLACE = ["block", "place"]
 
 
 def word_classes(words: Words) -> np.ndarray:
@@ -74,22 +78,12 @@ class QualityRules:
     word_order: int = 3
 
     @property
-    def orders(self) -> tuple[int, int, int]:
-        """The orders of the models of rhythm, word n-grams and vocabulary."""
-        return self.order, self.word_order, 1
-
-    def symbols(self, words: Words) -> list[np.ndarray]:
-        """Every word's token and its hash."""
-        return [self.tokens(words), words.hashes()]
-
-    def ngrams(
-        self, symbols: Sequence[np.ndarray], offsets: np.ndarray, languages: pa.Array, folds: np.ndarray
-    ) -> list[NGrams]:
-        """The texts' n-grams for the three models. Languages share no words, and ``folds`` no word n-grams."""
-        (tokens, hashes), lengths = symbols, np.diff(offsets)
-        words = mix(hashes + np.repeat(hash_strings(languages.fill_null("\0")), lengths))
-        streams = mix(tokens.astype(np.uint64)), mix(words + np.repeat(folds.astype(np.uint64), lengths)), words
-        return [NGrams.of(stream, offsets, order) for stream, order in zip(streams, self.orders)]
+    def models(self) -> tuple[KneserNey, KneserNey]:
+        """The model of rhythm, and that of words, which scores their n-grams and their vocabulary."""
+        return (
+            KneserNey(self.order, lambda words, _: _spread(self.tokens(words)), few_ngrams=True),
+            KneserNey(self.word_order, _words_by_language, _folds, _WORD_PASSES),
+        )
 
 
 def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
@@ -104,25 +98,14 @@ def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Dat
     A null or empty text has no words and fails. Long texts are measured whole. Null is a language of its own.
     Repeated rows and null ids each get their row, an empty table gives none, and other columns are ignored.
     """
-    rows = texts(docs, F.col("lang").cast("string"))
-
-    def prepare(batch: pa.RecordBatch):
-        words = split_words(batch["text"])
-
-        def finish(log_probabilities: list[np.ndarray]) -> Columns:
-            perplexities = [10 ** (-each / (words.counts + 1)) for each in log_probabilities]
-            return batch["doc_id"], batch["text_hash"], batch["lang"], *perplexities, *_measure(batch["text"], words)
-
-        other_folds = 1 - _families(words) % 2
-        return rules.ngrams(rules.symbols(words), words.offsets, batch["lang"], other_folds), finish
-
-    measures = ", ".join(f"{name} bigint" for name in _MEASURES)
     models = ("", rules.band, rules.pooled_texts), ("word_", rules.word_band, 0), ("vocabulary_", rules.word_band, 0)
-    scores = ", ".join(f"{model}perplexity double" for model, *_ in models)
-    schema = f"doc_id bigint, text_hash bigint, lang string, {scores}, {measures}"
-    scored = apply_models(_estimate_models(rows, rules), rows, prepare, schema)
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
-    scored = store(scored.withColumn("base_failed", (F.col("n_words") < rules.min_words) | repetitive), "scored")
+    with word_blocks(texts(docs, F.col("lang").cast("string")), _describe, _DESCRIBED) as blocks:
+        copies = store(_copies(blocks.documents), "copies")
+        rhythm, words = (model.perplexities(blocks, copies) for model in rules.models)
+        words = words.toDF(*_PLACE, "word_perplexity", "vocabulary_perplexity")
+        scored = blocks.documents.join(rhythm.drop("unigram_perplexity"), _PLACE).join(words, _PLACE)
+        scored = store(scored.withColumn("base_failed", (F.col("n_words") < rules.min_words) | repetitive), "scored")
     judged, kept, figures = scored, ~F.col("base_failed"), []
     for model, width, pooled_texts in models:
         perplexity, low, high = (model + name for name in ("perplexity", "band_low", "band_high"))
@@ -141,7 +124,13 @@ def drop_low_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> D
     return without(docs, store(rejected, "rejected"), "lang")
 
 
-def _measure(texts: pa.Array, words: Words) -> list[np.ndarray]:
+def _describe(batch: pa.RecordBatch, words: Words) -> Columns:
+    shingles = words.shingles(_WINDOW_WORDS)
+    measures = _measure(batch["text"], words, shingles)
+    return batch["lang"], batch["doc_id"], batch["text_hash"], _families(words, shingles), *measures
+
+
+def _measure(texts: pa.Array, words: Words, shingles: tuple[np.ndarray, np.ndarray]) -> list[np.ndarray]:
     data, offsets = unpack(words.distinct, np.uint8)
     lines = ([line for line in text.split(b"\n") if line.strip()] for text in texts.cast(pa.binary()).to_pylist())
     return [
@@ -149,58 +138,48 @@ def _measure(texts: pa.Array, words: Words) -> list[np.ndarray]:
         words.total(pc.utf8_length(words.distinct).to_numpy()),
         words.total(row_sums(_IS_SYMBOL[data], offsets)),
         np.array([len(each) - len(set(each)) for each in lines]),
-        row_sums(_is_repeated(words), words.offsets),
+        row_sums(_is_repeated(words, *shingles), words.offsets),
     ]
 
 
-def _is_repeated(words: Words) -> np.ndarray:
-    runs, offsets = words.shingles(_WINDOW_WORDS)
-    distinct = pa.array(runs + owners_of(offsets).view(np.uint64)).dictionary_encode().indices.to_numpy()
-    starts = spans(words.offsets[:-1], np.diff(offsets))[np.bincount(distinct)[distinct] > 1]
+def _is_repeated(words: Words, runs: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    _, order, equal_runs = sort_hashes(runs + np.repeat(mix(offsets[:-1].view(np.uint64)), np.diff(offsets)))
+    uses = np.diff(equal_runs)
+    starts = spans(words.offsets[:-1], np.diff(offsets))[order[np.repeat(uses > 1, uses)]]
     repeated = np.zeros(len(words.indices), bool)
     repeated[starts[:, None] + np.arange(_WINDOW_WORDS)] = True
     return repeated
 
 
-def _families(words: Words) -> np.ndarray:
+def _families(words: Words, shingles: tuple[np.ndarray, np.ndarray] | None = None) -> np.ndarray:
     """The lowest and highest hash of each text's five-word runs in one number, which most of its near copies share."""
-    runs, offsets = words.shingles(_WINDOW_WORDS)
+    runs, offsets = shingles or words.shingles(_WINDOW_WORDS)
     families, filled = np.zeros(len(offsets) - 1, np.uint64), words.counts > 0
     lowest, highest = (extreme.reduceat(runs, offsets[:-1][filled]) for extreme in (np.minimum, np.maximum))
     families[filled] = lowest + mix(highest)
     return families.view(np.int64)
 
 
-def _estimate_models(rows: DataFrame, rules: QualityRules) -> list[KneserNey]:
-    """Count the n-grams of every family for all models, in its member with the lowest hash.
+def _copies(documents: DataFrame) -> DataFrame:
+    """The places of all but each family's member with the lowest hash, which alone is counted."""
+    members = documents.select("family", "lang", "text_hash", *_PLACE)
+    counted = keep_first(members, ["family", "lang"], ["text_hash", *_PLACE])
+    return members.join(counted, _PLACE, "left_anti").select(_PLACE)
 
-    Families meet as packed symbols, and each task sends only one member of each.
-    """
-    orders = rules.orders
-    kinds = [each.dtype for each in rules.symbols(split_words(pa.array(["x"])))]
-    names = [f"token{place}" for place in range(max(orders))]
-
-    def describe(batch: pa.RecordBatch) -> Columns:
-        words = split_words(batch["text"])
-        packed = [pack(symbols, words.offsets) for symbols in rules.symbols(words)]
-        return _families(words), batch["lang"], batch["text_hash"], *packed
-
-    def count(batch: pa.RecordBatch) -> Columns:
-        (tokens, offsets), (hashes, _) = map(unpack, (batch["tokens"], batch["words"]), kinds)
-        folds, tables = batch["family"].to_numpy() % 2, []
-        for model, grams in enumerate(rules.ngrams([tokens, hashes], offsets, batch["lang"], folds)):
-            padded = np.pad(grams.distinct.view(np.int64), ((0, 0), (0, len(names) - orders[model])))
-            tables.append([np.full(len(padded), model), *padded.T, np.bincount(grams.indices)])
-        return np.hstack(tables)
-
-    described = map_batches(rows, describe, _DESCRIBED)
-    schema = ", ".join(f"{name} bigint" for name in ["model", *names, "uses"])
-    counted = map_batches(keep_first(described, ["family", "lang"], ["text_hash"]), count, schema)
-    counts = store(counted.groupBy("model", *names).agg(F.sum("uses").alias("count")), "counts")
-    return [
-        KneserNey.estimate(counts.where(F.col("model") == model).select(*names[:order], "count"), model)
-        for model, order in enumerate(orders)
-    ]
+
+def _spread(tokens: np.ndarray) -> np.ndarray:
+    return mix(np.arange(256, dtype=np.uint64))[tokens] if tokens.dtype == np.uint8 else mix(tokens.astype(np.uint64))
+
+
+def _words_by_language(words: Words, documents: pa.StructArray) -> np.ndarray:
+    """For every word, the sum of its hash and its language's."""
+    hashes = words.hashes()
+    hashes += np.repeat(hash_strings(documents.field("lang").fill_null("\0")), words.counts)
+    return hashes
+
+
+def _folds(documents: pa.StructArray) -> np.ndarray:
+    return documents.field("family").to_numpy() % 2
 
 
 def _bands(scored: DataFrame, perplexity: str, width: float, pooled_texts: int) -> DataFrame:
