@@ -91,6 +91,16 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, docs, tmp_path):
     assert packed.groupBy("sequence_id").sum("length").where("`sum(length)` > 4096").count() == 0
 
 
+def test_the_quality_stage_leaves_the_scratch_space_to_later_stages(spark, docs, tmp_path, monkeypatch):
+    draw, tables = Random(17), spark.sql("SHOW TABLES").count()
+    rows = [(number, prose(draw, 100)) for number in range(100)]
+    monkeypatch.setattr("trialmill.sources.scratch.shared_folder", lambda _: str(tmp_path))
+    assert corpus_pipeline.filter_quality(spark, docs(rows).withColumn("lang", F.lit("en")), "").count() == len(rows)
+    left = sum(path.stat().st_size for path in tmp_path.rglob("*.parquet"))
+    assert 0 < left < sum(len(text) for _, text in rows) / 5
+    assert spark.sql("SHOW TABLES").count() == tables
+
+
 def test_a_stopped_pipeline_resumes_after_its_last_finished_stage(spark, target, monkeypatch):
     calls = []
 
