@@ -24,7 +24,7 @@ from trialmill.llm.documents import texts, without
 from trialmill.llm.kneser_ney import KneserNey
 from trialmill.llm.tasks import Columns, store
 from trialmill.llm.word_blocks import word_blocks
-from trialmill.llm.words import Words, hash_strings, split_words
+from trialmill.llm.words import Words, hash_short_strings
 from trialmill.operators.dedup import keep_first
 
 _WINDOW_WORDS = 5
@@ -52,7 +52,9 @@ def word_classes(words: Words) -> np.ndarray:
     data, offsets = unpack(each, np.uint8)
     ending = np.select([np.isin(data[offsets[1:] - 1], list(signs)) for signs in (b".!?", b",;:")], [1, 2], 0)
     classes = (case * 3 + ending) * _LONGEST_CLASS + pc.utf8_length(each).to_numpy().clip(max=_LONGEST_CLASS)
-    return (classes * holds(pc.match_substring_regex(each, _PROSE_WORD))).astype(np.uint8)[words.indices]
+    doubtful = np.flatnonzero(~holds(pc.ascii_is_alnum(each)))
+    classes[doubtful] *= holds(pc.match_substring_regex(each.take(doubtful), _PROSE_WORD))
+    return classes.astype(np.uint8).take(words.indices)
 
 
 @dataclass(frozen=True)
@@ -173,8 +175,8 @@ def _spread(tokens: np.ndarray) -> np.ndarray:
 
 def _words_by_language(words: Words, documents: pa.StructArray) -> np.ndarray:
     """For every word, the sum of its hash and its language's."""
-    hashes = words.hashes()
-    hashes += np.repeat(hash_strings(documents.field("lang").fill_null("\0")), words.counts)
+    hashes = hash_short_strings(words.distinct).take(words.indices)
+    hashes += np.repeat(hash_short_strings(documents.field("lang").fill_null("\0")), words.counts)
     return hashes
 
 

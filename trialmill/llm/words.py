@@ -10,11 +10,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from trialmill.llm.arrays import hash_windows, offsets_of, pack, pad_rows, row_sums, spans, unpack
+from trialmill.llm.arrays import hash_windows, mix, offsets_of, pack, pad_rows, row_sums, spans, unpack
 
 _ASCII_SIGNS_TO_SPACE = bytes(byte if byte > 127 or chr(byte).isalnum() else ord(" ") for byte in range(256))
 _OTHER_SIGNS = r"[^\p{L}\p{M}\p{N}\x00-\x7F]"
 _UNSPACED_SCRIPTS = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]"
+_SHORT_BYTES = 32
+_FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
 @dataclass(frozen=True)
@@ -57,6 +59,20 @@ def hash_strings(strings: pa.Array) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, encoded), np.uint64, len(encoded))
 
 
+def hash_short_strings(strings: pa.Array) -> np.ndarray:
+    """Like ``hash_strings``, with other values. Several times as fast if most strings are as short as words."""
+    data, offsets = unpack(strings, np.uint8)
+    eight_from = np.ndarray(len(data) + 1, "<u8", np.pad(data, (0, 8)), strides=(1,))
+    starts, lengths = offsets[:-1], np.diff(offsets)
+    hashes, rows = mix(lengths.view(np.uint64)), slice(None)
+    for done in range(0, _SHORT_BYTES, 8):
+        piece = eight_from[starts[rows] + done] & _FIRST_BYTES[(lengths[rows] - done).clip(max=8)]
+        hashes[rows] = mix(hashes[rows] ^ piece)
+        rows = np.flatnonzero(lengths > done + 8)
+    hashes[rows] = hash_strings(strings.take(rows))
+    return hashes
+
+
 def split_words(texts: pa.Array) -> Words:
     """The words as written, between ASCII white space."""
     pieces = pc.ascii_split_whitespace(texts)
